@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,12 @@ class Folder:
         """Create an empty file, with any folders above it. It is an error if the file exists."""
         self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
 
-    def uri(self) -> str:
-        """The folder's path with its scheme, which means the same place on every machine."""
-        return self._files.makeQualified(self._to_path(self.path)).toUri().toString()
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The URI of a new hidden subfolder, which is removed afterwards with whatever is left in it."""
+        made = self._files.makeQualified(self._to_path(f"{self.path}/_staging-{uuid.uuid4().hex}"))
+        self._files.mkdirs(made)
+        try:
+            yield made.toUri().toASCIIString()
+        finally:
+            self._files.delete(made, True)

@@ -25,6 +25,19 @@ def shape_key(geometry: str = "geometry") -> Column:
     return F.expr(f"concat(hex(xxhash64({geometry})), '-', hex(xxhash64({ring_sizes}, {geometry})))")
 
 
+def n_parts(geometry: str = "geometry") -> Column:
+    return F.expr(f"coalesce(array_size({geometry}), 0L)")
+
+
+def n_holes(geometry: str = "geometry") -> Column:
+    return F.expr(f"coalesce(aggregate({geometry}, 0L, (n, polygon) -> n + array_size(polygon) - 1), 0L)")
+
+
+def n_vertices(geometry: str = "geometry") -> Column:
+    """All stored vertices, closing ones included."""
+    return F.expr(f"coalesce(aggregate(flatten({geometry}), 0L, (n, ring) -> n + array_size(ring)), 0L)")
+
+
 def area(geometry: str = "geometry") -> Column:
     """Shells minus holes; 0 without a shape."""
     twice_ring_area = _sum_over_edges("ring", _CROSS)

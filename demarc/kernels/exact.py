@@ -40,6 +40,15 @@ def crossing(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.n
     return x.astype(float) + 1j * y.astype(float)
 
 
+def bisector_crossing(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The floating-point position nearest to the point as far from ``a`` as from ``b``, and from ``c`` as ``d``."""
+    (ax, bx, cx, dx), (ay, by, cy, dy), scale = _as_integers(np.stack([a, b, c, d]))
+    ux, uy, vx, vy = bx - ax, by - ay, dx - cx, dy - cy
+    u, v = ux * (ax + bx) + uy * (ay + by), vx * (cx + dx) + vy * (cy + dy)
+    whole = 2 * scale * (ux * vy - uy * vx)
+    return ((u * vy - v * uy) / whole).astype(float) + 1j * ((v * ux - u * vx) / whole).astype(float)
+
+
 def signed_areas(rings: Paths) -> np.ndarray:
     """The area of each closed ring, negative if it runs clockwise. The sign is right for the thinnest sliver."""
     tails, ring = edge_tails(rings)

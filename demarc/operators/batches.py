@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -31,7 +30,7 @@ def map_batches(rows: DataFrame, step: Step, keep: Sequence[str], returns: str,
         for batch in batches:
             for part in bounded_slices(batch["load"].to_numpy(), load):
                 for origin, *columns in step(batch[part]):
-                    kept = batch[part].select(keep).take(np.asarray(origin, np.int64)).columns
+                    kept = (batch[name].take(origin + part.start) for name in keep)
                     yield pa.RecordBatch.from_arrays([*kept, *columns], names)
 
     return rows.mapInArrow(run, schema)

@@ -70,14 +70,14 @@ def assemble(rings: DataFrame, by: Sequence[str], keys: DataFrame | None = None)
         rings,
         by,
         keys,
-        F.expr("collect_list(if(ring IS NULL, null, struct(area, ring))) AS members"),
+        F.expr("collect_list(if(ring IS NULL, null, struct(area, ring))) AS rings"),
         F.expr("coalesce(sum(array_size(ring)), 0) AS load"),
     )
     return map_batches(regions, _assemble, regions.columns[:-2], f"geometry {GEOMETRY_TYPE}")
 
 
 def _assemble(batch: pa.RecordBatch) -> Iterator[tuple]:
-    members, offsets = unnest(batch["members"])
+    members, offsets = unnest(batch["rings"])
     rings, group = read_paths(members.field("ring")), owners(offsets)
     starts = rings.offsets[:-1]
     order = np.lexsort((rings.points[starts + 1], rings.points[starts], group))

@@ -1,0 +1,185 @@
+"""Spatial joins: points in polygons, polygons that meet, and outlines that run along each other."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demarc.functions import shapes
+from demarc.functions.shapes import BOX
+from demarc.kernels.edges import SECOND_LAYER, merge_equal, read_polygons, ring_edges, trim
+from demarc.kernels.ragged import to_points
+from demarc.kernels.relations import contact
+from demarc.operators.batches import BATCH_LOAD, map_batches
+from demarc.operators.box_join import OTHER, box_pairs, points_in_boxes
+from demarc.operators.joins import lookup
+from demarc.operators.overlay import in_both, polygon_rows
+from demarc.workspace import checkpoint
+
+EDGES_PER_RUN = 16
+_VERTICES_PER_BAND = 128
+_HEADINGS = 1024
+
+
+def shape_members(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``shape_key`` and the given columns of each row that has a shape."""
+    return rows.where(shapes.has_shape()).select(shapes.shape_key().alias("shape_key"), *columns)
+
+
+def distinct_shapes(rows: DataFrame, *attributes: Column) -> DataFrame:
+    """One row per distinct ``geometry`` with its ``shape_key`` and aggregates over its copies.
+
+    Copies collapse before the shuffle, so that spatial work is done once however many there are.
+    """
+    return shape_members(rows, "*").groupBy("shape_key").agg(F.expr("first(geometry) AS geometry"), *attributes)
+
+
+def stored_polygons(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Checkpointed ``polygon_rows`` with a ``polygon_id``, ready for ``covering`` and ``contacts``."""
+    return checkpoint(polygon_rows(rows, keep).drop("weight").withColumn("polygon_id", F.monotonically_increasing_id()))
+
+
+def edge_runs(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Cut each ``ring`` into a ``path`` of a few edges per row, with its box, so that rows are small and local."""
+    starts = rings.selectExpr(*keep, "ring", f"explode(sequence(1, size(ring) - 1, {EDGES_PER_RUN})) AS start")
+    paths = starts.selectExpr(*keep, f"slice(ring, start, {EDGES_PER_RUN + 1}) AS path")
+    return paths.select("*", *shapes.box("path"))
+
+
+def edges_of(rows: DataFrame, path: str = "path") -> DataFrame:
+    """Replace a vertex list by one row ``x0``, ``y0``, ``x1``, ``y1`` per edge of positive length."""
+    keep = [name for name in rows.columns if name != path]
+    tail = f"{path}[greatest(_place - 1, 0)]"
+    return (
+        rows.selectExpr("*", f"posexplode({path}) AS (_place, _head)")
+        .selectExpr(*keep, f"{tail}.x AS x0", f"{tail}.y AS y0", "_head.x AS x1", "_head.y AS y1")
+        .where("x0 <> x1 OR y0 <> y1")
+    )
+
+
+def covering(points: DataFrame, polygons: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Pair distinct rows with a point ``x``, ``y`` with the ``stored_polygons`` of equal ``on`` that cover it.
+
+    A polygon covers its outline but not the inside of its holes. Candidates are found by box; then each is joined
+    to the edges in its horizontal band of the polygon, and the edges that a ray to the east crosses are counted.
+    The cost per point therefore does not grow with the polygon. Result columns are those of both sides.
+    """
+    banded = polygons.withColumn("band_height", F.expr(f"(y_max - y_min) / ceil(load / {_VERTICES_PER_BAND}) * 1.001"))
+    candidates = points_in_boxes(points, banded.drop("polygon", "load"), on)
+    candidates = candidates.withColumn("band", F.expr("floor((y - y_min) / band_height)")).drop(*BOX, "band_height")
+
+    rings = banded.selectExpr("polygon_id", "y_min AS bottom", "band_height", "explode(polygon) AS ring")
+    runs = edge_runs(rings, ["polygon_id", "bottom", "band_height"]).selectExpr(
+        "polygon_id",
+        "path",
+        *BOX,
+        "explode(sequence(floor((y_min - bottom) / band_height), floor((y_max - bottom) / band_height))) AS band",
+    )
+    in_reach = lookup(candidates, runs, ["polygon_id", "band"], "inner").where("y BETWEEN y_min AND y_max AND x <= x_max")
+    level = edges_of(in_reach.drop(*BOX, "band")).where("y BETWEEN least(y0, y1) AND greatest(y0, y1)")
+
+    turn = "((x1 - x0) * (y - y0) - (y1 - y0) * (x - x0))"
+    on_outline = f"bool_or({turn} = 0 AND x BETWEEN least(x0, x1) AND greatest(x0, x1))"
+    crossings = f"count_if(if(y0 <= y, y < y1 AND {turn} > 0, y1 <= y AND {turn} < 0))"
+    return (
+        level.groupBy(*(name for name in candidates.columns if name != "band"))
+        .agg(F.expr(f"{on_outline} OR {crossings} % 2 = 1 AS is_covered"))
+        .where("is_covered")
+        .drop("is_covered", "polygon_id")
+    )
+
+
+def contacts(polygons: DataFrame, identity: str, keep: Sequence[str] = (), where: str = "true") -> DataFrame:
+    """Pairs of ``stored_polygons`` of different ``identity`` that have a point in common, each once.
+
+    Columns are ``identity`` and ``keep`` of both, those of the second with the prefix ``other_``, and:
+
+    - ``adjoin``: they have a stretch of border or some area in common
+    - ``clash``: they overlap, or their common border does not match vertex for vertex
+    - ``common_area``
+
+    ``where`` is a SQL condition on those columns of both that spares uninteresting pairs the exact test.
+    """
+    kept = [prefix + name for prefix in ("", OTHER) for name in (identity, *keep)]
+    window = (f"{'greatest' if name.endswith('min') else 'least'}({name}, {OTHER}{name}) AS {name}" for name in BOX)
+    pairs = box_pairs(polygons, identity).where(where)
+    pairs = pairs.selectExpr(*kept, *window, "polygon", f"{OTHER}polygon", f"load + {OTHER}load AS load")
+    return map_batches(pairs, _contacts, kept, "adjoin boolean, clash boolean, common_area double", 4 * BATCH_LOAD)
+
+
+def shared_stretches(rings: DataFrame, key: str) -> DataFrame:
+    """The stretches along which the outlines of two keys coincide, whether or not their vertices match.
+
+    ``rings`` are those of ``union_rings``. Columns are ``first_key`` and ``second_key`` in ascending order, the
+    stretch ``x0``, ``y0``, ``x1``, ``y1``, its ``length``, and ``opposite``: the regions lie on either side of it.
+    """
+    # Edges only need to meet edges of their own heading. One on the verge between two headings takes both.
+    heading = f"atan2(y1 - y0, x1 - x0) * {_HEADINGS} / pi() + 0.5"
+    edges = edges_of(rings.selectExpr(f"{key} AS owner", "ring"), "ring").selectExpr(
+        "*",
+        *(f"{'least' if name.endswith('min') else 'greatest'}({name[0]}0, {name[0]}1) AS {name}" for name in BOX),
+        f"posexplode(sequence(floor({heading} - 0.001), floor({heading} + 0.001))) AS (verge, heading)",
+    )
+    edges = edges.withColumn("heading", F.expr(f"pmod(heading, {_HEADINGS})"))
+    pairs = box_pairs(edges, "owner", ["heading"], coarser=8).where("verge = 0 OR other_verge = 0")
+
+    dx, dy, other_dx, other_dy = "(x1 - x0)", "(y1 - y0)", "(other_x1 - other_x0)", "(other_y1 - other_y0)"
+    # Corners computed by a union are off their true place by the last digit; that much is not a gap.
+    error = f"1e-15 * (abs(x0) + abs(y0)) * (abs({dx}) + abs({dy}) + abs({other_dx}) + abs({other_dy}))"
+    in_line = " AND ".join(f"abs({dx} * (other_y{end} - y0) - {dy} * (other_x{end} - x0)) <= {error}" for end in "01")
+    west, east = "greatest(x_min, other_x_min)", "least(x_max, other_x_max)"
+    south, north = "greatest(y_min, other_y_min)", "least(y_max, other_y_max)"
+    stretches = pairs.where(in_line).selectExpr(
+        "least(owner, other_owner) AS first_key",
+        "greatest(owner, other_owner) AS second_key",
+        f"{west} AS x0",
+        f"if({dx} * {dy} < 0, {north}, {south}) AS y0",
+        f"{east} AS x1",
+        f"if({dx} * {dy} < 0, {south}, {north}) AS y1",
+        f"sqrt(pow({east} - {west}, 2) + pow({north} - {south}, 2)) AS length",
+        f"{dx} * {other_dx} + {dy} * {other_dy} < 0 AS opposite",
+    )
+    return stretches.where("x0 <> x1 OR y0 <> y1")
+
+
+def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``piece_id``, which a shell shares with its holes, to the rings of an overlay.
+
+    A hole belongs to the smallest shell around it; one that no shell surrounds is left out. This is a spatial
+    join, so the rings of a key never have to be in one place.
+    """
+    rings = checkpoint(rings.select("*", *shapes.box("ring"), F.monotonically_increasing_id().alias("ring_id")))
+    shells, holes = rings.where("area > 0"), rings.where("area < 0")
+    probes = holes.selectExpr(
+        *by, "ring_id", "area", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
+    )
+    outlines = shells.selectExpr(
+        *by,
+        *BOX,
+        "ring_id AS polygon_id",
+        "ring_id AS piece_id",
+        "area AS shell_area",
+        "array(ring) AS polygon",
+        "size(ring) AS load",
+    )
+    homes = (
+        covering(probes, outlines, by)
+        .where("shell_area >= -area")
+        .groupBy("ring_id")
+        .agg(F.expr("min_by(piece_id, shell_area) AS piece_id"))
+    )
+    placed = lookup(holes, homes, "ring_id", "inner")
+    return shells.withColumn("piece_id", F.col("ring_id")).unionByName(placed).drop("ring_id")
+
+
+def _contacts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    rings, polygon, turn = read_polygons(pa.concat_arrays([batch["polygon"], batch[f"{OTHER}polygon"]]))
+    is_second, pair = np.divmod(polygon, len(batch))
+    low, high = to_points(batch["x_min"], batch["y_min"]), to_points(batch["x_max"], batch["y_max"])
+    edges = ring_edges(trim(rings, low[pair], high[pair]), pair, turn * np.where(is_second, SECOND_LAYER, 1))
+    touch, *findings = contact(merge_equal(edges), in_both, low)
+    yield np.flatnonzero(touch), *(values[touch] for values in findings)

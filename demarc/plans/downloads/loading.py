@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demarc.functions import shapes
 from demarc.functions.pages import first_line_containing, last_link, utf8_text
 from demarc.operators.joins import flag_repeated_keys, lookup
 from demarc.operators.ordering import sort_rows
@@ -175,14 +176,14 @@ def boundary_layer_load(
 ) -> DataFrame:
     """Publish the municipality polygons of all stored archives as one table, with their coordinate system."""
     rows, findings = load_features(read_table(spark, data_dir, "boundary_archives"), layer)
-    features = rows.selectExpr(
+    features = rows.select(
         "file_id",
         "record_no",
         "municipality_code",
         "municipality",
-        "coalesce(array_size(geometry), 0L) AS n_parts",
-        "coalesce(array_size(flatten(geometry)) - array_size(geometry), 0L) AS n_holes",
-        "coalesce(aggregate(flatten(geometry), 0L, (n, ring) -> n + size(ring)), 0L) AS n_vertices",
+        shapes.n_parts().alias("n_parts"),
+        shapes.n_holes().alias("n_holes"),
+        shapes.n_vertices().alias("n_vertices"),
         "area",
         "geometry",
         "crs",

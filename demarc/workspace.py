@@ -67,10 +67,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that is heavy for its size in bytes, which adaptive coalescing would starve of tasks."""
-    return spark.sparkContext.defaultParallelism
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Hash a scan of only a few files over all cores by a unique ``key``; a scan of many files is left alone."""
-    tasks = task_count(scan.sparkSession)
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(tasks, key) if len(scan.inputFiles()) < tasks else scan
