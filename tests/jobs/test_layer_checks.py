@@ -73,8 +73,8 @@ def test_state_borders(spark, data_dir, world, jts):
     for a, b in near_pairs(world.states):
         first, second = world.states[a], world.states[b]
         common_outline, common_land = first.outline & second.outline, jts.shape((first & second).polygons)
-        same_side = sum((common_land.outline & state.outline).length for state in (first, second)) - common_land.length
-        if (length := common_outline.length - same_side) > 1e-6:
+        same_side = jts.lines_of(common_outline) & common_land
+        if (length := common_outline.length - same_side.length) > 1e-6:
             expected.append((a, b, length))
     assert_same_rows(topology.state_borders(spark, data_dir), expected)
 

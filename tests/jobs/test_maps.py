@@ -51,7 +51,7 @@ def test_labels_lie_deep_inside(spark, data_dir, world, jts):
         region, label = regions[code], jts.points((x, y)).java
         assert region.java.contains(label)
         assert clearance == pytest.approx(region.outline.java.distance(label))
-        assert clearance >= 0.96 * jts.inscribed_circle.getRadiusLine(region.java, clearance / 1000).getLength()
+        assert clearance >= 0.96 * jts.inscribed_circle(region.java, clearance / 1000).getRadiusLine().getLength()
 
 
 def test_touching_regions_differ_in_colour(spark, data_dir, world):

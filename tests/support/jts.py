@@ -43,6 +43,7 @@ class Jts:
         self.reader, self.writer = package.io.WKBReader(), package.io.WKBWriter()
         self.overlay = package.operation.overlayng.OverlayNGRobust
         self.inscribed_circle = package.algorithm.construct.MaximumInscribedCircle
+        self.line_extracter = package.geom.util.LineStringExtracter
         self.voronoi_builder = package.triangulate.VoronoiDiagramBuilder
 
     def shape(self, geometry):
@@ -55,6 +56,9 @@ class Jts:
     def points(self, *positions):
         return self._collection(4, [struct.pack("<BI2d", 1, 1, x, y) for x, y in positions])
 
+    def lines_of(self, shape):
+        return Shape(self, self.line_extracter.getGeometry(shape.java))
+
     def nearest_site_areas(self, labels, land):
         """Per label, the area of ``land`` in the Voronoi cells of the positions that ``labels`` maps to it."""
         builder = self.voronoi_builder()
