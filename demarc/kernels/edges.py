@@ -71,12 +71,12 @@ def read_polygons(polygons: pa.Array) -> tuple[Paths, np.ndarray, np.ndarray]:
     """The rings of an Arrow array of polygons, each ring's polygon, and its ``land_side``."""
     ring_lists, offsets = unnest(polygons)
     rings, polygon = read_paths(ring_lists), owners(offsets)
-    return rings, polygon, land_side(rings, polygon)
+    return rings, polygon, land_side(signed_areas(rings), polygon)
 
 
-def land_side(rings: Paths, polygon: np.ndarray) -> np.ndarray:
-    """1 for a ring that has its polygon's land on its left, -1 if on its right, and 0 if it encloses nothing."""
-    return np.sign(signed_areas(rings)).astype(np.int64) * np.where(run_starts(polygon), 1, -1)
+def land_side(signed_area: np.ndarray, polygon: np.ndarray) -> np.ndarray:
+    """1 for a ring that has its polygon's land on its left, and -1 for one that has it on its right."""
+    return np.where((signed_area >= 0) == run_starts(polygon), 1, -1)
 
 
 def trim(rings: Paths, low: np.ndarray, high: np.ndarray) -> Paths:

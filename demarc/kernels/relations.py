@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from demarc.kernels.edges import Edges, Pieces, land_side, layer_covers, ring_edges, split
+from demarc.kernels.exact import signed_areas
 from demarc.kernels.links import components
 from demarc.kernels.outlines import Rule, outline_pieces
 from demarc.kernels.ragged import Paths, keep_points, owners
@@ -56,8 +57,9 @@ def contact(edges: Edges, in_both: Rule, origin: np.ndarray) -> Contact:
 
 def valid_shapes(rings: Paths, polygon: np.ndarray, shape: np.ndarray, n_shapes: int) -> np.ndarray:
     """Whether each shape is a valid OGC multipolygon, given its closed, finite rings with their polygon and shape."""
-    turn = land_side(rings, polygon)
-    faulty = [np.flatnonzero(turn == 0)]
+    area = signed_areas(rings)
+    turn = land_side(area, polygon)
+    faulty = [np.flatnonzero(area == 0)]
 
     edges = ring_edges(rings, polygon, turn)
     pieces = split(edges)

@@ -1,0 +1,15 @@
+import pytest
+
+from demarc.catalog import JOBS
+from tests.support.builders import write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_an_empty_result(spark, empty_tables, name):
+    overall_row = [(None, 0, 0, 0)] if name == "approx_district_counts" else []
+    assert JOBS[name](spark, empty_tables).collect() == overall_row

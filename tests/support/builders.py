@@ -1,6 +1,16 @@
 """Small inputs that are made up for the tests."""
 
+import io
+import zipfile
+from contextlib import contextmanager
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 from demarc.functions.shapes import GEOMETRY_TYPE
+from demarc.sources.tables import SCHEMAS, table_path
 
 
 def ring(*coordinates):
@@ -20,3 +30,45 @@ def cell(x, y):
 def shape_table(spark, rows, keys="key string"):
     """A DataFrame from tuples of key values and a geometry."""
     return spark.createDataFrame(list(rows), f"{keys}, geometry {GEOMETRY_TYPE}")
+
+
+def triangle(random, span, x=0, y=0):
+    """A triangle on a lattice so small that neighbours share corners, overlap along edges and cross in one point."""
+    while True:
+        ax, ay, bx, by, cx, cy = (random.randint(0, span) for _ in range(6))
+        if (bx - ax) * (cy - ay) != (by - ay) * (cx - ax):
+            return [[ring(x + ax, y + ay, x + bx, y + by, x + cx, y + cy)]]
+
+
+def stored_files(spark, *contents):
+    rows = [(no, f"https://files.example/{no}", content) for no, content in enumerate(contents, 1)]
+    return spark.createDataFrame(rows, "file_id bigint, url string, content binary")
+
+
+def zipped(members):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def write_tables(folder, **tables):
+    """A data folder with the given rows, as dictionaries, and all other input tables empty."""
+    folder.mkdir(exist_ok=True)
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(", ".join(map(" ".join, columns.items()))))
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), table_path(folder, name))
+    return str(folder)
+
+
+@contextmanager
+def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -63,7 +63,7 @@ class Jts:
         """Per label, the area of ``land`` in the Voronoi cells of the positions that ``labels`` maps to it."""
         builder = self.voronoi_builder()
         builder.setSites(self.points(*labels).java)
-        builder.setClipEnvelope(land.java.getEnvelopeInternal())
+        builder.setClipEnvelope(self.points(*labels, land.box[:2], land.box[2:]).java.getEnvelopeInternal())
         positions, cells = np.array(list(labels)), defaultdict(list)
         for polygon in Shape(self, builder.getDiagram(land.java.getFactory())).polygons:
             site = positions[((positions - np.mean(polygon[0], axis=0)) ** 2).sum(axis=1).argmin()]
