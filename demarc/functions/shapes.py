@@ -40,29 +40,14 @@ def n_vertices(geometry: str = "geometry") -> Column:
 
 def area(geometry: str = "geometry") -> Column:
     """Shells minus holes; 0 without a shape."""
-    twice_ring_area = _sum_over_edges("ring", _CROSS)
-    return F.expr(f"coalesce({_sum_over_rings(geometry, f'if(ring_no = 0, 1, -1) * abs({twice_ring_area})')} / 2, 0D)")
+    trapezium = "(ring[i].x - ring[i - 1].x) * (ring[i].y + ring[i - 1].y - 2 * ring[0].y)"
+    return _sum_over_rings(geometry, f"if(ring_no = 0, 0.5D, -0.5D) * abs({_sum_over_edges(trapezium)})")
 
 
 def perimeter(geometry: str = "geometry") -> Column:
     """The length of all rings, holes included; 0 without a shape."""
-    length = _sum_over_edges("ring", "sqrt(pow(ring[i].x - ring[i - 1].x, 2) + pow(ring[i].y - ring[i - 1].y, 2))")
-    return F.expr(f"coalesce({_sum_over_rings(geometry, length)}, 0D)")
-
-
-def mass(geometry: str = "geometry") -> Column:
-    """A struct of the ``area`` and its first moments ``x`` and ``y``; a moment over the area is the centroid."""
-    zero = "named_struct('area', 0D, 'x', 0D, 'y', 0D)"
-    fan = f"""aggregate(sequence(1, size(ring) - 1), {zero}, (sum, i) -> named_struct(
-        'area', sum.area + {_CROSS} / 2,
-        'x', sum.x + {_CROSS} * (ring[0].x + ring[i - 1].x + ring[i].x) / 6,
-        'y', sum.y + {_CROSS} * (ring[0].y + ring[i - 1].y + ring[i].y) / 6))"""
-    rings = f"""flatten(transform({geometry}, polygon -> transform(polygon, (ring, ring_no) ->
-        named_struct('role', if(ring_no = 0, 1, -1), 'fan', {fan}))))"""
-    return F.expr(f"""aggregate({rings}, {zero}, (total, r) -> named_struct(
-        'area', total.area + r.role * abs(r.fan.area),
-        'x', total.x + r.role * sign(r.fan.area) * r.fan.x,
-        'y', total.y + r.role * sign(r.fan.area) * r.fan.y))""")
+    length = "sqrt(pow(ring[i].x - ring[i - 1].x, 2) + pow(ring[i].y - ring[i - 1].y, 2))"
+    return _sum_over_rings(geometry, _sum_over_edges(length))
 
 
 def box(path: str) -> list[Column]:
@@ -102,17 +87,10 @@ def distance_to_edge(x: str, y: str) -> Column:
         ELSE abs({dx} * {py} - {dy} * {px}) / sqrt({dx} * {dx} + {dy} * {dy}) END""")
 
 
-# Twice the signed area of the triangle between a ring's first vertex and its edge i. Measuring from that vertex
-# keeps the products small, so shapes far from the origin lose no precision.
-_CROSS = (
-    "((ring[i - 1].x - ring[0].x) * (ring[i].y - ring[0].y) - (ring[i].x - ring[0].x) * (ring[i - 1].y - ring[0].y))"
-)
-
-
-def _sum_over_edges(ring: str, term: str) -> str:
-    return f"aggregate(sequence(1, size({ring}) - 1), 0D, (sum, i) -> sum + {term})"
+def _sum_over_edges(term: str) -> str:
+    return f"aggregate(sequence(1, size(ring) - 1), 0D, (sum, i) -> sum + {term})"
 
 
-def _sum_over_rings(geometry: str, term: str) -> str:
+def _sum_over_rings(geometry: str, term: str) -> Column:
     terms = f"flatten(transform({geometry}, polygon -> transform(polygon, (ring, ring_no) -> {term})))"
-    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return F.expr(f"coalesce(aggregate({terms}, 0D, (total, term) -> total + term), 0D)")

@@ -7,7 +7,7 @@ import numpy as np
 from demarc.kernels.ragged import Paths, best_per_group, bounded_slices, edge_tails, expand, offsets_of, owners
 
 _QUADRANTS = np.array([-1 - 1j, -1 + 1j, 1 - 1j, 1 + 1j])
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def offset_from_edge(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -28,6 +28,8 @@ def roomiest_points(
     """
     tails, path = edge_tails(outline)
     a, b = outline.points[tails], outline.points[tails + 1]
+    middle, turn, half_length = (a + b) / 2, (b - a).conj() / np.abs(b - a), np.abs(b - a) / 2
+    rounding = 1e-14 * np.abs(a).max()
     best_point, best = centre.copy(), np.zeros(len(centre))
     counts = np.bincount(group[path], minlength=len(centre))
     pending = [(np.arange(len(centre)), centre, half, offsets_of(counts)[:-1], counts, np.arange(len(a)))]
@@ -35,22 +37,23 @@ def roomiest_points(
         owner, centre, half, first, counts, edges = pending.pop()
         square, slot = expand(first, counts)
         edge = edges[slot]
-        offset = offset_from_edge(centre[square], a[edge], b[edge])
-        distance = np.abs(offset)
-        nearest = np.minimum.reduceat(distance, offsets_of(counts)[:-1])
+        # Seen from its middle, an edge runs along the real axis, and the region lies on the positive imaginary side.
+        seen = (centre[square] - middle[edge]) * turn[edge]
+        distance2 = np.maximum(np.abs(seen.real) - half_length[edge], 0) ** 2 + seen.imag**2
+        nearest = np.sqrt(np.minimum.reduceat(distance2, offsets_of(counts)[:-1]))
         # Where a corner is nearest, the edge that faces the point most squarely tells the side.
-        tied = np.flatnonzero(distance == nearest[square])
-        along = b[edge[tied]] - a[edge[tied]]
-        facing = (offset[tied] * along.conj()).imag / np.abs(along)
+        tied = np.flatnonzero(distance2 <= ((nearest + rounding) ** 2)[square])
+        facing = seen.imag[tied]
         clearance = nearest * np.sign(facing[best_per_group(square[tied], np.abs(facing))])
 
         winner = best_per_group(owner, clearance)
         winner = winner[clearance[winner] > best[owner[winner]]]
         best[owner[winner]], best_point[owner[winner]] = clearance[winner], centre[winner]
 
-        radius = half * np.sqrt(2) * (1 + 1e-9)
+        radius = half * np.sqrt(2) + rounding
         promising = (quality * (clearance + radius) > best[owner]) & (clearance + radius >= least[owner])
-        relevant = promising[square] & (distance <= (nearest + 2 * radius)[square])
+        promising &= half > rounding
+        relevant = np.flatnonzero(distance2 <= np.where(promising, (nearest + 2 * radius) ** 2, -1)[square])
         counts, edges = np.bincount(square[relevant], minlength=len(owner)), edge[relevant]
         parent = np.repeat(np.flatnonzero(promising), 4)
         quarter = centre[parent] + np.resize(_QUADRANTS, len(parent)) * half[parent] / 2

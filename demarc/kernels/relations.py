@@ -40,7 +40,9 @@ def contact(edges: Edges, in_both: Rule, origin: np.ndarray) -> Contact:
 
     common_node = visited(first) & visited(second)
     stretch = pieces.a * len(pieces.points) + pieces.b
-    common_stretch = np.isin(stretch[first], stretch[second], kind="sort")
+    lone = common_node[pieces.a] & common_node[pieces.b] & (first != second)
+    common_stretch = first & second
+    common_stretch[lone & first] = np.isin(stretch[lone & first], stretch[lone & second])
     at_cut = np.flatnonzero(pieces.edge[1:] == pieces.edge[:-1])
 
     outline, forward = outline_pieces(pieces, in_both)
@@ -49,7 +51,7 @@ def contact(edges: Edges, in_both: Rule, origin: np.ndarray) -> Contact:
     overlap = occurs(group[outline])
     return Contact(
         overlap | occurs(pieces.group[common_node]),
-        overlap | occurs(group[first][common_stretch]),
+        overlap | occurs(group[common_stretch]),
         overlap | occurs(group[at_cut][common_node[pieces.b[at_cut]]]),
         area.astype(float),
     )

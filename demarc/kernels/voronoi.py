@@ -12,7 +12,7 @@ from demarc.kernels.ragged import Paths, expand, offsets_of, run_starts
 _CORNERS = np.array([0, 1, 1 + 1j, 1j])
 _OUTWARD = np.array([-1j, 1, 1j, -1])
 _DISTANCES_AT_ONCE = 1 << 21
-_TESTS_AT_ONCE = 1 << 15
+_TESTS_AT_ONCE = 1 << 13
 # A bisector must pass this share of the tile's side beyond a corner to cut it off, which absorbs float error.
 _SLACK = 1e-13
 
@@ -60,8 +60,7 @@ def voronoi_cells(sites: np.ndarray, low: complex, size: float) -> tuple[Paths,
 
 def _cut_cells(sites: np.ndarray, own: np.ndarray, size: float) -> list[_Corners]:
     """Cut by rivals in order of distance, until the next is more than twice as far away as the farthest corner."""
-    distance2 = np.subtract.outer(sites.real[own], sites.real) ** 2 + np.subtract.outer(sites.imag[own], sites.imag) ** 2
-    by_distance = np.argsort(distance2)
+    by_distance = _by_distance(sites, own)
     tried = np.ones(len(sites), np.int64)
     corners = _Corners(np.repeat(own, 4), np.tile(_CORNERS * size, len(own)), np.tile(np.arange(-4, 0), len(own)))
     finished = []
@@ -79,7 +78,7 @@ def _cut_cells(sites: np.ndarray, own: np.ndarray, size: float) -> list[_Corners
         first, is_cut = cuts.argmax(axis=1), cuts.any(axis=1)
         tried[site] += np.where(is_cut, first + 1, width)
 
-        out_of_reach = gap[:, -1] > 2 * np.maximum.reduceat(np.abs(spoke), starts)
+        out_of_reach = gap[:, -1] > 2.001 * np.maximum.reduceat(np.abs(spoke), starts)
         done = (~is_cut & (out_of_reach | (tried[site] >= len(sites))))[cell]
         finished.append(corners.take(done))
         rest, column = np.flatnonzero(~done), first[cell[~done]]
@@ -87,6 +86,16 @@ def _cut_cells(sites: np.ndarray, own: np.ndarray, size: float) -> list[_Corners
     return finished
 
 
+def _by_distance(sites: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """All sites by distance from each own site. Sorting distances that carry the index in their last bits is fast."""
+    keys = sum(np.subtract.outer(axis[own], axis) ** 2 for axis in np.stack([sites.real, sites.imag])).view(np.int64)
+    index_bits = (1 << len(sites).bit_length()) - 1
+    keys &= ~index_bits
+    keys |= np.arange(len(sites))
+    keys.sort()
+    return keys & index_bits
+
+
 def _clip(corners: _Corners, beyond: np.ndarray, is_lost: np.ndarray, cutter: np.ndarray) -> _Corners:
     """Drop the lost corners and add one wherever an edge passes between lost and kept."""
     following = _following(corners.site)

@@ -18,7 +18,7 @@ from demarc.operators.joins import lookup, stack
 
 OTHER = "other_"
 _SIDE = "greatest(x_max - x_min, y_max - y_min)"
-_CELL = ("_grid", "_role", "_cell_x", "_cell_y")
+_ENTRY = ("_home", "_grid", "_room", "_cell")
 # A box moves to a finer grid if it is this many times smaller than a cell, and spans at most this many cells.
 _FINER = 16
 _WIDEST = 64
@@ -39,62 +39,69 @@ def cell_sizes(*tables: DataFrame) -> list[float]:
 
 def box_join(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows with equal ``on`` whose boxes have a point in common. Right columns get the prefix ``other_``."""
-    grids = _Grids(cell_sizes(left, right))
-    left_lives = f"if(_home < {grids.finest}, array(named_struct('_grid', _home, '_role', 1)), array())"
-    right_lives = "array(named_struct('_grid', _home, '_role', 0))"
-    return grids.match(
-        grids.enter(left, f"concat({_visits('_home + 1', role=0)}, {left_lives})"),
-        grids.enter(right, f"concat({_visits('_home', role=1)}, {right_lives})"),
-        on,
-    )
+    grids = _Grids(cell_sizes(left, right), on)
+    # In room 0 of a cell, left boxes meet the right ones that live there. In room 1 it is the other way around.
+    left_entries = f"concat({_visits('_home + 1', room=0)}, if(_home < {grids.finest}, {_lives(room=1)}, array()))"
+    right_entries = f"concat({_visits('_home', room=1)}, {_lives(room=0)})"
+    return grids.match(grids.enter(left, left_entries), grids.enter(right, right_entries))
 
 
-def box_pairs(rows: DataFrame, identity: str, on: Sequence[str] = (), coarser: int = 1) -> DataFrame:
+def box_pairs(rows: DataFrame, identity: str, on: Sequence[str] = (), coarser: int = 2) -> DataFrame:
     """Like ``box_join`` of ``rows`` with themselves: each pair with different ``identity`` once, in either order.
 
-    If ``on`` is selective, cells can be some times ``coarser``, so that fewer rows fall into several.
+    The ``coarser`` the cells, the fewer rows fall into several, and the more pairs of boxes are compared.
     """
-    grids = _Grids(cell_sizes(rows), coarser)
-    visitors, residents = grids.enter(rows, _visits("_home + 1")), grids.enter(rows, _LIVES)
+    grids = _Grids(cell_sizes(rows), on, coarser)
+    visitors, residents = grids.enter(rows, _visits("_home + 1")), grids.enter(rows, _lives())
     once = f"if(_home = {OTHER}_home, {identity} < {OTHER}{identity}, {identity} <> {OTHER}{identity})"
-    return grids.match(visitors, residents.hint("merge"), on, once)
+    return grids.match(visitors, residents.hint("merge"), once)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Each point ``x``, ``y`` with the columns of every box of equal ``on`` that holds it."""
-    grids = _Grids(cell_sizes(boxes))
+    grids = _Grids(cell_sizes(boxes), on)
     visitors = grids.enter(points.select("*", *box_around()), _visits(str(grids.finest + 1)))
-    matched = grids.match(visitors, grids.enter(boxes, _LIVES), on).drop(*BOX)
+    matched = grids.match(visitors, grids.enter(boxes, _lives())).drop(*BOX)
     return matched.withColumnsRenamed({OTHER + name: name for name in boxes.columns})
 
 
-_LIVES = "array(named_struct('_grid', _home, '_role', 0))"
+def _lives(room: int = 0) -> str:
+    return f"array(named_struct('_grid', _home, '_room', {room}))"
 
 
-def _visits(n_grids: str, role: int = 0) -> str:
-    return f"transform(array_repeat(0, {n_grids}), (unused, i) -> named_struct('_grid', i, '_role', {role}))"
+def _visits(n_grids: str, room: int = 0) -> str:
+    return f"transform(array_repeat(0, {n_grids}), (unused, i) -> named_struct('_grid', i, '_room', {room}))"
 
 
 class _Grids:
-    def __init__(self, sizes: list[float], coarser: int = 1):
-        self.finest = len(sizes) - 1
+    def __init__(self, sizes: list[float], on: Sequence[str], coarser: int = 1):
+        self.finest, self._on = len(sizes) - 1, list(on)
         self._home = " + ".join(["0", *(f"int({_SIDE} < {size / _FINER!r}D)" for size in sizes[:-1])])
         self._size = f"array({', '.join(f'{size * coarser!r}D' for size in sizes)})[_grid]"
 
     def enter(self, rows: DataFrame, entries: str) -> DataFrame:
         """Repeat each row for the cells it touches on the grids that the SQL array ``entries`` lists."""
-        rows = rows.selectExpr("*", f"{self._home} AS _home")
-        rows = rows.selectExpr("*", *([f"inline({entries})"] if self.finest else ["0 AS _grid", "0 AS _role"]))
+        if self.finest:
+            rows = rows.selectExpr("*", f"{self._home} AS _home").selectExpr("*", f"inline({entries})")
+        else:
+            rows = rows.selectExpr("*", "0 AS _home", "0 AS _grid", "0 AS _room")
         for axis in "xy":
             cells = f"sequence(floor({axis}_min / {self._size}), floor({axis}_max / {self._size}))"
             rows = rows.selectExpr("*", f"explode({cells}) AS _cell_{axis}")
-        return rows
-
-    def match(self, left: DataFrame, right: DataFrame, on: Sequence[str], *conditions: str) -> DataFrame:
-        keys = [*on, *_CELL]
-        right = right.withColumnsRenamed({name: OTHER + name for name in right.columns if name not in keys})
-        tests = list(conditions)
-        for axis in "xy":
-            start = f"greatest({axis}_min, {OTHER}{axis}_min)"
-            tests += [f"{start} <= least({axis}_max, {OTHER}{axis}_max)", f"floor({start} / {self._size}) = _cell_{axis}"]
-        return lookup(left, right, keys, "inner").where(F.expr(" AND ".join(tests))).drop(*_CELL, "_home", f"{OTHER}_home")
+        return rows.selectExpr("* EXCEPT (_cell_x, _cell_y)", f"{self._cell('_cell_x', '_cell_y')} AS _cell")
+
+    def match(self, left: DataFrame, right: DataFrame, *conditions: str) -> DataFrame:
+        starts = {axis: f"greatest({axis}_min, {OTHER}{axis}_min)" for axis in "xy"}
+        tests = [
+            f"_cell = {OTHER}_cell",
+            *(f"{start} <= least({axis}_max, {OTHER}{axis}_max)" for axis, start in starts.items()),
+            *conditions,
+            f"_cell = {self._cell(*(f'floor({start} / {self._size})' for start in starts.values()))}",
+        ]
+        pairs = left.join(right.toDF(*(OTHER + name for name in right.columns)), F.expr(" AND ".join(tests)))
+        scaffolding = [*_ENTRY, *(OTHER + name for name in (*_ENTRY, *self._on))]
+        return pairs.selectExpr(f"* EXCEPT ({', '.join(scaffolding)})")
+
+    def _cell(self, column: str, row: str) -> str:
+        """One number for a cell, which Spark sorts and compares far faster than a compound key."""
+        return f"xxhash64({', '.join(['_grid', '_room', column, row, *(f'isnull({key}), {key}' for key in self._on)])})"

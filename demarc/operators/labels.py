@@ -61,7 +61,7 @@ def _by_tile(rings: DataFrame, by: Sequence[str], load: TileLoad) -> DataFrame:
     # Shells weigh next to nothing; they take part so that there are tiles in the interior too.
     interiors = rings.where("area > 0").select(*by, *BOX, F.lit(1e-12).alias("load"))
     tiled = tile(stack(runs.withColumn("load", F.size("path")), interiors), by, load).rows
-    nearest = BoxTree(runs, ["run_id"], by).around_tiles(tiled.select(*by, *TILE).distinct())
+    nearest = BoxTree(runs, ["run_id"], by).around_tiles(tiled, "path IS NOT NULL")
     paths = stack(tiled.where("path IS NOT NULL"), nearest).dropDuplicates([*by, *TILE, "run_id"])
     sides = (f"(tile_{name[0]} + {int(name.endswith('max'))}) * tile_size AS {name}" for name in BOX)
     return paths.selectExpr(*by, "path", *sides)

@@ -11,17 +11,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, box_around, enclosing_box
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import lookup
+from demarc.operators.joins import broadcast_if_small, lookup, stack
 from demarc.operators.ordering import with_total_before
 from demarc.operators.tiling import TILE, TileLoad, tile
 from demarc.workspace import checkpoint, concurrently, measured, task_count
 
-FAN_OUT = 16
+FAN_OUT = 32
 SPOTS_PER_TILE = TileLoad(target=1024, limit=2048)
 _STEPS_PER_SIDE = 16
 
@@ -51,67 +51,78 @@ class BoxTree:
 
     def __init__(self, targets: DataFrame, identity: Sequence[str], by: Sequence[str] = ()):
         self.by = list(by)
-        self.targets, counted = measured(with_places(targets, identity, by), n_targets="count(*)")
-        self._spans = [FAN_OUT]
-        while self._spans[0] * FAN_OUT * 2 < counted["n_targets"]:
-            self._spans.insert(0, self._spans[0] * FAN_OUT)
-        spans = ", ".join(f"{span}L" for span in self._spans)
-        self._nodes = checkpoint(
-            self.targets.selectExpr(*by, *BOX, "place", f"explode(array({spans})) AS span")
+        self.targets, counted = measured(with_places(targets, identity, by), last="coalesce(max(place), 0)")
+        spans = [FAN_OUT]
+        while spans[0] * FAN_OUT <= counted["last"]:
+            spans.insert(0, spans[0] * FAN_OUT)
+        nodes, sizes = measured(
+            self.targets.selectExpr(*by, *BOX, "place", f"explode(array({', '.join(map(str, spans))})) AS span")
             .groupBy(*by, "span", F.expr("place div span AS child"))
-            .agg(*enclosing_box(), F.count("*").alias("n_targets"))
+            .agg(*enclosing_box(), F.count("*").alias("n_targets")),
+            **{f"span_{span}": f"count_if(span = {span})" for span in spans},
         )
+        self._last_root = counted["last"] // spans[0]
+        # A query reaches a top box by its number, and any other box by the number of its parent.
+        self._levels = [
+            broadcast_if_small(
+                nodes.where(f"span = {span}").selectExpr("*", f"child div {1 if span == spans[0] else FAN_OUT} AS node"),
+                sizes[f"span_{span}"],
+            )
+            for span in spans
+        ]
 
     def candidates(self, queries: DataFrame, identity: Sequence[str], k: int = 1) -> DataFrame:
         """For each query, targets of its key that include the ``k`` nearest to every point of its box, and all ties.
 
-        Queries have a box and a unique ``identity``. If they have a ``reach``, a squared distance within which ``k``
-        targets are known to lie, the descent is cheaper. The result has the query's other columns, the target's
-        columns, and ``near`` and ``far``, the squared least and greatest distance between the two boxes.
+        Queries that share an ``identity`` are parts of one shape, and only the targets nearest to the shape as a
+        whole are sure to be found. If queries have a ``reach``, a squared distance within which ``k`` targets are
+        known to lie, the descent is cheaper. The result has the query's other columns, the target's columns, and
+        ``near`` and ``far``, the squared least and greatest distance between the two boxes.
         """
         if "reach" not in queries.columns:
             queries = queries.withColumn("reach", F.lit(float("inf")))
         front = queries.withColumnsRenamed({name: f"query_{name}" for name in BOX})
         carried = front.columns
-        front = front.withColumn("node", F.lit(0).cast("bigint"))
-        for span in self._spans:
-            parent = f"child div {FAN_OUT * (2 if span == self._spans[0] else 1)} AS node"
-            children = self._nodes.where(f"span = {span}").selectExpr(*self.by, parent, "child", "n_targets", *BOX)
-            front = self._descend(front, children, identity, f"n_targets >= {k}").selectExpr(*carried, "child AS node")
-        leaves = self.targets.withColumn("node", F.expr(f"place div {FAN_OUT}")).drop("place")
+        front = front.selectExpr("*", f"explode(sequence(0L, {self._last_root}L)) AS node")
+        for level in self._levels:
+            front = self._descend(front, level, identity, f"n_targets >= {k}").selectExpr(*carried, "child AS node")
+        leaves = self.targets.selectExpr("* EXCEPT (place)", f"place div {FAN_OUT} AS node")
         found = self._descend(front, leaves, identity, "true" if k == 1 else None)
         return found.drop("node", "reach", *(f"query_{name}" for name in BOX))
 
-    def around_tiles(self, tiles: DataFrame) -> DataFrame:
-        """For each distinct key and ``TILE``, every target outside the tile that is nearest to some point in it.
+    def around_tiles(self, tiled: DataFrame, is_target: str) -> DataFrame:
+        """For each key and ``TILE`` in ``tiled``, every target outside the tile that is nearest to some point in it.
 
-        Such a target is also nearest to some point of the tile's border, so only the border is searched. Rows may
-        repeat, and some targets inside the tile come along.
+        Such a target is also nearest to some point of the tile's border, so only short stretches of the border are
+        queried. The rows of ``tiled`` that are targets, by the SQL test ``is_target``, give the stretches they face
+        a first reach. Result rows may repeat, and some targets inside the tile come along.
         """
-        step, last = f"tile_size / {_STEPS_PER_SIDE}", _STEPS_PER_SIDE
-        sides = (f"i, {edge}, i + 1, {edge}, {edge}, i, {edge}, i + 1" for edge in (0, last))
-        steps = tiles.selectExpr("*", f"explode(sequence(0, {last - 1})) AS i").selectExpr(
-            *self.by, *TILE, f"stack(4, {', '.join(sides)}) AS (west, south, east, north)"
+        steps = _STEPS_PER_SIDE
+        column, row = (
+            f"int(least(greatest(({a}_min / tile_size - tile_{a}) * {steps}, 0), {steps - 1})) AS step_{a}" for a in "xy"
         )
-        stretches = steps.selectExpr(
-            *self.by,
-            *TILE,
-            f"(west + east) * {4 * last} + south + north AS stretch",
-            *(
-                f"tile_{name[0]} * tile_size + {side} * {step} AS {name}"
-                for name, side in zip(BOX, ("west", "south", "east", "north"))
-            ),
+        facing = tiled.where(is_target).selectExpr(*self.by, *TILE, *BOX, column, row)
+        all_steps = tiled.select(*self.by, *TILE).distinct().selectExpr("*", f"explode(sequence(0, {steps - 1})) step_x")
+        sides = ", ".join(f"step_x, {at}, step_x + 1, {at}, {at}, step_y, {at}, step_y + 1" for at in (0, steps))
+        stretch = ("west", "south", "east", "north")
+        corners = (f"(tile_{name[0]} + {side} / {steps}) * tile_size AS query_{name}" for name, side in zip(BOX, stretch))
+        stretches = (
+            stack(facing, all_steps.selectExpr("*", "step_x AS step_y"))
+            .selectExpr("*", f"stack(4, {sides}) AS ({', '.join(stretch)})")
+            .selectExpr("*", *corners)
+            .groupBy(*self.by, *TILE, *stretch, *(F.col(f"query_{name}").alias(name) for name in BOX))
+            .agg(F.expr(f"coalesce(min({_FAR}), double('inf')) AS reach"))
         )
-        return self.candidates(stretches, [*self.by, *TILE, "stretch"]).drop("stretch", "near", "far")
+        return self.candidates(stretches, [*self.by, *TILE, *stretch]).drop(*stretch, "near", "far")
 
     def _descend(self, front: DataFrame, boxes: DataFrame, identity: Sequence[str], suffices: str | None) -> DataFrame:
         """Join the next level, and shorten each query's reach to the nearest box that ``suffices`` by itself."""
-        pairs = lookup(front, boxes, [*self.by, "node"], "inner").selectExpr("*", f"{_NEAR} AS near", f"{_FAR} AS far")
+        pairs = lookup(front, boxes, ["node", *self.by], "inner").selectExpr("*", f"{_NEAR} AS near", f"{_FAR} AS far")
         pairs = pairs.where("near <= reach")
         if suffices is None:
             return pairs
-        nearest_far = F.min(F.expr(f"if({suffices}, far, null)")).over(Window.partitionBy(*identity))
-        return pairs.withColumn("reach", F.least(F.col("reach"), nearest_far)).where("near <= reach")
+        nearest_far = f"min(if({suffices}, far, null)) OVER (PARTITION BY {', '.join(identity)})"
+        return pairs.selectExpr("* EXCEPT (reach)", f"least(reach, {nearest_far}) AS reach").where("near <= reach")
 
 
 def nearest_other_sites(spots: DataFrame, value: str, load: TileLoad = SPOTS_PER_TILE) -> DataFrame:

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from demarc.operators.columns import quoted
 from demarc.workspace import checkpoint
 
 RANGE = "_range"
@@ -22,8 +24,14 @@ def ascending(keys: Sequence[str]) -> list[Column]:
 
 
 def sort_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort ascending with nulls last. Text sorts by code point, so ``10`` precedes ``9``."""
-    return rows.orderBy(*ascending(keys))
+    """Sort ascending with nulls last. Text sorts by code point, so ``10`` precedes ``9``.
+
+    Spark never divides rows that compare equal, so ties are broken by the other plain columns and then by input
+    partition. A key, or a single row, that makes up much of the table is thus spread over many tasks.
+    """
+    others = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType) and field.name not in keys]
+    with_origin = rows.selectExpr("*", "spark_partition_id() AS _origin")
+    return with_origin.orderBy(*ascending([*map(quoted, [*keys, *others]), "_origin"])).drop("_origin")
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -27,10 +27,11 @@ from demarc.kernels.ragged import Paths, owners, read_paths, to_points, unnest,
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import stack
 from demarc.operators.tiling import TILE, TileLoad, tile
-from demarc.workspace import checkpoint
+from demarc.workspace import cached, checkpoint
 
 VERTICES_PER_TILE = TileLoad(target=1 << 16, limit=1 << 20)
 BLOCK_SIDE = 16
+SQUARE = ("square_size", "square_x", "square_y")
 RING = ("ring", "area", "perimeter")
 _OUTLINE = f"ring {shapes.PATH_TYPE}, area double, perimeter double, loose_ends {shapes.PATH_TYPE}"
 
@@ -84,6 +85,18 @@ def intersection_rings(
     return overlay(stack(polygon_rows(first, by), polygon_rows(second, by, SECOND_LAYER)), by, in_both, load)
 
 
+def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rings of each key's union within each tile, for ``polygon_rows`` that have been dealt to tiles.
+
+    The tile becomes part of the key, under the names ``SQUARE``.
+    """
+    keys = [*SQUARE, *by]
+    dealt = tiled.withColumnsRenamed(dict(zip(TILE, SQUARE)))
+    sides = (f"(square_{axis} + {step}) * square_size" for step in (0, 1) for axis in "xy")
+    squares = dealt.select(*keys).distinct().withColumn("geometry", shapes.rectangle(*sides))
+    return overlay(stack(dealt, polygon_rows(squares, keys, SECOND_LAYER)), keys, in_both)
+
+
 def overlay(
     polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad = VERTICES_PER_TILE, all_nodes: bool = False
 ) -> DataFrame:
@@ -92,8 +105,10 @@ def overlay(
     Columns are ``by``, ``ring``, ``area`` (negative for a hole) and ``perimeter``. With ``all_nodes`` the rings get
     a vertex wherever any input edge meets them, even an edge of weight 0 or one that the result does not use.
     """
-    tiling = tile(polygons, by, load)
-    return join_outlines(checkpoint(trace_tiles(tiling.rows, by, rule, all_nodes)), by, tiling.smallest, tiling.extent)
+    with cached(polygons.select(*by, "polygon", "weight", "load", *shapes.BOX)) as held:
+        tiling = tile(held, by, load)
+        traced = checkpoint(trace_tiles(tiling.rows, by, rule, all_nodes))
+    return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
 def trace_tiles(tiled: DataFrame, by: Sequence[str], rule: Rule, all_nodes: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ from demarc.workspace import checkpoint
 EDGES_PER_RUN = 16
 _VERTICES_PER_BAND = 128
 _HEADINGS = 1024
+_COMMON_BOX = [f"{'greatest' if name.endswith('min') else 'least'}({name}, {OTHER}{name}) AS {name}" for name in BOX]
 
 
 def shape_members(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -105,9 +106,8 @@ def contacts(polygons: DataFrame, identity: str, keep: Sequence[str] = (), where
     ``where`` is a SQL condition on those columns of both that spares uninteresting pairs the exact test.
     """
     kept = [prefix + name for prefix in ("", OTHER) for name in (identity, *keep)]
-    window = (f"{'greatest' if name.endswith('min') else 'least'}({name}, {OTHER}{name}) AS {name}" for name in BOX)
     pairs = box_pairs(polygons, identity).where(where)
-    pairs = pairs.selectExpr(*kept, *window, "polygon", f"{OTHER}polygon", f"load + {OTHER}load AS load")
+    pairs = pairs.selectExpr(*kept, *_COMMON_BOX, "polygon", f"{OTHER}polygon", f"load + {OTHER}load AS load")
     return map_batches(pairs, _contacts, kept, "adjoin boolean, clash boolean, common_area double", 4 * BATCH_LOAD)
 
 
@@ -120,34 +120,44 @@ def shared_stretches(rings: DataFrame, key: str) -> DataFrame:
     # Edges only need to meet edges of their own heading. One on the verge between two headings takes both.
     heading = f"atan2(y1 - y0, x1 - x0) * {_HEADINGS} / pi() + 0.5"
     edges = edges_of(rings.selectExpr(f"{key} AS owner", "ring"), "ring").selectExpr(
-        "*",
+        "owner",
         *(f"{'least' if name.endswith('min') else 'greatest'}({name[0]}0, {name[0]}1) AS {name}" for name in BOX),
-        f"posexplode(sequence(floor({heading} - 0.001), floor({heading} + 0.001))) AS (verge, heading)",
+        "(x1 - x0) * (y1 - y0) < 0 AS falls",
+        "x0 < x1 OR (x0 = x1 AND y0 < y1) AS is_forward",
+        f"{heading} AS bearing",
     )
-    edges = edges.withColumn("heading", F.expr(f"pmod(heading, {_HEADINGS})"))
-    pairs = box_pairs(edges, "owner", ["heading"], coarser=8).where("verge = 0 OR other_verge = 0")
+    edges = edges.selectExpr(
+        "* EXCEPT (bearing)", "posexplode(sequence(floor(bearing - 0.001), floor(bearing + 0.001))) AS (verge, step)"
+    ).selectExpr("* EXCEPT (step)", f"pmod(step, {_HEADINGS}) AS heading")
+    pairs = box_pairs(edges, "owner", ["heading"], coarser=16).where("verge = 0 OR other_verge = 0")
 
-    dx, dy, other_dx, other_dy = "(x1 - x0)", "(y1 - y0)", "(other_x1 - other_x0)", "(other_y1 - other_y0)"
+    def ends(prefix: str) -> list[tuple[str, str]]:
+        falls, x_min, y_min, x_max, y_max = (prefix + name for name in ("falls", *BOX))
+        return [(x_min, f"if({falls}, {y_max}, {y_min})"), (x_max, f"if({falls}, {y_min}, {y_max})")]
+
+    (x0, y0), (x1, y1) = ends("")
     # Corners computed by a union are off their true place by the last digit; that much is not a gap.
-    error = f"1e-15 * (abs(x0) + abs(y0)) * (abs({dx}) + abs({dy}) + abs({other_dx}) + abs({other_dy}))"
-    in_line = " AND ".join(f"abs({dx} * (other_y{end} - y0) - {dy} * (other_x{end} - x0)) <= {error}" for end in "01")
-    west, east = "greatest(x_min, other_x_min)", "least(x_max, other_x_max)"
-    south, north = "greatest(y_min, other_y_min)", "least(y_max, other_y_max)"
-    stretches = pairs.where(in_line).selectExpr(
+    spans = " + ".join(f"({prefix}{axis}_max - {prefix}{axis}_min)" for prefix in ("", OTHER) for axis in "xy")
+    error = f"1e-15 * (abs({x0}) + abs({y0})) * ({spans})"
+    in_line = (f"abs(({x1} - {x0}) * ({y} - {y0}) - ({y1} - {y0}) * ({x} - {x0})) <= {error}" for x, y in ends(OTHER))
+    common = pairs.where(" AND ".join(in_line)).selectExpr(
         "least(owner, other_owner) AS first_key",
         "greatest(owner, other_owner) AS second_key",
-        f"{west} AS x0",
-        f"if({dx} * {dy} < 0, {north}, {south}) AS y0",
-        f"{east} AS x1",
-        f"if({dx} * {dy} < 0, {south}, {north}) AS y1",
-        f"sqrt(pow({east} - {west}, 2) + pow({north} - {south}, 2)) AS length",
-        f"{dx} * {other_dx} + {dy} * {other_dy} < 0 AS opposite",
+        *_COMMON_BOX,
+        "falls",
+        "is_forward <> other_is_forward AS opposite",
+    )
+    return common.where("x_min < x_max OR y_min < y_max").selectExpr(
+        "first_key",
+        "second_key",
+        *(f"{value} AS {name}" for value, name in zip((x0, y0, x1, y1), ("x0", "y0", "x1", "y1"))),
+        "sqrt(pow(x_max - x_min, 2) + pow(y_max - y_min, 2)) AS length",
+        "opposite",
     )
-    return stretches.where("x0 <> x1 OR y0 <> y1")
 
 
 def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``piece_id``, which a shell shares with its holes, to the rings of an overlay.
+    """Add a box, a ``ring_id`` and the ``piece_id``, which a shell shares with its holes, to the rings of an overlay.
 
     A hole belongs to the smallest shell around it; one that no shell surrounds is left out. This is a spatial
     join, so the rings of a key never have to be in one place.
@@ -173,7 +183,7 @@ def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.expr("min_by(piece_id, shell_area) AS piece_id"))
     )
     placed = lookup(holes, homes, "ring_id", "inner")
-    return shells.withColumn("piece_id", F.col("ring_id")).unionByName(placed).drop("ring_id")
+    return shells.withColumn("piece_id", F.col("ring_id")).unionByName(placed)
 
 
 def _contacts(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -9,16 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarc.functions.shapes import BOX, GEOMETRY_TYPE, box_around
+from demarc.functions.shapes import BOX, GEOMETRY_TYPE, box, box_around
 from demarc.kernels.edges import SECOND_LAYER, merge_equal, ring_edges
 from demarc.kernels.outlines import nest_rings, trace
 from demarc.kernels.ragged import take_paths, to_points
 from demarc.kernels.voronoi import voronoi_cells
 from demarc.operators.batches import map_batches
-from demarc.operators.box_join import OTHER, box_join
-from demarc.operators.joins import stack
+from demarc.operators.joins import lookup, stack
 from demarc.operators.nearest import BoxTree
-from demarc.operators.overlay import in_both, overlay, polygon_rows
+from demarc.operators.overlay import SQUARE, clipped_rings, covered, in_both, overlay, polygon_rows
 from demarc.operators.tiling import TILE, TileLoad, tile
 from demarc.workspace import checkpoint, concurrently, task_count
 
@@ -28,26 +27,39 @@ SITES_PER_TILE = TileLoad(target=1024, limit=2048)
 def territory_rings(sites: DataFrame, label: str, land: DataFrame, load: TileLoad = SITES_PER_TILE) -> DataFrame:
     """Per ``label``, the rings around the land that is nearer to one of its sites than to any other site.
 
-    ``sites`` are distinct positions ``x``, ``y`` with a non-null label, and ``land`` has a ``geometry``. Both are
-    read several times and should be stored. Each tile is divided among its own sites and those that reach into it.
+    ``sites`` are stored, distinct positions ``x``, ``y`` with a non-null label, and ``land`` has a ``geometry``. Each
+    tile is divided among its own sites and those that reach into it, and the shares are cut to the tile's land.
     """
     spark = sites.sparkSession
     sites = sites.select(F.col(label).alias("label"), "x", "y", *box_around())
-    land = polygon_rows(land, [], SECOND_LAYER)
     # Land weighs next to nothing; it takes part so that there are tiles wherever there is land.
-    claims = stack(sites.withColumn("load", F.lit(1.0)), land.select(*BOX).withColumn("load", F.lit(1e-12)))
-    tree, tiled = concurrently(
-        spark, lambda: BoxTree(sites, []), lambda: checkpoint(tile(claims, [], load).rows.select(*TILE, "label", "x", "y"))
-    )
-    contenders = stack(tiled.where("label IS NOT NULL"), tree.around_tiles(tiled.select(*TILE).distinct()))
-    groups = (
-        contenders.repartition(task_count(spark), *TILE)
-        .groupBy(*TILE)
-        .agg(F.expr("collect_set(struct(label, x, y)) AS members"), F.expr("count(*) AS load"))
+    polygons = polygon_rows(land, []).selectExpr("* EXCEPT (load)", "load AS n_vertices", "1e-12 AS load")
+    claims = stack(sites.selectExpr("*", "1D AS load"), polygons)
+    tree, tiled = concurrently(spark, lambda: BoxTree(sites, []), lambda: checkpoint(tile(claims, [], load).rows))
+
+    def shares() -> DataFrame:
+        contenders = stack(tiled.where("label IS NOT NULL"), tree.around_tiles(tiled, "label IS NOT NULL"))
+        groups = (
+            contenders.select(*TILE, "label", "x", "y")
+            .repartition(task_count(spark), *TILE)
+            .groupBy(*TILE)
+            .agg(F.expr("collect_set(struct(label, x, y)) AS members"), F.expr("count(*) AS load"))
+        )
+        returns = f"{label} {sites.schema['label'].dataType.simpleString()}, geometry {GEOMETRY_TYPE}"
+        return checkpoint(polygon_rows(map_batches(groups, _divide, TILE, returns), [label, *TILE]))
+
+    dealt_land = tiled.where("label IS NULL").withColumn("load", F.col("n_vertices"))
+    claimed, shores = concurrently(spark, shares, lambda: clipped_rings(dealt_land, []))
+    # A share needs only the rings of its tile's land that come near it. A hole takes away the cover of its shell.
+    shores = shores.select(
+        *(F.col(square).alias(name) for square, name in zip(SQUARE, TILE)),
+        F.expr(f"if(area > 0, {SECOND_LAYER}, -{SECOND_LAYER}) AS weight"),
+        F.expr("array(ring) AS polygon"),
+        F.expr("size(ring) AS load"),
+        *box("ring"),
     )
-    returns = f"{label} {sites.schema['label'].dataType.simpleString()}, geometry {GEOMETRY_TYPE}"
-    claimed = checkpoint(polygon_rows(map_batches(groups, _divide, [], returns), [label]))
-    nearby = box_join(land, claimed.select(label, *BOX)).selectExpr(f"{OTHER}{label} AS {label}", *land.columns)
+    is_near = " AND ".join(f"share.{a}_min <= {a}_max AND {a}_min <= share.{a}_max" for a in "xy")
+    nearby = lookup(claimed.select(label, *TILE, F.struct(*BOX).alias("share")), shores, TILE, "inner").where(is_near)
     return overlay(stack(claimed, nearby), [label], in_both)
 
 
@@ -61,7 +73,7 @@ def _divide(batch: pa.RecordBatch) -> Iterator[tuple]:
         cells, site = voronoi_cells(to_points(x, y), corners[row], sizes[row])
         edges = merge_equal(ring_edges(cells, labels.indices.to_numpy()[site].astype(np.int64), np.ones_like(site)))
         everywhere = np.full(len(labels.dictionary), complex(np.inf, np.inf))
-        rings, _ = trace(edges, lambda cover: cover > 0, -everywhere, everywhere)
+        rings, _ = trace(edges, covered, -everywhere, everywhere)
         order = np.argsort(rings.group)
         geometry = nest_rings(take_paths(rings.paths, order), rings.group[order], rings.area[order], len(everywhere))
         yield np.full(len(everywhere), row), labels.dictionary, geometry

@@ -9,14 +9,13 @@ from demarc.functions import shapes
 from demarc.operators.dissolve import assemble
 from demarc.operators.joins import lookup
 from demarc.operators.nearest import nearest_other_sites
-from demarc.operators.spatial import distinct_shapes
 from demarc.operators.territories import territory_rings
 from demarc.plans.addresses.locating import read_addresses
 from demarc.plans.boundaries.enrichment import read_features
 from demarc.plans.boundaries.quality import LEAST_AREA
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
-from demarc.workspace import checkpoint, concurrently
+from demarc.workspace import checkpoint
 
 
 def predict_postal_codes(addresses: DataFrame) -> DataFrame:
@@ -62,12 +61,8 @@ def postal_areas_from_addresses(spark: SparkSession, data_dir: str, output_dir:
     Where addresses at one position disagree, the smallest code counts.
     """
     declaring = read_table(spark, data_dir, "address_points").where(shapes.is_placed()).where("postal_code IS NOT NULL")
-    sites, land = concurrently(
-        spark,
-        lambda: checkpoint(declaring.groupBy("x", "y").agg(F.expr("min(postal_code) AS postal_code"))),
-        lambda: checkpoint(distinct_shapes(read_features(spark, data_dir))),
-    )
+    sites = checkpoint(declaring.groupBy("x", "y").agg(F.expr("min(postal_code) AS postal_code")))
     counts = sites.groupBy("postal_code").agg(F.expr("count(*) AS n_sites"))
-    areas = assemble(territory_rings(sites, "postal_code", land), ["postal_code"], counts)
+    areas = assemble(territory_rings(sites, "postal_code", read_features(spark, data_dir)), ["postal_code"], counts)
     written = Store(spark, output_dir).write("postal_areas_from_addresses", areas.where(F.col("area") >= LEAST_AREA))
     return written.select("postal_code", "n_sites", "area")

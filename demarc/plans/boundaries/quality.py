@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from demarc.functions import shapes
 from demarc.functions.shapes import BOX
 from demarc.operators.joins import lookup, stack
+from demarc.operators.measures import measure_shapes
 from demarc.operators.overlay import overlay, polygon_rows, uncovered
 from demarc.operators.spatial import contacts, distinct_shapes, shape_members, stored_polygons, with_pieces
 from demarc.operators.validity import with_validity
-from demarc.plans.boundaries.enrichment import read_state_features
+from demarc.plans.boundaries.enrichment import read_features, read_placements, with_states
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
-from demarc.workspace import checkpoint
+from demarc.workspace import checkpoint, concurrently
 
 # Overlaps, gaps and clipped pieces below this many square metres are not reported.
 LEAST_AREA = 1.0
@@ -38,14 +39,18 @@ def find_gaps(features: DataFrame) -> DataFrame:
 
 def find_overlaps(features: DataFrame, least_area: float = LEAST_AREA) -> DataFrame:
     """Pairs of features with at least ``least_area`` in common. Copies of a shape are measured as one."""
-    polygons = stored_polygons(distinct_shapes(features), ["shape_key"])
+    sized = measure_shapes(shape_members(features, "feature_id", "g_id", "geometry"))
+    polygons, members = concurrently(
+        features.sparkSession,
+        lambda: stored_polygons(distinct_shapes(features), ["shape_key"]),
+        lambda: checkpoint(sized.selectExpr("shape_key", "struct(feature_id, g_id, area) AS f")),
+    )
     between_shapes = (
         contacts(polygons, "shape_key")
         .where("common_area > 0")
         .groupBy(F.expr("least(shape_key, other_shape_key) AS a"), F.expr("greatest(shape_key, other_shape_key) AS b"))
         .agg(F.expr("sum(common_area) AS overlap_area"))
     )
-    members = checkpoint(shape_members(features, F.struct("feature_id", "g_id", shapes.area().alias("area")).alias("f")))
     between_copies = members.groupBy(F.expr("shape_key AS a"), F.expr("shape_key AS b")).agg(
         F.expr("if(count(*) > 1, min(f.area), null) AS overlap_area")
     )
@@ -63,24 +68,15 @@ def find_overlaps(features: DataFrame, least_area: float = LEAST_AREA) -> DataFr
 
 def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every polygon: area, border length, centroid and bounding box."""
-    features = read_table(spark, data_dir, "boundary_features").select(
-        "feature_id",
-        "g_id",
-        shapes.mass().alias("mass"),
-        shapes.perimeter().alias("perimeter"),
-        F.expr("flatten(flatten(geometry)) AS vertices"),
-    )
-    centroid = (F.expr(f"try_divide(mass.{axis}, mass.area) AS centroid_{axis}") for axis in "xy")
-    return features.select(
-        "feature_id", "g_id", F.expr("coalesce(mass.area, 0D) AS area"), "perimeter", *centroid, *shapes.box("vertices")
-    )
+    return measure_shapes(read_table(spark, data_dir, "boundary_features").drop("g_name"))
 
 
 def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10%, 50% and 90% quantiles of polygon size in each state, to within 0.01% in rank."""
-    features = read_state_features(spark, data_dir).where("state IS NOT NULL").where(shapes.has_shape())
+    features = read_features(spark, data_dir).drop("municipality")
     return (
-        features.select("state", shapes.area().alias("area"))
+        with_states(measure_shapes(features.where(shapes.has_shape())), read_placements(spark, data_dir, features))
+        .where("state IS NOT NULL")
         .groupBy("state")
         .agg(F.expr("count(*) AS n_features"), F.expr("percentile_approx(area, array(0.1, 0.5, 0.9), 10000) AS q"))
         .selectExpr("state", "n_features", "q[0] AS area_p10", "q[1] AS area_p50", "q[2] AS area_p90")

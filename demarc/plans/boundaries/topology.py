@@ -41,11 +41,11 @@ def detached_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
     pieces = checkpoint(rings.groupBy(*by, "piece_id").agg(*shapes.enclosing_box(), F.expr("sum(area) AS area")))
     main = pieces.groupBy(*by).agg(F.expr("min_by(piece_id, struct(-area, x_min, y_min)) AS piece_id"))
     main = main.select("piece_id")
-    runs = lookup(edge_runs(rings, [*by, "piece_id"]), main.withColumn("is_main", F.lit(True)), "piece_id")
+    runs = lookup(edge_runs(rings, [*by, "piece_id", "ring_id"]), main.withColumn("is_main", F.lit(True)), "piece_id")
     runs = checkpoint(runs.withColumn("run_id", F.monotonically_increasing_id()))
 
     shores = runs.where("is_main").selectExpr(*by, *BOX, "run_id AS shore_id", "path AS shore")
-    pairs = BoxTree(shores, ["shore_id"], by).candidates(runs.where("is_main IS NULL"), ["run_id"])
+    pairs = BoxTree(shores, ["shore_id"], by).candidates(runs.where("is_main IS NULL"), ["ring_id"])
     # Outlines that do not cross are closest at a vertex of one of them.
     vertices = pairs.selectExpr("piece_id", "stack(2, path, shore, shore, path) AS (path, opposite)").selectExpr(
         "piece_id", "path", "inline(opposite)"

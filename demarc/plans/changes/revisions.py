@@ -9,6 +9,7 @@ from demarc.functions import shapes
 from demarc.kernels.edges import SECOND_LAYER
 from demarc.operators.box_join import OTHER, box_join
 from demarc.operators.joins import lookup
+from demarc.operators.measures import measure_shapes
 from demarc.operators.overlay import in_both, overlay, polygon_rows, union_rings
 from demarc.operators.spatial import shape_members
 from demarc.plans.boundaries.quality import LEAST_AREA, validated_revisions
@@ -84,7 +85,7 @@ def boundary_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str
         **{table: merge_revisions(layer, winning_revisions(judged))},
         quarantined_revisions=judged.where("reason IS NOT NULL"),
     )
-    return merged.select("feature_id", "revision_id", "g_id", "g_name", shapes.area().alias("area"))
+    return measure_shapes(merged).select("feature_id", "revision_id", "g_id", "g_name", "area")
 
 
 def revision_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

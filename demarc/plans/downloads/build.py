@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.operators.dissolve import MEASURES, dissolve
-from demarc.operators.joins import repeated_keys, stack
+from demarc.operators.joins import lookup, repeated_keys, stack, stored_lookup
 from demarc.operators.ordering import sort_rows
 from demarc.plans import conventions
+from demarc.plans.boundaries.enrichment import placements
 from demarc.plans.downloads import loading
 from demarc.plans.registers.postal_codes import DISTRICT, link_districts
 from demarc.sinks.store import Store
@@ -80,15 +81,22 @@ class Build:
         self._stage("shared_postal_codes", lambda: repeated_keys(links, ["postal_code"]), "postal_code")
 
     def _regions(self) -> DataFrame:
-        inputs = concurrently(
+        features, *lookups = concurrently(
             self.spark, self._features, partial(self._register, "municipalities", "municipality_code"), self._directory
         )
-        enriched = self._stage("enriched_boundaries", lambda: loading.enrich_loaded(*inputs), "country", "postal_code")
-        return stack(*concurrently(self.spark, *(partial(self._level, enriched, level) for level in LEVELS)))
+        enrich = partial(loading.enrich_loaded, features, *lookups)
+        # Merging does not read the enriched table, in which repeated register rows multiply the shapes.
+        placed = stored_lookup(placements(features, *lookups))
+        _, *levels = concurrently(
+            self.spark,
+            partial(self._stage, "enriched_boundaries", enrich, "country", "postal_code"),
+            *(partial(self._level, lookup(features, placed, "municipality_code"), level) for level in LEVELS),
+        )
+        return stack(*levels)
 
-    def _level(self, enriched: DataFrame, level: str) -> DataFrame:
+    def _level(self, features: DataFrame, level: str) -> DataFrame:
         drop_null_keys = level != "municipality" and not self.keep_unassigned
-        merge = partial(dissolve, enriched, LEVELS[level], drop_null_keys=drop_null_keys)
+        merge = partial(dissolve, features, LEVELS[level], drop_null_keys=drop_null_keys)
         return self._stage(f"{level}_regions", merge).withColumn("level", F.lit(level))
 
     def _features(self) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
-from demarc.kernels.edges import SECOND_LAYER
 from demarc.operators.dissolve import assemble, dissolve
-from demarc.operators.joins import lookup, stack
-from demarc.operators.overlay import in_both, overlay, polygon_rows
+from demarc.operators.joins import lookup
+from demarc.operators.overlay import SQUARE, clipped_rings, polygon_rows
 from demarc.operators.raster import covered_pixels
 from demarc.operators.simplify import simplify
 from demarc.operators.spatial import distinct_shapes, shape_members
@@ -34,24 +31,15 @@ POSTAL_LAYER = "postal_regions"
 POSTAL_FIELD = "postcode"
 
 
-def cut_into_squares(features: DataFrame, by: Sequence[str], size: float) -> DataFrame:
-    """Each key's region clipped to the squares ``square_x``, ``square_y`` of a grid, as ``dissolve`` gives it.
-
-    Features are dealt to the squares before they are merged, so no region is ever whole.
-    """
-    keys = ["square_x", "square_y", *by]
-    dealt = on_grid(polygon_rows(features, by), size).withColumnsRenamed({"tile_x": "square_x", "tile_y": "square_y"})
-    sides = (f"(square_{axis} + {step}) * {float(size)}D" for step in (0, 1) for axis in "xy")
-    squares = dealt.select(*keys).distinct().withColumn("geometry", shapes.rectangle(*sides))
-    layers = stack(dealt.drop("tile_size"), polygon_rows(squares, keys, SECOND_LAYER))
-    return assemble(overlay(layers, keys, in_both), keys)
-
-
 def postal_map_tiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: float = MAP_TILE_SIZE
 ) -> DataFrame:
-    """Publish the postal-code regions cut into square tiles, sorted by tile so that a filter reads only that tile."""
-    pieces = cut_into_squares(read_postal_features(spark, data_dir), ["postal_code"], size)
+    """Publish the postal-code regions cut into square tiles, sorted by tile so that a filter reads only that tile.
+
+    Features are dealt to the tiles before they are merged, so no region is ever whole.
+    """
+    dealt = on_grid(polygon_rows(read_postal_features(spark, data_dir), ["postal_code"]), size)
+    pieces = assemble(clipped_rings(dealt, ["postal_code"]), [*SQUARE, "postal_code"])
     tiles = checkpoint(pieces.where(F.col("area") >= LEAST_AREA)).select(
         F.expr("square_x AS tile_x"),
         F.expr("square_y AS tile_y"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.operators.graphs import both_ways, greedy_colours
-from demarc.operators.joins import lookup, stack
+from demarc.operators.joins import lookup, stack, stored_lookup
 from demarc.operators.labels import label_points
 from demarc.operators.nearest import with_places
 from demarc.operators.overlay import union_rings
@@ -31,7 +31,7 @@ def scaled_rings(rings: DataFrame, width: float = MAP_WIDTH) -> DataFrame:
         F.expr(f"{float(width)}D / (max(x_max) - min(x_min)) AS scale"),
     )
     point = "concat(rint((v.x - west) * scale * 1000) / 1000, ' ', rint((north - v.y) * scale * 1000) / 1000)"
-    return lookup(rings, frames, "level", "inner").selectExpr(
+    return lookup(rings, stored_lookup(frames), "level", "inner").selectExpr(
         "level",
         "label",
         "(x_min - west) * scale AS px_min",

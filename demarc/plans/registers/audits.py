@@ -168,6 +168,5 @@ def match_unlisted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_areas(features: DataFrame) -> DataFrame:
-    return features.select(
-        "feature_id", "municipality_code", shapes.has_shape().alias("has_shape"), shapes.area().alias("area")
-    )
+    measured = measure_shapes(features.drop("municipality"))
+    return measured.selectExpr("feature_id", "municipality_code", "x_min IS NOT NULL AS has_shape", "area")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a few passes. Their lineage stays, so a lost executor costs only time."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    finally:
+        rows.unpersist()
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet.
 
