@@ -18,23 +18,33 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demarc", description=demarc.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("output_dir", help="folder for the result tables")
         for setting in inspect.signature(job).parameters.values():
             if setting.name not in ("spark", "data_dir", "output_dir"):
-                kind = int if setting.default is None else type(setting.default)
-                flag = "--" + setting.name.replace("_", "-")
-                command.add_argument(flag, type=kind, default=setting.default, help="default: %(default)s")
+                flag, default = "--" + setting.name.replace("_", "-"), setting.default
+                command.add_argument(flag, default=default, help="default: %(default)s", **_parsed_like(default))
     return parser
 
 
+def _parsed_like(default: object) -> dict:
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": int if default is None else type(default)}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The rows of a job that publishes nothing by itself are written to a table of the job's name."""
     settings = vars(build_parser().parse_args(arguments))
     name, output_dir = settings.pop("job"), settings.pop("output_dir")
-    spark = SparkSession.builder.appName(f"demarc {name}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"demarc {name}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     if "output_dir" in inspect.signature(JOBS[name]).parameters:
         JOBS[name](spark, output_dir=output_dir, **settings)
     else:

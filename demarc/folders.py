@@ -19,7 +19,7 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path, self._spark = path.rstrip("/"), spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,12 +32,16 @@ class Folder:
         """Create an empty file, with any folders above it. It is an error if the file exists."""
         self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
 
+    def uri(self) -> str:
+        """The folder as a URI, for libraries other than Hadoop."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The URI of a new hidden subfolder, which is removed afterwards with whatever is left in it."""
-        made = self._files.makeQualified(self._to_path(f"{self.path}/_staging-{uuid.uuid4().hex}"))
-        self._files.mkdirs(made)
+    def staging(self) -> Iterator[Folder]:
+        """A new subfolder, which is removed afterwards with whatever is left in it."""
+        made = Folder(self._spark, f"{self.path}/staging-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._to_path(made.path))
         try:
-            yield made.toUri().toASCIIString()
+            yield made
         finally:
-            self._files.delete(made, True)
+            self._files.delete(self._to_path(made.path), True)

@@ -31,6 +31,24 @@ class _Corners(NamedTuple):
         return _Corners(*(values[chosen] for values in self))
 
 
+def reaching_border(sites: np.ndarray, low: complex, size: float) -> np.ndarray:
+    """The indexes of the sites that are nearest to some point of a tile's border. No other site reaches in."""
+    found = []
+    for corner, outward in zip(_CORNERS, _OUTWARD):
+        seen = (sites - low - corner * size) / (1j * outward)
+        left = np.lexsort((np.abs(seen.imag), seen.real))
+        left = left[run_starts(seen.real[left])]
+        while True:
+            along, away = seen.real[left], seen.imag[left]
+            handover = (along[:-1] + along[1:]) / 2 + np.diff(away) * (away[:-1] + away[1:]) / (2 * np.diff(along))
+            holds = np.append(0, np.maximum(handover, 0)) <= np.append(np.minimum(handover, size), size) + 1e-9 * size
+            if holds.all():
+                break
+            left = left[holds]
+        found.append(left)
+    return np.unique(np.concatenate(found))
+
+
 def voronoi_cells(sites: np.ndarray, low: complex, size: float) -> tuple[Paths, np.ndarray]:
     """The closed, counter-clockwise cells of distinct ``sites`` within a tile, and the site of each cell.
 

@@ -13,9 +13,11 @@ from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.kernels.outlines import nest_rings
 from demarc.kernels.ragged import owners, read_paths, take_paths, unnest
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import stack
-from demarc.operators.overlay import VERTICES_PER_TILE, union_rings
-from demarc.operators.tiling import TileLoad
+from demarc.operators.joins import broadcast_if_small, lookup, stack, stored_lookup
+from demarc.operators.overlay import SQUARE, VERTICES_PER_TILE, clipped_rings, union_rings
+from demarc.operators.tiling import TileLoad, tile
+from demarc.operators.unfolding import polygon_rows
+from demarc.workspace import cached, measured
 
 MEASURES = ("area", "perimeter", "n_parts", "n_holes")
 
@@ -33,7 +35,7 @@ def dissolve(
     keys, the aggregates given as ``attributes``, the ``MEASURES`` and the merged ``geometry``; a key without any
     shape gets zeros and an empty list. Rows with a null key are left out unless ``drop_null_keys`` is false.
 
-    A region's outline has to fit into one row here. For larger regions keep the rows of ``union_rings``.
+    A region's outline has to fit into one row here. ``dissolve_in_parts`` has no such limit.
     """
     if drop_null_keys:
         rows = rows.dropna(subset=list(by))
@@ -41,6 +43,36 @@ def dissolve(
     return assemble(union_rings(rows, by, load), by, keys)
 
 
+def dissolve_in_parts(
+    rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE
+) -> DataFrame:
+    """Like ``dissolve`` for the regions and attributes in ``keys``, however large a region is.
+
+    A region whose outline has more than ``load.limit`` vertices gets one row per tile, whose ``geometry`` is its
+    part in that tile. All rows of a region have its attributes and the ``MEASURES`` of the whole.
+    """
+    rings, outline = measured(union_rings(rows, by, load), n_vertices="coalesce(sum(size(ring)), 0)")
+    if outline["n_vertices"] <= load.limit:
+        return assemble(rings, by, keys)
+    sizes = rings.groupBy(*by).agg(F.expr(f"sum(size(ring)) > {load.limit} AS is_large"))
+    large, found = measured(sizes.where("is_large"), n_regions="count(*)")
+    if not found["n_regions"]:
+        return assemble(rings, by, keys)
+
+    large = broadcast_if_small(large, found["n_regions"])
+    small_rings, small_keys = (lookup(table, large, by, "left_anti") for table in (rings, keys))
+    large_rings, large_keys, large_rows = (lookup(table, large, by, "left_semi") for table in (rings, keys, rows))
+    with cached(polygon_rows(large_rows, by)) as polygons:
+        parts = assemble(clipped_rings(tile(polygons, by, load).rows, by), [*SQUARE, *by]).select(*by, "geometry")
+    totals = stored_lookup(measure(large_rings, by, large_keys))
+    return assemble(small_rings, by, small_keys).unionByName(lookup(parts, totals, by))
+
+
+def whole_regions(parts: DataFrame) -> DataFrame:
+    """One row per region of ``dissolve_in_parts``, without the shapes."""
+    return parts.drop("geometry").distinct()
+
+
 def first_known(column: str, order: Sequence[str]) -> Column:
     """Aggregate for the first non-null value of ``column`` by ``order``, nulls last; ties go to the smallest."""
     rank = ", ".join(f"{key} IS NULL, {key}" for key in order)

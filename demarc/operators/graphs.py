@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -33,27 +33,27 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, block_links: int = LINKS_PER_BLOCK) -> DataFrame:
     """For each ``node`` of the undirected links ``a``, ``b``, the smallest node of its ``component``.
 
-    Links are dealt into blocks, and each block contracts what it connects. Nodes that end up in several blocks link
-    the contracted nodes, which gives a smaller graph for the next pass, until one block holds what is left.
+    Links are dealt into blocks, and each block merges what it connects. Nodes that end up in several blocks link
+    the merged nodes, which gives a smaller graph for the next pass, until one block holds what is left.
     """
     schema = links.selectExpr("a AS node", "a AS component").schema
-    contractions = []
+    merges = []
     for seed in count():
         links, size = measured(links.where("a <> b").distinct(), scratch_table, n_links="count(*)")
         blocks = -(-size["n_links"] // block_links)
         # A link goes with its end of higher hash, and a hub's many links are cut into several blocks by the task.
         end = F.expr(f"if(xxhash64(a, {seed}) > xxhash64(b, {seed}), a, b)")
         dealt = links.repartition(max(blocks, 1), end).sortWithinPartitions(end, "a", "b")
-        local = dealt.mapInArrow(lambda batches: _contract(batches, block_links), schema)
+        local = dealt.mapInArrow(lambda batches: _merge_connected(batches, block_links), schema)
         if blocks <= 1:
             break
         local = scratch_table(local)
         chosen = scratch_table(local.groupBy("node").agg(F.min("component").alias("component")))
-        contractions.append(chosen)
+        merges.append(chosen)
         links = lookup(local.toDF("node", "a"), chosen.toDF("node", "b"), "node", "inner").drop("node")
 
     labels = local
-    for chosen in reversed(contractions):
+    for chosen in reversed(merges):
         relabelled = lookup(chosen, scratch_table(labels).toDF("component", "root"), "component")
         labels = relabelled.selectExpr("node", "coalesce(root, component) AS component")
     return labels
@@ -89,17 +89,22 @@ def spread_labels(seeds: DataFrame, links: DataFrame, places: DataFrame, block:
     in one pass, so a pass is needed per block crossed rather than per hop.
     """
     blocks = places.selectExpr("node", f"place div {block} AS block")
-    outgoing = scratch_table(lookup(both_ways(links).toDF("node", "neighbour"), blocks, "node", "inner"))
-    best = seeds.groupBy("node").agg(F.expr("min(struct(hops, label)) AS reach"), F.expr("true AS is_fresh"))
-    schema = seeds.selectExpr("node", "hops", "label", "true AS is_spread").schema
+    directed = lookup(both_ways(links).toDF("node", "neighbour"), blocks, "node", "inner")
+    directed = scratch_table(lookup(directed, blocks.toDF("neighbour", "its_block"), "neighbour", "inner"))
+    inner, crossing = directed.where("block = its_block"), directed.where("block <> its_block")
+    schema = seeds.select("node", "hops", "label").schema
+    best = seeds.selectExpr("node", "struct(hops, label) AS reach", "true AS is_fresh")
     while True:
         fresh = lookup(best.where("is_fresh").select("node", "reach.*"), blocks, "node", "inner")
-        busy = lookup(outgoing, fresh.select("block").distinct(), "block", "left_semi")
-        offers = fresh.groupBy("block").cogroup(busy.groupBy("block")).applyInArrow(_spread_in_block, schema)
-        known = best.selectExpr("node", "reach.*", "true AS is_spread").unionByName(offers)
+        busy = lookup(inner, fresh.select("block").distinct(), "block", "left_semi")
+        reached = fresh.groupBy("block").cogroup(busy.groupBy("block")).applyInArrow(_spread_in_block, schema)
+        offers = lookup(reached, crossing, "node").selectExpr(
+            "stack(2, node, hops, true, neighbour, hops + 1, false) AS (node, hops, is_spread)", "label"
+        )
+        known = best.selectExpr("node", "reach.*", "true AS is_spread").unionByName(offers.where("node IS NOT NULL"))
         merged = known.groupBy("node").agg(
             F.expr("min(struct(hops, label)) AS reach"),
-            F.expr("NOT (min(struct(hops, label)) <=> min(if(is_spread, struct(hops, label), null))) AS is_fresh"),
+            F.expr("min_by(NOT is_spread, struct(hops, label, NOT is_spread)) AS is_fresh"),
         )
         best, state = measured(merged, scratch_table, n_fresh="count_if(is_fresh)")
         if not state["n_fresh"]:
@@ -138,7 +143,7 @@ def greedy_colours(places: DataFrame, links: DataFrame, block: int = NODES_PER_B
             return nodes.select("node", "colour")
 
 
-def _contract(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:
+def _merge_connected(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:
     for block in _regrouped(batches, 2 * block_links):
         nodes = pc.unique(pa.chunked_array([*block["a"].chunks, *block["b"].chunks])).sort()
         a, b = (pc.index_in(block[end], nodes).to_numpy() for end in "ab")
@@ -158,22 +163,19 @@ def _regrouped(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Ta
 
 
 def _spread_in_block(fresh: pa.Table, links: pa.Table) -> pa.Table:
-    """Shortest paths from the fresh nodes along the block's links, up to the first node of any other block."""
+    """Shortest paths from the fresh nodes along the links inside one block."""
     neighbours = defaultdict(list)
     for node, neighbour in zip(links["node"].to_pylist(), links["neighbour"].to_pylist()):
         neighbours[node].append(neighbour)
-    queue = list(zip(*(fresh[name].to_pylist() for name in ("hops", "label", "node"))))
-    heapify(queue)
+    queue = sorted(zip(*(fresh[name].to_pylist() for name in ("hops", "label", "node"))))
     reached = {}
     while queue:
         hops, label, node = heappop(queue)
         if node not in reached:
-            reached[node] = {"node": node, "hops": hops, "label": label, "is_spread": node in neighbours}
-            for neighbour in neighbours.get(node, ()):
-                if neighbour not in reached:
-                    heappush(queue, (hops + 1, label, neighbour))
-    schema = fresh.select(["node", "hops", "label"]).schema.append(pa.field("is_spread", pa.bool_()))
-    return pa.Table.from_pylist(list(reached.values()), schema)
+            reached[node] = {"node": node, "hops": hops, "label": label}
+            for neighbour in neighbours[node]:
+                heappush(queue, (hops + 1, label, neighbour))
+    return pa.Table.from_pylist(list(reached.values()), fresh.select(["node", "hops", "label"]).schema)
 
 
 def _colour_block(ready: pa.Table) -> pa.Table:

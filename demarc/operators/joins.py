@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarc.workspace import measured
+from demarc.workspace import measured, task_count
 
 BROADCAST_ROWS = 100_000
 
@@ -31,6 +31,22 @@ def lookup(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def fan_out(left: DataFrame, right: DataFrame, on: str, matches_per_task: int = 256) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Adaptive execution judges a partition by its input and cannot foresee a huge output. So the right rows of a
+    frequent key are salted into lots, and each left row goes to every lot of its key. ``right`` should be stored.
+    """
+    frequent = right.groupBy(on).agg(F.expr(f"ceil(count(*) / {matches_per_task}) AS _lots")).where("_lots > 1")
+
+    def dealt(rows: DataFrame, lot: str) -> DataFrame:
+        in_lots = lookup(rows, frequent, on).fillna({"_lots": 1}).selectExpr("* EXCEPT (_lots)", f"{lot} AS _lot")
+        return in_lots.repartition(task_count(rows.sparkSession), on, "_lot")
+
+    salted, repeated = dealt(right, "pmod(xxhash64(*), _lots)"), dealt(left, "explode(sequence(0, _lots - 1))")
+    return repeated.join(salted, [on, "_lot"]).drop("_lot")
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their counted number allows it."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

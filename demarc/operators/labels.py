@@ -15,11 +15,11 @@ from demarc.functions.shapes import BOX
 from demarc.kernels.distances import roomiest_points
 from demarc.kernels.ragged import owners, read_paths, to_points, unnest
 from demarc.operators.batches import map_batches
+from demarc.operators.box_tree import BoxTree
 from demarc.operators.dissolve import measure
 from demarc.operators.joins import lookup, stack
-from demarc.operators.nearest import BoxTree
-from demarc.operators.spatial import edge_runs
-from demarc.operators.tiling import TILE, TileLoad, tile
+from demarc.operators.tiling import TILE, WEIGHTLESS, TileLoad, tile
+from demarc.operators.unfolding import edge_runs
 from demarc.workspace import checkpoint, measured
 
 VERTICES_PER_SEARCH = TileLoad(target=1 << 15, limit=1 << 18)
@@ -58,8 +58,7 @@ def label_points(
 def _by_tile(rings: DataFrame, by: Sequence[str], load: TileLoad) -> DataFrame:
     """The paths that matter to each tile of a region, with the tile as their box."""
     runs = checkpoint(edge_runs(rings, by).withColumn("run_id", F.monotonically_increasing_id()))
-    # Shells weigh next to nothing; they take part so that there are tiles in the interior too.
-    interiors = rings.where("area > 0").select(*by, *BOX, F.lit(1e-12).alias("load"))
+    interiors = rings.where("area > 0").select(*by, *BOX, F.lit(WEIGHTLESS).alias("load"))
     tiled = tile(stack(runs.withColumn("load", F.size("path")), interiors), by, load).rows
     nearest = BoxTree(runs, ["run_id"], by).around_tiles(tiled, "path IS NOT NULL")
     paths = stack(tiled.where("path IS NOT NULL"), nearest).dropDuplicates([*by, *TILE, "run_id"])

@@ -1,152 +1,39 @@
-"""Exact nearest-neighbour joins without a search radius.
-
-Targets are ranked along a Z-order curve and grouped by rank into a hierarchy of boxes, which is balanced however
-they cluster. Queries descend it with one join per level and keep only the boxes that can still hold their nearest
-target (Roussopoulos, Kelley and Vincent, "Nearest Neighbor Queries", 1995).
-"""
+"""The exact nearest neighbour of every position in a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarc.functions.shapes import BOX, box_around, enclosing_box
+from demarc.functions.shapes import BOX, box_around
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import broadcast_if_small, lookup, stack
-from demarc.operators.ordering import with_total_before
+from demarc.operators.box_tree import BoxTree
 from demarc.operators.tiling import TILE, TileLoad, tile
-from demarc.workspace import checkpoint, concurrently, measured, task_count
+from demarc.workspace import checkpoint, concurrently, task_count
 
-FAN_OUT = 32
 SPOTS_PER_TILE = TileLoad(target=1024, limit=2048)
-_STEPS_PER_SIDE = 16
-
-# Squared least and greatest distance between a query's box and another box.
-_NEAR = " + ".join(f"pow(greatest({a}_min - query_{a}_max, query_{a}_min - {a}_max, 0D), 2)" for a in "xy")
-_FAR = " + ".join(f"pow(greatest({a}_max - query_{a}_min, query_{a}_max - {a}_min), 2)" for a in "xy")
-
-
-def with_places(rows: DataFrame, identity: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``, the rank from 0 by key and along a Z-order curve, to rows with a box and a unique ``identity``."""
-    x, y, extent = rows.selectExpr(
-        "coalesce(min(x_min), 0D)",
-        "coalesce(min(y_min), 0D)",
-        "greatest(max(x_min) - min(x_min), max(y_min) - min(y_min), 1e-300)",
-    ).first()
-    # Reading binary digits in base 4 spreads them to every other bit.
-    spread = (
-        f"bigint(conv(bin(bigint(({name} - {low!r}D) / {extent!r}D * {2**31 - 1})), 4, 10))"
-        for name, low in (("x_min", x), ("y_min", y))
-    )
-    on_curve = rows.withColumn("_curve", F.expr(" * 2 + ".join(spread)))
-    return with_total_before(on_curve, [*by, "_curve", "x_min", "y_min", *identity], F.lit(1), "place").drop("_curve")
-
-
-class BoxTree:
-    """The hierarchy over ``targets``: rows with a box, the keys ``by`` and a unique ``identity``."""
-
-    def __init__(self, targets: DataFrame, identity: Sequence[str], by: Sequence[str] = ()):
-        self.by = list(by)
-        self.targets, counted = measured(with_places(targets, identity, by), last="coalesce(max(place), 0)")
-        spans = [FAN_OUT]
-        while spans[0] * FAN_OUT <= counted["last"]:
-            spans.insert(0, spans[0] * FAN_OUT)
-        nodes, sizes = measured(
-            self.targets.selectExpr(*by, *BOX, "place", f"explode(array({', '.join(map(str, spans))})) AS span")
-            .groupBy(*by, "span", F.expr("place div span AS child"))
-            .agg(*enclosing_box(), F.count("*").alias("n_targets")),
-            **{f"span_{span}": f"count_if(span = {span})" for span in spans},
-        )
-        self._last_root = counted["last"] // spans[0]
-        # A query reaches a top box by its number, and any other box by the number of its parent.
-        self._levels = [
-            broadcast_if_small(
-                nodes.where(f"span = {span}").selectExpr("*", f"child div {1 if span == spans[0] else FAN_OUT} AS node"),
-                sizes[f"span_{span}"],
-            )
-            for span in spans
-        ]
-
-    def candidates(self, queries: DataFrame, identity: Sequence[str], k: int = 1) -> DataFrame:
-        """For each query, targets of its key that include the ``k`` nearest to every point of its box, and all ties.
 
-        Queries that share an ``identity`` are parts of one shape, and only the targets nearest to the shape as a
-        whole are sure to be found. If queries have a ``reach``, a squared distance within which ``k`` targets are
-        known to lie, the descent is cheaper. The result has the query's other columns, the target's columns, and
-        ``near`` and ``far``, the squared least and greatest distance between the two boxes.
-        """
-        if "reach" not in queries.columns:
-            queries = queries.withColumn("reach", F.lit(float("inf")))
-        front = queries.withColumnsRenamed({name: f"query_{name}" for name in BOX})
-        carried = front.columns
-        front = front.selectExpr("*", f"explode(sequence(0L, {self._last_root}L)) AS node")
-        for level in self._levels:
-            front = self._descend(front, level, identity, f"n_targets >= {k}").selectExpr(*carried, "child AS node")
-        leaves = self.targets.selectExpr("* EXCEPT (place)", f"place div {FAN_OUT} AS node")
-        found = self._descend(front, leaves, identity, "true" if k == 1 else None)
-        return found.drop("node", "reach", *(f"query_{name}" for name in BOX))
-
-    def around_tiles(self, tiled: DataFrame, is_target: str) -> DataFrame:
-        """For each key and ``TILE`` in ``tiled``, every target outside the tile that is nearest to some point in it.
-
-        Such a target is also nearest to some point of the tile's border, so only short stretches of the border are
-        queried. The rows of ``tiled`` that are targets, by the SQL test ``is_target``, give the stretches they face
-        a first reach. Result rows may repeat, and some targets inside the tile come along.
-        """
-        steps = _STEPS_PER_SIDE
-        column, row = (
-            f"int(least(greatest(({a}_min / tile_size - tile_{a}) * {steps}, 0), {steps - 1})) AS step_{a}" for a in "xy"
-        )
-        facing = tiled.where(is_target).selectExpr(*self.by, *TILE, *BOX, column, row)
-        all_steps = tiled.select(*self.by, *TILE).distinct().selectExpr("*", f"explode(sequence(0, {steps - 1})) step_x")
-        sides = ", ".join(f"step_x, {at}, step_x + 1, {at}, {at}, step_y, {at}, step_y + 1" for at in (0, steps))
-        stretch = ("west", "south", "east", "north")
-        corners = (f"(tile_{name[0]} + {side} / {steps}) * tile_size AS query_{name}" for name, side in zip(BOX, stretch))
-        stretches = (
-            stack(facing, all_steps.selectExpr("*", "step_x AS step_y"))
-            .selectExpr("*", f"stack(4, {sides}) AS ({', '.join(stretch)})")
-            .selectExpr("*", *corners)
-            .groupBy(*self.by, *TILE, *stretch, *(F.col(f"query_{name}").alias(name) for name in BOX))
-            .agg(F.expr(f"coalesce(min({_FAR}), double('inf')) AS reach"))
-        )
-        return self.candidates(stretches, [*self.by, *TILE, *stretch]).drop(*stretch, "near", "far")
-
-    def _descend(self, front: DataFrame, boxes: DataFrame, identity: Sequence[str], suffices: str | None) -> DataFrame:
-        """Join the next level, and shorten each query's reach to the nearest box that ``suffices`` by itself."""
-        pairs = lookup(front, boxes, ["node", *self.by], "inner").selectExpr("*", f"{_NEAR} AS near", f"{_FAR} AS far")
-        pairs = pairs.where("near <= reach")
-        if suffices is None:
-            return pairs
-        nearest_far = f"min(if({suffices}, far, null)) OVER (PARTITION BY {', '.join(identity)})"
-        return pairs.selectExpr("* EXCEPT (reach)", f"least(reach, {nearest_far}) AS reach").where("near <= reach")
+_DISTANCE_TO_TILE_BORDER = """least(x - tile_x * tile_size, (tile_x + 1) * tile_size - x,
+                                    y - tile_y * tile_size, (tile_y + 1) * tile_size - y)"""
 
 
 def nearest_other_sites(spots: DataFrame, value: str, load: TileLoad = SPOTS_PER_TILE) -> DataFrame:
     """For stored, distinct positions ``x``, ``y``, the ``value`` of the ``nearest`` other position that has one.
 
     Ties go to the smallest value. Most positions are settled within their tile; only those whose nearest site
-    could lie beyond it descend the hierarchy.
+    could lie beyond it are looked up in a ``BoxTree``.
     """
     spots = spots.select("x", "y", F.col(value).alias("nearest"), *box_around())
     sites = spots.where("nearest IS NOT NULL").select("nearest", *BOX)
-
-    def within_tiles() -> DataFrame:
-        tiles = tile(spots.withColumn("load", F.lit(1)), [], load).rows
-        groups = tiles.repartition(task_count(spots.sparkSession), *TILE).groupBy(*TILE)
-        members = groups.agg(F.expr("sort_array(collect_list(struct(nearest, x, y))) members"), F.expr("count(*) load"))
-        returns = f"x double, y double, nearest {spots.schema['nearest'].dataType.simpleString()}, reach double"
-        return checkpoint(map_batches(members, _nearest_in_tile, TILE, returns))
-
-    tree, local = concurrently(spots.sparkSession, lambda: BoxTree(sites, []), within_tiles)
-    margins = ", ".join(f"{a} - tile_{a} * tile_size, (tile_{a} + 1) * tile_size - {a}" for a in "xy")
-    is_settled = f"reach < pow(least({margins}), 2)"
-    unsettled = local.where(f"NOT {is_settled}").select("x", "y", "reach", *box_around())
+    tree, local = concurrently(spots.sparkSession, lambda: BoxTree(sites, []), lambda: _within_tiles(spots, load))
+    is_settled = F.expr(f"reach < pow({_DISTANCE_TO_TILE_BORDER}, 2)")
+    # The nearest site may be the position itself, so two are asked for.
     beyond = (
-        tree.candidates(unsettled, ["x", "y"], k=2)
+        tree.candidates(local.where(~is_settled).select("x", "y", "reach", *box_around()), ["x", "y"], k=2)
         .where("x <> x_min OR y <> y_min")
         .groupBy("x", "y")
         .agg(F.expr("min(struct(near, nearest)).nearest AS nearest"))
@@ -154,6 +41,18 @@ def nearest_other_sites(spots: DataFrame, value: str, load: TileLoad = SPOTS_PER
     return local.where(is_settled).select("x", "y", "nearest").unionByName(beyond)
 
 
+def _within_tiles(spots: DataFrame, load: TileLoad) -> DataFrame:
+    """Each position with its tile, the ``nearest`` value in the tile, and the squared distance as ``reach``."""
+    groups = (
+        tile(spots.selectExpr("*", "1 AS load"), [], load)
+        .rows.repartition(task_count(spots.sparkSession), *TILE)
+        .groupBy(*TILE)
+        .agg(F.expr("sort_array(collect_list(struct(nearest, x, y))) AS members"), F.expr("count(*) AS load"))
+    )
+    returns = f"x double, y double, nearest {spots.schema['nearest'].dataType.simpleString()}, reach double"
+    return checkpoint(map_batches(groups, _nearest_in_tile, TILE, returns))
+
+
 def _nearest_in_tile(batch: pa.RecordBatch) -> Iterator[tuple]:
     for row, members in enumerate(batch["members"]):
         value, x, y = members.values.flatten()

@@ -27,6 +27,7 @@ from demarc.kernels.ragged import Paths, owners, read_paths, to_points, unnest,
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import stack
 from demarc.operators.tiling import TILE, TileLoad, tile
+from demarc.operators.unfolding import polygon_rows
 from demarc.workspace import cached, checkpoint
 
 VERTICES_PER_TILE = TileLoad(target=1 << 16, limit=1 << 20)
@@ -63,28 +64,11 @@ def in_first_only(cover: np.ndarray) -> np.ndarray:
     return (first > 0) & (second <= 0)
 
 
-def polygon_rows(rows: DataFrame, by: Sequence[str], weight: int = 1) -> DataFrame:
-    """One row per polygon of ``geometry``, with its box and its number of vertices as ``load``."""
-    return rows.selectExpr(*by, "explode(geometry) AS polygon").select(
-        "*",
-        F.expr(f"{weight}L AS weight"),
-        F.expr("aggregate(polygon, 0, (n, ring) -> n + size(ring)) AS load"),
-        *shapes.box("polygon[0]"),
-    )
-
-
 def union_rings(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
     """The rings of the union of each key's ``geometry``."""
     return overlay(polygon_rows(rows, by), by, covered, load)
 
 
-def intersection_rings(
-    first: DataFrame, second: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PER_TILE
-) -> DataFrame:
-    """The rings of the land that, for each key, both tables cover."""
-    return overlay(stack(polygon_rows(first, by), polygon_rows(second, by, SECOND_LAYER)), by, in_both, load)
-
-
 def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rings of each key's union within each tile, for ``polygon_rows`` that have been dealt to tiles.
 

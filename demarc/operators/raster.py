@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarc.operators.spatial import edges_of
+from demarc.operators.unfolding import edges_of
 
 
 def covered_pixels(shapes: DataFrame, identity: Sequence[str], pixel_size: float) -> DataFrame:

@@ -6,71 +6,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, GEOMETRY_TYPE, box, box_around
 from demarc.kernels.edges import SECOND_LAYER, merge_equal, ring_edges
 from demarc.kernels.outlines import nest_rings, trace
 from demarc.kernels.ragged import take_paths, to_points
-from demarc.kernels.voronoi import voronoi_cells
+from demarc.kernels.voronoi import reaching_border, voronoi_cells
 from demarc.operators.batches import map_batches
+from demarc.operators.box_tree import BoxTree
+from demarc.operators.dissolve import assemble
 from demarc.operators.joins import lookup, stack
-from demarc.operators.nearest import BoxTree
-from demarc.operators.overlay import SQUARE, clipped_rings, covered, in_both, overlay, polygon_rows
-from demarc.operators.tiling import TILE, TileLoad, tile
+from demarc.operators.overlay import SQUARE, clipped_rings, covered, in_both, overlay
+from demarc.operators.tiling import TILE, WEIGHTLESS, TileLoad, tile
+from demarc.operators.unfolding import polygon_rows
 from demarc.workspace import checkpoint, concurrently, task_count
 
-SITES_PER_TILE = TileLoad(target=1024, limit=2048)
+SITES_PER_TILE = TileLoad(target=1024, limit=2048, fan=8)
+_NODES_PER_LOT = 4096
 
 
-def territory_rings(sites: DataFrame, label: str, land: DataFrame, load: TileLoad = SITES_PER_TILE) -> DataFrame:
-    """Per ``label``, the rings around the land that is nearer to one of its sites than to any other site.
+def territories(sites: DataFrame, label: str, land: DataFrame, load: TileLoad = SITES_PER_TILE) -> DataFrame:
+    """Per ``label`` and tile, measures and ``geometry`` of the land that is nearest to one of the label's sites.
 
     ``sites`` are stored, distinct positions ``x``, ``y`` with a non-null label, and ``land`` has a ``geometry``. Each
     tile is divided among its own sites and those that reach into it, and the shares are cut to the tile's land.
     """
     spark = sites.sparkSession
     sites = sites.select(F.col(label).alias("label"), "x", "y", *box_around())
-    # Land weighs next to nothing; it takes part so that there are tiles wherever there is land.
-    polygons = polygon_rows(land, []).selectExpr("* EXCEPT (load)", "load AS n_vertices", "1e-12 AS load")
-    claims = stack(sites.selectExpr("*", "1D AS load"), polygons)
-    tree, tiled = concurrently(spark, lambda: BoxTree(sites, []), lambda: checkpoint(tile(claims, [], load).rows))
-
-    def shares() -> DataFrame:
-        contenders = stack(tiled.where("label IS NOT NULL"), tree.around_tiles(tiled, "label IS NOT NULL"))
-        groups = (
-            contenders.select(*TILE, "label", "x", "y")
-            .repartition(task_count(spark), *TILE)
-            .groupBy(*TILE)
-            .agg(F.expr("collect_set(struct(label, x, y)) AS members"), F.expr("count(*) AS load"))
-        )
-        returns = f"{label} {sites.schema['label'].dataType.simpleString()}, geometry {GEOMETRY_TYPE}"
-        return checkpoint(polygon_rows(map_batches(groups, _divide, TILE, returns), [label, *TILE]))
-
+    polygons = polygon_rows(land, []).selectExpr("* EXCEPT (load)", "load AS n_vertices", f"{WEIGHTLESS} AS load")
+    tree, tiled = concurrently(
+        spark,
+        lambda: BoxTree(sites, []),
+        lambda: checkpoint(tile(stack(sites.selectExpr("*", "1D AS load"), polygons), [], load).rows),
+    )
     dealt_land = tiled.where("label IS NULL").withColumn("load", F.col("n_vertices"))
-    claimed, shores = concurrently(spark, shares, lambda: clipped_rings(dealt_land, []))
-    # A share needs only the rings of its tile's land that come near it. A hole takes away the cover of its shell.
+    shares, shores = concurrently(spark, lambda: _shares(tiled, tree), lambda: clipped_rings(dealt_land, []))
+    return _cut_to_land(shares, shores).withColumnRenamed("label", label)
+
+
+def _shares(tiled: DataFrame, tree: BoxTree) -> DataFrame:
+    """The stored ``polygon_rows`` of each label's share of each tile."""
+    label_type = tiled.schema["label"].dataType.simpleString()
+    # A dense cluster next to a large tile is a candidate as a whole, so candidates are sifted in bounded lots.
+    lots = tree.around_tiles(tiled, "label IS NOT NULL").groupBy(*TILE, F.expr(f"node div {_NODES_PER_LOT} AS lot"))
+    reaching = map_batches(_gathered(lots), _sift, TILE, f"label {label_type}, x double, y double")
+    contenders = stack(tiled.where("label IS NOT NULL").select(*reaching.columns), reaching)
+    groups = _gathered(contenders.repartition(task_count(tiled.sparkSession), *TILE).groupBy(*TILE))
+    shares = map_batches(groups, _divide, TILE, f"label {label_type}, geometry {GEOMETRY_TYPE}")
+    return checkpoint(polygon_rows(shares.toDF(*SQUARE, "label", "geometry"), ["label", *SQUARE]))
+
+
+def _cut_to_land(shares: DataFrame, shores: DataFrame) -> DataFrame:
+    """Intersect each share with the rings of its tile's land that come near it. A hole undoes its shell's cover."""
+    by = ["label", *SQUARE]
     shores = shores.select(
-        *(F.col(square).alias(name) for square, name in zip(SQUARE, TILE)),
+        *SQUARE,
         F.expr(f"if(area > 0, {SECOND_LAYER}, -{SECOND_LAYER}) AS weight"),
         F.expr("array(ring) AS polygon"),
         F.expr("size(ring) AS load"),
         *box("ring"),
     )
-    is_near = " AND ".join(f"share.{a}_min <= {a}_max AND {a}_min <= share.{a}_max" for a in "xy")
-    nearby = lookup(claimed.select(label, *TILE, F.struct(*BOX).alias("share")), shores, TILE, "inner").where(is_near)
-    return overlay(stack(claimed, nearby), [label], in_both)
+    is_near = " AND ".join(f"share.{axis}_min <= {axis}_max AND {axis}_min <= share.{axis}_max" for axis in "xy")
+    nearby = lookup(shares.select(*by, F.struct(*BOX).alias("share")), shores, SQUARE, "inner").where(is_near)
+    return assemble(overlay(stack(shares, nearby), by, in_both), by).drop(*SQUARE)
+
+
+def _gathered(sites: GroupedData) -> DataFrame:
+    return sites.agg(F.expr("collect_set(struct(label, x, y)) AS members"), F.expr("count(*) AS load"))
+
+
+def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[pa.StructArray, np.ndarray, complex, float]]:
+    """Per row, the sites as Arrow structs and as points, and the tile's lower left corner and side."""
+    sizes = batch["tile_size"].to_numpy()
+    for members, corner, size in zip(batch["members"], to_points(batch["tile_x"], batch["tile_y"]) * sizes, sizes):
+        yield members.values, to_points(*members.values.flatten()[1:]), corner, size
+
+
+def _sift(batch: pa.RecordBatch) -> Iterator[tuple]:
+    for row, (members, points, corner, size) in enumerate(_tiles(batch)):
+        kept = members.take(reaching_border(points, corner, size))
+        yield np.full(len(kept), row), *kept.flatten()
 
 
 def _divide(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The cells of each tile, merged by label."""
-    sizes = batch["tile_size"].to_numpy()
-    corners = to_points(batch["tile_x"], batch["tile_y"]) * sizes
-    for row, members in enumerate(batch["members"]):
-        label, x, y = members.values.flatten()
-        labels = label.dictionary_encode()
-        cells, site = voronoi_cells(to_points(x, y), corners[row], sizes[row])
+    for row, (members, points, corner, size) in enumerate(_tiles(batch)):
+        labels = members.field("label").dictionary_encode()
+        cells, site = voronoi_cells(points, corner, size)
         edges = merge_equal(ring_edges(cells, labels.indices.to_numpy()[site].astype(np.int64), np.ones_like(site)))
         everywhere = np.full(len(labels.dictionary), complex(np.inf, np.inf))
         rings, _ = trace(edges, covered, -everywhere, everywhere)

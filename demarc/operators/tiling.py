@@ -17,12 +17,16 @@ from demarc.workspace import measured
 TILE = ("tile_size", "tile_x", "tile_y")
 _SMALLEST_TILE = 2.0**-20
 
+# The load of a row that takes part only so that there are tiles wherever its box lies.
+WEIGHTLESS = 1e-12
+
 
 class TileLoad(NamedTuple):
-    """How much a tile should hold, and above how much it is divided further."""
+    """How much a tile should hold, above how much it is divided, and into how many parts a side at most per pass."""
 
     target: int
     limit: int
+    fan: int = 1024
 
 
 class Tiling(NamedTuple):
@@ -60,7 +64,8 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
         f"least(max({axis}_max), (tile_{axis} + 1) * tile_size) - greatest(min({axis}_min), tile_{axis} * tile_size)"
         for axis in "xy"
     ]
-    finer = _fitting_size(f"greatest({', '.join(spans)})", load.target)
+    contents = f"greatest({', '.join(spans)})"
+    finer = f"greatest({_fitting_size(contents, load.target)}, tile_size / {load.fan})"
     while True:
         crowded, found = measured(
             rows.groupBy(*by, *TILE)

@@ -14,7 +14,8 @@ from demarc.kernels.ragged import owners, read_paths, unnest
 from demarc.kernels.relations import valid_shapes
 from demarc.operators.batches import map_batches
 from demarc.operators.dissolve import assemble, dissolve
-from demarc.operators.overlay import covered_oddly, overlay, polygon_rows
+from demarc.operators.overlay import covered_oddly, overlay
+from demarc.operators.unfolding import polygon_rows
 from demarc.workspace import checkpoint
 
 _IS_FINITE = "coalesce(abs(v.x) < double('inf') AND abs(v.y) < double('inf'), false)"
@@ -34,8 +35,8 @@ def with_validity(rows: DataFrame) -> DataFrame:
     anything else that the OGC rules for multipolygons forbid. Ring direction and repeated vertices are no faults.
     """
     checked = rows.withColumn("_fault", F.expr(_STRUCTURAL_FAULT)).withColumn("load", n_vertices())
-    judged = map_batches(checked, _judge, [*rows.columns, "_fault"], "_is_valid boolean")
-    return judged.selectExpr(*rows.columns, "coalesce(_fault, if(_is_valid, 'valid', 'bad_topology')) AS status")
+    tested = map_batches(checked, _check_topology, [*rows.columns, "_fault"], "_is_valid boolean")
+    return tested.selectExpr(*rows.columns, "coalesce(_fault, if(_is_valid, 'valid', 'bad_topology')) AS status")
 
 
 def make_valid(rows: DataFrame, identity: str) -> DataFrame:
@@ -56,7 +57,7 @@ def make_valid(rows: DataFrame, identity: str) -> DataFrame:
     return dissolve(filled, [identity]).select(identity, "geometry")
 
 
-def _judge(batch: pa.RecordBatch) -> Iterator[tuple]:
+def _check_topology(batch: pa.RecordBatch) -> Iterator[tuple]:
     sound = np.flatnonzero(batch["_fault"].is_null())
     polygons, polygon_offsets = unnest(batch["geometry"].take(sound))
     rings, ring_offsets = unnest(polygons)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.operators.box_join import OTHER, box_join
+from demarc.operators.containment import covering
 from demarc.operators.joins import lookup, stack
 from demarc.operators.ordering import with_total_before
 from demarc.operators.overlay import union_rings
-from demarc.operators.spatial import covering, distinct_shapes, edge_runs, edges_of, shape_members, stored_polygons
+from demarc.operators.unfolding import distinct_shapes, edge_runs, edges_of, stored_polygons
 from demarc.plans.boundaries.enrichment import read_features, read_postal_features
 from demarc.sources.tables import read_table
 from demarc.workspace import checkpoint, concurrently, measured
@@ -61,7 +62,8 @@ def snap_strays(addresses: DataFrame, features: DataFrame, radius: float = SNAP_
     strays = checkpoint(lookup(spots, covered, ["x", "y"], "left_anti"))
 
     rings = polygons.selectExpr("struct(feature_id, municipality_code) AS feature", "explode(polygon) AS ring")
-    nearby = box_join(strays.select("*", *shapes.box_around(margin=radius + TIE_DISTANCE)), edge_runs(rings, ["feature"]))
+    surroundings = strays.select("*", *shapes.box_around(margin=radius + TIE_DISTANCE))
+    nearby = box_join(surroundings, edge_runs(rings, ["feature"]))
     distances = checkpoint(
         edges_of(nearby.selectExpr("x", "y", f"{OTHER}feature AS feature", f"{OTHER}path AS path"))
         .groupBy("x", "y", "feature.feature_id", "feature.municipality_code")
@@ -83,8 +85,8 @@ def postal_regions_over(addresses: DataFrame, features: DataFrame) -> DataFrame:
 
     A region covers a point exactly if one of its features does, so nothing has to be merged.
     """
-    distinct = shape_members(features, "postal_code", "geometry").dropDuplicates(["shape_key", "postal_code"])
-    return covering(positions(addresses), stored_polygons(distinct, ["postal_code"])).distinct()
+    polygons = stored_polygons(distinct_shapes(features, by=["postal_code"]), ["postal_code"])
+    return covering(positions(addresses), polygons).distinct()
 
 
 def locate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
-from demarc.operators.dissolve import assemble
-from demarc.operators.joins import lookup
+from demarc.operators.joins import lookup, stack
 from demarc.operators.nearest import nearest_other_sites
-from demarc.operators.territories import territory_rings
+from demarc.operators.territories import territories
 from demarc.plans.addresses.locating import read_addresses
 from demarc.plans.boundaries.enrichment import read_features
 from demarc.plans.boundaries.quality import LEAST_AREA
@@ -58,11 +57,17 @@ def predict_address_postal_code(spark: SparkSession, data_dir: str, output_dir:
 def postal_areas_from_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish postal areas that may split municipalities, by giving all land the code of its nearest address.
 
-    Where addresses at one position disagree, the smallest code counts.
+    Where addresses at one position disagree, the smallest code counts. An area is stored in as many rows as it has
+    parts in different tiles, so it can be of any size.
     """
-    declaring = read_table(spark, data_dir, "address_points").where(shapes.is_placed()).where("postal_code IS NOT NULL")
+    addresses = read_table(spark, data_dir, "address_points").where(shapes.is_placed())
+    declaring = addresses.where("postal_code IS NOT NULL")
     sites = checkpoint(declaring.groupBy("x", "y").agg(F.expr("min(postal_code) AS postal_code")))
-    counts = sites.groupBy("postal_code").agg(F.expr("count(*) AS n_sites"))
-    areas = assemble(territory_rings(sites, "postal_code", read_features(spark, data_dir)), ["postal_code"], counts)
-    written = Store(spark, output_dir).write("postal_areas_from_addresses", areas.where(F.col("area") >= LEAST_AREA))
-    return written.select("postal_code", "n_sites", "area")
+    parts = territories(sites, "postal_code", read_features(spark, data_dir)).select("postal_code", "area", "geometry")
+    written = Store(spark, output_dir).write("postal_areas_from_addresses", parts)
+    return (
+        stack(sites, written)
+        .groupBy("postal_code")
+        .agg(F.expr("count(x) AS n_sites"), F.expr("sum(area) AS area"))
+        .where(F.col("area") >= LEAST_AREA)
+    )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.functions.shapes import BOX
-from demarc.operators.joins import lookup, stack
+from demarc.operators.contacts import contacts
+from demarc.operators.containment import with_pieces
+from demarc.operators.joins import fan_out, stack
 from demarc.operators.measures import measure_shapes
-from demarc.operators.overlay import overlay, polygon_rows, uncovered
-from demarc.operators.spatial import contacts, distinct_shapes, shape_members, stored_polygons, with_pieces
+from demarc.operators.overlay import overlay, uncovered
+from demarc.operators.unfolding import distinct_shapes, polygon_rows, shape_members, stored_polygons
 from demarc.operators.validity import with_validity
 from demarc.plans.boundaries.enrichment import read_features, read_placements, with_states
 from demarc.sinks.store import Store
@@ -51,12 +53,11 @@ def find_overlaps(features: DataFrame, least_area: float = LEAST_AREA) -> DataFr
         .groupBy(F.expr("least(shape_key, other_shape_key) AS a"), F.expr("greatest(shape_key, other_shape_key) AS b"))
         .agg(F.expr("sum(common_area) AS overlap_area"))
     )
-    between_copies = members.groupBy(F.expr("shape_key AS a"), F.expr("shape_key AS b")).agg(
-        F.expr("if(count(*) > 1, min(f.area), null) AS overlap_area")
-    )
+    copies = members.groupBy("shape_key").agg(F.expr("count(*) AS n"), F.expr("min(f.area) AS overlap_area"))
+    between_copies = copies.where("n > 1").selectExpr("shape_key AS a", "shape_key AS b", "overlap_area")
     pairs = stack(between_shapes, between_copies).where(F.col("overlap_area") >= least_area)
     for end in "ab":
-        pairs = lookup(members.toDF(end, f"f{end}"), pairs, end, "inner")
+        pairs = fan_out(pairs, members.toDF(end, f"f{end}"), end)
     return pairs.where("a <> b OR fa.feature_id < fb.feature_id").selectExpr(
         "least(fa.feature_id, fb.feature_id) AS feature_a",
         "greatest(fa.feature_id, fb.feature_id) AS feature_b",

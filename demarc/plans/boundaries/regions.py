@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code, province_code
-from demarc.operators.dissolve import MEASURES, assemble, dissolve, first_known, measure
+from demarc.operators.dissolve import assemble, dissolve, dissolve_in_parts, first_known, whole_regions
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.overlay import union_rings
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_postal_features, read_state_features
@@ -64,10 +64,7 @@ def district_boundaries(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def boundary_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish nested outlines for every level of the municipality code, up to the whole country.
-
-    The shapes go to ``boundary_hierarchy_rings``, one row per ring, because a country need not fit into one row.
-    """
+    """Publish nested outlines for every level of the municipality code, up to the whole country."""
     code, country, nothing = F.col("municipality_code"), F.lit(COUNTRY), F.lit(None).cast("string")
     levels = {
         "municipality": (code, district_code(code)),
@@ -79,11 +76,8 @@ def boundary_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | Non
     cells = [cell for level, codes in levels.items() for cell in (F.lit(level), *codes)]
     features = read_features(spark, data_dir)
     members = features.select(F.stack(F.lit(len(levels)), *cells).alias(*by), "geometry").where("code IS NOT NULL")
-
-    store = Store(spark, output_dir)
-    rings = store.write("boundary_hierarchy_rings", union_rings(members, by), partition_by=["level"])
-    counts = members.groupBy(*by).agg(F.count("*").alias("n_features"))
-    return store.write("boundary_hierarchy", measure(rings, by, counts))
+    regions = dissolve_in_parts(members, by, members.groupBy(*by).agg(F.count("*").alias("n_features")))
+    return whole_regions(Store(spark, output_dir).write("boundary_hierarchy", regions, partition_by=["level"]))
 
 
 def postal_boundaries_by_localities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,6 +93,6 @@ def postal_boundaries_by_localities(spark: SparkSession, data_dir: str, output_d
         .agg(F.expr("min(struct(-votes, postal_code)).postal_code AS postal_code"))
     )
     features = lookup(read_features(spark, data_dir), stored_lookup(elected), "municipality_code", "inner")
-    regions = dissolve(features, ["postal_code"], F.countDistinct("municipality_code").alias("n_municipalities"))
-    written = Store(spark, output_dir).write("postal_boundaries_by_localities", regions)
-    return written.select("postal_code", "n_municipalities", *MEASURES)
+    counts = features.groupBy("postal_code").agg(F.expr("count(DISTINCT municipality_code) AS n_municipalities"))
+    regions = dissolve_in_parts(features, ["postal_code"], counts)
+    return whole_regions(Store(spark, output_dir).write("postal_boundaries_by_localities", regions))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.kernels.edges import SECOND_LAYER
+from demarc.operators.contacts import contacts
 from demarc.operators.dissolve import MEASURES, assemble, dissolve
 from demarc.operators.joins import lookup, stack
 from demarc.operators.overlay import in_first_only, overlay
-from demarc.operators.spatial import contacts, distinct_shapes, edges_of, stored_polygons
+from demarc.operators.unfolding import distinct_shapes, edges_of, stored_polygons
 from demarc.operators.validity import make_valid
 from demarc.plans.boundaries.quality import find_gaps
 from demarc.sinks.store import Store
@@ -59,26 +60,24 @@ def close_slivers(fitted: DataFrame, width: float = SLIVER_WIDTH) -> DataFrame:
     The result has ``claim``, ``geometry`` and ``n_slivers``.
     """
     slivers = checkpoint(find_gaps(fitted).where(2 * F.col("area") < width * F.col("perimeter")))
-
-    def edges(rows: DataFrame, owner: str) -> DataFrame:
-        ends = "struct(x0 AS x, y0 AS y), struct(x1 AS x, y1 AS y)"
-        return edges_of(rows.selectExpr(owner, "explode(flatten(geometry)) AS path")).selectExpr(
-            owner, f"least({ends}) AS a", f"greatest({ends}) AS b"
-        ).selectExpr(owner, "a.x AS x0", "a.y AS y0", "b.x AS x1", "b.y AS y1")
-
     takers = (
-        lookup(edges(fitted, "claim"), edges(slivers, "gap_id"), ["x0", "y0", "x1", "y1"], "inner")
+        lookup(_undirected_edges(fitted, "claim"), _undirected_edges(slivers, "gap_id"), "edge", "inner")
         .groupBy("gap_id", "claim")
-        .agg(F.expr("round(sum(hypot(x1 - x0, y1 - y0)), 6) AS border"))
+        .agg(F.expr("sum(bigint(1e6 * hypot(edge.a.x - edge.b.x, edge.a.y - edge.b.y))) AS micrometres"))
         .groupBy("gap_id")
-        .agg(F.expr("min(struct(-border, claim)).claim AS claim"))
+        .agg(F.expr("min(struct(-micrometres, claim)).claim AS claim"))
     )
     gains = checkpoint(lookup(slivers.select("gap_id", "geometry"), takers, "gap_id", "inner"))
     gainers = gains.select("claim").distinct()
-    grown = dissolve(
-        stack(lookup(fitted, gainers, "claim", "left_semi"), gains), ["claim"], F.expr("count(gap_id) AS n_slivers")
-    )
-    return lookup(fitted, gainers, "claim", "left_anti").selectExpr("*", "0L n_slivers").unionByName(grown.drop(*MEASURES))
+    growing = stack(lookup(fitted, gainers, "claim", "left_semi"), gains)
+    grown = dissolve(growing, ["claim"], F.expr("count(gap_id) AS n_slivers")).drop(*MEASURES)
+    return stack(grown, lookup(fitted, gainers, "claim", "left_anti")).fillna({"n_slivers": 0})
+
+
+def _undirected_edges(rows: DataFrame, owner: str) -> DataFrame:
+    ends = "struct(x0 AS x, y0 AS y), struct(x1 AS x, y1 AS y)"
+    edges = edges_of(rows.selectExpr(owner, "explode(flatten(geometry)) AS path"))
+    return edges.selectExpr(owner, f"struct(least({ends}) AS a, greatest({ends}) AS b) AS edge")
 
 
 def repair_layer(features: DataFrame, revisions: DataFrame, sliver_width: float = SLIVER_WIDTH) -> DataFrame:

@@ -9,25 +9,20 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.functions.shapes import BOX
+from demarc.operators.box_tree import BoxTree, with_places
+from demarc.operators.contacts import contacts, shared_stretches
+from demarc.operators.containment import with_pieces
 from demarc.operators.graphs import spread_labels
-from demarc.operators.joins import lookup, stack
-from demarc.operators.nearest import BoxTree, with_places
+from demarc.operators.joins import lookup, stack, stored_lookup
 from demarc.operators.overlay import union_rings
-from demarc.operators.spatial import (
-    contacts,
-    distinct_shapes,
-    edge_runs,
-    edges_of,
-    shape_members,
-    shared_stretches,
-    stored_polygons,
-    with_pieces,
-)
-from demarc.plans.boundaries.enrichment import read_features, read_state_features
+from demarc.operators.unfolding import distinct_shapes, edge_runs, edges_of, shape_members, stored_polygons
+from demarc.plans.boundaries.enrichment import read_features, read_placements, read_state_features
 from demarc.plans.registers.cleaning import read_localities
 from demarc.plans.registers.postal_codes import code_mentions
 from demarc.sinks.store import Store
-from demarc.workspace import checkpoint, concurrently
+from demarc.workspace import checkpoint, concurrently, task_count
+
+CODE = "municipality_code"
 
 
 def border_lines(features: DataFrame, key: str) -> DataFrame:
@@ -47,43 +42,36 @@ def detached_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
     shores = runs.where("is_main").selectExpr(*by, *BOX, "run_id AS shore_id", "path AS shore")
     pairs = BoxTree(shores, ["shore_id"], by).candidates(runs.where("is_main IS NULL"), ["ring_id"])
     # Outlines that do not cross are closest at a vertex of one of them.
-    vertices = pairs.selectExpr("piece_id", "stack(2, path, shore, shore, path) AS (path, opposite)").selectExpr(
-        "piece_id", "path", "inline(opposite)"
+    vertices = (
+        pairs.repartition(task_count(rings.sparkSession), "run_id", "shore_id")
+        .selectExpr("piece_id", "stack(2, path, shore, shore, path) AS (path, opposite)")
+        .selectExpr("piece_id", "path", "inline(opposite)")
     )
     distance = F.min(shapes.distance_to_edge("x", "y")).alias("distance_to_main")
     return lookup(pieces, edges_of(vertices).groupBy("piece_id").agg(distance), "piece_id", "inner").drop("piece_id")
 
 
 def spread_states(features: DataFrame) -> DataFrame:
-    """``feature_id``, ``state`` and ``hops`` for features given with any number of rows and possibly null states."""
+    """``feature_id``, ``state`` and ``hops`` for each feature that has a shape, given its own ``state`` or null."""
     spark = features.sparkSession
-    polygons, members = concurrently(
-        spark,
-        lambda: stored_polygons(distinct_shapes(features, F.expr("min(state) AS state")), ["shape_key", "state"]),
-        lambda: checkpoint(
-            shape_members(features, "feature_id", "state")
-            .groupBy("feature_id", "shape_key")
-            .agg(F.expr("min(state) AS own_state"))
-        ),
-    )
-    nodes = polygons.groupBy(F.expr("shape_key AS node"), "state").agg(*shapes.enclosing_box())
-    links, places = concurrently(
-        spark,
-        lambda: checkpoint(
-            contacts(polygons, "shape_key", where="state IS NULL OR other_state IS NULL")
-            .where("adjoin")
-            .selectExpr("shape_key AS a", "other_shape_key AS b")
-        ),
-        lambda: checkpoint(with_places(nodes, ["node"])),
-    )
+    # The copies of a shape are one node if they have a state and another if they have none.
+    node = F.expr("concat(shape_key, if(state IS NULL, '?', '')) AS node")
+    marked = features.selectExpr("*", "state IS NULL AS is_blank")
+    distinct = distinct_shapes(marked, F.expr("min(state) AS state"), by=["is_blank"])
+    polygons = stored_polygons(distinct.select("*", node), ["node", "state"])
+
+    def links() -> DataFrame:
+        touching = contacts(polygons, "node", where="state IS NULL OR other_state IS NULL")
+        return checkpoint(touching.where("adjoin").selectExpr("node AS a", "other_node AS b"))
+
+    def nodes() -> DataFrame:
+        return checkpoint(with_places(polygons.groupBy("node", "state").agg(*shapes.enclosing_box()), ["node"]))
+
+    neighbours, places = concurrently(spark, links, nodes)
     seeds = places.where("state IS NOT NULL").selectExpr("node", "0L AS hops", "state AS label")
-    reached = spread_labels(seeds, links, places).withColumnRenamed("node", "shape_key")
-    # A feature without a state is one step away from a copy of its shape that has one.
-    return lookup(members, reached, "shape_key").selectExpr(
-        "feature_id",
-        "coalesce(own_state, label) AS state",
-        "CASE WHEN own_state IS NOT NULL THEN 0L WHEN label IS NOT NULL THEN greatest(hops, 1L) END AS hops",
-    )
+    members = shape_members(features, "feature_id", "state").select("feature_id", node)
+    reached = lookup(members, spread_labels(seeds, neighbours, places), "node")
+    return reached.selectExpr("feature_id", "label AS state", "hops")
 
 
 def service_areas(features: DataFrame, served: DataFrame) -> DataFrame:
@@ -91,37 +79,40 @@ def service_areas(features: DataFrame, served: DataFrame) -> DataFrame:
 
     A city may have hundreds of postal codes, so its shapes are not merged once per code. Each municipality is
     merged once, and a code's area is the sum over its municipalities less the land that this counts repeatedly.
-    Only polygons that overlap another of the code's municipalities can hold such land.
     """
-    code = "municipality_code"
-    distinct = shape_members(features, code, "geometry").dropDuplicates(["shape_key", code])
-    polygons = stored_polygons(distinct, [code])
-    overlaps = contacts(polygons, code, ["polygon_id"]).where("common_area > 0")
-    rivals = overlaps.selectExpr(
-        f"stack(2, polygon_id, {code}, other_{code}, other_polygon_id, other_{code}, {code})"
-        f" AS (polygon_id, {code}, rival)"
-    ).distinct()
-    both_served = lookup(
-        lookup(rivals, served, code, "inner"), served.withColumnRenamed(code, "rival"), ["postal_code", "rival"], "inner"
-    )
-    pieces = polygons.selectExpr("polygon_id", code, "array(polygon) AS geometry")
 
     def whole_municipalities() -> DataFrame:
-        rings = union_rings(pieces, [code]).select(code, "area", *shapes.box("ring"))
-        return rings.groupBy(code).agg(F.expr("sum(area) AS area"), *shapes.enclosing_box())
+        rings = union_rings(features, [CODE]).select(CODE, "area", *shapes.box("ring"))
+        return rings.groupBy(CODE).agg(F.expr("sum(area) AS area"), *shapes.enclosing_box())
 
     def corrections() -> DataFrame:
-        contested = lookup(both_served.select("postal_code", "polygon_id").distinct(), pieces, "polygon_id", "inner")
-        apart_and_together = checkpoint(contested).withColumn(code, F.expr(f"explode(array({code}, null))"))
-        rings = union_rings(apart_and_together, ["postal_code", code])
-        return rings.selectExpr("postal_code", f"if({code} IS NULL, area, -area) AS area")
+        apart_and_together = _contested(features, served).withColumn(CODE, F.expr(f"explode(array({CODE}, null))"))
+        rings = union_rings(apart_and_together, ["postal_code", CODE])
+        return rings.selectExpr("postal_code", f"if({CODE} IS NULL, area, -area) AS area")
 
     municipalities, repeats = concurrently(features.sparkSession, whole_municipalities, corrections)
     return (
-        stack(lookup(served, municipalities, code, "inner"), repeats)
+        stack(lookup(served, municipalities, CODE, "inner"), repeats)
         .groupBy("postal_code")
-        .agg(F.expr(f"count({code}) AS n_municipalities"), F.expr("sum(area) AS area"), *shapes.enclosing_box())
+        .agg(F.expr(f"count({CODE}) AS n_municipalities"), F.expr("sum(area) AS area"), *shapes.enclosing_box())
+    )
+
+
+def _contested(features: DataFrame, served: DataFrame) -> DataFrame:
+    """Per postal code and municipality, at least the shapes that overlap another of the code's municipalities."""
+    sole_owner = F.expr(f"if(min({CODE}) = max({CODE}), min({CODE}), null) AS owner")
+    polygons = stored_polygons(distinct_shapes(features, sole_owner), ["shape_key", "owner"])
+    overlaps = contacts(polygons, "shape_key", ["owner"], where="coalesce(owner <> other_owner, true)")
+    rivals = overlaps.where("common_area > 0").selectExpr(
+        "stack(2, shape_key, other_owner, other_shape_key, owner) AS (shape_key, rival)"
     )
+    # Where a shape has several owners there is no single rival, and all postal codes are taken to be concerned.
+    shared = polygons.where("owner IS NULL").select("shape_key")
+    claims = lookup(shape_members(features, CODE).distinct(), stack(rivals, shared).distinct(), "shape_key", "inner")
+    by_code = lookup(claims.withColumn("rival", F.coalesce("rival", CODE)), served, CODE, "inner")
+    concerned = lookup(by_code, served.withColumnRenamed(CODE, "rival"), ["postal_code", "rival"], "left_semi")
+    pieces = polygons.selectExpr("shape_key", "array(polygon) AS geometry")
+    return lookup(concerned.drop("rival").distinct(), pieces, "shape_key", "inner")
 
 
 def municipality_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +140,9 @@ def state_exclaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each polygon without a state that of the nearest one with a state, counted in steps between neighbours."""
-    return spread_states(read_state_features(spark, data_dir))
+    features = read_features(spark, data_dir)
+    own_states = read_placements(spark, data_dir, features).groupBy(CODE).agg(F.expr("min(state) AS state"))
+    return spread_states(lookup(features, stored_lookup(own_states), CODE))
 
 
 def postal_service_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.operators.dissolve import MEASURES, assemble
+from demarc.operators.dissolve import dissolve_in_parts, whole_regions
 from demarc.operators.graphs import chain_ends
-from demarc.operators.joins import lookup, stack
+from demarc.operators.joins import broadcast_if_small, lookup, stored_lookup
 from demarc.operators.ordering import in_ranges, with_adjacent
-from demarc.operators.overlay import union_rings
 from demarc.plans.boundaries.enrichment import read_features, with_postal_codes
 from demarc.plans.registers.cleaning import read_municipalities
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
-from demarc.workspace import checkpoint, measured
+from demarc.workspace import checkpoint, concurrently, measured
 
 CODE = "municipality_code"
 
@@ -93,10 +92,24 @@ def region_members(features: DataFrame) -> DataFrame:
     return features.groupBy("postal_code").agg(F.expr(f"struct({fingerprint}) AS members"))
 
 
-def draw_regions(features: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add measures and shapes to ``regions``, merging only the features of those postal codes."""
-    wanted = lookup(features, regions.select("postal_code"), "postal_code", "left_semi")
-    return assemble(union_rings(wanted, ["postal_code"]), ["postal_code"], regions)
+def refresh_regions(stored: DataFrame, features: DataFrame) -> DataFrame | None:
+    """The postal regions of ``features``, reusing the ``stored`` ones whose members are the same; None if all are."""
+    status = """CASE WHEN known IS NULL THEN 'added' WHEN members IS NULL THEN 'gone'
+                     WHEN members = known THEN 'kept' ELSE 'changed' END"""
+    regions, work = measured(
+        region_members(features)
+        .join(stored.selectExpr("postal_code", "members AS known").distinct(), "postal_code", "full")
+        .selectExpr("postal_code", "members", f"{status} AS refresh_status"),
+        n_affected="count_if(refresh_status <> 'kept')",
+    )
+    if not work["n_affected"]:
+        return None
+    unaffected = regions.where("refresh_status = 'kept'")
+    kept = lookup(stored.drop("members", "refresh_status"), unaffected, "postal_code", "inner")
+    affected = regions.where("refresh_status IN ('added', 'changed')")
+    wanted = broadcast_if_small(affected.select("postal_code"), work["n_affected"])
+    redrawn = dissolve_in_parts(lookup(features, wanted, "postal_code", "left_semi"), ["postal_code"], affected)
+    return redrawn.unionByName(kept)
 
 
 def municipality_register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,21 +150,15 @@ def postal_boundaries_refresh(spark: SparkSession, data_dir: str, output_dir: st
     def initial_regions() -> DataFrame:
         before = with_postal_codes(features, register)
         regions = region_members(before).withColumn("refresh_status", F.lit("kept"))
-        return assemble(union_rings(before, ["postal_code"]), ["postal_code"], regions)
+        return dissolve_in_parts(before, ["postal_code"], regions)
 
-    stored = store.read_or_create(table, initial_regions)
     changes = read_table(spark, data_dir, "municipality_changes")
-    after = with_postal_codes(features, checkpoint(merge_changes(as_stored_register(register), changes)))
-    status = "CASE WHEN known IS NULL THEN 'added' WHEN members IS NULL THEN 'gone' WHEN members = known THEN 'kept'"
-    regions, work = measured(
-        region_members(after)
-        .join(stored.selectExpr("postal_code", "members AS known"), "postal_code", "full")
-        .selectExpr("postal_code", "members", f"{status} ELSE 'changed' END AS refresh_status"),
-        n_affected="count_if(refresh_status <> 'kept')",
+    stored, merged = concurrently(
+        spark,
+        lambda: store.read_or_create(table, initial_regions),
+        lambda: stored_lookup(merge_changes(as_stored_register(register), changes)),
     )
-    if work["n_affected"]:
-        unaffected = regions.where("refresh_status = 'kept'")
-        kept = lookup(stored.drop("members", "refresh_status"), unaffected, "postal_code", "inner")
-        redrawn = draw_regions(after, regions.where("refresh_status IN ('added', 'changed')"))
-        stored = store.write(table, stack(redrawn, kept))
-    return stored.select("postal_code", "refresh_status", *MEASURES)
+    refreshed = refresh_regions(stored, with_postal_codes(features, merged))
+    if refreshed is not None:
+        stored = store.write(table, refreshed)
+    return whole_regions(stored.drop("members"))

@@ -10,24 +10,25 @@ from demarc.kernels.edges import SECOND_LAYER
 from demarc.operators.box_join import OTHER, box_join
 from demarc.operators.joins import lookup
 from demarc.operators.measures import measure_shapes
-from demarc.operators.overlay import in_both, overlay, polygon_rows, union_rings
-from demarc.operators.spatial import shape_members
+from demarc.operators.overlay import in_both, overlay, union_rings
+from demarc.operators.unfolding import distinct_shapes, polygon_rows
 from demarc.plans.boundaries.quality import LEAST_AREA, validated_revisions
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
 from demarc.workspace import checkpoint, concurrently
 
 
-def judged_revisions(revisions: DataFrame) -> DataFrame:
+def screened_revisions(revisions: DataFrame) -> DataFrame:
     """Each revision once, with the ``reason`` why it does not count, or null if it does."""
-    reason = "CASE WHEN g_id IS NULL THEN 'no_code' WHEN valid_from IS NULL THEN 'no_date' ELSE nullif(status, 'valid') END"
+    reason = """CASE WHEN g_id IS NULL THEN 'no_code' WHEN valid_from IS NULL THEN 'no_date'
+                     ELSE nullif(status, 'valid') END"""
     return validated_revisions(revisions).withColumn("reason", F.expr(reason)).drop("status")
 
 
-def winning_revisions(judged: DataFrame) -> DataFrame:
+def winning_revisions(screened: DataFrame) -> DataFrame:
     """Per code, the counting revision with the latest date and then the highest id."""
     latest = "max_by(struct(revision_id, g_name, valid_from, geometry), struct(valid_from, revision_id)) AS winner"
-    return judged.where("reason IS NULL").groupBy("g_id").agg(F.expr(latest)).select("g_id", "winner.*")
+    return screened.where("reason IS NULL").groupBy("g_id").agg(F.expr(latest)).select("g_id", "winner.*")
 
 
 def merge_revisions(layer: DataFrame, winners: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def area_weights(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Both tables have their code and a ``geometry``. Old regions may have many rows; new ones have one, stored.
     """
-    old = checkpoint(shape_members(old, "old_code", "geometry").dropDuplicates(["shape_key", "old_code"]))
+    old = checkpoint(distinct_shapes(old, by=["old_code"]))
     first, second = polygon_rows(old, ["old_code"]), polygon_rows(new, ["new_code"], SECOND_LAYER)
     columns = first.columns[1:]
     both = ", ".join(prefix + name for prefix in ("", OTHER) for name in columns)
@@ -74,16 +75,16 @@ def boundary_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """Replace stored municipality polygons with their latest valid redrawing, and add new municipalities."""
     store, table = Store(spark, output_dir), "revised_layer"
     features = read_table(spark, data_dir, "boundary_features")
-    layer, judged = concurrently(
+    layer, screened = concurrently(
         spark,
         lambda: store.read_or_create(
             table, lambda: features.selectExpr("*", "bigint(null) AS revision_id", "timestamp(null) AS valid_from")
         ),
-        lambda: judged_revisions(read_table(spark, data_dir, "boundary_revisions")),
+        lambda: screened_revisions(read_table(spark, data_dir, "boundary_revisions")),
     )
     merged = store.write_all(
-        **{table: merge_revisions(layer, winning_revisions(judged))},
-        quarantined_revisions=judged.where("reason IS NOT NULL"),
+        **{table: merge_revisions(layer, winning_revisions(screened))},
+        quarantined_revisions=screened.where("reason IS NOT NULL"),
     )
     return measure_shapes(merged).select("feature_id", "revision_id", "g_id", "g_name", "area")
 
@@ -91,7 +92,6 @@ def boundary_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str
 def revision_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute area weights from old municipalities to redrawn ones, for carrying statistics across editions."""
     features = read_table(spark, data_dir, "boundary_features").where("g_id IS NOT NULL")
-    winners = winning_revisions(judged_revisions(read_table(spark, data_dir, "boundary_revisions")))
-    return area_weights(
-        features.selectExpr("g_id AS old_code", "geometry"), checkpoint(winners.selectExpr("g_id AS new_code", "geometry"))
-    )
+    winners = winning_revisions(screened_revisions(read_table(spark, data_dir, "boundary_revisions")))
+    new = checkpoint(winners.selectExpr("g_id AS new_code", "geometry"))
+    return area_weights(features.selectExpr("g_id AS old_code", "geometry"), new)

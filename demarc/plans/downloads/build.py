@@ -1,19 +1,22 @@
 """The whole build, from stored downloads to state, municipality and postal-code regions.
 
-Every stage ends in a table that is tagged with a fingerprint of the inputs and settings. A run skips the stages
-whose table already has its tag, so it resumes after a stop, and replaces them all once an input changes.
+Every stage ends in a table that is tagged with a fingerprint of the inputs and settings. With ``resume``, a run
+skips the stages whose table already has its tag, so it picks up after a stop. Otherwise, or once an input has
+changed, it replaces them all.
 """
 
 from __future__ import annotations
 
 import hashlib
+import warnings
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.operators.dissolve import MEASURES, dissolve
+from demarc.operators.dissolve import MEASURES, dissolve_in_parts, whole_regions
 from demarc.operators.joins import lookup, repeated_keys, stack, stored_lookup
 from demarc.operators.ordering import sort_rows
 from demarc.plans import conventions
@@ -29,13 +32,17 @@ LEVELS = {"state": ["state"], "municipality": ["state", "municipality"], "postal
 
 
 def boundary_build_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = conventions.LAYER_NAME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layer: str = conventions.LAYER_NAME,
+    resume: bool = True,
 ) -> DataFrame:
     """Run the whole build from the workbooks that the landing pages link, and list the regions written.
 
     Land without a state or without a postal code is left off that level's map.
     """
-    return Build(Store(spark, output_dir), data_dir, layer, sheet=None, keep_unassigned=False).run()
+    return Build(Store(spark, output_dir), data_dir, Recipe(layer, sheet=None, keep_unassigned=False), resume).run()
 
 
 def boundary_build_keeping_unassigned(
@@ -44,32 +51,33 @@ def boundary_build_keeping_unassigned(
     output_dir: str | None = None,
     layer: str = conventions.LAYER_NAME,
     sheet: str = conventions.DIRECTORY_SHEET,
+    resume: bool = False,
 ) -> DataFrame:
     """Run the whole build from the named sheet of every workbook, and list the regions written.
 
     Land without a state or without a postal code forms a region of its own, so every level covers all land.
     """
-    return Build(Store(spark, output_dir), data_dir, layer, sheet, keep_unassigned=True).run()
+    return Build(Store(spark, output_dir), data_dir, Recipe(layer, sheet, keep_unassigned=True), resume).run()
+
 
+class Recipe(NamedTuple):
+    """What a build reads and keeps. Without a ``sheet`` name, the directory is found through the landing pages."""
 
-def require_one_plane(features: DataFrame) -> None:
-    """Refuse features whose layers name different coordinate systems, since nothing is reprojected."""
-    first, last = features.selectExpr("min(crs)", "max(crs)").first()
-    if first != last:
-        raise ValueError(f"Cannot merge layers in different coordinate systems: {first} and {last}")
+    layer: str
+    sheet: str | None
+    keep_unassigned: bool
 
 
 class Build:
-    """One run of the build. Without a ``sheet`` name, the directory is found through the landing pages."""
+    """One run of the build. Branches that do not depend on each other run side by side."""
 
-    def __init__(self, store: Store, data_dir: str, layer: str, sheet: str | None, keep_unassigned: bool):
-        self.spark, self.store, self.data_dir = store.spark, store, data_dir
-        self.layer, self.sheet, self.keep_unassigned = layer, sheet, keep_unassigned
+    def __init__(self, store: Store, data_dir: str, recipe: Recipe, resume: bool):
+        self.spark, self.store, self.data_dir, self.recipe, self.resume = store.spark, store, data_dir, recipe, resume
         self.tag = self._fingerprint()
 
     def run(self) -> DataFrame:
         regions, _ = concurrently(self.spark, self._regions, self._district_tables)
-        return regions.select("level", "state", "municipality", "postal_code", *MEASURES)
+        return whole_regions(regions).select("level", "state", "municipality", "postal_code", *MEASURES)
 
     def _district_tables(self) -> None:
         districts, localities = concurrently(
@@ -95,14 +103,18 @@ class Build:
         return stack(*levels)
 
     def _level(self, features: DataFrame, level: str) -> DataFrame:
-        drop_null_keys = level != "municipality" and not self.keep_unassigned
-        merge = partial(dissolve, features, LEVELS[level], drop_null_keys=drop_null_keys)
+        by = LEVELS[level]
+        if level != "municipality" and not self.recipe.keep_unassigned:
+            features = features.dropna(subset=by)
+        merge = partial(dissolve_in_parts, features, by, features.select(*by))
         return self._stage(f"{level}_regions", merge).withColumn("level", F.lit(level))
 
     def _features(self) -> DataFrame:
         def load() -> loading.Loaded:
-            features = loading.load_features(self._input("boundary_archives"), self.layer)
-            require_one_plane(features.rows)
+            features = loading.load_features(self._input("boundary_archives"), self.recipe.layer)
+            first, last = features.rows.selectExpr("min(crs)", "max(crs)").first()
+            if first != last:
+                warnings.warn(f"Layers are merged without reprojection, but some use {first} and some {last}.")
             return features
 
         return self._load("boundary_layer", load)
@@ -112,9 +124,9 @@ class Build:
 
     def _directory(self) -> DataFrame:
         def load() -> loading.Loaded:
-            if self.sheet is None:
+            if self.recipe.sheet is None:
                 return loading.read_linked_directory(self.spark, self.data_dir)
-            return loading.load_directory(self._input("postal_workbooks"), self.sheet)
+            return loading.load_directory(self._input("postal_workbooks"), self.recipe.sheet)
 
         return self._load("postal_directory", load, "country", "postal_code")
 
@@ -129,16 +141,20 @@ class Build:
         return self._stage(table, rows, *order)
 
     def _stage(self, table: str, rows: Callable[[], DataFrame], *order: str) -> DataFrame:
-        return self.store.write_once(table, self.tag, lambda: sort_rows(rows(), *order) if order else rows())
+        if self.resume and self.store.has(table, self.tag):
+            return self.store.read(table)
+        return self.store.write(table, sort_rows(rows(), *order) if order else rows(), tag=self.tag)
 
     def _input(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
     def _fingerprint(self) -> str:
         """A digest of the settings and of the input files' names, sizes and times. No content is read."""
-        tables = ["postal_workbooks", "register_files", "boundary_archives"] + ["landing_pages"] * (self.sheet is None)
+        tables = ["postal_workbooks", "register_files", "boundary_archives"]
+        if self.recipe.sheet is None:
+            tables.append("landing_pages")
         files = self.spark.read.load(
             [table_path(self.data_dir, table) for table in tables], "binaryFile", recursiveFileLookup=True
         )
         inputs = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-        return hashlib.sha256(repr((inputs, self.layer, self.sheet, self.keep_unassigned)).encode()).hexdigest()[:16]
+        return hashlib.sha256(repr((inputs, self.recipe)).encode()).hexdigest()[:16]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from demarc.functions import shapes
 from demarc.operators.dissolve import assemble, dissolve
 from demarc.operators.joins import lookup
-from demarc.operators.overlay import SQUARE, clipped_rings, polygon_rows
+from demarc.operators.overlay import SQUARE, clipped_rings
 from demarc.operators.raster import covered_pixels
 from demarc.operators.simplify import simplify
-from demarc.operators.spatial import distinct_shapes, shape_members
 from demarc.operators.tiling import on_grid
+from demarc.operators.unfolding import distinct_shapes, polygon_rows, shape_members
 from demarc.plans.boundaries.enrichment import read_features, read_postal_features, read_state_features
 from demarc.plans.boundaries.quality import LEAST_AREA
 from demarc.sinks.shapefiles import write_layers

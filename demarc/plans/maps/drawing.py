@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
+from demarc.operators.box_tree import with_places
+from demarc.operators.contacts import contacts
 from demarc.operators.graphs import both_ways, greedy_colours
 from demarc.operators.joins import lookup, stack, stored_lookup
 from demarc.operators.labels import label_points
-from demarc.operators.nearest import with_places
 from demarc.operators.overlay import union_rings
-from demarc.operators.spatial import contacts, shape_members, stored_polygons
+from demarc.operators.unfolding import distinct_shapes, stored_polygons
 from demarc.plans.boundaries.enrichment import read_features, read_postal_features, read_state_features
 from demarc.sinks.store import Store
 from demarc.workspace import checkpoint, concurrently
@@ -49,8 +50,8 @@ def read_level_rings(spark: SparkSession, data_dir: str) -> DataFrame:
         "municipality": read_features(spark, data_dir),
         "postal_code": read_postal_features(spark, data_dir),
     }
-    members = stack(*(rows.selectExpr(f"'{key}' AS level", f"{key} AS label", "geometry") for key, rows in levels.items()))
-    return union_rings(members.where("label IS NOT NULL"), ["level", "label"])
+    members = [rows.selectExpr(f"'{key}' AS level", f"{key} AS label", "geometry") for key, rows in levels.items()]
+    return union_rings(stack(*members).where("label IS NOT NULL"), ["level", "label"])
 
 
 def colour_regions(features: DataFrame, key: str) -> DataFrame:
@@ -58,7 +59,7 @@ def colour_regions(features: DataFrame, key: str) -> DataFrame:
 
     Two regions touch exactly if two of their features do, so nothing has to be merged.
     """
-    polygons = stored_polygons(shape_members(features, key, "geometry").dropDuplicates(["shape_key", key]), [key])
+    polygons = stored_polygons(distinct_shapes(features, by=[key]), [key])
     regions = polygons.groupBy(F.col(key).alias("node")).agg(*shapes.enclosing_box())
     pair = (f"least({key}, other_{key}) AS a", f"greatest({key}, other_{key}) AS b")
     links, places = concurrently(

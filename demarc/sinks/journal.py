@@ -27,14 +27,14 @@ class Journal:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit the rows of a batch, unless that has been done, and return them as stored."""
-        live = self._live_versions()
+        live, stamped = self._live_versions(), rows.selectExpr("*", f"{batch_id}L AS {BATCH}")
         if live and int(re.search(r"-batch(\d+)(-whole)?$", live[-1])[1]) >= batch_id:
             stored = self.store.spark.read.parquet(*live)
         elif self.keys and len(live) >= self.compact_after:
-            merged = self.store.spark.read.parquet(*live).unionByName(rows.selectExpr("*", f"{batch_id}L AS {BATCH}"))
-            stored = self.store.write(self.table, self._latest(merged), tag=f"batch{batch_id}-whole")
+            merged = self._latest(self.store.spark.read.parquet(*live).unionByName(stamped))
+            stored = self.store.write(self.table, merged, tag=f"batch{batch_id}-whole")
         else:
-            stored = self.store.write(self.table, rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), tag=f"batch{batch_id}")
+            stored = self.store.write(self.table, stamped, tag=f"batch{batch_id}")
         return stored.where(f"{BATCH} = {batch_id}").drop(BATCH)
 
     def read(self) -> DataFrame:

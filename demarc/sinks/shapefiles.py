@@ -53,10 +53,10 @@ def write_layers(
         raise ValueError(f"Shapefile attribute names have at most {_NAME_LIMIT} bytes: {too_long}")
     records = rows.where(has_shape()).selectExpr("geometry", *(f"string(`{name}`) AS `{name}`" for name in fields))
     folder = Folder(rows.sparkSession, store.next_path(table))
+    write = partial(_write, layer=layer, fields=fields, crs=crs, limit=min(layer_bytes, _FILE_LIMIT))
     with folder.staging() as staging:
-        write = partial(_write, staging=staging, layer=layer, fields=fields, crs=crs, limit=min(layer_bytes, _FILE_LIMIT))
-        staged = checkpoint(records.mapInArrow(write, "name string"))
-        checkpoint(staged.mapInArrow(partial(_move_up, staging=staging), "name string"))
+        staged = checkpoint(records.mapInArrow(partial(write, staging=staging.uri()), "name string"))
+        checkpoint(staged.mapInArrow(partial(_move_up, staging=staging.uri()), "name string"))
     folder.touch(COMMIT_MARKER)
     return folder.path
 

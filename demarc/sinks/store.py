@@ -32,8 +32,10 @@ class Store:
         markers = self._folder.glob(f"{table}/v[0-9]*/{COMMIT_MARKER}")
         return sorted((marker.rpartition("/")[0] for marker in markers), key=_version_number)
 
-    def has(self, table: str) -> bool:
-        return bool(self.versions(table))
+    def has(self, table: str, tag: str = "") -> bool:
+        """Whether the table exists and, if a ``tag`` is given, its current version was written with it."""
+        versions = self.versions(table)
+        return bool(versions) and (not tag or versions[-1].endswith(f"-{tag}"))
 
     def path(self, table: str) -> str:
         """Where the table's current version lies."""
@@ -62,13 +64,6 @@ class Store:
         """Replace several tables side by side, and return what was written to the first."""
         return concurrently(self.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))[0]
 
-    def write_once(self, table: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write ``build()`` unless the current version already carries ``tag``; this is how a job resumes."""
-        versions = self.versions(table)
-        if versions and versions[-1].endswith(f"-{tag}"):
-            return self.spark.read.parquet(versions[-1])
-        return self.write(table, build(), tag=tag)
-
     def read_or_create(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, which starts as ``build()`` if there is none yet."""
         return self.read(table) if self.has(table) else self.write(table, build())

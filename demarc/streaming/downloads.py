@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.operators.joins import lookup
-from demarc.plans import conventions
+from demarc.plans.conventions import REGISTER_HEADERS
 from demarc.plans.downloads import loading
 from demarc.sinks.journal import Journal
 from demarc.sinks.store import Store
@@ -25,7 +25,8 @@ def stream_latest_workbook_link(
     A site is stale if its very last fetch had no link.
     """
     store = Store(spark, output_dir)
-    sightings, current = Journal(store, "workbook_link_sightings", ["url", "link"]), Journal(store, "current_links", ["url"])
+    sightings = Journal(store, "workbook_link_sightings", ["url", "link"])
+    current = Journal(store, "current_links", ["url"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
         sightings.add(changed, batch_id)
@@ -59,13 +60,11 @@ def stream_register_ingest(
         firsts = contents.unseen(files.groupBy(*content).agg(F.expr("min(file_id) AS file_id")), content, batch_id)
         parsed = checkpoint(loading.parse_registers(lookup(files, firsts.select("file_id"), "file_id", "left_semi")))
         contents.add(parsed.groupBy(*content, "status").agg(F.expr("count_if(NOT is_rejected) AS n_records")), batch_id)
-        judged = checkpoint(lookup(files.drop("content"), contents.read(), content))
-        tables = {
-            f"ingested_{kind}": loading.accepted_records(parsed, kind, "sha256") for kind in conventions.REGISTER_HEADERS
-        }
+        checked = checkpoint(lookup(files.drop("content"), contents.read(), content))
+        tables = {f"ingested_{kind}": loading.accepted_records(parsed, kind, "sha256") for kind in REGISTER_HEADERS}
         tables["rejected_register_records"] = loading.refused_records(parsed).where("record_no IS NOT NULL")
-        tables["unusable_register_files"] = judged.where("status <> 'ok'").drop("n_records")
-        tables[deliveries.table] = judged.where("status = 'ok'").drop("status")
+        tables["unusable_register_files"] = checked.where("status <> 'ok'").drop("n_records")
+        tables[deliveries.table] = checked.where("status = 'ok'").drop("status")
         concurrently(spark, *(partial(Journal(store, table).add, rows, batch_id) for table, rows in tables.items()))
 
     arriving = stream_table(spark, data_dir, "register_files", files_per_batch)
@@ -73,7 +72,11 @@ def stream_register_ingest(
     return (
         deliveries.read()
         .groupBy(*content)
-        .agg(F.expr("count(*) n_copies"), F.expr("min(fetched_at) first_fetched_at"), F.expr("max(n_records) n_records"))
+        .agg(
+            F.expr("count(*) AS n_copies"),
+            F.expr("min(fetched_at) AS first_fetched_at"),
+            F.expr("max(n_records) AS n_records"),
+        )
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from demarc.functions.codes import district_code
 from demarc.operators.dissolve import measure
 from demarc.operators.joins import broadcast_if_small, lookup, stack
-from demarc.operators.overlay import VERTICES_PER_TILE, covered, join_outlines, polygon_rows, trace_tiles
+from demarc.operators.overlay import VERTICES_PER_TILE, covered, join_outlines, trace_tiles
 from demarc.operators.tiling import Tiling, on_grid, refine
+from demarc.operators.unfolding import polygon_rows
 from demarc.plans.addresses.locating import feature_polygons, locate
 from demarc.plans.boundaries.enrichment import read_features, read_placements, with_states
 from demarc.plans.conventions import LAYER_FIELDS
@@ -75,7 +76,9 @@ def stream_state_boundaries(
     def grow(features: DataFrame, batch_id: int) -> None:
         placed = with_states(features, read_placements(spark, data_dir, features)).where("state IS NOT NULL")
         concurrently(
-            spark, lambda: states.add(placed, batch_id), lambda: members.add(placed.select("state", "feature_id"), batch_id)
+            spark,
+            lambda: states.add(placed, batch_id),
+            lambda: members.add(placed.select("state", "feature_id"), batch_id),
         )
 
     arriving = stream_table(spark, data_dir, "boundary_features", files_per_batch).withColumnsRenamed(LAYER_FIELDS)

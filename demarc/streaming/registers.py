@@ -22,13 +22,14 @@ def stream_municipality_register(
 ) -> DataFrame:
     """Keep each changed municipality's current entry, with its state, from a late and repeating change feed."""
     store = Store(spark, output_dir)
-    current, refused = Journal(store, "current_municipalities", [CODE]), Journal(store, "refused_changes", ["change_id"])
+    current = Journal(store, "current_municipalities", [CODE])
+    refused = Journal(store, "refused_changes", ["change_id"])
     states = read_directory(spark, data_dir).groupBy("postal_code").agg(F.expr("min(state) AS state"))
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        entries = lookup(changed.where("refused IS NULL").select(CODE, "entry.*"), states, "postal_code").selectExpr(
-            CODE, "change_id", "effective_at", "is_active", "municipality", "postal_code", "if(is_active, state, null) state"
-        )
+        fields = ("change_id", "effective_at", "is_active", "municipality", "postal_code")
+        winners = changed.where("refused IS NULL").select(CODE, *(f"entry.{name}" for name in fields))
+        entries = lookup(winners, states, "postal_code").withColumn("state", F.expr("if(is_active, state, null)"))
         concurrently(
             spark,
             lambda: current.add(entries, batch_id),

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from demarc.folders import Folder
 from demarc.sinks.store import Store
-from demarc.workspace import fresh_folder
+from demarc.workspace import shared_folder
 
 
 def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], object]) -> None:
@@ -22,9 +23,9 @@ def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataF
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Saving the batch runs its stateful operators exactly once. Reading it back moves the work to the caller's
         # session, which has adaptive execution, and so skew handling, while a stateful stream's session has not.
-        path = fresh_folder(spark, name)
-        batch.write.parquet(path)
-        handle(spark.read.schema(batch.schema).parquet(path), batch_id)
+        with Folder(spark, shared_folder(spark)).staging() as staging:
+            batch.write.parquet(f"{staging.path}/batch")
+            handle(spark.read.schema(batch.schema).parquet(f"{staging.path}/batch"), batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress/{name}")
     writer.foreachBatch(run_batch).trigger(availableNow=True).start().awaitTermination()

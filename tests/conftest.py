@@ -3,12 +3,26 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.builders import write_tables
 from tests.support.jts import Jts
+from tests.support.odd_tables import odd_tables
 from tests.support.world import World
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="subfolder of TEST_DATA_DIR that the jobs are checked on")
+    parser.addoption(
+        "--tables",
+        default="seed1,sf0.01",
+        help="what the jobs are checked on: subfolders of TEST_DATA_DIR, and seedN for tables that the tests make up",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--tables").split(",")
+        if metafunc.definition.get_closest_marker("needs_downloads"):
+            names = [name for name in names if not name.startswith("seed")]
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +31,15 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny stages spend their time compiling; these settings cut that down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -29,8 +48,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def data_dir(request, spark, tmp_path_factory):
+    if request.param.startswith("seed"):
+        return write_tables(tmp_path_factory.mktemp(request.param), **odd_tables(request.param))
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,8 @@ from tests.support.builders import box, stored_files, zipped
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import as_pairs
 
+SHARED_STRINGS = '<sst xmlns="m"><si><t>PLZ</t></si><si><r><t> Ö</t></r><r><t>d</t></r><rPh><t>?</t></rPh></si></sst>'
+
 
 def reasons(decoded):
     return {row.file_id: row.reason for row in decoded.unusable.collect()}
@@ -24,7 +26,7 @@ def workbook(**sheets):
         "_rels/.rels": '<R><Relationship Id="1" Type="t/officeDocument" Target="xl/book.xml"/></R>',
         "xl/book.xml": f'<workbook xmlns="m" xmlns:r="r"><sheets>{entries}</sheets></workbook>',
         "xl/_rels/book.xml.rels": f'<R>{links}<Relationship Id="s" Type="t/sharedStrings" Target="text.xml"/></R>',
-        "xl/text.xml": '<sst xmlns="m"><si><t>PLZ</t></si><si><r><t> Ö</t></r><r><t>d</t></r><rPh><t>?</t></rPh></si></sst>',
+        "xl/text.xml": SHARED_STRINGS,
     }
     return zipped(parts | {f"xl/{files[name]}": f'<sheet xmlns="m">{rows}</sheet>' for name, rows in sheets.items()})
 

@@ -60,7 +60,8 @@ def test_files_without_records_give_one_row_with_their_status(spark):
 
 
 def test_other_layouts(spark):
-    records = parsed(spark, b'Code|Name\n-|"a|b"\nNA|', separator="|", preamble_lines=0, has_footer=False, null_values=("-",))
+    content = b'Code|Name\n-|"a|b"\nNA|'
+    records = parsed(spark, content, separator="|", preamble_lines=0, has_footer=False, null_values=("-",))
     assert_same_rows(records.select("fields"), [([None, "a|b"],), (["NA", ""],)])
 
 
@@ -71,5 +72,6 @@ def test_loose_files_lose_their_own_preamble_and_footer_across_splits(spark, tmp
     (tmp_path / "c.csv").write_text("1\n2\nCode\n1\nend")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         records = read_delimited(spark, [str(tmp_path)], ["Code", "Name"]).select("status", "line_no", "fields")
-    expected = [("ok", 5 + n, [f"{n:04}", f"a{n}"]) for n in numbers] + [("ok", 4 + 2 * n, [f"{n}", f"b{n}"]) for n in numbers]
+    expected = [("ok", 5 + n, [f"{n:04}", f"a{n}"]) for n in numbers]
+    expected += [("ok", 4 + 2 * n, [f"{n}", f"b{n}"]) for n in numbers]
     assert_same_rows(records, expected + [("missing_column", None, None)])

@@ -101,7 +101,7 @@ def test_service_areas(spark, data_dir, world, jts):
     served = {(row.postal_code, row.municipality_code) for row in world.sql(CODE_MENTIONS)}
     members = grouped(pair for pair in sorted(served) if pair[1] in land)
     unions = {codes: jts.union(g for code in codes for g in land[code]) for codes in set(map(tuple, members.values()))}
-    expected = [(key, len(codes), unions[tuple(codes)].area, *unions[tuple(codes)].box) for key, codes in members.items()]
+    expected = [(key, len(own), unions[tuple(own)].area, *unions[tuple(own)].box) for key, own in members.items()]
     assert_same_rows(topology.postal_service_areas(spark, data_dir), expected)
 
 

@@ -45,6 +45,7 @@ def test_unlisted_features_get_the_closest_name(spark, data_dir, world):
     expected = []
     for f in (f for f in world.features.values() if f.g_id is not None and f.g_id not in listed):
         candidates = [entry for entry in unused if entry[0][:3] == f.g_id[:3] and f.g_name is not None]
-        best = min(((edit_distance(plain(f.g_name), plain(name)), code) for code, name in candidates), default=(3, None))
+        distances = [(edit_distance(plain(f.g_name), plain(name)), code) for code, name in candidates]
+        best = min(distances, default=(3, None))
         expected.append((f.feature_id, f.g_id, *(best[::-1] if best[0] <= 2 else (None, None))))
     assert_same_rows(audits.match_unlisted_features(spark, data_dir), expected)

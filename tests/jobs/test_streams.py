@@ -62,6 +62,7 @@ def test_stream_ends_at_its_statement(interrupted, world, job, table, statement)
     assert_same_rows(interrupted(job, table), world.sql(statement))
 
 
+@pytest.mark.needs_downloads
 def test_each_register_content_is_loaded_once(interrupted, spark, world, tmp_path):
     copies = grouped(((file.register_kind, file.content), file) for file in world.table("register_files"))
     expected, localities = [], []
@@ -75,6 +76,7 @@ def test_each_register_content_is_loaded_once(interrupted, spark, world, tmp_pat
     assert_same_rows(Journal(Store(spark, tmp_path / "out"), "ingested_localities").read(), localities)
 
 
+@pytest.mark.needs_downloads
 def test_archives_are_enriched_once(interrupted, world, jts):
     expected = []
     for key, rows in grouped(((row[0], row[3]), row) for row in plain_readers.enriched(world)).items():

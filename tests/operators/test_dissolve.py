@@ -5,9 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from demarc.operators.dissolve import MEASURES, assemble, dissolve, first_known
-from demarc.operators.overlay import intersection_rings, polygon_rows
+from demarc.kernels.edges import SECOND_LAYER
+from demarc.operators.dissolve import MEASURES, assemble, dissolve, dissolve_in_parts, first_known, whole_regions
+from demarc.operators.joins import stack
+from demarc.operators.overlay import in_both, overlay
 from demarc.operators.tiling import TILE, TileLoad, tile
+from demarc.operators.unfolding import polygon_rows
 from tests.support.builders import box, cell, ring, shape_table, triangle
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.world import grouped
@@ -79,7 +82,8 @@ def test_borders_that_differ_in_the_last_digit_keep_their_area(spark):
         turned = [1e5 + point * 1000 * complex(math.cos(angle), math.sin(angle)) for point in points]
         return [[ring(*(value for point in turned for value in (point.real, point.imag)))]]
 
-    pieces = [(str(key), tilted_cell(x, y, key / 7)) for key, x, y, _ in product(range(20), range(6), range(6), range(2))]
+    places = list(product(range(20), range(6), range(6)))
+    pieces = [(str(key), tilted_cell(x, y, key / 7)) for key, x, y in places for _ in range(2)]
     for options in ({}, {"load": TINY_TILES}):
         areas = dissolve(shape_table(spark, pieces), ["key"], **options).select("key", "area")
         assert_same_rows(areas, [(str(key), 36e6) for key in range(20)])
@@ -88,11 +92,25 @@ def test_borders_that_differ_in_the_last_digit_keep_their_area(spark):
 def test_intersection_matches_jts(spark, jts):
     random = Random(3)
     first, second = ([(str(key), triangle(random, 9)) for key in range(80) for _ in range(3)] for _ in range(2))
-    rings = intersection_rings(shape_table(spark, first), shape_table(spark, second), ["key"], TINY_TILES)
+    layers = [polygon_rows(shape_table(spark, rows), ["key"], w) for rows, w in ((first, 1), (second, SECOND_LAYER))]
+    rings = overlay(stack(*layers), ["key"], in_both, TINY_TILES)
     areas = {key: (jts.union(own) & jts.union(grouped(second)[key])).area for key, own in grouped(first).items()}
     assert_same_rows(assemble(rings, ["key"]).select("key", "area"), [row for row in areas.items() if row[1] > 1e-9])
 
 
+def test_a_region_with_a_long_outline_is_stored_in_parts(spark, jts):
+    random = Random(4)
+    maze = [cell(x, y) for x, y in product(range(40), repeat=2) if random.random() < 0.7]
+    shapes = shape_table(spark, [(None, geometry) for geometry in maze] + [("small", cell(0, 0)), ("none", None)])
+    parts = dissolve_in_parts(shapes, ["key"], shapes.groupBy("key").count(), TileLoad(200, 800))
+    rows = grouped((row.key, row.geometry) for row in rows_of(parts))
+    assert len(rows["small"]) == len(rows["none"]) == 1 < len(rows[None])
+    assert max(len(sum(sum(geometry, []), [])) for geometry in rows[None]) <= 800
+    assert jts.union(rows[None]).measures == jts.union(maze).measures
+    expected = [(None, len(maze), *jts.union(maze).measures), ("small", 1, 1.0, 4.0, 1, 0), ("none", 1, 0.0, 0.0, 0, 0)]
+    assert_same_rows(whole_regions(parts), expected)
+
+
 def test_null_keys_are_dropped_or_kept(spark):
     shapes = shape_table(spark, [("a", cell(0, 0)), (None, cell(1, 0)), (None, cell(2, 0))])
     assert_same_rows(dissolve(shapes, ["key"]).select("key", *MEASURES), [("a", 1.0, 4.0, 1, 0)])

@@ -82,7 +82,15 @@ def test_repeated_keys_include_the_first_row_and_nulls(spark):
 
 
 def test_text_sorts_by_code_point_with_nulls_last(spark):
-    assert [row.text for row in sort_rows(texts(spark, "9", None, "ä", "10"), "text").collect()] == ["10", "9", "ä", None]
+    ordered = sort_rows(texts(spark, "9", None, "ä", "10"), "text")
+    assert [row.text for row in ordered.collect()] == ["10", "9", "ä", None]
+
+
+def test_a_sort_spreads_the_copies_of_one_row(spark):
+    rows = spark.range(0, 9000, 1, 16).selectExpr("if(id % 3 = 0, '5000', string(id)) AS code")
+    with settings(spark, MANY_RANGES):
+        sizes = sort_rows(rows, "code").rdd.glom().map(len).collect()
+    assert sum(sizes) == 9000 and max(sizes) < 2000
 
 
 def test_rows_are_numbered_across_ranges_and_runs_of_copies(spark):

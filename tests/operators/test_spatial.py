@@ -6,14 +6,16 @@ import pytest
 
 from demarc.functions.shapes import box_around
 from demarc.operators.box_join import box_join, box_pairs, cell_sizes
-from demarc.operators.dissolve import assemble
+from demarc.operators.box_tree import BoxTree
+from demarc.operators.contacts import contacts, shared_stretches
+from demarc.operators.containment import covering, with_pieces
 from demarc.operators.labels import label_points
-from demarc.operators.nearest import BoxTree, nearest_other_sites
+from demarc.operators.nearest import nearest_other_sites
 from demarc.operators.overlay import union_rings
 from demarc.operators.raster import covered_pixels
-from demarc.operators.spatial import contacts, covering, shared_stretches, stored_polygons, with_pieces
-from demarc.operators.territories import territory_rings
+from demarc.operators.territories import territories
 from demarc.operators.tiling import TileLoad
+from demarc.operators.unfolding import stored_polygons
 from tests.support.builders import box, cell, ring, shape_table, triangle
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.world import grouped
@@ -125,18 +127,18 @@ def test_territories_match_jts(spark, jts, count):
     sites = {position: random.choice("abcdefgh") for position in clustered_positions(random, count)}
     land = [[[ring(-700, -650, 800, -500, 90, 900), box(-20, -20, -3, 30)[0][0]]], box(2000, 2000, 2100, 2100)]
     table = spark.createDataFrame([(*site, code) for site, code in sites.items()], "x double, y double, code string")
-    rings = territory_rings(table, "code", shape_table(spark, [("", g) for g in land]), TileLoad(32, 96))
-    areas = rows_of(assemble(rings, ["code"]))
+    parts = rows_of(territories(table, "code", shape_table(spark, [("", g) for g in land]), TileLoad(32, 96)))
     expected = [row for row in jts.nearest_site_areas(sites, jts.union(land)).items() if row[1]]
-    assert_same_rows([row[:2] for row in areas], expected)
-    assert all(jts.shape(row.geometry).java.isValid() for row in areas)
+    assert_same_rows([(code, sum(areas)) for code, areas in grouped(row[:2] for row in parts).items()], expected)
+    assert all(jts.shape(row.geometry).java.isValid() for row in parts)
 
 
 @pytest.mark.parametrize("options", [{}, {"load": TileLoad(32, 64)}], ids=["whole", "by tile"])
 def test_labels_avoid_holes_and_gaps(spark, jts, options):
     random = Random(8)
     pieces = [("maze", cell(x, y)) for x, y in product(range(48), repeat=2) if random.random() < 0.8]
-    pieces += [("frame", [[box(0, 0, 9, 9)[0][0], box(1, 1, 8, 7)[0][0]]]), ("sliver", [[ring(0, 0, 900, 700, 0, 0.5)]])]
+    pieces += [("frame", [[box(0, 0, 9, 9)[0][0], box(1, 1, 8, 7)[0][0]]])]
+    pieces += [("sliver", [[ring(0, 0, 900, 700, 0, 0.5)]])]
     pieces += [("isles", box(0, 0, 500, 500))] + [("isles", cell(600 + 2 * x, 0)) for x in range(30)]
     rows = rows_of(label_points(union_rings(shape_table(spark, pieces), ["key"]), ["key"], **options))
     assert sorted(row.key for row in rows) == sorted(grouped(pieces))

@@ -27,10 +27,14 @@ def assert_same_rows(actual, expected):
     surplus, missing = list(counts[0] - counts[1]), list(counts[1] - counts[0])
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:4]}; {len(missing)} missing: {missing[:4]}"
     for key in wanted:
-        for got, want in zip(*(sorted(side[key], key=lambda row: [round(v, 3) for v in row]) for side in (found, wanted))):
+        for got, want in zip(sorted(found[key], key=_roughly), sorted(wanted[key], key=_roughly)):
             assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) for a, b in zip(got, want)), (key, got, want)
 
 
+def _roughly(floats):
+    return [round(value, 3) for value in floats]
+
+
 def _exact_and_floats(row):
     exact = tuple("float" if isinstance(v, float) else repr(v) if isinstance(v, list) else v for v in row)
     return exact, [value for value in row if isinstance(value, float)]

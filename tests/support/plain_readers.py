@@ -55,7 +55,8 @@ def sheets(content):
         return "".join(piece.data for node in element.getElementsByTagName(tag) for piece in node.childNodes)
 
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    links = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    relationships = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in relationships}
     found = {}
     for sheet in elements("xl/workbook.xml", "sheet"):
         cells = found[sheet.getAttribute("name")] = {}
