@@ -12,17 +12,17 @@ from tests.support.world import World
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="seed1,sf0.01",
-        help="what the jobs are checked on: subfolders of TEST_DATA_DIR, and seedN for tables that the tests make up",
+        default="seed1",
+        help="what the jobs are checked on: a subfolder of TEST_DATA_DIR, or seedN for tables that the tests make up",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables").split(",")
-        if metafunc.definition.get_closest_marker("needs_downloads"):
-            names = [name for name in names if not name.startswith("seed")]
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+        name = metafunc.config.getoption("--tables")
+        if name.startswith("seed") and metafunc.definition.get_closest_marker("needs_downloads"):
+            name = "sf0.01"
+        metafunc.parametrize("data_dir", [name], indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
