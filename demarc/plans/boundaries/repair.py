@@ -9,7 +9,7 @@ from demarc.functions import shapes
 from demarc.kernels.edges import SECOND_LAYER
 from demarc.operators.contacts import contacts
 from demarc.operators.dissolve import MEASURES, assemble, dissolve
-from demarc.operators.joins import lookup, stack
+from demarc.operators.joins import lookup, stack, stored_lookup
 from demarc.operators.overlay import in_first_only, overlay
 from demarc.operators.unfolding import distinct_shapes, edges_of, stored_polygons
 from demarc.operators.validity import make_valid
@@ -60,10 +60,11 @@ def close_slivers(fitted: DataFrame, width: float = SLIVER_WIDTH) -> DataFrame:
     The result has ``claim``, ``geometry`` and ``n_slivers``.
     """
     slivers = checkpoint(find_gaps(fitted).where(2 * F.col("area") < width * F.col("perimeter")))
+    shores = stored_lookup(_edge_middles(slivers, "gap_id"))
     takers = (
-        lookup(_undirected_edges(fitted, "claim"), _undirected_edges(slivers, "gap_id"), "edge", "inner")
+        lookup(_edge_middles(fitted, "claim").drop("length"), shores, ["x", "y"], "inner")
         .groupBy("gap_id", "claim")
-        .agg(F.expr("sum(bigint(1e6 * hypot(edge.a.x - edge.b.x, edge.a.y - edge.b.y))) AS micrometres"))
+        .agg(F.expr("sum(bigint(1e6 * length)) AS micrometres"))
         .groupBy("gap_id")
         .agg(F.expr("min(struct(-micrometres, claim)).claim AS claim"))
     )
@@ -74,10 +75,10 @@ def close_slivers(fitted: DataFrame, width: float = SLIVER_WIDTH) -> DataFrame:
     return stack(grown, lookup(fitted, gainers, "claim", "left_anti")).fillna({"n_slivers": 0})
 
 
-def _undirected_edges(rows: DataFrame, owner: str) -> DataFrame:
-    ends = "struct(x0 AS x, y0 AS y), struct(x1 AS x, y1 AS y)"
+def _edge_middles(rows: DataFrame, owner: str) -> DataFrame:
+    """Edges of a fitted layer never cross, so two with the same middle are the same edge."""
     edges = edges_of(rows.selectExpr(owner, "explode(flatten(geometry)) AS path"))
-    return edges.selectExpr(owner, f"struct(least({ends}) AS a, greatest({ends}) AS b) AS edge")
+    return edges.selectExpr(owner, "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y", "hypot(x1 - x0, y1 - y0) AS length")
 
 
 def repair_layer(features: DataFrame, revisions: DataFrame, sliver_width: float = SLIVER_WIDTH) -> DataFrame:

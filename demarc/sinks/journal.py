@@ -1,7 +1,8 @@
 """Tables that a stream adds to batch by batch, exactly once.
 
 Each micro-batch commits one version that holds only its own rows, and a batch that Spark replays after a stop finds
-its version and writes nothing. Now and then a version also takes in its predecessors, so that readers open few.
+its version and writes nothing. In a table with keys, a version now and then also takes in its predecessors, so that
+readers need not sift through every replaced row.
 """
 
 from __future__ import annotations

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.operators.joins import lookup
-from demarc.plans.conventions import REGISTER_HEADERS
+from demarc.plans.conventions import LAYER_NAME, REGISTER_HEADERS
 from demarc.plans.downloads import loading
 from demarc.sinks.journal import Journal
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table, stream_table
-from demarc.streaming.running import catch_up
+from demarc.streaming.running import catch_up, catch_up_stateful
 from demarc.workspace import checkpoint, concurrently
 
 
@@ -45,7 +45,7 @@ def stream_latest_workbook_link(
         .groupBy("url", "link")
         .agg(F.expr("count(*) AS n_fetches"), F.expr("max(struct(fetched_at, page_id)) AS last_fetch"))
     )
-    catch_up(per_link, store, "workbook_links", update)
+    catch_up_stateful(per_link, store, "workbook_links", update)
     return current.read()
 
 
@@ -81,7 +81,11 @@ def stream_register_ingest(
 
 
 def stream_archive_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    layer: str = LAYER_NAME,
 ) -> DataFrame:
     """Append the enriched polygons of boundary archives as they arrive, and sum them up by archive and state."""
     store = Store(spark, output_dir)
@@ -93,7 +97,7 @@ def stream_archive_enrichment(
     )
 
     def append(archives: DataFrame, batch_id: int) -> None:
-        features, findings = loading.load_features(archives)
+        features, findings = loading.load_features(archives, layer)
         concurrently(
             spark,
             lambda: enriched.add(loading.enrich_loaded(features, municipalities, directory), batch_id),

@@ -23,7 +23,7 @@ from demarc.plans.registers.postal_codes import DISTRICT
 from demarc.sinks.journal import Journal
 from demarc.sinks.store import Store
 from demarc.sources.tables import stream_table
-from demarc.streaming.running import catch_up
+from demarc.streaming.running import catch_up, catch_up_stateful
 from demarc.workspace import concurrently, measured
 
 # The side in metres of the squares that are redrawn when a polygon arrives in them.
@@ -49,16 +49,26 @@ class GrowingRegions:
     def add(self, features: DataFrame, batch_id: int) -> None:
         arrived = on_grid(polygon_rows(features, [self.key]), self.section_size)
         arrived = self.polygons.add(arrived.selectExpr("*", "tile_x AS section_x", "tile_y AS section_y"), batch_id)
-        touched, found = measured(arrived.select(*self.section).distinct(), n_sections="count(*)")
-        wanted = broadcast_if_small(touched, found["n_sections"])
-        polygons = Tiling(lookup(self.polygons.read(), wanted, self.section, "left_semi"), self.section_size, 0.0)
-        traced = trace_tiles(refine(polygons, self.section, VERTICES_PER_TILE).rows, self.section, covered)
-        # Each touched section also gets a row without a ring, which replaces its outlines even if none are left.
-        self.outlines.add(stack(traced, touched), batch_id)
-
-        outlines = self.outlines.read().where("ring IS NOT NULL")
+        touched = self._retrace(arrived.select(*self.section).distinct(), batch_id)
+        self._rejoin(touched.select(self.key).distinct(), batch_id)
+
+    def _retrace(self, sections: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the stored outlines of ``sections``, and return those as stored."""
+        bounds = {f"{axis}_{end}": f"coalesce({end}(section_{axis}), 0)" for axis in "xy" for end in ("min", "max")}
+        sections, found = measured(sections, n_sections="count(*)", **bounds)
+        # The range lets Parquet skip earlier deliveries from other parts of the country.
+        in_range = "section_x BETWEEN {x_min} AND {x_max} AND section_y BETWEEN {y_min} AND {y_max}".format(**found)
+        wanted = broadcast_if_small(sections, found["n_sections"])
+        polygons = lookup(self.polygons.read().where(in_range), wanted, self.section, "left_semi")
+        tiled = refine(Tiling(polygons, self.section_size, 0.0), self.section, VERTICES_PER_TILE).rows
+        # Each section also gets a row without a ring, which replaces its outlines even if none are left.
+        self.outlines.add(stack(trace_tiles(tiled, self.section, covered), sections), batch_id)
+        return sections
+
+    def _rejoin(self, regions: DataFrame, batch_id: int) -> None:
+        """Replace the stored rings of ``regions``."""
         outlines, tiles = measured(
-            lookup(outlines, touched.select(self.key).distinct(), self.key, "left_semi"),
+            lookup(self.outlines.read().where("ring IS NOT NULL"), regions, self.key, "left_semi"),
             smallest="coalesce(min(tile_size), 0D)",
             sections="coalesce(greatest(max(section_x) - min(section_x), max(section_y) - min(section_y)) + 1, 0)",
         )
@@ -105,7 +115,7 @@ def stream_address_counts(
     dated = stream_table(spark, data_dir, "address_points", files_per_batch).where("recorded_at IS NOT NULL")
     dated = dated.drop("postal_code")
     first_arrivals = dated.mapInArrow(_drop_nearby_copies, dated.schema).dropDuplicates(["address_id"])
-    catch_up(first_arrivals, store, "address_points", count)
+    catch_up_stateful(first_arrivals, store, "address_points", count)
     return totals.read()
 
 

@@ -13,7 +13,7 @@ from demarc.plans.registers.postal_codes import code_mentions
 from demarc.sinks.journal import Journal
 from demarc.sinks.store import Store
 from demarc.sources.tables import stream_table
-from demarc.streaming.running import catch_up
+from demarc.streaming.running import catch_up_stateful
 from demarc.workspace import concurrently
 
 
@@ -39,7 +39,7 @@ def stream_municipality_register(
     # A change that does not count forms a group of its own, so one pass over the feed serves both tables.
     changes = stream_table(spark, data_dir, "municipality_changes", files_per_batch).withColumn("reason", refusal())
     groups = changes.withColumn("refused", F.expr("if(reason IS NULL, null, struct(*))")).groupBy(CODE, "refused")
-    catch_up(groups.agg(F.max(change_entry()).alias("entry")), store, "municipality_changes", update)
+    catch_up_stateful(groups.agg(F.max(change_entry()).alias("entry")), store, "municipality_changes", update)
     return current.read()
 
 
@@ -62,5 +62,5 @@ def stream_shared_postal_codes(
             "array_max(districts) AS last_district",
         )
     )
-    catch_up(spanning, store, "locality_rows", report.add)
+    catch_up_stateful(spanning, store, "locality_rows", report.add)
     return report.read()

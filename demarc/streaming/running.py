@@ -10,22 +10,31 @@ from demarc.folders import Folder
 from demarc.sinks.store import Store
 from demarc.workspace import shared_folder
 
+Handler = Callable[[DataFrame, int], object]
 
-def catch_up(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], object]) -> None:
+
+def catch_up(stream: DataFrame, store: Store, name: str, handle: Handler) -> None:
     """Pass each new micro-batch of ``stream`` and its id to ``handle``, and return once nothing is left.
 
-    Progress and state are kept under the store's folder, so calling this again continues where it stopped. The
-    last batch may then come a second time, which ``handle`` has to tolerate. Aggregations emit their changed rows.
-    No watermark is set anywhere: the feeds have no bound on lateness, and no row may be dropped.
+    Progress is kept under the store's folder, so calling this again continues where it stopped. The last batch may
+    then come a second time, which ``handle`` has to tolerate.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress/{name}")
+    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+
+
+def catch_up_stateful(stream: DataFrame, store: Store, name: str, handle: Handler) -> None:
+    """``catch_up`` for a stream that aggregates or deduplicates; its batches hold the rows that changed.
+
+    State is never evicted by a watermark: the feeds have no bound on lateness, and no row may be dropped.
     """
     spark = store.spark
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
+    def save_and_handle(batch: DataFrame, batch_id: int) -> None:
         # Saving the batch runs its stateful operators exactly once. Reading it back moves the work to the caller's
         # session, which has adaptive execution, and so skew handling, while a stateful stream's session has not.
         with Folder(spark, shared_folder(spark)).staging() as staging:
             batch.write.parquet(f"{staging.path}/batch")
             handle(spark.read.schema(batch.schema).parquet(f"{staging.path}/batch"), batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress/{name}")
-    writer.foreachBatch(run_batch).trigger(availableNow=True).start().awaitTermination()
+    catch_up(stream, store, name, save_and_handle)
