@@ -20,9 +20,12 @@ def has_shape(geometry: str = "geometry") -> Column:
 
 
 def shape_key(geometry: str = "geometry") -> Column:
-    """A 128-bit fingerprint that is equal for vertex-for-vertex copies of a shape."""
+    """A fingerprint that is equal for vertex-for-vertex copies of a shape.
+
+    One 64-bit hash covers all vertices, and a second one the first vertex and the sizes of the rings.
+    """
     ring_sizes = f"transform({geometry}, polygon -> xxhash64(transform(polygon, ring -> size(ring))))"
-    return F.expr(f"concat(hex(xxhash64({geometry})), '-', hex(xxhash64({ring_sizes}, {geometry})))")
+    return F.expr(f"concat(hex(xxhash64({geometry})), '-', hex(xxhash64({ring_sizes}, {geometry}[0][0][0])))")
 
 
 def n_parts(geometry: str = "geometry") -> Column:

@@ -54,7 +54,7 @@ def box_pairs(rows: DataFrame, identity: str, on: Sequence[str] = (), coarser: i
     grids = _Grids(cell_sizes(rows), on, coarser)
     visitors, residents = grids.enter(rows, _visits("_home + 1")), grids.enter(rows, _lives())
     once = f"if(_home = {OTHER}_home, {identity} < {OTHER}{identity}, {identity} <> {OTHER}{identity})"
-    return grids.match(visitors, residents.hint("merge"), once)
+    return grids.match(visitors, residents, once)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +98,9 @@ class _Grids:
             *conditions,
             f"_cell = {self._cell(*(f'floor({start} / {self._size})' for start in starts.values()))}",
         ]
-        pairs = left.join(right.toDF(*(OTHER + name for name in right.columns)), F.expr(" AND ".join(tests)))
+        # Spark cannot estimate how far the rows have been multiplied, so it must not pick a side to broadcast.
+        others = right.toDF(*(OTHER + name for name in right.columns)).hint("merge")
+        pairs = left.join(others, F.expr(" AND ".join(tests)))
         scaffolding = [*_ENTRY, *(OTHER + name for name in (*_ENTRY, *self._on))]
         return pairs.selectExpr(f"* EXCEPT ({', '.join(scaffolding)})")
 

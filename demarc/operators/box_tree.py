@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, enclosing_box
-from demarc.operators.joins import broadcast_if_small, lookup, stack
+from demarc.operators.joins import broadcast_if_small, lookup, stack, total_bytes
 from demarc.operators.ordering import with_total_before
 from demarc.operators.tiling import TILE
 from demarc.workspace import measured, task_count
@@ -57,12 +57,12 @@ class BoxTree:
         spans = [FAN_OUT]
         while spans[0] * FAN_OUT <= counted["last_place"]:
             spans.insert(0, spans[0] * FAN_OUT)
-        boxes, sizes = measured(
+        boxes = (
             targets.withColumn("span", F.explode(F.lit(spans)))
             .groupBy(*by, "span", F.expr("place div span AS child"))
-            .agg(*enclosing_box(), F.count("*").alias("n_targets")),
-            **{f"span_{span}": f"count_if(span = {span})" for span in spans},
+            .agg(*enclosing_box(), F.count("*").alias("n_targets"))
         )
+        boxes, sizes = measured(boxes, **{f"span_{span}": total_bytes(boxes, f"span = {span}") for span in spans})
         self._last_top_box = counted["last_place"] // spans[0]
         self._levels = []
         for span in spans:

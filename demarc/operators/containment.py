@@ -21,12 +21,14 @@ _IS_ON_EDGE = f"{_TURN} = 0 AND x BETWEEN least(x0, x1) AND greatest(x0, x1)"
 _RAY_CROSSES_EDGE = f"if(y0 <= y, y < y1 AND {_TURN} > 0, y1 <= y AND {_TURN} < 0)"
 
 
-def covering(points: DataFrame, polygons: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Pair distinct rows that have a point ``x``, ``y`` with the ``stored_polygons`` of equal ``on`` that cover it.
+def covering(points: DataFrame, polygons: DataFrame, shape: str, on: Sequence[str] = ()) -> DataFrame:
+    """Pair distinct rows that have a point ``x``, ``y`` with the shapes of equal ``on`` that cover the point.
 
-    A polygon covers its outline but not the inside of its holes. Candidates are found by box; then each is joined
-    to the edges in its horizontal band of the polygon, and the edges that a ray to the east crosses are counted.
-    No polygon is copied per point, and the cost per point does not grow with the polygon.
+    Shapes come as ``stored_polygons`` in which the column ``shape`` identifies them, and the result has all columns
+    that were kept there. A shape covers its outline but not the inside of its holes.
+
+    Candidates are found by box. Each is then joined to the edges in its horizontal band of the polygon, and the
+    edges that a ray to the east crosses are counted, so the cost per point does not grow with the polygon.
     """
     banded = polygons.selectExpr("*", f"(y_max - y_min) * 1.001 / ceil(load / {_VERTICES_PER_BAND}) AS band_height")
     candidates = points_in_boxes(points, banded.drop("polygon", "load"), on).selectExpr(
@@ -38,14 +40,14 @@ def covering(points: DataFrame, polygons: DataFrame, on: Sequence[str] = ()) ->
         "* EXCEPT (bottom, band_height)",
         "explode(sequence(floor((y_min - bottom) / band_height), floor((y_max - bottom) / band_height))) AS band",
     )
-    on_ray = lookup(candidates, runs, ["polygon_id", "band"], "inner").where("y BETWEEN y_min AND y_max AND x <= x_max")
+    in_band = lookup(candidates, runs.hint("merge"), ["polygon_id", "band"], "inner")
     return (
-        edges_of(on_ray)
+        edges_of(in_band.where("y BETWEEN y_min AND y_max AND x <= x_max"))
         .where("y BETWEEN least(y0, y1) AND greatest(y0, y1)")
-        .groupBy(*candidates.columns[:-1])
+        .groupBy(shape, *(name for name in candidates.columns if name not in (shape, "polygon_id", "band")))
         .agg(F.expr(f"bool_or({_IS_ON_EDGE}) OR count_if({_RAY_CROSSES_EDGE}) % 2 = 1 AS is_covered"))
         .where("is_covered")
-        .drop("is_covered", "polygon_id")
+        .drop("is_covered")
     )
 
 
@@ -65,7 +67,7 @@ def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, *BOX, "piece_id", "area", "ring_id AS polygon_id", "array(ring) AS polygon", "size(ring) AS load"
     )
     homes = (
-        covering(probes, filled_shells, by)
+        covering(probes, filled_shells, "piece_id", by)
         .where("area >= hole_area")
         .groupBy("ring_id")
         .agg(F.expr("min_by(piece_id, area) AS piece_id"))

@@ -13,7 +13,7 @@ from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.kernels.outlines import nest_rings
 from demarc.kernels.ragged import owners, read_paths, take_paths, unnest
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import broadcast_if_small, lookup, stack, stored_lookup
+from demarc.operators.joins import lookup, measured_lookup, stack, stored_lookup
 from demarc.operators.overlay import SQUARE, VERTICES_PER_TILE, clipped_rings, union_rings
 from demarc.operators.tiling import TileLoad, tile
 from demarc.operators.unfolding import polygon_rows
@@ -55,11 +55,10 @@ def dissolve_in_parts(
     if outline["n_vertices"] <= load.limit:
         return assemble(rings, by, keys)
     sizes = rings.groupBy(*by).agg(F.expr(f"sum(size(ring)) > {load.limit} AS is_large"))
-    large, found = measured(sizes.where("is_large"), n_regions="count(*)")
+    large, found = measured_lookup(sizes.where("is_large"), n_regions="count(*)")
     if not found["n_regions"]:
         return assemble(rings, by, keys)
 
-    large = broadcast_if_small(large, found["n_regions"])
     small_rings, small_keys = (lookup(table, large, by, "left_anti") for table in (rings, keys))
     large_rings, large_keys, large_rows = (lookup(table, large, by, "left_semi") for table in (rings, keys, rows))
     with cached(polygon_rows(large_rows, by)) as polygons:

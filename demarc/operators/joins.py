@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from demarc.workspace import measured, task_count
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 << 20
 
 
 def lookup(
@@ -47,15 +49,28 @@ def fan_out(left: DataFrame, right: DataFrame, on: str, matches_per_task: int =
     return repeated.join(salted, [on, "_lot"]).drop("_lot")
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their counted number allows it."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+def total_bytes(rows: DataFrame, where: str = "true") -> str:
+    """A SQL aggregate for the size in memory of ``rows``, whose columns must not be nested."""
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        raise TypeError(f"Cannot tell the size of nested rows: {rows.schema.simpleString()}")
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return f"coalesce(sum(if({where}, {' + '.join([str(8 + 8 * len(rows.columns)), *texts])}, 0)), 0)"
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured ``total_bytes`` allow it; otherwise joins shuffle them."""
+    return F.broadcast(rows) if n_bytes <= BROADCAST_BYTES else rows
+
+
+def measured_lookup(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute a lookup table once, mark it for broadcast if it turns out small, and evaluate SQL aggregates."""
+    stored, found = measured(rows, n_bytes=total_bytes(rows), **aggregates)
+    return broadcast_if_small(stored, found["n_bytes"]), found
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
-    """Compute a narrow lookup table once, and mark it for broadcast if it turns out small."""
-    stored, counted = measured(rows, n_rows="count(*)")
-    return broadcast_if_small(stored, counted["n_rows"])
+    """``measured_lookup`` without aggregates."""
+    return measured_lookup(rows)[0]
 
 
 def flag_repeated_keys(rows: DataFrame, keys: Sequence[str], flag: str, min_count: int = 2) -> DataFrame:

@@ -11,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarc.operators.joins import broadcast_if_small, lookup
-from demarc.workspace import measured
+from demarc.operators.joins import lookup, measured_lookup
 
 TILE = ("tile_size", "tile_x", "tile_y")
 _SMALLEST_TILE = 2.0**-20
@@ -67,7 +66,7 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     contents = f"greatest({', '.join(spans)})"
     finer = f"greatest({_fitting_size(contents, load.target)}, tile_size / {load.fan})"
     while True:
-        crowded, found = measured(
+        crowded, found = measured_lookup(
             rows.groupBy(*by, *TILE)
             .agg(F.expr(f"if(sum(load) > {load.limit}, {finer}, null) AS finer_size"))
             .where("finer_size < tile_size"),
@@ -77,7 +76,7 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
         if not found["tiles"]:
             return Tiling(rows, smallest, extent)
         smallest = min(smallest, found["smallest"])
-        rows = _divide(lookup(rows, broadcast_if_small(crowded, found["tiles"]), [*by, *TILE]))
+        rows = _divide(lookup(rows, crowded, [*by, *TILE]))
 
 
 def _fitting_size(extent: str, target: int) -> str:

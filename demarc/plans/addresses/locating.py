@@ -43,12 +43,8 @@ def feature_polygons(features: DataFrame) -> DataFrame:
 
 def locate(addresses: DataFrame, polygons: DataFrame) -> DataFrame:
     """Add the first covering feature and the number of covering features, given ``feature_polygons``."""
-    hits = covering(positions(addresses), polygons.drop("municipality_code", "municipality"))
-    # A point where two polygons of one shape touch is found twice. The set holds distinct shapes over one point.
-    found = hits.groupBy("x", "y").agg(
-        F.expr("min(feature_id) AS feature_id"),
-        F.expr("aggregate(collect_set(struct(feature_id, n_copies)), 0L, (n, s) -> n + s.n_copies) AS n_features"),
-    )
+    hits = covering(positions(addresses), polygons.drop("municipality_code", "municipality"), "feature_id")
+    found = hits.groupBy("x", "y").agg(F.expr("min(feature_id) AS feature_id"), F.expr("sum(n_copies) AS n_features"))
     names = polygons.select("feature_id", "municipality_code", "municipality").distinct()
     located = lookup(addresses, lookup(found, names, "feature_id"), ["x", "y"])
     return located.selectExpr(*addresses.columns, *names.columns, "coalesce(n_features, 0) AS n_features")
@@ -58,7 +54,7 @@ def snap_strays(addresses: DataFrame, features: DataFrame, radius: float = SNAP_
     """The placed addresses that no feature covers, with the nearest feature within ``radius`` and its ``distance``."""
     polygons = feature_polygons(features).drop("n_copies", "municipality")
     spots = checkpoint(positions(addresses))
-    covered = covering(spots, polygons.drop("feature_id", "municipality_code"))
+    covered = covering(spots, polygons.drop("municipality_code"), "feature_id").select("x", "y")
     strays = checkpoint(lookup(spots, covered, ["x", "y"], "left_anti"))
 
     rings = polygons.selectExpr("struct(feature_id, municipality_code) AS feature", "explode(polygon) AS ring")
@@ -85,8 +81,8 @@ def postal_regions_over(addresses: DataFrame, features: DataFrame) -> DataFrame:
 
     A region covers a point exactly if one of its features does, so nothing has to be merged.
     """
-    polygons = stored_polygons(distinct_shapes(features, by=["postal_code"]), ["postal_code"])
-    return covering(positions(addresses), polygons).distinct()
+    polygons = stored_polygons(distinct_shapes(features, by=["postal_code"]), ["shape_key", "postal_code"])
+    return covering(positions(addresses), polygons, "shape_key").drop("shape_key").distinct()
 
 
 def locate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

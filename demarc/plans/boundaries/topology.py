@@ -69,9 +69,9 @@ def spread_states(features: DataFrame) -> DataFrame:
 
     neighbours, places = concurrently(spark, links, nodes)
     seeds = places.where("state IS NOT NULL").selectExpr("node", "0L AS hops", "state AS label")
-    members = shape_members(features, "feature_id", "state").select("feature_id", node)
+    members = shape_members(features, "feature_id", "state").select("*", node)
     reached = lookup(members, spread_labels(seeds, neighbours, places), "node")
-    return reached.selectExpr("feature_id", "label AS state", "hops")
+    return reached.selectExpr("feature_id", "coalesce(state, label) AS state", "hops")
 
 
 def service_areas(features: DataFrame, served: DataFrame) -> DataFrame:

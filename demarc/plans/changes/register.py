@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demarc.operators.dissolve import dissolve_in_parts, whole_regions
 from demarc.operators.graphs import chain_ends
-from demarc.operators.joins import broadcast_if_small, lookup, stored_lookup
+from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.ordering import in_ranges, with_adjacent
 from demarc.plans.boundaries.enrichment import read_features, with_postal_codes
 from demarc.plans.registers.cleaning import read_municipalities
@@ -107,7 +107,7 @@ def refresh_regions(stored: DataFrame, features: DataFrame) -> DataFrame | None:
     unaffected = regions.where("refresh_status = 'kept'")
     kept = lookup(stored.drop("members", "refresh_status"), unaffected, "postal_code", "inner")
     affected = regions.where("refresh_status IN ('added', 'changed')")
-    wanted = broadcast_if_small(affected.select("postal_code"), work["n_affected"])
+    wanted = stored_lookup(affected.select("postal_code"))
     redrawn = dissolve_in_parts(lookup(features, wanted, "postal_code", "left_semi"), ["postal_code"], affected)
     return redrawn.unionByName(kept)
 
@@ -156,7 +156,7 @@ def postal_boundaries_refresh(spark: SparkSession, data_dir: str, output_dir: st
     stored, merged = concurrently(
         spark,
         lambda: store.read_or_create(table, initial_regions),
-        lambda: stored_lookup(merge_changes(as_stored_register(register), changes)),
+        lambda: checkpoint(merge_changes(as_stored_register(register), changes)),
     )
     refreshed = refresh_regions(stored, with_postal_codes(features, merged))
     if refreshed is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code
 from demarc.operators.dissolve import measure
-from demarc.operators.joins import broadcast_if_small, lookup, stack
+from demarc.operators.joins import lookup, measured_lookup, stack
 from demarc.operators.overlay import VERTICES_PER_TILE, covered, join_outlines, trace_tiles
 from demarc.operators.tiling import Tiling, on_grid, refine
 from demarc.operators.unfolding import polygon_rows
@@ -55,11 +55,10 @@ class GrowingRegions:
     def _retrace(self, sections: DataFrame, batch_id: int) -> DataFrame:
         """Replace the stored outlines of ``sections``, and return those as stored."""
         bounds = {f"{axis}_{end}": f"coalesce({end}(section_{axis}), 0)" for axis in "xy" for end in ("min", "max")}
-        sections, found = measured(sections, n_sections="count(*)", **bounds)
+        sections, found = measured_lookup(sections, n_sections="count(*)", **bounds)
         # The range lets Parquet skip earlier deliveries from other parts of the country.
         in_range = "section_x BETWEEN {x_min} AND {x_max} AND section_y BETWEEN {y_min} AND {y_max}".format(**found)
-        wanted = broadcast_if_small(sections, found["n_sections"])
-        polygons = lookup(self.polygons.read().where(in_range), wanted, self.section, "left_semi")
+        polygons = lookup(self.polygons.read().where(in_range), sections, self.section, "left_semi")
         tiled = refine(Tiling(polygons, self.section_size, 0.0), self.section, VERTICES_PER_TILE).rows
         # Each section also gets a row without a ring, which replaces its outlines even if none are left.
         self.outlines.add(stack(trace_tiles(tiled, self.section, covered), sections), batch_id)

@@ -13,16 +13,16 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="seed1",
-        help="what the jobs are checked on: a subfolder of TEST_DATA_DIR, or seedN for tables that the tests make up",
+        help="comma-separated inputs to check the jobs on: subfolders of TEST_DATA_DIR, or seedN for made-up tables",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        name = metafunc.config.getoption("--tables")
-        if name.startswith("seed") and metafunc.definition.get_closest_marker("needs_downloads"):
-            name = "sf0.01"
-        metafunc.parametrize("data_dir", [name], indirect=True, scope="session")
+        names = metafunc.config.getoption("--tables").split(",")
+        if metafunc.definition.get_closest_marker("needs_downloads"):
+            names = [name for name in names if not name.startswith("seed")] or ["sf0.01"]
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")

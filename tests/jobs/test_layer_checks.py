@@ -8,7 +8,7 @@ import pytest
 from demarc.plans.boundaries import quality, repair, topology
 from demarc.plans.registers.sql import CODE_MENTIONS
 from tests.support.brute import spread
-from tests.support.builders import box
+from tests.support.builders import box, cell, shape_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import near_pairs
 from tests.support.world import grouped
@@ -96,6 +96,13 @@ def test_missing_states_spread_from_neighbours(spark, data_dir, world):
     assert_same_rows(topology.fill_missing_states(spark, data_dir), expected)
 
 
+def test_copies_keep_their_own_states_and_are_ordinary_neighbours_of_a_blank_copy(spark):
+    rows = [(1, "C", cell(0, 0)), (2, "B", cell(0, 0)), (3, None, cell(0, 0)), (4, "A", cell(1, 0))]
+    rows += [(5, None, cell(-1, 0)), (6, None, cell(-2, 0)), (7, None, cell(2, 1)), (8, "A", [])]
+    expected = [(1, "C", 0), (2, "B", 0), (3, "A", 1), (4, "A", 0), (5, "B", 1), (6, "B", 2), (7, None, None)]
+    assert_same_rows(topology.spread_states(shape_table(spark, rows, "feature_id long, state string")), expected)
+
+
 def test_service_areas(spark, data_dir, world, jts):
     land = grouped((f.g_id, f.geometry) for f in world.features.values() if f.geometry)
     served = {(row.postal_code, row.municipality_code) for row in world.sql(CODE_MENTIONS)}

@@ -61,8 +61,8 @@ def test_points_and_pixels_on_outlines_are_covered_but_not_those_in_holes(spark,
     expected = [(*point, key) for key, shape in enumerate(shapes) for point in points if shape.covers(spots[point])]
 
     table = shape_table(spark, enumerate(geometries), "key int")
-    found = covering(spark.createDataFrame(points, "x double, y double"), stored_polygons(table, ["key"]))
-    assert_same_rows(found.select("x", "y", "key").distinct(), expected)
+    found = covering(spark.createDataFrame(points, "x double, y double"), stored_polygons(table, ["key"]), "key")
+    assert_same_rows(found, expected)
     pixels = covered_pixels(table, ["key"], 2).selectExpr("2D * pixel_x + 1 AS x", "2D * pixel_y + 1 AS y", "key")
     assert_same_rows(pixels.distinct(), expected)
 
