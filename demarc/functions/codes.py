@@ -31,9 +31,9 @@ def listed_codes(code_list: Column | str) -> Column:
     return F.array_distinct(F.array_remove(split_on(code_list), ""))
 
 
-def recode(value: Column, mapping: Mapping[str, str], keep_unknown: bool = False) -> Column:
+def recode(value: Column, mapping: Mapping[str, object], keep_unknown: bool = False) -> Column:
     """Translate whole values. Others become null, or stay with ``keep_unknown``."""
-    table = F.create_map(*(F.lit(text) for pair in mapping.items() for text in pair))
+    table = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
     translated = F.try_element_at(table, value)
     return F.coalesce(translated, value) if keep_unknown else translated
 

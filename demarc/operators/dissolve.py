@@ -46,12 +46,19 @@ def dissolve(
 def dissolve_in_parts(
     rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE
 ) -> DataFrame:
-    """Like ``dissolve`` for the regions and attributes in ``keys``, however large a region is.
+    """Like ``dissolve`` for the regions and attributes in ``keys``, however large; see ``assemble_in_parts``."""
+    return assemble_in_parts(union_rings(rows, by, load), rows, by, keys, load)
+
+
+def assemble_in_parts(
+    rings: DataFrame, rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE
+) -> DataFrame:
+    """Like ``assemble`` for the ``rings`` of the union of ``rows``, with a bound on the size of a row.
 
     A region whose outline has more than ``load.limit`` vertices gets one row per tile, whose ``geometry`` is its
     part in that tile. All rows of a region have its attributes and the ``MEASURES`` of the whole.
     """
-    rings, outline = measured(union_rings(rows, by, load), n_vertices="coalesce(sum(size(ring)), 0)")
+    rings, outline = measured(rings, n_vertices="coalesce(sum(size(ring)), 0)")
     if outline["n_vertices"] <= load.limit:
         return assemble(rings, by, keys)
     sizes = rings.groupBy(*by).agg(F.expr(f"sum(size(ring)) > {load.limit} AS is_large"))

@@ -69,6 +69,22 @@ def union_rings(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PE
     return overlay(polygon_rows(rows, by), by, covered, load)
 
 
+def union_rings_at_levels(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
+    """``union_rings`` for shapes that belong to a few regions each, whose keys the array of structs ``regions`` lists.
+
+    A polygon is shuffled once, to its tile, and is only there handed to each of its regions.
+    """
+    by = rows.schema["regions"].dataType.elementType.names
+    with cached(polygon_rows(rows, ["regions"])) as polygons:
+        tiling = tile(polygons, [], load)
+        # Spark reuses this shuffle for the grouping by region only if its keys include no floating-point number.
+        members = F.expr("collect_set(struct(tile_size, regions, weight, load, polygon)) AS members")
+        tiles = tiling.rows.groupBy("tile_x", "tile_y").agg(members)
+        dealt = tiles.selectExpr("tile_x", "tile_y", "inline(members)").selectExpr("*", "inline(regions)")
+        traced = checkpoint(trace_tiles(dealt, by, covered))
+    return join_outlines(traced, by, tiling.smallest, tiling.extent)
+
+
 def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rings of each key's union within each tile, for ``polygon_rows`` that have been dealt to tiles.
 

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code, province_code
-from demarc.operators.dissolve import assemble, dissolve, dissolve_in_parts, first_known, whole_regions
+from demarc.operators.dissolve import (
+    assemble,
+    assemble_in_parts,
+    dissolve,
+    dissolve_in_parts,
+    first_known,
+    whole_regions,
+)
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.operators.overlay import union_rings
+from demarc.operators.overlay import union_rings, union_rings_at_levels
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_postal_features, read_state_features
 from demarc.plans.conventions import COUNTRY
 from demarc.plans.registers.cleaning import read_districts, read_localities
@@ -73,10 +80,16 @@ def boundary_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | Non
         "country": (country, nothing),
     }
     by = ["level", "code", "parent_code"]
-    cells = [cell for level, codes in levels.items() for cell in (F.lit(level), *codes)]
-    features = read_features(spark, data_dir)
-    members = features.select(F.stack(F.lit(len(levels)), *cells).alias(*by), "geometry").where("code IS NOT NULL")
-    regions = dissolve_in_parts(members, by, members.groupBy(*by).agg(F.count("*").alias("n_features")))
+    keys = [
+        F.struct(F.lit(level).alias("level"), own.alias("code"), parent.alias("parent_code"))
+        for level, (own, parent) in levels.items()
+    ]
+    features = read_features(spark, data_dir).select(
+        F.filter(F.array(*keys), lambda key: key["code"].isNotNull()).alias("regions"), "geometry"
+    )
+    members = features.selectExpr("inline(regions)", "geometry")
+    counts = members.groupBy(*by).agg(F.count("*").alias("n_features"))
+    regions = assemble_in_parts(union_rings_at_levels(features), members, by, counts)
     return whole_regions(Store(spark, output_dir).write("boundary_hierarchy", regions, partition_by=["level"]))
 
 

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
+from demarc.functions.codes import recode
 from demarc.operators.box_tree import with_places
 from demarc.operators.contacts import contacts
 from demarc.operators.graphs import both_ways, greedy_colours
-from demarc.operators.joins import lookup, stack, stored_lookup
+from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.labels import label_points
-from demarc.operators.overlay import union_rings
+from demarc.operators.overlay import union_rings, union_rings_at_levels
 from demarc.operators.unfolding import distinct_shapes, stored_polygons
-from demarc.plans.boundaries.enrichment import read_features, read_postal_features, read_state_features
+from demarc.plans.boundaries.enrichment import read_features, read_placements, read_postal_features
 from demarc.sinks.store import Store
-from demarc.workspace import checkpoint, concurrently
+from demarc.workspace import checkpoint, concurrently, measured
 
-MAP_WIDTH = 650
+MAP_LEVELS = ("state", "municipality", "postal_code")
+MAP_WIDTH = 650.0
 
 
-def scaled_rings(rings: DataFrame, width: float = MAP_WIDTH) -> DataFrame:
-    """Each ring, given with ``level`` and ``label``, as an SVG ``subpath`` with its box in pixels.
+def scaled_rings(rings: DataFrame, levels: Sequence[str], width: float = MAP_WIDTH) -> DataFrame:
+    """Each ring, given with its ``level`` and ``label``, as an SVG ``subpath`` with its box in pixels.
 
-    Every level is scaled to be ``width`` pixels wide, with north up.
+    Each of the ``levels`` is scaled to be ``width`` pixels wide, with north up.
     """
-    rings = checkpoint(rings.select("level", "label", "ring", *shapes.box("ring")))
-    frames = rings.groupBy("level").agg(
-        F.expr("min(x_min) AS west"),
-        F.expr("max(y_max) AS north"),
-        F.expr(f"{float(width)}D / (max(x_max) - min(x_min)) AS scale"),
+    extents = {
+        f"{level}_{side}": f"{side[2:]}(if(level = '{level}', {side}, null))" for level in levels for side in shapes.BOX
+    }
+    rings, found = measured(rings.select("level", "label", "ring", *shapes.box("ring")), **extents)
+    west, _, east, north = (
+        recode(F.col("level"), {level: found[f"{level}_{side}"] for level in levels}).cast("double")
+        for side in shapes.BOX
     )
     point = "concat(rint((v.x - west) * scale * 1000) / 1000, ' ', rint((north - v.y) * scale * 1000) / 1000)"
-    return lookup(rings, stored_lookup(frames), "level", "inner").selectExpr(
+    return rings.withColumns({"west": west, "north": north, "scale": width / (east - west)}).selectExpr(
         "level",
         "label",
         "(x_min - west) * scale AS px_min",
@@ -43,15 +49,11 @@ def scaled_rings(rings: DataFrame, width: float = MAP_WIDTH) -> DataFrame:
     )
 
 
-def read_level_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rings of the state, municipality and postal-code regions, by ``level`` and ``label``."""
-    levels = {
-        "state": read_state_features(spark, data_dir),
-        "municipality": read_features(spark, data_dir),
-        "postal_code": read_postal_features(spark, data_dir),
-    }
-    members = [rows.selectExpr(f"'{key}' AS level", f"{key} AS label", "geometry") for key, rows in levels.items()]
-    return union_rings(stack(*members).where("label IS NOT NULL"), ["level", "label"])
+def level_rings(features: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """The rings of the regions that each of the columns ``levels`` forms, by ``level`` and non-null ``label``."""
+    keys = ", ".join(f"struct('{level}' AS level, {level} AS label)" for level in levels)
+    regions = f"filter(array({keys}), key -> key.label IS NOT NULL) AS regions"
+    return union_rings_at_levels(features.selectExpr(regions, "geometry"))
 
 
 def colour_regions(features: DataFrame, key: str) -> DataFrame:
@@ -76,8 +78,10 @@ def map_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: float = MAP_WIDTH
 ) -> DataFrame:
     """Publish the state, municipality and postal-code maps as labelled SVG paths, one layer per level."""
+    features = read_features(spark, data_dir)
+    placed = lookup(features, stored_lookup(read_placements(spark, data_dir, features)), "municipality_code")
     regions = (
-        scaled_rings(read_level_rings(spark, data_dir), width)
+        scaled_rings(level_rings(placed, MAP_LEVELS), MAP_LEVELS, width)
         .groupBy("level", "label")
         .agg(
             *(F.expr(f"{name[2:]}(p{name}) AS p{name}") for name in shapes.BOX),

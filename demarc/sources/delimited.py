@@ -118,9 +118,10 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _bind_header(files: DataFrame, header_line: Column, headers: Column, layout: Layout) -> DataFrame:
     """Add the header's ``width`` and the ``places`` of the wanted headers in it, 0 for an absent one."""
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int"))
-    return files.withColumn("header", split_fields(header_line, layout.separator)).withColumns(
-        {"width": F.size("header"), "places": places}
-    )
+    if not layout.preamble_lines:
+        header_line = F.ltrim(header_line, F.lit("\N{BYTE ORDER MARK}"))
+    with_header = files.withColumn("header", split_fields(header_line, layout.separator))
+    return with_header.withColumns({"width": F.size("header"), "places": places})
 
 
 def _status(unreadable: Column, too_short: Column) -> Column:

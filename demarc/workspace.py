@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,12 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="demarc-"))
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if current and (not named or posixpath.dirname(current).endswith(posixpath.normpath(urlparse(named).path))):
+        return current
+    if not named and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="demarc-"))
     return context.getCheckpointDir()
 
 

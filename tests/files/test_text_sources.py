@@ -60,7 +60,7 @@ def test_files_without_records_give_one_row_with_their_status(spark):
 
 
 def test_other_layouts(spark):
-    content = b'Code|Name\n-|"a|b"\nNA|'
+    content = b'\xef\xbb\xbfCode|Name\n-|"a|b"\nNA|'
     records = parsed(spark, content, separator="|", preamble_lines=0, has_footer=False, null_values=("-",))
     assert_same_rows(records.select("fields"), [([None, "a|b"],), (["NA", ""],)])
 
