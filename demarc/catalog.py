@@ -1,7 +1,7 @@
 """The jobs that the command line offers, by name."""
 
 from demarc.plans.addresses import locating, postal_areas
-from demarc.plans.boundaries import enrichment, quality, regions, repair, topology
+from demarc.plans.boundaries import enrichment, quality, regions, repair, service_areas, topology
 from demarc.plans.changes import register, revisions
 from demarc.plans.downloads import build, loading
 from demarc.plans.maps import delivery, drawing
@@ -56,7 +56,7 @@ _JOBS = (
     topology.state_borders,
     topology.state_exclaves,
     topology.fill_missing_states,
-    topology.postal_service_areas,
+    service_areas.postal_service_areas,
     repair.repair_coverage,
     drawing.map_layers,
     drawing.postal_label_points,

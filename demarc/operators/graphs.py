@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from demarc.operators.joins import lookup, stack
 from demarc.workspace import measured, scratch_table
 
 LINKS_PER_BLOCK = 1_000_000
-NODES_PER_BLOCK = 1 << 15
+NODES_PER_BLOCK = 1 << 16
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def connected_components(links: DataFrame, block_links: int = LINKS_PER_BLOCK) -
     merges = []
     for seed in count():
         links, size = measured(links.where("a <> b").distinct(), scratch_table, n_links="count(*)")
-        blocks = -(-size["n_links"] // block_links)
+        blocks = ceil(size["n_links"] / block_links)
         # A link goes with its end of higher hash, and a hub's many links are cut into several blocks by the task.
         end = F.expr(f"if(xxhash64(a, {seed}) > xxhash64(b, {seed}), a, b)")
         dealt = links.repartition(max(blocks, 1), end).sortWithinPartitions(end, "a", "b")
@@ -116,6 +117,7 @@ def greedy_colours(places: DataFrame, links: DataFrame, block: int = NODES_PER_B
 
     ``places`` and ``links`` are as in ``spread_labels``. All blocks colour their nodes at once; of two uncoloured
     neighbours in different blocks, one waits for a later pass, chosen by a hash as in Jones and Plassmann (1993).
+    Waiting nodes are dealt anew into as few blocks as hold them, so that a clique does not take a pass per node.
     """
     nodes = places.selectExpr("node", f"place div {block} AS block", "bigint(null) AS colour")
     schema = nodes.select("node", "colour").schema
@@ -141,6 +143,7 @@ def greedy_colours(places: DataFrame, links: DataFrame, block: int = NODES_PER_B
         nodes, state = measured(updated, scratch_table, n_waiting="count_if(colour IS NULL)")
         if not state["n_waiting"]:
             return nodes.select("node", "colour")
+        nodes = nodes.withColumn("block", F.expr(f"pmod(xxhash64(node), {ceil(state['n_waiting'] / block)})"))
 
 
 def _merge_connected(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:

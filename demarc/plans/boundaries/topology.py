@@ -1,4 +1,4 @@
-"""How regions lie to each other: neighbours, borders, exclaves and the reach of postal codes."""
+"""How regions lie to each other: neighbours, borders and exclaves."""
 
 from __future__ import annotations
 
@@ -13,17 +13,13 @@ from demarc.operators.box_tree import BoxTree, with_places
 from demarc.operators.contacts import contacts, shared_stretches
 from demarc.operators.containment import with_pieces
 from demarc.operators.graphs import spread_labels
-from demarc.operators.joins import lookup, stack, stored_lookup
+from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.overlay import union_rings
 from demarc.operators.unfolding import distinct_shapes, edge_runs, edges_of, shape_members, stored_polygons
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_state_features
-from demarc.plans.registers.cleaning import read_localities
-from demarc.plans.registers.postal_codes import code_mentions
 from demarc.sinks.store import Store
 from demarc.workspace import checkpoint, concurrently, task_count
 
-CODE = "municipality_code"
-
 
 def border_lines(features: DataFrame, key: str) -> DataFrame:
     """``shared_stretches`` between the regions that the features form per non-null ``key``."""
@@ -74,47 +70,6 @@ def spread_states(features: DataFrame) -> DataFrame:
     return reached.selectExpr("feature_id", "coalesce(state, label) AS state", "hops")
 
 
-def service_areas(features: DataFrame, served: DataFrame) -> DataFrame:
-    """Measure, per ``postal_code``, the union of the municipalities that the distinct pairs in ``served`` give it.
-
-    A city may have hundreds of postal codes, so its shapes are not merged once per code. Each municipality is
-    merged once, and a code's area is the sum over its municipalities less the land that this counts repeatedly.
-    """
-
-    def whole_municipalities() -> DataFrame:
-        rings = union_rings(features, [CODE]).select(CODE, "area", *shapes.box("ring"))
-        return rings.groupBy(CODE).agg(F.expr("sum(area) AS area"), *shapes.enclosing_box())
-
-    def corrections() -> DataFrame:
-        apart_and_together = _contested(features, served).withColumn(CODE, F.expr(f"explode(array({CODE}, null))"))
-        rings = union_rings(apart_and_together, ["postal_code", CODE])
-        return rings.selectExpr("postal_code", f"if({CODE} IS NULL, area, -area) AS area")
-
-    municipalities, repeats = concurrently(features.sparkSession, whole_municipalities, corrections)
-    return (
-        stack(lookup(served, municipalities, CODE, "inner"), repeats)
-        .groupBy("postal_code")
-        .agg(F.expr(f"count({CODE}) AS n_municipalities"), F.expr("sum(area) AS area"), *shapes.enclosing_box())
-    )
-
-
-def _contested(features: DataFrame, served: DataFrame) -> DataFrame:
-    """Per postal code and municipality, at least the shapes that overlap another of the code's municipalities."""
-    sole_owner = F.expr(f"if(min({CODE}) = max({CODE}), min({CODE}), null) AS owner")
-    polygons = stored_polygons(distinct_shapes(features, sole_owner), ["shape_key", "owner"])
-    overlaps = contacts(polygons, "shape_key", ["owner"], where="coalesce(owner <> other_owner, true)")
-    rivals = overlaps.where("common_area > 0").selectExpr(
-        "stack(2, shape_key, other_owner, other_shape_key, owner) AS (shape_key, rival)"
-    )
-    # Where a shape has several owners there is no single rival, and all postal codes are taken to be concerned.
-    shared = polygons.where("owner IS NULL").select("shape_key")
-    claims = lookup(shape_members(features, CODE).distinct(), stack(rivals, shared).distinct(), "shape_key", "inner")
-    by_code = lookup(claims.withColumn("rival", F.coalesce("rival", CODE)), served, CODE, "inner")
-    concerned = lookup(by_code, served.withColumnRenamed(CODE, "rival"), ["postal_code", "rival"], "left_semi")
-    pieces = polygons.selectExpr("shape_key", "array(polygon) AS geometry")
-    return lookup(concerned.drop("rival").distinct(), pieces, "shape_key", "inner")
-
-
 def municipality_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which municipalities border each other, and along what length."""
     return (
@@ -141,13 +96,6 @@ def state_exclaves(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each polygon without a state that of the nearest one with a state, counted in steps between neighbours."""
     features = read_features(spark, data_dir)
-    own_states = read_placements(spark, data_dir, features).groupBy(CODE).agg(F.expr("min(state) AS state"))
-    return spread_states(lookup(features, stored_lookup(own_states), CODE))
-
-
-def postal_service_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure each postal code's full reach: all land of the municipalities in which it serves a locality."""
-    features = read_features(spark, data_dir).where("municipality_code IS NOT NULL").where(shapes.has_shape())
-    mentions = code_mentions(read_localities(spark, data_dir)).distinct()
-    served = lookup(mentions, features.select("municipality_code").distinct(), "municipality_code", "left_semi")
-    return service_areas(features, Store(spark, output_dir).write("postal_service_members", served))
+    placed = read_placements(spark, data_dir, features)
+    own_states = placed.groupBy("municipality_code").agg(F.expr("min(state) AS state"))
+    return spread_states(lookup(features, stored_lookup(own_states), "municipality_code"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from demarc.plans.boundaries import quality, repair, topology
+from demarc.plans.boundaries import quality, repair, service_areas, topology
 from demarc.plans.registers.sql import CODE_MENTIONS
 from tests.support.brute import spread
 from tests.support.builders import box, cell, shape_table
@@ -109,7 +109,7 @@ def test_service_areas(spark, data_dir, world, jts):
     members = grouped(pair for pair in sorted(served) if pair[1] in land)
     unions = {codes: jts.union(g for code in codes for g in land[code]) for codes in set(map(tuple, members.values()))}
     expected = [(key, len(own), unions[tuple(own)].area, *unions[tuple(own)].box) for key, own in members.items()]
-    assert_same_rows(topology.postal_service_areas(spark, data_dir), expected)
+    assert_same_rows(service_areas.postal_service_areas(spark, data_dir), expected)
 
 
 def test_repaired_layer_is_an_exact_coverage(spark, data_dir, world, jts):
