@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from demarc.workspace import measured, task_count
 
@@ -50,11 +49,10 @@ def fan_out(left: DataFrame, right: DataFrame, on: str, matches_per_task: int =
 
 
 def total_bytes(rows: DataFrame, where: str = "true") -> str:
-    """A SQL aggregate for the size in memory of ``rows``, whose columns must not be nested."""
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
-        raise TypeError(f"Cannot tell the size of nested rows: {rows.schema.simpleString()}")
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return f"coalesce(sum(if({where}, {' + '.join([str(8 + 8 * len(rows.columns)), *texts])}, 0)), 0)"
+    """A SQL aggregate for the size in memory of ``rows``. A nested value counts as much as its text."""
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
+    sizes = [str(8 + 8 * len(rows.columns)), *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
+    return f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)"
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:

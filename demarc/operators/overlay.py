@@ -72,16 +72,14 @@ def union_rings(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PE
 def union_rings_at_levels(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
     """``union_rings`` for shapes that belong to a few regions each, whose keys the array of structs ``regions`` lists.
 
-    A polygon is shuffled once, to its tile, and is only there handed to each of its regions.
+    A polygon is shuffled once, to its tile, and is only there handed to each of its regions. Where polygons pile up
+    so that a whole tile is too much for one group, they are shuffled per region instead.
     """
     by = rows.schema["regions"].dataType.elementType.names
     with cached(polygon_rows(rows, ["regions"])) as polygons:
         tiling = tile(polygons, [], load)
-        # Spark reuses this shuffle for the grouping by region only if its keys include no floating-point number.
-        members = F.expr("collect_set(struct(tile_size, regions, weight, load, polygon)) AS members")
-        tiles = tiling.rows.groupBy("tile_x", "tile_y").agg(members)
-        dealt = tiles.selectExpr("tile_x", "tile_y", "inline(members)").selectExpr("*", "inline(regions)")
-        traced = checkpoint(trace_tiles(dealt, by, covered))
+        dealt = tiling.rows if tiling.has_piles else _shuffled_to_tiles(tiling.rows)
+        traced = checkpoint(trace_tiles(dealt.selectExpr("*", "inline(regions)"), by, covered))
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
@@ -143,6 +141,12 @@ def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, ex
     return stack(*(rings.select(*by, *RING) for rings in finished))
 
 
+def _shuffled_to_tiles(tiled: DataFrame) -> DataFrame:
+    """A later grouping reuses this shuffle, but only as long as its keys include no floating-point number."""
+    members = F.expr("collect_set(struct(tile_size, regions, weight, load, polygon)) AS members")
+    return tiled.groupBy("tile_x", "tile_y").agg(members).selectExpr("tile_x", "tile_y", "inline(members)")
+
+
 def _join_strands(strands: DataFrame, keys: Sequence[str], last: bool) -> DataFrame:
     groups = strands.groupBy(*keys).agg(
         F.expr("collect_list(struct(ring, loose_ends)) AS members"), F.expr("coalesce(sum(size(ring)), 0) AS load")

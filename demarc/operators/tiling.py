@@ -29,11 +29,15 @@ class TileLoad(NamedTuple):
 
 
 class Tiling(NamedTuple):
-    """Rows with their ``TILE`` columns, the side of the smallest tile, and the side of a square around them all."""
+    """Rows with their ``TILE`` columns, the side of the smallest tile, and the side of a square around them all.
+
+    ``has_piles`` says that some tile is still overloaded, because its boxes lie on top of each other.
+    """
 
     rows: DataFrame
     smallest: float
     extent: float
+    has_piles: bool = False
 
 
 def on_grid(rows: DataFrame, size: float) -> DataFrame:
@@ -58,7 +62,7 @@ def tile(rows: DataFrame, by: Sequence[str], load: TileLoad) -> Tiling:
 
 def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     """Divide overloaded tiles until none is left, or until they are no larger than the boxes in them."""
-    rows, smallest, extent = tiling
+    rows, smallest = tiling.rows, tiling.smallest
     spans = [
         f"least(max({axis}_max), (tile_{axis} + 1) * tile_size) - greatest(min({axis}_min), tile_{axis} * tile_size)"
         for axis in "xy"
@@ -68,13 +72,14 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     while True:
         crowded, found = measured_lookup(
             rows.groupBy(*by, *TILE)
-            .agg(F.expr(f"if(sum(load) > {load.limit}, {finer}, null) AS finer_size"))
-            .where("finer_size < tile_size"),
-            tiles="count(*)",
+            .agg(F.expr(f"if(sum(load) > {load.limit}, least({finer}, tile_size), null) AS finer_size"))
+            .where("finer_size IS NOT NULL"),
+            n_overloaded="count(*)",
+            n_divisible="count_if(finer_size < tile_size)",
             smallest="min(finer_size)",
         )
-        if not found["tiles"]:
-            return Tiling(rows, smallest, extent)
+        if not found["n_divisible"]:
+            return Tiling(rows, smallest, tiling.extent, has_piles=found["n_overloaded"] > 0)
         smallest = min(smallest, found["smallest"])
         rows = _divide(lookup(rows, crowded, [*by, *TILE]))
 

@@ -6,9 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarc.kernels.edges import SECOND_LAYER
-from demarc.operators.dissolve import MEASURES, assemble, dissolve, dissolve_in_parts, first_known, whole_regions
+from demarc.operators.dissolve import (
+    MEASURES,
+    assemble,
+    dissolve,
+    dissolve_in_parts,
+    first_known,
+    measure,
+    whole_regions,
+)
 from demarc.operators.joins import stack
-from demarc.operators.overlay import in_both, overlay
+from demarc.operators.overlay import in_both, overlay, union_rings_at_levels
 from demarc.operators.tiling import TILE, TileLoad, tile
 from demarc.operators.unfolding import polygon_rows
 from tests.support.builders import box, cell, ring, shape_table, triangle
@@ -111,6 +119,21 @@ def test_a_region_with_a_long_outline_is_stored_in_parts(spark, jts):
     assert_same_rows(whole_regions(parts), expected)
 
 
+@pytest.mark.parametrize("pile", [1, 60], ids=["spread out", "piled up"])
+def test_several_levels_merge_at_once(spark, pile):
+    rows = [(f"a{n}", cell(0, 0)) for n in range(pile)] + [(f"b{x}", cell(x, 0)) for x in range(1, 40)]
+    shapes = shape_table(spark, rows).selectExpr("array(struct(key), struct(left(key, 1) AS key)) regions", "geometry")
+    regions = measure(union_rings_at_levels(shapes, TileLoad(25, 100)), ["key"])
+    expected = [(key, 1.0, 4.0, 1, 0) for key, _ in rows] + [("a", 1.0, 4.0, 1, 0), ("b", 39.0, 80.0, 1, 0)]
+    assert_same_rows(regions, expected)
+
+
+def test_a_key_may_be_a_struct(spark):
+    cells = [((0.5, "a"), cell(x, 0)) for x in [*range(30), 5000]]
+    shapes = shape_table(spark, cells, "key struct<rank:double,name:string>")
+    assert_same_rows(dissolve(shapes, ["key"], load=TileLoad(25, 100)).select(*MEASURES), [(31.0, 66.0, 2, 0)])
+
+
 def test_null_keys_are_dropped_or_kept(spark):
     shapes = shape_table(spark, [("a", cell(0, 0)), (None, cell(1, 0)), (None, cell(2, 0))])
     assert_same_rows(dissolve(shapes, ["key"]).select("key", *MEASURES), [("a", 1.0, 4.0, 1, 0)])
