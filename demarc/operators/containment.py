@@ -40,11 +40,12 @@ def covering(points: DataFrame, polygons: DataFrame, shape: str, on: Sequence[st
         "* EXCEPT (bottom, band_height)",
         "explode(sequence(floor((y_min - bottom) / band_height), floor((y_max - bottom) / band_height))) AS band",
     )
+    attributes = [name for name in candidates.columns if name not in (*points.columns, shape, "polygon_id", "band")]
     in_band = lookup(candidates, runs.hint("merge"), ["polygon_id", "band"], "inner")
     return (
         edges_of(in_band.where("y BETWEEN y_min AND y_max AND x <= x_max"))
         .where("y BETWEEN least(y0, y1) AND greatest(y0, y1)")
-        .groupBy(shape, *(name for name in candidates.columns if name not in (shape, "polygon_id", "band")))
+        .groupBy(*points.columns, shape, *attributes)
         .agg(F.expr(f"bool_or({_IS_ON_EDGE}) OR count_if({_RAY_CROSSES_EDGE}) % 2 = 1 AS is_covered"))
         .where("is_covered")
         .drop("is_covered")

@@ -66,9 +66,9 @@ def test_degenerate_overlaps_match_jts_whatever_the_order_and_tiling(spark, jts)
         for key, spread in enumerate([0, 2, 5] * 60 + [90])
         for _ in range(3 + spread * spread)
     ]
-    merged = rows_of(dissolve(shape_table(spark, pieces), ["key"]))
+    merged, inputs = rows_of(dissolve(shape_table(spark, pieces), ["key"])), grouped(pieces)
     for row in merged:
-        shape, wanted = jts.shape(row.geometry), jts.union(grouped(pieces)[row.key])
+        shape, wanted = jts.shape(row.geometry), jts.union(inputs[row.key])
         assert shape.java.isValid()
         assert row.area == pytest.approx(wanted.area) and (shape ^ wanted).area < 1e-6
 
