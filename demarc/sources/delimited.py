@@ -18,6 +18,8 @@ from demarc.functions.pages import utf8_text
 from demarc.operators.joins import lookup
 from demarc.workspace import checkpoint
 
+RECORDS_PER_CHUNK = 10_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,7 +32,7 @@ class Layout:
 
 
 def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) -> DataFrame:
-    """Parse the UTF-8 ``content`` of stored files in one pass without a shuffle.
+    """Parse the UTF-8 ``content`` of stored files. Lines are dealt out in chunks, so many tasks share a large file.
 
     ``headers`` is the array of headers that a file must have. Each output row has the file's other columns and:
 
@@ -47,15 +49,15 @@ def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) ->
     bound = _bind_header(lines, F.get("lines", 0), headers, layout).withColumn(
         "status", _status(F.isnull("lines"), F.size("lines") < frame_lines)
     )
-    records = bound.selectExpr(
-        *kept,
-        "status",
-        "places",
-        "width",
-        f"posexplode_outer(if(status = 'ok', slice(lines, 2, size(lines) - {frame_lines}), null)) AS (place, line)",
+    n_records = f"(size(lines) - {frame_lines})"
+    starts = f"if(status = 'ok' AND {n_records} > 0, sequence(0, {n_records} - 1, {RECORDS_PER_CHUNK}), null)"
+    chunks = bound.selectExpr("*", f"explode_outer({starts}) AS start").selectExpr(
+        "* EXCEPT (header, lines)",
+        f"slice(lines, start + 2, least({RECORDS_PER_CHUNK}, {n_records} - start)) AS chunk",
     )
+    records = chunks.repartition(*kept, "start").selectExpr("*", "posexplode_outer(chunk) AS (place, line)")
     return _bind_fields(records, layout).selectExpr(
-        *kept, "status", "bigint(place + 1) AS record_no", "line", "is_rejected", "fields"
+        *kept, "status", "bigint(start + place + 1) AS record_no", "line", "is_rejected", "fields"
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from demarc.plans.downloads.loading import find_links
-from demarc.sources.delimited import Layout, parse_files, read_delimited
+from demarc.sources.delimited import RECORDS_PER_CHUNK, Layout, parse_files, read_delimited
 from tests.support.builders import settings, stored_files
 from tests.support.compare import assert_same_rows
 
@@ -59,6 +59,13 @@ def test_files_without_records_give_one_row_with_their_status(spark):
     assert_same_rows(parsed(spark, *cases).select("file_id", "status", "record_no"), expected)
 
 
+def test_records_of_a_large_file_are_numbered_across_chunks(spark):
+    sizes = [RECORDS_PER_CHUNK, 2 * RECORDS_PER_CHUNK + 1]
+    files = [b"1\n2\nCode;Name\n" + b"".join(b"%d;\n" % (n + 1) for n in range(size)) + b"end" for size in sizes]
+    expected = [(file_id, n + 1, str(n + 1)) for file_id, size in enumerate(sizes, 1) for n in range(size)]
+    assert_same_rows(parsed(spark, *files).selectExpr("file_id", "record_no", "fields[0] AS code"), expected)
+
+
 def test_other_layouts(spark):
     content = b'\xef\xbb\xbfCode|Name\n-|"a|b"\nNA|'
     records = parsed(spark, content, separator="|", preamble_lines=0, has_footer=False, null_values=("-",))
