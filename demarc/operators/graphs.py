@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from heapq import heappop, heappush
 from itertools import count
 from math import ceil
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from demarc.kernels.links import components
 from demarc.operators.joins import lookup, stack
-from demarc.workspace import measured, scratch_table
+from demarc.workspace import Scratch, measured, scratch_table
 
 LINKS_PER_BLOCK = 1_000_000
 NODES_PER_BLOCK = 1 << 16
@@ -38,26 +39,27 @@ def connected_components(links: DataFrame, block_links: int = LINKS_PER_BLOCK) -
     the merged nodes, which gives a smaller graph for the next pass, until one block holds what is left.
     """
     schema = links.selectExpr("a AS node", "a AS component").schema
-    merges = []
-    for seed in count():
-        links, size = measured(links.where("a <> b").distinct(), scratch_table, n_links="count(*)")
-        blocks = ceil(size["n_links"] / block_links)
-        # A link goes with its end of higher hash, and a hub's many links are cut into several blocks by the task.
-        end = F.expr(f"if(xxhash64(a, {seed}) > xxhash64(b, {seed}), a, b)")
-        dealt = links.repartition(max(blocks, 1), end).sortWithinPartitions(end, "a", "b")
-        local = dealt.mapInArrow(lambda batches: _merge_connected(batches, block_links), schema)
-        if blocks <= 1:
-            break
-        local = scratch_table(local)
-        chosen = scratch_table(local.groupBy("node").agg(F.min("component").alias("component")))
-        merges.append(chosen)
-        links = lookup(local.toDF("node", "a"), chosen.toDF("node", "b"), "node", "inner").drop("node")
-
-    labels = local
-    for chosen in reversed(merges):
-        relabelled = lookup(chosen, scratch_table(labels).toDF("component", "root"), "component")
-        labels = relabelled.selectExpr("node", "coalesce(root, component) AS component")
-    return labels
+    merge_blocks = partial(_merge_connected, block_links=block_links)
+    with Scratch() as scratch:
+        merges, superseded = [], []
+        for seed in count():
+            links, size = measured(links.where("a <> b").distinct(), scratch.table, n_links="count(*)")
+            scratch.drop(*superseded)
+            if size["n_links"] <= block_links:
+                break
+            # A link goes with its end of higher hash, and a hub's many links are cut into several blocks by the task.
+            end = F.expr(f"if(xxhash64(a, {seed}) > xxhash64(b, {seed}), a, b)")
+            dealt = links.repartition(ceil(size["n_links"] / block_links), end).sortWithinPartitions(end, "a", "b")
+            local = scratch.table(dealt.mapInArrow(merge_blocks, schema))
+            merges.append(scratch.table(local.groupBy("node").agg(F.min("component").alias("component"))))
+            superseded = [links, local]
+            links = lookup(local.toDF("node", "a"), merges[-1].toDF("node", "b"), "node", "inner").drop("node")
+
+        labels = links.coalesce(1).mapInArrow(merge_blocks, schema)
+        for chosen in reversed(merges):
+            relabelled = lookup(chosen, scratch.table(labels).toDF("component", "root"), "component")
+            labels = relabelled.selectExpr("node", "coalesce(root, component) AS component")
+        return scratch_table(labels)
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -15,6 +15,10 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from demarc.folders import Folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -57,9 +61,47 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Loops use this: a checkpoint inherits its plan's size estimate, which every self-join squares, whereas a
     written table starts again from its true size.
     """
-    path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, fresh_folder(rows.sparkSession, "scratch"))
+
+
+class Scratch(ExitStack):
+    """Scratch tables that last until the end of a ``with`` block. Save the block's result with ``scratch_table``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._removers: dict[DataFrame, ExitStack] = {}
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        spark, remover = rows.sparkSession, self.enter_context(ExitStack())
+        folder = remover.enter_context(Folder(spark, shared_folder(spark)).staging())
+        table = _written(rows, f"{folder.path}/rows")
+        self._removers[table] = remover
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove superseded tables early. DataFrames that ``table`` did not return are left alone."""
+        for table in tables:
+            if remover := self._removers.pop(table, None):
+                remover.close()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action when it ends, rather than at some later garbage collection."""
+    return setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def measured(
@@ -87,3 +129,8 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Hash a scan of only a few files over all cores by a unique ``key``; a scan of many files is left alone."""
     tasks = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(tasks, key) if len(scan.inputFiles()) < tasks else scan
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
