@@ -36,8 +36,8 @@ def _is_phone(match: str) -> bool:
 
 # Each pattern with the check that a match must pass. A match that fails is dropped, and no part of it is tried.
 PATTERNS: dict[Rule, Callable[[str], bool]] = {
-    Rule("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", opening=r"[A-Za-z0-9._%+-]+"): bool,
-    Rule("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", opening=r"[0-9]+"): _is_address,
+    Rule("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", skip=r"[A-Za-z0-9._%+-]+"): bool,
+    Rule("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", skip=r"[0-9]+"): _is_address,
     Rule("card", r"[0-9]([\x20-]?[0-9])+"): _is_card,
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]"): _is_phone,
 }

@@ -22,17 +22,17 @@ from demarc.operators.joins import broadcast_if_small, lookup, total_bytes
 from demarc.sinks.store import Store
 from demarc.workspace import Scratch, measured, scratch_table
 
-_KEYWORDS = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
 
 BASE_RULES = (
-    Rule("assign", rf"""(?i:{_KEYWORDS})["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{6,}}"""),
+    Rule("assign", _ASSIGNMENT + "{6,}", skip=_ASSIGNMENT + "+"),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # The published forms of PEM private keys, JSON Web Tokens, passwords in URLs, and GitHub and Slack tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
-    Rule("web_token", r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", opening=r"eyJ[\w-]*"),
+    Rule("web_token", r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", skip=r"eyJ[\w-]*"),
     Rule("url_password", r"://[\w.%+-]+:[\w.%+!$*~-]+@"),
     Rule("service_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -48,7 +48,7 @@ _SCAN_BYTES = 1 << 22
 
 def rule_version(rule: Rule) -> str:
     """A name that changes whenever what the rule finds may change."""
-    return f"{rule.kind}-{hashlib.sha256(rule.pattern.encode()).hexdigest()[:16]}"
+    return f"{rule.kind}-{hashlib.sha256(repr((rule.pattern, rule.skip)).encode()).hexdigest()[:16]}"
 
 
 class Ledger:

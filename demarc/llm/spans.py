@@ -20,17 +20,17 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 class Rule:
     """Leftmost non-overlapping matches of ``pattern``, which both RE2 and Python must understand.
 
-    If the pattern opens with a repeated class, name that as ``opening``. A run of it that leads to no match is then
-    skipped whole, instead of being tried again from each of its characters.
+    Where the pattern fails, a match of ``skip`` is passed over whole, and no part of it is tried again. That drops
+    matches that are too short, and keeps a pattern that opens with a repeated class from taking quadratic time.
     """
 
     kind: str
     pattern: str
-    opening: str | None = None
+    skip: str | None = None
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
         """Each match with the position of its text. RE2 first picks out the texts that have any."""
-        search = re.compile(f"(?P<hit>{self.pattern})" + (f"|{self.opening}" if self.opening else ""), re.ASCII)
+        search = re.compile(f"(?P<hit>{self.pattern})" + (f"|{self.skip}" if self.skip else ""), re.ASCII)
         for row in np.flatnonzero(pc.match_substring_regex(texts, self.pattern)).tolist():
             yield from ((row, match) for match in search.finditer(texts[row].as_py()) if match["hit"])
 
