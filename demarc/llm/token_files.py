@@ -3,8 +3,8 @@
 ``<folder>/shards`` holds the documents in ascending ``doc_id``, one file per shard. ``input_ids`` is dictionary
 encoded, and the ascending ``doc_id`` and ``offset`` are delta encoded. Row groups and pages have set sizes and every
 page is indexed, so a range of documents or of token positions costs only its own pages, and a read of the metadata
-touches no ids. ``<folder>/index`` has each shard's position in the whole sequence; it is written last, and marks
-the folder as complete.
+touches no ids. ``<folder>/index`` has each shard's position in the whole sequence. A ``_SUCCESS`` file marks the
+folder as complete.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demarc.folders import Folder
 from demarc.kernels.ragged import unnest
 from demarc.llm.tables import read_documents
 from demarc.llm.text import sliced, whole_text
 from demarc.llm.tokenizing import Encoder, word_encoder
+from demarc.sinks.store import COMMIT_MARKER
 from demarc.workspace import fresh_folder, releasing_shuffles, task_count
 
 _SHARDS = "doc_id long, shard int, offset long, n_tokens long, input_ids array<int>"
@@ -87,6 +89,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
     starts = accumulate((n_tokens for _, n_tokens in sizes), initial=0)
     index = [(shard, start, n_tokens) for (shard, n_tokens), start in zip(sizes, starts)]
     spark.createDataFrame(index, _INDEX).repartition(1).write.parquet(f"{folder}/index")
+    Folder(spark, folder).touch(COMMIT_MARKER)
 
 
 def read_tokens(spark: SparkSession, folder: str, positions: range | None = None) -> DataFrame:
