@@ -17,6 +17,7 @@ A document's margin is its toxic minus its ordinary log-likelihood, per word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -59,12 +60,14 @@ _STEM, _WORD, _PAIR = range(3)
 class Smoothing:
     """Which expressions keep counts of their own.
 
-    ``min_evidence`` is a G statistic (10.83 is p = 0.001), and ``min_ratio`` a ratio of the classes' rates.
+    ``min_evidence`` is a G statistic (10.83 is p = 0.001). It is raised with the number of expressions, so that
+    chance alone passes at most about ``chance_finds`` of them. ``min_ratio`` is a ratio of the classes' rates.
     ``max_expressions`` bounds the size of the model, by evidence. It limits neither the documents nor the counts.
     """
 
     discount: float = 0.75
     min_evidence: float = 10.83
+    chance_finds: int = 300
     min_ratio: float = 4.0
     max_expressions: int = 250_000
 
@@ -193,7 +196,8 @@ def _distinctive(counts: DataFrame, totals: pd.Series, smoothing: Smoothing) ->
     lifts = [F.col(name) / (F.expr("ordinary + toxic") * float(shares[name])) for name in CLASSES]
     evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(lift)) for name, lift in zip(CLASSES, lifts))
     uneven = counts.where(F.greatest(*lifts) >= smoothing.min_ratio * F.least(*lifts))
-    return uneven.withColumn("evidence", evidence).where(F.col("evidence") >= smoothing.min_evidence)
+    needed = max(smoothing.min_evidence, 2 * math.log(totals.sum() / smoothing.chance_finds))
+    return uneven.withColumn("evidence", evidence).where(F.col("evidence") >= needed)
 
 
 def _continuations(examples: DataFrame, keys: np.ndarray) -> DataFrame:
