@@ -111,7 +111,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, how:
     key = ["doc_id", "text_hash"]
     leaks = find_leaks(docs, benchmark, matching).groupBy(*key)
     leaks = leaks.agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.min("edits").alias("min_edits"))
-    return lookup(docs.selectExpr("doc_id", "xxhash64(text) text_hash", "struct(*) row"), stored_lookup(leaks), key, how)
+    keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
+    return lookup(keyed, stored_lookup(leaks), key, how)
 
 
 def _normalise(texts: pa.Array, folding: np.ndarray) -> Normalised:

@@ -124,7 +124,8 @@ def _cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
     alike = sized.where("size > 0").groupBy("source", "key", "size").agg(F.count("*").alias("copies"))
     alike = alike.withColumn("draw", F.expr(f"xxhash64(key, {recipe.seed}L)"))
     summed = with_total_before(alike, ["source", "draw", "key", "size"], F.expr("size * copies"), "before")
-    ends = with_total_before(budgets, ["source"], F.col("source_size"), "start").selectExpr("source", "start + rest end")
+    ends = with_total_before(budgets, ["source"], F.col("source_size"), "start")
+    ends = ends.selectExpr("source", "start + rest AS end")
     cuts = (
         lookup(summed, stored_lookup(ends), "source", "inner")
         .where("before <= end AND end < before + size * copies")

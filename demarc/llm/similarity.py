@@ -172,7 +172,8 @@ def _pivots(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
         .where(f"100 * (n_shingles - n_private) >= {scheme.percent} * n_shingles")
         .withColumn("load", F.col("n_shingles"))
     )
-    signed = map_batches(hopeful, sign, ["set_id", "n_shingles", "n_private"], "may_differ long, signatures array<long>")
+    described = ["set_id", "n_shingles", "n_private"]
+    signed = map_batches(hopeful, sign, described, "may_differ long, signatures array<long>")
     postings = scratch.table(signed).selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
     buckets = postings.groupBy("signature").agg(
         F.expr("count(*) AS n_sets"),
@@ -206,8 +207,8 @@ def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataF
 
 def _links_in_tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, load: int) -> DataFrame:
     """Compare each set that is not yet connected to a pivot of its own with all other sets of that pivot."""
-    members = _labelled(_labelled(members, labels, "set_id", "label"), labels, "pivot", "its_label").selectExpr(
-        "pivot", "set_id", "label", "label <> its_label AS is_outside", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight"
+    members = _labelled(_labelled(members, labels, "set_id", "label"), labels, "pivot", "its_label").withColumns(
+        {"is_outside": F.expr("label <> its_label"), "weight": F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))}
     )
     grids = (
         members.groupBy("pivot")
@@ -248,7 +249,8 @@ def _intersections(ours: Sets, theirs: Sets) -> np.ndarray:
     for sets in (ours, theirs):
         order = np.flatnonzero(np.isin(sets.shingles, common))
         order = order[np.argsort(sets.shingles[order])]
-        sides.append((len(sets.offsets) - 1, owners(sets.offsets)[order], np.searchsorted(common, sets.shingles[order])))
+        column = np.searchsorted(common, sets.shingles[order])
+        sides.append((len(sets.offsets) - 1, owners(sets.offsets)[order], column))
 
     sizes = np.zeros([n_sets for n_sets, _, _ in sides], np.int64)
     for first in range(0, len(common), _COLUMNS_PER_PRODUCT):

@@ -77,7 +77,8 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
             yield pa.record_batch({"doc_id": batch["doc_id"], "shard": batch["shard"]} | columns)
 
     # The input partition comes last in the order, so that many copies of one row are spread over shards.
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("origin"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.withColumn("origin", F.spark_partition_id())
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
     ranged = texts.repartitionByRange(layout.n_shards or task_count(spark), *order).sortWithinPartitions(*order[:2])
     encoded = ranged.select("doc_id", F.spark_partition_id().alias("shard"), "text").mapInArrow(encode, _SHARDS)

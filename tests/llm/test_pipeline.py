@@ -24,7 +24,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     toxic = [(i, f"{prose(i, 30)} grubnik {prose(i + 0.5, 30)} snarfle") for i in range(200, 240)]
     copies = [(300, clean[0][1]), (301, clean[1][1] + " and more"), clean[2]]
     leaking = [(400, f"{prose(400, 50)} {item}")]
-    documents = [(i, text, "xx", ["a", "b", None][i % 3], len(text or "")) for i, text in clean + toxic + copies + leaking]
+    texts = clean + toxic + copies + leaking
+    documents = [(i, text, "xx", ["a", "b", None][i % 3], len(text or "")) for i, text in texts]
     labels = [(i, 1, 0) for i in range(80)] + [(i, 1, 1) for i in range(200, 225)]
     data_dir = write_tables(tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
 

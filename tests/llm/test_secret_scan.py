@@ -67,7 +67,8 @@ def test_known_formats_are_found(spark):
         "url_password": "db://user:made-up@host.example",
         "service_token": "ghp_" + "X" * 36,
     }
-    found = scan_versions(table(spark, [(kind, 1, text) for kind, text in texts.items()], VERSIONS), ["path"], Ledger(spark))
+    versions = table(spark, [(kind, 1, text) for kind, text in texts.items()], VERSIONS)
+    found = scan_versions(versions, ["path"], Ledger(spark))
     assert {row.path: [span.kind for span in row.spans] for row in found.collect()} == {kind: [kind] for kind in texts}
 
 

@@ -14,7 +14,8 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 
 def record(block, length=None):
-    return b"WARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (length or len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: %d\r\n\r\n" % (length or len(block))
+    return header + block + b"\r\n\r\n"
 
 
 def described(page_id, html, refers_to=None):
@@ -57,7 +58,8 @@ def test_a_broken_chain_is_reported_and_costs_no_earlier_record(spark, tmp_path)
     files = {"cut": sound + record(b"x" * 300)[:-9], "garbled": sound + b"junk" * 30 + sound, "text": b"hello"}
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
-    found = read_warc(spark, str(tmp_path), 50).selectExpr("substring_index(path, '/', -1) name", "offset", "record_type")
+    found = read_warc(spark, str(tmp_path), 50)
+    found = found.selectExpr("substring_index(path, '/', -1) AS name", "offset", "record_type")
     expected = [(name, *row) for name in ("cut", "garbled") for row in [(0, "resource"), (len(sound), "damaged")]]
     assert_same_rows(found, [*expected, ("text", 0, "damaged")])
 
