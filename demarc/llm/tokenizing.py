@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,18 @@ REMEMBERED_BYTES = 32 << 20
 _IDS = pa.list_(pa.int32())
 # The library's result objects take some hundred bytes per token, so it gets little text at a time.
 _CALL_BYTES = 1 << 16
+_WORDS_PER_TEXT = 128
+_MARKER = "\x01"
+# Latin letters, whose lower case does not depend on their neighbours, and then any closing punctuation.
+_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]*)$"
 
 
 class Encoder:
     """Turns texts into lists of ids that close with ``end_id``. Broadcast it, and each worker loads it once.
 
-    ``by_word`` is for vocabularies that drop white space and never merge across it. Each distinct word is then
-    encoded once and remembered, up to ``REMEMBERED_BYTES``, which gives the same ids several times faster.
+    ``by_word`` is for lower-case vocabularies that drop white space, and merge neither across it nor from letters
+    into punctuation. Each distinct word is then encoded once and remembered, up to ``REMEMBERED_BYTES``, which gives
+    the same ids several times faster.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False):
@@ -34,10 +40,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.by_word:
-            words, first_word = unnest(pc.ascii_split_whitespace(texts))
-            words = pc.dictionary_encode(words)
-            ids, first_id = unnest(self._recall(words.dictionary).take(words.indices))
-            offsets = first_id[first_word]
+            ids, offsets = unnest(_word_by_word(texts, lambda words: _word_by_word(_plain_forms(words), self._recall)))
         else:
             ids, offsets = unnest(self._compute(texts))
         return nest(np.insert(ids.to_numpy(), offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
@@ -50,11 +53,21 @@ class Encoder:
         slot[wanted_at[known]] = known
         new = np.flatnonzero(slot < 0)
         slot[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._compute(words.take(new))])
+        ids = pa.concat_arrays([self._ids, self._compute_words(words.take(new))])
         if self._words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(slot)
 
+    def _compute_words(self, words: pa.Array) -> pa.Array:
+        """Many words go into one text, which saves the library's cost per text. A marker follows each of them."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        marked = pc.binary_join(nest(pc.binary_join_element_wise(words, _MARKER, " "), bounds), " ")
+        marker, ids = (self._compute(texts).flatten().to_numpy() for texts in (pa.array([_MARKER]), marked))
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._compute(words)
+        return nest(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _compute(self, texts: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             # Spark gives a task one core.
@@ -71,3 +84,17 @@ def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The lower-case word BPE of 49,408 ids, from ``tokenizer_dir`` or else ``$TOKENIZER_DIR``, with end id 1."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return Encoder(os.path.join(folder, "word_bpe_49k.json"), end_id=1, by_word=True)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of texts, put together from those that ``encode`` gives for their distinct words."""
+    words, first_word = unnest(pc.ascii_split_whitespace(texts))
+    words = pc.dictionary_encode(words)
+    ids, first_id = unnest(encode(words.dictionary).take(words.indices))
+    return nest(ids, first_id[first_word])
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ,", so that the forms of a word share one entry."""
+    parted = pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2")
+    return pc.if_else(pc.equal(parted, words), words, pc.utf8_lower(parted))

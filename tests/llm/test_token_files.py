@@ -17,7 +17,7 @@ from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, tabl
 from tests.support.compare import assert_same_rows, nulls_last, rows_of
 
 ROWS = [(3 * i - 50, prose(i, 150)) for i in range(600)] + odd_documents()
-PIECES = [*"aZ9'.Σİ \n\t\x1c\x85\u00a0\u0301\u2000\U0001f600", "'s", "<|endoftext|>", "hello"]
+PIECES = [*"aZ9'.,!ÀßΣİ\x01 \n\t\x1c\x85\u00a0\u0301\u2000\U0001f600", "'s", "<|endoftext|>", "hello"]
 
 
 @pytest.fixture(scope="module")
