@@ -122,9 +122,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoo
     model rejects nothing.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS is_toxic"))
-    examples = lookup(docs.select("doc_id", "text"), stored_lookup(known), "doc_id", "inner")
-    examples = examples.select("is_toxic", whole_text().alias("text"))
+    labelled = lookup(docs.select("doc_id", "text"), stored_lookup(known), "doc_id", "inner")
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
+        examples = scratch.table(labelled.select("is_toxic", whole_text().alias("text")))
         counts, totals = _count_expressions(examples, scratch)
         suspects = _distinctive(counts, totals["tokens"], smoothing).orderBy(F.desc("evidence"), "key")
         keys = scratch.table(suspects.limit(smoothing.max_expressions).select("key")).toArrow()["key"].to_numpy()
@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoo
         )
         needed = lookup(counts, kept.selectExpr("explode(array(history, word, stem)) key").distinct(), "key", "semi")
         kept, needed = (rows.toArrow().to_pandas().set_index("key").sort_index() for rows in (kept, needed))
-    return _calibrated(_interpolate(kept, needed, totals, smoothing.discount), examples)
+        return _calibrated(_interpolate(kept, needed, totals, smoothing.discount), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
