@@ -22,15 +22,22 @@ from demarc.kernels.ragged import (
     edge_tails,
     expand,
     keep_points,
+    offsets_of,
     owners,
     read_paths,
     run_starts,
+    take_paths,
     unnest,
 )
 
 # Polygons of a first layer weigh 1 and those of a second layer this much, so one sum holds both covers.
 SECOND_LAYER = 1 << 32
 _PAIRS_AT_ONCE = 1 << 18
+# A slab is as high as this many average edges of its group. Few pairs per edge are not worth cutting slabs for.
+_EDGES_PER_SLAB = 4
+_FEW_PAIRS = 8
+_MOST_SLABS = 1 << 24
+_FEW_WINDOWS = 16
 
 
 class Edges(NamedTuple):
@@ -88,6 +95,36 @@ def trim(rings: Paths, low: np.ndarray, high: np.ndarray) -> Paths:
     return keep_points(rings, (zone == 0) | enters_zone | np.roll(enters_zone, -1))
 
 
+def trim_to_windows(
+    rings: Paths, polygon: np.ndarray, host: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[Paths, np.ndarray, np.ndarray]:
+    """``trim`` the rings of polygon ``host[i]`` to window ``i``. Returns rings with their window and original ring.
+
+    ``polygon`` and ``host`` must ascend. A polygon is trimmed to ever smaller clusters of its windows, so its vertices
+    are not copied once per window. Rings that shrink to nothing are left out.
+    """
+    ring, cluster, parent = np.arange(len(polygon)), polygon, host
+    order, starts = np.arange(len(host)), np.flatnonzero(run_starts(host))
+    while True:
+        corner, opposite = (
+            extreme.reduceat(points.real[order], starts) + 1j * extreme.reduceat(points.imag[order], starts)
+            for extreme, points in ((np.minimum, low), (np.maximum, high))
+        )
+        first, beyond = (np.searchsorted(cluster, parent[starts], end) for end in ("left", "right"))
+        cluster, inherited = expand(first, beyond - first)
+        rings = trim(take_paths(rings, inherited), corner[cluster], opposite[cluster])
+        has_area = np.diff(rings.offsets) > 3
+        rings, ring, cluster = take_paths(rings, has_area), ring[inherited][has_area], cluster[has_area]
+        if len(starts) == len(host):
+            return rings, order[cluster], ring
+
+        # Each cluster is halved across its longer side.
+        sizes, extent = np.diff(starts, append=len(host)), opposite - corner
+        parent, middle = np.repeat(np.arange(len(starts)), sizes), (low + high)[order]
+        order = order[np.lexsort((np.where((extent.real > extent.imag)[parent], middle.real, middle.imag), parent))]
+        starts = np.union1d(starts, starts + sizes // 2) if sizes.max() > _FEW_WINDOWS else np.arange(len(host))
+
+
 def number_nodes(points: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct points of each group in sorted order; also return one occurrence of each."""
     order = np.argsort(points)
@@ -148,23 +185,66 @@ def split(edges: Edges) -> Pieces:
     )
 
 
-def _overlapping_in_x(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of edges in which the second starts while the first is under way."""
-    following = np.arange(1, len(edges.a) + 1)
-    counts = np.searchsorted(edges.a, edges.b) - following
-    for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-        first, second = expand(following[part], counts[part])
-        yield first + part.start, second
+class Slabs:
+    """Edges by the horizontal slabs that they reach into, so that only edges that are near in both axes are paired."""
+
+    def __init__(self, edges: Edges):
+        self.edges = edges
+        start, end = edges.points.imag[edges.a], edges.points.imag[edges.b]
+        self.bottom, self.top, self._rises = np.minimum(start, end), np.maximum(start, end), start < end
+        self._first, last = self._reach()
+        edge, slab = expand(self._first, last - self._first + 1)
+        order = np.argsort(slab, kind="stable")
+        self._edge, self._slab = edge[order], slab[order]
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each pair of edges that share a slab and in which the second starts while the first is under way, once."""
+        starts, ends = (self._place(self._slab, node[self._edge]) for node in (self.edges.a, self.edges.b))
+        following, is_lowest = np.arange(1, len(starts) + 1), self._slab == self._first[self._edge]
+        counts = np.searchsorted(starts, ends) - following
+        for part in bounded_slices(counts, _PAIRS_AT_ONCE):
+            first, second = expand(following[part], counts[part])
+            once = is_lowest[part][first] | is_lowest[second]
+            yield self._edge[part][first[once]], self._edge[second[once]]
+
+    def cover_from_lower_slabs(self) -> np.ndarray:
+        """For each edge, the weight of the edges that pass under its start and end below its lowest slab.
+
+        Rings are closed, so the weight that passes a point down there equals the weight that has gone down through
+        the floor of the slab before that point, less what has come back up.
+        """
+        edge, slab = (values[self._slab > self._first[self._edge]] for values in (self._edge, self._slab))
+        rises, weight = self._rises[edge], self.edges.weight[edge]
+        feet = self._place(slab, np.where(rises, self.edges.a[edge], self.edges.b[edge]))
+        order = np.argsort(feet)
+        gone_down = offsets_of(np.where(rises, -weight, weight)[order])
+        return gone_down[np.searchsorted(feet[order], self._place(self._first, self.edges.a))]
+
+    def _place(self, slab: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return slab * len(self.edges.points) + node
+
+    def _reach(self) -> np.ndarray:
+        """The lowest and the highest slab of each edge."""
+        a, count = self.edges.a, len(self.edges.a)
+        if np.searchsorted(a, self.edges.b).sum() - count * (count + 1) // 2 <= _FEW_PAIRS * count:
+            return np.zeros((2, count), np.int64)
+        starts = np.flatnonzero(run_starts(self.edges.group[a]))
+        sizes = np.diff(starts, append=count)
+        with np.errstate(all="ignore"):
+            floor = np.repeat(np.minimum.reduceat(self.bottom, starts), sizes)
+            height = np.repeat(_EDGES_PER_SLAB * np.add.reduceat(self.top - self.bottom, starts) / sizes, sizes)
+            slabs = np.nan_to_num((np.stack([self.bottom, self.top]) - floor) / height)
+        return slabs.clip(max=_MOST_SLABS).astype(np.int64)
 
 
 def _sweep(edges: Edges) -> tuple[np.ndarray, ...]:
     """The cover below each edge's start, its line, and its cuts: edge, position and change of the cover below."""
     a, b, weight = edges.a, edges.b, edges.weight
     start, end = edges.points[a], edges.points[b]
-    bottom, top = np.minimum(start.imag, end.imag), np.maximum(start.imag, end.imag)
-    cover, line = np.zeros(len(a), np.int64), np.arange(len(a))
+    slabs = Slabs(edges)
+    bottom, top, cover, line = slabs.bottom, slabs.top, slabs.cover_from_lower_slabs(), np.arange(len(a))
     cuts = [(a[:0], start[:0], weight[:0])]
-    for old, new in _overlapping_in_x(edges):
+    for old, new in slabs.pairs():
         clear_below = top[old] < bottom[new]
         np.add.at(cover, new, weight[old] * clear_below)
         near = np.flatnonzero(~clear_below & (bottom[old] <= top[new]))
