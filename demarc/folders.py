@@ -39,9 +39,19 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new subfolder, which is removed afterwards with whatever is left in it."""
-        made = Folder(self._spark, f"{self.path}/staging-{uuid.uuid4().hex}")
+        made = OwnFolder(self._spark, self.path, "staging")
         self._files.mkdirs(self._to_path(made.path))
         try:
             yield made
         finally:
-            self._files.delete(self._to_path(made.path), True)
+            made.remove()
+
+
+class OwnFolder(Folder):
+    """A subfolder with a new, random name. Nothing else can be in it, so it is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._to_path(self.path), True)

@@ -69,19 +69,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
     into a loop. A chain ends at a null target or at one without a link. Each pass doubles the distance covered.
     """
     chains, n_open = links.selectExpr("node", "target", "1L AS hops", "target IS NULL AS ended"), None
-    while True:
-        ahead = chains.selectExpr("node AS target", "struct(target, hops, ended) AS next")
-        advanced = lookup(chains.where("NOT ended"), ahead, "target").selectExpr(
-            "node",
-            "if(next IS NULL, target, next.target) AS target",
-            "hops + coalesce(next.hops, 0) AS hops",
-            "coalesce(next.ended, true) AS ended",
-        )
-        chains, state = measured(chains.where("ended").union(advanced), scratch_table, n_open="count_if(NOT ended)")
-        # While any chain has an end ahead of it, every pass ends one.
-        if state["n_open"] in (0, n_open):
-            return chains
-        n_open = state["n_open"]
+    with Scratch() as scratch:
+        while True:
+            ahead = chains.selectExpr("node AS target", "struct(target, hops, ended) AS next")
+            advanced = lookup(chains.where("NOT ended"), ahead, "target").selectExpr(
+                "node",
+                "if(next IS NULL, target, next.target) AS target",
+                "hops + coalesce(next.hops, 0) AS hops",
+                "coalesce(next.ended, true) AS ended",
+            )
+            advanced = chains.where("ended").union(advanced)
+            chains, state = measured(advanced, scratch.replacing(chains), n_open="count_if(NOT ended)")
+            # While any chain has an end ahead of it, every pass ends one.
+            if state["n_open"] in (0, n_open):
+                return scratch.keep(chains)
+            n_open = state["n_open"]
 
 
 def spread_labels(seeds: DataFrame, links: DataFrame, places: DataFrame, block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -97,21 +99,22 @@ def spread_labels(seeds: DataFrame, links: DataFrame, places: DataFrame, block:
     inner, crossing = directed.where("block = its_block"), directed.where("block <> its_block")
     schema = seeds.select("node", "hops", "label").schema
     best = seeds.selectExpr("node", "struct(hops, label) AS reach", "true AS is_fresh")
-    while True:
-        fresh = lookup(best.where("is_fresh").select("node", "reach.*"), blocks, "node", "inner")
-        busy = lookup(inner, fresh.select("block").distinct(), "block", "left_semi")
-        reached = fresh.groupBy("block").cogroup(busy.groupBy("block")).applyInArrow(_spread_in_block, schema)
-        offers = lookup(reached, crossing, "node").selectExpr(
-            "stack(2, node, hops, true, neighbour, hops + 1, false) AS (node, hops, is_spread)", "label"
-        )
-        known = best.selectExpr("node", "reach.*", "true AS is_spread").unionByName(offers.where("node IS NOT NULL"))
-        merged = known.groupBy("node").agg(
-            F.expr("min(struct(hops, label)) AS reach"),
-            F.expr("min_by(NOT is_spread, struct(hops, label, NOT is_spread)) AS is_fresh"),
-        )
-        best, state = measured(merged, scratch_table, n_fresh="count_if(is_fresh)")
-        if not state["n_fresh"]:
-            return best.select("node", "reach.*")
+    with Scratch() as scratch:
+        while True:
+            fresh = lookup(best.where("is_fresh").select("node", "reach.*"), blocks, "node", "inner")
+            busy = lookup(inner, fresh.select("block").distinct(), "block", "left_semi")
+            reached = fresh.groupBy("block").cogroup(busy.groupBy("block")).applyInArrow(_spread_in_block, schema)
+            offers = lookup(reached, crossing, "node").selectExpr(
+                "stack(2, node, hops, true, neighbour, hops + 1, false) AS (node, hops, is_spread)", "label"
+            )
+            known = stack(best.selectExpr("node", "reach.*", "true AS is_spread"), offers.where("node IS NOT NULL"))
+            merged = known.groupBy("node").agg(
+                F.expr("min(struct(hops, label)) AS reach"),
+                F.expr("min_by(NOT is_spread, struct(hops, label, NOT is_spread)) AS is_fresh"),
+            )
+            best, state = measured(merged, scratch.replacing(best), n_fresh="count_if(is_fresh)")
+            if not state["n_fresh"]:
+                return scratch.keep(best).select("node", "reach.*")
 
 
 def greedy_colours(places: DataFrame, links: DataFrame, block: int = NODES_PER_BLOCK) -> DataFrame:
@@ -123,29 +126,29 @@ def greedy_colours(places: DataFrame, links: DataFrame, block: int = NODES_PER_B
     """
     nodes = places.selectExpr("node", f"place div {block} AS block", "bigint(null) AS colour")
     schema = nodes.select("node", "colour").schema
-    directed = scratch_table(both_ways(links).toDF("node", "neighbour"))
-    for seed in count():
-        waiting = nodes.where("colour IS NULL").drop("colour")
-        around = lookup(
-            lookup(directed, waiting, "node", "inner"), nodes.toDF("neighbour", "its_block", "its_colour"), "neighbour"
-        )
-        outranks = f"(xxhash64(neighbour, {seed}), neighbour) > (xxhash64(node, {seed}), node)"
-        ready = (
-            stack(around, waiting)
-            .groupBy("node", "block")
-            .agg(
-                F.expr("collect_set(its_colour) AS taken"),
-                F.expr("collect_list(if(its_colour IS NULL AND its_block = block, neighbour, null)) AS peers"),
-                F.expr(f"count_if(its_colour IS NULL AND its_block <> block AND {outranks}) AS n_ahead"),
+    directed, stored = scratch_table(both_ways(links).toDF("node", "neighbour")), nodes
+    with Scratch() as scratch:
+        for seed in count():
+            waiting = nodes.where("colour IS NULL").drop("colour")
+            links_out = lookup(directed, waiting, "node", "inner")
+            around = lookup(links_out, nodes.toDF("neighbour", "its_block", "its_colour"), "neighbour")
+            outranks = f"(xxhash64(neighbour, {seed}), neighbour) > (xxhash64(node, {seed}), node)"
+            ready = (
+                stack(around, waiting)
+                .groupBy("node", "block")
+                .agg(
+                    F.expr("collect_set(its_colour) AS taken"),
+                    F.expr("collect_list(if(its_colour IS NULL AND its_block = block, neighbour, null)) AS peers"),
+                    F.expr(f"count_if(its_colour IS NULL AND its_block <> block AND {outranks}) AS n_ahead"),
+                )
+                .where("n_ahead = 0")
             )
-            .where("n_ahead = 0")
-        )
-        coloured = ready.groupBy("block").applyInArrow(_colour_block, schema)
-        updated = stack(nodes.where("colour IS NOT NULL"), lookup(waiting, coloured, "node"))
-        nodes, state = measured(updated, scratch_table, n_waiting="count_if(colour IS NULL)")
-        if not state["n_waiting"]:
-            return nodes.select("node", "colour")
-        nodes = nodes.withColumn("block", F.expr(f"pmod(xxhash64(node), {ceil(state['n_waiting'] / block)})"))
+            coloured = ready.groupBy("block").applyInArrow(_colour_block, schema)
+            updated = stack(nodes.where("colour IS NOT NULL"), lookup(waiting, coloured, "node"))
+            stored, state = measured(updated, scratch.replacing(stored), n_waiting="count_if(colour IS NULL)")
+            if not state["n_waiting"]:
+                return scratch.keep(stored).select("node", "colour")
+            nodes = stored.withColumn("block", F.expr(f"pmod(xxhash64(node), {ceil(state['n_waiting'] / block)})"))
 
 
 def _merge_connected(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:

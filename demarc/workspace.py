@@ -6,8 +6,8 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -15,8 +15,9 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.folders import Folder
+from demarc.folders import OwnFolder
 
+_MOST_ACTIONS = 16
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,25 +65,41 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return _written(rows, fresh_folder(rows.sparkSession, "scratch"))
 
 
-class Scratch(ExitStack):
-    """Scratch tables that last until the end of a ``with`` block. Save the block's result with ``scratch_table``."""
+class Scratch(AbstractContextManager):
+    """Scratch tables that last until the end of a ``with`` block, unless they are kept."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self._removers: dict[DataFrame, ExitStack] = {}
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
 
     def table(self, rows: DataFrame) -> DataFrame:
-        spark, remover = rows.sparkSession, self.enter_context(ExitStack())
-        folder = remover.enter_context(Folder(spark, shared_folder(spark)).staging())
-        table = _written(rows, f"{folder.path}/rows")
-        self._removers[table] = remover
+        folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
+        table = _written(rows, folder.path)
+        self._folders[table] = folder
         return table
 
     def drop(self, *tables: DataFrame) -> None:
         """Remove superseded tables early. DataFrames that ``table`` did not return are left alone."""
         for table in tables:
-            if remover := self._removers.pop(table, None):
-                remover.close()
+            if folder := self._folders.pop(table, None):
+                folder.remove()
+
+    def replacing(self, earlier: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A way to save the next pass of a loop that removes the ``earlier`` one afterwards."""
+
+        def save(rows: DataFrame) -> DataFrame:
+            table = self.table(rows)
+            self.drop(earlier)
+            return table
+
+        return save
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlast the block."""
+        del self._folders[table]
+        return table
 
 
 @contextmanager
@@ -113,11 +130,30 @@ def measured(
     return saved, observation.get
 
 
+class Background(AbstractContextManager):
+    """Spark actions that run beside a ``with`` block. Its end waits for them, and for any that they start."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._pool = spark, ThreadPoolExecutor(_MOST_ACTIONS)
+        self._started: list[Future] = []
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        errors = [error for action in self._started if (error := action.exception())]
+        self._pool.shutdown()
+        if errors and not error_type:
+            raise errors[0]
+
+    def start(self, action: Callable[[], Any]) -> Future:
+        started = self._pool.submit(inheritable_thread_target(self._spark)(action))
+        self._started.append(started)
+        return started
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    with Background(spark) as background:
+        started = [background.start(action) for action in actions]
+    return [action.result() for action in started]
 
 
 def task_count(spark: SparkSession) -> int:

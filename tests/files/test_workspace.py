@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from demarc.workspace import checkpoint, shared_folder
+from demarc.folders import Folder
+from demarc.workspace import Scratch, checkpoint, shared_folder
 
 
 def session(master, setting):
@@ -31,3 +32,14 @@ def test_a_cluster_uses_its_setting_and_follows_a_change_of_it():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", None))
+
+
+def test_scratch_tables_go_when_superseded_or_at_the_end_unless_kept(spark):
+    folder = Folder(spark, shared_folder(spark))
+    before = len(folder.glob("scratch-*"))
+    with Scratch() as scratch:
+        first, _ = scratch.table(spark.range(3)), scratch.table(spark.range(1))
+        second = scratch.replacing(first)(first.where("id > 0"))
+        assert len(folder.glob("scratch-*")) == before + 2
+        scratch.keep(second)
+    assert len(folder.glob("scratch-*")) == before + 1 and second.count() == 2
