@@ -7,6 +7,7 @@ nearest target (Roussopoulos, Kelley and Vincent, "Nearest Neighbor Queries", 19
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from demarc.workspace import measured, task_count
 
 FAN_OUT = 32
 _STEPS = 16
+# Boxes more than this many interquartile ranges beyond the quartiles are outliers.
+_LEEWAY = 256
 _QUERY_BOX = [f"query_{name}" for name in BOX]
 
 # The squared least and greatest distance between a query's box and another box.
@@ -31,17 +34,14 @@ _FAR = """pow(greatest(x_max - query_x_min, query_x_max - x_min), 2)
 
 def with_places(rows: DataFrame, identity: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``, the rank from 0 by key and along a Z-order curve, to rows with a box and a unique ``identity``."""
-    west, south, extent = rows.selectExpr(
-        "coalesce(min(x_min), 0D)",
-        "coalesce(min(y_min), 0D)",
-        "greatest(max(x_min) - min(x_min), max(y_min) - min(y_min), 1e-300)",
-    ).first()
+    origin, extent = _bulk(rows)
 
-    def spread_bits(coordinate: str, origin: float) -> str:
+    def spread_bits(axis: str) -> str:
         """Reading binary digits in base 4 moves them to every other bit."""
-        return f"bigint(conv(bin(bigint(({coordinate} - {origin!r}D) / {extent!r}D * {2**31 - 1})), 4, 10))"
+        share = f"least(greatest(({axis}_min - {origin[axis]!r}D) / {extent!r}D, 0D), 1D)"
+        return f"bigint(conv(bin(bigint({share} * {2**31 - 1})), 4, 10))"
 
-    on_curve = rows.selectExpr("*", f"2 * {spread_bits('x_min', west)} + {spread_bits('y_min', south)} AS _curve")
+    on_curve = rows.selectExpr("*", f"2 * {spread_bits('x')} + {spread_bits('y')} AS _curve")
     return with_total_before(on_curve, [*by, "_curve", "x_min", "y_min", *identity], F.lit(1), "place").drop("_curve")
 
 
@@ -116,6 +116,16 @@ class BoxTree:
         return pairs.selectExpr("*", f"{_NEAR} AS near", f"{_FAR} AS far").where("near <= reach")
 
 
+def _bulk(rows: DataFrame) -> tuple[dict[str, float], float]:
+    """The corner and side of a square around the boxes, without outliers that would squeeze all others into a dot."""
+    summary = rows.selectExpr(*(f"percentile_approx({axis}_min, array(0, 0.25, 0.75, 1))" for axis in "xy")).first()
+    quartiles = dict(zip("xy", (values or [0.0] * 4 for values in summary)))
+    leeway = _LEEWAY * max(upper - lower for _, lower, upper, _ in quartiles.values()) or math.inf
+    origin = {axis: max(least, lower - leeway) for axis, (least, lower, _, _) in quartiles.items()}
+    sides = (min(most, upper + leeway) - origin[axis] for axis, (_, _, upper, most) in quartiles.items())
+    return origin, min(max(*sides, 1e-300), 1e300)
+
+
 def _shorten_reach(pairs: DataFrame, identity: Sequence[str], sufficient_reach: str) -> DataFrame:
     reach = f"least(reach, min({sufficient_reach}) OVER (PARTITION BY {', '.join(identity)}))"
     return pairs.selectExpr("* EXCEPT (reach)", f"{reach} AS reach").where("near <= reach")

@@ -19,7 +19,7 @@ from demarc.operators.box_tree import BoxTree
 from demarc.operators.dissolve import assemble
 from demarc.operators.joins import lookup, stack
 from demarc.operators.overlay import SQUARE, clipped_rings, covered, in_both, overlay
-from demarc.operators.tiling import TILE, WEIGHTLESS, TileLoad, tile
+from demarc.operators.tiling import TILE, WEIGHTLESS, TileLoad, tile_over
 from demarc.operators.unfolding import polygon_rows
 from demarc.workspace import checkpoint, concurrently, task_count
 
@@ -30,8 +30,9 @@ _NODES_PER_LOT = 4096
 def territories(sites: DataFrame, label: str, land: DataFrame, load: TileLoad = SITES_PER_TILE) -> DataFrame:
     """Per ``label`` and tile, measures and ``geometry`` of the land that is nearest to one of the label's sites.
 
-    ``sites`` are stored, distinct positions ``x``, ``y`` with a non-null label, and ``land`` has a ``geometry``. Each
-    tile is divided among its own sites and those that reach into it, and the shares are cut to the tile's land.
+    ``sites`` are stored, distinct positions ``x``, ``y`` with a non-null label, and ``land`` has a ``geometry``. Only
+    the land is tiled. Each tile is divided among its own sites and those that reach into it from however far away,
+    and the shares are cut to the tile's land.
     """
     spark = sites.sparkSession
     sites = sites.select(F.col(label).alias("label"), "x", "y", *box_around())
@@ -39,7 +40,7 @@ def territories(sites: DataFrame, label: str, land: DataFrame, load: TileLoad =
     tree, tiled = concurrently(
         spark,
         lambda: BoxTree(sites, []),
-        lambda: checkpoint(tile(stack(sites.selectExpr("*", "1D AS load"), polygons), [], load).rows),
+        lambda: checkpoint(tile_over(polygons, sites.selectExpr("*", "1D AS load"), load)),
     )
     dealt_land = tiled.where("label IS NULL").withColumn("load", F.col("n_vertices"))
     shares, shores = concurrently(spark, lambda: _shares(tiled, tree), lambda: clipped_rings(dealt_land, []))

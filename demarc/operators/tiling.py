@@ -5,16 +5,19 @@ Tile sides are powers of two, so tile borders are exact numbers and small tiles
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarc.operators.joins import lookup, measured_lookup
+from demarc.functions.shapes import enclosing_box
+from demarc.operators.joins import lookup, measured_lookup, stack
+from demarc.workspace import checkpoint
 
 TILE = ("tile_size", "tile_x", "tile_y")
-_SMALLEST_TILE = 2.0**-20
+SMALLEST_TILE = 2.0**-20
 
 # The load of a row that takes part only so that there are tiles wherever its box lies.
 WEIGHTLESS = 1e-12
@@ -60,6 +63,21 @@ def tile(rows: DataFrame, by: Sequence[str], load: TileLoad) -> Tiling:
     return tiling if (total or 0) <= load.limit else refine(tiling, by, load)
 
 
+def tile_over(ground: DataFrame, points: DataFrame, load: TileLoad) -> DataFrame:
+    """Like ``tile`` for ``WEIGHTLESS`` ground and points together, but only the tiles that the ground touches.
+
+    Points that lie far from the ground have no say in the size of the tiles.
+    """
+    west, south, east, north = (side or 0.0 for side in ground.select(*enclosing_box()).first())
+    largest = 2.0 ** math.ceil(math.log2(max(east - west, north - south, SMALLEST_TILE)))
+    # Every tile that the ground touches lies within its box plus the side of the largest tile.
+    is_near = F.col("x_min").between(west - largest, east + largest)
+    near = stack(points.where(is_near & F.col("y_min").between(south - largest, north + largest)), ground)
+    size = near.selectExpr(f"least({_fitting_size(f'{largest!r}D', load.target)}, {largest!r}D)").first()[0]
+    tiled = checkpoint(refine(Tiling(on_grid(near, size), size, largest), [], load).rows)
+    return lookup(tiled, tiled.where(F.col("load") == WEIGHTLESS).select(*TILE).distinct(), TILE, "left_semi")
+
+
 def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     """Divide overloaded tiles until none is left, or until they are no larger than the boxes in them."""
     rows, smallest = tiling.rows, tiling.smallest
@@ -81,17 +99,18 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
         if not found["n_divisible"]:
             return Tiling(rows, smallest, tiling.extent, has_piles=found["n_overloaded"] > 0)
         smallest = min(smallest, found["smallest"])
-        rows = _divide(lookup(rows, crowded, [*by, *TILE]))
+        rows = divide(lookup(rows, crowded, [*by, *TILE]))
 
 
 def _fitting_size(extent: str, target: int) -> str:
     """SQL aggregate for a tile side that gives the target load, but does not cut most boxes into many tiles."""
     by_load = f"{extent} / sqrt(sum(load) / {target})"
     typical_box = "sum(load * greatest(x_max - x_min, y_max - y_min)) / sum(load)"
-    return f"pow(2, floor(log2(greatest({by_load}, 2 * {typical_box}, {_SMALLEST_TILE}))))"
+    return f"pow(2, floor(log2(greatest({by_load}, 2 * {typical_box}, {SMALLEST_TILE}))))"
 
 
-def _divide(rows: DataFrame) -> DataFrame:
+def divide(rows: DataFrame) -> DataFrame:
+    """Deal each row that has a ``finer_size`` to the parts of its tile that its box touches."""
     rows = rows.withColumn("finer_size", F.coalesce("finer_size", "tile_size"))
     parts = "bigint(tile_size / finer_size)"
     for axis in "xy":
