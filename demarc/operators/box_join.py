@@ -2,7 +2,8 @@
 
 Boxes of very different sizes get grids of their own, so that small boxes do not pile up in a cell and large ones do
 not fall into too many. A box *lives* on the grid that suits its size and *visits* the coarser ones. A pair is
-reported by the one cell that holds the lower left corner of the boxes' common part, so no duplicates arise.
+reported by the one cell that holds the lower left corner of the boxes' common part, so no duplicates arise. Where
+many boxes live in one cell, they are dealt into lots, each of which meets all visitors in a task of its own.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, box_around
-from demarc.operators.joins import stack
+from demarc.operators.joins import lookup, measured_lookup, stack
+from demarc.workspace import task_count
 
 OTHER = "other_"
+BOXES_PER_LOT = 1024
 _SIDE = "greatest(x_max - x_min, y_max - y_min)"
-_ENTRY = ("_home", "_grid", "_room", "_cell")
+_ENTRY = ("_home", "_grid", "_room", "_cell", "_lot")
 # A box moves to a finer grid if it is this many times smaller than a cell, and spans at most this many cells.
 _FINER = 16
 _WIDEST = 64
@@ -93,11 +96,12 @@ class _Grids:
     def match(self, left: DataFrame, right: DataFrame, *conditions: str) -> DataFrame:
         starts = {axis: f"greatest({axis}_min, {OTHER}{axis}_min)" for axis in "xy"}
         tests = [
-            f"_cell = {OTHER}_cell",
+            f"_lot = {OTHER}_lot",
             *(f"{start} <= least({axis}_max, {OTHER}{axis}_max)" for axis, start in starts.items()),
             *conditions,
             f"_cell = {self._cell(*(f'floor({start} / {self._size})' for start in starts.values()))}",
         ]
+        left, right = _in_lots(left, right)
         # Spark cannot estimate how far the rows have been multiplied, so it must not pick a side to broadcast.
         others = right.toDF(*(OTHER + name for name in right.columns)).hint("merge")
         pairs = left.join(others, F.expr(" AND ".join(tests)))
@@ -107,3 +111,19 @@ class _Grids:
     def _cell(self, column: str, row: str) -> str:
         """One number for a cell, which Spark sorts and compares far faster than a compound key."""
         return f"xxhash64({', '.join(['_grid', '_room', column, row, *(f'isnull({key}), {key}' for key in self._on)])})"
+
+
+def _in_lots(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """Add the ``_lot`` to join on. A right row is in one lot of its cell, and a left row in all of them."""
+    counted = right.groupBy("_cell").agg(F.expr(f"ceil(count(*) / {BOXES_PER_LOT}) AS _lots"))
+    dense, found = measured_lookup(counted.where("_lots > 1"), n_cells="count(*)")
+    if not found["n_cells"]:
+        return [rows.withColumn("_lot", F.col("_cell")) for rows in (left, right)]
+    return [
+        lookup(rows, dense, "_cell")
+        .fillna({"_lots": 1})
+        .selectExpr("* EXCEPT (_lots)", f"{salt} AS _lot")
+        .withColumn("_lot", F.xxhash64("_cell", "_lot"))
+        .repartition(task_count(rows.sparkSession), "_lot")
+        for rows, salt in ((left, "explode(sequence(0, _lots - 1))"), (right, "pmod(xxhash64(*), _lots)"))
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
-from demarc.operators.box_join import OTHER, box_join
+from demarc.operators.box_tree import BoxTree
 from demarc.operators.containment import covering
 from demarc.operators.joins import lookup, stack
 from demarc.operators.ordering import with_total_before
@@ -55,13 +55,18 @@ def snap_strays(addresses: DataFrame, features: DataFrame, radius: float = SNAP_
     polygons = feature_polygons(features).drop("n_copies", "municipality")
     spots = checkpoint(positions(addresses))
     covered = covering(spots, polygons.drop("municipality_code"), "feature_id").select("x", "y")
-    strays = checkpoint(lookup(spots, covered, ["x", "y"], "left_anti"))
-
     rings = polygons.selectExpr("struct(feature_id, municipality_code) AS feature", "explode(polygon) AS ring")
-    surroundings = strays.select("*", *shapes.box_around(margin=radius + TIE_DISTANCE))
-    nearby = box_join(surroundings, edge_runs(rings, ["feature"]))
+    runs = edge_runs(rings, ["feature"]).withColumn("run_id", F.monotonically_increasing_id())
+    strays, tree = concurrently(
+        addresses.sparkSession,
+        lambda: checkpoint(lookup(spots, covered, ["x", "y"], "left_anti")),
+        lambda: BoxTree(checkpoint(runs), ["run_id"]),
+    )
+
+    # The margin keeps the runs that only tie with the nearest one among the candidates.
+    queries = strays.select("*", *shapes.box_around(margin=2 * TIE_DISTANCE), F.lit(float(radius) ** 2).alias("reach"))
     distances = checkpoint(
-        edges_of(nearby.selectExpr("x", "y", f"{OTHER}feature AS feature", f"{OTHER}path AS path"))
+        edges_of(tree.candidates(queries, ["x", "y"]).select("x", "y", "feature", "path"))
         .groupBy("x", "y", "feature.feature_id", "feature.municipality_code")
         .agg(F.min(shapes.distance_to_edge("x", "y")).alias("its_distance"))
     )
