@@ -66,6 +66,12 @@ def outline_pieces(pieces: Pieces, inside: Rule) -> tuple[np.ndarray, np.ndarray
     return chosen, change[chosen] > 0
 
 
+def nodes_in_tile(pieces: Pieces, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each node lies in its group's tile, from ``low`` up to but excluding ``high``."""
+    before, beyond = pieces.points - low[pieces.group], pieces.points - high[pieces.group]
+    return (before.real >= 0) & (before.imag >= 0) & (beyond.real < 0) & (beyond.imag < 0)
+
+
 def trace(edges: Edges, inside: Rule, low: np.ndarray, high: np.ndarray) -> tuple[Rings, Strands]:
     """The outline of each group's region within the group's tile, from ``low`` up to but excluding ``high``."""
     pieces = split(edges)
@@ -75,10 +81,8 @@ def trace(edges: Edges, inside: Rule, low: np.ndarray, high: np.ndarray) -> tupl
     source, target = _directed(edges.points[edges.a[edge]], edges.points[edges.b[edge]], forward)
     successor = _sharpest_left_turns(tail, head, target - source)
 
-    before, beyond = pieces.points - low[pieces.group], pieces.points - high[pieces.group]
-    in_tile = (before.real >= 0) & (before.imag >= 0) & (beyond.real < 0) & (beyond.imag < 0)
     # Each piece that arrives in the tile stands for the vertex it arrives at.
-    arrives = in_tile[head]
+    arrives = nodes_in_tile(pieces, low, high)[head]
     arrivals = np.flatnonzero(arrives)
     departures = successor[arrivals]
     order, offsets, closed = sequences(np.where(arrives[departures], np.cumsum(arrives)[departures] - 1, -1))

@@ -7,16 +7,22 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from demarc.kernels.edges import SECOND_LAYER, merge_equal, read_polygons, ring_edges, trim
-from demarc.kernels.ragged import to_points
+from demarc.functions.shapes import BOX
+from demarc.kernels.edges import SECOND_LAYER, merge_equal, read_polygons, ring_edges, trim, trim_to_windows
+from demarc.kernels.exact import side
+from demarc.kernels.ragged import Paths, owners, read_paths, to_points, unnest
 from demarc.kernels.relations import contact
 from demarc.operators.batches import BATCH_LOAD, map_batches
 from demarc.operators.box_join import OTHER, box_pairs
+from demarc.operators.joins import lookup
 from demarc.operators.overlay import in_both
-from demarc.operators.unfolding import edges_of
+from demarc.workspace import checkpoint, task_count
 
 _HEADINGS = 1024
+_FINDINGS = "adjoin boolean, clash boolean, common_area double"
+_WEST_TO_EAST = ("x_min AS x0", "if(falls, y_max, y_min) AS y0", "x_max AS x1", "if(falls, y_min, y_max) AS y1")
 _COMMON_BOX = (
     "greatest(x_min, other_x_min) AS x_min",
     "greatest(y_min, other_y_min) AS y_min",
@@ -34,71 +40,98 @@ def contacts(polygons: DataFrame, identity: str, keep: Sequence[str] = (), where
     - ``clash``: they overlap, or their common border does not match vertex for vertex
     - ``common_area``
 
-    ``where`` is a SQL condition on the columns of both that spares uninteresting pairs the exact test.
+    ``where`` is a SQL condition on the columns of both that spares uninteresting pairs the exact test. It must
+    not depend on their order.
+
+    Pairs are found by their boxes alone. The polygon with more vertices then hosts the other: it is sent once for a
+    whole lot of guests, and lots weigh at least as much as their host. So a long border costs its own vertices once,
+    not once per neighbour.
     """
-    kept = [prefix + name for prefix in ("", OTHER) for name in (identity, *keep)]
-    pairs = box_pairs(polygons, identity).where(where)
-    pairs = pairs.selectExpr(*kept, *_COMMON_BOX, "polygon", "other_polygon", "load + other_load AS load")
-    return map_batches(pairs, _contacts, kept, "adjoin boolean, clash boolean, common_area double", 4 * BATCH_LOAD)
+    kept = [identity, *keep]
+    is_host = f"(load, polygon_id) > ({OTHER}load, {OTHER}polygon_id)"
+    pairs = checkpoint(
+        box_pairs(polygons.drop("polygon"), identity)
+        .where(where)
+        .selectExpr(
+            f"if({is_host}, polygon_id, {OTHER}polygon_id) AS host",
+            f"if({is_host}, {OTHER}polygon_id, polygon_id) AS polygon_id",
+            f"least(load, {OTHER}load) / greatest(load, {OTHER}load, {BATCH_LOAD}) AS share_of_lot",
+            f"struct({', '.join(_COMMON_BOX)}) AS window",
+        )
+    )
+    lots = pairs.groupBy("host").agg(F.expr("ceil(sum(share_of_lot)) AS n_lots")).where("n_lots > 1")
+    described = polygons.selectExpr("polygon_id", f"struct({', '.join(kept)}) AS kept", "polygon", "load")
+    guests = (
+        lookup(lookup(pairs, lots, "host"), described, "polygon_id", "inner")
+        .groupBy("host", F.expr("pmod(xxhash64(polygon_id), n_lots) AS lot"))
+        .agg(F.expr("collect_list(struct(kept, window, polygon)) AS guests"), F.expr("sum(load) AS their_load"))
+    )
+    parties = lookup(guests, described.withColumnRenamed("polygon_id", "host"), "host", "inner")
+    parties = parties.withColumn("load", F.expr("load + their_load"))
+    parties = parties.repartition(task_count(polygons.sparkSession), "host", "lot")
+    kept_type = described.schema["kept"].dataType.simpleString()
+    found = map_batches(parties, _contacts, [], f"own {kept_type}, other {kept_type}, {_FINDINGS}", 2 * BATCH_LOAD)
+    return found.selectExpr("own.*", *(f"other.{name} AS {OTHER}{name}" for name in kept), "* EXCEPT (own, other)")
 
 
-def shared_stretches(rings: DataFrame, key: str) -> DataFrame:
-    """The stretches along which the outlines of two keys coincide, whether or not their vertices match.
+def shared_stretches(outlines: DataFrame, key: str) -> DataFrame:
+    """The stretches along which the outlines of two keys coincide exactly, whether or not their vertices match.
 
-    ``rings`` are stored ``union_rings``. Columns are ``first_key`` and ``second_key`` in ascending order, the
+    ``outlines`` are stored ``union_stretches``. Columns are ``first_key`` and ``second_key`` in ascending order, the
     stretch ``x0``, ``y0``, ``x1``, ``y1``, its ``length``, and ``opposite``: the regions lie on either side of it.
+
+    Corners that a union computes are off their true place by the last digit, so it is the input edges under two
+    stretches that decide whether they lie on one line.
     """
-    pairs = box_pairs(_edges_by_heading(rings, key), "owner", ["heading"], coarser=16)
-    pairs = pairs.where("NOT (is_spare AND other_is_spare)").selectExpr("*", *_ends(), *_ends(OTHER))
-
-    # Corners computed by a union are off their true place by the last digit; that much is not a gap.
-    spans = "(x1 - x0) + abs(y1 - y0) + (other_x1 - other_x0) + abs(other_y1 - other_y0)"
-    error = f"1e-15 * (abs(x0) + abs(y0)) * ({spans})"
-    in_line = (f"abs((x1 - x0) * (other_y{end} - y0) - (y1 - y0) * (other_x{end} - x0)) <= {error}" for end in "01")
-    common = pairs.where(" AND ".join(in_line)).selectExpr(
+    pairs = box_pairs(_by_heading(outlines, key), "owner", ["heading"], coarser=16)
+    common = pairs.where("NOT (is_spare AND other_is_spare)").selectExpr(
         "least(owner, other_owner) AS first_key",
         "greatest(owner, other_owner) AS second_key",
         *_COMMON_BOX,
         "falls",
         "is_forward <> other_is_forward AS opposite",
+        "concat(edge, other_edge) AS edges",
     )
     length = "sqrt(pow(x_max - x_min, 2) + pow(y_max - y_min, 2)) AS length"
-    return common.selectExpr("first_key", "second_key", *_ends(), length, "opposite").where("length > 0")
+    common = common.selectExpr("first_key", "second_key", *_WEST_TO_EAST, length, "opposite", "edges", "4 AS load")
+    settled = map_batches(common.where("length > 0"), _in_line, common.columns[:-2], "in_line boolean")
+    return settled.where("in_line").drop("in_line")
 
 
-def _edges_by_heading(rings: DataFrame, key: str) -> DataFrame:
-    """Each edge as a diagonal of its box, with its ``heading``, since only edges of one heading can coincide.
+def _by_heading(outlines: DataFrame, key: str) -> DataFrame:
+    """Each stretch as a diagonal of its box, with its ``heading``, since only those of one heading can coincide.
 
-    An edge on the verge between two headings gets a spare row for the second.
+    A stretch on the verge between two headings gets a spare row for the second.
     """
-    edges = edges_of(rings.selectExpr(f"{key} AS owner", "ring"), "ring").selectExpr(
-        "owner",
-        "least(x0, x1) AS x_min",
-        "least(y0, y1) AS y_min",
-        "greatest(x0, x1) AS x_max",
-        "greatest(y0, y1) AS y_max",
-        "(x1 - x0) * (y1 - y0) < 0 AS falls",
-        "x0 < x1 OR (x0 = x1 AND y0 < y1) AS is_forward",
-        f"atan2(y1 - y0, x1 - x0) * {_HEADINGS} / pi() + 0.5 AS bearing",
+    edges = outlines.selectExpr(
+        f"{key} AS owner",
+        *(f"array_{name[2:]}(stretch.{name[0]}) AS {name}" for name in BOX),
+        "edge",
+        "edge[1].y < edge[0].y AS falls",
+        "is_forward",
+        f"atan2(edge[1].y - edge[0].y, edge[1].x - edge[0].x) * {_HEADINGS} / pi() + 0.5 AS bearing",
     )
     stepped = edges.selectExpr("*", "posexplode(sequence(floor(bearing - 0.001), floor(bearing + 0.001))) AS (n, step)")
     return stepped.selectExpr("* EXCEPT (bearing, n, step)", "n > 0 AS is_spare", f"pmod(step, {_HEADINGS}) AS heading")
 
 
-def _ends(side: str = "") -> tuple[str, ...]:
-    """The ends of a diagonal from west to east."""
-    return (
-        f"{side}x_min AS {side}x0",
-        f"if({side}falls, {side}y_max, {side}y_min) AS {side}y0",
-        f"{side}x_max AS {side}x1",
-        f"if({side}falls, {side}y_min, {side}y_max) AS {side}y1",
-    )
+def _in_line(batch: pa.RecordBatch) -> Iterator[tuple]:
+    a, b, c, d = read_paths(batch["edges"]).points.reshape(-1, 4).T
+    yield np.arange(len(batch)), (side(a, b, c) == 0) & (side(a, b, d) == 0)
 
 
 def _contacts(batch: pa.RecordBatch) -> Iterator[tuple]:
-    rings, polygon, turn = read_polygons(pa.concat_arrays([batch["polygon"], batch["other_polygon"]]))
-    is_second, pair = np.divmod(polygon, len(batch))
-    low, high = to_points(batch["x_min"], batch["y_min"]), to_points(batch["x_max"], batch["y_max"])
-    edges = ring_edges(trim(rings, low[pair], high[pair]), pair, turn * np.where(is_second, SECOND_LAYER, 1))
+    guests, offsets = unnest(batch["guests"])
+    host, (x_min, y_min, x_max, y_max) = owners(offsets), guests.field("window").flatten()
+    low, high = to_points(x_min, y_min), to_points(x_max, y_max)
+
+    ours, polygon, our_turn = read_polygons(batch["polygon"])
+    ours, our_pair, ring = trim_to_windows(ours, polygon, host, low, high)
+    theirs, their_pair, their_turn = read_polygons(guests.field("polygon"))
+    theirs = trim(theirs, low[their_pair], high[their_pair])
+
+    rings = Paths(np.append(ours.points, theirs.points), np.append(ours.offsets, theirs.offsets[1:] + len(ours.points)))
+    edges = ring_edges(rings, np.append(our_pair, their_pair), np.append(our_turn[ring], their_turn * SECOND_LAYER))
     touch, *findings = contact(merge_equal(edges), in_both, low)
-    yield np.flatnonzero(touch), *(values[touch] for values in findings)
+    both = batch["kept"].take(host[touch]), guests.field("kept").filter(touch)
+    yield host[touch], *both, *(values[touch] for values in findings)

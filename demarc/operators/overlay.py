@@ -1,7 +1,7 @@
 """Exact union, intersection and difference of polygons per key, spread over the cluster by tile.
 
 1. Polygons are shuffled by key and tile, so a key with a third of all rows becomes many small groups. Copies of a
-   polygon collapse before the shuffle.
+   polygon collapse before the shuffle, and piles of near copies are thinned out to the polygons that matter.
 2. Each group traces the part of the result's outline that lies in its tile. Borders inside the region end here.
 3. Outlines that cross tile borders are joined in ever larger blocks of tiles. A ring leaves as soon as it closes.
 
@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.kernels import outlines
-from demarc.kernels.edges import SECOND_LAYER, layer_covers, merge_equal, read_polygons, ring_edges, trim
+from demarc.kernels.edges import SECOND_LAYER, Edges, layer_covers, merge_equal, read_polygons, ring_edges, split, trim
 from demarc.kernels.outlines import Rings, Rule, Strands
-from demarc.kernels.ragged import Paths, owners, read_paths, to_points, unnest, write_paths
+from demarc.kernels.ragged import Paths, offsets_of, owners, read_paths, to_points, unnest, write_paths
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import stack
-from demarc.operators.tiling import TILE, TileLoad, tile
+from demarc.operators.graphs import connected_components
+from demarc.operators.joins import lookup, stack
+from demarc.operators.piles import thin_piles
+from demarc.operators.tiling import TILE, TileLoad, Tiling, tile
 from demarc.operators.unfolding import polygon_rows
-from demarc.workspace import cached, checkpoint
+from demarc.workspace import cached, checkpoint, measured
 
 VERTICES_PER_TILE = TileLoad(target=1 << 16, limit=1 << 20)
 BLOCK_SIDE = 16
@@ -79,10 +81,38 @@ def union_rings_at_levels(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -
     with cached(polygon_rows(rows, ["regions"])) as polygons:
         tiling = tile(polygons, [], load)
         dealt = tiling.rows if tiling.has_piles else _shuffled_to_tiles(tiling.rows)
-        traced = checkpoint(trace_tiles(dealt.selectExpr("*", "inline(regions)"), by, covered))
+        tiling = thin_piles(tiling._replace(rows=dealt.selectExpr("* EXCEPT (regions)", "inline(regions)")), by, load)
+        traced = checkpoint(trace_tiles(tiling.rows, by, covered))
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
+def union_stretches(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
+    """The outline of ``union_rings`` as one row per straight ``stretch``, with the input ``edge`` that it lies on.
+
+    Both are two vertices in ascending order, and ``is_forward`` says that the region lies on their left.
+    """
+    returns = f"edge {shapes.PATH_TYPE}, is_forward boolean, stretch {shapes.PATH_TYPE}"
+    with cached(polygon_rows(rows, by)) as polygons:
+        tiled = thin_piles(tile(polygons, by, load), by, load).rows
+        found = checkpoint(map_batches(_tile_groups(tiled, by), _stretches, by, returns))
+    # Of a stretch that leaves its tile, two tiles each know one end. Along the edge, such ends come in pairs.
+    along = "struct(stretch[0].x, stretch[0].y * signum(edge[1].y - edge[0].y), stretch[0] AS vertex)"
+    rejoined = (
+        found.where("size(stretch) = 1")
+        .groupBy(*by, "edge", "is_forward")
+        .agg(F.expr(f"sort_array(collect_list({along})).vertex AS ends"))
+        .selectExpr("*", "explode(sequence(1, size(ends), 2)) AS first")
+        .selectExpr(*by, "edge", "is_forward", "slice(ends, first, 2) AS stretch")
+    )
+    return found.where("size(stretch) = 2").union(rejoined)
+
+
+def gap_rings(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
+    """The rings of the bounded pieces of the plane that no ``geometry`` covers, and some holes that lie in none."""
+    traced, tiling = _traced(polygon_rows(rows, []), [], uncovered, load)
+    return join_outlines(_without_outer_shores(traced, load), [], tiling.smallest, tiling.extent)
+
+
 def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rings of each key's union within each tile, for ``polygon_rows`` that have been dealt to tiles.
 
@@ -103,20 +133,14 @@ def overlay(
     Columns are ``by``, ``ring``, ``area`` (negative for a hole) and ``perimeter``. With ``all_nodes`` the rings get
     a vertex wherever any input edge meets them, even an edge of weight 0 or one that the result does not use.
     """
-    with cached(polygons.select(*by, "polygon", "weight", "load", *shapes.BOX)) as held:
-        tiling = tile(held, by, load)
-        traced = checkpoint(trace_tiles(tiling.rows, by, rule, all_nodes))
+    traced, tiling = _traced(polygons, by, rule, load, all_nodes)
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
 def trace_tiles(tiled: DataFrame, by: Sequence[str], rule: Rule, all_nodes: bool = False) -> DataFrame:
     """Each tile's part of the outline: finished rings, and strands whose ``loose_ends`` lead to other tiles."""
-    groups = (
-        tiled.groupBy(*by, *TILE)
-        .agg(F.expr("collect_set(struct(weight, load, polygon)) AS members"))
-        .withColumn("load", F.expr("aggregate(members.load, 0L, (total, n) -> total + n)"))
-    )
-    return map_batches(groups, partial(_trace, rule=rule, all_nodes=all_nodes), [*by, *TILE], _OUTLINE)
+    trace = partial(_trace, rule=rule, all_nodes=all_nodes)
+    return map_batches(_tile_groups(tiled, by), trace, [*by, *TILE], _OUTLINE)
 
 
 def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, extent: float) -> DataFrame:
@@ -141,6 +165,60 @@ def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, ex
     return stack(*(rings.select(*by, *RING) for rings in finished))
 
 
+def _traced(
+    polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad, all_nodes: bool = False
+) -> tuple[DataFrame, Tiling]:
+    with cached(polygons.select(*by, "polygon", "weight", "load", *shapes.BOX)) as held:
+        tiling = tile(held, by, load)
+        # Under the even-odd rule, or where all nodes are wanted, even a polygon that others cover matters.
+        if rule is not covered_oddly and not all_nodes:
+            tiling = thin_piles(tiling, by, load)
+        return checkpoint(trace_tiles(tiling.rows, by, rule, all_nodes)), tiling
+
+
+def _tile_groups(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        tiled.groupBy(*by, *TILE)
+        .agg(F.expr("collect_set(struct(weight, load, polygon)) AS members"))
+        .withColumn("load", F.expr("aggregate(members.load, 0L, (total, n) -> total + n)"))
+    )
+
+
+def _without_outer_shores(traced: DataFrame, load: TileLoad) -> DataFrame:
+    """Drop the strands of shores that are too large to be islands in any gap, without bringing them together.
+
+    Strands are linked by their ends alone, and each adds its share to the signed area of its cycle.
+    """
+    rings, strands = traced.where("loose_ends IS NULL"), traced.where("loose_ends IS NOT NULL")
+    strands, found = measured(
+        strands.withColumn("node", F.monotonically_increasing_id()),
+        n_vertices="coalesce(sum(size(ring)), 0)",
+        y="first(ring[0].y)",
+    )
+    if found["n_vertices"] <= load.limit:
+        return traced
+
+    def swept(a: str, b: str) -> str:
+        return f"({a}.x - {b}.x) * ({a}.y + {b}.y - 2 * {found['y']!r}D) / 2"
+
+    both_ends = "stack(2, slice(loose_ends, 1, 2), ring[0], false, slice(loose_ends, 3, 2), element_at(ring, -1), true)"
+    along_edge = ", ".join(f"end.{axis} * signum(edge[1].{axis} - edge[0].{axis})" for axis in "xy")
+    own_area = f"transform(ring, (head, i) -> {swept('ring[greatest(i - 1, 0)]', 'head')})"
+    links = checkpoint(
+        strands.withColumn("area", F.expr(f"aggregate({own_area}, 0D, (total, part) -> total + part)"))
+        .selectExpr("node", "area", f"{both_ends} AS (edge, end, leaves)")
+        .withColumn("next", F.expr(f"lead((node, end)) OVER (PARTITION BY edge ORDER BY {along_edge}, leaves)"))
+        .where("leaves")
+        .selectExpr("node", "next.node AS next", f"area + {swept('end', 'next.end')} AS area")
+    )
+    labelled = lookup(links, connected_components(links.selectExpr("node AS a", "next AS b")), "node", "inner")
+    cycles = checkpoint(labelled.groupBy("component").agg(F.sum("area").alias("area")))
+    largest_gap = stack(cycles, rings).selectExpr("greatest(max(area), 0D)").first()[0]
+    # The factor and the square metre more than cover the rounding in these sums.
+    outer = lookup(labelled, cycles.where(F.col("area") < -2 * largest_gap - 1), "component", "left_semi")
+    return rings.union(lookup(strands, outer, "node", "left_anti").drop("node"))
+
+
 def _shuffled_to_tiles(tiled: DataFrame) -> DataFrame:
     """A later grouping reuses this shuffle, but only as long as its keys include no floating-point number."""
     members = F.expr("collect_set(struct(tile_size, regions, weight, load, polygon)) AS members")
@@ -154,7 +232,8 @@ def _join_strands(strands: DataFrame, keys: Sequence[str], last: bool) -> DataFr
     return map_batches(groups, partial(_join, last=last), keys, _OUTLINE)
 
 
-def _trace(batch: pa.RecordBatch, rule: Rule, all_nodes: bool) -> Iterator[tuple]:
+def _tile_edges(batch: pa.RecordBatch, all_nodes: bool = False) -> tuple[Edges, np.ndarray, np.ndarray]:
+    """The edges of each group's polygons, and the corners of its tile."""
     members, offsets = unnest(batch["members"])
     rings, polygon, turn = read_polygons(members.field("polygon"))
     group = owners(offsets)[polygon]
@@ -163,9 +242,28 @@ def _trace(batch: pa.RecordBatch, rule: Rule, all_nodes: bool) -> Iterator[tuple
     high = low + (1 + 1j) * size
     weight = turn * members.field("weight").to_numpy()[polygon]
     edges = merge_equal(ring_edges(trim(rings, low[group], high[group]), group, weight), keep_cancelled=all_nodes)
+    return edges, low, high
+
+
+def _trace(batch: pa.RecordBatch, rule: Rule, all_nodes: bool) -> Iterator[tuple]:
+    edges, low, high = _tile_edges(batch, all_nodes)
     return _outline_rows(*outlines.trace(edges, rule, low, high))
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The pieces of each group's outline, with those of their two ends that lie in its tile."""
+    edges, low, high = _tile_edges(batch)
+    pieces = split(edges)
+    chosen, forward = outlines.outline_pieces(pieces, covered)
+    ends = np.column_stack([pieces.a[chosen], pieces.b[chosen]])
+    in_tile = outlines.nodes_in_tile(pieces, low, high)[ends]
+    known = in_tile.any(axis=1)
+    edge = pieces.edge[chosen[known]]
+    sources = Paths(edges.points[np.column_stack([edges.a[edge], edges.b[edge]]).ravel()], 2 * np.arange(len(edge) + 1))
+    stretches = Paths(pieces.points[ends[in_tile]], offsets_of(in_tile[known].sum(axis=1)))
+    yield edges.group[edges.a[edge]], write_paths(sources), forward[known], write_paths(stretches)
+
+
 def _join(batch: pa.RecordBatch, last: bool) -> Iterator[tuple]:
     members, offsets = unnest(batch["members"])
     ends = read_paths(members.field("loose_ends")).points.reshape(-1, 4)

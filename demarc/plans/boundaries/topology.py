@@ -14,7 +14,7 @@ from demarc.operators.contacts import contacts, shared_stretches
 from demarc.operators.containment import with_pieces
 from demarc.operators.graphs import spread_labels
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.operators.overlay import union_rings
+from demarc.operators.overlay import union_rings, union_stretches
 from demarc.operators.unfolding import distinct_shapes, edge_runs, edges_of, shape_members, stored_polygons
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_state_features
 from demarc.sinks.store import Store
@@ -23,7 +23,7 @@ from demarc.workspace import checkpoint, concurrently, task_count
 
 def border_lines(features: DataFrame, key: str) -> DataFrame:
     """``shared_stretches`` between the regions that the features form per non-null ``key``."""
-    return shared_stretches(checkpoint(union_rings(features.where(f"{key} IS NOT NULL"), [key])), key)
+    return shared_stretches(checkpoint(union_stretches(features.where(f"{key} IS NOT NULL"), [key])), key)
 
 
 def detached_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,13 +5,14 @@ from random import Random
 import pytest
 
 from demarc.functions.shapes import box_around
+from demarc.operators.batches import map_batches
 from demarc.operators.box_join import box_join, box_pairs, cell_sizes
-from demarc.operators.box_tree import BoxTree
+from demarc.operators.box_tree import BoxTree, with_places
 from demarc.operators.contacts import contacts, shared_stretches
 from demarc.operators.containment import covering, with_pieces
 from demarc.operators.labels import label_points
 from demarc.operators.nearest import nearest_other_sites
-from demarc.operators.overlay import union_rings
+from demarc.operators.overlay import union_rings, union_stretches
 from demarc.operators.raster import covered_pixels
 from demarc.operators.territories import territories
 from demarc.operators.tiling import TileLoad
@@ -88,7 +89,7 @@ def test_shared_stretches_need_no_common_vertices(spark):
         ("d", box(0, 7, 1, 9)),
         ("e", cell(12, 9)),
     ]
-    stretches = shared_stretches(union_rings(shape_table(spark, pieces), ["key"]), "key")
+    stretches = shared_stretches(union_stretches(shape_table(spark, pieces), ["key"]), "key")
     totals = stretches.groupBy("first_key", "second_key", "opposite").sum("length").toDF("a", "b", "opposite", "length")
     assert_same_rows(totals, [("a", "b", True, 5.0), ("a", "c", True, 3.0), ("a", "d", False, 3.0)])
 
@@ -146,3 +147,59 @@ def test_labels_avoid_holes_and_gaps(spark, jts, options):
         region, label = jts.union(grouped(pieces)[key]), jts.points((x, y)).java
         assert region.java.contains(label) and clearance == pytest.approx(region.outline.java.distance(label))
         assert clearance >= 0.96 * jts.inscribed_circle(region.java, clearance / 500).getRadiusLine().getLength()
+
+
+def test_a_dense_cell_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("demarc.operators.box_join.BOXES_PER_LOT", 5)
+    pile = spark.createDataFrame([(n, 1.0, 1.0, 2.0, 2.0) for n in range(200)] + [(200, 9.0, 9.0, 9.5, 9.5)], BOXES)
+    pairs = rows_of(box_join(pile, pile).selectExpr("id", "other_id", "spark_partition_id() AS task"))
+    assert_same_rows([pair[:2] for pair in pairs], [*product(range(200), repeat=2), (200, 200)])
+    assert max(map(len, grouped((pair.task, pair) for pair in pairs).values())) < len(pairs) / 3
+
+
+def test_a_long_polygon_is_not_sent_once_per_neighbour(spark, monkeypatch):
+    sent = []
+
+    def recording(rows, *arguments):
+        sent.append(rows.selectExpr("sum(load)").first()[0])
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr("demarc.operators.contacts.map_batches", recording)
+    for count in (500, 1000):
+        river = [[ring(*(value for step in range(8 * count + 1) for value in (step / 8, 0)), count, -1, 0, -1)]]
+        shapes = shape_table(spark, enumerate([river, *(cell(x, 0) for x in range(count))]), "key int")
+        assert contacts(stored_polygons(shapes, ["key"]), "key").where("adjoin").count() == 2 * count - 1
+    assert sent[1] < 2.1 * sent[0] < 50 * 500
+
+
+@pytest.mark.parametrize("options", [{}, {"load": TileLoad(4, 16)}], ids=["one tile", "many tiles"])
+def test_borders_are_exact_and_survive_computed_corners(spark, options):
+    pieces = [
+        ("a", [[ring(1e6, 1e6, 1e6 + 1000, 1e6 + 1000, 1e6, 1e6 + 1000)]]),
+        ("b", [[ring(1e6 + 1e-9, 1e6, 1e6 + 1000 + 1e-9, 1e6 + 1000, 1e6 + 2000, 1e6)]]),
+        ("c", [[ring(-7, -3, 7, 3, -7, 3)]]),
+        ("c", box(0.1, -9, 1, 2)),
+        ("d", [[ring(-14, -6, 14, 6, 14, -6)]]),
+    ]
+    stretches = shared_stretches(union_stretches(shape_table(spark, pieces), ["key"], **options), "key")
+    expected = [("c", "d", width * math.hypot(7, 3) / 7) for width in (7.1, 6)]
+    assert_same_rows(stretches.select("first_key", "second_key", "length"), expected)
+
+
+def test_far_sites_change_no_territory(spark, jts):
+    sites = {position: f"s{place % 5}" for place, position in enumerate(clustered_positions(Random(9), 100))}
+    far = [(1e15, 1e15, "far"), (-3.4028235e38, -3.4028235e38, "no data"), (1e300, 0.0, "farthest")]
+    rows = [(*site, code) for site, code in sites.items()]
+    table = spark.createDataFrame(rows + far, "x double, y double, code string")
+    land = box(-700, -650, 800, 900)
+    parts = territories(table, "code", shape_table(spark, [("", land)]), TileLoad(32, 96))
+    expected = [row for row in jts.nearest_site_areas(sites, jts.shape(land)).items() if row[1]]
+    assert_same_rows(parts.groupBy("code").sum("area").toDF("code", "area"), expected)
+
+
+def test_an_outlier_does_not_flatten_the_curve(spark):
+    points = [(float(x), float(y)) for x, y in product(range(32), repeat=2)] + [(-3.4e38, -3.4e38)]
+    placed = rows_of(with_places(spark.createDataFrame(points, "x double, y double").select("*", *box_around()), []))
+    ys = [row.y for row in sorted(placed, key=lambda row: row.place) if row.x >= 0]
+    heights = [max(ys[at : at + 32]) - min(ys[at : at + 32]) for at in range(0, 1024, 32)]
+    assert sorted(heights)[16] < 12
