@@ -87,9 +87,22 @@ def load_register(files: DataFrame, kind: str) -> Loaded:
 
 
 def load_features(archives: DataFrame, layer: str = conventions.LAYER_NAME) -> Loaded:
-    """The municipality polygons of all archives."""
+    """The municipality polygons of all archives. A malformed record keeps its row, without a shape, and is reported."""
     rows, unusable = read_layer(spread(archives, "file_id"), layer, list(conventions.LAYER_FIELDS))
-    return Loaded(rows.withColumnsRenamed(conventions.LAYER_FIELDS), {"quarantined_archives": unusable})
+    findings = {
+        "quarantined_archives": unusable,
+        "malformed_shapes": rows.where("is_malformed").selectExpr("file_id", "record_no", "'malformed_ring' AS reason"),
+        "doubtful_coordinate_systems": doubtful_systems(rows),
+    }
+    return Loaded(rows.drop("is_malformed").withColumnsRenamed(conventions.LAYER_FIELDS), findings)
+
+
+def doubtful_systems(features: DataFrame) -> DataFrame:
+    """The coordinate systems that are ``missing``, or ``mixed`` with others, and how much is delivered in each."""
+    systems = features.groupBy("crs").agg(F.expr("count(DISTINCT file_id) n_archives"), F.expr("count(*) n_features"))
+    is_mixed = systems.agg(F.count("crs") > 1).scalar()
+    finding = F.when(F.isnull("crs"), "missing").when(is_mixed, "mixed")
+    return systems.withColumn("finding", finding).where("finding IS NOT NULL")
 
 
 def enrich_loaded(features: DataFrame, municipalities: DataFrame, directory: DataFrame) -> DataFrame:
@@ -110,10 +123,13 @@ def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the unpacked members of all stored archives, and list their sizes and checksums."""
-    members, unusable = expand_archives(spread(read_table(spark, data_dir, "boundary_archives"), "file_id"))
-    members = members.selectExpr("*", "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
-    return Store(spark, output_dir).write_all(archive_members=members, unreadable_archives=unusable).drop("content")
+    """Publish the unpacked members of all stored archives in numbered chunks, and list their sizes and checksums."""
+    chunks, unusable = expand_archives(spread(read_table(spark, data_dir, "boundary_archives"), "file_id"))
+    return Store(spark, output_dir).write_all(
+        archive_members=chunks.where("sha256 IS NOT NULL").drop("chunk_no", "content"),
+        archive_member_chunks=chunks.select("file_id", "member_no", "chunk_no", "content"),
+        unreadable_archives=unusable,
+    )
 
 
 def register_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,54 @@
-"""ZIP archives as a table of their members. Nothing is unpacked to disk."""
+"""ZIP archives as a table of their members. Nothing is unpacked to disk, and no member is ever held whole."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 from io import BytesIO
-from zipfile import ZipFile, ZipInfo
+from itertools import count
+from typing import IO
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
-from demarc.sources.decoding import Decoded, UnusableFile, decode_files
+from demarc.sources.decoding import Decoded, decode_files
 
-LARGEST_BINARY_VALUE = 2**31 - 1
+CHUNK_BYTES = 4 << 20
 
 
-def expand_archives(archives: DataFrame, member_glob: str = "*") -> Decoded:
-    """One row per member file whose path matches: ``file_id``, ``member_no``, ``member`` and unpacked ``content``.
+def expand_archives(archives: DataFrame, member_glob: str = "*", chunk_bytes: int = CHUNK_BYTES) -> Decoded:
+    """The unpacked member files whose paths match, as one row per chunk.
 
-    ``member_no`` is the place in the archive's directory, from 1, where folder entries have a place too.
+    Columns are ``file_id``, ``member_no``, ``member``, ``chunk_no`` from 1 and ``content``. A member's last chunk,
+    which may be empty, also has its ``n_bytes`` and ``sha256``. ``member_no`` is the place in the archive's
+    directory, from 1, where folder entries have a place too.
     """
-    decoder = partial(_members, member_glob=member_glob)
-    return decode_files(archives, decoder, "member_no bigint, member string, content binary")
+    return decode_files(
+        archives,
+        partial(_members, member_glob=member_glob, chunk_bytes=chunk_bytes),
+        "member_no bigint, member string, chunk_no bigint, content binary, n_bytes bigint, sha256 string",
+    )
 
 
-def unpack(archive: ZipFile, member: ZipInfo) -> bytes:
-    if member.file_size > LARGEST_BINARY_VALUE:
-        raise UnusableFile("too_large", f"{member.filename} unpacks to {member.file_size} bytes.")
-    return archive.read(member)
-
-
-def _members(content: bytes, member_glob: str) -> Iterator[dict]:
+def _members(content: bytes, member_glob: str, chunk_bytes: int) -> Iterator[dict]:
     with ZipFile(BytesIO(content)) as archive:
         for member_no, member in enumerate(archive.infolist(), 1):
             if not member.filename.endswith("/") and fnmatchcase(member.filename, member_glob):
-                yield {"member_no": [member_no], "member": [member.filename], "content": [unpack(archive, member)]}
+                with archive.open(member) as stream:
+                    for chunk in _chunks(stream, chunk_bytes):
+                        yield {"member_no": [member_no], "member": [member.filename]} | chunk
+
+
+def _chunks(stream: IO[bytes], size: int) -> Iterator[dict]:
+    digest, n_bytes = hashlib.sha256(), 0
+    for chunk_no in count(1):
+        content = stream.read(size)
+        digest.update(content)
+        n_bytes += len(content)
+        chunk = {"chunk_no": [chunk_no], "content": [content]}
+        if len(content) < size:
+            yield chunk | {"n_bytes": [n_bytes], "sha256": [digest.hexdigest()]}
+            return
+        yield chunk

@@ -6,8 +6,10 @@ import posixpath
 import struct
 from collections.abc import Iterator, Sequence
 from functools import partial
-from io import BytesIO
-from zipfile import ZipFile
+from io import BufferedReader, BytesIO
+from itertools import zip_longest
+from typing import IO
+from zipfile import ZipFile, ZipInfo
 
 import numpy as np
 import pyarrow as pa
@@ -16,115 +18,171 @@ from pyspark.sql import DataFrame
 from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.kernels.exact import signed_areas
 from demarc.kernels.outlines import nest_rings
-from demarc.kernels.ragged import Paths, bounded_slices, offsets_of
+from demarc.kernels.ragged import Paths, offsets_of, owners, take_paths
 from demarc.operators.columns import quoted
-from demarc.sources.archives import unpack
 from demarc.sources.decoding import Decoded, UnusableFile, decode_files
 
 FILE_CODE = 9994
 HEADER_BYTES = 100
 NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M = 0, 5, 15, 25
-_BYTES_PER_CHUNK = 4 << 20
+CHUNK_BYTES = 4 << 20
+# No description of a coordinate system comes near this length.
+_LONGEST_CRS = 1 << 20
 
 
-def read_layer(archives: DataFrame, layer: str, fields: Sequence[str], encoding: str = "utf-8") -> Decoded:
-    """The polygon layer of that name in each archive, in whatever folder it lies.
+def read_layer(
+    archives: DataFrame, layer: str, fields: Sequence[str], encoding: str = "utf-8", chunk_bytes: int = CHUNK_BYTES
+) -> Decoded:
+    """The polygon layer of that name in each archive, in whatever folder it lies. It is unpacked record by record.
 
     One row per record that is not marked deleted: ``file_id``, ``record_no`` from 1, the attribute ``fields`` as
-    text, ``area``, ``geometry`` and ``crs``, the text of the ``.prj`` file.
+    text, ``area``, ``geometry``, ``crs``, the text of the ``.prj`` file, and ``is_malformed``. A malformed record has
+    a ring that is open, too short or not finite. It keeps its row, without a shape.
     """
     attributes = "".join(f"{quoted(field)} string, " for field in fields)
     return decode_files(
         archives,
-        partial(_features, layer=layer, fields=list(fields), encoding=encoding),
-        f"record_no bigint, {attributes}area double, geometry {GEOMETRY_TYPE}, crs string",
+        partial(_features, layer=layer, fields=list(fields), encoding=encoding, chunk_bytes=chunk_bytes),
+        f"record_no bigint, {attributes}area double, geometry {GEOMETRY_TYPE}, crs string, is_malformed boolean",
     )
 
 
-def _features(content: bytes, layer: str, fields: list[str], encoding: str) -> Iterator[dict]:
-    files = _layer_files(content, layer)
-    shapes = _shape_records(memoryview(files[".shp"]))
-    records, spans = _attribute_records(files[".dbf"])
-    if len(shapes) != len(records):
-        raise UnusableFile("unequal_record_counts", f"{len(shapes)} shapes, but {len(records)} attribute records.")
-    if missing := [field for field in fields if field.lower() not in spans]:
-        raise UnusableFile("missing_column", f"The attributes lack {missing}.")
-    crs = files.get(".prj", b"").decode(encoding, "replace").strip() or None
-
-    live = [place for place, record in enumerate(records) if not record.startswith(b"*")]
-    for part in bounded_slices(np.array([len(shapes[place]) for place in live], np.int64), _BYTES_PER_CHUNK):
-        places = live[part]
-        area, geometry = _geometries([shapes[place] for place in places])
-        chunk = {"record_no": np.add(places, 1), "area": area, "geometry": geometry, "crs": [crs] * len(places)}
-        for field in fields:
-            cells = (records[place][spans[field.lower()]] for place in places)
-            chunk[field] = [cell.strip(b" \0").decode(encoding, "replace") or None for cell in cells]
-        yield chunk
-
-
-def _layer_files(content: bytes, layer: str) -> dict[str, bytes]:
-    """The layer's files by extension. Other members are never unpacked."""
-    files = {}
+def _features(content: bytes, layer: str, fields: list[str], encoding: str, chunk_bytes: int) -> Iterator[dict]:
     with ZipFile(BytesIO(content)) as archive:
-        for member in archive.infolist():
-            name, extension = posixpath.splitext(posixpath.basename(member.filename.replace("\\", "/")))
-            if name == layer and extension.lower() in (".shp", ".dbf", ".prj"):
-                if extension.lower() in files:
-                    raise UnusableFile("ambiguous_layer", f"There is more than one {layer}{extension}.")
-                files[extension.lower()] = unpack(archive, member)
-    if missing := [layer + extension for extension in (".shp", ".dbf") if extension not in files]:
+        members = _layer_members(archive, layer)
+        crs = _coordinate_system(archive.open(members[".prj"])) if ".prj" in members else None
+        shp, dbf = (BufferedReader(archive.open(members[extension])) for extension in (".shp", ".dbf"))
+        shapes = _shape_records(shp, _shape_type(shp))
+        records, spans = _attribute_records(dbf)
+        if missing := [field for field in fields if field.lower() not in spans]:
+            raise UnusableFile("missing_column", f"The attributes lack {missing}.")
+
+        for numbers, own_shapes, own_records in _live_records(shapes, records, chunk_bytes):
+            chunk = {"record_no": numbers, "crs": [crs] * len(numbers)} | _geometries(own_shapes)
+            for field in fields:
+                cells = (record[spans[field.lower()]] for record in own_records)
+                chunk[field] = [cell.strip(b" \0").decode(encoding, "replace") or None for cell in cells]
+            yield chunk
+
+
+def _layer_members(archive: ZipFile, layer: str) -> dict[str, ZipInfo]:
+    """The layer's files by extension."""
+    members = {}
+    for member in archive.infolist():
+        name, extension = posixpath.splitext(posixpath.basename(member.filename.replace("\\", "/")))
+        if name == layer and extension.lower() in (".shp", ".dbf", ".prj"):
+            if extension.lower() in members:
+                raise UnusableFile("ambiguous_layer", f"There is more than one {layer}{extension}.")
+            members[extension.lower()] = member
+    if missing := [layer + extension for extension in (".shp", ".dbf") if extension not in members]:
         raise UnusableFile("missing_layer_file", f"The archive lacks {missing}.")
-    return files
+    return members
 
 
-def _shape_records(shp: memoryview) -> list[memoryview]:
-    (file_code,), (shape_type,) = struct.unpack_from(">i", shp), struct.unpack_from("<i", shp, 32)
+def _coordinate_system(prj: IO[bytes]) -> str | None:
+    try:
+        return prj.read(_LONGEST_CRS).decode().strip() or None
+    except UnicodeDecodeError:
+        return None
+
+
+def _take(stream: IO[bytes], size: int) -> bytes:
+    if size < 0 or len(content := stream.read(size)) < size:
+        raise ValueError(f"{stream.name} is cut short.")
+    return content
+
+
+def _shape_type(shp: IO[bytes]) -> int:
+    header = _take(shp, HEADER_BYTES)
+    (file_code,), (shape_type,) = struct.unpack_from(">i", header), struct.unpack_from("<i", header, 32)
     if file_code != FILE_CODE:
         raise ValueError("The .shp file does not start like a shapefile.")
     if shape_type not in (POLYGON, POLYGON_Z, POLYGON_M):
         raise UnusableFile("not_polygons", f"The layer has shape type {shape_type}.")
-    records, end = [], HEADER_BYTES
-    while end < len(shp):
-        start = end + 8
-        end = start + 2 * struct.unpack_from(">I", shp, start - 4)[0]
-        if end > len(shp) or struct.unpack_from("<i", shp, start)[0] not in (NULL_SHAPE, shape_type):
-            raise ValueError(f"Shape {len(records) + 1} is cut short or of another type than its layer.")
-        records.append(shp[start:end])
-    return records
+    return shape_type
 
 
-def _attribute_records(dbf: bytes) -> tuple[list[bytes], dict[str, slice]]:
+def _shape_records(shp: IO[bytes], shape_type: int) -> Iterator[bytes]:
+    while header := shp.read(8):
+        number, n_words = struct.unpack(">iI", header)
+        record = _take(shp, 2 * n_words)
+        if struct.unpack_from("<i", record)[0] not in (NULL_SHAPE, shape_type):
+            raise ValueError(f"Shape {number} is of another type than its layer.")
+        yield record
+
+
+def _attribute_records(dbf: IO[bytes]) -> tuple[Iterator[bytes], dict[str, slice]]:
     """The fixed-width records of a dBASE table, and the bytes that each field, in lower case, takes up in them."""
-    count, first, width = struct.unpack_from("<IHH", dbf, 4)
-    if not width or first + count * width > len(dbf):
-        raise ValueError("The .dbf file is cut short.")
-    spans, position = {}, 1
-    for descriptor in range(32, first - 32, 32):
-        if dbf[descriptor] == 0x0D:
+    count, first, width = struct.unpack_from("<IHH", _take(dbf, 32), 4)
+    if not width:
+        raise ValueError("The .dbf file has records of no width.")
+    descriptors, spans, position = _take(dbf, first - 32), {}, 1
+    for at in range(0, len(descriptors) - 32, 32):
+        if descriptors[at] == 0x0D:
             break
-        name, size = struct.unpack_from("11s5xB", dbf, descriptor)
+        name, size = struct.unpack_from("11s5xB", descriptors, at)
         spans.setdefault(name.partition(b"\0")[0].decode("latin-1").lower(), slice(position, position + size))
         position += size
-    return [dbf[start : start + width] for start in range(first, first + count * width, width)], spans
 
-
-def _geometries(records: list[memoryview]) -> tuple[np.ndarray, pa.Array]:
+    def records() -> Iterator[bytes]:
+        yield from (_take(dbf, width) for _ in range(count))
+        # A member's checksum is only verified at its end.
+        while dbf.read(1 << 16):
+            pass
+
+    return records(), spans
+
+
+def _live_records(shapes: Iterator[bytes], records: Iterator[bytes], chunk_bytes: int) -> Iterator[Iterator[tuple]]:
+    """Chunks of the numbers, shapes and attributes of the records that are not marked deleted."""
+    held, size = [], 0
+    for number, (shape, record) in enumerate(zip_longest(shapes, records), 1):
+        if shape is None or record is None:
+            raise UnusableFile("unequal_record_counts", f"Record {number} is in only one of the .shp and .dbf files.")
+        if not record.startswith(b"*"):
+            held.append((number, shape, record))
+            size += len(shape) + len(record)
+        if size >= chunk_bytes:
+            yield zip(*held)
+            held, size = [], 0
+    if held:
+        yield zip(*held)
+
+
+def _rings_of(record: bytes) -> tuple[np.ndarray, list[int]]:
+    """The vertices of a record and the sizes of its rings."""
+    if struct.unpack_from("<i", record)[0] == NULL_SHAPE:
+        return np.empty(0, complex), []
+    n_rings, n_points = struct.unpack_from("<II", record, 36)
+    starts = [*struct.unpack_from(f"<{n_rings}I", record, 44), n_points]
+    sizes = [end - start for start, end in zip(starts, starts[1:])]
+    if min(sizes, default=4) < 4:
+        raise ValueError("A ring is too short.")
+    return np.frombuffer(record, "<c16", n_points, 44 + 4 * n_rings)[starts[0] :], sizes
+
+
+def _geometries(records: Sequence[bytes]) -> dict:
     """Areas and geometries of polygon records, whose shells run clockwise and whose rings come in any order."""
-    points, ring_sizes, ring_counts = [np.empty(0, complex)], [], np.zeros(len(records), np.int64)
+    points, ring_sizes = [np.empty(0, complex)], []
+    ring_counts, is_malformed = np.zeros(len(records), np.int64), np.zeros(len(records), bool)
     for place, record in enumerate(records):
-        if struct.unpack_from("<i", record)[0] != NULL_SHAPE:
-            n_rings, n_points = struct.unpack_from("<II", record, 36)
-            starts = [*struct.unpack_from(f"<{n_rings}I", record, 44), n_points]
-            points.append(np.frombuffer(record, "<c16", n_points, 44 + 4 * n_rings)[starts[0] :])
-            ring_sizes += [end - start for start, end in zip(starts, starts[1:])]
-            ring_counts[place] = n_rings
-    rings = Paths(np.concatenate(points), offsets_of(np.array(ring_sizes, np.int64)))
-    closed = rings.points[rings.offsets[:-1]] == rings.points[rings.offsets[1:] - 1]
-    if min(ring_sizes, default=4) < 4 or not closed.all() or not np.isfinite(rings.points).all():
-        raise UnusableFile("malformed_ring", "A ring is open, too short or has a coordinate that is not finite.")
-
-    record = np.repeat(np.arange(len(records)), ring_counts)
+        try:
+            vertices, sizes = _rings_of(record)
+        except (struct.error, ValueError):
+            is_malformed[place] = True
+        else:
+            points.append(vertices)
+            ring_sizes += sizes
+            ring_counts[place] = len(sizes)
+    rings, record = Paths(np.concatenate(points), offsets_of(np.array(ring_sizes))), owners(offsets_of(ring_counts))
+    is_malformed[record[rings.points[rings.offsets[:-1]] != rings.points[rings.offsets[1:] - 1]]] = True
+    is_malformed[record[owners(rings.offsets)[~np.isfinite(rings.points)]]] = True
+    rings, record = take_paths(rings, ~is_malformed[record]), record[~is_malformed[record]]
+
     ring_area = -signed_areas(rings)
-    geometry = nest_rings(rings, record, ring_area, len(records))
-    null_if_empty = pa.array(np.arange(len(records)), mask=ring_counts == 0)
-    return np.abs(np.bincount(record, ring_area, len(records)), dtype=float), geometry.take(null_if_empty)
+    null_if_empty = pa.array(np.arange(len(records)), mask=is_malformed | (ring_counts == 0))
+    return {
+        "area": np.abs(np.bincount(record, ring_area, len(records)), dtype=float),
+        "geometry": nest_rings(rings, record, ring_area, len(records)).take(null_if_empty),
+        "is_malformed": is_malformed,
+    }

@@ -1,7 +1,10 @@
 """Workbooks, archives and layers, built byte by byte. All contents, the damaged ones too, are made up for the tests."""
 
+import hashlib
 import struct
 
+import pytest
+
 from demarc.sources.archives import expand_archives
 from demarc.sources.decoding import decode_files
 from demarc.sources.layers import read_layer
@@ -67,11 +70,22 @@ def test_an_archive_with_one_damaged_member_gives_no_rows(spark):
     whole = zipped({"d/": "", "d/ä.txt": "first", "b.bin": "second"})
     archives = stored_files(spark, whole, whole.replace(b"second", b"sec0nd"), whole[:-9], zipped({}))
     members = expand_archives(archives)
-    assert_same_rows(members.rows, [(1, 2, "d/ä.txt", b"first"), (1, 3, "b.bin", b"second")])
+    expected = [(1, 2, "d/ä.txt", 1, b"first"), (1, 3, "b.bin", 1, b"second")]
+    assert_same_rows(members.rows.drop("n_bytes", "sha256"), expected)
     assert reasons(members) == {2: "unreadable", 3: "unreadable"}
     assert_same_rows(expand_archives(archives, "*.txt").rows.select("file_id", "member_no"), [(1, 2), (2, 2)])
 
 
+def test_members_of_any_size_come_in_chunks_with_one_checksum(spark):
+    files = {"long": bytes(range(250)), "even": b"x" * 64, "empty": b""}
+    rows = sorted(rows_of(expand_archives(stored_files(spark, zipped(files)), chunk_bytes=32).rows))
+    assert max(len(row.content) for row in rows) == 32
+    for name, content in files.items():
+        chunks = [row for row in rows if row.member == name]
+        assert b"".join(chunk.content for chunk in chunks) == content
+        assert [chunk[-2:] for chunk in chunks if chunk.sha256] == [(len(content), hashlib.sha256(content).hexdigest())]
+
+
 def test_a_file_too_large_to_hold_back_is_still_all_or_nothing(spark):
     def numbers(content):
         return ({"number": [int(word)] * 100} for word in content.split())
@@ -127,10 +141,21 @@ def test_layers_nest_their_rings_and_skip_deleted_records(spark):
     assert_same_rows(
         [row._replace(geometry=row.geometry and as_pairs(row.geometry)) for row in rows_of(layer.rows)],
         [
-            (1, 2, "07", "Öd", 56.0, [[shell, hole], [island, small_hole]], "plane"),
-            (1, 3, None, None, 0.0, None, "plane"),
-            (8, 1, "1", "x", 0.0, None, None),
+            (1, 2, "07", "Öd", 56.0, [[shell, hole], [island, small_hole]], "plane", False),
+            (1, 3, None, None, 0.0, None, "plane", False),
+            (6, 1, "1", "x", 0.0, None, None, True),
+            (8, 1, "1", "x", 0.0, None, None, False),
         ],
     )
-    faults = ["missing_layer_file", "unequal_record_counts", "not_polygons", "unreadable", "malformed_ring"]
+    faults = ["missing_layer_file", "unequal_record_counts", "not_polygons", "unreadable"]
     assert reasons(layer) == dict(enumerate(faults, 2))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 1 << 20])
+def test_a_bad_ring_costs_no_other_record(spark, chunk_bytes):
+    sound = box(0, 0, 2, 2)[0][0][::-1]
+    records = [[sound], [sound, sound[:-1]], [sound[:3]], [sound], [[*sound[:2], (float("nan"), 0), *sound[2:]]]]
+    archive = zipped({"L.shp": shp(records), "L.dbf": dbf(*[" x        1"] * 5), "L.prj": b"\xff"})
+    layer = read_layer(stored_files(spark, archive), "L", [], chunk_bytes=chunk_bytes)
+    expected = [(no, 4.0, None, False) for no in (1, 4)] + [(no, 0.0, None, True) for no in (2, 3, 5)]
+    assert_same_rows(layer.rows.select("record_no", "area", "crs", "is_malformed"), expected)
