@@ -43,14 +43,22 @@ def n_vertices(geometry: str = "geometry") -> Column:
 
 def area(geometry: str = "geometry") -> Column:
     """Shells minus holes; 0 without a shape."""
-    trapezium = "(ring[i].x - ring[i - 1].x) * (ring[i].y + ring[i - 1].y - 2 * ring[0].y)"
-    return _sum_over_rings(geometry, f"if(ring_no = 0, 0.5D, -0.5D) * abs({_sum_over_edges(trapezium)})")
+    return _sum_over_rings(geometry, f"if(ring_no = 0, 1, -1) * abs({signed_ring_area()})")
 
 
 def perimeter(geometry: str = "geometry") -> Column:
     """The length of all rings, holes included; 0 without a shape."""
-    length = "sqrt(pow(ring[i].x - ring[i - 1].x, 2) + pow(ring[i].y - ring[i - 1].y, 2))"
-    return _sum_over_rings(geometry, _sum_over_edges(length))
+    return _sum_over_rings(geometry, ring_length())
+
+
+def signed_ring_area() -> str:
+    """SQL for the area of ``ring``, which is negative if it runs clockwise."""
+    return _sum_over_edges("(ring[i - 1].x - ring[i].x) * (ring[i].y + ring[i - 1].y - 2 * ring[0].y) / 2")
+
+
+def ring_length() -> str:
+    """SQL for the length of ``ring``."""
+    return _sum_over_edges("sqrt(pow(ring[i].x - ring[i - 1].x, 2) + pow(ring[i].y - ring[i - 1].y, 2))")
 
 
 def box(path: str) -> list[Column]:

@@ -56,21 +56,21 @@ def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a box, a ``ring_id`` and the ``piece_id``, which a shell shares with its holes, to the rings of an overlay.
 
     A hole belongs to the smallest shell around it; one that no shell surrounds is left out. This is a spatial
-    join, so the rings of a key never have to be in one place.
+    join, so the rings of a key never have to be in one place. Unlike the ids, ``shell_hash`` is the same in any run.
     """
     rings = checkpoint(rings.select("*", *box("ring"), F.monotonically_increasing_id().alias("ring_id")))
-    shells, holes = rings.where("area > 0").selectExpr("*", "ring_id AS piece_id"), rings.where("area < 0")
+    shells = rings.where("area > 0").selectExpr("*", "ring_id AS piece_id", "xxhash64(ring) AS shell_hash")
+    holes = rings.where("area < 0")
     # Rings touch only at their vertices, so the middle of an edge is clearly inside or outside any other ring.
     probes = holes.selectExpr(
         *by, "ring_id", "-area AS hole_area", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
     )
-    filled_shells = shells.selectExpr(
-        *by, *BOX, "piece_id", "area", "ring_id AS polygon_id", "array(ring) AS polygon", "size(ring) AS load"
-    )
+    as_polygon = "ring_id AS polygon_id", "array(ring) AS polygon", "size(ring) AS load"
+    filled_shells = shells.selectExpr(*by, *BOX, "piece_id", "shell_hash", "area", *as_polygon)
     homes = (
         covering(probes, filled_shells, "piece_id", by)
         .where("area >= hole_area")
         .groupBy("ring_id")
-        .agg(F.expr("min_by(piece_id, area) AS piece_id"))
+        .agg(F.expr("min_by(piece_id, area) AS piece_id"), F.expr("min_by(shell_hash, area) AS shell_hash"))
     )
     return shells.unionByName(lookup(holes, homes, "ring_id", "inner"))

@@ -9,15 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarc.functions.shapes import GEOMETRY_TYPE
+from demarc.functions.shapes import GEOMETRY_TYPE, ring_length, signed_ring_area
 from demarc.kernels.outlines import nest_rings
 from demarc.kernels.ragged import owners, read_paths, take_paths, unnest
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import lookup, measured_lookup, stack, stored_lookup
-from demarc.operators.overlay import SQUARE, VERTICES_PER_TILE, clipped_rings, union_rings
-from demarc.operators.tiling import TileLoad, tile
-from demarc.operators.unfolding import polygon_rows
-from demarc.workspace import cached, measured
+from demarc.operators.joins import lookup, stack, stored_lookup
+from demarc.operators.overlay import VERTICES_PER_TILE, union_rings
+from demarc.operators.tiling import TileLoad
 
 MEASURES = ("area", "perimeter", "n_parts", "n_holes")
 
@@ -35,7 +33,7 @@ def dissolve(
     keys, the aggregates given as ``attributes``, the ``MEASURES`` and the merged ``geometry``; a key without any
     shape gets zeros and an empty list. Rows with a null key are left out unless ``drop_null_keys`` is false.
 
-    A region's outline has to fit into one row here. ``dissolve_in_parts`` has no such limit.
+    A region's outline has to fit into one row here. ``merge_regions`` has no such limit.
     """
     if drop_null_keys:
         rows = rows.dropna(subset=list(by))
@@ -43,40 +41,24 @@ def dissolve(
     return assemble(union_rings(rows, by, load), by, keys)
 
 
-def dissolve_in_parts(
-    rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE
-) -> DataFrame:
-    """Like ``dissolve`` for the regions and attributes in ``keys``, however large; see ``assemble_in_parts``."""
-    return assemble_in_parts(union_rings(rows, by, load), rows, by, keys, load)
-
+def dissolve_mostly_lone(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of ``dissolve``, null keys included, for input in which most keys have a single row.
 
-def assemble_in_parts(
-    rings: DataFrame, rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE
-) -> DataFrame:
-    """Like ``assemble`` for the ``rings`` of the union of ``rows``, with a bound on the size of a row.
-
-    A region whose outline has more than ``load.limit`` vertices gets one row per tile, whose ``geometry`` is its
-    part in that tile. All rows of a region have its attributes and the ``MEASURES`` of the whole.
+    A lone ring is its own union. It is only measured, turned counter-clockwise and started at its lowest vertex.
     """
-    rings, outline = measured(rings, n_vertices="coalesce(sum(size(ring)), 0)")
-    if outline["n_vertices"] <= load.limit:
-        return assemble(rings, by, keys)
-    sizes = rings.groupBy(*by).agg(F.expr(f"sum(size(ring)) > {load.limit} AS is_large"))
-    large, found = measured_lookup(sizes.where("is_large"), n_regions="count(*)")
-    if not found["n_regions"]:
-        return assemble(rings, by, keys)
-
-    small_rings, small_keys = (lookup(table, large, by, "left_anti") for table in (rings, keys))
-    large_rings, large_keys, large_rows = (lookup(table, large, by, "left_semi") for table in (rings, keys, rows))
-    with cached(polygon_rows(large_rows, by)) as polygons:
-        parts = assemble(clipped_rings(tile(polygons, by, load).rows, by), [*SQUARE, *by]).select(*by, "geometry")
-    totals = stored_lookup(measure(large_rings, by, large_keys))
-    return assemble(small_rings, by, small_keys).unionByName(lookup(parts, totals, by))
-
-
-def whole_regions(parts: DataFrame) -> DataFrame:
-    """One row per region of ``dissolve_in_parts``, without the shapes."""
-    return parts.drop("geometry").distinct()
+    rows = lookup(rows, stored_lookup(rows.groupBy(*by).agg(F.count("*").alias("_n")).where("_n > 1")), by)
+    is_lone = F.expr("_n IS NULL AND transform(geometry, polygon -> size(polygon)) <=> array(1)")
+    lone = (
+        rows.where(is_lone)
+        .selectExpr(*by, "geometry[0][0] AS ring")
+        .selectExpr(*by, f"{signed_ring_area()} AS area", f"{ring_length()} AS perimeter", "ring")
+        .withColumn("ring", F.expr("filter(ring, (vertex, i) -> vertex <> get(ring, i + 1))"))
+        .withColumn("ring", F.expr("if(area < 0, reverse(ring), ring)"))
+        .withColumn("first", F.expr("int(array_position(ring, array_min(ring)))"))
+        .withColumn("geometry", F.expr("array(array(concat(slice(ring, first, size(ring)), slice(ring, 1, first))))"))
+        .selectExpr(*by, "abs(area) AS area", "perimeter", "1L AS n_parts", "0L AS n_holes", "geometry")
+    )
+    return dissolve(rows.where(~is_lone), by, drop_null_keys=False).unionByName(lone)
 
 
 def first_known(column: str, order: Sequence[str]) -> Column:

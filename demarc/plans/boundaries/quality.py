@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
-from demarc.functions.shapes import BOX
 from demarc.operators.contacts import contacts
 from demarc.operators.containment import with_pieces
-from demarc.operators.joins import fan_out, stack
+from demarc.operators.joins import fan_out, lookup, stack
 from demarc.operators.measures import measure_shapes
-from demarc.operators.overlay import overlay, uncovered
-from demarc.operators.unfolding import distinct_shapes, polygon_rows, shape_members, stored_polygons
+from demarc.operators.overlay import VERTICES_PER_TILE, gap_rings
+from demarc.operators.regions import Regions, ring_rows
+from demarc.operators.tiling import TileLoad
+from demarc.operators.unfolding import distinct_shapes, shape_members, stored_polygons
 from demarc.operators.validity import with_validity
 from demarc.plans.boundaries.enrichment import read_features, read_placements, with_states
+from demarc.sinks.regions import write_regions
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
 from demarc.workspace import checkpoint, concurrently
@@ -28,15 +30,12 @@ def validated_revisions(revisions: DataFrame) -> DataFrame:
     return checkpoint(with_validity(revisions.dropDuplicates(["revision_id"])))
 
 
-def find_gaps(features: DataFrame) -> DataFrame:
-    """Every bounded piece of the plane that no feature covers: ``gap_id``, box, measures and ``geometry``."""
-    rings = with_pieces(overlay(polygon_rows(features, []), [], uncovered), [])
-    return rings.groupBy(F.expr("piece_id AS gap_id")).agg(
-        *shapes.enclosing_box(),
-        F.expr("sum(area) AS area"),
-        F.expr("sum(perimeter) AS perimeter"),
-        F.expr("array(sort_array(collect_list(struct(area, ring)), false).ring) AS geometry"),
-    )
+def find_gaps(features: DataFrame, wanted: Column, load: TileLoad = VERTICES_PER_TILE) -> Regions:
+    """The ``wanted`` bounded pieces of the plane that no feature covers: ``gap_id``, box, area and perimeter."""
+    rings = checkpoint(with_pieces(gap_rings(features, load), []).withColumn("gap_id", F.col("shell_hash")))
+    sums = (F.sum(name).alias(name) for name in ("area", "perimeter"))
+    gaps = rings.groupBy("gap_id").agg(*shapes.enclosing_box(), *sums).where(wanted)
+    return Regions(gaps, lookup(ring_rows(rings, ["gap_id"]), gaps, "gap_id", "left_semi"))
 
 
 def find_overlaps(features: DataFrame, least_area: float = LEAST_AREA) -> DataFrame:
@@ -101,5 +100,5 @@ def feature_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the enclosed land that no polygon covers: slivers between neighbours, lakes, missing municipalities."""
-    gaps = find_gaps(read_table(spark, data_dir, "boundary_features")).where(F.col("area") >= LEAST_AREA)
-    return Store(spark, output_dir).write("coverage_gaps", gaps.drop("gap_id")).select(*BOX, "area", "perimeter")
+    gaps = find_gaps(read_table(spark, data_dir, "boundary_features"), F.col("area") >= LEAST_AREA)
+    return write_regions(Store(spark, output_dir), "coverage_gaps", gaps).measures.drop("gap_id")

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code, province_code
-from demarc.operators.dissolve import (
-    assemble,
-    assemble_in_parts,
-    dissolve,
-    dissolve_in_parts,
-    first_known,
-    whole_regions,
-)
+from demarc.operators.dissolve import assemble, dissolve, dissolve_mostly_lone, first_known
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.overlay import union_rings, union_rings_at_levels
+from demarc.operators.regions import Outlines, merge_regions
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_postal_features, read_state_features
 from demarc.plans.conventions import COUNTRY
 from demarc.plans.registers.cleaning import read_districts, read_localities
 from demarc.plans.registers.postal_codes import DISTRICT, code_mentions
+from demarc.sinks.regions import write_regions
 from demarc.sinks.store import Store
 
 
@@ -31,7 +26,7 @@ def state_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def municipality_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one merged shape per state and municipality name, which keeps namesakes in other states apart."""
-    municipalities = dissolve(read_state_features(spark, data_dir), ["state", "municipality"], drop_null_keys=False)
+    municipalities = dissolve_mostly_lone(read_state_features(spark, data_dir), ["state", "municipality"])
     return Store(spark, output_dir).write("municipality_boundaries", municipalities)
 
 
@@ -87,10 +82,9 @@ def boundary_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | Non
     features = read_features(spark, data_dir).select(
         F.filter(F.array(*keys), lambda key: key["code"].isNotNull()).alias("regions"), "geometry"
     )
-    members = features.selectExpr("inline(regions)", "geometry")
-    counts = members.groupBy(*by).agg(F.count("*").alias("n_features"))
-    regions = assemble_in_parts(union_rings_at_levels(features), members, by, counts)
-    return whole_regions(Store(spark, output_dir).write("boundary_hierarchy", regions, partition_by=["level"]))
+    counts = features.selectExpr("inline(regions)").groupBy(*by).agg(F.count("*").alias("n_features"))
+    regions = Outlines(union_rings_at_levels(features)).regions(by, counts)
+    return write_regions(Store(spark, output_dir), "boundary_hierarchy", regions, partition_by=["level"]).measures
 
 
 def postal_boundaries_by_localities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,5 +101,5 @@ def postal_boundaries_by_localities(spark: SparkSession, data_dir: str, output_d
     )
     features = lookup(read_features(spark, data_dir), stored_lookup(elected), "municipality_code", "inner")
     counts = features.groupBy("postal_code").agg(F.expr("count(DISTINCT municipality_code) AS n_municipalities"))
-    regions = dissolve_in_parts(features, ["postal_code"], counts)
-    return whole_regions(Store(spark, output_dir).write("postal_boundaries_by_localities", regions))
+    regions = merge_regions(features, ["postal_code"], counts)
+    return write_regions(Store(spark, output_dir), "postal_boundaries_by_localities", regions).measures

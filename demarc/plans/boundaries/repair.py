@@ -59,7 +59,9 @@ def close_slivers(fitted: DataFrame, width: float = SLIVER_WIDTH) -> DataFrame:
 
     The result has ``claim``, ``geometry`` and ``n_slivers``.
     """
-    slivers = checkpoint(find_gaps(fitted).where(2 * F.col("area") < width * F.col("perimeter")))
+    rings = find_gaps(fitted, 2 * F.col("area") < width * F.col("perimeter")).shapes
+    as_polygon = F.expr("array(sort_array(collect_list(struct(is_hole, ring))).ring) AS geometry")
+    slivers = checkpoint(rings.groupBy("gap_id").agg(as_polygon))
     shores = stored_lookup(_edge_middles(slivers, "gap_id"))
     takers = (
         lookup(_edge_middles(fitted, "claim").drop("length"), shores, ["x", "y"], "inner")

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.operators.dissolve import dissolve_in_parts, whole_regions
 from demarc.operators.graphs import chain_ends
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.ordering import in_ranges, with_adjacent
+from demarc.operators.regions import Regions, merge_regions
 from demarc.plans.boundaries.enrichment import read_features, with_postal_codes
 from demarc.plans.registers.cleaning import read_municipalities
+from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
 from demarc.workspace import checkpoint, concurrently, measured
@@ -92,24 +93,25 @@ def region_members(features: DataFrame) -> DataFrame:
     return features.groupBy("postal_code").agg(F.expr(f"struct({fingerprint}) AS members"))
 
 
-def refresh_regions(stored: DataFrame, features: DataFrame) -> DataFrame | None:
+def refresh_regions(stored: Regions, features: DataFrame) -> Regions | None:
     """The postal regions of ``features``, reusing the ``stored`` ones whose members are the same; None if all are."""
     status = """CASE WHEN known IS NULL THEN 'added' WHEN members IS NULL THEN 'gone'
                      WHEN members = known THEN 'kept' ELSE 'changed' END"""
     regions, work = measured(
         region_members(features)
-        .join(stored.selectExpr("postal_code", "members AS known").distinct(), "postal_code", "full")
+        .join(stored.measures.selectExpr("postal_code", "members AS known"), "postal_code", "full")
         .selectExpr("postal_code", "members", f"{status} AS refresh_status"),
         n_affected="count_if(refresh_status <> 'kept')",
     )
     if not work["n_affected"]:
         return None
     unaffected = regions.where("refresh_status = 'kept'")
-    kept = lookup(stored.drop("members", "refresh_status"), unaffected, "postal_code", "inner")
+    kept = lookup(stored.measures.drop("members", "refresh_status"), unaffected, "postal_code", "inner")
     affected = regions.where("refresh_status IN ('added', 'changed')")
     wanted = stored_lookup(affected.select("postal_code"))
-    redrawn = dissolve_in_parts(lookup(features, wanted, "postal_code", "left_semi"), ["postal_code"], affected)
-    return redrawn.unionByName(kept)
+    redrawn = merge_regions(lookup(features, wanted, "postal_code", "left_semi"), ["postal_code"], affected)
+    kept_shapes = lookup(stored.shapes, unaffected, "postal_code", "left_semi")
+    return Regions(redrawn.measures.unionByName(kept), redrawn.shapes.unionByName(kept_shapes))
 
 
 def municipality_register_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -147,18 +149,18 @@ def postal_boundaries_refresh(spark: SparkSession, data_dir: str, output_dir: st
     store, table = Store(spark, output_dir), "refreshed_postal_boundaries"
     features, register = read_features(spark, data_dir), read_municipalities(spark, data_dir)
 
-    def initial_regions() -> DataFrame:
+    def initial_regions() -> Regions:
         before = with_postal_codes(features, register)
         regions = region_members(before).withColumn("refresh_status", F.lit("kept"))
-        return dissolve_in_parts(before, ["postal_code"], regions)
+        return merge_regions(before, ["postal_code"], regions)
 
     changes = read_table(spark, data_dir, "municipality_changes")
     stored, merged = concurrently(
         spark,
-        lambda: store.read_or_create(table, initial_regions),
+        lambda: read_regions(store, table) or write_regions(store, table, initial_regions()),
         lambda: checkpoint(merge_changes(as_stored_register(register), changes)),
     )
     refreshed = refresh_regions(stored, with_postal_codes(features, merged))
     if refreshed is not None:
-        stored = store.write(table, refreshed)
-    return whole_regions(stored.drop("members"))
+        stored = write_regions(store, table, refreshed)
+    return stored.measures.drop("members")

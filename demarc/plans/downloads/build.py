@@ -8,7 +8,6 @@ changed, it replaces them all.
 from __future__ import annotations
 
 import hashlib
-import warnings
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -16,19 +15,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.operators.dissolve import MEASURES, dissolve_in_parts, whole_regions
+from demarc.folders import escape_glob
+from demarc.operators.dissolve import MEASURES
 from demarc.operators.joins import lookup, repeated_keys, stack, stored_lookup
 from demarc.operators.ordering import sort_rows
+from demarc.operators.overlay import union_rings_at_levels
+from demarc.operators.regions import Outlines, Regions
 from demarc.plans import conventions
 from demarc.plans.boundaries.enrichment import placements
 from demarc.plans.downloads import loading
 from demarc.plans.registers.postal_codes import DISTRICT, link_districts
+from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.store import Store
-from demarc.sources.tables import read_table, table_path
-from demarc.workspace import concurrently
+from demarc.sources.tables import read_table
+from demarc.workspace import Background, concurrently
 
 # The columns that identify a region at each level.
 LEVELS = {"state": ["state"], "municipality": ["state", "municipality"], "postal_code": ["postal_code"]}
+_KEYS = ("state", "municipality", "postal_code")
 
 
 def boundary_build_from_files(
@@ -69,15 +73,18 @@ class Recipe(NamedTuple):
 
 
 class Build:
-    """One run of the build. Branches that do not depend on each other run side by side."""
+    """One run of the build. Branches run side by side, and none waits for a table to be written."""
 
     def __init__(self, store: Store, data_dir: str, recipe: Recipe, resume: bool):
         self.spark, self.store, self.data_dir, self.recipe, self.resume = store.spark, store, data_dir, recipe, resume
-        self.tag = self._fingerprint()
+        self.tag, self._background = self._fingerprint(), Background(store.spark)
 
     def run(self) -> DataFrame:
-        regions, _ = concurrently(self.spark, self._regions, self._district_tables)
-        return whole_regions(regions).select("level", "state", "municipality", "postal_code", *MEASURES)
+        with self._background:
+            self._background.start(self._district_tables)
+            levels = self._regions()
+        labelled = (regions.measures.withColumn("level", F.lit(level)) for level, regions in levels.items())
+        return stack(*labelled).select("level", *_KEYS, *MEASURES)
 
     def _district_tables(self) -> None:
         districts, localities = concurrently(
@@ -88,36 +95,43 @@ class Build:
         )
         self._stage("shared_postal_codes", lambda: repeated_keys(links, ["postal_code"]), "postal_code")
 
-    def _regions(self) -> DataFrame:
+    def _regions(self) -> dict[str, Regions]:
         features, *lookups = concurrently(
             self.spark, self._features, partial(self._register, "municipalities", "municipality_code"), self._directory
         )
         enrich = partial(loading.enrich_loaded, features, *lookups)
-        # Merging does not read the enriched table, in which repeated register rows multiply the shapes.
-        placed = stored_lookup(placements(features, *lookups))
-        _, *levels = concurrently(
-            self.spark,
-            partial(self._stage, "enriched_boundaries", enrich, "country", "postal_code"),
-            *(partial(self._level, lookup(features, placed, "municipality_code"), level) for level in LEVELS),
-        )
-        return stack(*levels)
-
-    def _level(self, features: DataFrame, level: str) -> DataFrame:
-        by = LEVELS[level]
-        if level != "municipality" and not self.recipe.keep_unassigned:
-            features = features.dropna(subset=by)
-        merge = partial(dissolve_in_parts, features, by, features.select(*by))
-        return self._stage(f"{level}_regions", merge).withColumn("level", F.lit(level))
+        self._background.start(partial(self._stage, "enriched_boundaries", enrich, "country", "postal_code"))
+        levels = {level: self.resume and read_regions(self.store, f"{level}_regions", self.tag) for level in LEVELS}
+        if unfinished := [level for level, regions in levels.items() if not regions]:
+            # Merging does not read the enriched table, in which repeated register rows multiply the shapes.
+            placed = lookup(features, stored_lookup(placements(features, *lookups)), "municipality_code")
+            levels.update(zip(unfinished, self._merge(placed, unfinished)))
+        return levels
+
+    def _merge(self, features: DataFrame, levels: list[str]) -> list[Regions]:
+        """Merge all ``levels`` in one shuffle of the polygons. A region has a ``crs`` if its features agree on it."""
+        regions = f"array_compact(array({', '.join(map(self._region_of_feature, levels))})) AS regions"
+        members = features.selectExpr(regions, "geometry", "crs")
+        outlines = Outlines(union_rings_at_levels(members))
+        crs = F.expr("if(count(crs) = count(*) AND min(crs) = max(crs), min(crs), null) AS crs")
+
+        def write(level: str) -> Regions:
+            by, is_level = LEVELS[level], f"level = '{level}'"
+            keys = members.selectExpr("inline(regions)", "crs").where(is_level).groupBy(*by).agg(crs)
+            merged = outlines.regions(by, keys, where=is_level)
+            return write_regions(self.store, f"{level}_regions", merged, tag=self.tag)
+
+        return concurrently(self.spark, *(partial(write, level) for level in levels))
+
+    def _region_of_feature(self, level: str) -> str:
+        """SQL for the key of a feature's region at a level, or null if it is left off that map."""
+        keys = ", ".join(key if key in LEVELS[level] else f"string(null) AS {key}" for key in _KEYS)
+        is_drawn = "true" if level == "municipality" or self.recipe.keep_unassigned else f"{level} IS NOT NULL"
+        return f"if({is_drawn}, struct('{level}' AS level, {keys}), null)"
 
     def _features(self) -> DataFrame:
-        def load() -> loading.Loaded:
-            features = loading.load_features(self._input("boundary_archives"), self.recipe.layer)
-            first, last = features.rows.selectExpr("min(crs)", "max(crs)").first()
-            if first != last:
-                warnings.warn(f"Layers are merged without reprojection, but some use {first} and some {last}.")
-            return features
-
-        return self._load("boundary_layer", load)
+        layer = self.recipe.layer
+        return self._load("boundary_layer", lambda: loading.load_features(self._input("boundary_archives"), layer))
 
     def _register(self, kind: str, *order: str) -> DataFrame:
         return self._load(kind, lambda: loading.load_register(self._input("register_files"), kind), *order)
@@ -132,16 +146,22 @@ class Build:
 
     def _load(self, table: str, load: Callable[[], loading.Loaded], *order: str) -> DataFrame:
         """A stage that loads files. Its findings are written first, so a finished stage always has them."""
+        if self._is_finished(table):
+            return self.store.read(table)
+        rows, findings = load()
+
+        def publish() -> None:
+            self.store.write_all(**findings)
+            self._stage(table, lambda: rows, *order)
 
-        def rows() -> DataFrame:
-            loaded = load()
-            self.store.write_all(**loaded.findings)
-            return loaded.rows
+        self._background.start(publish)
+        return rows
 
-        return self._stage(table, rows, *order)
+    def _is_finished(self, table: str) -> bool:
+        return self.resume and self.store.has(table, self.tag)
 
     def _stage(self, table: str, rows: Callable[[], DataFrame], *order: str) -> DataFrame:
-        if self.resume and self.store.has(table, self.tag):
+        if self._is_finished(table):
             return self.store.read(table)
         return self.store.write(table, sort_rows(rows(), *order) if order else rows(), tag=self.tag)
 
@@ -153,8 +173,7 @@ class Build:
         tables = ["postal_workbooks", "register_files", "boundary_archives"]
         if self.recipe.sheet is None:
             tables.append("landing_pages")
-        files = self.spark.read.load(
-            [table_path(self.data_dir, table) for table in tables], "binaryFile", recursiveFileLookup=True
-        )
+        paths = [f"{escape_glob(str(self.data_dir))}/{{{table}.parquet,{table}}}" for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         inputs = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
         return hashlib.sha256(repr((inputs, self.recipe)).encode()).hexdigest()[:16]

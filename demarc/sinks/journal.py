@@ -1,14 +1,15 @@
 """Tables that a stream adds to batch by batch, exactly once.
 
-Each micro-batch commits one version that holds only its own rows, and a batch that Spark replays after a stop finds
-its version and writes nothing. In a table with keys, a version now and then also takes in its predecessors, so that
-readers need not sift through every replaced row.
+Each micro-batch commits one version, and a batch that Spark replays after a stop finds its version and writes
+nothing. Every eighth version takes in the seven before it, every 64th the 63 batches before it, and so on. So a
+reader opens few versions, and a row is rewritten only a few times, however long the stream runs.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,43 +18,96 @@ from demarc.operators.joins import lookup
 from demarc.sinks.store import Store
 
 BATCH = "batch_id"
-COMPACT_AFTER = 32
+COMPACT_AFTER = 8
+
+_HASH = "index_hash"
+# Up to this many keys are looked up page by page. More would touch most pages anyway.
+_MOST_SEEKS = 256
+
+
+class _Version(NamedTuple):
+    path: str
+    first_batch: int
+    last_batch: int
 
 
 class Journal:
-    """An append-only table or, given ``keys``, one in which a batch replaces all earlier rows of its keys."""
+    """An append-only table or, given ``keys``, one in which a batch replaces all earlier rows of its keys.
 
-    def __init__(self, store: Store, table: str, keys: Sequence[str] = (), compact_after: int = COMPACT_AFTER):
-        self.store, self.table, self.keys, self.compact_after = store, table, list(keys), compact_after
+    Files are sorted by a hash of the ``index`` columns, if there are any, so that ``matching`` skips most of them.
+    In a table with keys, the index must be part of the keys.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        table: str,
+        keys: Sequence[str] = (),
+        index: Sequence[str] = (),
+        compact_after: int = COMPACT_AFTER,
+    ):
+        self.store, self.table, self.compact_after = store, table, compact_after
+        self.keys, self.index = list(keys), list(index)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit the rows of a batch, unless that has been done, and return them as stored."""
-        live, stamped = self._live_versions(), rows.selectExpr("*", f"{batch_id}L AS {BATCH}")
-        if live and int(re.search(r"-batch(\d+)(-whole)?$", live[-1])[1]) >= batch_id:
-            stored = self.store.spark.read.parquet(*live)
-        elif self.keys and len(live) >= self.compact_after:
-            merged = self._latest(self.store.spark.read.parquet(*live).unionByName(stamped))
-            stored = self.store.write(self.table, merged, tag=f"batch{batch_id}-whole")
-        else:
-            stored = self.store.write(self.table, stamped, tag=f"batch{batch_id}")
-        return stored.where(f"{BATCH} = {batch_id}").drop(BATCH)
+        live = self._live_versions()
+        stored = self._read(live) if live and live[-1].last_batch >= batch_id else self._commit(rows, batch_id, live)
+        return stored.where(f"{BATCH} = {batch_id}").drop(BATCH, _HASH)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        live = self._live_versions() or [self.store.path(self.table)]
-        rows = self.store.spark.read.parquet(*live)
-        return (self._latest(rows) if self.keys and len(live) > 1 else rows).drop(BATCH)
+        return self._current(self._live_versions(), "true")
+
+    def last_batch(self) -> int | None:
+        return max((version.last_batch for version in self._live_versions()), default=None)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Like ``read``, for only the index values of ``rows``."""
+        near = self._current(self._live_versions(), self._seek(rows))
+        return lookup(near, rows.select(*self.index).distinct(), self.index, "left_semi")
 
-    def unseen(self, rows: DataFrame, on: Sequence[str], batch_id: int) -> DataFrame:
-        """The ``rows`` whose key no batch before ``batch_id`` has added."""
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The ``rows`` whose index values no batch before ``batch_id`` has added."""
         if not (live := self._live_versions()):
             return rows
-        earlier = self.store.spark.read.parquet(*live).where(f"{BATCH} < {batch_id}")
-        return lookup(rows, earlier.select(*on), on, "left_anti")
+        earlier = self._read(live).where(self._seek(rows)).where(f"{BATCH} < {batch_id}")
+        return lookup(rows, earlier.select(*self.index), self.index, "left_anti")
 
-    def _live_versions(self) -> list[str]:
-        versions = self.store.versions(self.table)
-        return versions[max((place for place, path in enumerate(versions) if path.endswith("-whole")), default=0) :]
+    def _commit(self, rows: DataFrame, batch_id: int, live: list[_Version]) -> DataFrame:
+        span = 1
+        while batch_id >= 0 and (batch_id + 1) % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        absorbed = [version for version in live if version.last_batch > batch_id - span]
+        rows = rows.selectExpr("*", f"{batch_id}L AS {BATCH}")
+        if absorbed:
+            rows = self._latest(self._read(absorbed).drop(_HASH).unionByName(rows)).hint("rebalance")
+        if self.index:
+            rows = rows.withColumn(_HASH, F.xxhash64(*self.index)).sortWithinPartitions(_HASH)
+        first = absorbed[0].first_batch if absorbed else batch_id
+        return self.store.write(self.table, rows, tag=f"batches{first}to{batch_id}")
+
+    def _seek(self, rows: DataFrame) -> str:
+        """A filter that Parquet can push down, and that keeps at least the index values of ``rows``."""
+        hashes = rows.select(F.xxhash64(*self.index)).distinct().take(_MOST_SEEKS + 1)
+        return " OR ".join([str(len(hashes) > _MOST_SEEKS), *(f"{_HASH} = {value}L" for (value,) in hashes)])
+
+    def _live_versions(self) -> list[_Version]:
+        live = []
+        for path in reversed(self.store.versions(self.table)):
+            version = _Version(path, *map(int, re.search(r"-batches(-?\d+)to(-?\d+)$", path).groups()))
+            if not live or version.last_batch < live[-1].first_batch:
+                live.append(version)
+        return live[::-1]
+
+    def _read(self, versions: list[_Version]) -> DataFrame:
+        return self.store.spark.read.parquet(*[version.path for version in versions] or [self.store.path(self.table)])
+
+    def _current(self, live: list[_Version], condition: str) -> DataFrame:
+        rows = self._read(live).where(condition)
+        return (self._latest(rows) if len(live) > 1 else rows).drop(BATCH, _HASH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
         return lookup(rows, rows.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH)), [*self.keys, BATCH], "left_semi")

@@ -25,13 +25,12 @@ def stream_latest_workbook_link(
     A site is stale if its very last fetch had no link.
     """
     store = Store(spark, output_dir)
-    sightings = Journal(store, "workbook_link_sightings", ["url", "link"])
+    sightings = Journal(store, "workbook_link_sightings", ["url", "link"], index=["url"])
     current = Journal(store, "current_links", ["url"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
         sightings.add(changed, batch_id)
-        sites = lookup(sightings.read(), changed.select("url").distinct(), "url", "left_semi").groupBy("url")
-        summary = sites.agg(
+        summary = sightings.matching(changed).groupBy("url").agg(
             F.expr("max_by(link, last_fetch) FILTER (WHERE link IS NOT NULL) AS link"),
             F.expr("max(last_fetch.fetched_at) FILTER (WHERE link IS NOT NULL) AS link_fetched_at"),
             F.expr("sum(n_fetches) AS n_fetches"),
@@ -54,13 +53,14 @@ def stream_register_ingest(
 ) -> DataFrame:
     """Load register files into one table per register as they arrive, each distinct content once."""
     store, content = Store(spark, output_dir), ["register_kind", "sha256"]
-    contents, deliveries = Journal(store, "register_contents"), Journal(store, "register_deliveries")
+    contents, deliveries = Journal(store, "register_contents", index=content), Journal(store, "register_deliveries")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        firsts = contents.unseen(files.groupBy(*content).agg(F.expr("min(file_id) AS file_id")), content, batch_id)
+        listed = checkpoint(files.drop("content"))
+        firsts = contents.unseen(listed.groupBy(*content).agg(F.expr("min(file_id) AS file_id")), batch_id)
         parsed = checkpoint(loading.parse_registers(lookup(files, firsts.select("file_id"), "file_id", "left_semi")))
         contents.add(parsed.groupBy(*content, "status").agg(F.expr("count_if(NOT is_rejected) AS n_records")), batch_id)
-        checked = checkpoint(lookup(files.drop("content"), contents.read(), content))
+        checked = checkpoint(lookup(listed, contents.matching(listed), content))
         tables = {f"ingested_{kind}": loading.accepted_records(parsed, kind, "sha256") for kind in REGISTER_HEADERS}
         tables["rejected_register_records"] = loading.refused_records(parsed).where("record_no IS NOT NULL")
         tables["unusable_register_files"] = checked.where("status <> 'ok'").drop("n_records")
@@ -102,6 +102,7 @@ def stream_archive_enrichment(
             spark,
             lambda: enriched.add(loading.enrich_loaded(features, municipalities, directory), batch_id),
             lambda: Journal(store, "unusable_arrived_archives").add(findings["quarantined_archives"], batch_id),
+            lambda: Journal(store, "malformed_arrived_shapes").add(findings["malformed_shapes"], batch_id),
         )
 
     catch_up(stream_table(spark, data_dir, "boundary_archives", files_per_batch), store, "boundary_archives", append)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code
-from demarc.operators.dissolve import measure
-from demarc.operators.joins import lookup, measured_lookup, stack
+from demarc.operators.joins import stack
 from demarc.operators.overlay import VERTICES_PER_TILE, covered, join_outlines, trace_tiles
+from demarc.operators.piles import thin_piles
+from demarc.operators.regions import Outlines, Regions
 from demarc.operators.tiling import Tiling, on_grid, refine
 from demarc.operators.unfolding import polygon_rows
 from demarc.plans.addresses.locating import feature_polygons, locate
@@ -21,10 +22,11 @@ from demarc.plans.boundaries.enrichment import read_features, read_placements, w
 from demarc.plans.conventions import LAYER_FIELDS
 from demarc.plans.registers.postal_codes import DISTRICT
 from demarc.sinks.journal import Journal
+from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.store import Store
 from demarc.sources.tables import stream_table
 from demarc.streaming.running import catch_up, catch_up_stateful
-from demarc.workspace import concurrently, measured
+from demarc.workspace import checkpoint, concurrently, measured
 
 # The side in metres of the squares that are redrawn when a polygon arrives in them.
 SECTION_SIZE = 32_768.0
@@ -34,45 +36,39 @@ class GrowingRegions:
     """Stored regions per ``key`` that grow as features arrive.
 
     Polygons and traced outlines are kept by square *section*. A batch traces only the sections that it touches, from
-    their original polygons, and joins the outlines of the regions concerned again. The rings are therefore exactly
-    those of merging all features at once. They are stored in ``<key>_rings``, one row each.
+    their original polygons, and rewrites nothing else. Publishing joins the strands that cross sections, so the rings
+    are exactly those of merging all features at once.
     """
 
     def __init__(self, store: Store, key: str, section_size: float = SECTION_SIZE):
         if not math.log2(section_size).is_integer():
             raise ValueError("The section size must be a power of two.")
-        self.key, self.section_size, self.section = key, section_size, [key, "section_x", "section_y"]
-        self.polygons = Journal(store, f"{key}_polygons")
+        self.store, self.key, self.section_size = store, key, section_size
+        self.section = [key, "section_x", "section_y"]
+        self.polygons = Journal(store, f"{key}_polygons", index=self.section)
         self.outlines = Journal(store, f"{key}_section_outlines", self.section)
-        self.rings = Journal(store, f"{key}_rings", [key])
 
     def add(self, features: DataFrame, batch_id: int) -> None:
         arrived = on_grid(polygon_rows(features, [self.key]), self.section_size)
         arrived = self.polygons.add(arrived.selectExpr("*", "tile_x AS section_x", "tile_y AS section_y"), batch_id)
-        touched = self._retrace(arrived.select(*self.section).distinct(), batch_id)
-        self._rejoin(touched.select(self.key).distinct(), batch_id)
-
-    def _retrace(self, sections: DataFrame, batch_id: int) -> DataFrame:
-        """Replace the stored outlines of ``sections``, and return those as stored."""
-        bounds = {f"{axis}_{end}": f"coalesce({end}(section_{axis}), 0)" for axis in "xy" for end in ("min", "max")}
-        sections, found = measured_lookup(sections, n_sections="count(*)", **bounds)
-        # The range lets Parquet skip earlier deliveries from other parts of the country.
-        in_range = "section_x BETWEEN {x_min} AND {x_max} AND section_y BETWEEN {y_min} AND {y_max}".format(**found)
-        polygons = lookup(self.polygons.read().where(in_range), sections, self.section, "left_semi")
-        tiled = refine(Tiling(polygons, self.section_size, 0.0), self.section, VERTICES_PER_TILE).rows
+        sections = checkpoint(arrived.select(*self.section).distinct())
+        tiling = refine(Tiling(self.polygons.matching(sections), self.section_size, 0), self.section, VERTICES_PER_TILE)
+        tiled = thin_piles(tiling, self.section, VERTICES_PER_TILE).rows
         # Each section also gets a row without a ring, which replaces its outlines even if none are left.
         self.outlines.add(stack(trace_tiles(tiled, self.section, covered), sections), batch_id)
-        return sections
 
-    def _rejoin(self, regions: DataFrame, batch_id: int) -> None:
-        """Replace the stored rings of ``regions``."""
+    def publish(self, keys: DataFrame) -> Regions:
+        """Bring ``<key>_regions`` up to the last batch, for the regions and attributes in ``keys``."""
+        table, tag = f"{self.key}_regions", f"batch{self.outlines.last_batch()}"
+        if published := read_regions(self.store, table, tag):
+            return published
         outlines, tiles = measured(
-            lookup(self.outlines.read().where("ring IS NOT NULL"), regions, self.key, "left_semi"),
+            self.outlines.read().where("ring IS NOT NULL"),
             smallest="coalesce(min(tile_size), 0D)",
             sections="coalesce(greatest(max(section_x) - min(section_x), max(section_y) - min(section_y)) + 1, 0)",
         )
         rings = join_outlines(outlines, [self.key], tiles["smallest"], tiles["sections"] * self.section_size)
-        self.rings.add(rings, batch_id)
+        return write_regions(self.store, table, Outlines(rings).regions([self.key], keys), tag=tag)
 
 
 def stream_state_boundaries(
@@ -93,7 +89,7 @@ def stream_state_boundaries(
     arriving = stream_table(spark, data_dir, "boundary_features", files_per_batch).withColumnsRenamed(LAYER_FIELDS)
     catch_up(arriving.drop("municipality"), store, "boundary_features", grow)
     counts = members.read().groupBy("state").agg(F.expr("count(DISTINCT feature_id) AS n_features"))
-    return measure(states.rings.read(), ["state"], counts)
+    return states.publish(counts).measures
 
 
 def stream_address_counts(
@@ -101,15 +97,16 @@ def stream_address_counts(
 ) -> DataFrame:
     """Place arriving addresses on the map and keep counts per UTC day and district. Late rows correct their day."""
     store, keys = Store(spark, output_dir), ["recorded_on", DISTRICT]
-    additions, totals = Journal(store, "address_additions"), Journal(store, "daily_address_counts", keys)
+    totals = Journal(store, "daily_address_counts", keys, index=["recorded_on"])
     polygons = feature_polygons(read_features(spark, data_dir))
 
     def count(addresses: DataFrame, batch_id: int) -> None:
         day = F.expr("date_from_unix_date(int(floor(unix_seconds(recorded_at) / 86400))) AS recorded_on")
         located = locate(addresses, polygons).select(day, district_code("municipality_code").alias(DISTRICT))
-        added = additions.add(located.groupBy(*keys).count(), batch_id)
-        affected = lookup(additions.read(), added.select(*keys), keys, "left_semi")
-        totals.add(affected.groupBy(*keys).agg(F.expr("sum(count) AS n_addresses")), batch_id)
+        counts = checkpoint(located.groupBy(*keys).agg(F.expr("count(*) AS n_addresses")))
+        if totals.last_batch() is not None:
+            counts = stack(counts, totals.matching(counts))
+        totals.add(counts.groupBy(*keys).agg(F.expr("sum(n_addresses) AS n_addresses")), batch_id)
 
     dated = stream_table(spark, data_dir, "address_points", files_per_batch).where("recorded_at IS NOT NULL")
     dated = dated.drop("postal_code")

@@ -8,25 +8,33 @@ from pyspark.sql import DataFrame
 
 from demarc.folders import Folder
 from demarc.sinks.store import Store
-from demarc.workspace import shared_folder
+from demarc.workspace import setting, shared_folder
 
 Handler = Callable[[DataFrame, int], object]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def catch_up(stream: DataFrame, store: Store, name: str, handle: Handler) -> None:
     """Pass each new micro-batch of ``stream`` and its id to ``handle``, and return once nothing is left.
 
     Progress is kept under the store's folder, so calling this again continues where it stopped. The last batch may
-    then come a second time, which ``handle`` has to tolerate.
+    then come a second time, which ``handle`` has to tolerate. As long as nothing has ever arrived, ``handle`` gets
+    an empty batch with id -1, so that its tables exist.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress/{name}")
+    progress = Folder(store.spark, f"{store.root}/_progress/{name}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    if not progress.glob("commits/[0-9]*"):
+        handle(store.spark.createDataFrame([], stream.schema), -1)
 
 
 def catch_up_stateful(stream: DataFrame, store: Store, name: str, handle: Handler) -> None:
     """``catch_up`` for a stream that aggregates or deduplicates; its batches hold the rows that changed.
 
     State is never evicted by a watermark: the feeds have no bound on lateness, and no row may be dropped.
+    It therefore lives in RocksDB, on the executors' disks rather than their heaps.
     """
     spark = store.spark
 
@@ -37,4 +45,8 @@ def catch_up_stateful(stream: DataFrame, store: Store, name: str, handle: Handle
             batch.write.parquet(f"{staging.path}/batch")
             handle(spark.read.schema(batch.schema).parquet(f"{staging.path}/batch"), batch_id)
 
-    catch_up(stream, store, name, save_and_handle)
+    with (
+        setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        catch_up(stream, store, name, save_and_handle)

@@ -3,7 +3,9 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from demarc.operators.regions import Regions
 from demarc.sinks.journal import Journal
+from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.shapefiles import write_layers
 from demarc.sinks.store import Store
 from tests.support import plain_readers
@@ -32,6 +34,26 @@ def test_a_journal_ignores_replays_and_replaces_rows_by_key_across_compactions(s
     assert_same_rows(journal.read(), [("a", 5), ("b", 4), (None, 6), (None, 7), ("c", 8)])
 
 
+def test_a_journal_without_keys_is_compacted_and_searched_by_its_index(spark, tmp_path):
+    journal = Journal(Store(spark, tmp_path), "table", index=["id"], compact_after=2)
+    for batch_id in range(-1, 6):
+        journal.add(spark.range(10 * batch_id, 10 * batch_id + 11, numPartitions=1), batch_id)
+    assert len({path.split("/")[-2] for path in journal.read().inputFiles()}) == 3 and journal.read().count() == 77
+    found = journal.matching(spark.range(19, 21))
+    assert_same_rows(found, [(19,), (20,), (20,)])
+    assert "EqualTo(index_hash" in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(journal.unseen(spark.range(49, 53), 5), [(51,), (52,)])
+
+
+def test_half_a_write_of_regions_does_not_count(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    assert read_regions(store, "regions") is None
+    write_regions(store, "regions", Regions(spark.range(1), spark.range(2)))
+    with pytest.raises(Exception, match="stopped"):
+        write_regions(store, "regions", Regions(spark.range(3), spark.range(4).where("raise_error('stopped') IS NULL")))
+    assert [table.count() for table in read_regions(store, "regions")] == [1, 2]
+
+
 def test_an_export_is_split_by_size_and_replaced_by_a_rerun(spark, jts, tmp_path):
     frame = [[box(0, 0, 3, 3)[0][0], cell(1, 1)[0][0]]]
     rows = [(f"Öd {n}", cell(n, 0)) for n in range(20)] + [(None, frame), ("no shape", [])]

@@ -45,7 +45,7 @@ def test_a_stopped_build_resumes_and_a_changed_input_rebuilds(spark, small_dir,
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(build, "dissolve_in_parts", outage)
+        patch.setattr(build, "union_rings_at_levels", outage)
         build.boundary_build_from_files(spark, inputs, output)
     assert {"enriched_boundaries", "shared_postal_codes", "quarantined_archives"} <= versions(output).keys()
 

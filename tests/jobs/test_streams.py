@@ -1,4 +1,4 @@
-"""Each stream gets its table shuffled into three deliveries, is stopped in the middle of a batch, and resumes."""
+"""Each stream starts on an empty inbox, gets three shuffled deliveries, is stopped within a batch, and resumes."""
 
 import hashlib
 from random import Random
@@ -13,6 +13,7 @@ from demarc.sources.tables import SCHEMAS, table_path
 from demarc.streaming import downloads, geography, registers, sql
 from tests.support import plain_readers
 from tests.support.compare import assert_same_rows
+from tests.support.stored import assert_stored_shapes
 from tests.support.world import grouped
 
 
@@ -37,13 +38,18 @@ def interrupted(spark, data_dir, tmp_path, monkeypatch):
                 raise OSError("made-up outage")
             return added
 
+        before_any_delivery = job(spark, inbox, output)
+        assert before_any_delivery.isEmpty()
         deliver(0)
         deliver(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
             patch.setattr(Journal, "add", add_and_stop)
             job(spark, inbox, output, files_per_batch=1)
         deliver(2)
-        return job(spark, inbox, output)
+        result = job(spark, inbox, output)
+        assert result.dtypes == before_any_delivery.dtypes
+        assert not list(output.glob("_progress/*/state/**/*.delta")), "State is kept on the heap."
+        return result
 
     return run
 
@@ -85,7 +91,9 @@ def test_archives_are_enriched_once(interrupted, world, jts):
     assert_same_rows(interrupted(downloads.stream_archive_enrichment, "boundary_archives"), expected)
 
 
-def test_states_grow_into_the_batch_result(interrupted, world):
+def test_states_grow_into_the_batch_result(interrupted, spark, world, jts, tmp_path):
     members = grouped({(row.state, row.feature_id) for row in world.enriched})
     expected = [(state, len(members[state]), *shape.measures) for state, shape in world.states.items()]
     assert_same_rows(interrupted(geography.stream_state_boundaries, "boundary_features"), expected)
+    shapes = {(state,): shape for state, shape in world.states.items()}
+    assert_stored_shapes(Store(spark, tmp_path / "out"), "state_regions", ["state"], shapes, jts)

@@ -6,21 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarc.kernels.edges import SECOND_LAYER
-from demarc.operators.dissolve import (
-    MEASURES,
-    assemble,
-    dissolve,
-    dissolve_in_parts,
-    first_known,
-    measure,
-    whole_regions,
-)
+from demarc.operators.dissolve import MEASURES, assemble, dissolve, dissolve_mostly_lone, first_known, measure
 from demarc.operators.joins import stack
-from demarc.operators.overlay import in_both, overlay, union_rings_at_levels
+from demarc.operators.overlay import gap_rings, in_both, overlay, union_rings_at_levels
+from demarc.operators.piles import thin_piles
+from demarc.operators.regions import merge_regions
 from demarc.operators.tiling import TILE, TileLoad, tile
 from demarc.operators.unfolding import polygon_rows
+from demarc.plans.boundaries.quality import find_gaps
+from demarc.sinks.regions import read_regions, write_regions
+from demarc.sinks.store import Store
 from tests.support.builders import box, cell, ring, shape_table, triangle
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.stored import assert_stored_shapes
 from tests.support.world import grouped
 
 TINY_TILES = TileLoad(target=4, limit=16)
@@ -106,17 +104,52 @@ def test_intersection_matches_jts(spark, jts):
     assert_same_rows(assemble(rings, ["key"]).select("key", "area"), [row for row in areas.items() if row[1] > 1e-9])
 
 
-def test_a_region_with_a_long_outline_is_stored_in_parts(spark, jts):
-    random = Random(4)
+def test_stored_regions_have_one_layout_at_every_size(spark, jts, tmp_path):
+    random, store = Random(4), Store(spark, tmp_path)
     maze = [cell(x, y) for x, y in product(range(40), repeat=2) if random.random() < 0.7]
     shapes = shape_table(spark, [(None, geometry) for geometry in maze] + [("small", cell(0, 0)), ("none", None)])
-    parts = dissolve_in_parts(shapes, ["key"], shapes.groupBy("key").count(), TileLoad(200, 800))
-    rows = grouped((row.key, row.geometry) for row in rows_of(parts))
-    assert len(rows["small"]) == len(rows["none"]) == 1 < len(rows[None])
-    assert max(len(sum(sum(geometry, []), [])) for geometry in rows[None]) <= 800
-    assert jts.union(rows[None]).measures == jts.union(maze).measures
+    unions = {(None,): jts.union(maze), ("small",): jts.shape(cell(0, 0))}
     expected = [(None, len(maze), *jts.union(maze).measures), ("small", 1, 1.0, 4.0, 1, 0), ("none", 1, 0.0, 0.0, 0, 0)]
-    assert_same_rows(whole_regions(parts), expected)
+    for table, load in {"whole": TileLoad(10**5, 10**6), "tiled": TileLoad(200, 800)}.items():
+        write_regions(store, table, merge_regions(shapes, ["key"], shapes.groupBy("key").count(), load))
+        assert_same_rows(store.read(table), expected)
+        assert_stored_shapes(store, table, ["key"], unions, jts)
+    assert_same_rows(read_regions(store, "whole").shapes, read_regions(store, "tiled").shapes)
+
+
+@pytest.mark.parametrize("spread", [1, 0], ids=["scattered", "in a row"])
+def test_a_pile_of_near_copies_is_thinned_out_and_gives_the_same_rings(spark, jts, monkeypatch, spread):
+    random, load, largest = Random(5), TileLoad(200, 800), []
+
+    def near_copy(shift):
+        x, y = shift, 0.3 * shift + spread * random.random()
+        return [[ring(x + 2, y + 1, x + 9, y + 2, x + 8, y + 9, x + 1, y + 7), box(x + 4, y + 4, x + 6, y + 6)[0][0]]]
+
+    def recording(*arguments):
+        tiling = thin_piles(*arguments)
+        largest.append(tiling.rows.groupBy(*TILE).agg(F.sum("load").alias("load")).agg(F.max("load")).first()[0])
+        return tiling
+
+    pile = [near_copy(n / (150 if spread else 12)) for n in range(150)] + [cell(-9, -9)]
+    shapes = shape_table(spark, [("a", geometry) for geometry in pile])
+    (whole,) = rows_of(dissolve(shapes, ["key"]))
+    monkeypatch.setattr("demarc.operators.overlay.thin_piles", recording)
+    assert_same_rows(dissolve(shapes, ["key"], load=load), [whole])
+    assert largest[0] <= load.limit and whole[1:5] == pytest.approx(jts.union(pile).measures)
+
+
+def test_the_outer_shore_is_never_joined_but_islands_in_gaps_are(spark):
+    land = [cell(x, y) for x, y in product(range(40), repeat=2) if not 3 < max(abs(x - 20), abs(y - 20)) < 8]
+    shapes, load = shape_table(spark, [("", geometry) for geometry in land]), TileLoad(50, 200)
+    assert_same_rows(gap_rings(shapes, load).select("area"), [(225.0,), (-49.0,)])
+    assert_same_rows(find_gaps(shapes, F.lit(True)).measures.select("area", "perimeter"), [(176.0, 88.0)])
+
+
+def test_lone_rings_skip_the_merge_and_give_the_same_rows(spark):
+    random = Random(6)
+    rows = [(str(key), triangle(random, 9)) for key in range(40)] + [(None, cell(0, 0)), ("null", None), ("empty", [])]
+    shapes = shape_table(spark, rows + [(name, geometry) for name, (inputs, _) in CASES.items() for geometry in inputs])
+    assert_same_rows(dissolve_mostly_lone(shapes, ["key"]), dissolve(shapes, ["key"], drop_null_keys=False))
 
 
 @pytest.mark.parametrize("pile", [1, 60], ids=["spread out", "piled up"])

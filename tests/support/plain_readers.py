@@ -71,6 +71,11 @@ def sheets(content):
     return found
 
 
+def has_directory(content):
+    headers = {text for (row, _), text in sheets(content).get("Plz_Anhang", {}).items() if row == 1}
+    return headers >= {"PLZ", "Ort", "Bundesland", "adressierbar"}
+
+
 def directory(world, sheet_name=None):
     """From the named sheet of all workbooks, or else from the first sheet of the linked ones."""
     links, rows = {page.link for page in world.sql(WORKBOOK_LINKS)}, []
