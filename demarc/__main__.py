@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -20,10 +22,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("data_dir", help="folder with the input tables")
+        _, source, *settings = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help="where the input lies")
         command.add_argument("output_dir", help="folder for the result tables")
-        for setting in inspect.signature(job).parameters.values():
-            if setting.name not in ("spark", "data_dir", "output_dir"):
+        for setting in settings:
+            if setting.name != "output_dir":
                 flag, default = "--" + setting.name.replace("_", "-"), setting.default
                 command.add_argument(flag, default=default, help="default: %(default)s", **_parsed_like(default))
     return parser
@@ -32,6 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _parsed_like(default: object) -> dict:
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
+    if dataclasses.is_dataclass(default):
+        return {"type": lambda text: dataclasses.replace(default, **json.loads(text)), "metavar": "JSON"}
     return {"type": int if default is None else type(default)}
 
 

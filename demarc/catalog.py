@@ -1,10 +1,10 @@
 """The jobs that the command line offers, by name."""
 
-from demarc.plans.addresses import locating, postal_areas
-from demarc.plans.boundaries import enrichment, quality, regions, repair, service_areas, topology
+from demarc.plans.addresses import dated, locating, postal_areas
+from demarc.plans.boundaries import enrichment, proximity, quality, regions, repair, service_areas, topology
 from demarc.plans.changes import register, revisions
-from demarc.plans.downloads import build, loading
-from demarc.plans.maps import delivery, drawing
+from demarc.plans.downloads import build, footprints, loading, loose
+from demarc.plans.maps import delivery, drawing, geojson
 from demarc.plans.registers import audits, cleaning, postal_codes
 from demarc.streaming import downloads, geography, registers
 
@@ -22,6 +22,9 @@ _JOBS = (
     loading.postal_directory_from_named_sheet,
     loading.boundary_layer_load,
     loading.enriched_boundaries_from_files,
+    loose.load_download_folder,
+    loose.load_locality_file,
+    footprints.layer_footprints,
     cleaning.postal_directory,
     cleaning.postal_directory_pattern_states,
     cleaning.municipalities_in_order,
@@ -57,6 +60,7 @@ _JOBS = (
     topology.state_exclaves,
     topology.fill_missing_states,
     service_areas.postal_service_areas,
+    proximity.postal_codes_in_radius,
     repair.repair_coverage,
     drawing.map_layers,
     drawing.postal_label_points,
@@ -65,7 +69,9 @@ _JOBS = (
     delivery.state_map_raster,
     delivery.simplified_boundaries,
     delivery.export_postal_layers,
+    geojson.export_geojson_regions,
     locating.locate_addresses,
+    dated.addresses_as_of_date,
     locating.snap_stray_addresses,
     locating.postal_choropleth,
     locating.postal_area_agreement,

@@ -1,7 +1,12 @@
 """What the source files call things, and the values that results are labelled with."""
 
+from demarc.functions.projection import LambertConic
+
 COUNTRY = "AT"
 
+# The projection of the plane that all shapes and addresses lie on.
+PLANE = LambertConic((46, 49), origin_latitude=47.5, origin_longitude=13 + 20 / 60, origin_x=400_000, origin_y=400_000)
+
 # State abbreviations of the postal directory and their English names.
 STATE_NAMES = {
     "W": "Vienna",

@@ -74,14 +74,19 @@ def colour_regions(features: DataFrame, key: str) -> DataFrame:
     return coloured.selectExpr(f"node AS {key}", "coalesce(count, 0) AS n_neighbours", "colour")
 
 
+def map_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rings of the regions of all ``MAP_LEVELS``, by ``level`` and ``label``."""
+    features = read_features(spark, data_dir)
+    placed = lookup(features, stored_lookup(read_placements(spark, data_dir, features)), "municipality_code")
+    return level_rings(placed, MAP_LEVELS)
+
+
 def map_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: float = MAP_WIDTH
 ) -> DataFrame:
     """Publish the state, municipality and postal-code maps as labelled SVG paths, one layer per level."""
-    features = read_features(spark, data_dir)
-    placed = lookup(features, stored_lookup(read_placements(spark, data_dir, features)), "municipality_code")
     regions = (
-        scaled_rings(level_rings(placed, MAP_LEVELS), MAP_LEVELS, width)
+        scaled_rings(map_rings(spark, data_dir), MAP_LEVELS, width)
         .groupBy("level", "label")
         .agg(
             *(F.expr(f"{name[2:]}(p{name}) AS p{name}") for name in shapes.BOX),

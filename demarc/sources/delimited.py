@@ -63,17 +63,17 @@ def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) ->
 
 def read_delimited(
     spark: SparkSession, paths: Sequence[str], headers: Sequence[str], layout: Layout = Layout()
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Like ``parse_files``, for loose files of any size: each is read in as many splits as Spark cuts it into.
 
-    Rows are identified by ``path`` and ``line_no``, the line's number in its file. Unusable files give one row.
+    Returns the records, with their ``path`` and ``line_no``, and the ``path`` and ``status`` of the unusable files.
     """
     lines = _numbered_lines(spark, paths)
-    in_body = f"line_no > {layout.preamble_lines} AND line <> ''"
+    in_body = f"line_no > {layout.preamble_lines}"
     files = lines.groupBy("path").agg(
         F.expr("bool_and(is_valid_utf8(line)) AS is_text"),
         F.expr(f"count_if({in_body}) AS n_lines"),
-        F.expr(f"min(struct(line_no, line)) FILTER (WHERE {in_body}) AS head"),
+        F.expr(f"min(struct(line_no, rank, line)) FILTER (WHERE {in_body}) AS head"),
         F.expr(f"max(line_no) FILTER (WHERE {in_body}) - {int(layout.has_footer)} AS last_record"),
     )
     files = checkpoint(
@@ -83,8 +83,9 @@ def read_delimited(
     )
     records = lookup(lines.where(in_body), files.where("status = 'ok'"), "path", "inner")
     records = _bind_fields(records.where("line_no > head.line_no AND line_no <= last_record"), layout)
-    return records.select("path", "status", "line_no", "line", "is_rejected", "fields").unionByName(
-        files.where("status <> 'ok'").select("path", "status"), allowMissingColumns=True
+    return (
+        records.selectExpr("path", "line_no", "rank - head.rank AS record_no", "line", "is_rejected", "fields"),
+        files.where("status <> 'ok'").select("path", "status"),
     )
 
 
@@ -102,19 +103,26 @@ def split_fields(line: Column, separator: str) -> Column:
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Number each file's lines from the line counts of its splits, within which row ids are consecutive."""
+    """The lines that are not empty, with their ``line_no`` among all lines of the file and their ``rank`` among these.
+
+    Both come from the line counts of the file's splits, within which row ids are consecutive.
+    """
+    split = ["path", "split"]
     lines = checkpoint(
-        spark.read.text(list(paths)).selectExpr(
+        spark.read.text(list(paths), lineSep="\n").selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
+            "monotonically_increasing_id() AS line_no",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
-    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select("path", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    return lookup(lines, shifts, ["path", "split"], "inner").selectExpr("path", "id + shift AS line_no", "line")
+    numbered = filled = lines.where("line <> ''").withColumn("rank", F.monotonically_increasing_id())
+    for counted, name in ((lines, "line_no"), (filled, "rank")):
+        splits = counted.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max(name).alias("last_id"))
+        last_number = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
+        shifts = splits.select(*split, (last_number - F.col("last_id")).alias("shift"))
+        numbered = lookup(numbered, shifts, split).withColumn(name, F.col(name) + F.col("shift")).drop("shift")
+    return numbered
 
 
 def _bind_header(files: DataFrame, header_line: Column, headers: Column, layout: Layout) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.folders import escape_glob
+from demarc.folders import Folder, escape_glob
 from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.operators.columns import codes_as_text, select_required
 
@@ -57,9 +57,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The declared columns of a table. An absent column is an error, and codes stored as numbers become text."""
-    schema = SCHEMAS[table]
-    rows = select_required(spark.read.parquet(table_path(data_dir, table)), list(schema), source=table)
+    """The declared columns of a table. An absent column is an error, and codes stored as numbers become text.
+
+    Workbooks, archives and registers may instead be loose files, in the folders ``postal_workbooks``,
+    ``boundary_archives`` and ``register_files/<register_kind>``.
+    """
+    schema, folder = SCHEMAS[table], Folder(spark, str(data_dir))
+    if "content" in schema and not folder.glob(f"{table}.parquet") and folder.glob(table):
+        rows = read_files(spark, f"{escape_glob(folder.path)}/{table}", nested=True)
+        rows = rows.withColumn("register_kind", F.expr("split_part(url, '/', -2)"))
+    else:
+        rows = spark.read.parquet(table_path(data_dir, table))
+    rows = select_required(rows, list(schema), source=table)
     return codes_as_text(rows, [column for column, kind in schema.items() if kind == "string"])
 
 
@@ -72,15 +81,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{escape_glob(str(data_dir).rstrip('/'))}/{{{table}.parquet}}")
 
 
-def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Loose files in the layout of the stored-file tables; ``file_id`` is a hash of the path."""
-    return (
-        spark.read.format("binaryFile")
-        .load(list(paths))
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.col("path").alias("url"),
-            F.col("modificationTime").alias("fetched_at"),
-            "content",
-        )
+def read_files(spark: SparkSession, *paths: str, names: str = "*", nested: bool = False) -> DataFrame:
+    """Loose files in the layout of the stored-file tables, with their ``n_bytes``. ``file_id`` is a hash of the path.
+
+    Only files that match the glob ``names`` are read, in subfolders too if ``nested``. Empty files give no row.
+    """
+    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=names, recursiveFileLookup=nested)
+    return files.selectExpr(
+        "xxhash64(path) AS file_id", "path AS url", "modificationTime AS fetched_at", "content", "length AS n_bytes"
     )

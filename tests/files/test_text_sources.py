@@ -78,7 +78,8 @@ def test_loose_files_lose_their_own_preamble_and_footer_across_splits(spark, tmp
     (tmp_path / "b.csv").write_text("1\r\n2\r\nName;Code\r\n" + "".join(f"b{n};{n}\r\n\r\n" for n in numbers) + "end")
     (tmp_path / "c.csv").write_text("1\n2\nCode\n1\nend")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        records = read_delimited(spark, [str(tmp_path)], ["Code", "Name"]).select("status", "line_no", "fields")
-    expected = [("ok", 5 + n, [f"{n:04}", f"a{n}"]) for n in numbers]
-    expected += [("ok", 4 + 2 * n, [f"{n}", f"b{n}"]) for n in numbers]
-    assert_same_rows(records, expected + [("missing_column", None, None)])
+        records, unusable = read_delimited(spark, [str(tmp_path)], ["Code", "Name"])
+    expected = [(5 + n, 1 + n, [f"{n:04}", f"a{n}"]) for n in numbers]
+    expected += [(4 + 2 * n, 1 + n, [f"{n}", f"b{n}"]) for n in numbers]
+    assert_same_rows(records.select("line_no", "record_no", "fields"), expected)
+    assert_same_rows(unusable.select("status"), [("missing_column",)])
