@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from demarc.plans.addresses import locating, postal_areas
+from demarc.plans.addresses import dated, locating, postal_areas
 from demarc.plans.addresses.sql import COVERING_FEATURES
 from demarc.sinks.store import Store
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.world import grouped
 
 
@@ -51,9 +51,36 @@ def test_predictions_copy_the_nearest_other_address(spark, data_dir, world, tmp_
     assert report.share_correct == pytest.approx(sum(row[1] == row[2] for row in expected) / len(declaring))
 
 
-def test_postal_areas_are_voronoi_cells_on_land(spark, data_dir, world, jts):
+def test_postal_areas_are_voronoi_cells_on_land(spark, data_dir, world, jts, tmp_path):
     declared = grouped(((a.x, a.y), a.postal_code) for a in world.placed_addresses if a.postal_code is not None)
     sites = {position: min(codes) for position, codes in declared.items()}
     counts, areas = Counter(sites.values()), jts.nearest_site_areas(sites, world.land)
     expected = [(code, counts[code], area) for code, area in areas.items() if area >= 1]
-    assert_same_rows(postal_areas.postal_areas_from_addresses(spark, data_dir), expected)
+    assert_same_rows(postal_areas.postal_areas_from_addresses(spark, data_dir, tmp_path), expected)
+    parts = rows_of(Store(spark, tmp_path).read("postal_areas_from_addresses"))
+    written = world.merged((part.postal_code, part.geometry) for part in parts)
+    assert_same_rows([(code, counts[code], shape.area) for code, shape in written.items() if shape.area >= 1], expected)
+    assert (jts.union(part.geometry for part in parts) ^ world.land).area < 0.01
+
+
+def test_addresses_as_of_date(spark, data_dir, world, jts):
+    drafts = {r.revision_id: r for r in world.table("boundary_revisions") if None not in (r.g_id, r.valid_from)}
+    drafts = [r for r in drafts.values() if world.status(r.geometry) == "valid"]
+    drafts = [(r, jts.shape(r.geometry)) for r in sorted(drafts, key=lambda r: (r.valid_from, r.revision_id))][::-1]
+
+    def code_at(x, y, instant):
+        winners = {}
+        for draft, shape in drafts:
+            if draft.valid_from <= (instant or draft.valid_from):
+                winners.setdefault(draft.g_id, shape)
+        kept = [(world.features[key].g_id, shape) for key, shape in sorted(world.shapes.items())]
+        layer = [*winners.items(), *(row for row in kept if row[0] not in (None, *winners))]
+        near = (row for row in layer if row[1].is_near((x, y, x, y)))
+        return next((code for code, shape in near if shape.java.covers(jts.points((x, y)).java)), None)
+
+    expected = {address.address_id: (None, None) for address in world.table("address_points")}
+    recorded = {address.address_id: address.recorded_at for address in world.table("address_points")}
+    for key, x, y, *_ in world.placed_addresses:
+        expected[key] = recorded[key] and code_at(x, y, recorded[key]), code_at(x, y, None)
+    rows = [(key, then, now, None not in (then, now) and then != now) for key, (then, now) in expected.items()]
+    assert_same_rows(dated.addresses_as_of_date(spark, data_dir), rows)

@@ -13,6 +13,7 @@ from demarc.plans.downloads import sql as downloads_sql
 from demarc.plans.registers import audits, cleaning, postal_codes
 from demarc.plans.registers import sql as registers_sql
 from tests.support.compare import assert_same_rows
+from tests.support.stored import assert_written_in_order
 
 STATEMENTS = {
     cleaning.postal_directory: registers_sql.POSTAL_DIRECTORY,
@@ -38,7 +39,20 @@ STATEMENTS = {
     locating.postal_area_agreement: addresses_sql.POSTAL_AREA_AGREEMENT,
 }
 
+# The jobs that publish a sorted table of their own name, and its order.
+ORDERS = {
+    cleaning.postal_directory: ["country", "postal_code"],
+    cleaning.municipalities_in_order: ["sort_position"],
+    cleaning.districts_in_order: ["sort_position"],
+    postal_codes.district_postal_codes: ["political_district_code", "postal_code"],
+    postal_codes.shared_postal_codes: ["postal_code"],
+    enrichment.enriched_boundaries: ["country", "postal_code"],
+}
+
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_statement(spark, data_dir, world, job):
-    assert_same_rows(job(spark, data_dir), world.sql(STATEMENTS[job]))
+def test_job_equals_its_statement(spark, data_dir, world, tmp_path, job):
+    result = job(spark, data_dir, tmp_path) if job in ORDERS else job(spark, data_dir)
+    assert_same_rows(result, world.sql(STATEMENTS[job]))
+    if job in ORDERS:
+        assert_written_in_order(tmp_path, job.__name__, *ORDERS[job])

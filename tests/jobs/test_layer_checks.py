@@ -7,10 +7,12 @@ import pytest
 
 from demarc.plans.boundaries import quality, repair, service_areas, topology
 from demarc.plans.registers.sql import CODE_MENTIONS
+from demarc.sinks.store import Store
 from tests.support.brute import spread
 from tests.support.builders import box, cell, shape_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import near_pairs
+from tests.support.stored import assert_stored_shapes
 from tests.support.world import grouped
 
 
@@ -43,9 +45,14 @@ def test_area_quantiles_are_close(spark, data_dir, world):
             assert low * (1 - 1e-9) <= estimate <= high * (1 + 1e-9)
 
 
-def test_validation(spark, data_dir, world):
+def test_validation(spark, data_dir, world, tmp_path):
     expected = {(r.revision_id, r.g_id, world.status(r.geometry)) for r in world.table("boundary_revisions")}
-    assert_same_rows(quality.geometry_validation(spark, data_dir), expected)
+    assert_same_rows(quality.geometry_validation(spark, data_dir, tmp_path), expected)
+    store, drafts = Store(spark, tmp_path), {r.revision_id: r.geometry for r in world.table("boundary_revisions")}
+    valid = [(key, drafts[key]) for key, _, status in expected if status == "valid"]
+    assert_same_rows(store.read("valid_revisions").select("revision_id", "geometry"), valid)
+    invalid = [row for row in expected if row[2] != "valid"]
+    assert_same_rows(store.read("invalid_revisions").select("revision_id", "g_id", "status"), invalid)
 
 
 def test_overlaps(spark, data_dir, world):
@@ -57,9 +64,13 @@ def test_overlaps(spark, data_dir, world):
     assert_same_rows(quality.feature_overlaps(spark, data_dir), expected)
 
 
-def test_gaps(spark, data_dir, world, jts):
-    expected = [(*gap.box, gap.area, gap.length) for gap in gaps_in(world.land, jts) if gap.area >= 1]
-    assert_same_rows(quality.coverage_gaps(spark, data_dir), expected)
+def test_gaps(spark, data_dir, world, jts, tmp_path):
+    gaps, store = [gap for gap in gaps_in(world.land, jts) if gap.area >= 1], Store(spark, tmp_path)
+    expected = [(*gap.box, gap.area, gap.length) for gap in gaps]
+    assert_same_rows(quality.coverage_gaps(spark, data_dir, tmp_path), expected)
+    stored = rows_of(store.read("coverage_gaps"))
+    by_id = {row[:1]: min(gaps, key=lambda gap: math.dist(row[1:6], (*gap.box, gap.area))) for row in stored}
+    assert_stored_shapes(store, "coverage_gaps", ["gap_id"], by_id, jts)
 
 
 def test_neighbours(spark, data_dir, world):
@@ -68,7 +79,7 @@ def test_neighbours(spark, data_dir, world):
     assert_same_rows(topology.municipality_neighbours(spark, data_dir), [row for row in borders if row[2] > 0])
 
 
-def test_state_borders(spark, data_dir, world, jts):
+def test_state_borders(spark, data_dir, world, jts, tmp_path):
     expected = []
     for a, b in near_pairs(world.states):
         first, second = world.states[a], world.states[b]
@@ -76,7 +87,12 @@ def test_state_borders(spark, data_dir, world, jts):
         same_side = jts.lines_of(common_outline) & common_land
         if (length := common_outline.length - same_side.length) > 1e-6:
             expected.append((a, b, length))
-    assert_same_rows(topology.state_borders(spark, data_dir), expected)
+    assert_same_rows(topology.state_borders(spark, data_dir, tmp_path), expected)
+    lines = grouped((line[:2], line[2:6]) for line in rows_of(Store(spark, tmp_path).read("state_border_lines")))
+    assert_same_rows([(*pair, sum(math.dist(v[:2], v[2:]) for v in own)) for pair, own in lines.items()], expected)
+    for pair, own in lines.items():
+        middles = (jts.points(((x0 + x1) / 2, (y0 + y1) / 2)).java for x0, y0, x1, y1 in own)
+        assert all(world.states[state].outline.java.distance(middle) < 1e-6 for middle in middles for state in pair)
 
 
 def test_exclaves(spark, data_dir, world, jts):

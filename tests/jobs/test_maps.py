@@ -15,6 +15,7 @@ from tests.support.builders import box
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import as_pairs, near_pairs
 from tests.support.thinning import assert_faithful_thinning, stretches
+from tests.support.stored import rows_in_file_order
 
 
 def drawn(regions):
@@ -62,15 +63,19 @@ def test_touching_regions_differ_in_colour(spark, data_dir, world):
     brute.assert_greedy_colouring({row.postal_code: row.colour for row in rows}, links)
 
 
-def test_tiles(spark, data_dir, world, jts):
-    size, expected = 10_000, []
+def test_tiles(spark, data_dir, world, jts, tmp_path):
+    size, pieces = 10_000, {}
     for code, region in drawn(world.postal_regions).items():
         west, south, east, north = (int(side // size) for side in region.box)
         for x, y in product(range(west, east + 1), range(south, north + 1)):
             piece = region & jts.shape(box(x * size, y * size, (x + 1) * size, (y + 1) * size))
             if piece.area >= 1:
-                expected.append((x, y, code, piece.area, *piece.box))
-    assert_same_rows(delivery.postal_map_tiles(spark, data_dir), expected)
+                pieces[x, y, code] = piece
+    expected = [(*key, piece.area, *piece.box) for key, piece in pieces.items()]
+    assert_same_rows(delivery.postal_map_tiles(spark, data_dir, tmp_path), expected)
+    written = rows_in_file_order(tmp_path, "postal_map_tiles")
+    assert [row[:3] for row in written] == sorted(pieces)
+    assert all((jts.shape(row.geometry) ^ jts.shape(pieces[row[:3]].polygons)).area < 1e-3 for row in written)
 
 
 def test_raster(spark, data_dir, world):

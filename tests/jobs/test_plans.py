@@ -20,17 +20,34 @@ WITHOUT_PYTHON = [
     quality.feature_measures,
     delivery.state_map_raster,
     locating.locate_addresses,
-    topology.state_exclaves,
+    locating.snap_stray_addresses,
 ]
+WITH_ARROW_STEPS = [topology.state_exclaves]
 
 
 def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", WITHOUT_PYTHON, ids=lambda job: job.__name__)
-def test_final_plan_has_only_built_in_operators_and_equi_joins(spark, data_dir, job):
-    assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan(job(spark, data_dir)))
+def all_plans(spark, action):
+    """The plans of all queries that ``action`` runs, including those that end in a checkpoint or a scratch table."""
+
+    def finished():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore()
+
+    spark.range(1).collect()
+    first = finished().executionsList().last().executionId() + 1
+    action()
+    runs = (finished().execution(n) for n in range(first, finished().executionsList().last().executionId() + 1))
+    return "\n".join(run.get().physicalPlanDescription() for run in runs if run.isDefined())
+
+
+@pytest.mark.parametrize("job", WITHOUT_PYTHON + WITH_ARROW_STEPS, ids=lambda job: job.__name__)
+def test_every_stage_has_only_the_expected_operators_and_equi_joins(spark, data_dir, job):
+    plans = all_plans(spark, lambda: job(spark, data_dir).collect())
+    assert "Scan parquet" in plans and not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plans)
+    assert ("InArrow" in plans) == (job in WITH_ARROW_STEPS)
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir):

@@ -1,12 +1,15 @@
 """Merged regions against JTS unions."""
 
+import math
 from collections import Counter
 
-from demarc.plans.boundaries import regions
+from demarc.plans.boundaries import proximity, regions
 from demarc.plans.changes import register, revisions
 from demarc.plans.changes.sql import MUNICIPALITY_REGISTER_MERGE
 from demarc.plans.registers.sql import CODE_MENTIONS
+from demarc.sinks.store import Store
 from tests.support.compare import assert_same_rows, nulls_last, rows_of
+from tests.support.stored import assert_stored_shapes
 from tests.support.world import grouped
 
 
@@ -47,7 +50,7 @@ def test_districts(spark, data_dir, world, jts):
     assert_regions(regions.district_boundaries(spark, data_dir), expected, jts)
 
 
-def test_hierarchy(spark, data_dir, world):
+def test_hierarchy(spark, data_dir, world, jts, tmp_path):
     members = []
     for _, code, _, geometry in world.features.values():
         keys = [("country", "AT", None)]
@@ -55,11 +58,13 @@ def test_hierarchy(spark, data_dir, world):
             keys += [("municipality", code, code[:3]), ("district", code[:3], code[:1]), ("province", code[:1], "AT")]
         members += [(key, geometry) for key in keys]
     counts = Counter(key for key, _ in members)
-    expected = [(*key, counts[key], *shape.measures) for key, shape in world.merged(members).items()]
-    assert_same_rows(regions.boundary_hierarchy(spark, data_dir), expected)
+    merged = world.merged(members)
+    expected = [(*key, counts[key], *shape.measures) for key, shape in merged.items()]
+    assert_same_rows(regions.boundary_hierarchy(spark, data_dir, tmp_path), expected)
+    assert_stored_shapes(Store(spark, tmp_path), "boundary_hierarchy", ["level", "code", "parent_code"], merged, jts)
 
 
-def test_postal_regions_by_localities(spark, data_dir, world):
+def test_postal_regions_by_localities(spark, data_dir, world, jts, tmp_path):
     votes = Counter((row.municipality_code, row.postal_code) for row in world.sql(CODE_MENTIONS))
     elected = dict(sorted(votes, key=lambda pair: (-votes[pair], pair), reverse=True))
     groups = grouped((elected[f.g_id], f) for f in world.features.values() if f.g_id in elected)
@@ -67,10 +72,12 @@ def test_postal_regions_by_localities(spark, data_dir, world):
         (code, len({f.g_id for f in features}), *world.jts.union(f.geometry for f in features).measures)
         for code, features in groups.items()
     ]
-    assert_same_rows(regions.postal_boundaries_by_localities(spark, data_dir), expected)
+    assert_same_rows(regions.postal_boundaries_by_localities(spark, data_dir, tmp_path), expected)
+    merged = world.merged(((code,), f.geometry) for code, features in groups.items() for f in features)
+    assert_stored_shapes(Store(spark, tmp_path), "postal_boundaries_by_localities", ["postal_code"], merged, jts)
 
 
-def test_refresh_equals_a_fresh_build_and_can_be_repeated(spark, data_dir, world, tmp_path):
+def test_refresh_equals_a_fresh_build_and_can_be_repeated(spark, data_dir, world, jts, tmp_path, monkeypatch):
     def members(register_rows):
         codes = grouped((row[0], row[2]) for row in register_rows if row[2] is not None)
         return grouped((code, key) for key, f in world.features.items() for code in set(codes.get(f.g_id, ())))
@@ -84,8 +91,18 @@ def test_refresh_equals_a_fresh_build_and_can_be_repeated(spark, data_dir, world
         )
         for code, keys in after.items()
     ]
+    drawn, merge = [], register.merge_regions
+
+    def recording(features, *arguments):
+        drawn.append({row.postal_code for row in features.select("postal_code").collect()})
+        return merge(features, *arguments)
+
+    monkeypatch.setattr(register, "merge_regions", recording)
     for _ in range(2):
         assert_same_rows(register.postal_boundaries_refresh(spark, data_dir, tmp_path), expected)
+    assert drawn == [set(before), {row[0] for row in expected if row[1] != "kept"}]
+    merged = world.merged(((code,), world.features[key].geometry) for code, keys in after.items() for key in keys)
+    assert_stored_shapes(Store(spark, tmp_path), "refreshed_postal_boundaries", ["postal_code"], merged, jts)
 
 
 def test_revisions_replace_features_and_can_be_merged_again(spark, data_dir, world, jts, tmp_path):
@@ -105,3 +122,12 @@ def test_crosswalk(spark, data_dir, world, jts):
             if old.polygons and old.is_near(new.box) and (common := (old & new).area) >= 1:
                 expected.append((old_code, new_code, common, common / old.area, common / new.area))
     assert_same_rows(revisions.revision_crosswalk(spark, data_dir), expected)
+
+
+def test_postal_codes_in_radius(spark, data_dir, world):
+    centroids = {code: region.java.getCentroid() for code, region in world.postal_regions.items() if region.polygons}
+    centres = {code: (centroid.getX(), centroid.getY()) for code, centroid in centroids.items()}
+    pairs = [(a, b, *centres[a], math.dist(centres[a], centres[b])) for a in centres for b in centres]
+    radius = sorted(pair[-1] for pair in pairs)[len(pairs) // 3] + 0.01
+    expected = [pair for pair in pairs if pair[-1] <= radius]
+    assert_same_rows(proximity.postal_codes_in_radius(spark, data_dir, radius), expected)
