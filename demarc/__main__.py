@@ -6,20 +6,22 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import demarc
 from demarc.catalog import JOBS
 from demarc.sinks.store import Store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's settings."""
     parser = argparse.ArgumentParser(prog="demarc", description=demarc.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         _, source, *settings = inspect.signature(job).parameters.values()
@@ -28,21 +30,24 @@ def build_parser() -> argparse.ArgumentParser:
         for setting in settings:
             if setting.name != "output_dir":
                 flag, default = "--" + setting.name.replace("_", "-"), setting.default
-                command.add_argument(flag, default=default, help="default: %(default)s", **_parsed_like(default))
+                command.add_argument(flag, default=default, help="default: %(default)s", **_parsed_like(setting))
     return parser
 
 
-def _parsed_like(default: object) -> dict:
+def _parsed_like(setting: inspect.Parameter) -> dict:
+    default = setting.default
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
     if dataclasses.is_dataclass(default):
         return {"type": lambda text: dataclasses.replace(default, **json.loads(text)), "metavar": "JSON"}
-    return {"type": int if default is None else type(default)}
+    if default is None:
+        return {"type": int if setting.annotation.startswith("int") else str}
+    return {"type": type(default)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. The rows of a job that publishes nothing by itself are written to a table of the job's name."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(jobs).parse_args(arguments))
     name, output_dir = settings.pop("job"), settings.pop("output_dir")
     spark = (
         SparkSession.builder.appName(f"demarc {name}")
@@ -50,10 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
-        JOBS[name](spark, output_dir=output_dir, **settings)
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
+        jobs[name](spark, output_dir=output_dir, **settings)
     else:
-        Store(spark, output_dir).write(name, JOBS[name](spark, **settings))
+        Store(spark, output_dir).write(name, jobs[name](spark, **settings))
 
 
 if __name__ == "__main__":

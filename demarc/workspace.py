@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import posixpath
 import tempfile
 import uuid
@@ -11,13 +12,14 @@ from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.folders import OwnFolder
 
 _MOST_ACTIONS = 16
+_SMALL_SCAN_BYTES = 32 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -162,9 +164,23 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Hash a scan of only a few files over all cores by a unique ``key``; a scan of many files is left alone."""
+    """Hash a scan of a few small files over all cores by a unique ``key``. Spark splits any other scan by itself."""
     tasks = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(tasks, key) if len(scan.inputFiles()) < tasks else scan
+    if len(files := scan.inputFiles()) >= tasks:
+        return scan
+    # A stream's batch names no files, and has no estimate of its size.
+    n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())) if files else 0
+    return scan.repartition(tasks, key) if n_bytes < tasks * _SMALL_SCAN_BYTES else scan
+
+
+def ship(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size together with its classes, so executors do not need the package for it."""
+    return spark.sparkContext.broadcast(_WithClasses(cloudpickle.dumps(value)))
+
+
+class _WithClasses(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

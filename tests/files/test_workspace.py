@@ -1,9 +1,12 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
 
 from demarc.folders import Folder
-from demarc.workspace import Scratch, checkpoint, shared_folder
+from demarc.operators.tiling import TileLoad
+from demarc.workspace import Scratch, checkpoint, shared_folder, ship
 
 
 def session(master, setting):
@@ -43,3 +46,8 @@ def test_scratch_tables_go_when_superseded_or_at_the_end_unless_kept(spark):
         assert len(folder.glob("scratch-*")) == before + 2
         scratch.keep(second)
     assert len(folder.glob("scratch-*")) == before + 1 and second.count() == 2
+
+
+def test_a_shipped_value_loads_where_the_package_is_not_installed(spark):
+    load = f"import pickle; print(pickle.load(open({ship(spark, TileLoad(1, 2))._path!r}, 'rb')).limit)"
+    assert subprocess.run([sys.executable, "-I", "-c", load], capture_output=True, text=True).stdout == "2\n"
