@@ -25,7 +25,7 @@ from demarc.kernels.ragged import bounded_slices, expand, nest, offsets_of, run_
 from demarc.llm.tables import read_benchmark, read_documents
 from demarc.llm.text import characters, folding_table, sliced, whole_text
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.workspace import Scratch, measured, scratch_table
+from demarc.workspace import Scratch, measured, scratch_table, ship
 
 PASSAGES_PER_PASS = 20_000
 
@@ -84,7 +84,7 @@ def find_leaks(
         n_blocks = ceil(size["n_passages"] / passages_per_pass)
         for block in range(n_blocks):
             index = _Index(passages.where(f"pmod(xxhash64(*), {n_blocks}) = {block}").toArrow(), matching)
-            shipped = spark.sparkContext.broadcast(index)
+            shipped = ship(spark, index)
             found.append(scratch_table(texts.mapInArrow(lambda batches: shipped.value.search(batches), _LEAKS)))
             shipped.destroy()
     return reduce(DataFrame.union, found[1:] or found)

@@ -25,7 +25,7 @@ from demarc.llm.tables import read_documents
 from demarc.llm.text import sliced, whole_text
 from demarc.llm.tokenizing import Encoder, word_encoder
 from demarc.sinks.store import COMMIT_MARKER
-from demarc.workspace import fresh_folder, releasing_shuffles, task_count
+from demarc.workspace import fresh_folder, releasing_shuffles, ship, task_count
 
 _SHARDS = "doc_id long, shard int, offset long, n_tokens long, input_ids array<int>"
 _INDEX = "shard int, shard_start long, shard_tokens long"
@@ -65,7 +65,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
     without an id come last. Columns other than ``doc_id`` and ``text`` are ignored. No rows give empty tables.
     """
     spark = docs.sparkSession
-    shipped = spark.sparkContext.broadcast(encoder)
+    shipped = ship(spark, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
