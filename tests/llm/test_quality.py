@@ -1,6 +1,4 @@
 import base64
-import this
-from codecs import decode
 from collections import Counter
 from random import Random
 from textwrap import wrap
@@ -10,6 +8,9 @@ from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, tabl
 from tests.support.compare import assert_same_rows, rows_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+ENGLISH = """The river leaves the hills at a narrow gorge and then wanders for thirty miles through flat meadows.
+Farmers have cut it straight in places, but after every wet spring it finds its old bed again. A ferry still
+crosses below the mill, where the water is too deep for carts and nobody has found the money for a bridge."""
 
 
 def plain_counts(doc_id, text):
@@ -38,7 +39,7 @@ def test_bands_reject_filler_and_noise_and_keep_prose_of_any_length(spark):
     counting = " ".join(f"the page {number} is empty" for number in range(500))
     cases = [
         *((prose(length, length), None) for length in (20, 60, 300, 5000, 100_000)),
-        (decode(this.s, "rot13"), None),
+        (ENGLISH, None),
         (f"{prose(1, 3000)} {noise(1000)}", None),
         (None, "too_short"),
         ("again and " * 40, "repeated_words"),
