@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demarc.__main__ import main
 from demarc.llm.decontamination import drop_contaminated
 from demarc.llm.mixing import mix_sources
 from demarc.llm.partenum import PartEnum
@@ -21,7 +22,7 @@ from demarc.sinks.store import Store
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic."""
-    return drop_toxic(docs, fit_toxicity(docs, read_labels(spark, data_dir)))
+    return drop_toxic(docs, fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,11 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. ``output_dir`` gets a table per stage, and the files in ``tokens``."""
     store, docs = Store(spark, output_dir), read_documents(spark, data_dir)
-    *filters, (last_name, last_stage) = STAGES
-    for name, stage in filters:
-        docs = store.write(name, stage(spark, docs, data_dir))
-    return store.write(last_name, last_stage(spark, docs, data_dir, store.next_path("tokens")))
+    for name, stage in STAGES:
+        options = {"folder": store.next_path("tokens")} if stage is tokenized else {}
+        docs = store.write(name, stage(spark, docs, data_dir, **options))
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
