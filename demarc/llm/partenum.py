@@ -70,18 +70,18 @@ class PartEnum:
     def place(self, sizes: np.ndarray) -> Placing:
         """A pair meets in the band of its smaller set, so a set is in its own band and at most the one below."""
         limits, slack = self._band_limits(), 100 - self.percent
-        owner = np.tile(np.flatnonzero(sizes), 2)
-        size = sizes[owner]
-        band = np.searchsorted(limits, size) - (np.arange(len(owner)) >= len(owner) // 2)
-        limit = limits[band]
+        owner = np.flatnonzero(sizes)
+        band = np.searchsorted(limits, sizes[owner])
+        reaches_down = 100 * limits[band - 1] >= self.percent * sizes[owner]
+        owner, band = np.append(owner, owner[reaches_down]), np.append(band, band[reaches_down] - 1)
+        size, limit = sizes[owner], limits[band]
         distance = np.where(size <= limit, size * slack // self.percent, (size + limit) * slack // (100 + self.percent))
         n_parts = np.ceil((limit * slack // self.percent + 1) * (1 + self.spare) / (self.tolerated + 1)).astype(int)
         # Differences cost the most signatures when they are spread evenly over the parts.
         each, extra = np.divmod(distance, n_parts)
         lost = self._lost_signatures()
         may_differ = extra * lost[each + 1] + (n_parts - extra) * lost[each]
-        in_reach = 100 * limit >= self.percent * size
-        return Placing(*(column[in_reach] for column in (owner, band, n_parts, may_differ)))
+        return Placing(owner, band, n_parts, may_differ)
 
     def sign(self, sets: Sets, placing: Placing) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of each entry of ``placing``, and their offsets. The lowest bit is the parity of the band."""
