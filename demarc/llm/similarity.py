@@ -25,11 +25,11 @@ from demarc.kernels.links import components
 from demarc.kernels.ragged import nest, owners, unnest
 from demarc.llm.partenum import PartEnum, Sets
 from demarc.llm.tables import read_documents
-from demarc.llm.text import sliced, whole_text
+from demarc.llm.text import frugal, sliced, whole_text
 from demarc.operators.batches import map_batches
 from demarc.operators.graphs import connected_components
 from demarc.operators.joins import broadcast_if_small, lookup, total_bytes
-from demarc.workspace import Scratch, measured, releasing_shuffles, scratch_table, task_count
+from demarc.workspace import Scratch, measured, scratch_table, task_count
 
 TILE_SHINGLES = 1 << 18
 # A small set counts as this many shingles, which bounds the number of pairs in a tile.
@@ -81,7 +81,7 @@ def _text_hash() -> Column:
 def _grouped(docs: DataFrame, scheme: PartEnum, tile_shingles: int) -> DataFrame:
     """``similar_components`` with the ``text_hash`` of each row, and a ``group`` for those that may have partners."""
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), whole_text().alias("text"))
-    with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
+    with Scratch() as scratch, frugal(docs.sparkSession):
         profiles = scratch.table(_profiles(texts, scheme, scratch))
         sets = scratch.table(
             profiles.where("fingerprint IS NOT NULL")

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.kernels.ragged import bounded_slices, offsets_of
+from demarc.workspace import releasing_shuffles, setting
 
 WHITESPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITESPACE}]+"
 
 # Text per NumPy step: enough to amortise the overhead per call, little enough to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 1 << 22
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -40,6 +43,13 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """For the actions of a heavy step: send texts to Python in small batches, and free shuffle files at once."""
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)), releasing_shuffles(spark):
+        yield
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from demarc.folders import Folder
 from demarc.kernels.ragged import unnest
 from demarc.llm.tables import read_documents
-from demarc.llm.text import sliced, whole_text
+from demarc.llm.text import BATCH_BYTES, frugal, sliced, whole_text
 from demarc.llm.tokenizing import Encoder, word_encoder
 from demarc.sinks.store import COMMIT_MARKER
-from demarc.workspace import fresh_folder, releasing_shuffles, ship, task_count
+from demarc.workspace import fresh_folder, scratch_table, ship, task_count
 
 _SHARDS = "doc_id long, shard int, offset long, n_tokens long, input_ids array<int>"
 _INDEX = "shard int, shard_start long, shard_tokens long"
-_ENCODING_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in sliced(batches, _ENCODING_BYTES):
+        for batch in sliced(batches, BATCH_BYTES):
             ids = shipped.value.encode(batch["text"])
             offsets = written + ids.offsets.to_numpy().astype(np.int64)
             written = offsets[-1]
@@ -82,7 +81,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
     ranged = texts.repartitionByRange(layout.n_shards or task_count(spark), *order).sortWithinPartitions(*order[:2])
     encoded = ranged.select("doc_id", F.spark_partition_id().alias("shard"), "text").mapInArrow(encode, _SHARDS)
-    with releasing_shuffles(spark):
+    with frugal(spark):
         encoded.write.options(**layout.options()).parquet(f"{folder}/shards")
     shipped.destroy()
 
@@ -133,7 +132,8 @@ def export_tokens(docs: DataFrame, encoder: Encoder, folder: str | None = None)
     """Write token files, by default into the shared folder, and describe each document as it is read back."""
     folder = folder or fresh_folder(docs.sparkSession, "tokens")
     write_tokens(docs, folder, encoder)
-    return with_checksums(read_tokens(docs.sparkSession, folder))
+    with frugal(docs.sparkSession):
+        return scratch_table(with_checksums(read_tokens(docs.sparkSession, folder)))
 
 
 def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

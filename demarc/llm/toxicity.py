@@ -34,6 +34,7 @@ from demarc.llm.text import (
     GOLDEN,
     characters,
     folding_table,
+    frugal,
     hash_runs,
     mix,
     sliced,
@@ -42,14 +43,14 @@ from demarc.llm.text import (
     words_of,
 )
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.workspace import Scratch, measured, releasing_shuffles
+from demarc.workspace import Scratch, measured
 
 CLASSES = ("ordinary", "toxic")
 THRESHOLD = 0.5
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 STEM_LENGTH = 4
 
-_COUNTING_BYTES = 1 << 21
+_COUNTING_BYTES = 1 << 20
 # The key of the place before a text's first word.
 _START = 3
 # The two lowest bits of a key give its order.
@@ -123,7 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoo
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS is_toxic"))
     labelled = lookup(docs.select("doc_id", "text"), stored_lookup(known), "doc_id", "inner")
-    with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
+    with Scratch() as scratch, frugal(docs.sparkSession):
         examples = scratch.table(labelled.select("is_toxic", whole_text().alias("text")))
         counts, totals = _count_expressions(examples, scratch)
         suspects = _distinctive(counts, totals["tokens"], smoothing).orderBy(F.desc("evidence"), "key")
