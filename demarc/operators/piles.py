@@ -21,7 +21,7 @@ from demarc.kernels.outlines import outline_pieces
 from demarc.kernels.ragged import Paths, owners, to_points, unnest
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import lookup, measured_lookup, stack
-from demarc.operators.tiling import SMALLEST_TILE, TILE, TileLoad, Tiling, divide
+from demarc.operators.tiling import SMALLEST_TILE, TILE, TileLoad, Tiling, divide, is_overloaded
 from demarc.workspace import checkpoint, task_count
 
 POLYGONS_PER_LOT = 32
@@ -47,7 +47,7 @@ def thin_piles(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
             .agg(
                 F.expr("count(*) AS n_polygons"),
                 F.expr("min(weight) AS least_weight"),
-                F.expr(f"sum(load) > {load.limit} AS is_overloaded"),
+                F.expr(f"{is_overloaded(load)} AS is_overloaded"),
                 F.expr(f"count(*) > {_STALLED} * max(n_before) AS has_stalled"),
             )
             .where(f"n_polygons > {POLYGONS_PER_LOT} AND least_weight > 0 AND tile_size > {SMALLEST_TILE}D")

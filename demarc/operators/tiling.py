@@ -18,6 +18,7 @@ from demarc.workspace import checkpoint
 
 TILE = ("tile_size", "tile_x", "tile_y")
 SMALLEST_TILE = 2.0**-20
+_HIGHEST_PILE = 512
 
 # The load of a row that takes part only so that there are tiles wherever its box lies.
 WEIGHTLESS = 1e-12
@@ -58,9 +59,9 @@ def tile(rows: DataFrame, by: Sequence[str], load: TileLoad) -> Tiling:
     The grid is sized for the average density; tiles in which one key ``by`` is overloaded get a finer grid.
     """
     extent = "greatest(max(x_max) - min(x_min), max(y_max) - min(y_min))"
-    total, extent, size = rows.selectExpr("sum(load)", extent, _fitting_size(extent, load.target)).first()
+    overloaded, extent, size = rows.selectExpr(is_overloaded(load), extent, _fitting_size(extent, load.target)).first()
     tiling = Tiling(on_grid(rows, size), size, extent or 0.0)
-    return tiling if (total or 0) <= load.limit else refine(tiling, by, load)
+    return refine(tiling, by, load) if overloaded else tiling
 
 
 def tile_over(ground: DataFrame, points: DataFrame, load: TileLoad) -> DataFrame:
@@ -90,7 +91,7 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     while True:
         crowded, found = measured_lookup(
             rows.groupBy(*by, *TILE)
-            .agg(F.expr(f"if(sum(load) > {load.limit}, least({finer}, tile_size), null) AS finer_size"))
+            .agg(F.expr(f"if({is_overloaded(load)}, least({finer}, tile_size), null) AS finer_size"))
             .where("finer_size IS NOT NULL"),
             n_overloaded="count(*)",
             n_divisible="count_if(finer_size < tile_size)",
@@ -102,6 +103,13 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
         rows = divide(lookup(rows, crowded, [*by, *TILE]))
 
 
+def is_overloaded(load: TileLoad) -> str:
+    """SQL aggregate for whether rows are too much for one group: too heavy, or too many with nearly the same box."""
+    step = f"pow(2, floor(log2(greatest(x_max - x_min, y_max - y_min, {SMALLEST_TILE}D))) - 1)"
+    n_different = f"approx_count_distinct(xxhash64({step}, rint(x_min / {step}), rint(y_min / {step})), 0.1)"
+    return f"(sum(load) > {load.limit} OR count(*) > 1.5 * {n_different} + {_HIGHEST_PILE})"
+
+
 def _fitting_size(extent: str, target: int) -> str:
     """SQL aggregate for a tile side that gives the target load, but does not cut most boxes into many tiles."""
     by_load = f"{extent} / sqrt(sum(load) / {target})"

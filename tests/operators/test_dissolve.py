@@ -138,6 +138,13 @@ def test_a_pile_of_near_copies_is_thinned_out_and_gives_the_same_rings(spark, jt
     assert largest[0] <= load.limit and whole[1:5] == pytest.approx(jts.union(pile).measures)
 
 
+def test_a_high_pile_is_noticed_even_if_it_has_few_vertices(spark):
+    pile = shape_table(spark, [("a", box(n / 2000, n / 3000, 5, 5)) for n in range(700)])
+    row = shape_table(spark, [("a", cell(n, 0)) for n in range(700)])
+    load = TileLoad(10**5, 10**6)
+    assert [tile(polygon_rows(shapes, ["key"]), ["key"], load).has_piles for shapes in (pile, row)] == [True, False]
+
+
 def test_the_outer_shore_is_never_joined_but_islands_in_gaps_are(spark):
     land = [cell(x, y) for x, y in product(range(40), repeat=2) if not 3 < max(abs(x - 20), abs(y - 20)) < 8]
     shapes, load = shape_table(spark, [("", geometry) for geometry in land]), TileLoad(50, 200)
