@@ -83,6 +83,10 @@ class PartEnum:
         may_differ = extra * lost[each + 1] + (n_parts - extra) * lost[each]
         return Placing(owner, band, n_parts, may_differ)
 
+    def must_share(self, placing: Placing) -> np.ndarray:
+        """For each entry of ``placing``, the fewest signatures that it has in common with a similar set."""
+        return placing.n_parts * comb(self.cells, self.tolerated) - placing.may_differ
+
     def sign(self, sets: Sets, placing: Placing) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of each entry of ``placing``, and their offsets. The lowest bit is the parity of the band."""
         first_part = offsets_of(placing.n_parts)

@@ -1,6 +1,6 @@
 """An exact Jaccard join of documents on word shingles, by PartEnum signatures.
 
-1. The signatures of all documents are counted. A document with too many that no other has cannot have a partner,
+1. The signatures of all documents are counted. A document that shares too few with others cannot have a partner,
    which settles most of a corpus without moving any text.
 2. Equal sets among the rest collapse into one, so copies cost nothing further.
 3. Each set joins the buckets of its rarest signatures, and is compared with one pivot per bucket. That links a
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from demarc.kernels.links import components
 from demarc.kernels.ragged import nest, owners, unnest
 from demarc.llm.partenum import PartEnum, Sets
+from demarc.llm.signature_counts import PARITIES, shared_signatures
 from demarc.llm.tables import read_documents
 from demarc.llm.text import frugal, sliced, whole_text
 from demarc.operators.batches import map_batches
@@ -103,28 +104,15 @@ def _grouped(docs: DataFrame, scheme: PartEnum, tile_shingles: int) -> DataFrame
         return scratch_table(result.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
-def _held_alone(lists: DataFrame, owner: str, items: str) -> DataFrame:
-    """Each ``item`` that is in only one row's list of ``items``, with that row's ``owner``."""
-    counted = lists.select(owner, F.explode(items).alias("item")).groupBy("item")
-    return counted.agg(F.min(owner).alias(owner), F.count("*").alias("holders")).where("holders = 1").drop("holders")
-
-
 def _profiles(texts: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
     """Each row's ``n_shingles`` and, unless its signatures rule out any partner, its ``shingles`` and their hash."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            sets = scheme.sets(batch["text"])
-            placing = scheme.place(np.diff(sets.offsets))
-            signatures = nest(*scheme.sign(sets, placing))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(placing.owner), "signatures": signatures})
-
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = scheme.sets(batch["text"])
             placing = scheme.place(np.diff(sets.offsets))
-            alone = np.stack([batch[parity].fill_null(0).to_numpy() for parity in ("even", "odd")])
-            hopeful = set(placing.owner[alone[placing.band & 1, placing.owner] <= placing.may_differ].tolist())
+            shared = np.stack([batch[parity].fill_null(0).to_numpy() for parity in PARITIES])
+            hopeful = set(placing.owner[shared[placing.band & 1, placing.owner] >= scheme.must_share(placing)].tolist())
             bounds = enumerate(pairwise(sets.offsets.tolist()))
             shingles = [sets.shingles[start:end].view(np.int64) if i in hopeful else None for i, (start, end) in bounds]
             fingerprints = [None if kept is None else xxhash.xxh3_128_digest(kept) for kept in shingles]
@@ -138,17 +126,9 @@ def _profiles(texts: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame
                 }
             )
 
-    signed = texts.drop("text_hash").mapInArrow(sign, "doc_id long, signatures array<long>")
-    tallies = _held_alone(signed, "doc_id", "signatures").unionByName(texts.select("doc_id"), allowMissingColumns=True)
-    # Signatures are counted per band and id, so the counts say nothing about an id that several rows have.
-    alone = (
-        tallies.groupBy("doc_id")
-        .agg(*map(F.expr, ["count_if(item & 1 = 0) even", "count_if(item & 1 = 1) odd", "count_if(item IS NULL) n"]))
-        .where("n = 1")
-        .drop("n")
-    )
-    alone, size = measured(alone, scratch.table, n_bytes=total_bytes(alone))
-    return lookup(texts, broadcast_if_small(alone, size["n_bytes"]), "doc_id").mapInArrow(
+    counts = shared_signatures(texts, scheme)
+    counts, size = measured(counts, scratch.table, n_bytes=total_bytes(counts))
+    return lookup(texts, broadcast_if_small(counts, size["n_bytes"]), "doc_id").mapInArrow(
         profile, "doc_id long, text_hash long, n_shingles long, fingerprint binary, shingles array<long>"
     )
 
@@ -165,7 +145,9 @@ def _pivots(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
         placing = scheme.place(np.diff(sets.offsets))
         yield placing.owner, placing.may_differ, nest(*scheme.sign(sets, placing))
 
-    private = _held_alone(sets, "set_id", "shingles").groupBy("set_id").agg(F.count("*").alias("n_private"))
+    holders = sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets")).where("n_sets = 1")
+    private = private.groupBy("set_id").agg(F.count("*").alias("n_private"))
     hopeful = (
         lookup(sets.select("set_id", "n_shingles", "shingles"), private, "set_id")
         .fillna({"n_private": 0})

@@ -74,6 +74,8 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterator[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``text_slices`` for batches with a ``text`` column."""
+    # Workers are reused, and Arrow's allocator would keep all that their earlier tasks needed.
+    pa.default_memory_pool().release_unused()
     return (batch[part] for batch in batches for part in text_slices(batch["text"], n_bytes))
 
 
