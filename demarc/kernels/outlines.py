@@ -208,7 +208,8 @@ def _simple_rings(cycles: Paths, group: np.ndarray) -> Rings:
     starts = np.flatnonzero(run_starts(ring[order]))
     sizes = np.diff(starts, append=len(order))
     owner, step = expand(best_per_group(ring[order], -node[order]) - starts, sizes + 1)
-    paths = Paths(cycles.points[order[starts[owner] + step % sizes[owner]]], offsets_of(sizes + 1))
+    # Adding zero removes negative zeros, which would otherwise depend on the order of the input.
+    paths = Paths(cycles.points[order[starts[owner] + step % sizes[owner]]] + 0, offsets_of(sizes + 1))
     area = signed_areas(paths)
     paths = take_paths(paths, area != 0)
     return Rings(paths, group[cycle[order[starts]]][area != 0], area[area != 0], lengths(paths))

@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarc.functions.shapes import GEOMETRY_TYPE, ring_length, signed_ring_area
-from demarc.kernels.outlines import nest_rings
-from demarc.kernels.ragged import owners, read_paths, take_paths, unnest
+from demarc.functions.shapes import GEOMETRY_TYPE
+from demarc.kernels.edges import merge_equal, read_polygons, ring_edges
+from demarc.kernels.outlines import nest_rings, trace
+from demarc.kernels.ragged import Paths, owners, read_paths, take_paths, unnest
 from demarc.operators.batches import map_batches
-from demarc.operators.joins import lookup, stack, stored_lookup
-from demarc.operators.overlay import VERTICES_PER_TILE, union_rings
-from demarc.operators.tiling import TileLoad
+from demarc.operators.joins import lookup, measured_lookup, stack
+from demarc.operators.overlay import VERTICES_PER_TILE, covered, union_rings
+from demarc.operators.tiling import TileLoad, is_overloaded
+from demarc.operators.unfolding import polygon_rows
 
 MEASURES = ("area", "perimeter", "n_parts", "n_holes")
 
@@ -38,27 +40,24 @@ def dissolve(
     if drop_null_keys:
         rows = rows.dropna(subset=list(by))
     keys = rows.groupBy(*by).agg(*attributes) if attributes else rows.select(*by)
-    return assemble(union_rings(rows, by, load), by, keys)
+    return dissolve_keys(rows, by, keys, load)
 
 
-def dissolve_mostly_lone(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows of ``dissolve``, null keys included, for input in which most keys have a single row.
+def dissolve_keys(rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
+    """``dissolve`` for the regions and attributes in ``keys``, which are as in ``measure``.
 
-    A lone ring is its own union. It is only measured, turned counter-clockwise and started at its lowest vertex.
+    Most regions have a few shapes or just one. Those are merged whole, with one shuffle and nothing stored in
+    between, and only the others are tiled. Both ways give the same rows.
     """
-    rows = lookup(rows, stored_lookup(rows.groupBy(*by).agg(F.count("*").alias("_n")).where("_n > 1")), by)
-    is_lone = F.expr("_n IS NULL AND transform(geometry, polygon -> size(polygon)) <=> array(1)")
-    lone = (
-        rows.where(is_lone)
-        .selectExpr(*by, "geometry[0][0] AS ring")
-        .selectExpr(*by, f"{signed_ring_area()} AS area", f"{ring_length()} AS perimeter", "ring")
-        .withColumn("ring", F.expr("filter(ring, (vertex, i) -> vertex <> get(ring, i + 1))"))
-        .withColumn("ring", F.expr("if(area < 0, reverse(ring), ring)"))
-        .withColumn("first", F.expr("int(array_position(ring, array_min(ring)))"))
-        .withColumn("geometry", F.expr("array(array(concat(slice(ring, first, size(ring)), slice(ring, 1, first))))"))
-        .selectExpr(*by, "abs(area) AS area", "perimeter", "1L AS n_parts", "0L AS n_holes", "geometry")
-    )
-    return dissolve(rows.where(~is_lone), by, drop_null_keys=False).unionByName(lone)
+    polygons, few = polygon_rows(rows, by), load._replace(limit=min(4 * load.target, load.limit))
+    sized = polygons.groupBy(*by).agg(F.expr(f"{is_overloaded(few)} AS is_large"))
+    large, found = measured_lookup(sized.where("is_large"), n_regions="count(*)")
+    if not found["n_regions"]:
+        return _merged_whole(polygons, by, keys)
+    small_polygons, small_keys = (lookup(table, large, by, "left_anti") for table in (polygons, keys))
+    large_rows, large_keys = (lookup(table, large, by, "left_semi") for table in (rows, keys))
+    tiled = assemble(union_rings(large_rows, by, load), by, large_keys)
+    return _merged_whole(small_polygons, by, small_keys).unionByName(tiled)
 
 
 def first_known(column: str, order: Sequence[str]) -> Column:
@@ -96,10 +95,34 @@ def assemble(rings: DataFrame, by: Sequence[str], keys: DataFrame | None = None)
     return map_batches(regions, _assemble, regions.columns[:-2], f"geometry {GEOMETRY_TYPE}")
 
 
+def _merged_whole(polygons: DataFrame, by: Sequence[str], keys: DataFrame) -> DataFrame:
+    regions = stack(polygons, keys).groupBy(*by).agg(
+        *(F.expr(f"first({name}, true) AS {name}") for name in keys.columns if name not in by),
+        F.expr("collect_set(polygon) AS polygons"),
+        F.expr("coalesce(sum(load), 0) AS load"),
+    )
+    returns = f"area double, perimeter double, n_parts long, n_holes long, geometry {GEOMETRY_TYPE}"
+    return map_batches(regions, _merge, regions.columns[:-2], returns)
+
+
+def _merge(batch: pa.RecordBatch) -> Iterator[tuple]:
+    (polygons, offsets), count = unnest(batch["polygons"]), len(batch)
+    paths, polygon, turn = read_polygons(polygons)
+    everywhere = np.full(count, complex(np.inf, np.inf))
+    rings, _ = trace(merge_equal(ring_edges(paths, owners(offsets)[polygon], turn)), covered, -everywhere, everywhere)
+    sums = (np.bincount(rings.group, values, count).astype(float) for values in (rings.area, rings.length))
+    counts = (np.bincount(rings.group[chosen], minlength=count) for chosen in (rings.area > 0, rings.area < 0))
+    yield np.arange(count), *sums, *counts, _geometries(rings.paths, rings.group, rings.area, count)
+
+
 def _assemble(batch: pa.RecordBatch) -> Iterator[tuple]:
     members, offsets = unnest(batch["rings"])
-    rings, group = read_paths(members.field("ring")), owners(offsets)
+    rings, area = read_paths(members.field("ring")), members.field("area").to_numpy()
+    yield np.arange(len(batch)), _geometries(rings, owners(offsets), area, len(batch))
+
+
+def _geometries(rings: Paths, group: np.ndarray, area: np.ndarray, n_groups: int) -> pa.Array:
+    """Nest each group's rings in the order of their first edges, whatever order they came in."""
     starts = rings.offsets[:-1]
     order = np.lexsort((rings.points[starts + 1], rings.points[starts], group))
-    area = members.field("area").to_numpy()[order]
-    yield np.arange(len(batch)), nest_rings(take_paths(rings, order), group, area, len(batch))
+    return nest_rings(take_paths(rings, order), group[order], area[order], n_groups)

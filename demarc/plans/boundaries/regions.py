@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions.codes import district_code, province_code
-from demarc.operators.dissolve import assemble, dissolve, dissolve_mostly_lone, first_known
+from demarc.operators.dissolve import dissolve, dissolve_keys, first_known
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.operators.overlay import union_rings, union_rings_at_levels
+from demarc.operators.overlay import union_rings_at_levels
 from demarc.operators.regions import Outlines, merge_regions
 from demarc.plans.boundaries.enrichment import read_features, read_placements, read_postal_features, read_state_features
 from demarc.plans.conventions import COUNTRY
@@ -26,7 +26,7 @@ def state_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def municipality_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one merged shape per state and municipality name, which keeps namesakes in other states apart."""
-    municipalities = dissolve_mostly_lone(read_state_features(spark, data_dir), ["state", "municipality"])
+    municipalities = dissolve(read_state_features(spark, data_dir), ["state", "municipality"], drop_null_keys=False)
     return Store(spark, output_dir).write("municipality_boundaries", municipalities)
 
 
@@ -39,7 +39,7 @@ def municipality_boundaries_by_name(spark: SparkSession, data_dir: str, output_d
         .groupBy("municipality")
         .agg(first_known("state", ["country", "postal_code"]))
     )
-    regions = assemble(union_rings(features, ["municipality"]), ["municipality"], states)
+    regions = dissolve_keys(features, ["municipality"], states)
     return Store(spark, output_dir).write("municipality_boundaries_by_name", regions)
 
 
@@ -61,7 +61,7 @@ def district_boundaries(spark: SparkSession, data_dir: str, output_dir: str | No
         .select(DISTRICT, "entry.political_district", "entry.state")
     )
     districts = lookup(features.select(DISTRICT).distinct(), names, DISTRICT)
-    regions = assemble(union_rings(features, [DISTRICT]), [DISTRICT], districts)
+    regions = dissolve_keys(features, [DISTRICT], districts)
     return Store(spark, output_dir).write("district_boundaries", regions)
 
 

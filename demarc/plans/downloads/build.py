@@ -28,7 +28,7 @@ from demarc.plans.registers.postal_codes import DISTRICT, link_districts
 from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.store import Store
 from demarc.sources.tables import read_table
-from demarc.workspace import Background, concurrently
+from demarc.workspace import Background, checkpoint, concurrently
 
 # The columns that identify a region at each level.
 LEVELS = {"state": ["state"], "municipality": ["state", "municipality"], "postal_code": ["postal_code"]}
@@ -112,13 +112,16 @@ class Build:
         """Merge all ``levels`` in one shuffle of the polygons. A region has a ``crs`` if its features agree on it."""
         regions = f"array_compact(array({', '.join(map(self._region_of_feature, levels))})) AS regions"
         members = features.selectExpr(regions, "geometry", "crs")
-        outlines = Outlines(union_rings_at_levels(members))
         crs = F.expr("if(count(crs) = count(*) AND min(crs) = max(crs), min(crs), null) AS crs")
+        outlines, keys = concurrently(
+            self.spark,
+            lambda: Outlines(union_rings_at_levels(members)),
+            lambda: checkpoint(members.selectExpr("inline(regions)", "crs").groupBy("level", *_KEYS).agg(crs)),
+        )
 
         def write(level: str) -> Regions:
             by, is_level = LEVELS[level], f"level = '{level}'"
-            keys = members.selectExpr("inline(regions)", "crs").where(is_level).groupBy(*by).agg(crs)
-            merged = outlines.regions(by, keys, where=is_level)
+            merged = outlines.regions(by, keys.where(is_level).select(*by, "crs"), where=is_level)
             return write_regions(self.store, f"{level}_regions", merged, tag=self.tag)
 
         return concurrently(self.spark, *(partial(write, level) for level in levels))

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarc.kernels.edges import SECOND_LAYER
-from demarc.operators.dissolve import MEASURES, assemble, dissolve, dissolve_mostly_lone, first_known, measure
+from demarc.operators.dissolve import MEASURES, assemble, dissolve, first_known, measure
 from demarc.operators.joins import stack
-from demarc.operators.overlay import gap_rings, in_both, overlay, union_rings_at_levels
+from demarc.operators.overlay import gap_rings, in_both, overlay, union_rings, union_rings_at_levels
 from demarc.operators.piles import thin_piles
 from demarc.operators.regions import merge_regions
 from demarc.operators.tiling import TILE, TileLoad, tile
@@ -152,11 +152,12 @@ def test_the_outer_shore_is_never_joined_but_islands_in_gaps_are(spark):
     assert_same_rows(find_gaps(shapes, F.lit(True)).measures.select("area", "perimeter"), [(176.0, 88.0)])
 
 
-def test_lone_rings_skip_the_merge_and_give_the_same_rows(spark):
+def test_small_regions_skip_the_tiling_and_give_the_same_rows(spark):
     random = Random(6)
     rows = [(str(key), triangle(random, 9)) for key in range(40)] + [(None, cell(0, 0)), ("null", None), ("empty", [])]
     shapes = shape_table(spark, rows + [(name, geometry) for name, (inputs, _) in CASES.items() for geometry in inputs])
-    assert_same_rows(dissolve_mostly_lone(shapes, ["key"]), dissolve(shapes, ["key"], drop_null_keys=False))
+    tiled = assemble(union_rings(shapes, ["key"]), ["key"], shapes.select("key"))
+    assert_same_rows(dissolve(shapes, ["key"], drop_null_keys=False), tiled)
 
 
 @pytest.mark.parametrize("pile", [1, 60], ids=["spread out", "piled up"])
