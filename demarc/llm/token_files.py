@@ -24,7 +24,7 @@ from demarc.kernels.ragged import unnest
 from demarc.llm.tables import read_documents
 from demarc.llm.text import BATCH_BYTES, frugal, sliced, whole_text
 from demarc.llm.tokenizing import Encoder, word_encoder
-from demarc.sinks.store import COMMIT_MARKER
+from demarc.sinks.store import COMMIT_MARKER, Store
 from demarc.workspace import fresh_folder, scratch_table, ship, task_count
 
 _SHARDS = "doc_id long, shard int, offset long, n_tokens long, input_ids array<int>"
@@ -138,4 +138,4 @@ def export_tokens(docs: DataFrame, encoder: Encoder, folder: str | None = None)
 
 def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and give each one's position, length and checksum in the files."""
-    return export_tokens(read_documents(spark, data_dir), word_encoder(), output_dir)
+    return export_tokens(read_documents(spark, data_dir), word_encoder(), Store(spark, output_dir).next_path("tokens"))

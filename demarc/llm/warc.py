@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from demarc.llm.tables import read_pages
 from demarc.llm.warc_reader import RECORD_END, read_warc
 from demarc.operators.joins import lookup, stored_lookup
-from demarc.workspace import fresh_folder, scratch_table
+from demarc.sinks.store import Store
+from demarc.workspace import scratch_table
 
 MIN_REVISIT_BYTES = 1000
 
@@ -79,7 +80,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, and describe each as it is read back from the files."""
-    folder = output_dir or fresh_folder(spark, "warc")
+    folder = Store(spark, output_dir).next_path("warc")
     write_warc(read_pages(spark, data_dir), folder)
     return archived_pages(read_warc(spark, folder))
 

@@ -6,8 +6,11 @@ from random import Random
 
 import pyarrow as pa
 
-from demarc.llm.secret_scan import BASE_RULES, Ledger, rule_version, scan_versions, secret_report
+from demarc.__main__ import main
+from demarc.llm.catalog import JOBS
+from demarc.llm.secret_scan import BASE_RULES, Ledger, rule_version, scan_versions
 from demarc.llm.spans import Rule, span_report
+from demarc.sinks.store import Store
 from tests.llm.corpus import odd_documents, sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
 
@@ -72,9 +75,11 @@ def test_known_formats_are_found(spark):
     assert {row.path: [span.kind for span in row.spans] for row in found.collect()} == {kind: [kind] for kind in texts}
 
 
-def test_sample_documents(spark):
-    expected = [plain_report(*row) for row in sample_rows("documents", "doc_id", "text", scale="sf0.01")]
-    assert_same_rows(secret_report(spark, sample_dir("sf0.01")), expected)
+def test_sample_documents_from_the_command_line(spark, tmp_path):
+    main(["secret_report", sample_dir("sf0.01"), str(tmp_path), "--ledger-dir", str(tmp_path / "ledger")], JOBS)
+    docs = sample_rows("documents", "doc_id", "text", scale="sf0.01")
+    assert_same_rows(Store(spark, tmp_path).read("secret_report"), [plain_report(*row) for row in docs])
+    assert Ledger(spark, tmp_path / "ledger").read().count() == len({text for _, text in docs})
 
 
 def test_no_versions_give_no_rows(spark):
