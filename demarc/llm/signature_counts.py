@@ -41,8 +41,8 @@ def shared_signatures(texts: DataFrame, scheme: PartEnum, shard_bytes: int = SHA
 
     dealt = texts.select("doc_id", "text").mapInArrow(deal, "shard long, signatures array<long>, ids array<long>")
     shards = dealt.repartition(task_count(texts.sparkSession), "shard").groupBy("shard")
-    counted = shards.applyInArrow(_count_shared, "doc_id long, even long, odd long")
-    return counted.groupBy("doc_id").agg(*(F.sum(parity).alias(parity) for parity in PARITIES))
+    shared = shards.applyInArrow(_shared, "doc_id long, parity long").groupBy("doc_id")
+    return shared.agg(*(F.count_if(F.col("parity") == parity).alias(name) for parity, name in enumerate(PARITIES)))
 
 
 def _signed(texts: pa.Array, scheme: PartEnum) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,12 +64,11 @@ def _salted(signatures: np.ndarray) -> np.ndarray:
     return signatures + (salt << 1)
 
 
-def _count_shared(shard: pa.Table) -> pa.Table:
+def _shared(shard: pa.Table) -> pa.Table:
+    """One row for each holder of each signature that has several."""
     signatures, ids = (shard[name].combine_chunks().flatten() for name in ("signatures", "ids"))
     signatures = signatures.to_numpy()
     order = np.argsort(signatures)
     repeats = ~run_starts(signatures[order])
     shared = order[repeats | np.roll(repeats, -1)]
-    found = pa.table({"doc_id": ids.take(shared), "even": ~signatures[shared] & 1, "odd": signatures[shared] & 1})
-    sums = found.group_by("doc_id", use_threads=False).aggregate([(parity, "sum") for parity in PARITIES])
-    return sums.rename_columns({f"{parity}_sum": parity for parity in PARITIES})
+    return pa.table({"doc_id": ids.take(shared), "parity": signatures[shared] & 1})
