@@ -7,13 +7,15 @@
    group of near copies in linear time.
 4. Sets that share a pivot and are still unconnected are compared in tiles of bounded size, so no link is lost.
 
-Shingles are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
+Components need only enough links to connect them. ``jaccard_join`` lists all links, so its tiles cover every set
+of a pivot. Shingles are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,53 @@ TILE_SHINGLES = 1 << 18
 # A small set counts as this many shingles, which bounds the number of pairs in a tile.
 _LEAST_WEIGHT = 256
 _COLUMNS_PER_PRODUCT = 4096
+_PAIRS = "a long, b long, n_common long, n_union long"
+
+
+class Joined(NamedTuple):
+    """A class is the rows with one set of shingles, and is named by their smallest id.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other rows that
+    are similar to it, copies included. ``pairs`` has each two similar classes once, as ``class_a <= class_b``, with
+    the sizes of their intersection and union, ``n_common`` and ``n_union``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(docs: DataFrame, scheme: PartEnum = PartEnum(), tile_shingles: int = TILE_SHINGLES) -> Joined:
+    """Every link between documents. Copies are not expanded, but ``n`` near copies can make ``n * (n - 1) / 2`` pairs.
+
+    A text that is null or has no words is a class of its own without links. Repeated rows each get their row and
+    count as copies. A class without any id is null, which sorts first, and an id with two texts can name two
+    classes. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    with Scratch() as scratch, frugal(docs.sparkSession):
+        profiles, sets = _distinct_sets(docs, scheme, scratch)
+        classes = sets.drop("shingles")
+        pivots = scratch.table(_pivots(sets, scheme, scratch))
+        pivots = pivots.union(pivots.selectExpr("pivot AS set_id", "pivot").distinct())
+        members = lookup(pivots, classes.select("set_id", "n_shingles"), "set_id", "inner")
+        tiles = _tiles(members.selectExpr("*", "set_id AS label", "true AS is_outside"), sets, tile_shingles)
+        found = _by_tile(tiles.where("i <= j"), lambda tile: _similar_in(tile, scheme.percent), _PAIRS)
+        links = scratch.table(found.distinct())
+        for end in "ab":
+            described = classes.selectExpr(f"set_id AS {end}", f"first_doc AS doc_{end}", f"copies AS copies_{end}")
+            links = lookup(links, described, end, "inner")
+        links = scratch.table(links)
+
+        ends = links.selectExpr("stack(2, a, copies_b, b, copies_a) AS (set_id, n_near)")
+        counted = lookup(classes, ends.groupBy("set_id").agg(F.sum("n_near").alias("n_near")), "set_id")
+        rows = lookup(profiles.drop("shingles"), counted.drop("n_shingles"), "fingerprint").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(first_doc, doc_id) AS class_id",
+            "zeroifnull(copies - 1) + zeroifnull(n_near) AS n_links",
+        )
+        named = links.withColumn("ids", F.sort_array(F.array("doc_a", "doc_b")))
+        pairs = named.selectExpr("ids[0] AS class_a", "ids[1] AS class_b", "n_common", "n_union")
+        return Joined(scratch_table(rows), scratch_table(pairs))
 
 
 def similar_components(docs: DataFrame, scheme: PartEnum = PartEnum(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
@@ -81,15 +130,8 @@ def _text_hash() -> Column:
 
 def _grouped(docs: DataFrame, scheme: PartEnum, tile_shingles: int) -> DataFrame:
     """``similar_components`` with the ``text_hash`` of each row, and a ``group`` for those that may have partners."""
-    texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), whole_text().alias("text"))
     with Scratch() as scratch, frugal(docs.sparkSession):
-        profiles = scratch.table(_profiles(texts, scheme, scratch))
-        sets = scratch.table(
-            profiles.where("fingerprint IS NOT NULL")
-            .groupBy("fingerprint", "n_shingles")
-            .agg(F.min("doc_id").alias("first_doc"), F.first("shingles").alias("shingles"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
+        profiles, sets = _distinct_sets(docs, scheme, scratch)
         members = scratch.table(_compared_with_pivots(_pivots(sets, scheme, scratch), sets, scheme.percent))
         labels = connected_components(members.where("is_similar").selectExpr("pivot AS a", "set_id AS b"))
         tiled = _links_in_tiles(members, labels, sets, scheme.percent, tile_shingles)
@@ -104,6 +146,18 @@ def _grouped(docs: DataFrame, scheme: PartEnum, tile_shingles: int) -> DataFrame
         return scratch_table(result.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
+def _distinct_sets(docs: DataFrame, scheme: PartEnum, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``_profiles`` of all rows, and each set that may have a partner with its ``first_doc`` and ``copies``."""
+    texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), whole_text().alias("text"))
+    profiles = scratch.table(_profiles(texts, scheme, scratch))
+    return profiles, scratch.table(
+        profiles.where("fingerprint IS NOT NULL")
+        .groupBy("fingerprint", "n_shingles")
+        .agg(F.expr("min(doc_id) AS first_doc"), F.expr("count(*) AS copies"), F.expr("first(shingles) AS shingles"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
 def _profiles(texts: DataFrame, scheme: PartEnum, scratch: Scratch) -> DataFrame:
     """Each row's ``n_shingles`` and, unless its signatures rule out any partner, its ``shingles`` and their hash."""
 
@@ -189,9 +243,20 @@ def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataF
 
 def _links_in_tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, load: int) -> DataFrame:
     """Compare each set that is not yet connected to a pivot of its own with all other sets of that pivot."""
-    members = _labelled(_labelled(members, labels, "set_id", "label"), labels, "pivot", "its_label").withColumns(
-        {"is_outside": F.expr("label <> its_label"), "weight": F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))}
-    )
+    members = _labelled(_labelled(members, labels, "set_id", "label"), labels, "pivot", "its_label")
+
+    def link(tile: pa.Table) -> pa.Table:
+        pairs, nodes = _similar_in(tile, percent), np.unique(tile["label"].to_numpy())
+        roots = nodes[components(len(nodes), *(np.searchsorted(nodes, pairs[end].to_numpy()) for end in "ab"))]
+        return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
+
+    tiles = _tiles(members.withColumn("is_outside", F.expr("label <> its_label")), sets, load)
+    return _by_tile(tiles, link, "a long, b long")
+
+
+def _tiles(members: DataFrame, sets: DataFrame, load: int) -> DataFrame:
+    """Deal each pivot's sets over a grid with ``load`` shingles a side: all as columns, those outside also as rows."""
+    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     grids = (
         members.groupBy("pivot")
         .agg(
@@ -204,19 +269,24 @@ def _links_in_tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, perc
     dealt = lookup(lookup(members, grids, "pivot", "inner"), sets.select("set_id", "shingles"), "set_id", "inner")
     across = "transform(sequence(0, n_columns - 1), j -> (pmod(xxhash64(set_id), n_rows) AS i, j AS j, true AS is_row))"
     down = "transform(sequence(0, n_rows - 1), i -> (i AS i, pmod(xxhash64(set_id), n_columns) AS j, false AS is_row))"
-    tiles = dealt.selectExpr("pivot", "label", "shingles", f"inline(if(is_outside, concat({across}, {down}), {down}))")
+    return dealt.selectExpr("pivot", "label", "shingles", f"inline(if(is_outside, concat({across}, {down}), {down}))")
 
-    def link(tile: pa.Table) -> pa.Table:
-        is_row = tile["is_row"].to_numpy()
-        ours, theirs = (_read_sets(tile["shingles"].filter(side).combine_chunks()) for side in (is_row, ~is_row))
-        sizes = np.add.outer(np.diff(ours.offsets), np.diff(theirs.offsets))
-        row, column = np.nonzero((100 + percent) * _intersections(ours, theirs) >= percent * sizes)
-        nodes, node = np.unique(tile["label"].to_numpy(), return_inverse=True)
-        roots = nodes[components(len(nodes), node[is_row][row], node[~is_row][column])]
-        return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
 
+def _by_tile(tiles: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     keys = ["pivot", "i", "j"]
-    return tiles.repartition(task_count(sets.sparkSession), *keys).groupBy(*keys).applyInArrow(link, "a long, b long")
+    return tiles.repartition(task_count(tiles.sparkSession), *keys).groupBy(*keys).applyInArrow(step, schema)
+
+
+def _similar_in(tile: pa.Table, percent: int) -> pa.Table:
+    """The labels ``a < b`` of each similar row and column of a tile, with their ``n_common`` and ``n_union``."""
+    is_row, label = tile["is_row"].to_numpy(), tile["label"].to_numpy()
+    ours, theirs = (_read_sets(tile["shingles"].filter(side).combine_chunks()) for side in (is_row, ~is_row))
+    common = _intersections(ours, theirs)
+    union = np.add.outer(np.diff(ours.offsets), np.diff(theirs.offsets)) - common
+    similar = np.nonzero((100 * common >= percent * union) & np.not_equal.outer(label[is_row], label[~is_row]))
+    a, b = label[is_row][similar[0]], label[~is_row][similar[1]]
+    sizes = {"n_common": common[similar], "n_union": union[similar]}
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)} | sizes)
 
 
 def _read_sets(lists: pa.Array) -> Sets:
