@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.llm.tables import read_pages
-from demarc.llm.warc_reader import RECORD_END, read_warc
+from demarc.llm.text import frugal
+from demarc.llm.warc_reader import GZIP_WINDOW, RECORD_END, read_warc
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.sinks.store import Store
 from demarc.workspace import scratch_table
@@ -18,7 +23,11 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 
 def write_warc(
-    pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = MIN_REVISIT_BYTES
+    pages: DataFrame,
+    folder: str,
+    date: str = "1970-01-01T00:00:00Z",
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    gzip_level: int | None = None,
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` to a new ``folder``, one file per task.
 
@@ -26,6 +35,7 @@ def write_warc(
     others are revisits of it. Rows that tie for that id are all responses, and a null id counts as the smallest.
     Null html is the empty payload, a null URL is ``about:blank``, and line breaks in URLs are percent-encoded.
     Other columns are ignored. Spark's committer publishes the files, so a retried task leaves nothing behind.
+    With a ``gzip_level``, each record is a gzip member of its own, so the files can still be read from any record.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     uri = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
@@ -53,7 +63,9 @@ def write_warc(
         "Content-Length": F.octet_length(block),
     }
     records = lookup(pages, stored_lookup(originals), "content").select(F.concat(_header("WARC/1.1", headers), block))
-    records.write.text(folder, compression="none", lineSep=RECORD_END.decode())
+    lines, line_end = (records, RECORD_END.decode()) if gzip_level is None else (_gzip_lines(records, gzip_level), "\0")
+    with frugal(pages.sparkSession):
+        lines.write.text(folder, compression="none", lineSep=line_end)
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -85,6 +97,24 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return archived_pages(read_warc(spark, folder))
 
 
+def _gzip_lines(records: DataFrame, level: int) -> DataFrame:
+    """Each record as a gzip member, less a closing zero byte, which the text writer adds as the end of the line.
+
+    A member ends with the highest byte of its content's size. Where that is not zero, an empty member follows.
+    """
+
+    def line(record: bytes) -> bytes:
+        member = zlib.compress(record + RECORD_END, level, GZIP_WINDOW)
+        return (member + zlib.compress(b"", level, GZIP_WINDOW) if member[-1] else member)[:-1]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"line": pa.array(map(line, batch["record"].to_pylist()), pa.binary())})
+
+    packed = records.toDF("record").selectExpr("binary(record) AS record").mapInArrow(pack, "line binary")
+    return packed.selectExpr("string(line)")
+
+
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
     """Header lines and the empty line after them. Null fields are left out."""
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())

@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC files (ISO 28500) of any size in parallel, by verified boundary chains.
+"""Reading WARC files (ISO 28500) of any size in parallel, by verified boundary chains.
 
 A task that starts in the middle of a file cannot tell a record from a quotation of one inside a payload. So:
 
@@ -6,11 +6,15 @@ A task that starts in the middle of a file cannot tell a record from a quotation
 2. Pointer jumping, first within each range and then between ranges, finds the candidates that can be reached from
    the start of the file. Only those are records.
 3. Each task reads its range from the one verified offset at which the chain enters it.
+
+In a compressed file each record is a gzip member. A payload that is itself such a file does not shrink, so its
+members lie there verbatim and are rejected in the same way.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,8 +32,12 @@ from demarc.workspace import Scratch, measured, scratch_table, task_count
 RANGE_BYTES = 8 << 20
 MAX_HEADER_BYTES = 1 << 20
 RECORD_END = b"\r\n\r\n"
+# The window size by which zlib is asked for the gzip format.
+GZIP_WINDOW = 31
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
+_INFLATE_BYTES = 1 << 13
 _HEADER = re.compile(_MAGIC.pattern + rb"((?:[!-9;-~]++:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n){1,256}+)\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
@@ -52,13 +60,26 @@ class _Candidate(NamedTuple):
     block_start: int
     block_end: int
 
+    @property
+    def end(self) -> int:
+        return self.block_end + len(RECORD_END)
+
+
+class _Record(NamedTuple):
+    """A record's block includes the closing line breaks. An empty gzip member is padding, and has no ``headers``."""
+
+    headers: dict[str, str] | None
+    block: bytes
+    successor: int
+
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record of the files at ``path``, a folder or glob.
 
     The columns are ``path``, ``offset``, ``record_type``, ``headers`` by lower-case name, and the block, split into
     ``http_headers`` and ``payload``. Where a file's chain breaks, there is a row of type ``damaged``; what follows
-    a break cannot be told from payload. Empty files give no rows.
+    a break cannot be told from payload. Empty files give no rows. A file may be plain or compressed record by
+    record, whatever its name; one that is compressed as a whole has no chain, and counts as damaged.
     """
     files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path", "length")
     files = files.where("length > 0")
@@ -105,46 +126,100 @@ def _candidate(buffer: bytes, at: int) -> _Candidate | None:
     return _Candidate(headers, header.end(), header.end() + int(length))
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile, bytes]]:
-    """Each range with its open file and its bytes, which run on far enough to hold a header that starts in it."""
+class _Range:
+    """A byte range of an open file, buffered far enough to hold any header that starts in it."""
+
+    def __init__(self, file: pa.NativeFile, path: str, length: int, offset: int, stop: int):
+        self.path, self.length, self.offset, self.stop = path, length, offset, stop
+        self._file, self._buffer = file, file.read_at(min(stop + MAX_HEADER_BYTES, length) - offset, offset)
+        self._is_gzip = bool(_GZIP_MAGIC.match(file.read_at(min(length, 3), 0)))
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """The offset of everything in the range that looks like a record, and that of its successor."""
+        for magic in (_GZIP_MAGIC if self._is_gzip else _MAGIC).finditer(self._buffer):
+            if (offset := self.offset + magic.start()) >= self.stop:
+                return
+            if found := _candidate(self._buffer, magic.start()):
+                yield offset, self.offset + found.end
+            elif self._is_gzip and (record := self._inflated(offset)):
+                yield offset, record.successor
+
+    def rows(self) -> Iterator[dict]:
+        """The records of the chain that begins at the range's offset, up to its end or a break."""
+        offset = self.offset
+        while offset < self.stop:
+            place = {"path": self.path, "offset": offset}
+            if not (record := self._inflated(offset) if self._is_gzip else self._plain(offset)):
+                yield place | {"record_type": "damaged"}
+                return
+            if record.headers:
+                yield place | _described(record)
+            offset = record.successor
+
+    def _bytes(self, start: int, end: int) -> bytes:
+        if end <= self.offset + len(self._buffer):
+            return self._buffer[start - self.offset : end - self.offset]
+        return self._file.read_at(end - start, start)
+
+    def _plain(self, offset: int) -> _Record | None:
+        found = _candidate(self._buffer, offset - self.offset)
+        if not found or (end := self.offset + found.end) > self.length:
+            return None
+        return _Record(found.headers, self._bytes(self.offset + found.block_start, end), end)
+
+    def _inflated(self, offset: int) -> _Record | None:
+        """Inflating stops once a member outgrows the length that its header declares."""
+        inflater, content, found = zlib.decompressobj(GZIP_WINDOW), bytearray(), None
+        while not inflater.eof:
+            if offset == self.length or len(content) > (found.end if found else MAX_HEADER_BYTES):
+                return None
+            packed = self._bytes(offset, min(offset + _INFLATE_BYTES, self.length))
+            try:
+                content += inflater.decompress(packed)
+            except zlib.error:
+                return None
+            offset += len(packed) - len(inflater.unused_data)
+            found = found or _candidate(content, 0)
+        if found and found.end == len(content):
+            return _Record(found.headers, bytes(memoryview(content)[found.block_start :]), offset)
+        return None if content else _Record(None, b"", offset)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[_Range]:
     for batch in batches:
         for part in batch.to_pylist():
             filesystem, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", part["path"]))
             with filesystem.open_input_file(path) as file:
-                end = min(part["stop"] + MAX_HEADER_BYTES, part["length"])
-                yield part, file, file.read_at(end - part["offset"], part["offset"])
+                yield _Range(file, **part)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each candidate whose chain leaves the range, with the offset at which it does."""
-    for part, _, buffer in _opened(batches):
-        size = part["stop"] - part["offset"]
-        starts = (magic.start() for magic in _MAGIC.finditer(buffer) if magic.start() < size)
-        links = [(at, found.block_end + len(RECORD_END)) for at in starts if (found := _candidate(buffer, at))]
-        offset, successor = np.array(links, np.int64).reshape(-1, 2).T + part["offset"]
+    for part in _opened(batches):
+        offset, successor = np.array(list(part.links()), np.int64).reshape(-1, 2).T
         slot = np.searchsorted(offset, successor).clip(max=len(offset) - 1)
         exits = successor[roots(np.where(offset[slot] == successor, slot, np.arange(len(offset))))]
-        described = {name: pa.repeat(part[name], len(offset)) for name in ("path", "length")}
-        yield pa.record_batch(described | {"offset": offset, "exit": exits}).filter(exits >= part["stop"])
+        file = {"path": pa.repeat(part.path, len(offset)), "length": pa.repeat(part.length, len(offset))}
+        yield pa.record_batch(file | {"offset": offset, "exit": exits}).filter(exits >= part.stop)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, file, buffer in _opened(batches):
-        yield pa.RecordBatch.from_pylist(list(_records(part, file, buffer)), _RECORDS)
-
-
-def _records(part: dict, file: pa.NativeFile, buffer: bytes) -> Iterator[dict]:
-    base, at = part["offset"], 0
-    while base + at < part["stop"]:
-        place, found = {"path": part["path"], "offset": base + at}, _candidate(buffer, at)
-        if not found or base + found.block_end + len(RECORD_END) > part["length"]:
-            yield place | {"record_type": "damaged"}
-            return
-        start, at = found.block_start, found.block_end + len(RECORD_END)
-        block = buffer[start:at] if at <= len(buffer) else file.read_at(at - start, base + start)
-        kind = found.headers.get("warc-type") if block.endswith(RECORD_END) else "damaged"
-        http_headers, payload = None, block[: -len(RECORD_END)]
-        if found.headers.get("content-type", "").startswith("application/http"):
-            head, _, payload = payload.partition(RECORD_END)
-            http_headers = head.decode("latin-1")
-        yield place | {"record_type": kind, "headers": found.headers, "http_headers": http_headers, "payload": payload}
+    """A compressed range may hold many times its size, so batches are cut by what was inflated."""
+    for part in _opened(batches):
+        rows, n_bytes = [], 0
+        for row in part.rows():
+            if n_bytes >= RANGE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, n_bytes = [], 0
+            rows.append(row)
+            n_bytes += len(row.get("payload", b""))
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+
+
+def _described(record: _Record) -> dict:
+    kind = record.headers.get("warc-type") if record.block.endswith(RECORD_END) else "damaged"
+    http_headers, payload = None, record.block[: -len(RECORD_END)]
+    if record.headers.get("content-type", "").startswith("application/http"):
+        head, _, payload = payload.partition(RECORD_END)
+        http_headers = head.decode("latin-1")
+    return {"record_type": kind, "headers": record.headers, "http_headers": http_headers, "payload": payload}

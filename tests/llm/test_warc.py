@@ -1,5 +1,6 @@
 """The records quoted inside payloads and the damaged files are made up for the test."""
 
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -18,6 +19,11 @@ def record(block, length=None):
     return header + block + b"\r\n\r\n"
 
 
+def member(block):
+    """Level 0 leaves the block as it is, like one that does not shrink."""
+    return gzip.compress(record(block), 0, mtime=0)
+
+
 def described(page_id, html, refers_to=None):
     payload, kind = (html or "").encode(), "response" if refers_to is None else "revisit"
     return page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, refers_to
@@ -53,6 +59,26 @@ def test_records_quoted_in_payloads_are_rejected(spark, tmp_path, range_bytes):
     assert_same_rows(found, [(*row, "resource") for row in [*zip(offsets, blocks), (0, b"alone")]])
 
 
+@pytest.mark.parametrize("range_bytes", [97, 1 << 20])
+def test_gzip_members_quoted_in_payloads_are_rejected_and_damage_is_reported(spark, tmp_path, range_bytes):
+    blocks = [b"first", member(b"quoted") * 9, b"", b"\x1f\x8b\x08" * 40, record(b"plain"), b"x" * 9000, b"last"]
+    sound, flipped = member(b"sound"), member(b"checked").replace(b"checked", b"changed")
+    files = {
+        "good": b"".join(map(member, blocks)) + gzip.compress(b""),
+        "cut": sound + member(b"x" * 300)[:-3],
+        "flipped": sound + flipped + sound,
+        "whole": gzip.compress(record(b"one") + record(b"two")),
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    found = read_warc(spark, str(tmp_path), range_bytes)
+    found = found.selectExpr("substring_index(path, '/', -1) AS name", "offset", "record_type", "payload")
+    expected = [("good", len(b"".join(map(member, blocks[:at]))), "resource", block) for at, block in enumerate(blocks)]
+    for name in ("cut", "flipped"):
+        expected += [(name, 0, "resource", b"sound"), (name, len(sound), "damaged", None)]
+    assert_same_rows(found, [*expected, ("whole", 0, "damaged", None)])
+
+
 def test_a_broken_chain_is_reported_and_costs_no_earlier_record(spark, tmp_path):
     sound = record(b"sound")
     files = {"cut": sound + record(b"x" * 300)[:-9], "garbled": sound + b"junk" * 30 + sound, "text": b"hello"}
@@ -64,7 +90,8 @@ def test_a_broken_chain_is_reported_and_costs_no_earlier_record(spark, tmp_path)
     assert_same_rows(found, [*expected, ("text", 0, "damaged")])
 
 
-def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, gzip_level):
     large, small, quoting = "é" * 500, "x" * 999, record(b"quoted").decode() * 40
     rows = [
         (1, "http://a", large, 7),
@@ -78,13 +105,16 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
         (-1, "http://e", quoting, 6),
         (6, "http://f", quoting, None),
         (6, "http://f", prose(1, 60_000), None),
+        (8, "http://g", "huge " * 3_500_000, None),
     ]
     folder = tmp_path / "archive"
-    write_warc(table(spark, [row[:3] for row in rows], PAGES, clashing=["payload", "content"]), str(folder))
+    pages = table(spark, [row[:3] for row in rows], PAGES, clashing=["payload", "content"])
+    write_warc(pages, str(folder), gzip_level=gzip_level)
     expected = [described(page_id, html, refers_to) for page_id, _, html, refers_to in rows]
     assert_same_rows(archived_pages(read_warc(spark, str(folder), range_bytes=4096)), expected)
 
-    records = [found for path in folder.glob("part-*") for found in read_in_sequence(path.read_bytes())]
+    unpack = gzip.decompress if gzip_level else bytes
+    records = [found for path in folder.glob("part-*") for found in read_in_sequence(unpack(path.read_bytes()))]
     payloads = {headers["WARC-Record-ID"]: payload for headers, payload in records}
     assert len(records) == len(rows)
     for headers, payload in records:
@@ -98,6 +128,7 @@ def test_sample_pages(spark):
     assert_same_rows(page_archive(spark, sample_dir()), expected)
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    write_warc(table(spark, [], PAGES), str(tmp_path / "archive"))
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_no_pages_give_no_records(spark, tmp_path, gzip_level):
+    write_warc(table(spark, [], PAGES), str(tmp_path / "archive"), gzip_level=gzip_level)
     assert archived_pages(read_warc(spark, str(tmp_path / "archive"))).collect() == []
