@@ -90,10 +90,10 @@ def archived_pages(records: DataFrame) -> DataFrame:
     return pages.select("page_id", "payload.*", "record_type", "refers_to")
 
 
-def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, and describe each as it is read back from the files."""
+def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None, gzip_level: int = 4) -> DataFrame:
+    """Archive all pages in compressed records, and describe each as it is read back from the files."""
     folder = Store(spark, output_dir).next_path("warc")
-    write_warc(read_pages(spark, data_dir), folder)
+    write_warc(read_pages(spark, data_dir), folder, gzip_level=gzip_level)
     return archived_pages(read_warc(spark, folder))
 
 
