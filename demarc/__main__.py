@@ -8,10 +8,11 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import demarc
 from demarc.catalog import JOBS
+from demarc.session import session_builder
 from demarc.sinks.store import Store
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
@@ -49,12 +50,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. The rows of a job that publishes nothing by itself are written to a table of the job's name."""
     settings = vars(build_parser(jobs).parse_args(arguments))
     name, output_dir = settings.pop("job"), settings.pop("output_dir")
-    spark = (
-        SparkSession.builder.appName(f"demarc {name}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = session_builder(name).getOrCreate()
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         jobs[name](spark, output_dir=output_dir, **settings)
     else:
