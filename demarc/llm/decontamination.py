@@ -10,7 +10,7 @@ Texts are compared in lower case, with each run of other characters than letters
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from demarc.kernels.ragged import bounded_slices, expand, nest, offsets_of, run_starts, unnest
 from demarc.llm.tables import read_benchmark, read_documents
-from demarc.llm.text import characters, folding_table, sliced, whole_text
+from demarc.llm.text import characters, folding_table, sliced, text_function, whole_text
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.workspace import Scratch, measured, scratch_table, ship
 
@@ -76,30 +76,31 @@ def find_leaks(
     ``end``, both in code points, and ``edits``. Null and empty texts match nothing, on either side. Documents are
     never shuffled: the benchmark goes to them in blocks of ``passages_per_pass``, one block per scan.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    found = [spark.createDataFrame([], _LEAKS)]
     with Scratch() as scratch:
-        passages, size = measured(_passages(benchmark, matching), scratch.table, n_passages="count(*)")
-        n_blocks = ceil(size["n_passages"] / passages_per_pass)
-        for block in range(n_blocks):
-            index = _Index(passages.where(f"pmod(xxhash64(*), {n_blocks}) = {block}").toArrow(), matching)
-            shipped = ship(spark, index)
-            found.append(scratch_table(texts.mapInArrow(lambda batches: shipped.value.search(batches), _LEAKS)))
-            shipped.destroy()
-    return reduce(DataFrame.union, found[1:] or found)
+        return _searched(docs, _blocks(benchmark, matching, passages_per_pass, scratch), matching)
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, and the number of items and the fewest edits of its leaks."""
-    return _with_leaks(docs.select("doc_id", "text"), benchmark, matching, "left").selectExpr(
+    return _with_leaks(docs, find_leaks(docs, benchmark, matching), "left").selectExpr(
         "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "min_edits"
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows without any benchmark passage, unchanged. Each row is judged by its own text, whatever its id."""
-    return _with_leaks(docs, benchmark, matching, "left_anti").select("row.*")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), passages_per_pass: int = PASSAGES_PER_PASS
+) -> DataFrame:
+    """The rows without any benchmark passage, unchanged. Each row is judged by its own text, whatever its id.
+
+    Null and empty texts stay. A benchmark of one block is applied as a filter, so no text is shuffled however many
+    documents leak. The leaks of several blocks are gathered and joined back, which keeps the same rows.
+    """
+    with Scratch() as scratch:
+        blocks = _blocks(benchmark, matching, passages_per_pass, scratch)
+        if len(blocks) != 1:
+            return _with_leaks(docs, _searched(docs, blocks, matching), "left_anti").select("row.*")
+        shipped = ship(docs.sparkSession, _Index(blocks[0].toArrow(), matching))
+    return docs.where(~text_function(lambda: shipped.value.detector(), "boolean"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +108,28 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, how: str) -> DataFrame:
+def _blocks(benchmark: DataFrame, matching: Matching, passages_per_pass: int, scratch: Scratch) -> list[DataFrame]:
+    passages, size = measured(_passages(benchmark, matching), scratch.table, n_passages="count(*)")
+    n_blocks = ceil(size["n_passages"] / passages_per_pass)
+    return [passages.where(f"pmod(xxhash64(*), {n_blocks}) = {block}") for block in range(n_blocks)]
+
+
+def _searched(docs: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
+    found = [spark.createDataFrame([], _LEAKS)]
+    for block in blocks:
+        shipped = ship(spark, _Index(block.toArrow(), matching))
+        found.append(scratch_table(texts.mapInArrow(lambda batches: shipped.value.search(batches), _LEAKS)))
+        shipped.destroy()
+    return reduce(DataFrame.union, found[1:] or found)
+
+
+def _with_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     key = ["doc_id", "text_hash"]
-    leaks = find_leaks(docs, benchmark, matching).groupBy(*key)
-    leaks = leaks.agg(F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.min("edits").alias("min_edits"))
+    summary = F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.min("edits").alias("min_edits")
     keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
-    return lookup(keyed, stored_lookup(leaks), key, how)
+    return lookup(keyed, stored_lookup(leaks.groupBy(*key).agg(*summary)), key, how)
 
 
 def _normalise(texts: pa.Array, folding: np.ndarray) -> Normalised:
@@ -176,19 +193,38 @@ class _Index:
         self.postings = offsets_of(counts).astype(np.int32)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folding, present = folding_table(), np.zeros(1 << _PRESENCE_BITS, bool)
-        present[self.grams >> 32 - _PRESENCE_BITS] = True
+        """The best match of each document with each passage that it contains."""
+        folding, present = folding_table(), self._presence()
         for batch in sliced(batches, _SLICE_BYTES):
             text = _normalise(batch["text"], folding)
-            matches = [np.empty((4, 0), np.int64)]
-            for doc, passage, diagonal in self._dense_bands(text, present):
-                edits, end = self._align(text, doc, passage, diagonal)
-                matches.append(_best(np.stack([doc, passage, edits, end])[:, edits <= self.budgets[passage]]))
-            doc, passage, edits, end = _best(np.hstack(matches))
+            doc, passage, edits, end = self._matches(text, present)
             found = {name: batch[name].take(doc) for name in ("doc_id", "text_hash")}
             found |= {name: self.labels[name].take(passage).combine_chunks() for name in self.labels.column_names}
             yield pa.record_batch(found | {"end": text.origins[end - 1] + (text.codes[end - 1] != 0), "edits": edits})
 
+    def detector(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that says of each text whether it contains any passage."""
+        folding, present = folding_table(), self._presence()
+
+        def has_leak(texts: pa.Array) -> pa.Array:
+            doc = self._matches(_normalise(texts, folding), present)[0]
+            return pa.array(np.bincount(doc, minlength=len(texts)) > 0)
+
+        return has_leak
+
+    def _presence(self) -> np.ndarray:
+        """Which leading bits the block's q-grams have. That rules out most q-grams of a text without a search."""
+        present = np.zeros(1 << _PRESENCE_BITS, bool)
+        present[self.grams >> 32 - _PRESENCE_BITS] = True
+        return present
+
+    def _matches(self, text: Normalised, present: np.ndarray) -> np.ndarray:
+        matches = [np.empty((4, 0), np.int64)]
+        for doc, passage, diagonal in self._dense_bands(text, present):
+            edits, end = self._align(text, doc, passage, diagonal)
+            matches.append(_best(np.stack([doc, passage, edits, end])[:, edits <= self.budgets[passage]]))
+        return _best(np.hstack(matches))
+
     def _dense_bands(self, text: Normalised, present: np.ndarray) -> Iterator[np.ndarray]:
         """Documents, passages and first diagonals of the bands with as many shared q-grams as the lemma demands."""
         grams = _grams(text.codes, self.q)

@@ -68,11 +68,21 @@ def test_reformatted_and_partial_leaks_go_and_all_else_stays(spark):
     halves = [(4, item[:50]), (5, item[50:100])]
     docs = table(spark, leaking + halves + odd_documents(), clashing=["row", "text_hash", "n_items"], partitions=1)
     clean = halves + [row for row in odd_documents() if row != (None, prose("no id", 40))]
-    assert_same_rows(drop_contaminated(docs, items), [(*row, None, "kept", "kept", "kept") for row in clean])
+    for kept in drop_contaminated(docs, items), drop_contaminated(docs, items, passages_per_pass=7):
+        assert_same_rows(kept, [(*row, None, "kept", "kept", "kept") for row in clean])
     assert max(row.end for row in find_leaks(docs, items).where("doc_id = 1").collect()) == len(leaking[0][1])
 
 
+def test_dropping_leaks_neither_joins_nor_shuffles_the_documents(spark, capsys):
+    docs, items = (spark.read.parquet(f"{sample_dir()}/{name}.parquet") for name in ("documents", "benchmark"))
+    drop_contaminated(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Join|Exchange", plan)
+
+
 def test_empty_tables(spark):
+    assert drop_contaminated(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, "a", None)]
+    assert drop_contaminated(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
     assert flag_leaks(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, False, 0, None)]
     assert flag_leaks(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
 
