@@ -18,7 +18,7 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, either_join):
     item = prose("item", 30)
     clean = [(i, prose(i, 100)) for i in range(120)] + odd_documents()[:5]
     toxic = [(i, f"{prose(i, 30)} grubnik {prose(i + 0.5, 30)} snarfle") for i in range(200, 240)]

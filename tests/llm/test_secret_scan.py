@@ -41,7 +41,7 @@ def test_rules_match_like_plain_regular_expressions(spark):
     assert_same_rows(span_report(found, ["assign", "access", "hex"], []), [plain_report(*row) for row in rows])
 
 
-def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
+def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, either_join):
     pin, word, longer_word = Rule("pin", "[0-9]{4}"), Rule("word", "hush"), Rule("word", "hush+")
     history = [("a", 1, "1234"), ("a", 2, "gone"), ("b", 1, "1234"), (None, None, None)]
 

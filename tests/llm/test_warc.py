@@ -91,7 +91,7 @@ def test_a_broken_chain_is_reported_and_costs_no_earlier_record(spark, tmp_path)
 
 
 @pytest.mark.parametrize("gzip_level", [None, 1])
-def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, gzip_level):
+def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, gzip_level, either_join):
     large, small, quoting = "é" * 500, "x" * 999, record(b"quoted").decode() * 40
     rows = [
         (1, "http://a", large, 7),
