@@ -1,9 +1,12 @@
 """Finding benchmark text in documents by q-gram filtering (Rasmussen, Stoye and Myers, 2006).
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a text within ``k`` edits of a passage of
-``m`` characters shares at least ``m + 1 - (k + 1) * q`` of its q-grams, on ``k + 1`` neighbouring diagonals. So
-shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach the bound are aligned.
-The filter loses no match.
+A passage starts at every character of a benchmark item. By the q-gram lemma, a text within ``k`` edits of a passage
+of ``m`` characters shares at least ``m + 1 - (k + 1) * q`` of its q-grams, on ``k + 1`` neighbouring diagonals. So
+shared q-grams are counted in a window that slides along overlapping bands of diagonals, and only the windows that
+reach the bound are aligned. The filter loses no match.
+
+Items are indexed in stretches that overlap so that each passage lies whole in exactly one. That bounds a block of
+the index however long an item is, and lists no q-gram more than twice.
 
 Texts are compared in lower case, with each run of other characters than letters and digits as one space.
 """
@@ -27,11 +30,11 @@ from demarc.llm.text import characters, folding_table, sliced, text_function, wh
 from demarc.operators.joins import lookup, stored_lookup
 from demarc.workspace import Scratch, measured, scratch_table, ship
 
-PASSAGES_PER_PASS = 20_000
+PASSAGES_PER_PASS = 1_000_000
 
 _SLICE_BYTES = 1 << 20
 _HITS_PER_STEP = 1 << 20
-_BANDS_PER_STEP = 1 << 13
+_BANDS_PER_STEP = 1 << 7
 _PRESENCE_BITS = 24
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
@@ -40,13 +43,13 @@ _LEAKS = "doc_id long, text_hash long, item_id long, item_start long, end long,
 
 @dataclass(frozen=True)
 class Matching:
-    """A passage has ``length`` characters, and one starts every ``length / 2``; a shorter item is one passage.
+    """A passage has ``length`` characters, by default about 13 words, at any offset; a shorter item is one passage.
 
     A passage may differ by ``error_rate`` edits per character, or as many as the lemma can filter for its length.
     Items below ``min_length`` would match by chance, and are ignored.
     """
 
-    length: int = 100
+    length: int = 80
     min_length: int = 24
     error_rate: float = 0.08
     q: int = 10
@@ -109,9 +112,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(benchmark: DataFrame, matching: Matching, passages_per_pass: int, scratch: Scratch) -> list[DataFrame]:
-    passages, size = measured(_passages(benchmark, matching), scratch.table, n_passages="count(*)")
-    n_blocks = ceil(size["n_passages"] / passages_per_pass)
-    return [passages.where(f"pmod(xxhash64(*), {n_blocks}) = {block}") for block in range(n_blocks)]
+    # A stretch counts as full, so that a block of many short items is no larger than one of long items.
+    stretches, size = measured(_stretches(benchmark, matching), scratch.table, n_stretches="count(*)")
+    n_blocks = ceil(size["n_stretches"] / ceil(passages_per_pass / matching.length))
+    return [stretches.where(f"pmod(xxhash64(*), {n_blocks}) = {block}") for block in range(n_blocks)]
 
 
 def _searched(docs: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
@@ -142,8 +146,9 @@ def _normalise(texts: pa.Array, folding: np.ndarray) -> Normalised:
     return Normalised(folded[origins], offsets, origins - np.repeat(chars.offsets[:-1], np.diff(offsets)))
 
 
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    stride = matching.length // 2
+def _stretches(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``codes`` of up to ``matching.length`` successive passages, and the ``origins`` of the codes in the item."""
+    stride = matching.length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = folding_table()
@@ -151,15 +156,14 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
             text = _normalise(batch["text"], folding)
             sizes = np.diff(text.offsets) - 1
             last = np.maximum(sizes - matching.length, 0)
-            item, number = expand(np.zeros_like(sizes), (sizes >= matching.min_length) * (-(-last // stride) + 1))
-            starts = text.offsets[item] + np.minimum(number * stride, last[item])
-            lengths = np.minimum(sizes, matching.length)[item]
-            codes = nest(text.codes[expand(starts, lengths)[1]].view(np.int32), offsets_of(lengths))
-            columns = {"item_id": batch["item_id"].take(item), "item_start": text.origins[starts], "codes": codes}
-            yield pa.record_batch(columns)
+            item, number = expand(np.zeros_like(sizes), (sizes >= matching.min_length) * (last // stride + 1))
+            lengths = np.minimum(sizes[item] - number * stride, stride + matching.length - 1)
+            at, offsets = expand(text.offsets[item] + number * stride, lengths)[1], offsets_of(lengths)
+            codes, origins = nest(text.codes[at].view(np.int32), offsets), nest(text.origins[at], offsets)
+            yield pa.record_batch({"item_id": batch["item_id"].take(item), "origins": origins, "codes": codes})
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    return items.mapInArrow(cut, "item_id long, item_start long, codes array<int>")
+    return items.mapInArrow(cut, "item_id long, origins array<long>, codes array<int>")
 
 
 def _grams(codes: np.ndarray, q: int) -> np.ndarray:
@@ -173,22 +177,24 @@ def _grams(codes: np.ndarray, q: int) -> np.ndarray:
 
 
 class _Index:
-    """The q-grams of a block of passages, and the search with them."""
-
-    def __init__(self, passages: pa.Table, matching: Matching):
-        codes, self.offsets = unnest(passages["codes"].combine_chunks())
-        self.codes, self.labels = codes.to_numpy().view(np.uint32), passages.drop_columns("codes").combine_chunks()
-        self.q, self.lengths = matching.q, np.diff(self.offsets)
+    """The q-grams of a block of stretches, and the search with them. A passage is known by its start in ``codes``."""
+
+    def __init__(self, stretches: pa.Table, matching: Matching):
+        codes, self.offsets = unnest(stretches["codes"].combine_chunks())
+        self.codes, self.item_ids = codes.to_numpy().view(np.uint32), stretches["item_id"].combine_chunks()
+        self.origins = stretches["origins"].combine_chunks().flatten().to_numpy()
+        self.q, self.sizes = matching.q, np.diff(self.offsets)
+        self.lengths = np.minimum(self.sizes, matching.length)
         self.budgets = matching.budget(self.lengths)
         self.needed = self.lengths + 1 - (self.budgets + 1) * self.q
         # Bands start every ``step`` diagonals and are twice as wide, so one holds any ``step + 1`` in a row.
         self.step = max(int(self.budgets.max(initial=0)), 1)
 
-        passage, position = expand(self.offsets[:-1], self.lengths - self.q + 1)
+        stretch, position = expand(self.offsets[:-1], self.sizes - self.q + 1)
         grams = _grams(self.codes, self.q)[position]
         order = np.argsort(grams)
-        self.passage = passage[order].astype(np.int32)
-        self.place = (position - self.offsets[passage])[order].astype(np.int32)
+        self.stretch = stretch[order].astype(np.int32)
+        self.place = (position - self.offsets[stretch])[order].astype(np.int32)
         self.grams, counts = np.unique(grams, return_counts=True)
         self.postings = offsets_of(counts).astype(np.int32)
 
@@ -199,7 +205,8 @@ class _Index:
             text = _normalise(batch["text"], folding)
             doc, passage, edits, end = self._matches(text, present)
             found = {name: batch[name].take(doc) for name in ("doc_id", "text_hash")}
-            found |= {name: self.labels[name].take(passage).combine_chunks() for name in self.labels.column_names}
+            stretch = np.searchsorted(self.offsets, passage, "right") - 1
+            found |= {"item_id": self.item_ids.take(stretch), "item_start": self.origins[passage]}
             yield pa.record_batch(found | {"end": text.origins[end - 1] + (text.codes[end - 1] != 0), "edits": edits})
 
     def detector(self) -> Callable[[pa.Array], pa.Array]:
@@ -220,13 +227,13 @@ class _Index:
 
     def _matches(self, text: Normalised, present: np.ndarray) -> np.ndarray:
         matches = [np.empty((4, 0), np.int64)]
-        for doc, passage, diagonal in self._dense_bands(text, present):
-            edits, end = self._align(text, doc, passage, diagonal)
-            matches.append(_best(np.stack([doc, passage, edits, end])[:, edits <= self.budgets[passage]]))
+        for doc, stretch, passage, diagonal in self._dense_windows(text, present):
+            edits, end = self._align(text, doc, passage, self.lengths[stretch], diagonal)
+            matches.append(_best(np.stack([doc, passage, edits, end])[:, edits <= self.budgets[stretch]]))
         return _best(np.hstack(matches))
 
-    def _dense_bands(self, text: Normalised, present: np.ndarray) -> Iterator[np.ndarray]:
-        """Documents, passages and first diagonals of the bands with as many shared q-grams as the lemma demands."""
+    def _dense_windows(self, text: Normalised, present: np.ndarray) -> Iterator[np.ndarray]:
+        """Documents, stretches, passages and first diagonals of bands that share as many q-grams as the lemma asks."""
         grams = _grams(text.codes, self.q)
         position = np.flatnonzero(present.take(grams >> 32 - _PRESENCE_BITS))
         slot = np.searchsorted(self.grams, grams[position]).clip(max=len(self.grams) - 1)
@@ -234,7 +241,7 @@ class _Index:
         position, slot = position[is_shared], slot[is_shared]
         first, counts = self.postings[slot], self.postings[slot + 1] - self.postings[slot]
 
-        reach = int(self.lengths.max(initial=0)) + 2 * self.step
+        reach = int(self.sizes.max(initial=0)) + 2 * self.step
         n_bands = (len(grams) + reach) // self.step + 1
         for part in bounded_slices(counts, _HITS_PER_STEP):
             # Steps overlap by the length of a match, so that one of them sees all its q-grams.
@@ -242,25 +249,38 @@ class _Index:
             hit, posting = expand(first[part], counts[part])
             doc = np.searchsorted(text.offsets, position[part], "right") - 1
             band = (position[part][hit] - self.place[posting] + reach) // self.step
-            shape = len(text.offsets), len(self.lengths), n_bands
-            bins = np.ravel_multi_index((doc[hit], self.passage[posting], band), shape)
-            bins, n_shared = np.unique(np.concatenate([bins, bins - 1]), return_counts=True)
-            doc, passage, band = np.unravel_index(bins, shape)
-            dense = np.stack([doc, passage, band * self.step - reach])[:, n_shared >= self.needed[passage]]
-            yield from (dense[:, at : at + _BANDS_PER_STEP] for at in range(0, dense.shape[1], _BANDS_PER_STEP))
+            shape = len(text.offsets), len(self.sizes), n_bands, reach
+            hits = np.ravel_multi_index((doc[hit], self.stretch[posting], band, self.place[posting]), shape)
+            yield from self._slide(np.sort(np.concatenate([hits, hits - reach])), shape)
+
+    def _slide(self, hits: np.ndarray, shape: tuple[int, int, int, int]) -> Iterator[np.ndarray]:
+        """Apply the lemma to every passage of a band. ``hits`` are sorted by document, stretch, band and place."""
+        reach = shape[-1]
+        firsts = np.flatnonzero(run_starts(hits // reach))
+        bins, n_shared = hits[firsts] // reach * reach, np.diff(firsts, append=len(hits))
+        bins = bins[n_shared >= self.needed[np.unravel_index(bins, shape)[1]]]
+        for at in range(0, len(bins), _BANDS_PER_STEP):
+            dense = bins[at : at + _BANDS_PER_STEP]
+            stretch = np.unravel_index(dense, shape)[1]
+            windows = expand(dense, self.sizes[stretch] - self.lengths[stretch] + 1)[1]
+            doc, stretch, band, place = np.unravel_index(windows, shape)
+            first, stop = np.searchsorted(hits, [windows, windows + self.lengths[stretch] - self.q + 1])
+            found = np.stack([doc, stretch, self.offsets[stretch] + place, band * self.step - reach + place])
+            if (is_dense := stop - first >= self.needed[stretch]).any():
+                yield found[:, is_dense]
 
     def _align(
-        self, text: Normalised, doc: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self, text: Normalised, doc: np.ndarray, passage: np.ndarray, lengths: np.ndarray, diagonal: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that turn each passage into some text within its band, and where that text ends."""
-        lengths, width = self.lengths[passage], 2 * self.step
+        width = 2 * self.step
         at = diagonal + np.arange(lengths.max() + width)[:, None]
         inside = (at >= text.offsets[doc]) & (at < text.offsets[doc + 1])
         seen = np.where(inside, text.codes.take(at, mode="clip"), _NO_CHARACTER)
         shifts = np.arange(width, dtype=np.int32)[:, None]
         costs = np.zeros((width, len(doc)), np.int32)
         for row in range(lengths.max()):
-            wanted = self.codes.take(self.offsets[passage] + row, mode="clip")
+            wanted = self.codes.take(passage + row, mode="clip")
             advanced = costs + (seen[row : row + width] != wanted)
             np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
             costs = np.where(row < lengths, np.minimum.accumulate(advanced - shifts) + shifts, costs)

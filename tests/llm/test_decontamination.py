@@ -46,7 +46,7 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch)
     expected = []
     for item_id, item in items:
         last = max(len(item) - 40, 0)
-        for start in {*range(0, last, 20), last}:
+        for start in range(last + 1):
             passage = item[start : start + 40]
             budget = min(int(0.15 * len(passage)), len(passage) // 5 - 1)
             found = ((doc_id, fewest_edits(passage, normalised(text) + " ")) for doc_id, text in docs)
@@ -56,6 +56,15 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch)
     assert_same_rows(leaks.select("doc_id", "item_id", "item_start", "edits"), expected)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_its_item(spark):
+    item = "".join(prose("excerpts", 80).split())[:250]
+    excerpts = [item[start : start + size] for size in (80, 100) for start in range(len(item) - size + 1)]
+    leaking = [(i, f"{prose(i, 9)} {excerpt} {prose(-i, 9)}") for i, excerpt in enumerate(excerpts)]
+    docs, items = table(spark, [*leaking, (-1, prose(1, 60))]), table(spark, [(1, item)], ITEMS)
+    assert_same_rows(flag_leaks(docs, items), [(-1, False, 0, None), *((i, True, 1, 0) for i, _ in leaking)])
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [-1]
+
+
 def test_reformatted_and_partial_leaks_go_and_all_else_stays(spark):
     item = prose("item", 50)
     items = table(spark, [(1, item), (1, item), (None, prose("no id", 40)), (2, None), (3, ""), (4, "one")], ITEMS)
