@@ -13,6 +13,9 @@ others, rare ones above all, backs off to ``shared``. Without that, the chance d
 words drown the few that matter.
 
 A document's margin is its toxic minus its ordinary log-likelihood, per word.
+
+The models grow with the labelled texts. While they measure small they are broadcast, and texts are scored in the
+scan. Larger ones stay a table, which is joined to the texts' expressions and gives the same margins.
 """
 
 from __future__ import annotations
@@ -42,8 +45,9 @@ from demarc.llm.text import (
     whole_text,
     words_of,
 )
-from demarc.operators.joins import lookup, stored_lookup
-from demarc.workspace import Scratch, measured
+from demarc.operators import joins
+from demarc.operators.joins import lookup, stored_lookup, total_bytes
+from demarc.workspace import Scratch, measured, scratch_table
 
 CLASSES = ("ordinary", "toxic")
 THRESHOLD = 0.5
@@ -53,8 +57,8 @@ STEM_LENGTH = 4
 _COUNTING_BYTES = 1 << 20
 # The key of the place before a text's first word.
 _START = 3
-# The two lowest bits of a key give its order.
-_STEM, _WORD, _PAIR = range(3)
+# The two lowest bits of a key give its order, or mark a word as the history of the next.
+_STEM, _WORD, _PAIR, _HISTORY = range(4)
 
 
 @dataclass(frozen=True)
@@ -63,14 +67,12 @@ class Smoothing:
 
     ``min_evidence`` is a G statistic (10.83 is p = 0.001). It is raised with the number of expressions, so that
     chance alone passes at most about ``chance_finds`` of them. ``min_ratio`` is a ratio of the classes' rates.
-    ``max_expressions`` bounds the size of the model, by evidence. It limits neither the documents nor the counts.
     """
 
     discount: float = 0.75
     min_evidence: float = 10.83
     chance_finds: int = 300
     min_ratio: float = 4.0
-    max_expressions: int = 250_000
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,22 @@ class ToxicityModel:
     intercept: float = 0.0
 
 
+@dataclass(frozen=True)
+class StoredToxicityModel:
+    """A model too large to broadcast, as a table of ``key`` and ``weight``.
+
+    A word's log-likelihood ratio is ``backoff`` plus the weights of its stem, itself, its history and its pair.
+    """
+
+    weights: DataFrame
+    backoff: float
+    slope: float = 1.0
+    intercept: float = 0.0
+
+
+Model = ToxicityModel | StoredToxicityModel
+
+
 class Tokens(NamedTuple):
     """Per word of a batch: its text, and the keys of its stem, itself, the two before it and the pair it ends."""
 
@@ -116,7 +134,7 @@ def tokens_of(texts: pa.Array, folding: np.ndarray) -> Tokens:
     return Tokens(text, stem, word, history, np.where(is_first, _START, np.roll(history, 1)), pair)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> Model:
     """Fit on every document that ``labels`` (``doc_id``, ``toxic``) covers.
 
     Null labels and null ids are left out, and a document labelled both ways is toxic. Without toxic examples the
@@ -127,28 +145,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoo
     with Scratch() as scratch, frugal(docs.sparkSession):
         examples = scratch.table(labelled.select("is_toxic", whole_text().alias("text")))
         counts, totals = _count_expressions(examples, scratch)
-        suspects = _distinctive(counts, totals["tokens"], smoothing).orderBy(F.desc("evidence"), "key")
-        keys = scratch.table(suspects.limit(smoothing.max_expressions).select("key")).toArrow()["key"].to_numpy()
-        continued, is_stem = scratch.table(_continuations(examples, keys)), F.expr(f"key & 3 = {_STEM}")
+        suspects = _distinctive(counts, totals["tokens"], smoothing).select("key")
+        continued, is_stem = scratch.table(_continuations(examples, suspects, scratch)), F.expr(f"key & 3 = {_STEM}")
         kept = _distinctive(continued.where(is_stem), totals["word_types"], smoothing).union(
             _distinctive(continued.where(~is_stem), totals["pair_types"], smoothing)
         )
+        kept, size = measured(kept, scratch.table, n_bytes=total_bytes(kept))
         needed = lookup(counts, kept.selectExpr("explode(array(history, word, stem)) key").distinct(), "key", "semi")
+        if size["n_bytes"] > joins.BROADCAST_BYTES:
+            return _calibrated(_interpolate_stored(kept, scratch.table(needed), totals, smoothing.discount), examples)
         kept, needed = (rows.toArrow().to_pandas().set_index("key").sort_index() for rows in (kept, needed))
         return _calibrated(_interpolate(kept, needed, totals, smoothing.discount), examples)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """Add or replace the column ``name``: the probability that the whole text is toxic.
 
     A text that is null or has no words scores like one made of unremarkable words.
     """
-    return docs.withColumn(name, _score(docs.sparkSession, model))
+    rows, margins, added = _with_margins(docs, model)
+    return rows.withColumn(name, _score(margins, model)).drop(*added)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows that score below ``THRESHOLD``, unchanged."""
-    return docs.where(_score(docs.sparkSession, model) < THRESHOLD)
+    rows, margins, added = _with_margins(docs, model)
+    return rows.where(_score(margins, model) < THRESHOLD).drop(*added)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +223,11 @@ def _distinctive(counts: DataFrame, totals: pd.Series, smoothing: Smoothing) ->
     return uneven.withColumn("evidence", evidence).where(F.col("evidence") >= needed)
 
 
-def _continuations(examples: DataFrame, keys: np.ndarray) -> DataFrame:
+def _continuations(examples: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The continuation counts of ``keys``, with their ``history``, ``word`` and ``stem``, or themselves for none."""
-    shipped = examples.sparkSession.sparkContext.broadcast(pd.Index(keys))
+    keys, size = measured(keys, scratch.table, n_bytes=total_bytes(keys))
+    context, is_small = examples.sparkSession.sparkContext, size["n_bytes"] <= joins.BROADCAST_BYTES
+    shipped = context.broadcast(pd.Index(keys.toArrow()["key"].to_numpy())) if is_small else None
     names = ["key", "context", "history", "word", "stem"]
 
     def occasions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,11 +235,13 @@ def _continuations(examples: DataFrame, keys: np.ndarray) -> DataFrame:
         for batch in sliced(batches):
             text, stem, word, history, earlier, pair = tokens_of(batch["text"], folding)
             for columns in (stem, word, stem, stem), (word, history, word, word), (pair, earlier, history, word):
-                found = np.flatnonzero(shipped.value.get_indexer(columns[0]) >= 0)
+                found = np.flatnonzero(shipped.value.get_indexer(columns[0]) >= 0) if is_small else np.arange(len(text))
                 arrays = [column[found] for column in (*columns, stem)]
                 yield pa.record_batch([*arrays, batch["is_toxic"].take(text[found])], [*names, "is_toxic"])
 
     found = examples.mapInArrow(occasions, ", ".join([*(f"{name} long" for name in names), "is_toxic boolean"]))
+    if not is_small:
+        found = lookup(found, keys, "key", "semi")
     per_class = F.expr("count_if(NOT is_toxic) AS ordinary"), F.expr("count_if(is_toxic) AS toxic")
     return found.distinct().groupBy("key", "history", "word", "stem").agg(*per_class)
 
@@ -241,6 +267,68 @@ def _interpolate(kept: pd.DataFrame, counts: pd.DataFrame, totals: pd.DataFrame,
     return ToxicityModel(*tables, histories, stem_backoff, word_backoff)
 
 
+def _interpolate_stored(
+    kept: DataFrame, counts: DataFrame, totals: pd.DataFrame, discount: float
+) -> StoredToxicityModel:
+    """``_interpolate`` by joins. An expression's weight is what its own counts add to the ratio it backs off to."""
+    order = F.expr("key & 3")
+
+    def per_class(value: Callable[[str], Column]) -> Column:
+        return F.struct(*(value(name).alias(name) for name in CLASSES))
+
+    def log_ratio(value: Callable[[str], Column]) -> Column:
+        return F.log(value("toxic") / value("ordinary"))
+
+    def discounted(count: str) -> Column:
+        return F.greatest(F.zeroifnull(count) - discount, F.lit(0.0))
+
+    def own(count: str, name: str, types: str) -> Column:
+        return discounted(count) / float(totals[types][name])
+
+    def own_pair(name: str) -> Column:
+        return discounted(name) / F.greatest(f"history_count.{name}", F.lit(1))
+
+    def backoff(level: int, types: str) -> dict[str, float]:
+        left = per_class(lambda name: 1 - F.zeroifnull(F.sum(own(name, name, types))))
+        return kept.where(order == level).agg(left).first()[0].asDict()
+
+    def shared(part: str) -> Column:
+        return F.expr(f"{part}_count.ordinary + {part}_count.toxic") / float(totals["tokens"].sum())
+
+    def attached(rows: DataFrame, table: DataFrame, part: str, label: str) -> DataFrame:
+        values = table.select(F.col("key").alias(part), F.struct(*CLASSES).alias(f"{part}_{label}"))
+        return lookup(rows, values, part)
+
+    stem_backoff, word_backoff = backoff(_STEM, "word_types"), backoff(_WORD, "pair_types")
+
+    def of_stem(name: str) -> Column:
+        return own(f"stem_kept.{name}", name, "word_types") + stem_backoff[name] * shared("stem")
+
+    def below_word(name: str) -> Column:
+        return word_backoff[name] * of_stem(name) * shared("word") / shared("stem")
+
+    def of_word(name: str) -> Column:
+        return own(f"word_kept.{name}", name, "pair_types") + below_word(name)
+
+    def below_pair(name: str) -> Column:
+        return F.col(f"history_backoff.{name}") * of_word(name)
+
+    rows = attached(kept, counts, "history", "count")
+    by_history = rows.where(order == _PAIR).groupBy(F.col("history").alias("key"))
+    histories = by_history.agg(*((1 - F.sum(own_pair(name))).alias(name) for name in CLASSES))
+    for table, label in (counts, "count"), (kept.where(order != _PAIR), "kept"):
+        rows = attached(attached(rows, table, "stem", label), table, "word", label)
+    stem_ratio, word_ratio = (math.log(left["toxic"] / left["ordinary"]) for left in (stem_backoff, word_backoff))
+    weight = (
+        F.when(order == _STEM, log_ratio(of_stem) - stem_ratio)
+        .when(order == _WORD, log_ratio(of_word) - log_ratio(below_word))
+        .otherwise(log_ratio(lambda name: own_pair(name) + below_pair(name)) - log_ratio(below_pair))
+    )
+    weights = attached(rows, histories, "history", "backoff").select("key", weight.alias("weight"))
+    weights = weights.union(histories.select(F.expr(f"key | {_HISTORY}"), log_ratio(F.col)))
+    return StoredToxicityModel(scratch_table(weights), stem_ratio + word_ratio)
+
+
 def margin(spark: SparkSession, model: ToxicityModel) -> Column:
     """The toxic minus the ordinary log-likelihood of ``text``, per word."""
     parts = model.stem_backoff, model.word_backoff, model.stems, model.words, model.histories, model.pairs
@@ -270,14 +358,41 @@ def margin(spark: SparkSession, model: ToxicityModel) -> Column:
     return text_function(start, "double")
 
 
-def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.slope * margin(spark, model) + model.intercept)))
+def _with_margins(docs: DataFrame, model: Model) -> tuple[DataFrame, Column, list[str]]:
+    """The rows of ``docs``, their margin, and the columns that were added for it."""
+    if isinstance(model, ToxicityModel):
+        return docs, margin(docs.sparkSession, model), []
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folding = folding_table()
+        for batch in sliced(batches):
+            tokens = tokens_of(batch["text"], folding)
+            slot, keys = pd.factorize(np.r_[tokens.stem, tokens.word, tokens.history | _HISTORY, tokens.pair])
+            cells, counts = np.unique(slot * len(batch) + np.tile(tokens.text, 4), return_counts=True)
+            slot, text = np.divmod(cells, len(batch))
+            yield pa.record_batch({"digest": batch["digest"].take(text), "key": keys[slot], "n": counts})
+
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    texts = docs.select(digest.alias("digest"), whole_text().alias("text"))
+    weighted = lookup(texts.mapInArrow(count, "digest binary, key long, n long"), model.weights, "key")
+    # Names longer than those of ``docs`` clash with none of them.
+    key, mean = (name + "_" * max(map(len, docs.columns)) for name in ("_digest", "_mean"))
+    # Copies of a text multiply both sums alike.
+    per_word = F.expr(f"sum(n * weight) / sum(if(key & 3 = {_WORD}, n, 0)) AS {mean}")
+    with frugal(docs.sparkSession):
+        means = stored_lookup(weighted.groupBy(F.col("digest").alias(key)).agg(per_word))
+    return lookup(docs.withColumn(key, digest), means, key), model.backoff + F.zeroifnull(mean), [key, mean]
+
+
+def _score(margins: Column, model: Model) -> Column:
+    return 1 / (1 + F.exp(-(model.slope * margins + model.intercept)))
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+def _calibrated(model: Model, examples: DataFrame) -> Model:
     """Fit the logistic curve to a histogram of all examples' margins, which has at most 40,002 rows."""
     clipped = F.greatest(F.least("margin", F.lit(1.0)), F.lit(-1.0))
-    margins = examples.withColumn("margin", margin(examples.sparkSession, model))
+    rows, of_text, _ = _with_margins(examples, model)
+    margins = rows.withColumn("margin", of_text)
     histogram = margins.groupBy(F.round(clipped, 4).alias("margin"), "is_toxic").count().toArrow()
     histogram = histogram.sort_by([("margin", "ascending"), ("is_toxic", "ascending")])
     # One more ordinary example at margin 0 makes "not toxic" the answer where there is nothing to learn from.

@@ -10,6 +10,8 @@ import pytest
 
 from demarc.llm.text import folding_table
 from demarc.llm.toxicity import CLASSES, drop_toxic, fit_toxicity, margin, score_toxicity, tokens_of, toxicity_scores
+from demarc.operators import joins
+from demarc.workspace import setting
 from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
 
@@ -78,6 +80,30 @@ def test_unseen_texts_are_told_apart_and_odd_rows_stay(spark, model):
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).select("score").collect())
 
 
+def test_much_copied_texts_crowd_no_insult_out_of_the_model(spark):
+    # The copies have 280,000 words and pairs, each more frequent in its class than the insult.
+    copied = [(" ".join(f"{mark}{n}" for n in range(70_000)), toxic) for toxic, mark in enumerate(["aaaa", "bbbb"])]
+    short = [(f"w{n} {word} v{n}", toxic) for n in range(17) for toxic, word in enumerate(["", "grubnik"])]
+    rows = list(enumerate(copied * 20 + short))
+    docs = table(spark, [(i, text) for i, (text, _) in rows])
+    fitted = fit_toxicity(docs, table(spark, [(i, toxic) for i, (_, toxic) in rows], LABELS))
+    unseen = table(spark, [(1, "what a grubnik"), (2, "what a day")])
+    assert [row.doc_id for row in drop_toxic(unseen, fitted).collect()] == [2]
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch):
+    rows = [(i, text_of(i)) for i in range(1000, 1040)] + odd_documents()
+    docs = table(spark, rows, clashing=["score", "digest", "key", "_mean"])
+    scored, kept = score_toxicity(docs, model).collect(), drop_toxic(docs, model).collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        labels = table(spark, [row[::2] for row in TRAINING], LABELS)
+        stored = fit_toxicity(table(spark, [row[:2] for row in TRAINING]), labels)
+        assert stored.weights.count() == sum(map(len, (model.stems, model.words, model.pairs, model.histories)))
+        assert_same_rows(score_toxicity(docs, stored).collect(), scored)
+        assert_same_rows(drop_toxic(docs, stored).collect(), kept)
+
+
 @pytest.mark.parametrize("labels", [[], [(9000, 0), (9005, 0), (9010, 0)]], ids=["no labels", "no toxic labels"])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = table(spark, odd_documents())
