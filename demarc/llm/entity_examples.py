@@ -80,6 +80,8 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
             sentences.append((draw.choice(_INTRODUCTIONS[kind] if is_entity else _MENTIONS), value, label))
             forms = [value, *(part for part in value.split() if len(part) > 2)]
             sentences += [(draw.choice(_MENTIONS), draw.choice(forms), label) for _ in range(draw.choice([0, 0, 1, 4]))]
+            for form in draw.choices(forms[1:], k=draw.choice([0, 0, 1, 2])):
+                sentences.append((draw.choice(_MENTIONS), form.lower(), label))
     sentences.append(("@", " ".join([_word(draw).capitalize()] * draw.choice([1, 1, 1, 12])), None))
     draw.shuffle(sentences)
 

@@ -5,8 +5,9 @@ Both work on one document at a time, so the corpus is scanned once and never shu
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.llm.entity_examples import annotated_examples
-from demarc.llm.skip_chain import KINDS, GraphBuilder, SkipChain, Span
+from demarc.llm.skip_chain import KINDS, GraphBuilder, Number, SkipChain, Span
 from demarc.llm.spans import ARROW_SPANS, SPANS, Rule, span_report
 from demarc.llm.tables import read_documents
 from demarc.llm.text import text_function, whole_text
 
+_NUMBER = re.compile(r"[0-9](?:(?!\.\x20)[\x20().-]*+[0-9])*+")
+
 
 def _is_address(match: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
@@ -69,7 +72,7 @@ def find_personal_data(docs: DataFrame, model: SkipChain | None = None, name: st
                 for row, match in rule.matches(texts):
                     if is_valid(match[0]):
                         matched[row].append((rule.kind, *match.span()))
-            for row, span in model.spans(builder.build(texts)):
+            for row, span in model.spans(builder.build(texts, [*_repeated_numbers(texts, matched)])):
                 entities[row].append(span)
             return pa.array(map(_combined, matched, entities), ARROW_SPANS)
 
@@ -83,6 +86,17 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(find_personal_data(read_documents(spark, data_dir)), [rule.kind for rule in PATTERNS], KINDS)
 
 
+def _repeated_numbers(texts: pa.Array, matched: list[list[Span]]) -> Iterator[Number]:
+    """The phone and card numbers whose digits recur in a form that no pattern matched, and those repeats."""
+    for row, spans in enumerate(matched):
+        if places := {(start + (kind == "phone"), end) for kind, start, end in spans if kind in ("phone", "card")}:
+            text = texts[row].as_py()
+            mentions = sorted(places | {found.span() for found in _NUMBER.finditer(text)})
+            numbers = [Number(row, *at, re.sub("[^0-9]", "", text[slice(*at)]), at in places) for at in mentions]
+            forms = {(number.digits, number.is_matched) for number in numbers}
+            yield from (number for number in numbers if (number.digits, not number.is_matched) in forms)
+
+
 def _combined(matched: list[Span], entities: list[Span]) -> list[Span]:
     matched = sorted(matched, key=lambda span: span[1])
     starts, reach = [span[1] for span in matched], [*accumulate((span[2] for span in matched), max, initial=0)]

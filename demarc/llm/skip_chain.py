@@ -1,9 +1,10 @@
 """A skip-chain conditional random field for names and identifiers (Sutton and McCallum, 2004).
 
-Every capitalised token and every token with a digit is a variable; other tokens are fixed as "no entity" and serve
-as context. Chain edges join neighbouring variables. Skip edges join distant mentions of a token, whatever their
-case and with or without a final "s": each mention to the one before it, and to the first that follows a cue such
-as "Dr" or "passport". The graph has loops, so marginals come from loopy belief propagation, in training as well.
+Candidates are the tokens with a capital or a digit, and those of a script without case that stand by a cue such as
+"Dr" or "passport". They and their repeats are variables; other tokens are fixed as "no entity" and serve as context.
+Chain edges join neighbouring variables. Skip edges join distant mentions of a token, whatever their case and with or
+without a final "s": each candidate to the one before it, and every mention to the first that follows a cue or that a
+pattern matched. The graph has loops, so marginals come from loopy belief propagation, in training as well.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from demarc.kernels.ragged import best_per_group, expand, offsets_of, run_starts
-from demarc.llm.text import Characters, Words, characters, folding_table, hash_runs, words_of
+from demarc.kernels.ragged import best_per_group, expand, offsets_of, owners, run_starts
+from demarc.llm.text import Characters, Words, characters, folding_table, hash_runs, mix, words_of
 
 KINDS = ("name", "identifier")
 
@@ -35,7 +36,7 @@ Span = tuple[str, int, int]
 _N_LABELS = 1 + len(KINDS)
 _N_CUES = 1 + len(CUES)
 _TITLE, _PERSON, _RECORD, _FILLER, _SPEECH = range(1, _N_CUES)
-_CAPITALISED, _INITIAL, _SHORT_NUMBER, _LONG_NUMBER = _SHAPES = range(4)
+_CAPITALISED, _INITIAL, _SHORT_NUMBER, _LONG_NUMBER, _REPEAT = _SHAPES = range(5)
 _JOINED, _FULL_STOP, _COLON, _APART = _GAPS = range(4)
 _CHAIN, _SKIP, _SKIP_FROM_CUE = _EDGES = range(3)
 # Features are a token's shape combined with: nothing; the cue and gap before it; two cues before it; those after it.
@@ -57,6 +58,16 @@ class Graph(NamedTuple):
     kind: np.ndarray
 
 
+class Number(NamedTuple):
+    """A span that is one token whatever separates its ``digits``. One that a pattern matched counts as cued."""
+
+    text: int
+    start: int
+    end: int
+    digits: str
+    is_matched: bool
+
+
 class GraphBuilder:
     """Turns texts into one graph in which no edge leaves its text."""
 
@@ -67,36 +78,58 @@ class GraphBuilder:
         self._cue_words = pd.Index(words.hashes)
         self._cue_classes = np.append(np.repeat(np.arange(1, _N_CUES), np.diff(words.offsets)), 0)
 
-    def build(self, texts: pa.Array) -> Graph:
+    def build(self, texts: pa.Array, numbers: Sequence[Number] = ()) -> Graph:
         chars = characters(texts)
         folded = self._folding.take(chars.codes)
-        words = words_of(chars._replace(codes=folded), folded != 0)
+        in_word = folded != 0
+        for number in numbers:
+            in_word[chars.offsets[number.text] :][number.start : number.end] = True
+        words = words_of(chars._replace(codes=folded), in_word)
         cue = self._cue_classes[self._cue_words.get_indexer(words.hashes)]
-        has_digit = np.zeros(len(cue), bool)
+        has_digit, is_matched = np.zeros((2, len(cue)), bool)
         has_digit[np.searchsorted(words.ends, np.flatnonzero(folded - np.uint32(ord("0")) < 10), "right")] = True
-        token = np.flatnonzero((has_digit | (folded[words.starts] != chars.codes[words.starts])) & (cue == 0))
 
-        text = np.searchsorted(words.offsets, token, "right") - 1
-        start, end = words.starts[token], words.ends[token]
-        number = np.where(end - start >= _LONG_NUMBER_LENGTH, _LONG_NUMBER, _SHORT_NUMBER)
-        shape = np.where(has_digit[token], number, np.where(end - start == 1, _INITIAL, _CAPITALISED))
+        text, length = owners(words.offsets), words.ends - words.starts
+        stem = length - ((length > 3) & (folded[words.ends - 1] == ord("s")))
+        key = hash_runs(folded[expand(words.starts, stem)[1]], stem)
+        for number in numbers:
+            at = np.searchsorted(words.ends, chars.offsets[number.text] + number.start, "right")
+            key[at], is_matched[at] = int(number.digits), number.is_matched
+        key += mix(text)
 
         def cue_at(distance: int) -> np.ndarray:
-            at = token + distance
+            at = np.arange(len(cue)) + distance
             return cue.take(at, mode="clip") * ((at >= words.offsets[text]) & (at < words.offsets[text + 1]))
 
-        earlier, before, after = cue_at(-2), cue_at(-1), cue_at(1)
+        earlier, before, after = cue_at(-2) * ~is_matched, np.where(is_matched, _RECORD, cue_at(-1)), cue_at(1)
+        is_cued = np.isin(np.where(before == _FILLER, earlier, before), [_TITLE, _PERSON, _RECORD]) | (after == _SPEECH)
+        initial = chars.codes[words.starts]
+        is_caseless = np.strings.isalpha(initial.view("U1")) & ~np.strings.islower(initial.view("U1"))
+        is_candidate = (has_digit | (folded[words.starts] != initial) | is_caseless & is_cued) & (cue == 0)
+        # A lone small letter is a word such as "a", not a repeat of an initial.
+        is_repeat = pd.Index(key).isin(key[is_candidate]) & ((length > 1) | is_caseless) & (cue == 0)
+        token = np.flatnonzero(is_candidate | is_repeat)
+
+        by_digits = np.where(length >= _LONG_NUMBER_LENGTH, _LONG_NUMBER, _SHORT_NUMBER)
+        is_initial = (length == 1) & (folded[words.starts] != initial)
+        shape = np.select([~is_candidate, has_digit, is_initial], [_REPEAT, by_digits, _INITIAL], _CAPITALISED)[token]
+        text, start, end, key = text[token], words.starts[token], words.ends[token], key[token]
+        # Ordinary words follow cues too, so a repeat takes its evidence from the other mentions alone.
+        earlier, before, after, is_cued = ((seen * is_candidate)[token] for seen in (earlier, before, after, is_cued))
         gap = _gaps_before(chars, words, token) * (token > words.offsets[text])
+        gap[is_matched[token]] = _COLON
         gap_after = _gaps_before(chars, words, token + 1) * (token + 1 < words.offsets[text + 1])
         values = (shape,), (shape, before, gap), (shape, earlier, before), (shape, after, gap_after)
         features = np.stack([*map(np.ravel_multi_index, values, _TEMPLATES)]) + _FIRST_FEATURE[:-1, None]
 
         runs_on = (gap[1:] == _JOINED) | (gap[1:] == _FULL_STOP) & (shape[:-1] == _INITIAL)
         chained = np.flatnonzero(runs_on & (np.diff(token) == 1) & (np.diff(text) == 0))
-        stem = end - start - ((end - start > 3) & (folded[end - 1] == ord("s")))
-        is_cued = np.isin(np.where(before == _FILLER, earlier, before), [_TITLE, _PERSON, _RECORD]) | (after == _SPEECH)
-        key = hash_runs(folded[expand(start, stem)[1]], stem)
-        edges = [(chained, chained + 1), *_skip_edges(text, key, is_cued, chained)]
+        # Repeats make a phrase only where a cued phrase has the same words. Any other run would merely echo itself.
+        phrase = mix(key[chained]) + key[chained + 1]
+        is_original = (shape[chained] != _REPEAT) & (shape[chained + 1] != _REPEAT)
+        is_model = is_original & _in_cued_phrase(is_cued, chained[is_original])[chained]
+        chained = chained[is_original | np.isin(phrase, phrase[is_model])]
+        edges = [(chained, chained + 1), *_skip_edges(text, key, is_cued, chained, shape != _REPEAT)]
         a, b = map(np.concatenate, zip(*edges))
         kind = np.repeat(_EDGES, [len(ends) for ends, _ in edges])
         return Graph(text, start - chars.offsets[text], end - chars.offsets[text], features, a, b, kind)
@@ -172,21 +205,25 @@ def _gaps_before(chars: Characters, words: Words, token: np.ndarray) -> np.ndarr
     return np.select([is_any(" -", 1), is_any(".", 2), is_any(":,# ", 3)], [_JOINED, _FULL_STOP, _COLON], _APART)
 
 
-def _skip_edges(
-    text: np.ndarray, key: np.ndarray, is_cued: np.ndarray, chained: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Edges between successive mentions of a key, and from its first mention in a cued phrase to all others."""
-    opens = np.ones(len(text), bool)
+def _in_cued_phrase(is_cued: np.ndarray, chained: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(is_cued), bool)
     opens[chained + 1] = False
     phrase = np.cumsum(opens) - 1
-    is_cued = (np.bincount(phrase, is_cued) > 0)[phrase]
+    return (np.bincount(phrase, is_cued) > 0)[phrase]
+
 
+def _skip_edges(
+    text: np.ndarray, key: np.ndarray, is_cued: np.ndarray, chained: np.ndarray, is_candidate: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Edges between successive candidates of a key, and from its first mention in a cued phrase to all others."""
+    is_cued = _in_cued_phrase(is_cued, chained)
     order = np.lexsort((key, text))
     is_first = run_starts(text[order], key[order])
-    group, later = np.cumsum(is_first) - 1, np.flatnonzero(~is_first)
+    group, candidates = np.cumsum(is_first) - 1, order[is_candidate[order]]
+    later = np.flatnonzero(~run_starts(text[candidates], key[candidates]))
     anchor = order[best_per_group(group, is_cued[order])][group]
     anchored = is_cued[anchor] & (anchor != order)
-    return [(order[later - 1], order[later]), (anchor[anchored], order[anchored])]
+    return [(candidates[later - 1], candidates[later]), (anchor[anchored], order[anchored])]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

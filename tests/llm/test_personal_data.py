@@ -82,8 +82,26 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions(model):
     assert not {("name", "Quill"), *distant} & set(entities(without_skips, text))
 
 
+def test_names_are_found_in_lower_case_and_in_scripts_without_case(model):
+    text = "The clerk met Dr Ada Quill the next day in Oslo. Then ada quill left oslo, and the pen of quill stayed."
+    assert entities(model, text) == [("name", "Ada Quill"), ("name", "ada quill"), ("name", "quill")]
+    assert entities(model, "we met Dr Smith and later smith left") == [("name", "Smith"), ("name", "smith")]
+    assert entities(model, "we met Dr A. Quill in a shop") == [("name", "A. Quill")]
+    assert entities(model, "we met Dr 王伟 in 北京 and later 王伟 left") == [("name", "王伟")] * 2
+
+
+def test_a_matched_number_passes_a_label_to_its_unmatched_repeats(spark, model):
+    text = "call +43 (1) 234-5678 or 43 1 234 5678 or 4312345678, not 43 1 234 5679 or room 234"
+    rows = find_personal_data(table(spark, [(1, text), (2, "order 4312345678")], partitions=1), model).collect()
+    assert {row.doc_id: [(kind, row.text[start:end]) for kind, start, end in row.spans] for row in rows} == {
+        1: [("phone", "+43 (1) 234-5678"), ("identifier", "43 1 234 5678"), ("identifier", "4312345678")],
+        2: [],
+    }
+
+
 def test_repetition_alone_makes_no_entity_and_no_edge_leaves_its_text(model):
     assert entities(model, "Oslo is big. " * 300 + "The " * 300 + "order 12345678, " * 300) == []
+    assert entities(model, "Les, " + "les, " * 300 + "And And " + "and " * 300) == []
     graph = GraphBuilder().build(pa.array(["we met Dr Quill", "Quill is a pen, dear", "Ada"]))
     assert list(model.spans(graph)) == [(0, ("name", 10, 15))]
 
