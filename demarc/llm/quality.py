@@ -24,7 +24,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _BLANKS = " \t\n\v\f\r"
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks", "odd_run")
 _MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), "ratio double", "min_ratio double", "max_ratio double"])
 
 
@@ -33,6 +33,7 @@ class Limits:
     """``bands`` lists a length in bytes with the lowest and highest ratio of compressed to raw size for it.
 
     Limits between two lengths are interpolated on a logarithmic scale. They hold for zstandard at ``level``.
+    A chunk outside its band is odd. A text may have ``max_odd_chunk_percent`` of them, and ``max_odd_run`` in a row.
     """
 
     min_words: int = 20
@@ -48,6 +49,7 @@ class Limits:
     level: int = 3
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 50
+    max_odd_run: int = 3
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         lengths, lowest, highest = zip(*sorted(self.bands))
@@ -80,6 +82,7 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits(), name: str = "quali
         .when(found["ratio"] < found["min_ratio"], "repetitive")
         .when(found["ratio"] > found["max_ratio"], "incompressible")
         .when(100 * found["n_odd_chunks"] > limits.max_odd_chunk_percent * found["n_chunks"], "odd_chunks")
+        .when(found["odd_run"] > limits.max_odd_run, "odd_chunks")
     )
     judged = found.withField("base_failed", too_short | repeated).withField("reason", reason)
     measured = docs.withColumn(name, text_function(start, _MEASURES))
@@ -129,9 +132,15 @@ def _compress(texts: pa.Array, compressor: zstandard.ZstdCompressor, limits: Lim
     chunks = (encoded[row][start : start + width] for row, start in zip(text.tolist(), starts.tolist()))
     ratios = np.fromiter((len(compressor.compress(chunk)) for chunk in chunks), np.int64) / width
     (lowest, highest), (chunk_lowest, chunk_highest) = limits.band(sizes), limits.band(width)
+    is_odd = (ratios < chunk_lowest) | (ratios > chunk_highest)
+    runs, longest = np.flatnonzero(run_starts(text, is_odd)), np.zeros_like(sizes)
+    # The last chunk overlaps the one before it, so a run is measured by the bytes that it covers.
+    covered = np.maximum.reduceat(starts, runs) + width - starts[runs]
+    np.maximum.at(longest, text[runs], covered // width * is_odd[runs])
     return {
         "n_chunks": n_chunks,
-        "n_odd_chunks": np.bincount(text[(ratios < chunk_lowest) | (ratios > chunk_highest)], minlength=len(sizes)),
+        "n_odd_chunks": np.bincount(text[is_odd], minlength=len(sizes)),
+        "odd_run": longest,
         "ratio": np.where(sizes > 0, packed / np.maximum(sizes, 1), 1.0),
         "min_ratio": lowest,
         "max_ratio": highest,

@@ -52,6 +52,14 @@ def test_bands_reject_filler_and_noise_and_keep_prose_of_any_length(spark):
     assert_same_rows(judged.select("doc_id", "quality.reason", "quality.kept"), expected)
 
 
+def test_a_long_run_of_noise_is_rejected_although_most_of_the_text_is_prose(spark):
+    # The encoded data is made up for the test.
+    encoded, text = base64.b64encode(Random(1).randbytes(33_750)).decode(), prose(1, 9000)[:55_000]
+    cases = [(text + encoded, "odd_chunks"), (text + encoded[:6000], None), (encoded[:6000] + text, None)]
+    judged = judge_quality(table(spark, [(place, case) for place, (case, _) in enumerate(cases)], partitions=1))
+    assert_same_rows(judged.select("doc_id", "quality.reason"), enumerate(reason for _, reason in cases))
+
+
 def test_the_bands_keep_the_good_sample_documents(spark):
     report = rows_of(quality_report(spark, sample_dir("sf0.01")))
     docs = sample_rows("documents", "doc_id", "text", scale="sf0.01")
