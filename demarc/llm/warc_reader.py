@@ -30,7 +30,6 @@ from demarc.operators.joins import lookup
 from demarc.workspace import Scratch, measured, scratch_table, task_count
 
 RANGE_BYTES = 8 << 20
-MAX_HEADER_BYTES = 1 << 20
 RECORD_END = b"\r\n\r\n"
 # The window size by which zlib is asked for the gzip format.
 GZIP_WINDOW = 31
@@ -38,7 +37,10 @@ GZIP_WINDOW = 31
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _INFLATE_BYTES = 1 << 13
-_HEADER = re.compile(_MAGIC.pattern + rb"((?:[!-9;-~]++:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n){1,256}+)\r\n")
+_READ_AHEAD_BYTES = 1 << 20
+_LINE = rb"(?:[!-9;-~]++:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n)"
+_HEADER = re.compile(_MAGIC.pattern + rb"(%b{1,256}+)\r\n" % _LINE)
+_UNFINISHED_HEADER = re.compile(_MAGIC.pattern + rb"%b{0,256}+[^\r\n]*+\r?" % _LINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _RECORDS = pa.schema(
@@ -117,7 +119,7 @@ def _reachable(candidates: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _candidate(buffer: bytes, at: int) -> _Candidate | None:
-    if not (header := _HEADER.match(buffer, at, at + MAX_HEADER_BYTES)):
+    if not (header := _HEADER.match(buffer, at)):
         return None
     lines = _FOLD.sub(" ", header[1].decode("utf-8", "replace")).split("\r\n")[:-1]
     headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
@@ -127,11 +129,11 @@ def _candidate(buffer: bytes, at: int) -> _Candidate | None:
 
 
 class _Range:
-    """A byte range of an open file, buffered far enough to hold any header that starts in it."""
+    """A byte range of an open file, whose buffer grows to hold any header that starts in it."""
 
     def __init__(self, file: pa.NativeFile, path: str, length: int, offset: int, stop: int):
         self.path, self.length, self.offset, self.stop = path, length, offset, stop
-        self._file, self._buffer = file, file.read_at(min(stop + MAX_HEADER_BYTES, length) - offset, offset)
+        self._file, self._buffer = file, file.read_at(min(stop + _READ_AHEAD_BYTES, length) - offset, offset)
         self._is_gzip = bool(_GZIP_MAGIC.match(file.read_at(min(length, 3), 0)))
 
     def links(self) -> Iterator[tuple[int, int]]:
@@ -139,7 +141,7 @@ class _Range:
         for magic in (_GZIP_MAGIC if self._is_gzip else _MAGIC).finditer(self._buffer):
             if (offset := self.offset + magic.start()) >= self.stop:
                 return
-            if found := _candidate(self._buffer, magic.start()):
+            if found := self._candidate_at(magic.start()):
                 yield offset, self.offset + found.end
             elif self._is_gzip and (record := self._inflated(offset)):
                 yield offset, record.successor
@@ -161,25 +163,39 @@ class _Range:
             return self._buffer[start - self.offset : end - self.offset]
         return self._file.read_at(end - start, start)
 
+    def _candidate_at(self, at: int) -> _Candidate | None:
+        """Read on to the header's blank line. A quoted header ends with the record around it at the latest."""
+        while not (found := _candidate(self._buffer, at)) and _UNFINISHED_HEADER.fullmatch(self._buffer, at):
+            end = self.offset + len(self._buffer)
+            if not (more := self._bytes(end, min(end + len(self._buffer), self.length))):
+                break
+            self._buffer += more
+        return found
+
     def _plain(self, offset: int) -> _Record | None:
-        found = _candidate(self._buffer, offset - self.offset)
+        found = self._candidate_at(offset - self.offset)
         if not found or (end := self.offset + found.end) > self.length:
             return None
         return _Record(found.headers, self._bytes(self.offset + found.block_start, end), end)
 
     def _inflated(self, offset: int) -> _Record | None:
-        """Inflating stops once a member outgrows the length that its header declares."""
+        """Inflating stops once a member cannot start with a header, or outgrows the length that it declares."""
         inflater, content, found = zlib.decompressobj(GZIP_WINDOW), bytearray(), None
+        header_bytes = _READ_AHEAD_BYTES
         while not inflater.eof:
-            if offset == self.length or len(content) > (found.end if found else MAX_HEADER_BYTES):
+            if not found and len(content) > header_bytes and _UNFINISHED_HEADER.fullmatch(content):
+                header_bytes = 2 * len(content)
+            if offset == self.length or len(content) > (found.end if found else header_bytes):
                 return None
             packed = self._bytes(offset, min(offset + _INFLATE_BYTES, self.length))
+            searched = max(len(content) - len(RECORD_END), 0)
             try:
                 content += inflater.decompress(packed)
             except zlib.error:
                 return None
             offset += len(packed) - len(inflater.unused_data)
-            found = found or _candidate(content, 0)
+            if not found and content.find(RECORD_END, searched) >= 0:
+                found = _candidate(content, 0)
         if found and found.end == len(content):
             return _Record(found.headers, bytes(memoryview(content)[found.block_start :]), offset)
         return None if content else _Record(None, b"", offset)

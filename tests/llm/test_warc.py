@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -123,6 +124,17 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, gzip_level, eith
         assert headers["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(whole).hexdigest()}"
 
 
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_a_header_of_any_length_keeps_the_chain_whole(spark, tmp_path, gzip_level):
+    # The 3 MB address is made up for the test.
+    urls = ["http://a", f"http://b/{Random(1).randbytes(1_500_000).hex()}", "http://c"]
+    rows, folder = [(i, url, f"page {i}") for i, url in enumerate(urls)], str(tmp_path / "archive")
+    write_warc(table(spark, rows, PAGES, partitions=1), folder, gzip_level=gzip_level)
+    found = read_warc(spark, folder, range_bytes=1 << 19)
+    found = found.selectExpr("length(headers['warc-target-uri']) AS url_length", "payload")
+    assert_same_rows(found, [(len(url), html.encode()) for _, url, html in rows])
+
+
 def test_sample_pages(spark):
     expected = [described(*row) for row in sample_rows("pages", "page_id", "html")]
     assert_same_rows(page_archive(spark, sample_dir()), expected)
