@@ -26,3 +26,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation items that must stay out of training data: ``item_id`` and ``text``."""
     return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per turn of a chat: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
