@@ -1,6 +1,9 @@
 """The corpus jobs that the command line offers, by name."""
 
+from demarc.llm.conversations import conversation_repair
 from demarc.llm.decontamination import benchmark_leaks
+from demarc.llm.filter_audit import filter_interactions
+from demarc.llm.licences import licence_report
 from demarc.llm.mixing import source_mix
 from demarc.llm.personal_data import personal_data_report
 from demarc.llm.quality import quality_report
@@ -18,6 +21,9 @@ _JOBS = (
     toxicity_scores,
     personal_data_report,
     secret_report,
+    licence_report,
+    filter_interactions,
+    conversation_repair,
     similar_documents,
     benchmark_leaks,
     source_mix,
