@@ -8,7 +8,7 @@ weight of the polygons over it, and crossing an edge upwards adds the edge's wei
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +68,21 @@ class Pieces(NamedTuple):
     above: np.ndarray
 
 
+class Cuts(NamedTuple):
+    """What a sweep finds: each edge's ``line`` and the cover below its start, and the two rows of ``crossers``.
+
+    A cut lies on an ``edge`` at a ``point``, and changes the cover below it by ``step``. Points are the nodes of the
+    edges, followed by the crossings.
+    """
+
+    line: np.ndarray
+    start_cover: np.ndarray
+    crossers: np.ndarray
+    edge: np.ndarray
+    point: np.ndarray
+    step: np.ndarray
+
+
 def layer_covers(cover: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split a summed cover into that of the first and that of the second layer."""
     second = (cover + SECOND_LAYER // 2) // SECOND_LAYER
@@ -147,12 +162,11 @@ def ring_edges(rings: Paths, group: np.ndarray, weight: np.ndarray) -> Edges:
     return Edges(rings.points[first], vertex_group[first], a[order], b[order], signed[order], ring[order])
 
 
-def merge_equal(edges: Edges, keep_cancelled: bool = False) -> Edges:
+def merge_equal(edges: Edges) -> Edges:
     """Add up identical edges. A border that two polygons share vertex for vertex cancels out."""
     first = np.flatnonzero(run_starts(edges.a, edges.b))
     weight = np.add.reduceat(edges.weight, first)
-    if not keep_cancelled:
-        first, weight = first[weight != 0], weight[weight != 0]
+    first, weight = first[weight != 0], weight[weight != 0]
     a, b = edges.a[first], edges.b[first]
     used = np.zeros(len(edges.points), bool)
     used[a] = used[b] = True
@@ -160,29 +174,32 @@ def merge_equal(edges: Edges, keep_cancelled: bool = False) -> Edges:
     return Edges(edges.points[used], edges.group[used], node[a], node[b], weight, edges.ring[first])
 
 
-def split(edges: Edges) -> Pieces:
-    """Cut edges wherever another edge of their group crosses or touches them."""
-    count = len(edges.a)
-    start_cover, line, cut_edge, cut_point, cut_step = _sweep(edges)
-    rising = np.where(edges.points[edges.b[cut_edge]].imag < edges.points[edges.a[cut_edge]].imag, -1, 1)
-    along = np.lexsort((cut_point.imag * rising, cut_point.real, cut_edge))
-
-    points = np.concatenate([edges.points, cut_point])
-    group = np.concatenate([edges.group, edges.group[edges.a[cut_edge]]])
+def split(edges: Edges, slabs: Slabs | None = None) -> Pieces:
+    """Cut edges wherever another edge of their group crosses or touches them. Pass their ``slabs`` if you have them."""
+    start, end = edges.points[edges.a], edges.points[edges.b]
+    cuts = sweep(slabs or Slabs(edges), lambda edge, node: side(start[edge], end[edge], edges.points[node]))
+    old, new = cuts.crossers
+    points = np.concatenate([edges.points, crossing(start[old], end[old], start[new], end[new])])
+    group = np.concatenate([edges.group, edges.group[edges.a[old]]])
+    at, rising = points[cuts.point], np.where(end.imag < start.imag, -1, 1)
+    along = np.lexsort((at.imag * rising[cuts.edge], at.real, cuts.edge))
     node, first = number_nodes(points, group)
+    return cut_up(edges, cuts, along, node, points[first], group[first])
 
-    edge = np.concatenate([np.arange(count), cut_edge[along], np.arange(count)])
+
+def cut_up(edges: Edges, cuts: Cuts, along: np.ndarray, node: np.ndarray, *nodes: np.ndarray) -> Pieces:
+    """Apply cuts in their order ``along`` the edges. Each point becomes a ``node``, with a position and a group."""
+    count = len(edges.a)
+    edge = np.concatenate([np.arange(count), cuts.edge[along], np.arange(count)])
     order = np.argsort(edge, kind="stable")
     edge = edge[order]
-    stop = node[np.concatenate([edges.a, len(edges.points) + along, edges.b])[order]]
-    steps = np.cumsum(np.pad(cut_step[along], count)[order])
-    below = start_cover[edge] + steps - steps[run_starts(edge)][edge]
+    stop = node[np.concatenate([edges.a, cuts.point[along], edges.b])[order]]
+    steps = np.cumsum(np.pad(cuts.step[along], count)[order])
+    below = cuts.start_cover[edge] + steps - steps[run_starts(edge)][edge]
 
     at = np.flatnonzero((edge[:-1] == edge[1:]) & (stop[:-1] != stop[1:]))
     edge, below = edge[at], below[at]
-    return Pieces(
-        points[first], group[first], stop[at], stop[at + 1], edge, line[edge], below, below + edges.weight[edge]
-    )
+    return Pieces(*nodes, stop[at], stop[at + 1], edge, cuts.line[edge], below, below + edges.weight[edge])
 
 
 class Slabs:
@@ -196,14 +213,18 @@ class Slabs:
         edge, slab = expand(self._first, last - self._first + 1)
         order = np.argsort(slab, kind="stable")
         self._edge, self._slab = edge[order], slab[order]
+        starts, ends = (self._place(self._slab, node[self._edge]) for node in (edges.a, edges.b))
+        self._n_followers = np.searchsorted(starts, ends) - np.arange(1, len(starts) + 1)
+
+    def possible_crossings(self) -> np.ndarray:
+        """For each edge, an upper bound on the ``pairs`` in which it comes first, found without listing them."""
+        return np.bincount(self._edge, self._n_followers, len(self.edges.a))
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each pair of edges that share a slab and in which the second starts while the first is under way, once."""
-        starts, ends = (self._place(self._slab, node[self._edge]) for node in (self.edges.a, self.edges.b))
-        following, is_lowest = np.arange(1, len(starts) + 1), self._slab == self._first[self._edge]
-        counts = np.searchsorted(starts, ends) - following
-        for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-            first, second = expand(following[part], counts[part])
+        is_lowest = self._slab == self._first[self._edge]
+        for part in bounded_slices(self._n_followers, _PAIRS_AT_ONCE):
+            first, second = expand(np.arange(part.start, part.stop) + 1, self._n_followers[part])
             once = is_lowest[part][first] | is_lowest[second]
             yield self._edge[part][first[once]], self._edge[second[once]]
 
@@ -237,20 +258,18 @@ class Slabs:
         return slabs.clip(max=_MOST_SLABS).astype(np.int64)
 
 
-def _sweep(edges: Edges) -> tuple[np.ndarray, ...]:
-    """The cover below each edge's start, its line, and its cuts: edge, position and change of the cover below."""
-    a, b, weight = edges.a, edges.b, edges.weight
-    start, end = edges.points[a], edges.points[b]
-    slabs = Slabs(edges)
+def sweep(slabs: Slabs, side_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Cuts:
+    """Find where edges meet. All it needs to know of positions is the ``side_of`` an edge that a node lies on."""
+    a, b, weight, n_points = slabs.edges.a, slabs.edges.b, slabs.edges.weight, len(slabs.edges.points)
     bottom, top, cover, line = slabs.bottom, slabs.top, slabs.cover_from_lower_slabs(), np.arange(len(a))
-    cuts = [(a[:0], start[:0], weight[:0])]
+    cuts, crossers = [(a[:0], a[:0], weight[:0])], [np.empty((2, 0), np.int64)]
     for old, new in slabs.pairs():
         clear_below = top[old] < bottom[new]
         np.add.at(cover, new, weight[old] * clear_below)
         near = np.flatnonzero(~clear_below & (bottom[old] <= top[new]))
         old, new = old[near], new[near]
 
-        new_start, new_end = (side(start[old], end[old], point[new]) for point in (start, end))
+        new_start, new_end = side_of(old, a[new]), side_of(old, b[new])
         on_top = (new_start > 0) | ((new_start == 0) & (new_end >= 0))
         np.add.at(cover, new, weight[old] * on_top)
         np.add.at(cover, old, weight[new] * (~on_top & (a[old] == a[new])))
@@ -259,15 +278,16 @@ def _sweep(edges: Edges) -> tuple[np.ndarray, ...]:
 
         meet = np.flatnonzero(collinear | ((new_start != new_end) & (a[old] != a[new]) & (b[old] != b[new])))
         old, new, new_start, new_end, on_top = old[meet], new[meet], new_start[meet], new_end[meet], on_top[meet]
-        old_start, old_end = (side(start[new], end[new], point[old]) for point in (start, end))
+        old_start, old_end = side_of(new, a[old]), side_of(new, b[old])
         for touches, edge, point, step in (
-            ((new_start == 0) & (a[old] < a[new]), old, start[new], weight[new] * (new_end < 0)),
-            ((new_end == 0) & (b[new] < b[old]), old, end[new], -weight[new] * (new_start < 0)),
-            ((old_end == 0) & (b[old] < b[new]), new, end[old], -weight[old] * on_top),
+            ((new_start == 0) & (a[old] < a[new]), old, a[new], weight[new] * (new_end < 0)),
+            ((new_end == 0) & (b[new] < b[old]), old, b[new], -weight[new] * (new_start < 0)),
+            ((old_end == 0) & (b[old] < b[new]), new, b[old], -weight[old] * on_top),
         ):
             cuts.append((edge[touches], point[touches], step[touches]))
         crosses = (new_start * new_end < 0) & (old_start * old_end < 0)
         old, new, dives = old[crosses], new[crosses], new_start[crosses]
-        point = crossing(start[old], end[old], start[new], end[new])
+        point, n_points = n_points + np.arange(len(old)), n_points + len(old)
+        crossers.append(np.stack([old, new]))
         cuts += [(old, point, weight[new] * dives), (new, point, -weight[old] * dives)]
-    return cover, roots(line), *map(np.concatenate, zip(*cuts))
+    return Cuts(roots(line), cover, np.hstack(crossers), *map(np.concatenate, zip(*cuts)))

@@ -11,6 +11,7 @@ import numpy as np
 from demarc.kernels.ragged import Paths, edge_tails
 
 _ERROR = 4 * np.finfo(float).eps
+_CROSSINGS_AT_ONCE = 1 << 12
 
 
 def side(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -32,12 +33,44 @@ def crossing(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.n
 
     It depends on the true crossing alone, so all edges through one point agree on it, in any task.
     """
-    (ax, bx, cx, dx), (ay, by, cy, dy), scale = _as_integers(np.stack([a, b, c, d]))
-    whole = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-    part = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
-    x = (ax * whole + part * (bx - ax)) / (whole * scale)
-    y = (ay * whole + part * (by - ay)) / (whole * scale)
-    return x.astype(float) + 1j * y.astype(float)
+    ends, points = np.stack([a, b, c, d]), np.empty(len(a), complex)
+    for start in range(0, len(a), _CROSSINGS_AT_ONCE):
+        part = slice(start, start + _CROSSINGS_AT_ONCE)
+        x, y, divisor = _true_crossing(ends[:, part])
+        points[part] = (x / divisor).astype(float) + 1j * (y / divisor).astype(float)
+    return points
+
+
+def side_of_crossing(a: np.ndarray, b: np.ndarray, crossings: np.ndarray) -> np.ndarray:
+    """``side`` for true crossings. A row of ``crossings`` holds the result of ``crossing`` and then its arguments."""
+    point = crossings[:, 0]
+    along, toward = b - a, point - a
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right = along.real * toward.imag, along.imag * toward.real
+        error = np.abs(left) + np.abs(right) + np.abs(along.real * point.imag) + np.abs(along.imag * point.real)
+        doubtful = np.flatnonzero(~(np.abs(left - right) > _ERROR * error))
+    sign = (left > right).astype(np.int64) - (left < right)
+    if len(doubtful):
+        (ax, bx), (ay, by), scale = _as_integers(np.stack([a[doubtful], b[doubtful]]))
+        x, y, divisor = _true_crossing(crossings[doubtful, 1:].T)
+        turn = (bx - ax) * (y * scale - ay * divisor) - (by - ay) * (x * scale - ax * divisor)
+        sign[doubtful] = np.sign(turn) * np.sign(divisor)
+    return sign
+
+
+def crossing_ranks(crossings: np.ndarray) -> np.ndarray:
+    """Number the distinct true positions by ``x`` and ``y``, for rows as in ``side_of_crossing``.
+
+    A row whose lines are all zero stands for the very point that it begins with.
+    """
+    (x,), (y,), divisor = _as_integers(crossings[None, :, 0])
+    computed = crossings[:, 1] != crossings[:, 2]
+    x[computed], y[computed], divisor[computed] = _true_crossing(crossings[computed, 1:].T)
+    # Two different fractions are at least one over the product of their divisors apart.
+    digits = 2 * max(map(int.bit_length, divisor))
+    positions = list(zip((x << digits) // divisor, (y << digits) // divisor))
+    rank = {position: place for place, position in enumerate(sorted(set(positions)))}
+    return np.fromiter(map(rank.get, positions), np.int64)
 
 
 def bisector_crossing(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
@@ -63,6 +96,14 @@ def signed_areas(rings: Paths) -> np.ndarray:
     return areas
 
 
+def _true_crossing(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Python integers such that the lines through each column of four ``ends`` cross at ``(x + iy) / divisor``."""
+    (ax, bx, cx, dx), (ay, by, cy, dy), scale = _as_integers(ends)
+    ux, uy, vx, vy = bx - ax, by - ay, dx - cx, dy - cy
+    whole, part = ux * vy - uy * vx, (cx - ax) * vy - (cy - ay) * vx
+    return ax * whole + part * ux, ay * whole + part * uy, whole * scale
+
+
 def _as_integers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Python integers ``x`` and ``y`` and one ``scale`` per column such that ``points = (x + iy) / scale``."""
     fraction, exponent = np.frexp(np.stack([points.real, points.imag]))

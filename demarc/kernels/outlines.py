@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from demarc.kernels.edges import Edges, Pieces, number_nodes, split
+from demarc.kernels.edges import Pieces, Slabs, layer_covers, number_nodes, split
 from demarc.kernels.exact import side, signed_areas
 from demarc.kernels.links import sequences
 from demarc.kernels.ragged import (
@@ -52,44 +52,81 @@ class Strands(NamedTuple):
     ends: np.ndarray
 
 
+class Outline(NamedTuple):
+    """Pieces from node ``tail`` to node ``head``, on the input edges from ``source`` to ``target``, in no order.
+
+    ``points`` and ``group`` describe the nodes.
+    """
+
+    points: np.ndarray
+    group: np.ndarray
+    tail: np.ndarray
+    head: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+
+    def beside(self, other: Outline) -> Outline:
+        """Both in one, if they belong to different groups."""
+        moved = other._replace(tail=other.tail + len(self.points), head=other.head + len(self.points))
+        return Outline(*map(np.concatenate, zip(self, moved)))
+
+
 def outline_pieces(pieces: Pieces, inside: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces with the region on exactly one side, and whether that side is above."""
+    """The pieces with the region on exactly one side, and whether that side is above.
+
+    Of pieces on top of each other, the lowest is chosen that bounds the first layer, or else the second. A tree of
+    merges ends up with the same edge, so tiles that were merged in different ways agree on where outlines leave them.
+    """
     change = inside(pieces.above).astype(np.int64) - inside(pieces.below)
-    shared_line = np.isin(pieces.line, pieces.line[pieces.line != pieces.edge])
-    stacked = np.flatnonzero((change != 0) & shared_line)
+    stacked = np.flatnonzero(np.isin(pieces.line, pieces.line[pieces.line != pieces.edge]))
     stacked = stacked[np.lexsort((pieces.a[stacked], pieces.line[stacked]))]
-    lowest = np.flatnonzero(run_starts(pieces.line[stacked], pieces.a[stacked]))
+    is_lowest = run_starts(pieces.line[stacked], pieces.a[stacked])
+    lowest, stack, merit = np.flatnonzero(is_lowest), np.cumsum(is_lowest) - 1, np.zeros(len(stacked))
+    for worth, below, above in zip((2, 1), layer_covers(pieces.below[stacked]), layer_covers(pieces.above[stacked])):
+        layer_ends = np.add.reduceat((above > 0).astype(np.int64) - (below > 0), lowest) != 0
+        merit = np.maximum(merit, worth * (layer_ends[stack] & (above != below)))
     net = np.add.reduceat(change[stacked], lowest)
     change[stacked] = 0
-    change[stacked[lowest]] = net
+    change[stacked[best_per_group(stack, merit)]] = net
     chosen = np.flatnonzero(change)
     return chosen, change[chosen] > 0
 
 
-def nodes_in_tile(pieces: Pieces, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def swept_outline(slabs: Slabs, inside: Rule) -> Outline:
+    """The outline of each group's region, from one sweep over all its edges."""
+    edges, pieces = slabs.edges, split(slabs.edges, slabs)
+    chosen, forward = outline_pieces(pieces, inside)
+    edge = pieces.edge[chosen]
+    source, target = _directed(edges.points[edges.a[edge]], edges.points[edges.b[edge]], forward)
+    return Outline(pieces.points, pieces.group, *_directed(pieces.a[chosen], pieces.b[chosen], forward), source, target)
+
+
+def nodes_in_tile(outline: Outline, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Whether each node lies in its group's tile, from ``low`` up to but excluding ``high``."""
-    before, beyond = pieces.points - low[pieces.group], pieces.points - high[pieces.group]
+    before, beyond = outline.points - low[outline.group], outline.points - high[outline.group]
     return (before.real >= 0) & (before.imag >= 0) & (beyond.real < 0) & (beyond.imag < 0)
 
 
-def trace(edges: Edges, inside: Rule, low: np.ndarray, high: np.ndarray) -> tuple[Rings, Strands]:
-    """The outline of each group's region within the group's tile, from ``low`` up to but excluding ``high``."""
-    pieces = split(edges)
-    chosen, forward = outline_pieces(pieces, inside)
-    tail, head = _directed(pieces.a[chosen], pieces.b[chosen], forward)
-    edge = pieces.edge[chosen]
-    source, target = _directed(edges.points[edges.a[edge]], edges.points[edges.b[edge]], forward)
+def trace(outline: Outline, low: np.ndarray, high: np.ndarray) -> tuple[Rings, Strands]:
+    """Follow each group's outline within the group's tile, from ``low`` up to but excluding ``high``."""
+    points, group, tail, head, source, target = outline
     successor = _sharpest_left_turns(tail, head, target - source)
 
     # Each piece that arrives in the tile stands for the vertex it arrives at.
-    arrives = nodes_in_tile(pieces, low, high)[head]
+    arrives = nodes_in_tile(outline, low, high)[head]
     arrivals = np.flatnonzero(arrives)
     departures = successor[arrivals]
     order, offsets, closed = sequences(np.where(arrives[departures], np.cumsum(arrives)[departures] - 1, -1))
     first, last = arrivals[order[offsets[:-1]]], departures[order[offsets[1:] - 1]]
     ends = np.column_stack([source[first], target[first], source[last], target[last]])
-    paths = Paths(pieces.points[head[arrivals[order]]], offsets)
-    return _sort_out(Strands(paths, pieces.group[head[first]], ends), closed)
+    paths = Paths(points[head[arrivals[order]]], offsets)
+    return _sort_out(Strands(paths, group[head[first]], ends), closed)
+
+
+def trace_whole(outline: Outline) -> Rings:
+    """``trace`` without tiles."""
+    everywhere = np.full(outline.group.max(initial=0) + 1, complex(np.inf, np.inf))
+    return trace(outline, -everywhere, everywhere)[0]
 
 
 def join(strands: Strands) -> tuple[Rings, Strands]:

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import GEOMETRY_TYPE
-from demarc.kernels.edges import merge_equal, read_polygons, ring_edges
-from demarc.kernels.outlines import nest_rings, trace
+from demarc.kernels.merging import merged_outline, read_members
+from demarc.kernels.outlines import nest_rings, trace_whole
 from demarc.kernels.ragged import Paths, owners, read_paths, take_paths, unnest
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import lookup, measured_lookup, stack
-from demarc.operators.overlay import VERTICES_PER_TILE, covered, union_rings
-from demarc.operators.tiling import TileLoad, is_overloaded
+from demarc.operators.overlay import VERTICES_PER_TILE, covered, overlay
+from demarc.operators.tiling import TileLoad, is_overloaded, with_spots
 from demarc.operators.unfolding import polygon_rows
+from demarc.workspace import checkpoint
 
 MEASURES = ("area", "perimeter", "n_parts", "n_holes")
 
@@ -39,24 +40,27 @@ def dissolve(
     """
     if drop_null_keys:
         rows = rows.dropna(subset=list(by))
-    keys = rows.groupBy(*by).agg(*attributes) if attributes else rows.select(*by)
-    return dissolve_keys(rows, by, keys, load)
+    return dissolve_keys(rows, by, rows.groupBy(*by).agg(*attributes) if attributes else None, load)
 
 
-def dissolve_keys(rows: DataFrame, by: Sequence[str], keys: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
-    """``dissolve`` for the regions and attributes in ``keys``, which are as in ``measure``.
+def dissolve_keys(
+    rows: DataFrame, by: Sequence[str], keys: DataFrame | None = None, load: TileLoad = VERTICES_PER_TILE
+) -> DataFrame:
+    """``dissolve`` for the regions and attributes in ``keys``, which are as in ``measure``, or else for all keys.
 
-    Most regions have a few shapes or just one. Those are merged whole, with one shuffle and nothing stored in
-    between, and only the others are tiled. Both ways give the same rows.
+    Most regions have a few shapes or just one. Those are merged whole, with one shuffle, and only the others are
+    tiled. Both ways give the same rows, and however they are shared out, ``rows`` and ``keys`` are computed once.
     """
-    polygons, few = polygon_rows(rows, by), load._replace(limit=min(4 * load.target, load.limit))
-    sized = polygons.groupBy(*by).agg(F.expr(f"{is_overloaded(few)} AS is_large"))
+    polygons = checkpoint(polygon_rows(rows, by, outer=keys is None))
+    few = load._replace(limit=min(4 * load.target, load.limit))
+    sized = with_spots(polygons.where("load > 0")).groupBy(*by).agg(F.expr(f"{is_overloaded(few)} AS is_large"))
     large, found = measured_lookup(sized.where("is_large"), n_regions="count(*)")
     if not found["n_regions"]:
         return _merged_whole(polygons, by, keys)
+    keys = polygons.select(*by) if keys is None else checkpoint(keys)
     small_polygons, small_keys = (lookup(table, large, by, "left_anti") for table in (polygons, keys))
-    large_rows, large_keys = (lookup(table, large, by, "left_semi") for table in (rows, keys))
-    tiled = assemble(union_rings(large_rows, by, load), by, large_keys)
+    large_polygons, large_keys = (lookup(table, large, by, "left_semi") for table in (polygons, keys))
+    tiled = assemble(overlay(large_polygons.where("load > 0"), by, covered, load), by, large_keys)
     return _merged_whole(small_polygons, by, small_keys).unionByName(tiled)
 
 
@@ -72,9 +76,10 @@ def measure(rings: DataFrame, by: Sequence[str], keys: DataFrame | None = None,
     Every key in ``keys`` gets a row, with rings or without. If ``keys`` has further columns, it must have one row
     per key, and they are carried along.
     """
-    carried = [] if keys is None else [name for name in keys.columns if name not in by]
-    return (rings if keys is None else stack(rings, keys)).groupBy(*by).agg(
-        *(F.expr(f"first({name}, true) AS {name}") for name in carried),
+    return _per_key(
+        rings,
+        by,
+        keys,
         F.expr("coalesce(sum(area), 0D) AS area"),
         F.expr("coalesce(sum(perimeter), 0D) AS perimeter"),
         F.expr("count_if(area > 0) AS n_parts"),
@@ -95,10 +100,19 @@ def assemble(rings: DataFrame, by: Sequence[str], keys: DataFrame | None = None)
     return map_batches(regions, _assemble, regions.columns[:-2], f"geometry {GEOMETRY_TYPE}")
 
 
-def _merged_whole(polygons: DataFrame, by: Sequence[str], keys: DataFrame) -> DataFrame:
-    regions = stack(polygons, keys).groupBy(*by).agg(
-        *(F.expr(f"first({name}, true) AS {name}") for name in keys.columns if name not in by),
-        F.expr("collect_set(polygon) AS polygons"),
+def _per_key(rows: DataFrame, by: Sequence[str], keys: DataFrame | None, *aggregates: Column) -> DataFrame:
+    if keys is None:
+        return rows.groupBy(*by).agg(*aggregates)
+    carried = (F.expr(f"first({name}, true) AS {name}") for name in keys.columns if name not in by)
+    return stack(rows, keys).groupBy(*by).agg(*carried, *aggregates)
+
+
+def _merged_whole(polygons: DataFrame, by: Sequence[str], keys: DataFrame | None) -> DataFrame:
+    regions = _per_key(
+        polygons,
+        by,
+        keys,
+        F.expr("collect_set(if(polygon IS NULL, null, struct(weight, polygon))) AS members"),
         F.expr("coalesce(sum(load), 0) AS load"),
     )
     returns = f"area double, perimeter double, n_parts long, n_holes long, geometry {GEOMETRY_TYPE}"
@@ -106,10 +120,7 @@ def _merged_whole(polygons: DataFrame, by: Sequence[str], keys: DataFrame) -> Da
 
 
 def _merge(batch: pa.RecordBatch) -> Iterator[tuple]:
-    (polygons, offsets), count = unnest(batch["polygons"]), len(batch)
-    paths, polygon, turn = read_polygons(polygons)
-    everywhere = np.full(count, complex(np.inf, np.inf))
-    rings, _ = trace(merge_equal(ring_edges(paths, owners(offsets)[polygon], turn)), covered, -everywhere, everywhere)
+    rings, count = trace_whole(merged_outline(read_members(batch["members"]), covered)), len(batch)
     sums = (np.bincount(rings.group, values, count).astype(float) for values in (rings.area, rings.length))
     counts = (np.bincount(rings.group[chosen], minlength=count) for chosen in (rings.area > 0, rings.area < 0))
     yield np.arange(count), *sums, *counts, _geometries(rings.paths, rings.group, rings.area, count)

@@ -1,12 +1,12 @@
-"""Exact union, intersection and difference of polygons per key, spread over the cluster by tile.
+"""Exact union, intersection and sharing out of polygons per key, spread over the cluster by tile.
 
 1. Polygons are shuffled by key and tile, so a key with a third of all rows becomes many small groups. Copies of a
-   polygon collapse before the shuffle, and piles of near copies are thinned out to the polygons that matter.
+   polygon collapse before the shuffle, and piles of near copies go through a tree of small merges.
 2. Each group traces the part of the result's outline that lies in its tile. Borders inside the region end here.
 3. Outlines that cross tile borders are joined in ever larger blocks of tiles. A ring leaves as soon as it closes.
 
-The result has one row per ring, so no step holds a whole region. Nothing is snapped, and the rings are the same,
-bit for bit, however the input is ordered, partitioned or tiled.
+The result has one row per ring, so no step holds a whole region. Nothing is snapped, and a union's rings are the
+same, bit for bit, however the input is ordered, partitioned or tiled.
 """
 
 from __future__ import annotations
@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 
 from demarc.functions import shapes
 from demarc.kernels import outlines
-from demarc.kernels.edges import SECOND_LAYER, Edges, layer_covers, merge_equal, read_polygons, ring_edges, split, trim
-from demarc.kernels.outlines import Rings, Rule, Strands
-from demarc.kernels.ragged import Paths, offsets_of, owners, read_paths, to_points, unnest, write_paths
+from demarc.kernels.edges import SECOND_LAYER, layer_covers
+from demarc.kernels.merging import merged_outline
+from demarc.kernels.mosaics import healed, outline_of_regions
+from demarc.kernels.outlines import Rings, Rule, Strands, swept_outline
+from demarc.kernels.ragged import Paths, offsets_of, owners, read_paths, unnest, write_paths
 from demarc.operators.batches import map_batches
 from demarc.operators.graphs import connected_components
 from demarc.operators.joins import lookup, stack
-from demarc.operators.piles import thin_piles
+from demarc.operators.piles import gathered, thin_piles, tile_members
 from demarc.operators.tiling import TILE, TileLoad, Tiling, tile
 from demarc.operators.unfolding import polygon_rows
-from demarc.workspace import cached, checkpoint, measured
+from demarc.workspace import cached, checkpoint, measured, task_count
 
 VERTICES_PER_TILE = TileLoad(target=1 << 16, limit=1 << 20)
+VERTICES_PER_MOSAIC = TileLoad(target=1 << 14, limit=1 << 17)
 BLOCK_SIDE = 16
 SQUARE = ("square_size", "square_x", "square_y")
 RING = ("ring", "area", "perimeter")
@@ -60,12 +63,6 @@ def in_both(cover: np.ndarray) -> np.ndarray:
     return (first > 0) & (second > 0)
 
 
-def in_first_only(cover: np.ndarray) -> np.ndarray:
-    """Rule for the first layer minus the second."""
-    first, second = layer_covers(cover)
-    return (first > 0) & (second <= 0)
-
-
 def union_rings(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
     """The rings of the union of each key's ``geometry``."""
     return overlay(polygon_rows(rows, by), by, covered, load)
@@ -94,7 +91,7 @@ def union_stretches(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICE
     returns = f"edge {shapes.PATH_TYPE}, is_forward boolean, stretch {shapes.PATH_TYPE}"
     with cached(polygon_rows(rows, by)) as polygons:
         tiled = thin_piles(tile(polygons, by, load), by, load).rows
-        found = checkpoint(map_batches(_tile_groups(tiled, by), _stretches, by, returns))
+        found = checkpoint(map_batches(gathered(tiled, [*by, *TILE]), _stretches, by, returns))
     # Of a stretch that leaves its tile, two tiles each know one end. Along the edge, such ends come in pairs.
     along = "struct(stretch[0].x, stretch[0].y * signum(edge[1].y - edge[0].y), stretch[0] AS vertex)"
     rejoined = (
@@ -125,22 +122,32 @@ def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
     return overlay(stack(dealt, polygon_rows(squares, keys, SECOND_LAYER)), keys, in_both)
 
 
-def overlay(
-    polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad = VERTICES_PER_TILE, all_nodes: bool = False
-) -> DataFrame:
+def overlay(polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
     """The rings around the land that ``rule`` selects from each key's ``polygon_rows``. Null is a key.
 
-    Columns are ``by``, ``ring``, ``area`` (negative for a hole) and ``perimeter``. With ``all_nodes`` the rings get
-    a vertex wherever any input edge meets them, even an edge of weight 0 or one that the result does not use.
+    Columns are ``by``, ``ring``, ``area`` (negative for a hole) and ``perimeter``. A polygon's ``weight`` names its
+    layer, and is 1 or ``SECOND_LAYER``.
     """
-    traced, tiling = _traced(polygons, by, rule, load, all_nodes)
+    traced, tiling = _traced(polygons, by, rule, load)
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
-def trace_tiles(tiled: DataFrame, by: Sequence[str], rule: Rule, all_nodes: bool = False) -> DataFrame:
+def share_out(polygons: DataFrame, load: TileLoad = VERTICES_PER_MOSAIC) -> DataFrame:
+    """Give all land of ``polygon_rows`` to the smallest of the positive weights that cover it.
+
+    The result has the rings of each ``weight`` that gets any, as in ``overlay``. Neighbours have the same vertices
+    along their common borders. Polygons are never paired, so a pile costs in proportion to its height.
+    """
+    with cached(polygons.select("polygon", "weight", "load", *shapes.BOX)) as held:
+        tiling = thin_piles(tile(held, [], load), [], load, in_layers=False)
+        tiles = gathered(tiling.rows, TILE).repartition(task_count(polygons.sparkSession))
+        traced = checkpoint(map_batches(tiles, _share_out, TILE, f"weight long, {_OUTLINE}"))
+    return join_outlines(traced, ["weight"], tiling.smallest, tiling.extent)
+
+
+def trace_tiles(tiled: DataFrame, by: Sequence[str], rule: Rule) -> DataFrame:
     """Each tile's part of the outline: finished rings, and strands whose ``loose_ends`` lead to other tiles."""
-    trace = partial(_trace, rule=rule, all_nodes=all_nodes)
-    return map_batches(_tile_groups(tiled, by), trace, [*by, *TILE], _OUTLINE)
+    return map_batches(gathered(tiled, [*by, *TILE]), partial(_trace, rule=rule), [*by, *TILE], _OUTLINE)
 
 
 def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, extent: float) -> DataFrame:
@@ -165,23 +172,13 @@ def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, ex
     return stack(*(rings.select(*by, *RING) for rings in finished))
 
 
-def _traced(
-    polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad, all_nodes: bool = False
-) -> tuple[DataFrame, Tiling]:
+def _traced(polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad) -> tuple[DataFrame, Tiling]:
     with cached(polygons.select(*by, "polygon", "weight", "load", *shapes.BOX)) as held:
         tiling = tile(held, by, load)
-        # Under the even-odd rule, or where all nodes are wanted, even a polygon that others cover matters.
-        if rule is not covered_oddly and not all_nodes:
+        # Under the even-odd rule, even a polygon that others cover matters.
+        if rule is not covered_oddly:
             tiling = thin_piles(tiling, by, load)
-        return checkpoint(trace_tiles(tiling.rows, by, rule, all_nodes)), tiling
-
-
-def _tile_groups(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (
-        tiled.groupBy(*by, *TILE)
-        .agg(F.expr("collect_set(struct(weight, load, polygon)) AS members"))
-        .withColumn("load", F.expr("aggregate(members.load, 0L, (total, n) -> total + n)"))
-    )
+        return checkpoint(trace_tiles(tiling.rows, by, rule)), tiling
 
 
 def _without_outer_shores(traced: DataFrame, load: TileLoad) -> DataFrame:
@@ -232,36 +229,31 @@ def _join_strands(strands: DataFrame, keys: Sequence[str], last: bool) -> DataFr
     return map_batches(groups, partial(_join, last=last), keys, _OUTLINE)
 
 
-def _tile_edges(batch: pa.RecordBatch, all_nodes: bool = False) -> tuple[Edges, np.ndarray, np.ndarray]:
-    """The edges of each group's polygons, and the corners of its tile."""
-    members, offsets = unnest(batch["members"])
-    rings, polygon, turn = read_polygons(members.field("polygon"))
-    group = owners(offsets)[polygon]
-    size = batch["tile_size"].to_numpy()
-    low = to_points(batch["tile_x"], batch["tile_y"]) * size
-    high = low + (1 + 1j) * size
-    weight = turn * members.field("weight").to_numpy()[polygon]
-    edges = merge_equal(ring_edges(trim(rings, low[group], high[group]), group, weight), keep_cancelled=all_nodes)
-    return edges, low, high
+def _trace(batch: pa.RecordBatch, rule: Rule) -> Iterator[tuple]:
+    members, low, high = tile_members(batch)
+    outline = swept_outline(members.slabs(), rule) if rule is covered_oddly else merged_outline(members, rule)
+    return _outline_rows(*outlines.trace(outline, low, high))
 
 
-def _trace(batch: pa.RecordBatch, rule: Rule, all_nodes: bool) -> Iterator[tuple]:
-    edges, low, high = _tile_edges(batch, all_nodes)
-    return _outline_rows(*outlines.trace(edges, rule, low, high))
+def _share_out(batch: pa.RecordBatch) -> Iterator[tuple]:
+    members, low, high = tile_members(batch)
+    outline, tile_no, weight = outline_of_regions(healed(members.merged()))
+    for region, *columns in _outline_rows(*outlines.trace(outline, low[tile_no], high[tile_no])):
+        yield tile_no[region], weight[region], *columns
 
 
 def _stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The pieces of each group's outline, with those of their two ends that lie in its tile."""
-    edges, low, high = _tile_edges(batch)
-    pieces = split(edges)
-    chosen, forward = outlines.outline_pieces(pieces, covered)
-    ends = np.column_stack([pieces.a[chosen], pieces.b[chosen]])
-    in_tile = outlines.nodes_in_tile(pieces, low, high)[ends]
+    members, low, high = tile_members(batch)
+    points, group, tail, head, source, target = outline = merged_outline(members, covered)
+    forward = source < target
+    ends = np.where(forward, [tail, head], [head, tail]).T
+    in_tile = outlines.nodes_in_tile(outline, low, high)[ends]
     known = in_tile.any(axis=1)
-    edge = pieces.edge[chosen[known]]
-    sources = Paths(edges.points[np.column_stack([edges.a[edge], edges.b[edge]]).ravel()], 2 * np.arange(len(edge) + 1))
-    stretches = Paths(pieces.points[ends[in_tile]], offsets_of(in_tile[known].sum(axis=1)))
-    yield edges.group[edges.a[edge]], write_paths(sources), forward[known], write_paths(stretches)
+    edges = np.where(forward, [source, target], [target, source]).T[known]
+    sources = Paths(edges.ravel(), 2 * np.arange(len(edges) + 1))
+    stretches = Paths(points[ends[in_tile]], offsets_of(in_tile[known].sum(axis=1)))
+    yield group[tail[known]], write_paths(sources), forward[known], write_paths(stretches)
 
 
 def _join(batch: pa.RecordBatch, last: bool) -> Iterator[tuple]:

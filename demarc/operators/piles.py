@@ -1,14 +1,13 @@
-"""Thinning out piles of overlapping polygons, which no grid of tiles can separate.
+"""Merging piles of overlapping polygons, which no grid of tiles can separate, in a tree that spans the cluster.
 
-A pile is dealt into small lots. Each lot keeps only the input polygons that its union within the tile needs, so no
-coordinate is ever computed and the final union is exactly that of the whole pile. What is left is dealt anew. Where
-most polygons are needed, the tile is divided, and each part needs fewer of them.
+A pile is dealt into small lots, and each lot is merged into one exact mosaic (see ``kernels.mosaics``). The mosaics
+are dealt and merged again until one task can finish the tile. Every pass leaves a fraction of the vertices that it
+was given, so a pile costs in proportion to its height. Where the mosaics themselves grow heavy, the tile is divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,96 +15,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX
-from demarc.kernels.edges import SECOND_LAYER, Pieces, layer_covers, read_polygons, ring_edges, split, trim
-from demarc.kernels.outlines import outline_pieces
-from demarc.kernels.ragged import Paths, owners, to_points, unnest
+from demarc.kernels.merging import FEW_POLYGONS, Members, read_members
+from demarc.kernels.mosaics import clipped, write_mosaics
+from demarc.kernels.ragged import to_points
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import lookup, measured_lookup, stack
-from demarc.operators.tiling import SMALLEST_TILE, TILE, TileLoad, Tiling, divide, is_overloaded
+from demarc.operators.tiling import SMALLEST_TILE, TILE, TileLoad, Tiling, divide, is_overloaded, with_spots
 from demarc.workspace import checkpoint, task_count
 
-POLYGONS_PER_LOT = 32
-_MEMBER = ("weight", "load", "polygon", *BOX)
-# A pass that leaves more than this share of a pile has stalled.
-_STALLED = 0.8
-_SQUARE = np.array([0, 1, 1 + 1j, 1j, 0])
+# A vertex in a tree of merges costs about this many in a sweep, so a lot gets that much less than a tile.
+_TREE_COST = 4
+_FEWEST_PER_LOT = 4
+_TILE_BOX = [f"(tile_{name[0]} + {int(name.endswith('max'))}) * tile_size AS {name}" for name in BOX]
 
 
-def thin_piles(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
-    """Bring every key and tile within ``load.limit``, or else down to one lot of polygons.
+def thin_piles(tiling: Tiling, by: Sequence[str], load: TileLoad, in_layers: bool = True) -> Tiling:
+    """Replace the polygons of each overloaded key and tile by so few rows with a ``mosaic`` that it no longer is.
 
-    The union of each layer stays the same. Groups with weights that are not positive are left as they are.
+    Polygons of different ``weight`` stay apart if they lie ``in_layers``. Otherwise the smallest weight wins.
     """
     if not tiling.has_piles:
         return tiling
     group, finished, smallest = [*by, *TILE], [], tiling.smallest
-    rows = tiling.rows.selectExpr(*group, *_MEMBER, "bigint(null) AS n_before")
-    for seed in count():
-        # Once begun, thinning goes on for as long as it helps, because tracing a pile costs the square of its height.
+    rows = tiling.rows.selectExpr(*group, "weight", "load", "polygon", "binary(null) AS mosaic", *BOX)
+    n_lots = f"ceil(least({_TREE_COST} * sum(load) / {load.target}, count(*) / {_FEWEST_PER_LOT}))"
+    is_heavy = f"count(mosaic) > 0 AND avg(load) > {load.target} AND tile_size > {SMALLEST_TILE}D"
+    while True:
         piles, found = measured_lookup(
-            rows.groupBy(*group)
+            with_spots(rows)
+            .groupBy(*group)
             .agg(
-                F.expr("count(*) AS n_polygons"),
-                F.expr("min(weight) AS least_weight"),
-                F.expr(f"{is_overloaded(load)} AS is_overloaded"),
-                F.expr(f"count(*) > {_STALLED} * max(n_before) AS has_stalled"),
+                F.expr(f"if({is_overloaded(load)} AND count(*) > {FEW_POLYGONS}, {n_lots}, null) AS n_lots"),
+                F.expr(f"if({is_heavy}, tile_size / 4, null) AS finer_size"),
             )
-            .where(f"n_polygons > {POLYGONS_PER_LOT} AND least_weight > 0 AND tile_size > {SMALLEST_TILE}D")
-            .where("is_overloaded OR NOT has_stalled")
-            .selectExpr(*group, "n_polygons", "if(has_stalled, tile_size / 4, null) AS finer_size"),
+            .where("n_lots IS NOT NULL"),
             n_piles="count(*)",
             smallest="min(finer_size)",
         )
         if not found["n_piles"]:
-            return Tiling(stack(*finished, rows).drop("n_before"), smallest, tiling.extent)
+            return Tiling(stack(*finished, rows), smallest, tiling.extent)
         smallest = min(smallest, found["smallest"] or smallest)
         finished.append(lookup(rows, piles, group, "left_anti"))
-        rows = checkpoint(_sifted(divide(lookup(rows, piles, group, "inner")), group, seed))
+        piled = divide(lookup(rows, piles, group, "inner"))
+        rows = checkpoint(_merged_in_lots(piled, group, "weight" if in_layers else "1L"))
 
 
-def _sifted(piled: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
-    lot = [*group, "weight", "lot"]
-    lots = (
-        piled.withColumn("lot", F.expr(f"pmod(xxhash64(polygon, {seed}), ceil(n_polygons / {POLYGONS_PER_LOT}))"))
-        .groupBy(*lot)
-        .agg(F.expr(f"collect_set(struct({', '.join(_MEMBER)})) AS members"), F.expr("max(n_polygons) AS n_before"))
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its distinct ``members`` and their ``load``. Copies collapse before the shuffle."""
+    fields = ", ".join(name for name in ("weight", "load", "polygon", "mosaic") if name in rows.columns)
+    return (
+        rows.groupBy(*keys)
+        .agg(F.expr(f"collect_set(struct({fields})) AS members"))
         .withColumn("load", F.expr("aggregate(members.load, 0L, (total, n) -> total + n)"))
-        .repartition(task_count(piled.sparkSession), *lot)
     )
-    member = lots.schema["members"].dataType.elementType.simpleString()
-    return map_batches(lots, _sift, [*group, "n_before"], f"member {member}").select(*group, "member.*", "n_before")
 
 
-def _sift(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Keep a lot's first polygon and all that touch its outline. If those leave land uncovered, keep the whole lot."""
-    members, offsets = unnest(batch["members"])
-    lot, size = owners(offsets), batch["tile_size"].to_numpy()
+def tile_members(batch: pa.RecordBatch) -> tuple[Members, np.ndarray, np.ndarray]:
+    """The members of ``gathered`` tiles as far as they matter there, and the corners of each tile."""
+    size = batch["tile_size"].to_numpy()
     low = to_points(batch["tile_x"], batch["tile_y"]) * size
     high = low + (1 + 1j) * size
-    rings, polygon, turn = read_polygons(members.field("polygon"))
-    rings = trim(rings, low[lot[polygon]], high[lot[polygon]])
-    # The tile's border takes part without weight, so every piece lies either within the tile or outside it.
-    borders = (low[:, None] + size[:, None] * _SQUARE).ravel()
-    ends = len(rings.points) + len(_SQUARE) * np.arange(1, len(batch) + 1)
-    rings = Paths(np.append(rings.points, borders), np.append(rings.offsets, ends))
-
-    def cut(weight: np.ndarray) -> tuple[Pieces, np.ndarray, np.ndarray]:
-        """The pieces, whether each touches its tile, and the ring of each."""
-        edges = ring_edges(rings, np.append(lot[polygon], np.arange(len(batch))), np.pad(weight, (0, len(batch))))
-        pieces = split(edges)
-        before, beyond = pieces.points - low[pieces.group], pieces.points - high[pieces.group]
-        within = (before.real >= 0) & (before.imag >= 0) & (beyond.real <= 0) & (beyond.imag <= 0)
-        return pieces, within[pieces.a] | within[pieces.b], edges.ring[pieces.edge]
-
-    pieces, in_tile, ring = cut(turn)
-    outline, _ = outline_pieces(pieces, lambda cover: cover > 0)
-    on_outline = np.zeros(len(pieces.points), bool)
-    on_outline[pieces.a[outline[in_tile[outline]]]] = on_outline[pieces.b[outline[in_tile[outline]]]] = True
-    kept = np.zeros(len(lot), bool)
-    kept[polygon[ring[(on_outline[pieces.a] | on_outline[pieces.b]) & (ring < len(polygon))]]] = True
-    kept[offsets[:-1]] = True
-
-    pieces, in_tile, _ = cut(turn * np.where(kept[polygon], SECOND_LAYER, 1))
-    for by_others, by_kept in map(layer_covers, (pieces.below, pieces.above)):
-        kept |= np.isin(lot, pieces.group[pieces.a[in_tile & (by_others > 0) & (by_kept <= 0)]])
-    yield lot[kept], members.filter(kept)
+    return read_members(batch["members"]).trimmed(low, high), low, high
+
+
+def _merged_in_lots(piled: DataFrame, group: Sequence[str], layer: str) -> DataFrame:
+    dealt = piled.selectExpr("*", f"{layer} AS layer", "pmod(xxhash64(polygon, mosaic), n_lots) AS lot")
+    # Lots are heavy work for their bytes. Spark would drop a second shuffle by the same keys, and then coalesce them.
+    lots = gathered(dealt, [*group, "layer", "lot"]).repartition(task_count(piled.sparkSession))
+    no_polygon = f"cast(null AS {piled.schema['polygon'].dataType.simpleString()}) AS polygon"
+    merged = map_batches(lots, _merge_lots, [*group, "layer"], "load long, mosaic binary")
+    return merged.selectExpr(*group, "layer AS weight", "load", no_polygon, "mosaic", *_TILE_BOX)
+
+
+def _merge_lots(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """A mosaic is cut off a little outside its tile, so that the cut never becomes part of the tile's outline."""
+    members, low, high = tile_members(batch)
+    margin = (high - low) / 16
+    yield write_mosaics(clipped(members.merged(), low - margin, high + margin))

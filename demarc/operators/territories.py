@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, GEOMETRY_TYPE, box, box_around
-from demarc.kernels.edges import SECOND_LAYER, merge_equal, ring_edges
-from demarc.kernels.outlines import nest_rings, trace
+from demarc.kernels.edges import SECOND_LAYER, Slabs, merge_equal, ring_edges
+from demarc.kernels.outlines import nest_rings, swept_outline, trace_whole
 from demarc.kernels.ragged import take_paths, to_points
 from demarc.kernels.voronoi import reaching_border, voronoi_cells
 from demarc.operators.batches import map_batches
@@ -97,8 +97,7 @@ def _divide(batch: pa.RecordBatch) -> Iterator[tuple]:
         labels = members.field("label").dictionary_encode()
         cells, site = voronoi_cells(points, corner, size)
         edges = merge_equal(ring_edges(cells, labels.indices.to_numpy()[site].astype(np.int64), np.ones_like(site)))
-        everywhere = np.full(len(labels.dictionary), complex(np.inf, np.inf))
-        rings, _ = trace(edges, covered, -everywhere, everywhere)
+        rings, n_labels = trace_whole(swept_outline(Slabs(edges), covered)), len(labels.dictionary)
         order = np.argsort(rings.group)
-        geometry = nest_rings(take_paths(rings.paths, order), rings.group[order], rings.area[order], len(everywhere))
-        yield np.full(len(everywhere), row), labels.dictionary, geometry
+        geometry = nest_rings(take_paths(rings.paths, order), rings.group[order], rings.area[order], n_labels)
+        yield np.full(n_labels, row), labels.dictionary, geometry

@@ -19,6 +19,9 @@ from demarc.workspace import checkpoint
 TILE = ("tile_size", "tile_x", "tile_y")
 SMALLEST_TILE = 2.0**-20
 _HIGHEST_PILE = 512
+# Rows may cross this many times as often as a tile should have vertices.
+_MOST_CROSSINGS = 128
+_SIGNS_PER_SPOT = 8
 
 # The load of a row that takes part only so that there are tiles wherever its box lies.
 WEIGHTLESS = 1e-12
@@ -59,7 +62,8 @@ def tile(rows: DataFrame, by: Sequence[str], load: TileLoad) -> Tiling:
     The grid is sized for the average density; tiles in which one key ``by`` is overloaded get a finer grid.
     """
     extent = "greatest(max(x_max) - min(x_min), max(y_max) - min(y_min))"
-    overloaded, extent, size = rows.selectExpr(is_overloaded(load), extent, _fitting_size(extent, load.target)).first()
+    summary = with_spots(rows).selectExpr(is_overloaded(load), extent, _fitting_size(extent, load.target))
+    overloaded, extent, size = summary.first()
     tiling = Tiling(on_grid(rows, size), size, extent or 0.0)
     return refine(tiling, by, load) if overloaded else tiling
 
@@ -90,7 +94,8 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
     finer = f"greatest({_fitting_size(contents, load.target)}, tile_size / {load.fan})"
     while True:
         crowded, found = measured_lookup(
-            rows.groupBy(*by, *TILE)
+            with_spots(rows)
+            .groupBy(*by, *TILE)
             .agg(F.expr(f"if({is_overloaded(load)}, least({finer}, tile_size), null) AS finer_size"))
             .where("finer_size IS NOT NULL"),
             n_overloaded="count(*)",
@@ -103,11 +108,27 @@ def refine(tiling: Tiling, by: Sequence[str], load: TileLoad) -> Tiling:
         rows = divide(lookup(rows, crowded, [*by, *TILE]))
 
 
-def is_overloaded(load: TileLoad) -> str:
-    """SQL aggregate for whether rows are too much for one group: too heavy, or too many with nearly the same box."""
+def with_spots(rows: DataFrame) -> DataFrame:
+    """Add ``_spot``, a hash that rows with nearly the same box have in common. The rows of one spot are a pile."""
     step = f"pow(2, floor(log2(greatest(x_max - x_min, y_max - y_min, {SMALLEST_TILE}D))) - 1)"
-    n_different = f"approx_count_distinct(xxhash64({step}, rint(x_min / {step}), rint(y_min / {step})), 0.1)"
-    return f"(sum(load) > {load.limit} OR count(*) > 1.5 * {n_different} + {_HIGHEST_PILE})"
+    return rows.selectExpr("*", f"xxhash64({step}, rint(x_min / {step}), rint(y_min / {step})) AS _spot")
+
+
+def is_overloaded(load: TileLoad) -> str:
+    """SQL aggregate for whether rows ``with_spots`` are too much for one group: by vertices, crossings or height.
+
+    An edge may cross one edge of every row in its pile, so a pile has about its load times its height in crossings.
+    Their sum needs no grouping by pile. Each spot gets a random sign, and in the product of two signed sums only the
+    terms within a pile add up, while the others cancel out (Alon, Matias and Szegedy, 1996).
+    """
+
+    def times_height(value: str) -> str:
+        signs = (f"(1D - 2 * getbit(_spot, {bit}))" for bit in range(_SIGNS_PER_SPOT))
+        return f"({' + '.join(f'sum({sign} * {value}) * sum({sign} * 1)' for sign in signs)}) / {_SIGNS_PER_SPOT}"
+
+    is_costly = f"{times_height('load')} > {_MOST_CROSSINGS * load.target}"
+    is_high = f"{times_height('1')} > {_HIGHEST_PILE**2} + {_SIGNS_PER_SPOT} * count(*)"
+    return f"(sum(load) > {load.limit} OR {is_costly} OR {is_high})"
 
 
 def _fitting_size(extent: str, target: int) -> str:

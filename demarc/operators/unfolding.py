@@ -26,9 +26,12 @@ def distinct_shapes(rows: DataFrame, *attributes: Column, by: Sequence[str] = ()
     return shape_members(rows, "*").groupBy("shape_key", *by).agg(F.expr("first(geometry) AS geometry"), *attributes)
 
 
-def polygon_rows(rows: DataFrame, keep: Sequence[str], weight: int = 1) -> DataFrame:
-    """One row per ``polygon`` of ``geometry``, with its box, its number of vertices as ``load``, and ``weight``."""
-    return rows.selectExpr(*keep, "explode(geometry) AS polygon").select(
+def polygon_rows(rows: DataFrame, keep: Sequence[str], weight: int = 1, outer: bool = False) -> DataFrame:
+    """One row per ``polygon`` of ``geometry``, with its box, its number of vertices as ``load``, and ``weight``.
+
+    With ``outer``, a row without a shape stays, with nulls.
+    """
+    return rows.selectExpr(*keep, f"{'explode_outer' if outer else 'explode'}(geometry) AS polygon").select(
         "*",
         F.expr(f"{weight}L AS weight"),
         F.expr("aggregate(polygon, 0, (n, ring) -> n + size(ring)) AS load"),

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.functions import shapes
-from demarc.kernels.edges import SECOND_LAYER
-from demarc.operators.contacts import contacts
 from demarc.operators.dissolve import MEASURES, assemble, dissolve
 from demarc.operators.joins import lookup, stack, stored_lookup
-from demarc.operators.overlay import in_first_only, overlay
-from demarc.operators.unfolding import distinct_shapes, edges_of, stored_polygons
+from demarc.operators.overlay import VERTICES_PER_MOSAIC, share_out
+from demarc.operators.tiling import TileLoad
+from demarc.operators.unfolding import distinct_shapes, edges_of, polygon_rows
 from demarc.operators.validity import make_valid
 from demarc.plans.boundaries.quality import find_gaps
 from demarc.sinks.store import Store
@@ -31,27 +30,18 @@ def latest_drafts(revisions: DataFrame) -> DataFrame:
     return drafts.groupBy("g_id").agg(F.expr(latest)).select("g_id", "draft.*")
 
 
-def fit_together(claims: DataFrame) -> DataFrame:
+def fit_together(claims: DataFrame, load: TileLoad = VERTICES_PER_MOSAIC) -> DataFrame:
     """Cut overlaps out of stored shapes and give neighbours the same vertices along their common borders.
 
     ``claims`` has a ``geometry`` and a unique, sortable ``claim``; contested land goes to the smallest claim.
     The result has the same two columns, for the claims that are left with any land.
     """
-    distinct = checkpoint(distinct_shapes(claims, F.expr("min(claim) AS claim")).select("claim", "geometry"))
-    polygons = stored_polygons(distinct, ["claim"])
-    clashes = checkpoint(
-        contacts(polygons, "claim", ["polygon_id"])
-        .where("clash")
-        .selectExpr("stack(2, claim, other_polygon_id, other_claim, polygon_id) AS (claim, polygon_id)")
-    )
-    # A stronger rival is cut out. A weaker one weighs nothing and only leaves its vertices on the border.
-    rivals = lookup(clashes, polygons.withColumnRenamed("claim", "rival"), "polygon_id", "inner")
-    rivals = rivals.withColumn("weight", F.expr(f"if(rival < claim, {SECOND_LAYER}, 0)")).drop("rival")
-    affected = clashes.select("claim").distinct()
-    own = lookup(polygons, affected, "claim", "left_semi").withColumn("weight", F.expr("1L"))
-    cut = assemble(overlay(checkpoint(stack(own, rivals)), ["claim"], in_first_only, all_nodes=True), ["claim"])
-    untouched = lookup(distinct, affected, "claim", "left_anti")
-    return untouched.unionByName(cut.where(shapes.has_shape()).select("claim", "geometry"))
+    distinct = distinct_shapes(claims, F.expr("min(claim) AS claim")).select("claim", "geometry")
+    # Ids ascend through a sorted table, so they rank the claims without counting them.
+    ranked = checkpoint(distinct.orderBy("claim").withColumn("rank", F.monotonically_increasing_id() + 1))
+    rings = share_out(polygon_rows(ranked, ["rank"]).withColumn("weight", F.col("rank")), load)
+    shares = assemble(rings, ["weight"], ranked.selectExpr("rank AS weight", "claim"))
+    return shares.where(shapes.has_shape()).select("claim", "geometry")
 
 
 def close_slivers(fitted: DataFrame, width: float = SLIVER_WIDTH) -> DataFrame:

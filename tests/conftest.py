@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from demarc.operators import piles
 from tests.support.builders import write_tables
 from tests.support.jts import Jts
 from tests.support.odd_tables import odd_tables
@@ -59,6 +60,21 @@ def jts(spark):
     return Jts(spark)
 
 
+@pytest.fixture
+def lots(monkeypatch):
+    """For each pass that merges a pile in lots, the ``n_tasks`` that took part and the smallest ``tile_size``."""
+    passes, store = [], piles.checkpoint
+
+    def recording(rows):
+        stored = store(rows)
+        by_task = stored.selectExpr("spark_partition_id() AS task", "tile_size")
+        passes.append(by_task.selectExpr("count(DISTINCT task) AS n_tasks", "min(tile_size) AS tile_size").first())
+        return stored
+
+    monkeypatch.setattr(piles, "checkpoint", recording)
+    return passes
+
+
 @pytest.fixture(scope="session")
 def world(data_dir, jts):
     return World(data_dir, jts)

@@ -4,6 +4,7 @@ import io
 import zipfile
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,14 +41,26 @@ def triangle(random, span, x=0, y=0):
             return [[ring(x + ax, y + ay, x + bx, y + by, x + cx, y + cy)]]
 
 
+def near_copies(count, n_vertices=500, redrawn=False, seed=0):
+    """Closed rings of complex points: one jagged shape, each time shifted a little or with every vertex ``redrawn``."""
+    random = np.random.default_rng(seed)
+    shape = 4e5 + 3e5j + random.uniform(900, 1100, n_vertices) * np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+    copies = shape + random.uniform(-1, 1, (count, n_vertices if redrawn else 1, 2)) @ [1, 1j]
+    return np.hstack([copies, copies[:, :1]])
+
+
+def as_geometries(rings):
+    return [[[[(point.real, point.imag) for point in points]]] for points in rings.tolist()]
+
+
 def stored_files(spark, *contents):
     rows = [(no, f"https://files.example/{no}", content) for no, content in enumerate(contents, 1)]
     return spark.createDataFrame(rows, "file_id bigint, url string, content binary")
 
 
-def zipped(members):
+def zipped(members, method=zipfile.ZIP_STORED):
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
+    with zipfile.ZipFile(buffer, "w", method) as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     return buffer.getvalue()
