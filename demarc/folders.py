@@ -15,6 +15,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files without any content that match a glob. Spark's readers pass over these."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or [] if status.isFile() and not status.getLen()]
+
+
 class Folder:
     """A folder that need not exist yet."""
 

@@ -86,7 +86,7 @@ def load_register(files: DataFrame, kind: str) -> Loaded:
     return Loaded(accepted_records(parsed, kind), {f"quarantined_{kind}": refused_records(parsed)})
 
 
-def load_features(archives: DataFrame, layer: str = conventions.LAYER_NAME) -> Loaded:
+def load_features(archives: DataFrame, layer: str | None = conventions.LAYER_NAME) -> Loaded:
     """The municipality polygons of all archives. A malformed record keeps its row, without a shape, and is reported."""
     rows, unusable = read_layer(spread(archives, "file_id"), layer, list(conventions.LAYER_FIELDS))
     findings = {
@@ -97,6 +97,22 @@ def load_features(archives: DataFrame, layer: str = conventions.LAYER_NAME) -> L
     return Loaded(rows.drop("is_malformed").withColumnsRenamed(conventions.LAYER_FIELDS), findings)
 
 
+def with_shape_counts(features: DataFrame) -> DataFrame:
+    """The rows of ``load_features`` as they are published."""
+    return features.select(
+        "file_id",
+        "record_no",
+        "municipality_code",
+        "municipality",
+        shapes.n_parts().alias("n_parts"),
+        shapes.n_holes().alias("n_holes"),
+        shapes.n_vertices().alias("n_vertices"),
+        "area",
+        "geometry",
+        "crs",
+    )
+
+
 def doubtful_systems(features: DataFrame) -> DataFrame:
     """The coordinate systems that are ``missing``, or ``mixed`` with others, and how much is delivered in each."""
     systems = features.groupBy("crs").agg(F.expr("count(DISTINCT file_id) n_archives"), F.expr("count(*) n_features"))
@@ -192,19 +208,7 @@ def boundary_layer_load(
 ) -> DataFrame:
     """Publish the municipality polygons of all stored archives as one table, with their coordinate system."""
     rows, findings = load_features(read_table(spark, data_dir, "boundary_archives"), layer)
-    features = rows.select(
-        "file_id",
-        "record_no",
-        "municipality_code",
-        "municipality",
-        shapes.n_parts().alias("n_parts"),
-        shapes.n_holes().alias("n_holes"),
-        shapes.n_vertices().alias("n_vertices"),
-        "area",
-        "geometry",
-        "crs",
-    )
-    return Store(spark, output_dir).write_all(boundary_layer=features, **findings).drop("crs")
+    return Store(spark, output_dir).write_all(boundary_layer=with_shape_counts(rows), **findings).drop("crs")
 
 
 def enriched_boundaries_from_files(

@@ -14,7 +14,7 @@ from demarc.plans import conventions
 from demarc.plans.downloads import loading
 from demarc.sinks.store import Store
 from demarc.sources.delimited import read_delimited
-from demarc.sources.tables import read_files
+from demarc.sources.tables import read_files, read_named_files
 from demarc.workspace import checkpoint, concurrently
 
 _FILE_NAME = "substring_index(url, '/', -1) AS file_name"
@@ -29,12 +29,12 @@ def load_download_folder(
 ) -> DataFrame:
     """Load a folder of .xlsx, .csv and .zip files into their tables, and report what became of each file.
 
-    A register file counts as the first kind of register whose headers it has.
+    A register file counts as the first kind of register whose headers it has. Files may be of any size.
     """
     store, files = Store(spark, output_dir), read_files(spark, escape_glob(str(folder)))
 
     def ending_in(suffix: str) -> DataFrame:
-        return read_files(spark, escape_glob(str(folder)), names=f"*{suffix}")
+        return read_files(spark, escape_glob(str(folder)), names=f"*{suffix}", are_text=suffix == ".csv")
 
     directory, features, registers, names = concurrently(
         spark,
@@ -90,9 +90,24 @@ def load_locality_file(spark: SparkSession, path: str, output_dir: str | None =
     )
 
 
+def load_layer_file(
+    spark: SparkSession, path: str, output_dir: str | None = None, layer: str | None = None
+) -> DataFrame:
+    """Publish the municipality polygons from one zipped shapefile of any size, which many tasks decode side by side.
+
+    The format limits a layer to 2 GiB, so a large country comes as several. Unless one ``layer`` is named, all are
+    read, in the order of the archive, and their records are numbered through. An unusable archive is an error.
+    """
+    rows, findings = loading.load_features(read_named_files(spark, escape_glob(str(path))), layer)
+    if fault := findings.pop("quarantined_archives").first():
+        raise ValueError(f"{path} is no usable layer archive ({fault.reason}): {fault.detail}")
+    features = loading.with_shape_counts(rows).drop("file_id")
+    return Store(spark, output_dir).write_all(boundary_layer=features, **findings).drop("crs")
+
+
 def _parse_as_fitting_kind(files: DataFrame) -> DataFrame:
     """``parse_registers`` for files without a ``register_kind``. Only a kind whose headers fit yields records."""
-    kinds = F.posexplode(F.lit(list(conventions.REGISTER_HEADERS))).alias("rank", "register_kind")
-    parsed = checkpoint(loading.parse_registers(files.select("file_id", "url", "content", kinds)))
-    chosen = parsed.groupBy("file_id").agg(F.expr("min((status <> 'ok', rank)).rank AS rank"))
-    return lookup(parsed, stored_lookup(chosen), ["file_id", "rank"], "left_semi")
+    kinds = F.posexplode(F.lit(list(conventions.REGISTER_HEADERS))).alias("kind_no", "register_kind")
+    parsed = checkpoint(loading.parse_registers(files.select("file_id", "url", "content", "location", kinds)))
+    chosen = parsed.groupBy("file_id").agg(F.expr("min((status <> 'ok', kind_no)).kind_no AS kind_no"))
+    return lookup(parsed, stored_lookup(chosen), ["file_id", "kind_no"], "left_semi")

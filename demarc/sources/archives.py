@@ -1,21 +1,50 @@
-"""ZIP archives as a table of their members. Nothing is unpacked to disk, and no member is ever held whole."""
+"""ZIP archives as a table of their members. Nothing is unpacked to disk, and no member is ever held whole.
+
+An archive's central directory says where each member lies. Of a large loose archive, one task reads only that
+directory and deals the members out, and every other task reads only the byte ranges of its own members.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
-from io import BytesIO
-from itertools import count
-from typing import IO
-from zipfile import ZipFile
+from itertools import count, pairwise
+from operator import itemgetter
+from typing import IO, TypedDict
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from demarc.sources.decoding import Decoded, decode_files
+from demarc.kernels.ragged import bounded_slices
+from demarc.sources.decoding import Decoded, Step, decode_files
+from demarc.sources.ranges import FileBytes
 
 CHUNK_BYTES = 4 << 20
+CHUNKS_PER_SHARE = 16
+MEMBER_TYPE = "struct<number:long,name:string,stored_name:string,offset:long,method:int,packed:long,size:long,crc:long>"
+
+# The header in front of a member's data: its signature, its flags, and the lengths of its name and extra field.
+_LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s2xH18x2H", b"PK\x03\x04"
+_IS_ENCRYPTED, _HAS_UTF8_NAME = 0x1, 0x800
+# Opening a member takes about as long as unpacking this much.
+_BYTES_PER_OPENING = 1 << 14
+
+
+class Member(TypedDict):
+    """An entry of the central directory, as a value of ``MEMBER_TYPE``."""
+
+    number: int
+    name: str
+    stored_name: str
+    offset: int
+    method: int
+    packed: int
+    size: int
+    crc: int
 
 
 def expand_archives(archives: DataFrame, member_glob: str = "*", chunk_bytes: int = CHUNK_BYTES) -> Decoded:
@@ -27,18 +56,62 @@ def expand_archives(archives: DataFrame, member_glob: str = "*", chunk_bytes: in
     """
     return decode_files(
         archives,
-        partial(_members, member_glob=member_glob, chunk_bytes=chunk_bytes),
+        partial(_deal_members, member_glob=member_glob, chunk_bytes=chunk_bytes),
         "member_no bigint, member string, chunk_no bigint, content binary, n_bytes bigint, sha256 string",
+        [Step("_members", f"array<{MEMBER_TYPE}>", partial(_unpack, chunk_bytes=chunk_bytes))],
     )
 
 
-def _members(content: bytes, member_glob: str, chunk_bytes: int) -> Iterator[dict]:
-    with ZipFile(BytesIO(content)) as archive:
-        for member_no, member in enumerate(archive.infolist(), 1):
-            if not member.filename.endswith("/") and fnmatchcase(member.filename, member_glob):
-                with archive.open(member) as stream:
-                    for chunk in _chunks(stream, chunk_bytes):
-                        yield {"member_no": [member_no], "member": [member.filename]} | chunk
+def list_members(file: FileBytes) -> list[Member]:
+    """The files in an archive, from its central directory alone."""
+    with ZipFile(file.open()) as archive:
+        members = [
+            Member(
+                number=number,
+                name=entry.filename,
+                stored_name=entry.orig_filename,
+                offset=entry.header_offset,
+                method=entry.compress_type,
+                packed=entry.compress_size,
+                size=entry.file_size,
+                crc=entry.CRC,
+            )
+            for number, entry in enumerate(archive.infolist(), 1)
+            if not entry.filename.endswith("/")
+        ]
+    if any(a["offset"] + a["packed"] > b["offset"] for a, b in pairwise(sorted(members, key=itemgetter("offset")))):
+        raise BadZipFile("Members overlap.")
+    return members
+
+
+def open_member(file: FileBytes, member: Member) -> IO[bytes]:
+    """A member's unpacked content, read from its own byte range. Its checksum is verified when its end is reached."""
+    header = file.open(member["offset"], struct.calcsize(_LOCAL_HEADER)).read()
+    signature, flags, name_size, extra_size = struct.unpack(_LOCAL_HEADER, header)
+    name = file.open(member["offset"] + len(header), name_size).read()
+    encoding = "utf-8" if flags & _HAS_UTF8_NAME else "cp437"
+    if signature != _LOCAL_SIGNATURE or name.decode(encoding) != member["stored_name"]:
+        raise BadZipFile(f"{member['name']} is not where the directory says.")
+    if flags & _IS_ENCRYPTED:
+        raise BadZipFile(f"{member['name']} is encrypted.")
+    entry = ZipInfo(member["name"])
+    entry.compress_type, entry.CRC = member["method"], member["crc"]
+    entry.compress_size, entry.file_size = member["packed"], member["size"]
+    return ZipExtFile(file.open(member["offset"] + len(header) + name_size + extra_size, member["packed"]), "r", entry)
+
+
+def _deal_members(file: FileBytes, member_glob: str, chunk_bytes: int) -> Iterator[dict]:
+    members = [member for member in list_members(file) if fnmatchcase(member["name"], member_glob)]
+    if file.location is None:
+        return _unpack(file, members, chunk_bytes)
+    costs = np.array([member["size"] + _BYTES_PER_OPENING for member in members], np.int64)
+    return ({"_members": [members[share]]} for share in bounded_slices(costs, CHUNKS_PER_SHARE * chunk_bytes))
+
+
+def _unpack(file: FileBytes, members: list[Member], chunk_bytes: int) -> Iterator[dict]:
+    for member in members:
+        for chunk in _chunks(open_member(file, member), chunk_bytes):
+            yield {"member_no": [member["number"]], "member": [member["name"]]} | chunk
 
 
 def _chunks(stream: IO[bytes], size: int) -> Iterator[dict]:

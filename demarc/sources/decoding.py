@@ -1,4 +1,8 @@
-"""Decoding a table of stored files on the executors, setting aside the files that cannot be used."""
+"""Decoding a table of files on the executors, setting aside the files that cannot be used.
+
+Each file starts in one task. A decoder that finds more work than one task should do hands *shares* of it on, which
+are dealt out over the cluster for a further step.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,27 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demarc.operators.columns import quoted
-from demarc.workspace import checkpoint
+from demarc.operators.joins import lookup, stack, stored_lookup
+from demarc.sources.ranges import FileBytes
+from demarc.workspace import measured, task_count
 
-# A decoder turns the bytes of one file into chunks of rows, each a mapping from column name to values.
-Decoder = Callable[[bytes], Iterator[Mapping]]
+# A decoder turns one file into chunks of rows, each a mapping from column name to values.
+Decoder = Callable[[FileBytes], Iterator[Mapping]]
 
 BUFFER_BYTES = 32 << 20
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -35,6 +43,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+# Rows that report a fault or hand on a share say which file they mean. A late fault has let some rows out already.
+_BOOKKEEPING = "_url string, _location string, _fault struct<reason:string,detail:string,is_late:boolean>"
 
 
 class UnusableFile(Exception):
@@ -48,50 +58,97 @@ class Decoded(NamedTuple):
     unusable: DataFrame
 
 
-def decode_files(files: DataFrame, decoder: Decoder, returns: str, buffer_bytes: int = BUFFER_BYTES) -> Decoded:
-    """Decode each file's ``content`` once. A file gives all of its rows or none, and never fails the job."""
-    schema = StructType.fromDDL(f"file_id bigint, _url string, _reason string, _detail string, {returns}")
-    arrow_schema = to_arrow_schema(schema)
+class Step(NamedTuple):
+    """Work that a decoder or an earlier step hands on, as a chunk with the single column ``name`` of a SQL ``type``.
+
+    ``decode`` takes the file, which it can read only if that has a ``location``, and one share. A task gets at most
+    about ``per_task`` shares.
+    """
+
+    name: str
+    type: str
+    decode: Callable[[FileBytes, Any], Iterator[Mapping]]
+    per_task: int = 1
+
+
+def decode_files(
+    files: DataFrame, decoder: Decoder, returns: str, steps: Sequence[Step] = (), buffer_bytes: int = BUFFER_BYTES
+) -> Decoded:
+    """Decode each file once, from its ``content`` or, if the table has such a column, from its ``location``.
+
+    A file gives all of its rows or none, in however many tasks it was decoded, and never fails the job.
+    """
+    shares = "".join(f"{step.name} {step.type}, " for step in steps)
+    schema = StructType.fromDDL(f"file_id bigint, {_BOOKKEEPING}, {shares}{returns}")
+    counted = {"n_late": "count_if(_fault.is_late)"} | {step.name: f"count({step.name})" for step in steps}
+    results: list[tuple[DataFrame, dict[str, int]]] = []
+
+    def run(tasks: DataFrame, decode: Callable[..., Iterator[Mapping]]) -> None:
+        work = partial(_decode, decode=decode, steps=steps, schema=to_arrow_schema(schema), limit=buffer_bytes)
+        results.append(measured(tasks.mapInArrow(work, schema), **counted))
+
+    def so_far(name: str) -> tuple[DataFrame, int]:
+        return stack(*(rows for rows, _ in results)), sum(counts[name] for _, counts in results)
 
-    def as_batch(file_id: int, chunk: Mapping) -> pa.RecordBatch:
+    location = "location" if "location" in files.columns else "string(null) AS location"
+    run(files.selectExpr("file_id", "url", location, "content"), decoder)
+    for step in steps:
+        decoded, n_shares = so_far(step.name)
+        if n_shares:
+            n_tasks = max(min(n_shares, task_count(files.sparkSession)), n_shares // step.per_task)
+            handed_on = decoded.selectExpr("file_id", "_url", "_location", "binary(null) AS content", step.name)
+            run(handed_on.dropna(subset=[step.name]).repartition(n_tasks), step.decode)
+
+    decoded, n_late = so_far("n_late")
+    rows = decoded.where(" AND ".join(f"{name} IS NULL" for name in ["_fault", *(step.name for step in steps)]))
+    rows = rows.selectExpr("file_id", *map(quoted, schema.names[4 + len(steps) :]))
+    faults = decoded.where("_fault IS NOT NULL")
+    if n_late:
+        faults = faults.groupBy("file_id", "_url").agg(F.min("_fault").alias("_fault"))
+        rows = lookup(rows, stored_lookup(faults.select("file_id")), "file_id", "left_anti")
+    return Decoded(rows, faults.selectExpr("file_id", "_url AS url", "_fault.reason", "_fault.detail"))
+
+
+def _decode(
+    batches: Iterator[pa.RecordBatch], decode: Callable, steps: Sequence[Step], schema: pa.Schema, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Decode rows of a file's id, URL, location and content, and perhaps a share of it."""
+    about_the_file = {"_fault", *(step.name for step in steps)}
+
+    def as_batch(chunk: Mapping) -> pa.RecordBatch:
         size = len(next(iter(chunk.values())))
-        columns = {field.name: pa.nulls(size, field.type) for field in arrow_schema if field.name not in chunk}
-        return pa.RecordBatch.from_pydict({**columns, **chunk, "file_id": [file_id] * size}, arrow_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for file_id, url, content in zip(batch["file_id"].to_pylist(), batch["url"].to_pylist(), batch["content"]):
-                for rows in _whole_file(decoder, content.as_py(), url, lambda c: as_batch(file_id, c), buffer_bytes):
-                    pending.append(rows)
-                    size += rows.get_total_buffer_size()
-                    if size >= buffer_bytes:
-                        yield pa.concat_batches(pending)
-                        pending, size = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
-
-    decoded = checkpoint(files.select("file_id", "url", "content").mapInArrow(run, schema))
-    return Decoded(
-        decoded.where("_reason IS NULL").selectExpr("file_id", *map(quoted, schema.names[4:])),
-        decoded.where("_reason IS NOT NULL").selectExpr("file_id", "_url url", "_reason reason", "_detail detail"),
-    )
-
-
-def _whole_file(
-    decoder: Decoder, content: bytes | None, url: str, as_batch: Callable[[Mapping], pa.RecordBatch], limit: int
+        known = {"file_id": file_id} | ({"_url": url, "_location": location} if chunk.keys() & about_the_file else {})
+        columns = {field.name: pa.nulls(size, field.type) for field in schema if field.name not in chunk}
+        columns |= {name: pa.repeat(value, size) for name, value in known.items()}
+        return pa.RecordBatch.from_pydict({**columns, **chunk}, schema)
+
+    pending, size = [], 0
+    for file_id, url, location, content, *share in (row for batch in batches for row in zip(*batch.columns)):
+        file = FileBytes(content.as_buffer(), location.as_py())
+        chunks = partial(decode, file, *(value.as_py() for value in share))
+        for rows in _until_fault(chunks, as_batch, -1 if share else limit):
+            pending.append(rows)
+            size += rows.get_total_buffer_size()
+            if size >= limit:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _until_fault(
+    chunks: Callable[[], Iterator[Mapping]], as_batch: Callable[[Mapping], pa.RecordBatch], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Hold rows back until the file has proved sound. One too large to hold is checked first and then read again."""
+    """Up to ``limit`` bytes of rows are held back, so most faulty files leave nothing that has to be taken out."""
     held, size = [], 0
     try:
-        if content is None:
-            raise UnusableFile("unreadable", "The download has no content.")
-        for rows in map(as_batch, decoder(content)):
+        for rows in map(as_batch, chunks()):
+            held.append(rows)
             size += rows.get_total_buffer_size()
-            if size <= limit:
-                held.append(rows)
-    except (UnusableFile, *_DAMAGE) as error:
+            if size > limit:
+                yield from held
+                held = []
+    except (UnusableFile, *DAMAGE) as error:
         reason, detail = error.args if isinstance(error, UnusableFile) else ("unreadable", repr(error))
-        yield as_batch({"_url": [url], "_reason": [reason], "_detail": [detail]})
-    else:
-        yield from held if size <= limit else map(as_batch, decoder(content))
+        held = [as_batch({"_fault": [(reason, detail, size > limit)]})]
+    yield from held

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demarc.folders import escape_glob
 from demarc.functions.codes import split_on
 from demarc.functions.pages import utf8_text
-from demarc.operators.joins import lookup
-from demarc.workspace import checkpoint
+from demarc.operators.joins import broadcast_if_small, lookup, stack, total_bytes
+from demarc.workspace import checkpoint, measured
 
 RECORDS_PER_CHUNK = 10_000
 
@@ -34,6 +35,7 @@ class Layout:
 def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) -> DataFrame:
     """Parse the UTF-8 ``content`` of stored files. Lines are dealt out in chunks, so many tasks share a large file.
 
+    A loose file that has a ``location`` instead of its content is read in splits, and gives the same rows.
     ``headers`` is the array of headers that a file must have. Each output row has the file's other columns and:
 
     - ``status``: ``unreadable``, ``too_short``, ``missing_column`` or ``ok``
@@ -41,6 +43,46 @@ def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) ->
     - ``is_rejected``: whether the record has more fields than the header
     - ``fields``: the record's values in the order of ``headers``
     """
+    if "location" not in files.columns:
+        return _parse_contents(files, headers, layout)
+    loaded = _parse_contents(files.where("location IS NULL").drop("location"), headers, layout)
+    in_place = files.where("location IS NOT NULL").drop("content").withColumnRenamed("location", "path")
+    if not (paths := [escape_glob(row.url) for row in in_place.select("url").distinct().collect()]):
+        return loaded
+    records, outcomes = _parse_lines(_numbered_lines(files.sparkSession, paths), headers, layout, in_place)
+    without_records = outcomes.where(f"status <> 'ok' OR n_lines = {1 + layout.has_footer}")
+    without_records = _bind_fields(without_records.withColumn("line", F.lit(None).cast("string")), layout)
+    return loaded.union(stack(records, without_records).select(*loaded.columns))
+
+
+def read_delimited(
+    spark: SparkSession, paths: Sequence[str], headers: Sequence[str], layout: Layout = Layout()
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``parse_files``, straight from ``paths``: each file is read in as many splits as Spark cuts it into.
+
+    Returns the records, with their ``path`` and ``line_no``, and the ``path`` and ``status`` of the unusable files.
+    """
+    records, outcomes = _parse_lines(_numbered_lines(spark, paths), F.lit(list(headers)), layout)
+    return (
+        records.select("path", "line_no", "record_no", "line", "is_rejected", "fields"),
+        outcomes.where("status <> 'ok'").select("path", "status"),
+    )
+
+
+def split_fields(line: Column, separator: str) -> Column:
+    """The fields of a line. A field may stand in double quotes, with inner quotes doubled."""
+    mark = re.escape(separator)
+    field = f'("[^"]*+(?:""[^"]*+)*+"|[^{mark}]*+){mark}'
+    unquoted = F.transform(
+        F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field)),
+        lambda text: F.when(
+            text.like('"%"'), F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        ).otherwise(text),
+    )
+    return F.when(line.contains('"'), unquoted).otherwise(split_on(line, separator))
+
+
+def _parse_contents(files: DataFrame, headers: Column, layout: Layout) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     frame_lines = 1 + layout.has_footer
     lines = files.select(*kept, F.split(utf8_text(F.col("content")), r"\r?\n|\r\z").alias("lines")).withColumn(
@@ -61,45 +103,25 @@ def parse_files(files: DataFrame, headers: Column, layout: Layout = Layout()) ->
     )
 
 
-def read_delimited(
-    spark: SparkSession, paths: Sequence[str], headers: Sequence[str], layout: Layout = Layout()
+def _parse_lines(
+    lines: DataFrame, headers: Column, layout: Layout, files: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Like ``parse_files``, for loose files of any size: each is read in as many splits as Spark cuts it into.
-
-    Returns the records, with their ``path`` and ``line_no``, and the ``path`` and ``status`` of the unusable files.
-    """
-    lines = _numbered_lines(spark, paths)
+    """The records among ``_numbered_lines``, and a row per file. Both get the columns of ``files``, by ``path``."""
     in_body = f"line_no > {layout.preamble_lines}"
-    files = lines.groupBy("path").agg(
+    frames = lines.groupBy("path").agg(
         F.expr("bool_and(is_valid_utf8(line)) AS is_text"),
         F.expr(f"count_if({in_body}) AS n_lines"),
         F.expr(f"min(struct(line_no, rank, line)) FILTER (WHERE {in_body}) AS head"),
         F.expr(f"max(line_no) FILTER (WHERE {in_body}) - {int(layout.has_footer)} AS last_record"),
     )
-    files = checkpoint(
-        _bind_header(files, F.col("head.line"), F.lit(list(headers)), layout).withColumn(
-            "status", _status(~F.col("is_text"), F.col("n_lines") < 1 + layout.has_footer)
-        )
-    )
-    records = lookup(lines.where(in_body), files.where("status = 'ok'"), "path", "inner")
-    records = _bind_fields(records.where("line_no > head.line_no AND line_no <= last_record"), layout)
-    return (
-        records.selectExpr("path", "line_no", "rank - head.rank AS record_no", "line", "is_rejected", "fields"),
-        files.where("status <> 'ok'").select("path", "status"),
-    )
-
-
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line. A field may stand in double quotes, with inner quotes doubled."""
-    mark = re.escape(separator)
-    field = f'("[^"]*+(?:""[^"]*+)*+"|[^{mark}]*+){mark}'
-    unquoted = F.transform(
-        F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field)),
-        lambda text: F.when(
-            text.like('"%"'), F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        ).otherwise(text),
-    )
-    return F.when(line.contains('"'), unquoted).otherwise(split_on(line, separator))
+    if files is not None:
+        frames = lookup(files, frames, "path").fillna({"n_lines": 0})
+    status = _status(~F.col("is_text"), F.col("n_lines") < 1 + layout.has_footer)
+    outcomes = _bind_header(frames, F.col("head.line"), headers, layout).withColumn("status", status)
+    outcomes, size = measured(outcomes, n_bytes=total_bytes(outcomes))
+    usable = broadcast_if_small(outcomes.where("status = 'ok'"), size["n_bytes"])
+    records = lookup(lines, usable, "path", "inner").where("line_no > head.line_no AND line_no <= last_record")
+    return _bind_fields(records, layout).withColumn("record_no", F.expr("rank - head.rank")), outcomes
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

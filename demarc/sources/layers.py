@@ -1,15 +1,19 @@
-"""Zipped polygon shapefiles as feature rows, after the ESRI Shapefile Technical Description (1998)."""
+"""Zipped polygon shapefiles as feature rows, after the ESRI Shapefile Technical Description (1998).
+
+A packed member can only be unpacked from its start, but that is the cheap part. So one task per layer streams its
+files side by side, and cuts them into parts of whole records where the ``.shx`` index says. The parts of a large
+layer are dealt out over the cluster to be decoded, and so are the layers of a large loose archive. A small layer is
+cut in the same way and decoded on the spot.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import struct
 from collections.abc import Iterator, Sequence
-from functools import partial
-from io import BufferedReader, BytesIO
-from itertools import zip_longest
-from typing import IO
-from zipfile import ZipFile, ZipInfo
+from contextlib import suppress
+from io import BytesIO
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,70 +22,128 @@ from pyspark.sql import DataFrame
 from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.kernels.exact import signed_areas
 from demarc.kernels.outlines import nest_rings
-from demarc.kernels.ragged import Paths, offsets_of, owners, take_paths
+from demarc.kernels.ragged import Paths, bounded_slices, offsets_of, owners, take_paths
 from demarc.operators.columns import quoted
-from demarc.sources.decoding import Decoded, UnusableFile, decode_files
+from demarc.sources.archives import MEMBER_TYPE, Member, list_members, open_member
+from demarc.sources.decoding import DAMAGE, Decoded, Step, UnusableFile, decode_files
+from demarc.sources.ranges import FileBytes
 
 FILE_CODE = 9994
-HEADER_BYTES = 100
+HEADER_BYTES, RECORD_HEADER_BYTES = 100, 8
 NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M = 0, 5, 15, 25
 CHUNK_BYTES = 4 << 20
-# No description of a coordinate system comes near this length.
-_LONGEST_CRS = 1 << 20
+PARTS_PER_TASK = 4
+
+_EXTENSIONS = ("shp", "shx", "dbf", "prj")
+_LAYER_TYPE = f"struct<first_record:long,{','.join(f'{extension}:{MEMBER_TYPE}' for extension in _EXTENSIONS)}>"
+_PART_TYPE = """struct<first_record:long,shape_type:int,crs:string,
+    shapes:binary,offsets:array<long>,attributes:binary,spans:array<array<int>>>"""
+# No more than this is read on the word of an index alone. Longer records are found by their own headers.
+_MOST_ON_TRUST = 64 << 20
+
+# Consecutive records of a .shp file, and the offsets between them.
+Run = tuple[bytes, np.ndarray]
 
 
 def read_layer(
-    archives: DataFrame, layer: str, fields: Sequence[str], encoding: str = "utf-8", chunk_bytes: int = CHUNK_BYTES
+    archives: DataFrame,
+    layer: str | None,
+    fields: Sequence[str],
+    encoding: str = "utf-8",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Decoded:
-    """The polygon layer of that name in each archive, in whatever folder it lies. It is unpacked record by record.
+    """The polygon layer of that name in each archive, in whatever folder it lies, or with None all its layers in turn.
 
-    One row per record that is not marked deleted: ``file_id``, ``record_no`` from 1, the attribute ``fields`` as
-    text, ``area``, ``geometry``, ``crs``, the text of the ``.prj`` file, and ``is_malformed``. A malformed record has
-    a ring that is open, too short or not finite. It keeps its row, without a shape.
+    One row per record that is not marked deleted: ``file_id``, ``record_no`` from 1 through the archive, the attribute
+    ``fields`` as text, ``area``, ``geometry``, ``crs``, the whole text of the ``.prj`` file, and ``is_malformed``. A
+    malformed record has a ring that is open, too short or not finite. It keeps its row, without a shape. The rows are
+    the same if the ``.shx`` index is missing or wrong.
     """
+    reader = _Reader(layer, list(fields), encoding, chunk_bytes)
     attributes = "".join(f"{quoted(field)} string, " for field in fields)
     return decode_files(
         archives,
-        partial(_features, layer=layer, fields=list(fields), encoding=encoding, chunk_bytes=chunk_bytes),
+        reader.deal_layers,
         f"record_no bigint, {attributes}area double, geometry {GEOMETRY_TYPE}, crs string, is_malformed boolean",
+        [Step("_layer", _LAYER_TYPE, reader.deal_parts), Step("_part", _PART_TYPE, reader.features, PARTS_PER_TASK)],
     )
 
 
-def _features(content: bytes, layer: str, fields: list[str], encoding: str, chunk_bytes: int) -> Iterator[dict]:
-    with ZipFile(BytesIO(content)) as archive:
-        members = _layer_members(archive, layer)
-        crs = _coordinate_system(archive.open(members[".prj"])) if ".prj" in members else None
-        shp, dbf = (BufferedReader(archive.open(members[extension])) for extension in (".shp", ".dbf"))
-        shapes = _shape_records(shp, _shape_type(shp))
-        records, spans = _attribute_records(dbf)
-        if missing := [field for field in fields if field.lower() not in spans]:
+class _Reader(NamedTuple):
+    layer: str | None
+    fields: list[str]
+    encoding: str
+    chunk_bytes: int
+
+    def deal_layers(self, file: FileBytes) -> Iterator[dict]:
+        n_before = 0
+        for members in _layers(list_members(file), self.layer):
+            layer = members | {"first_record": n_before + 1}
+            yield from self.deal_parts(file, layer) if file.location is None else [{"_layer": [layer]}]
+            n_before += _table_layout(open_member(file, members["dbf"]))[0]
+
+    def deal_parts(self, file: FileBytes, layer: dict) -> Iterator[dict]:
+        is_small = layer["shp"]["size"] + layer["dbf"]["size"] <= PARTS_PER_TASK * self.chunk_bytes
+        for part in self._parts(file, layer):
+            yield from self.features(file, part) if is_small else [{"_part": [part]}]
+
+    def features(self, _: FileBytes, part: dict) -> Iterator[dict]:
+        offsets, attributes = part["offsets"], part["attributes"]
+        shapes = [part["shapes"][start + RECORD_HEADER_BYTES : end] for start, end in zip(offsets, offsets[1:])]
+        if {struct.unpack_from("<i", shape)[0] for shape in shapes} - {NULL_SHAPE, part["shape_type"]}:
+            raise ValueError("A shape is of another type than its layer.")
+        width = len(attributes) // len(shapes)
+        if live := [place for place, mark in enumerate(attributes[::width]) if mark != ord("*")]:
+            chunk = {"record_no": np.add(live, part["first_record"]), "crs": [part["crs"]] * len(live)}
+            records = [attributes[place * width : (place + 1) * width] for place in live]
+            for field, (start, end) in zip(self.fields, part["spans"]):
+                cells = (record[start:end].strip(b" \0") for record in records)
+                chunk[field] = [cell.decode(self.encoding, "replace") or None for cell in cells]
+            yield chunk | _geometries([shapes[place] for place in live])
+
+    def _parts(self, file: FileBytes, layer: dict) -> Iterator[dict]:
+        crs = _coordinate_system(open_member(file, layer["prj"])) if layer.get("prj") else None
+        shp, dbf = open_member(file, layer["shp"]), open_member(file, layer["dbf"])
+        shape_type, (n_records, width, spans) = _shape_type(shp), _table_layout(dbf)
+        if missing := [field for field in self.fields if field.lower() not in spans]:
             raise UnusableFile("missing_column", f"The attributes lack {missing}.")
 
-        for numbers, own_shapes, own_records in _live_records(shapes, records, chunk_bytes):
-            chunk = {"record_no": numbers, "crs": [crs] * len(numbers)} | _geometries(own_shapes)
-            for field in fields:
-                cells = (record[spans[field.lower()]] for record in own_records)
-                chunk[field] = [cell.strip(b" \0").decode(encoding, "replace") or None for cell in cells]
-            yield chunk
+        common = {"shape_type": shape_type, "crs": crs, "spans": [spans[field.lower()] for field in self.fields]}
+        n_read, most_records = 0, max(self.chunk_bytes // (width + len(crs or "")), 1)
+        indexed = _indexed_runs(file, layer.get("shx"), self.chunk_bytes, most_records)
+        for shapes, offsets in _runs(shp, indexed, self.chunk_bytes, most_records):
+            first_record, n_read = layer["first_record"] + n_read, n_read + len(offsets) - 1
+            if n_read > n_records:
+                break
+            own = {"first_record": first_record, "shapes": shapes, "offsets": offsets.tolist()}
+            yield common | own | {"attributes": _take(dbf, (len(offsets) - 1) * width)}
+        if n_read != n_records:
+            raise UnusableFile("unequal_record_counts", f"The .dbf file has {n_records} records, unlike the .shp file.")
+        # A member's checksum is only verified at its end.
+        while dbf.read(1 << 16):
+            pass
 
 
-def _layer_members(archive: ZipFile, layer: str) -> dict[str, ZipInfo]:
-    """The layer's files by extension."""
-    members = {}
-    for member in archive.infolist():
-        name, extension = posixpath.splitext(posixpath.basename(member.filename.replace("\\", "/")))
-        if name == layer and extension.lower() in (".shp", ".dbf", ".prj"):
-            if extension.lower() in members:
-                raise UnusableFile("ambiguous_layer", f"There is more than one {layer}{extension}.")
-            members[extension.lower()] = member
-    if missing := [layer + extension for extension in (".shp", ".dbf") if extension not in members]:
-        raise UnusableFile("missing_layer_file", f"The archive lacks {missing}.")
-    return members
+def _layers(members: list[Member], wanted: str | None) -> list[dict[str, Member]]:
+    """Each layer's files by extension, in the order of the archive. Hidden files belong to no layer."""
+    layers: dict[str, dict[str, Member]] = {}
+    for member in members:
+        stem, extension = posixpath.splitext(member["name"].replace("\\", "/"))
+        name, extension = posixpath.basename(stem), extension[1:].lower()
+        if extension in _EXTENSIONS and (name == wanted or wanted is None and not name.startswith(".")):
+            files = layers.setdefault(wanted or stem, {})
+            if files.setdefault(extension, member) is not member and extension != "shx":
+                raise UnusableFile("ambiguous_layer", f"There is more than one {name}.{extension}.")
+    with_shapes = {name: files for name, files in layers.items() if "shp" in files or "shx" in files}
+    for name, files in (with_shapes or layers or {wanted or "*": {}}).items():
+        if missing := [f"{name}.{extension}" for extension in ("shp", "dbf") if extension not in files]:
+            raise UnusableFile("missing_layer_file", f"The archive lacks {missing}.")
+    return list(with_shapes.values())
 
 
 def _coordinate_system(prj: IO[bytes]) -> str | None:
     try:
-        return prj.read(_LONGEST_CRS).decode().strip() or None
+        return prj.read().decode().strip() or None
     except UnicodeDecodeError:
         return None
 
@@ -102,17 +164,8 @@ def _shape_type(shp: IO[bytes]) -> int:
     return shape_type
 
 
-def _shape_records(shp: IO[bytes], shape_type: int) -> Iterator[bytes]:
-    while header := shp.read(8):
-        number, n_words = struct.unpack(">iI", header)
-        record = _take(shp, 2 * n_words)
-        if struct.unpack_from("<i", record)[0] not in (NULL_SHAPE, shape_type):
-            raise ValueError(f"Shape {number} is of another type than its layer.")
-        yield record
-
-
-def _attribute_records(dbf: IO[bytes]) -> tuple[Iterator[bytes], dict[str, slice]]:
-    """The fixed-width records of a dBASE table, and the bytes that each field, in lower case, takes up in them."""
+def _table_layout(dbf: IO[bytes]) -> tuple[int, int, dict[str, list[int]]]:
+    """The number and width of a dBASE table's records, and where each field, in lower case, starts and ends in them."""
     count, first, width = struct.unpack_from("<IHH", _take(dbf, 32), 4)
     if not width:
         raise ValueError("The .dbf file has records of no width.")
@@ -121,32 +174,48 @@ def _attribute_records(dbf: IO[bytes]) -> tuple[Iterator[bytes], dict[str, slice
         if descriptors[at] == 0x0D:
             break
         name, size = struct.unpack_from("11s5xB", descriptors, at)
-        spans.setdefault(name.partition(b"\0")[0].decode("latin-1").lower(), slice(position, position + size))
+        spans.setdefault(name.partition(b"\0")[0].decode("latin-1").lower(), [position, position + size])
         position += size
-
-    def records() -> Iterator[bytes]:
-        yield from (_take(dbf, width) for _ in range(count))
-        # A member's checksum is only verified at its end.
-        while dbf.read(1 << 16):
-            pass
-
-    return records(), spans
-
-
-def _live_records(shapes: Iterator[bytes], records: Iterator[bytes], chunk_bytes: int) -> Iterator[Iterator[tuple]]:
-    """Chunks of the numbers, shapes and attributes of the records that are not marked deleted."""
-    held, size = [], 0
-    for number, (shape, record) in enumerate(zip_longest(shapes, records), 1):
-        if shape is None or record is None:
-            raise UnusableFile("unequal_record_counts", f"Record {number} is in only one of the .shp and .dbf files.")
-        if not record.startswith(b"*"):
-            held.append((number, shape, record))
-            size += len(shape) + len(record)
-        if size >= chunk_bytes:
-            yield zip(*held)
-            held, size = [], 0
-    if held:
-        yield zip(*held)
+    return count, width, spans
+
+
+def _indexed_runs(file: FileBytes, index: Member | None, run_bytes: int, most_records: int) -> Iterator[np.ndarray]:
+    """The offsets of each ``Run`` as the index has them, for as long as it can be read. It counts 16-bit words."""
+    if index is None:
+        return
+    with suppress(*DAMAGE):
+        shx = open_member(file, index)
+        shx.read(HEADER_BYTES)
+        while entries := shx.read(RECORD_HEADER_BYTES * most_records):
+            sizes = RECORD_HEADER_BYTES + 2 * np.frombuffer(entries, ">u4")[1::2].astype(np.int64)
+            yield from (offsets_of(sizes[run]) for run in bounded_slices(sizes, run_bytes))
+
+
+def _runs(shp: IO[bytes], indexed: Iterator[np.ndarray], run_bytes: int, most_records: int) -> Iterator[Run]:
+    """Follow the index while the records' own headers bear it out, and from there on go from header to header."""
+    unread = BytesIO()
+    for offsets in indexed:
+        shapes = shp.read(min(int(offsets[-1]), run_bytes + _MOST_ON_TRUST))
+        if len(shapes) < offsets[-1] or not np.array_equal(_stated_sizes(shapes, offsets[:-1]), np.diff(offsets)):
+            unread = BytesIO(shapes)
+            break
+        yield shapes, offsets
+
+    shapes, ends = bytearray(), [0]
+    while header := (begun := unread.read(RECORD_HEADER_BYTES)) + shp.read(RECORD_HEADER_BYTES - len(begun)):
+        size = 2 * struct.unpack(">4xI", header)[0]
+        shapes += header + (begun := unread.read(size)) + _take(shp, size - len(begun))
+        ends.append(len(shapes))
+        if len(shapes) >= run_bytes or len(ends) > most_records:
+            yield bytes(shapes), np.array(ends)
+            shapes, ends = bytearray(), [0]
+    if shapes:
+        yield bytes(shapes), np.array(ends)
+
+
+def _stated_sizes(shapes: bytes, starts: np.ndarray) -> np.ndarray:
+    n_words = np.frombuffer(shapes, np.uint8)[starts[:, None] + np.arange(4, RECORD_HEADER_BYTES)].view(">u4")
+    return RECORD_HEADER_BYTES + 2 * n_words.ravel().astype(np.int64)
 
 
 def _rings_of(record: bytes) -> tuple[np.ndarray, list[int]]:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.folders import Folder, escape_glob
+from demarc.folders import Folder, empty_files, escape_glob
 from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.operators.columns import codes_as_text, select_required
+from demarc.operators.joins import stack
+from demarc.sources.ranges import has_ranged_reads
+
+WHOLE_FILE_BYTES = 32 << 20
 
 _STORED_FILE = {"file_id": "bigint", "url": "string", "fetched_at": "timestamp", "content": "binary"}
 
@@ -64,8 +70,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     schema, folder = SCHEMAS[table], Folder(spark, str(data_dir))
     if "content" in schema and not folder.glob(f"{table}.parquet") and folder.glob(table):
-        rows = read_files(spark, f"{escape_glob(folder.path)}/{table}", nested=True)
+        rows = read_files(spark, f"{escape_glob(folder.path)}/{table}", nested=True, are_text="register_kind" in schema)
         rows = rows.withColumn("register_kind", F.expr("split_part(url, '/', -2)"))
+        schema = schema | {"location": "string"}
     else:
         rows = spark.read.parquet(table_path(data_dir, table))
     rows = select_required(rows, list(schema), source=table)
@@ -81,12 +88,30 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{escape_glob(str(data_dir).rstrip('/'))}/{{{table}.parquet}}")
 
 
-def read_files(spark: SparkSession, *paths: str, names: str = "*", nested: bool = False) -> DataFrame:
+def read_files(
+    spark: SparkSession, *paths: str, names: str = "*", nested: bool = False, are_text: bool = False
+) -> DataFrame:
     """Loose files in the layout of the stored-file tables, with their ``n_bytes``. ``file_id`` is a hash of the path.
 
     Only files that match the glob ``names`` are read, in subfolders too if ``nested``. Empty files give no row.
+
+    A large file stays where it is: in place of its ``content`` it has a ``location``, from which the readers fetch it
+    piece by piece. Text is split by Spark. Other files need ranged reads, and on a file system without those they are
+    loaded whole for as long as Spark can hold them.
     """
     files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=names, recursiveFileLookup=nested)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id", "path AS url", "modificationTime AS fetched_at", "content", "length AS n_bytes"
-    )
+    largest = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    if are_text or all(map(has_ranged_reads, {urlsplit(uri)[:2]: uri for uri in files.inputFiles()}.values())):
+        largest = min(largest, WHOLE_FILE_BYTES)
+    facts = "xxhash64(path) AS file_id", "path AS url", "modificationTime AS fetched_at", "length AS n_bytes"
+    loaded = files.where(f"length <= {largest}").selectExpr(*facts, "content", "string(null) AS location")
+    return loaded.union(files.where(f"length > {largest}").selectExpr(*facts, "binary(null)", "_metadata.file_path"))
+
+
+def read_named_files(spark: SparkSession, pattern: str, are_text: bool = False) -> DataFrame:
+    """``read_files`` for a few files that are all expected to matter, so that an empty one gets its row too."""
+    files = read_files(spark, pattern, are_text=are_text)
+    if not (empty := empty_files(spark, pattern)):
+        return files
+    urls = spark.range(1).select(F.explode(F.lit(empty)).alias("url"))
+    return stack(files, urls.selectExpr("xxhash64(url) AS file_id", "url", "binary('') AS content"))

@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from functools import partial
-from io import BytesIO
 from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from demarc.operators.columns import quoted
 from demarc.sources.decoding import Decoded, UnusableFile, decode_files
+from demarc.sources.ranges import FileBytes
 
 # A sheet row: its number, and the text of its non-empty cells by column number.
 Row = tuple[int, dict[int, str]]
@@ -29,7 +29,7 @@ _CELL_COLUMNS = {
     "header": "string",
     "cell_text": "string",
 }
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 
 
 def read_cells(workbooks: DataFrame) -> Decoded:
@@ -46,9 +46,9 @@ def read_sheet(workbooks: DataFrame, headers: Sequence[str], sheet: int | str =
     return decode_files(workbooks, partial(_one_sheet, headers=list(headers), sheet=sheet), f"row_no bigint, {columns}")
 
 
-def _all_cells(content: bytes) -> Iterator[dict]:
+def _all_cells(file: FileBytes) -> Iterator[dict]:
     def cells() -> Iterator[tuple]:
-        for sheet_no, (name, rows) in enumerate(_sheets(content), 1):
+        for sheet_no, (name, rows) in enumerate(_sheets(file), 1):
             headers = {}
             for row_no, row in rows:
                 if row_no == 1:
@@ -59,8 +59,8 @@ def _all_cells(content: bytes) -> Iterator[dict]:
     return _chunks(cells(), list(_CELL_COLUMNS))
 
 
-def _one_sheet(content: bytes, headers: list[str], sheet: int | str) -> Iterator[dict]:
-    rows = next((rows for place, (name, rows) in enumerate(_sheets(content)) if sheet in (place, name)), None)
+def _one_sheet(file: FileBytes, headers: list[str], sheet: int | str) -> Iterator[dict]:
+    rows = next((rows for place, (name, rows) in enumerate(_sheets(file)) if sheet in (place, name)), None)
     if rows is None:
         raise UnusableFile("missing_sheet", f"There is no sheet {sheet!r}.")
     row_no, first_row = next(rows, (0, {}))
@@ -76,9 +76,9 @@ def _chunks(records: Iterator[tuple], names: list[str]) -> Iterator[dict]:
         yield dict(zip(names, zip(*chunk)))
 
 
-def _sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
+def _sheets(file: FileBytes) -> Iterator[tuple[str, Iterator[Row]]]:
     """Names and lazily read rows of the sheets, in the workbook's order, which file names do not give."""
-    package = ZipFile(BytesIO(content))
+    package = ZipFile(file.open())
     book = _related_parts(package, "")["officeDocument"]
     parts = _related_parts(package, book)
     shared = list(map(_string, _elements(package, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []

@@ -87,8 +87,8 @@ def test_members_of_any_size_come_in_chunks_with_one_checksum(spark):
 
 
 def test_a_file_too_large_to_hold_back_is_still_all_or_nothing(spark):
-    def numbers(content):
-        return ({"number": [int(word)] * 100} for word in content.split())
+    def numbers(file):
+        return ({"number": [int(word)] * 100} for word in file.open().read().split())
 
     decoded = decode_files(stored_files(spark, b"1 2 3", b"4 5 x"), numbers, "number int", buffer_bytes=64)
     assert_same_rows(decoded.rows, [(1, 1), (1, 2), (1, 3)] * 100)
