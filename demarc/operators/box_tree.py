@@ -34,6 +34,12 @@ _FAR = """pow(greatest(x_max - query_x_min, query_x_max - x_min), 2)
 
 def with_places(rows: DataFrame, identity: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``, the rank from 0 by key and along a Z-order curve, to rows with a box and a unique ``identity``."""
+    on_curve = rows.selectExpr("*", f"{curve_position(rows)} AS _curve")
+    return with_total_before(on_curve, [*by, "_curve", "x_min", "y_min", *identity], F.lit(1), "place").drop("_curve")
+
+
+def curve_position(rows: DataFrame) -> str:
+    """SQL for the position of a box on a Z-order curve, which is fitted to where most boxes of ``rows`` lie."""
     origin, extent = _bulk(rows)
 
     def spread_bits(axis: str) -> str:
@@ -41,8 +47,7 @@ def with_places(rows: DataFrame, identity: Sequence[str], by: Sequence[str] = ()
         share = f"least(greatest(({axis}_min - {origin[axis]!r}D) / {extent!r}D, 0D), 1D)"
         return f"bigint(conv(bin(bigint({share} * {2**31 - 1})), 4, 10))"
 
-    on_curve = rows.selectExpr("*", f"2 * {spread_bits('x')} + {spread_bits('y')} AS _curve")
-    return with_total_before(on_curve, [*by, "_curve", "x_min", "y_min", *identity], F.lit(1), "place").drop("_curve")
+    return f"2 * {spread_bits('x')} + {spread_bits('y')}"
 
 
 class BoxTree:

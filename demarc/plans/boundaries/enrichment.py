@@ -73,10 +73,14 @@ def read_postal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_postal_codes(read_features(spark, data_dir), read_municipalities(spark, data_dir))
 
 
-def enriched_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every municipality polygon with its postal code, city, state and country."""
+def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enrich(
         read_features(spark, data_dir), read_municipalities(spark, data_dir), read_directory(spark, data_dir)
     )
-    ordered = sort_rows(enriched.select("feature_id", *ATTRIBUTES, "geometry"), "country", "postal_code")
+    return enriched.select("feature_id", *ATTRIBUTES, "geometry")
+
+
+def enriched_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every municipality polygon with its postal code, city, state and country."""
+    ordered = sort_rows(read_enriched(spark, data_dir), "country", "postal_code")
     return Store(spark, output_dir).write("enriched_boundaries", ordered)

@@ -1,39 +1,32 @@
-"""Writing polygons as zipped shapefiles, after the ESRI Shapefile Technical Description (1998).
-
-Each task writes its rows into archives in a staging folder. Only the archives of task attempts that Spark accepted
-are then moved into place, and a marker commits the export, so retries and stops never expose a partial archive.
-"""
+"""Writing polygons as zipped shapefiles, after the ESRI Shapefile Technical Description (1998)."""
 
 from __future__ import annotations
 
-import posixpath
-import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from demarc.folders import Folder
 from demarc.functions.shapes import has_shape
 from demarc.kernels.edges import read_polygons
 from demarc.kernels.ragged import reverse_paths, unnest
-from demarc.sinks.store import COMMIT_MARKER, Store
-from demarc.sources.layers import FILE_CODE, HEADER_BYTES, POLYGON
-from demarc.workspace import checkpoint
+from demarc.sinks.staging import Create, publish_files
+from demarc.sinks.store import Store
+from demarc.sources.layers import FILE_CODE, HEADER_BYTES, NULL_SHAPE, POLYGON
 
 LAYER_BYTES = 128 << 20
 
 # Limits of the format, in bytes: of one file, of an attribute's name and of an attribute's value.
-_FILE_LIMIT = 2**31 - 1
-_NAME_LIMIT = 10
-_VALUE_LIMIT = 254
+FILE_LIMIT = 2**31 - 1
+NAME_LIMIT = 10
+VALUE_LIMIT = 254
 
 
 class _Record(NamedTuple):
@@ -49,59 +42,56 @@ def write_layers(
     All other columns become text attributes. A new archive starts before a file would pass ``layer_bytes``.
     """
     fields = [name for name in rows.columns if name != "geometry"]
-    if too_long := [name for name in fields if len(name.encode()) > _NAME_LIMIT]:
-        raise ValueError(f"Shapefile attribute names have at most {_NAME_LIMIT} bytes: {too_long}")
+    if too_long := [name for name in fields if len(name.encode()) > NAME_LIMIT]:
+        raise ValueError(f"Shapefile attribute names have at most {NAME_LIMIT} bytes: {too_long}")
     records = rows.where(has_shape()).selectExpr("geometry", *(f"string(`{name}`) AS `{name}`" for name in fields))
-    folder = Folder(rows.sparkSession, store.next_path(table))
-    write = partial(_write, layer=layer, fields=fields, crs=crs, limit=min(layer_bytes, _FILE_LIMIT))
-    with folder.staging() as staging:
-        staged = checkpoint(records.mapInArrow(partial(write, staging=staging.uri()), "name string"))
-        checkpoint(staged.mapInArrow(partial(_move_up, staging=staging.uri()), "name string"))
-    folder.touch(COMMIT_MARKER)
-    return folder.path
+    write = partial(_write, layer=layer, fields=fields, crs=crs, limit=min(layer_bytes, FILE_LIMIT))
+    return publish_files(records, store.next_path(table), write)
+
+
+def polygon_records(geometries: pa.Array) -> Iterator[bytes]:
+    """The content of each geometry's record, whose rings have the land on their right. No shape is a null shape."""
+    polygons, polygon_offsets = unnest(geometries)
+    rings, polygon, land_side = read_polygons(polygons)
+    points, starts = reverse_paths(rings, land_side > 0)
+    for first, last in pairwise(np.searchsorted(polygon, polygon_offsets)):
+        if first == last:
+            yield struct.pack("<i", NULL_SHAPE)
+            continue
+        own = points[starts[first] : starts[last]].astype("<c16")
+        box = own.real.min(), own.imag.min(), own.real.max(), own.imag.max()
+        parts = (starts[first:last] - starts[first]).astype("<i4")
+        yield struct.pack("<i4d2i", POLYGON, *box, len(parts), len(own)) + parts.tobytes() + own.tobytes()
+
 
+def shape_file_header(body_bytes: int, box: Sequence[float]) -> bytes:
+    """The start of a main file or an index. Lengths and positions in both count 16-bit words."""
+    length = (HEADER_BYTES + body_bytes) // 2
+    return struct.pack(">i20xi", FILE_CODE, length) + struct.pack("<2i4d32x", 1000, POLYGON, *box)
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+def attribute_file_header(n_records: int, fields: Sequence[str], widths: Sequence[int]) -> bytes:
+    """The start of a dBASE III table of text fields."""
+    head = struct.pack("<4BI2H20x", 3, 70, 1, 1, n_records, 33 + 32 * len(fields), 1 + sum(widths))
+    columns = (struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in zip(fields, widths))
+    return head + b"".join(columns) + b"\r"
 
 
 def _write(
-    batches: Iterator[pa.RecordBatch], staging: str, layer: str, fields: list[str], crs: str | None, limit: int
-) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(staging)
+    batches: Iterator[pa.RecordBatch], create: Create, layer: str, fields: list[str], crs: str | None, limit: int
+) -> None:
     for records in _layers((record for batch in batches for record in _encode(batch, fields)), len(fields), limit):
         members = {**_shape_files(records), "dbf": _attribute_file(records, fields), "cpg": "UTF-8", "prj": crs}
-        name = f"{layer}-{uuid.uuid4().hex}.zip"
-        with files.open_output_stream(f"{folder}/{name}") as stream, ZipFile(stream, "w", ZIP_DEFLATED) as archive:
+        with create(f"{layer}-{uuid.uuid4().hex}.zip") as stream, ZipFile(stream, "w", ZIP_DEFLATED) as archive:
             for extension, content in members.items():
                 if content:
                     archive.writestr(f"{layer}.{extension}", content)
-        yield pa.record_batch({"name": [name]})
-
-
-def _move_up(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(staging)
-    for batch in batches:
-        for name in batch["name"].to_pylist():
-            target = f"{posixpath.dirname(folder)}/{name}"
-            if not files.get_file_info(target).is_file:
-                files.move(f"{folder}/{name}", target)
-        yield batch
 
 
 def _encode(batch: pa.RecordBatch, fields: list[str]) -> Iterator[_Record]:
-    """Polygon records, whose rings have the land on their right."""
-    polygons, polygon_offsets = unnest(batch["geometry"])
-    rings, polygon, land_side = read_polygons(polygons)
-    points, starts = reverse_paths(rings, land_side > 0)
-    first_ring = np.searchsorted(polygon, polygon_offsets)
-    for first, last, *texts in zip(first_ring, first_ring[1:], *(batch[name].to_pylist() for name in fields)):
-        own = points[starts[first] : starts[last]].astype("<c16")
-        box = own.real.min(), own.imag.min(), own.real.max(), own.imag.max()
-        parts = (starts[first:last] - starts[first]).astype("<i4")
-        shape = struct.pack("<i4d2i", POLYGON, *box, len(parts), len(own)) + parts.tobytes() + own.tobytes()
+    for shape, *texts in zip(polygon_records(batch["geometry"]), *(batch[name].to_pylist() for name in fields)):
         values = tuple((text or "").encode() for text in texts)
-        if HEADER_BYTES + 8 + len(shape) > _FILE_LIMIT or any(len(value) > _VALUE_LIMIT for value in values):
+        if HEADER_BYTES + 8 + len(shape) > FILE_LIMIT or any(len(value) > VALUE_LIMIT for value in values):
             raise ValueError(f"The record {texts} is too large for a shapefile.")
         yield _Record(shape, values)
 
@@ -110,7 +100,7 @@ def _layers(records: Iterator[_Record], n_fields: int, limit: int) -> Iterator[l
     empty = HEADER_BYTES + 32 * n_fields
     layer, size = [], empty
     for record in records:
-        growth = max(8 + len(record.shape), 1 + _VALUE_LIMIT * n_fields)
+        growth = max(8 + len(record.shape), 1 + VALUE_LIMIT * n_fields)
         if layer and size + growth > limit:
             yield layer
             layer, size = [], empty
@@ -121,23 +111,18 @@ def _layers(records: Iterator[_Record], n_fields: int, limit: int) -> Iterator[l
 
 
 def _shape_files(records: list[_Record]) -> dict[str, bytes]:
-    """The main file and its index. Lengths and positions count 16-bit words."""
+    """The main file and its index."""
     boxes = np.array([struct.unpack_from("<4d", record.shape, 4) for record in records])
-    description = struct.pack("<2i4d32x", 1000, POLYGON, *boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0))
+    box = *boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0)
     shapes, index = bytearray(), bytearray()
     for number, record in enumerate(records, 1):
         index += struct.pack(">2i", (HEADER_BYTES + len(shapes)) // 2, len(record.shape) // 2)
         shapes += struct.pack(">2i", number, len(record.shape) // 2) + record.shape
-    return {
-        extension: struct.pack(">i20xi", FILE_CODE, (HEADER_BYTES + len(body)) // 2) + description + body
-        for extension, body in (("shp", shapes), ("shx", index))
-    }
+    return {name: shape_file_header(len(body), box) + body for name, body in (("shp", shapes), ("shx", index))}
 
 
 def _attribute_file(records: list[_Record], fields: list[str]) -> bytes:
-    """A dBASE III table of text fields, each as wide as its longest value."""
+    """Each field is as wide as its longest value."""
     widths = [max(1, *(len(record.values[place]) for record in records)) for place in range(len(fields))]
-    head = struct.pack("<4BI2H20x", 3, 70, 1, 1, len(records), 33 + 32 * len(fields), 1 + sum(widths))
-    columns = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in zip(fields, widths))
     rows = b"".join(b" " + b"".join(map(bytes.ljust, record.values, widths)) for record in records)
-    return head + columns + b"\r" + rows + b"\x1a"
+    return attribute_file_header(len(records), fields, widths) + rows + b"\x1a"
