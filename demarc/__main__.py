@@ -25,11 +25,13 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        _, source, *settings = inspect.signature(job).parameters.values()
-        command.add_argument(source.name, help="where the input lies")
+        _, *parameters = inspect.signature(job).parameters.values()
+        for source in parameters:
+            if source.default is source.empty:
+                command.add_argument(source.name, help="where the input lies")
         command.add_argument("output_dir", help="folder for the result tables")
-        for setting in settings:
-            if setting.name != "output_dir":
+        for setting in parameters:
+            if setting.default is not setting.empty and setting.name != "output_dir":
                 flag, default = "--" + setting.name.replace("_", "-"), setting.default
                 command.add_argument(flag, default=default, help="default: %(default)s", **_parsed_like(setting))
     return parser

@@ -4,13 +4,14 @@ from demarc.plans.addresses import dated, locating, postal_areas
 from demarc.plans.boundaries import enrichment, proximity, quality, regions, repair, service_areas, topology
 from demarc.plans.changes import register, revisions
 from demarc.plans.downloads import build, footprints, loading, loose
-from demarc.plans.maps import delivery, drawing, geojson
+from demarc.plans.maps import delivery, drawing, geojson, geoparquet
 from demarc.plans.registers import audits, cleaning, postal_codes
 from demarc.streaming import downloads, geography, registers
 
 _JOBS = (
     build.boundary_build_from_files,
     build.boundary_build_keeping_unassigned,
+    build.build_country,
     loading.workbook_links,
     loading.workbook_cells,
     loading.archive_members,
@@ -24,6 +25,7 @@ _JOBS = (
     loading.enriched_boundaries_from_files,
     loose.load_download_folder,
     loose.load_locality_file,
+    loose.load_layer_file,
     footprints.layer_footprints,
     cleaning.postal_directory,
     cleaning.postal_directory_pattern_states,
@@ -70,6 +72,7 @@ _JOBS = (
     delivery.simplified_boundaries,
     delivery.export_postal_layers,
     geojson.export_geojson_regions,
+    geoparquet.export_geoparquet_features,
     locating.locate_addresses,
     dated.addresses_as_of_date,
     locating.snap_stray_addresses,

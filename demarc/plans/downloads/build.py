@@ -8,7 +8,7 @@ changed, it replaces them all.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -27,12 +27,13 @@ from demarc.plans.downloads import loading
 from demarc.plans.registers.postal_codes import DISTRICT, link_districts
 from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.store import Store
-from demarc.sources.tables import read_table
+from demarc.sources.tables import read_named_files, read_table
 from demarc.workspace import Background, checkpoint, concurrently
 
 # The columns that identify a region at each level.
 LEVELS = {"state": ["state"], "municipality": ["state", "municipality"], "postal_code": ["postal_code"]}
 _KEYS = ("state", "municipality", "postal_code")
+_DOWNLOADS = ("postal_workbooks", "register_files", "boundary_archives")
 
 
 def boundary_build_from_files(
@@ -46,7 +47,8 @@ def boundary_build_from_files(
 
     Land without a state or without a postal code is left off that level's map.
     """
-    return Build(Store(spark, output_dir), data_dir, Recipe(layer, sheet=None, keep_unassigned=False), resume).run()
+    inputs = _tables_in(spark, data_dir, *_DOWNLOADS, "landing_pages")
+    return Build(Store(spark, output_dir), inputs, Recipe(layer, sheet=None, keep_unassigned=False), resume).run()
 
 
 def boundary_build_keeping_unassigned(
@@ -61,22 +63,85 @@ def boundary_build_keeping_unassigned(
 
     Land without a state or without a postal code forms a region of its own, so every level covers all land.
     """
-    return Build(Store(spark, output_dir), data_dir, Recipe(layer, sheet, keep_unassigned=True), resume).run()
+    inputs = _tables_in(spark, data_dir, *_DOWNLOADS)
+    return Build(Store(spark, output_dir), inputs, Recipe(layer, sheet, keep_unassigned=True), resume).run()
+
+
+def build_country(
+    spark: SparkSession,
+    archive: str,
+    workbooks: str,
+    municipalities: str,
+    districts: str,
+    localities: str,
+    output_dir: str | None = None,
+    layer: str | None = None,
+    sheet: str | None = None,
+    resume: bool = True,
+) -> DataFrame:
+    """Run the whole build from a country's loose files, of any size, and publish a summary of the regions written.
+
+    Each input is a path or a glob: a zipped shapefile, the postal workbooks and the three registers. Unless they are
+    named, all layers of the archive and the first sheet of each workbook are read. The summary also says how many
+    layer records make up a region, and in how many rows of the district table a postal code occurs.
+    """
+    store, recipe = Store(spark, output_dir), Recipe(layer, sheet or 0, keep_unassigned=False)
+    packed = {"boundary_archives": str(archive), "postal_workbooks": str(workbooks)}
+    registers = {"municipalities": str(municipalities), "districts": str(districts), "localities": str(localities)}
+
+    def register(kind: str) -> DataFrame:
+        return read_named_files(spark, registers[kind], are_text=True).withColumn("register_kind", F.lit(kind))
+
+    def table(name: str) -> DataFrame:
+        return read_named_files(spark, packed[name]) if name in packed else stack(*map(register, registers))
+
+    regions = Build(store, Inputs(table, [*packed.values(), *registers.values()]), recipe, resume).run()
+    n_features = (
+        store.read("enriched_boundaries")
+        .selectExpr("file_id", "record_no", f"inline({recipe.regions_of_feature(LEVELS)})")
+        .groupBy("level", *_KEYS)
+        .agg(F.count_distinct("file_id", "record_no").alias("n_features"))
+    )
+    n_rows = store.read("district_postal_codes").groupBy("postal_code").count()
+    summary = lookup(lookup(regions, n_features, ["level", *_KEYS]), n_rows, "postal_code").selectExpr(
+        "level", *_KEYS, "n_features", "if(level = 'postal_code', zeroifnull(count), null) n_district_rows", *MEASURES
+    )
+    return store.write("region_summary", summary)
+
+
+class Inputs(NamedTuple):
+    """A way to read each ``table`` of downloads by its name, and the globs that match all files behind them."""
+
+    table: Callable[[str], DataFrame]
+    paths: list[str]
 
 
 class Recipe(NamedTuple):
-    """What a build reads and keeps. Without a ``sheet`` name, the directory is found through the landing pages."""
+    """What a build reads and keeps.
 
-    layer: str
-    sheet: str | None
+    Without a ``layer``, all layers are read. Without a ``sheet``, the directory is found through the landing pages.
+    """
+
+    layer: str | None
+    sheet: int | str | None
     keep_unassigned: bool
 
+    def regions_of_feature(self, levels: Iterable[str]) -> str:
+        """SQL for the keys of a feature's regions at those of the ``levels`` where it is not left off the map."""
+
+        def region(level: str) -> str:
+            keys = ", ".join(key if key in LEVELS[level] else f"string(null) AS {key}" for key in _KEYS)
+            is_drawn = "true" if level == "municipality" or self.keep_unassigned else f"{level} IS NOT NULL"
+            return f"if({is_drawn}, struct('{level}' AS level, {keys}), null)"
+
+        return f"array_compact(array({', '.join(map(region, levels))}))"
+
 
 class Build:
     """One run of the build. Branches run side by side, and none waits for a table to be written."""
 
-    def __init__(self, store: Store, data_dir: str, recipe: Recipe, resume: bool):
-        self.spark, self.store, self.data_dir, self.recipe, self.resume = store.spark, store, data_dir, recipe, resume
+    def __init__(self, store: Store, inputs: Inputs, recipe: Recipe, resume: bool):
+        self.spark, self.store, self.inputs, self.recipe, self.resume = store.spark, store, inputs, recipe, resume
         self.tag, self._background = self._fingerprint(), Background(store.spark)
 
     def run(self) -> DataFrame:
@@ -110,8 +175,7 @@ class Build:
 
     def _merge(self, features: DataFrame, levels: list[str]) -> list[Regions]:
         """Merge all ``levels`` in one shuffle of the polygons. A region has a ``crs`` if its features agree on it."""
-        regions = f"array_compact(array({', '.join(map(self._region_of_feature, levels))})) AS regions"
-        members = features.selectExpr(regions, "geometry", "crs")
+        members = features.selectExpr(f"{self.recipe.regions_of_feature(levels)} AS regions", "geometry", "crs")
         crs = F.expr("if(count(crs) = count(*) AND min(crs) = max(crs), min(crs), null) AS crs")
         outlines, keys = concurrently(
             self.spark,
@@ -126,12 +190,6 @@ class Build:
 
         return concurrently(self.spark, *(partial(write, level) for level in levels))
 
-    def _region_of_feature(self, level: str) -> str:
-        """SQL for the key of a feature's region at a level, or null if it is left off that map."""
-        keys = ", ".join(key if key in LEVELS[level] else f"string(null) AS {key}" for key in _KEYS)
-        is_drawn = "true" if level == "municipality" or self.recipe.keep_unassigned else f"{level} IS NOT NULL"
-        return f"if({is_drawn}, struct('{level}' AS level, {keys}), null)"
-
     def _features(self) -> DataFrame:
         layer = self.recipe.layer
         return self._load("boundary_layer", lambda: loading.load_features(self._input("boundary_archives"), layer))
@@ -142,7 +200,7 @@ class Build:
     def _directory(self) -> DataFrame:
         def load() -> loading.Loaded:
             if self.recipe.sheet is None:
-                return loading.read_linked_directory(self.spark, self.data_dir)
+                return loading.load_linked_directory(self._input("landing_pages"), self._input("postal_workbooks"))
             return loading.load_directory(self._input("postal_workbooks"), self.recipe.sheet)
 
         return self._load("postal_directory", load, "country", "postal_code")
@@ -169,14 +227,15 @@ class Build:
         return self.store.write(table, sort_rows(rows(), *order) if order else rows(), tag=self.tag)
 
     def _input(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
+        return self.inputs.table(table)
 
     def _fingerprint(self) -> str:
         """A digest of the settings and of the input files' names, sizes and times. No content is read."""
-        tables = ["postal_workbooks", "register_files", "boundary_archives"]
-        if self.recipe.sheet is None:
-            tables.append("landing_pages")
-        paths = [f"{escape_glob(str(self.data_dir))}/{{{table}.parquet,{table}}}" for table in tables]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        files = self.spark.read.load(self.inputs.paths, "binaryFile", recursiveFileLookup=True)
         inputs = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
         return hashlib.sha256(repr((inputs, self.recipe)).encode()).hexdigest()[:16]
+
+
+def _tables_in(spark: SparkSession, data_dir: str, *tables: str) -> Inputs:
+    paths = [f"{escape_glob(str(data_dir))}/{{{table}.parquet,{table}}}" for table in tables]
+    return Inputs(partial(read_table, spark, data_dir), paths)
