@@ -6,7 +6,8 @@ shared q-grams are counted in a window that slides along overlapping bands of di
 reach the bound are aligned. The filter loses no match.
 
 Items are indexed in stretches that overlap so that each passage lies whole in exactly one. That bounds a block of
-the index however long an item is, and lists no q-gram more than twice.
+the index however long an item is, and lists no q-gram more than twice. An item shorter than ``q`` is its own only
+q-gram, in an index for its length.
 
 Texts are compared in lower case, with each run of other characters than letters and digits as one space.
 """
@@ -38,7 +39,9 @@ _BANDS_PER_STEP = 1 << 7
 _PRESENCE_BITS = 24
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
-_LEAKS = "doc_id long, text_hash long, item_id long, item_start long, end long, edits long"
+# From Thai on, Unicode has scripts that put no spaces between words.
+_FIRST_UNSPACED = 0x0E00
+_LEAKS = "doc_id long, text_hash long, item_id long, item_start long, length long, end long, edits long"
 
 
 @dataclass(frozen=True)
@@ -46,20 +49,19 @@ class Matching:
     """A passage has ``length`` characters, by default about 13 words, at any offset; a shorter item is one passage.
 
     A passage may differ by ``error_rate`` edits per character, or as many as the lemma can filter for its length.
-    Items below ``min_length`` would match by chance, and are ignored.
+    One of fewer than ``q`` characters must be there exactly, and not as a part of a longer word.
     """
 
     length: int = 80
-    min_length: int = 24
     error_rate: float = 0.08
     q: int = 10
 
     def __post_init__(self) -> None:
-        if not (1 < self.q <= self.min_length <= self.length and self.error_rate >= 0):
+        if not (1 < self.q <= self.length and self.error_rate >= 0):
             raise ValueError(f"No filter has these settings: {self}")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum((lengths * self.error_rate).astype(np.int64), lengths // self.q - 1)
+        return np.minimum((lengths * self.error_rate).astype(np.int64), lengths // self.q - 1).clip(min=0)
 
 
 class Normalised(NamedTuple):
@@ -75,18 +77,25 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark passage that it contains, for the match with the fewest ``edits``.
 
-    The columns are ``doc_id``, ``text_hash``, ``item_id``, the passage's ``item_start`` and the match's exclusive
-    ``end``, both in code points, and ``edits``. Null and empty texts match nothing, on either side. Documents are
-    never shuffled: the benchmark goes to them in blocks of ``passages_per_pass``, one block per scan.
+    The columns are ``doc_id``, ``text_hash``, ``item_id``, the passage's ``item_start`` and ``length``, the match's
+    exclusive ``end``, all in code points, and ``edits``. Every item with a letter or digit is searched, however short.
+    Null and empty texts match nothing, on either side. Documents are never shuffled: the benchmark goes to them in
+    blocks of about ``passages_per_pass``, one block per scan.
     """
     with Scratch() as scratch:
-        return _searched(docs, _blocks(benchmark, matching, passages_per_pass, scratch), matching)
+        return _searched(docs, _blocks(benchmark, matching, passages_per_pass, scratch), matching, every_passage=True)
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, and the number of items and the fewest edits of its leaks."""
-    return _with_leaks(docs, find_leaks(docs, benchmark, matching), "left").selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "min_edits"
+    """For each row: ``doc_id``, ``contaminated``, and the number of items, fewest edits and longest passage it leaks.
+
+    A very short item can match by chance, which ``max_length`` shows. A null or empty text is clean. Each row is
+    judged by its own text, so repeated rows and null ids all get their row. Other columns are ignored.
+    """
+    with Scratch() as scratch:
+        leaks = _searched(docs, _blocks(benchmark, matching, PASSAGES_PER_PASS, scratch), matching)
+    return _with_leaks(docs, leaks, "left").selectExpr(
+        "doc_id", "n_items IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "min_edits", "max_length"
     )
 
 
@@ -102,7 +111,7 @@ def drop_contaminated(
         blocks = _blocks(benchmark, matching, passages_per_pass, scratch)
         if len(blocks) != 1:
             return _with_leaks(docs, _searched(docs, blocks, matching), "left_anti").select("row.*")
-        shipped = ship(docs.sparkSession, _Index(blocks[0].toArrow(), matching))
+        shipped = ship(docs.sparkSession, _Block(blocks[0].toArrow(), matching))
     return docs.where(~text_function(lambda: shipped.value.detector(), "boolean"))
 
 
@@ -112,26 +121,28 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(benchmark: DataFrame, matching: Matching, passages_per_pass: int, scratch: Scratch) -> list[DataFrame]:
-    # A stretch counts as full, so that a block of many short items is no larger than one of long items.
-    stretches, size = measured(_stretches(benchmark, matching), scratch.table, n_stretches="count(*)")
-    n_blocks = ceil(size["n_stretches"] / ceil(passages_per_pass / matching.length))
+    # Blocks are sized by the characters that they index, which for long items is two per passage.
+    sizes = {"n_stretches": "count(*)", "n_codes": "zeroifnull(sum(size(codes)))"}
+    stretches, size = measured(_stretches(benchmark, matching), scratch.table, **sizes)
+    n_blocks = min(ceil(size["n_codes"] / (2 * passages_per_pass)), size["n_stretches"])
     return [stretches.where(f"pmod(xxhash64(*), {n_blocks}) = {block}") for block in range(n_blocks)]
 
 
-def _searched(docs: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
+def _searched(docs: DataFrame, blocks: list[DataFrame], matching: Matching, every_passage: bool = False) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     found = [spark.createDataFrame([], _LEAKS)]
     for block in blocks:
-        shipped = ship(spark, _Index(block.toArrow(), matching))
-        found.append(scratch_table(texts.mapInArrow(lambda batches: shipped.value.search(batches), _LEAKS)))
+        shipped = ship(spark, _Block(block.toArrow(), matching))
+        leaks = texts.mapInArrow(lambda batches: shipped.value.search(batches, every_passage), _LEAKS)
+        found.append(scratch_table(leaks))
         shipped.destroy()
     return reduce(DataFrame.union, found[1:] or found)
 
 
 def _with_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     key = ["doc_id", "text_hash"]
-    summary = F.expr("count(DISTINCT struct(item_id)) AS n_items"), F.min("edits").alias("min_edits")
+    summary = map(F.expr, ["count(DISTINCT struct(item_id)) n_items", "min(edits) min_edits", "max(length) max_length"])
     keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS row")
     return lookup(keyed, stored_lookup(leaks.groupBy(*key).agg(*summary)), key, how)
 
@@ -156,7 +167,7 @@ def _stretches(benchmark: DataFrame, matching: Matching) -> DataFrame:
             text = _normalise(batch["text"], folding)
             sizes = np.diff(text.offsets) - 1
             last = np.maximum(sizes - matching.length, 0)
-            item, number = expand(np.zeros_like(sizes), (sizes >= matching.min_length) * (last // stride + 1))
+            item, number = expand(np.zeros_like(sizes), (sizes > 0) * (last // stride + 1))
             lengths = np.minimum(sizes[item] - number * stride, stride + matching.length - 1)
             at, offsets = expand(text.offsets[item] + number * stride, lengths)[1], offsets_of(lengths)
             codes, origins = nest(text.codes[at].view(np.int32), offsets), nest(text.origins[at], offsets)
@@ -176,14 +187,47 @@ def _grams(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
-class _Index:
-    """The q-grams of a block of stretches, and the search with them. A passage is known by its start in ``codes``."""
+class _Block:
+    """A block of stretches, with an index for each length of q-gram that they need."""
 
     def __init__(self, stretches: pa.Table, matching: Matching):
+        q = np.minimum(stretches["codes"].combine_chunks().value_lengths().to_numpy(), matching.q)
+        self.indexes = [_Index(stretches.filter(q == own), matching, own) for own in np.unique(q).tolist()]
+
+    def search(self, batches: Iterator[pa.RecordBatch], every_passage: bool) -> Iterator[pa.RecordBatch]:
+        """The best match of each document with ``every_passage`` that it contains, or else with each such item."""
+        folding, presences = folding_table(), [index.presence() for index in self.indexes]
+        for batch in sliced(batches, _SLICE_BYTES):
+            text = _normalise(batch["text"], folding)
+            for index, present in zip(self.indexes, presences):
+                doc, passage, edits, end = index.matches(text, present, every_passage)
+                found, stretch = {name: batch[name].take(doc) for name in ("doc_id", "text_hash")}, index.owner(passage)
+                found |= {"item_id": index.item_ids.take(stretch), "item_start": index.origins[passage]}
+                found |= {"length": index.lengths[stretch], "end": text.origins[end - 1] + (text.codes[end - 1] != 0)}
+                yield pa.record_batch(found | {"edits": edits})
+
+    def detector(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that says of each text whether it contains any passage."""
+        folding, presences = folding_table(), [index.presence() for index in self.indexes]
+
+        def has_leak(texts: pa.Array) -> pa.Array:
+            text, found = _normalise(texts, folding), np.zeros(len(texts), bool)
+            for index, present in zip(self.indexes, presences):
+                found[index.matches(text, present, every_passage=False)[0]] = True
+            return pa.array(found)
+
+        return has_leak
+
+
+class _Index:
+    """The q-grams of some stretches, and the search with them. A passage is known by its start in ``codes``."""
+
+    def __init__(self, stretches: pa.Table, matching: Matching, q: int):
         codes, self.offsets = unnest(stretches["codes"].combine_chunks())
         self.codes, self.item_ids = codes.to_numpy().view(np.uint32), stretches["item_id"].combine_chunks()
         self.origins = stretches["origins"].combine_chunks().flatten().to_numpy()
-        self.q, self.sizes = matching.q, np.diff(self.offsets)
+        self.item = self.item_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        self.q, self.sizes, self.whole_words = q, np.diff(self.offsets), q < matching.q
         self.lengths = np.minimum(self.sizes, matching.length)
         self.budgets = matching.budget(self.lengths)
         self.needed = self.lengths + 1 - (self.budgets + 1) * self.q
@@ -198,39 +242,32 @@ class _Index:
         self.grams, counts = np.unique(grams, return_counts=True)
         self.postings = offsets_of(counts).astype(np.int32)
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The best match of each document with each passage that it contains."""
-        folding, present = folding_table(), self._presence()
-        for batch in sliced(batches, _SLICE_BYTES):
-            text = _normalise(batch["text"], folding)
-            doc, passage, edits, end = self._matches(text, present)
-            found = {name: batch[name].take(doc) for name in ("doc_id", "text_hash")}
-            stretch = np.searchsorted(self.offsets, passage, "right") - 1
-            found |= {"item_id": self.item_ids.take(stretch), "item_start": self.origins[passage]}
-            yield pa.record_batch(found | {"end": text.origins[end - 1] + (text.codes[end - 1] != 0), "edits": edits})
-
-    def detector(self) -> Callable[[pa.Array], pa.Array]:
-        """A function that says of each text whether it contains any passage."""
-        folding, present = folding_table(), self._presence()
-
-        def has_leak(texts: pa.Array) -> pa.Array:
-            doc = self._matches(_normalise(texts, folding), present)[0]
-            return pa.array(np.bincount(doc, minlength=len(texts)) > 0)
+    def owner(self, passage: np.ndarray) -> np.ndarray:
+        """The stretch of each passage."""
+        return np.searchsorted(self.offsets, passage, "right") - 1
 
-        return has_leak
-
-    def _presence(self) -> np.ndarray:
+    def presence(self) -> np.ndarray:
         """Which leading bits the block's q-grams have. That rules out most q-grams of a text without a search."""
         present = np.zeros(1 << _PRESENCE_BITS, bool)
         present[self.grams >> 32 - _PRESENCE_BITS] = True
         return present
 
-    def _matches(self, text: Normalised, present: np.ndarray) -> np.ndarray:
+    def matches(self, text: Normalised, present: np.ndarray, every_passage: bool) -> np.ndarray:
+        """Columns of document, passage, edits and end: the best per document and passage, or per document and item."""
+
+        def best(found: np.ndarray) -> np.ndarray:
+            unit = found[1] if every_passage else self.item[self.owner(found[1])]
+            order = np.lexsort((found[3], found[1], found[2], unit, found[0]))
+            return found[:, order[run_starts(found[0, order], unit[order])]]
+
         matches = [np.empty((4, 0), np.int64)]
         for doc, stretch, passage, diagonal in self._dense_windows(text, present):
             edits, end = self._align(text, doc, passage, self.lengths[stretch], diagonal)
-            matches.append(_best(np.stack([doc, passage, edits, end])[:, edits <= self.budgets[stretch]]))
-        return _best(np.hstack(matches))
+            fits = edits <= self.budgets[stretch]
+            if self.whole_words:
+                fits &= ~_splits_word(text.codes, end - self.q) & ~_splits_word(text.codes, end)
+            matches.append(best(np.stack([doc, passage, edits, end])[:, fits]))
+        return best(np.hstack(matches))
 
     def _dense_windows(self, text: Normalised, present: np.ndarray) -> Iterator[np.ndarray]:
         """Documents, stretches, passages and first diagonals of bands that share as many q-grams as the lemma asks."""
@@ -287,7 +324,7 @@ class _Index:
         return costs.min(axis=0), np.minimum(diagonal + lengths + costs.argmin(axis=0), text.offsets[doc + 1])
 
 
-def _best(matches: np.ndarray) -> np.ndarray:
-    """Of columns of document, passage, edits and end, the least for each document and passage."""
-    matches = matches[:, np.lexsort(matches[::-1])]
-    return matches[:, run_starts(matches[0], matches[1])]
+def _splits_word(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether there are letters or digits of a script with spaces on both sides of each position."""
+    around = codes.take([at - 1, at], mode="wrap")
+    return ((around > 0) & (around < _FIRST_UNSPACED)).all(axis=0)

@@ -37,7 +37,7 @@ def garbled(text, n_edits, draw):
 def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_PER_STEP", 300)
     monkeypatch.setattr(decontamination, "_BANDS_PER_STEP", 7)
-    draw, matching = Random(3), Matching(length=40, min_length=12, error_rate=0.15, q=5)
+    draw, matching = Random(3), Matching(length=40, error_rate=0.15, q=5)
     items = [(0, prose(0, 3)), (1, prose(1, 6)), (2, prose(2, 14)), (3, "ab " * 15 + "ab")]
     docs = [
         (i, f"{prose(-i, i % 3 * 5)} {garbled(draw.choice(items)[1], i % 13, draw)} {prose(i + 99, i % 2 * 5)}")
@@ -61,7 +61,7 @@ def test_an_excerpt_is_found_at_every_offset_of_its_item(spark):
     excerpts = [item[start : start + size] for size in (80, 100) for start in range(len(item) - size + 1)]
     leaking = [(i, f"{prose(i, 9)} {excerpt} {prose(-i, 9)}") for i, excerpt in enumerate(excerpts)]
     docs, items = table(spark, [*leaking, (-1, prose(1, 60))]), table(spark, [(1, item)], ITEMS)
-    assert_same_rows(flag_leaks(docs, items), [(-1, False, 0, None), *((i, True, 1, 0) for i, _ in leaking)])
+    assert_same_rows(flag_leaks(docs, items), [(-1, False, 0, None, None), *((i, True, 1, 0, 80) for i, _ in leaking)])
     assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [-1]
 
 
@@ -76,12 +76,42 @@ def test_reformatted_and_partial_leaks_go_and_all_else_stays(spark):
     ]
     halves = [(4, item[:50]), (5, item[50:100])]
     docs = table(spark, leaking + halves + odd_documents(), clashing=["row", "text_hash", "n_items"], partitions=1)
-    clean = halves + [row for row in odd_documents() if row != (None, prose("no id", 40))]
+    clean = halves + [row for row in odd_documents() if row[1] not in ("one", prose("no id", 40))]
     for kept in drop_contaminated(docs, items), drop_contaminated(docs, items, passages_per_pass=7):
         assert_same_rows(kept, [(*row, None, "kept", "kept", "kept") for row in clean])
     assert max(row.end for row in find_leaks(docs, items).where("doc_id = 1").collect()) == len(leaking[0][1])
 
 
+def test_items_of_every_length_are_found_and_each_row_gets_its_verdict(spark):
+    items = ["Who wrote Middlemarch?", "ten letter", "下列关于细胞结构和功能的叙述中哪一项是正确的"]
+    items += ["勾股定理", "one", "7", "?!"]
+    rows = [
+        (1, "Quiz: WHO wrote\nMiddlemarch", 21),
+        (2, "a ten-letter word", 10),
+        (3, f"第一题{items[2]}请回答", 22),
+        (4, "请证明勾股定理成立", 4),
+        (5, "One, two", 3),
+        (5, "One, two", 3),
+        (5, "a stone, oneself and 77?!", None),
+        (None, "7", 1),
+        (None, None, None),
+        (6, "", None),
+    ]
+    docs = table(spark, [row[:2] for row in rows], clashing=["contaminated", "length"])
+    benchmark = table(spark, list(enumerate(items)), ITEMS)
+    expected = [(doc_id, *((True, 1, 0) if length else (False, 0, None)), length) for doc_id, _, length in rows]
+    assert_same_rows(flag_leaks(docs, benchmark), expected)
+    assert_same_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), [r[:2] for r in rows if not r[2]])
+
+
+def test_a_verdict_stores_one_row_per_document_and_item_whatever_their_common_length(spark, monkeypatch):
+    stored, store, preamble = [], decontamination.scratch_table, prose("preamble", 40)
+    monkeypatch.setattr(decontamination, "scratch_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    items = table(spark, [(i, f"{preamble} {prose(i, 5)}") for i in range(8)], ITEMS)
+    flagged = flag_leaks(table(spark, [(i, preamble) for i in range(5)]), items)
+    assert [row.n_items for row in flagged.collect()] == [8] * 5 and stored[0].count() == 40
+
+
 def test_dropping_leaks_neither_joins_nor_shuffles_the_documents(spark, capsys):
     docs, items = (spark.read.parquet(f"{sample_dir()}/{name}.parquet") for name in ("documents", "benchmark"))
     drop_contaminated(docs, items).explain()
@@ -92,7 +122,7 @@ def test_dropping_leaks_neither_joins_nor_shuffles_the_documents(spark, capsys):
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, "a", None)]
     assert drop_contaminated(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
-    assert flag_leaks(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, False, 0, None)]
+    assert flag_leaks(table(spark, [(1, "a")]), table(spark, [], ITEMS)).collect() == [(1, False, 0, None, None)]
     assert flag_leaks(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
 
 
