@@ -20,13 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demarc.kernels.links import roots
-from demarc.operators.joins import lookup
+from demarc.operators.joins import lookup, stored_lookup
+from demarc.sources.ranges import file_system, has_ranged_reads
 from demarc.workspace import Scratch, measured, scratch_table, task_count
 
 RANGE_BYTES = 8 << 20
@@ -39,8 +39,9 @@ _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _INFLATE_BYTES = 1 << 13
 _READ_AHEAD_BYTES = 1 << 20
 _LINE = rb"(?:[!-9;-~]++:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n)"
-_HEADER = re.compile(_MAGIC.pattern + rb"(%b{1,256}+)\r\n" % _LINE)
-_UNFINISHED_HEADER = re.compile(_MAGIC.pattern + rb"%b{0,256}+[^\r\n]*+\r?" % _LINE)
+_HEADER = re.compile(_MAGIC.pattern + rb"(%b++)\r\n" % _LINE)
+_UNFINISHED_HEADER = re.compile(_MAGIC.pattern + rb"%b*+[^\r\n]*+\r?" % _LINE)
+_LINES = re.compile(rb"%b*+" % _LINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _RECORDS = pa.schema(
@@ -56,9 +57,10 @@ _RECORDS = pa.schema(
 
 
 class _Candidate(NamedTuple):
-    """Something that looks like a record. Its block lies between two offsets of the buffer it was found in."""
+    """Something that looks like a record. The offsets are those in the buffer that it was found in."""
 
     headers: dict[str, str]
+    length_line: int
     block_start: int
     block_end: int
 
@@ -82,14 +84,22 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     ``http_headers`` and ``payload``. Where a file's chain breaks, there is a row of type ``damaged``; what follows
     a break cannot be told from payload. Empty files give no rows. A file may be plain or compressed record by
     record, whatever its name; one that is compressed as a whole has no chain, and counts as damaged.
+
+    On a file system that only Hadoop can reach, Spark's own reader delivers the bytes. It cannot split a file, so there
+    one task goes through all ranges of a file, which must be within ``spark.sql.sources.binaryFile.maxLength``.
     """
-    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path", "length")
-    files = files.where("length > 0")
+    contents = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS path", "length", "content")
+    files = contents.where("length > 0").drop("content")
+    is_ranged = all(map(has_ranged_reads, files.inputFiles()[:1]))
     ranges = files.selectExpr("*", f"explode(sequence(0, length - 1, {range_bytes})) AS offset")
 
     def dealt(starts: DataFrame) -> DataFrame:
-        stop = F.expr(f"least(length, (offset div {range_bytes} + 1) * {range_bytes})")
-        return starts.repartition(task_count(spark)).select("path", "length", "offset", stop.alias("stop"))
+        span = f"array(offset, least(length, (offset div {range_bytes} + 1) * {range_bytes}))"
+        if is_ranged:
+            spans = starts.repartition(task_count(spark))
+            return spans.selectExpr("path", "length", "binary(null) AS content", f"array({span}) AS spans")
+        spans = starts.groupBy("path").agg(F.expr(f"collect_list({span}) AS spans"))
+        return lookup(contents, stored_lookup(spans), "path", "inner")
 
     with Scratch() as scratch:
         candidates = scratch.table(dealt(ranges).mapInArrow(_scan, "path string, length long, offset long, exit long"))
@@ -125,7 +135,8 @@ def _candidate(buffer: bytes, at: int) -> _Candidate | None:
     headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
     if not _LENGTH.fullmatch(length := headers.get("content-length", "")):
         return None
-    return _Candidate(headers, header.end(), header.end() + int(length))
+    length_line = at + header[0].lower().rfind(b"\ncontent-length:") + 1
+    return _Candidate(headers, length_line, header.end(), header.end() + int(length))
 
 
 class _Range:
@@ -138,13 +149,19 @@ class _Range:
 
     def links(self) -> Iterator[tuple[int, int]]:
         """The offset of everything in the range that looks like a record, and that of its successor."""
+        found, parsed_to = None, 0
         for magic in (_GZIP_MAGIC if self._is_gzip else _MAGIC).finditer(self._buffer):
             if (offset := self.offset + magic.start()) >= self.stop:
                 return
-            if found := self._candidate_at(magic.start()):
+            if self._is_gzip:
+                if record := self._inflated(offset):
+                    yield offset, record.successor
+                continue
+            # Magic within the lines of a header opens one that ends in the same way, so no line is parsed twice.
+            if magic.end() > parsed_to:
+                found, parsed_to = self._candidate_at(magic.start()), _LINES.match(self._buffer, magic.end()).end()
+            if found and magic.end() <= found.length_line:
                 yield offset, self.offset + found.end
-            elif self._is_gzip and (record := self._inflated(offset)):
-                yield offset, record.successor
 
     def rows(self) -> Iterator[dict]:
         """The records of the chain that begins at the range's offset, up to its end or a break."""
@@ -202,11 +219,13 @@ class _Range:
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[_Range]:
-    for batch in batches:
-        for part in batch.to_pylist():
-            filesystem, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", part["path"]))
-            with filesystem.open_input_file(path) as file:
-                yield _Range(file, **part)
+    def fetched(uri: str) -> pa.NativeFile:
+        files, path = file_system(uri)
+        return files.open_input_file(path)
+
+    for path, length, content, spans in (row for batch in batches for row in zip(*batch.columns)):
+        with pa.BufferReader(content.as_buffer()) if content.is_valid else fetched(path.as_py()) as file:
+            yield from (_Range(file, path.as_py(), length.as_py(), *span) for span in spans.as_py())
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pytest
 
 from demarc.llm.warc import archived_pages, page_archive, write_warc
 from demarc.llm.warc_reader import read_warc
+from demarc.workspace import setting
 from tests.llm.corpus import prose, sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
 
@@ -135,6 +136,24 @@ def test_a_header_of_any_length_keeps_the_chain_whole(spark, tmp_path, gzip_leve
     assert_same_rows(found, [(len(url), html.encode()) for _, url, html in rows])
 
 
+@pytest.mark.parametrize("packed", [bytes, gzip.compress], ids=["plain", "gzip"])
+def test_a_header_of_any_number_of_lines_keeps_the_chain_whole(spark, tmp_path, packed):
+    # Each of the 50,000 lines looks like the start of another record.
+    long = record(b"long").replace(b"content-length", b"Note: WARC/1.0\r\n" * 50_000 + b"content-length")
+    (tmp_path / "a.warc").write_bytes(b"".join(map(packed, [record(b"first"), long, record(b"last")])))
+    found = read_warc(spark, str(tmp_path), range_bytes=1 << 18).select("record_type", "payload")
+    assert_same_rows(found, [("resource", payload) for payload in (b"first", b"long", b"last")])
+
+
+def test_round_trip_through_a_folder_that_only_hadoop_can_open(spark, tmp_path):
+    rows = [(i, "http://a", record(b"quoted").decode() + prose(i, 30)) for i in range(40)]
+    folder = "viewfs://crawl/out/archive"
+    with setting(spark, "fs.viewfs.mounttable.crawl.link./out", tmp_path.as_uri()):
+        write_warc(table(spark, rows, PAGES), folder, gzip_level=1)
+        pages = archived_pages(read_warc(spark, folder, range_bytes=2000))
+    assert_same_rows(pages, [described(page_id, html) for page_id, _, html in rows])
+
+
 def test_sample_pages(spark):
     expected = [described(*row) for row in sample_rows("pages", "page_id", "html")]
     assert_same_rows(page_archive(spark, sample_dir()), expected)
