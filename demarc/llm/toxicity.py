@@ -15,7 +15,8 @@ words drown the few that matter.
 A document's margin is its toxic minus its ordinary log-likelihood, per word.
 
 The models grow with the labelled texts. While they measure small they are broadcast, and texts are scored in the
-scan. Larger ones stay a table, which is joined to the texts' expressions and gives the same margins.
+scan. Larger ones stay a table, and give the same margins: a Bloom filter of their keys picks out the few expressions
+of each text that may have weights, and only those are shuffled and joined.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.kernels.ragged import expand, owners, run_starts
+from demarc.llm.key_filter import KeyFilter
 from demarc.llm.tables import read_documents, read_labels
 from demarc.llm.text import (
     GOLDEN,
@@ -47,7 +49,7 @@ from demarc.llm.text import (
 )
 from demarc.operators import joins
 from demarc.operators.joins import lookup, stored_lookup, total_bytes
-from demarc.workspace import Scratch, measured, scratch_table
+from demarc.workspace import Scratch, measured, scratch_table, ship
 
 CLASSES = ("ordinary", "toxic")
 THRESHOLD = 0.5
@@ -65,14 +67,14 @@ _STEM, _WORD, _PAIR, _HISTORY = range(4)
 class Smoothing:
     """Which expressions keep counts of their own.
 
-    ``min_evidence`` is a G statistic (10.83 is p = 0.001). It is raised with the number of expressions, so that
-    chance alone passes at most about ``chance_finds`` of them. ``min_ratio`` is a ratio of the classes' rates.
+    ``min_evidence`` is a G statistic (15.14 is p = 0.0001), ``min_ratio`` a ratio of the classes' rates, and
+    ``min_count`` a number of occurrences. They are the same for a corpus of any size, and at 0, 1 and 1 prune nothing.
     """
 
     discount: float = 0.75
-    min_evidence: float = 10.83
-    chance_finds: int = 300
+    min_evidence: float = 15.14
     min_ratio: float = 4.0
+    min_count: int = 2
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoo
     labelled = lookup(docs.select("doc_id", "text"), stored_lookup(known), "doc_id", "inner")
     with Scratch() as scratch, frugal(docs.sparkSession):
         examples = scratch.table(labelled.select("is_toxic", whole_text().alias("text")))
-        counts, totals = _count_expressions(examples, scratch)
+        counts, totals = _count_expressions(examples, smoothing.min_count, scratch)
         suspects = _distinctive(counts, totals["tokens"], smoothing).select("key")
         continued, is_stem = scratch.table(_continuations(examples, suspects, scratch)), F.expr(f"key & 3 = {_STEM}")
         kept = _distinctive(continued.where(is_stem), totals["word_types"], smoothing).union(
@@ -186,8 +188,8 @@ def _keys(hashes: np.ndarray, order: int) -> np.ndarray:
     return hashes.view(np.int64) & ~3 | order
 
 
-def _count_expressions(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame, pd.DataFrame]:
-    """The counts per class of each ``key`` that is repeated, and each class's tokens, word types and pair types."""
+def _count_expressions(examples: DataFrame, min_count: int, scratch: Scratch) -> tuple[DataFrame, pd.DataFrame]:
+    """The counts per class of each ``key`` with ``min_count``, and each class's tokens, word types and pair types."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = folding_table()
@@ -207,7 +209,7 @@ def _count_expressions(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame
     }
     repeated, totals = measured(
         counts,
-        lambda observed: scratch.table(observed.where("ordinary + toxic > 1")),
+        lambda observed: scratch.table(observed.where(f"ordinary + toxic >= {min_count}")),
         **{name: f"array({', '.join(per_class)})" for name, per_class in sums.items()},
     )
     return repeated, pd.DataFrame(totals, CLASSES).clip(lower=1)
@@ -219,15 +221,13 @@ def _distinctive(counts: DataFrame, totals: pd.Series, smoothing: Smoothing) ->
     lifts = [F.col(name) / (F.expr("ordinary + toxic") * float(shares[name])) for name in CLASSES]
     evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(lift)) for name, lift in zip(CLASSES, lifts))
     uneven = counts.where(F.greatest(*lifts) >= smoothing.min_ratio * F.least(*lifts))
-    needed = max(smoothing.min_evidence, 2 * math.log(totals.sum() / smoothing.chance_finds))
-    return uneven.withColumn("evidence", evidence).where(F.col("evidence") >= needed)
+    return uneven.withColumn("evidence", F.abs(evidence)).where(F.col("evidence") >= smoothing.min_evidence)
 
 
 def _continuations(examples: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The continuation counts of ``keys``, with their ``history``, ``word`` and ``stem``, or themselves for none."""
-    keys, size = measured(keys, scratch.table, n_bytes=total_bytes(keys))
-    context, is_small = examples.sparkSession.sparkContext, size["n_bytes"] <= joins.BROADCAST_BYTES
-    shipped = context.broadcast(pd.Index(keys.toArrow()["key"].to_numpy())) if is_small else None
+    keys, size = measured(keys, scratch.table, n_keys="count(*)")
+    shipped = ship(examples.sparkSession, KeyFilter(keys, size["n_keys"]))
     names = ["key", "context", "history", "word", "stem"]
 
     def occasions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,15 +235,13 @@ def _continuations(examples: DataFrame, keys: DataFrame, scratch: Scratch) -> Da
         for batch in sliced(batches):
             text, stem, word, history, earlier, pair = tokens_of(batch["text"], folding)
             for columns in (stem, word, stem, stem), (word, history, word, word), (pair, earlier, history, word):
-                found = np.flatnonzero(shipped.value.get_indexer(columns[0]) >= 0) if is_small else np.arange(len(text))
+                found = np.flatnonzero(shipped.value.may_hold(columns[0]))
                 arrays = [column[found] for column in (*columns, stem)]
                 yield pa.record_batch([*arrays, batch["is_toxic"].take(text[found])], [*names, "is_toxic"])
 
     found = examples.mapInArrow(occasions, ", ".join([*(f"{name} long" for name in names), "is_toxic boolean"]))
-    if not is_small:
-        found = lookup(found, keys, "key", "semi")
     per_class = F.expr("count_if(NOT is_toxic) AS ordinary"), F.expr("count_if(is_toxic) AS toxic")
-    return found.distinct().groupBy("key", "history", "word", "stem").agg(*per_class)
+    return lookup(found.distinct().groupBy("key", "history", "word", "stem").agg(*per_class), keys, "key", "semi")
 
 
 def _interpolate(kept: pd.DataFrame, counts: pd.DataFrame, totals: pd.DataFrame, discount: float) -> ToxicityModel:
@@ -363,22 +361,28 @@ def _with_margins(docs: DataFrame, model: Model) -> tuple[DataFrame, Column, lis
     if isinstance(model, ToxicityModel):
         return docs, margin(docs.sparkSession, model), []
 
+    shipped = ship(docs.sparkSession, KeyFilter(model.weights, model.weights.count()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's expressions that the model may know. The first of them also carries the text's ``n_words``."""
         folding = folding_table()
         for batch in sliced(batches):
             tokens = tokens_of(batch["text"], folding)
-            slot, keys = pd.factorize(np.r_[tokens.stem, tokens.word, tokens.history | _HISTORY, tokens.pair])
-            cells, counts = np.unique(slot * len(batch) + np.tile(tokens.text, 4), return_counts=True)
-            slot, text = np.divmod(cells, len(batch))
-            yield pa.record_batch({"digest": batch["digest"].take(text), "key": keys[slot], "n": counts})
+            keys = np.r_[tokens.stem, tokens.word, tokens.history | _HISTORY, tokens.pair]
+            known = shipped.value.may_hold(keys)
+            slot, keys = pd.factorize(keys[known])
+            cells, counts = np.unique(np.tile(tokens.text, 4)[known] * len(keys) + slot, return_counts=True)
+            text, slot = np.divmod(cells, len(keys))
+            found = {"digest": batch["digest"].take(text), "key": keys[slot], "n": counts}
+            yield pa.record_batch(found | {"n_words": np.bincount(tokens.text)[text] * run_starts(text)})
 
     digest = F.unhex(F.sha2(whole_text(), 256))
     texts = docs.select(digest.alias("digest"), whole_text().alias("text"))
-    weighted = lookup(texts.mapInArrow(count, "digest binary, key long, n long"), model.weights, "key")
+    weighted = lookup(texts.mapInArrow(count, "digest binary, key long, n long, n_words long"), model.weights, "key")
     # Names longer than those of ``docs`` clash with none of them.
     key, mean = (name + "_" * max(map(len, docs.columns)) for name in ("_digest", "_mean"))
     # Copies of a text multiply both sums alike.
-    per_word = F.expr(f"sum(n * weight) / sum(if(key & 3 = {_WORD}, n, 0)) AS {mean}")
+    per_word = F.expr(f"sum(n * weight) / sum(n_words) AS {mean}")
     with frugal(docs.sparkSession):
         means = stored_lookup(weighted.groupBy(F.col("digest").alias(key)).agg(per_word))
     return lookup(docs.withColumn(key, digest), means, key), model.backoff + F.zeroifnull(mean), [key, mean]

@@ -1,6 +1,7 @@
 """The "insults" here are nonsense words, made up for the test."""
 
 from collections import Counter
+from math import log
 from random import Random
 from zlib import crc32
 
@@ -8,8 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from demarc.llm.key_filter import KeyFilter
 from demarc.llm.text import folding_table
-from demarc.llm.toxicity import CLASSES, drop_toxic, fit_toxicity, margin, score_toxicity, tokens_of, toxicity_scores
+from demarc.llm.toxicity import (
+    CLASSES,
+    Smoothing,
+    drop_toxic,
+    fit_toxicity,
+    margin,
+    score_toxicity,
+    tokens_of,
+    toxicity_scores,
+)
 from demarc.operators import joins
 from demarc.workspace import setting
 from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, table
@@ -70,6 +81,71 @@ def test_the_margin_is_the_mean_log_likelihood_ratio(spark, model, probabilities
     assert_same_rows(table(spark, rows).select("doc_id", margin(spark, model).alias("margin")), expected)
 
 
+def plain_kneser_ney(examples, smoothing):
+    """A function for ``P(word | history)`` in either class, counted from the texts in dictionaries."""
+    counts, contexts = [Counter(), Counter()], [set(), set()]
+    for _, text, toxic in examples:
+        words = ["^", "^", *text.lower().split()]
+        counts[toxic]["word", "^"] += 1
+        for earlier, history, word in zip(words, words[1:], words[2:]):
+            seen = {("stem", word[:4]): word, ("word", word): history, ("pair", history, word): earlier}
+            counts[toxic].update(seen.keys())
+            contexts[toxic].update(seen.items())
+    continued = [Counter(key for key, _ in own) for own in contexts]
+    n_tokens = [sum(n for key, n in own.items() if key[0] == "stem") for own in counts]
+    n_types = {kind: [sum(key[0] == kind for key, _ in own) for own in contexts] for kind in ("stem", "word")}
+
+    def differs(table, key, totals):
+        found = [own[key] for own in table]
+        rates, mean = [n / total for n, total in zip(found, totals)], sum(found) / sum(totals)
+        evidence = abs(2 * sum(n * log(rate / mean) for n, rate in zip(found, rates) if n))
+        return max(rates) >= smoothing.min_ratio * min(rates) and evidence >= smoothing.min_evidence
+
+    kept = {
+        key
+        for key, n in (counts[0] + counts[1]).items()
+        if key != ("word", "^") and n >= smoothing.min_count and differs(counts, key, n_tokens)
+        if differs(continued, key, n_types["stem" if key[0] == "stem" else "word"])
+    }
+    own, given_away = [Counter(), Counter()], [Counter(), Counter()]
+    for toxic in (0, 1):
+        for key in kept & continued[toxic].keys():
+            total = counts[toxic]["word", key[1]] if key[0] == "pair" else n_types[key[0]][toxic]
+            own[toxic][key] = (continued[toxic][key] - smoothing.discount) / total
+            given_away[toxic][key[:-1]] += own[toxic][key]
+
+    def probability(history, word, toxic):
+        def level(lower, *key):
+            return own[toxic][key] + (1 - given_away[toxic][key[:-1]]) * lower
+
+        n_stem, n_word = (counts[0][key] + counts[1][key] for key in [("stem", word[:4]), ("word", word)])
+        of_word = level(level(n_stem / sum(n_tokens), "stem", word[:4]) * n_word / n_stem, "word", word)
+        return level(of_word, "pair", history, word)
+
+    return probability
+
+
+@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(0.6, 0, 1, 1)], ids=["pruned", "unpruned"])
+def test_the_fit_equals_kneser_ney_counted_in_dictionaries(spark, smoothing):
+    probability = plain_kneser_ney(TRAINING, smoothing)
+
+    def plain_margin(text):
+        words = text.lower().split()
+        pairs = zip(["^", *words], words)
+        return sum(log(probability(*pair, 1) / probability(*pair, 0)) for pair in pairs) / len(words)
+
+    docs, labels = table(spark, [row[:2] for row in TRAINING]), table(spark, [row[::2] for row in TRAINING], LABELS)
+    rows = [(i, " ".join(text.split()[::step])) for i, text, _ in TRAINING[:12] for step in (1, -1)]
+    margins = table(spark, rows).select("doc_id", margin(spark, fit_toxicity(docs, labels, smoothing)).alias("margin"))
+    assert_same_rows(margins, [(i, plain_margin(text)) for i, text in rows])
+
+
+def test_the_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, 200_000)
+    passed = KeyFilter(spark.createDataFrame(pa.table({"key": keys[:20_000]})), 20_000).may_hold(keys)
+    assert passed[:20_000].all() and passed[20_000:].mean() < 0.002
+
+
 def test_unseen_texts_are_told_apart_and_odd_rows_stay(spark, model):
     unseen = [(i, text_of(i)) for i in range(1000, 1100)]
     phrase = (2000, f"{prose(1, 20)} GO AWAY! {prose(2, 20)} go away")
