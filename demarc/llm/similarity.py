@@ -6,6 +6,7 @@
 3. Each set joins the buckets of its rarest signatures, and is compared with one pivot per bucket. That links a
    group of near copies in linear time.
 4. Sets that share a pivot and are still unconnected are compared in tiles of bounded size, so no link is lost.
+   ``comparisons`` arranges the tiles, which never hold more pairs than the sets have, and mostly far fewer.
 
 Components need only enough links to connect them. ``jaccard_join`` lists all links, so its tiles cover every set
 of a pivot. Shingles are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from demarc.kernels.links import components
 from demarc.kernels.ragged import nest, owners, unnest
+from demarc.llm.comparisons import comparison_tiles
 from demarc.llm.partenum import PartEnum, Sets
 from demarc.llm.signature_counts import PARITIES, shared_signatures
 from demarc.llm.tables import read_documents
@@ -35,8 +37,6 @@ from demarc.operators.joins import broadcast_if_small, lookup, total_bytes
 from demarc.workspace import Scratch, measured, scratch_table, task_count
 
 TILE_SHINGLES = 1 << 18
-# A small set counts as this many shingles, which bounds the number of pairs in a tile.
-_LEAST_WEIGHT = 256
 _COLUMNS_PER_PRODUCT = 4096
 _PAIRS = "a long, b long, n_common long, n_union long"
 
@@ -66,8 +66,9 @@ def jaccard_join(docs: DataFrame, scheme: PartEnum = PartEnum(), tile_shingles:
         pivots = scratch.table(_pivots(sets, scheme, scratch))
         pivots = pivots.union(pivots.selectExpr("pivot AS set_id", "pivot").distinct())
         members = lookup(pivots, classes.select("set_id", "n_shingles"), "set_id", "inner")
-        tiles = _tiles(members.selectExpr("*", "set_id AS label", "true AS is_outside"), sets, tile_shingles)
-        found = _by_tile(tiles.where("i <= j"), lambda tile: _similar_in(tile, scheme.percent), _PAIRS)
+        members = members.withColumn("label", F.col("set_id"))
+        tiles = comparison_tiles(members, sets, scheme.percent, tile_shingles, scratch)
+        found = _by_tile(tiles, lambda tile: _similar_in(tile, scheme.percent), _PAIRS)
         links = scratch.table(found.distinct())
         for end in "ab":
             described = classes.selectExpr(f"set_id AS {end}", f"first_doc AS doc_{end}", f"copies AS copies_{end}")
@@ -134,7 +135,9 @@ def _grouped(docs: DataFrame, scheme: PartEnum, tile_shingles: int) -> DataFrame
         profiles, sets = _distinct_sets(docs, scheme, scratch)
         members = scratch.table(_compared_with_pivots(_pivots(sets, scheme, scratch), sets, scheme.percent))
         labels = connected_components(members.where("is_similar").selectExpr("pivot AS a", "set_id AS b"))
-        tiled = _links_in_tiles(members, labels, sets, scheme.percent, tile_shingles)
+        members = _labelled(members, labels, "set_id", "label")
+        tiles = comparison_tiles(members, sets, scheme.percent, tile_shingles, scratch)
+        tiled = _by_tile(tiles, lambda tile: _spanning_links(tile, scheme.percent), "a long, b long")
         more, found = measured(tiled, scratch.table, n_links="count(*)")
         if found["n_links"]:
             labels = connected_components(labels.toDF("a", "b").union(more))
@@ -241,50 +244,26 @@ def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataF
     return lookup(rows, labels.toDF(node, name), node).withColumn(name, F.coalesce(name, node))
 
 
-def _links_in_tiles(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, load: int) -> DataFrame:
-    """Compare each set that is not yet connected to a pivot of its own with all other sets of that pivot."""
-    members = _labelled(_labelled(members, labels, "set_id", "label"), labels, "pivot", "its_label")
-
-    def link(tile: pa.Table) -> pa.Table:
-        pairs, nodes = _similar_in(tile, percent), np.unique(tile["label"].to_numpy())
-        roots = nodes[components(len(nodes), *(np.searchsorted(nodes, pairs[end].to_numpy()) for end in "ab"))]
-        return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
-
-    tiles = _tiles(members.withColumn("is_outside", F.expr("label <> its_label")), sets, load)
-    return _by_tile(tiles, link, "a long, b long")
-
-
-def _tiles(members: DataFrame, sets: DataFrame, load: int) -> DataFrame:
-    """Deal each pivot's sets over a grid with ``load`` shingles a side: all as columns, those outside also as rows."""
-    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    grids = (
-        members.groupBy("pivot")
-        .agg(
-            F.expr(f"ceil(sum(if(is_outside, weight, 0)) / {load}) AS n_rows"),
-            F.expr(f"ceil(sum(weight) / {load}) AS n_columns"),
-            F.expr("min(label) < max(label) AS is_divided"),
-        )
-        .where("is_divided")
-    )
-    dealt = lookup(lookup(members, grids, "pivot", "inner"), sets.select("set_id", "shingles"), "set_id", "inner")
-    across = "transform(sequence(0, n_columns - 1), j -> (pmod(xxhash64(set_id), n_rows) AS i, j AS j, true AS is_row))"
-    down = "transform(sequence(0, n_rows - 1), i -> (i AS i, pmod(xxhash64(set_id), n_columns) AS j, false AS is_row))"
-    return dealt.selectExpr("pivot", "label", "shingles", f"inline(if(is_outside, concat({across}, {down}), {down}))")
+def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
+    """As few links between the labels of a tile as connect all that are similar."""
+    pairs, nodes = _similar_in(tile, percent), np.unique(tile["label"].to_numpy())
+    roots = nodes[components(len(nodes), *(np.searchsorted(nodes, pairs[end].to_numpy()) for end in "ab"))]
+    return pa.table({"a": roots, "b": nodes}).filter(roots != nodes)
 
 
 def _by_tile(tiles: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    keys = ["pivot", "i", "j"]
+    keys = ["bucket", "i", "j"]
     return tiles.repartition(task_count(tiles.sparkSession), *keys).groupBy(*keys).applyInArrow(step, schema)
 
 
 def _similar_in(tile: pa.Table, percent: int) -> pa.Table:
     """The labels ``a < b`` of each similar row and column of a tile, with their ``n_common`` and ``n_union``."""
-    is_row, label = tile["is_row"].to_numpy(), tile["label"].to_numpy()
-    ours, theirs = (_read_sets(tile["shingles"].filter(side).combine_chunks()) for side in (is_row, ~is_row))
+    is_row, is_column, label = (tile[name].to_numpy() for name in ("is_row", "is_column", "label"))
+    ours, theirs = (_read_sets(tile["shingles"].filter(side).combine_chunks()) for side in (is_row, is_column))
     common = _intersections(ours, theirs)
     union = np.add.outer(np.diff(ours.offsets), np.diff(theirs.offsets)) - common
-    similar = np.nonzero((100 * common >= percent * union) & np.not_equal.outer(label[is_row], label[~is_row]))
-    a, b = label[is_row][similar[0]], label[~is_row][similar[1]]
+    similar = np.nonzero((100 * common >= percent * union) & np.not_equal.outer(label[is_row], label[is_column]))
+    a, b = label[is_row][similar[0]], label[is_column][similar[1]]
     sizes = {"n_common": common[similar], "n_union": union[similar]}
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)} | sizes)
 
