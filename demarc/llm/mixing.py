@@ -45,29 +45,31 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     A source's taken words are its target, rounded. A null text has no words, and the null source is a source that
     sorts last. Rows that agree in id, source and text are treated alike; if the cut falls on them, the target is
     missed by less than a word per row. The result does not depend on the order or partitioning of the rows.
+    Other columns are ignored, and no rows give no rows.
     """
     sized = scratch_table(_sized(docs).selectExpr("row.doc_id", "source", "key", "size"))
     return _with_taken(sized, _cuts(sized, recipe)).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), epoch: str | None = None) -> DataFrame:
     """The rows of the mix that ``plan_mix`` describes, once per epoch that takes them, with all their columns.
 
     In the last epoch of each source, the document at the cut ends with the last word of the budget, and its
-    ``n_chars``, if there is that column, is set anew. Documents without words are left out.
+    ``n_chars``, if there is that column, is set anew. Documents without words are left out. If ``epoch`` names a
+    column, it is added or replaced, and numbers each document's copies from 0.
     """
     sized = _sized(docs)
     taken = _with_taken(sized, _cuts(scratch_table(sized.drop("row")), recipe))
     epochs = "transform(sequence(0, taken - 1, size), given -> least(size, taken - given))"
-    copies = taken.selectExpr("row", "size", f"explode(if(taken > 0, {epochs}, null)) AS n_words")
+    copies = taken.selectExpr("row", "size", f"posexplode(if(taken > 0, {epochs}, null)) AS (epoch, n_words)")
     is_cut = F.col("n_words") < F.col("size")
     words = F.split("row.text", f"(?<=[^{WHITESPACE}])(?=[{WHITESPACE}])")
     shortened = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), "")
     changes = {"text": shortened, "n_chars": F.length(shortened)}
     row = F.col("row")
-    return copies.select(
-        *((F.when(is_cut, changes[c]).otherwise(row[c]) if c in changes else row[c]).alias(c) for c in docs.columns)
-    )
+    columns = {c: F.when(is_cut, changes[c]).otherwise(row[c]) if c in changes else row[c] for c in docs.columns}
+    columns |= {epoch: F.col("epoch")} if epoch else {}
+    return copies.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from demarc.llm.token_files import read_tokens
 from demarc.sinks.store import Store
-from tests.llm.corpus import odd_documents, prose, sample_dir, words
+from tests.llm.corpus import odd_documents, prose, sample_dir, table, words
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -41,6 +41,24 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, either_j
     assert read_tokens(spark, store.path("tokens")).count() == len(mixed)
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
+    odd, clashing = odd_documents(), ["score", "key", "row", "group", "n_items", "size", "epoch", "start"]
+    data_dir = write_tables(tmp_path, documents=odd, labels=[(9005, 1, 0)], benchmark=[(1, prose("item", 30))])
+    docs, store, results = table(spark, odd, clashing=clashing), Store(spark, tmp_path / "out"), []
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store.write(name, stage(spark, docs, data_dir))
+        results.append(rows_of(docs))
+
+    rest, distinct = (None, *["kept"] * len(clashing)), list(dict.fromkeys(odd))
+    for rows, kept in zip(results, [odd, distinct, distinct]):
+        assert_same_rows(rows, [(*row, *rest) for row in kept])
+    mixed, tokens = results[3:]
+    assert {row[:2] for row in mixed} >= {row for row in distinct if words(row[1])}
+    assert {row[2:] for row in mixed} == {rest}
+    assert abs(sum(len(words(row.text)) for row in mixed) - 1.5 * sum(len(words(row[1])) for row in distinct)) <= 0.5
+    assert_same_rows([row[:1] for row in tokens], [row[:1] for row in mixed])
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[]))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []

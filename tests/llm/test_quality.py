@@ -1,8 +1,11 @@
 import base64
 from collections import Counter
+from itertools import groupby
 from random import Random
 from textwrap import wrap
 
+import zstandard
+
 from demarc.llm.quality import judge_quality, quality_report
 from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, table, words
 from tests.support.compare import assert_same_rows, rows_of
@@ -60,6 +63,24 @@ def test_a_long_run_of_noise_is_rejected_although_most_of_the_text_is_prose(spar
     assert_same_rows(judged.select("doc_id", "quality.reason"), enumerate(reason for _, reason in cases))
 
 
+def test_ratios_chunks_and_odd_runs_equal_plain_compression(spark):
+    def ratio(content):
+        return len(zstandard.compress(content, 3)) / len(content) if content else 1.0
+
+    def plain_measures(doc_id, text):
+        content = (text or "").encode()
+        starts = [min(at, len(content) - 2048) for at in range(0, len(content), 2048) if len(content) > 2048]
+        runs = groupby(starts, lambda at: not 0.24 <= ratio(content[at : at + 2048]) <= 0.72)
+        odd = [list(run) for is_odd, run in runs if is_odd]
+        longest = max(((run[-1] - run[0]) // 2048 + 1 for run in odd), default=0)
+        return doc_id, ratio(content), len(starts), sum(map(len, odd)), longest
+
+    draw, pieces = Random(2), [prose(1, 150), prose(2, 700), noise(900), noise(5000), "é " * 1500, "x" * 2048]
+    rows = [(i, "".join(draw.choices(pieces, k=i % 6))) for i in range(90)] + odd_documents()
+    measures = (f"quality.{name}" for name in ("ratio", "n_chunks", "n_odd_chunks", "odd_run"))
+    assert_same_rows(judge_quality(table(spark, rows)).select("doc_id", *measures), [plain_measures(*r) for r in rows])
+
+
 def test_the_bands_keep_the_good_sample_documents(spark):
     report = rows_of(quality_report(spark, sample_dir("sf0.01")))
     docs = sample_rows("documents", "doc_id", "text", scale="sf0.01")
