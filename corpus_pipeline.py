@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet and read again, so a lost executor never costs more than part of one stage.
+
+All stages work on whole texts of any length, and give no rows for no rows. All but the last return every column that
+they were given, whatever its name.
 """
 
 from __future__ import annotations
@@ -21,27 +24,43 @@ from demarc.sinks.store import Store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic."""
+    """Drop what a model of the labelled documents finds toxic.
+
+    Each row is judged by its own text, so null ids and repeated rows do not matter. Null and empty texts stay.
+    """
     return drop_toxic(docs, fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by a similarity of 0.8 or more on 5-word shingles."""
+    """Keep one document of each group that is linked by a similarity of 0.8 or more on 5-word shingles.
+
+    The smallest id stays, and a null id only if its group has no other. Of repeated rows one stays. Texts that are
+    null or have no words are linked with nothing, and all stay.
+    """
     return drop_near_duplicates(docs, PartEnum(width=5, percent=80))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark."""
+    """Drop the documents that contain a passage of the benchmark.
+
+    Each row is judged by its own text, so null ids and repeated rows do not matter. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_benchmark(spark, data_dir))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out each source until it has its share of the words."""
+    """Repeat or thin out each source until it has its share of the words.
+
+    Null is a source and an id like any other, and repeated rows are treated alike. Texts without words go.
+    """
     return mix_sources(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token files, and give each document's position, length and checksum in them."""
+    """Write the token files, and give each document's position, length and checksum in them.
+
+    Every row is written, repeated ones and those without an id too. A null or empty text is the end id alone.
+    """
     return export_tokens(docs, word_encoder(), folder)
 
 
