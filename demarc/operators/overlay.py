@@ -25,8 +25,18 @@ from demarc.kernels.edges import SECOND_LAYER, layer_covers
 from demarc.kernels.merging import merged_outline
 from demarc.kernels.mosaics import healed, outline_of_regions
 from demarc.kernels.outlines import Rings, Rule, Strands, swept_outline
-from demarc.kernels.ragged import Paths, offsets_of, owners, read_paths, unnest, write_paths
-from demarc.operators.batches import map_batches
+from demarc.kernels.ragged import (
+    Paths,
+    bounded_slices,
+    nest,
+    offsets_of,
+    owners,
+    read_paths,
+    run_starts,
+    unnest,
+    write_paths,
+)
+from demarc.operators.batches import BATCH_LOAD, map_batches
 from demarc.operators.graphs import connected_components
 from demarc.operators.joins import lookup, stack
 from demarc.operators.piles import gathered, thin_piles, tile_members
@@ -71,15 +81,22 @@ def union_rings(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICES_PE
 def union_rings_at_levels(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
     """``union_rings`` for shapes that belong to a few regions each, whose keys the array of structs ``regions`` lists.
 
-    A polygon is shuffled once, to its tile, and is only there handed to each of its regions. Where polygons pile up
-    so that a whole tile is too much for one group, they are shuffled per region instead.
+    A polygon is shuffled and sent to Python once, with its tile, and is only there handed to each of its regions.
+    Where polygons pile up so that a whole tile is too much for one group, they are shuffled per region instead.
+    The fields of a key must be plain values.
     """
-    by = rows.schema["regions"].dataType.elementType.names
+    key_type = rows.schema["regions"].dataType.elementType
+    by = key_type.names
     with cached(polygon_rows(rows, ["regions"])) as polygons:
         tiling = tile(polygons, [], load)
-        dealt = tiling.rows if tiling.has_piles else _shuffled_to_tiles(tiling.rows)
-        tiling = thin_piles(tiling._replace(rows=dealt.selectExpr("* EXCEPT (regions)", "inline(regions)")), by, load)
-        traced = checkpoint(trace_tiles(tiling.rows, by, covered))
+        if tiling.has_piles:
+            per_region = tiling.rows.selectExpr("* EXCEPT (regions)", "inline(regions)")
+            tiling = thin_piles(tiling._replace(rows=per_region), by, load)
+            traced = checkpoint(trace_tiles(tiling.rows, by, covered))
+        else:
+            tiles = gathered(tiling.rows, TILE, "regions")
+            traced = map_batches(tiles, _trace_regions, TILE, f"_region {key_type.simpleString()}, {_OUTLINE}")
+            traced = checkpoint(traced.selectExpr("_region.*", "* EXCEPT (_region)"))
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
@@ -216,12 +233,6 @@ def _without_outer_shores(traced: DataFrame, load: TileLoad) -> DataFrame:
     return rings.union(lookup(strands, outer, "node", "left_anti").drop("node"))
 
 
-def _shuffled_to_tiles(tiled: DataFrame) -> DataFrame:
-    """A later grouping reuses this shuffle, but only as long as its keys include no floating-point number."""
-    members = F.expr("collect_set(struct(tile_size, regions, weight, load, polygon)) AS members")
-    return tiled.groupBy("tile_x", "tile_y").agg(members).selectExpr("tile_x", "tile_y", "inline(members)")
-
-
 def _join_strands(strands: DataFrame, keys: Sequence[str], last: bool) -> DataFrame:
     groups = strands.groupBy(*keys).agg(
         F.expr("collect_list(struct(ring, loose_ends)) AS members"), F.expr("coalesce(sum(size(ring)), 0) AS load")
@@ -235,6 +246,22 @@ def _trace(batch: pa.RecordBatch, rule: Rule) -> Iterator[tuple]:
     return _outline_rows(*outlines.trace(outline, low, high))
 
 
+def _trace_regions(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """``_trace`` for each of the ``regions`` that any member of a tile belongs to."""
+    members, offsets = unnest(batch["members"])
+    regions, region_offsets = unnest(members.field("regions"))
+    member = owners(region_offsets)
+    codes = (field.dictionary_encode(null_encoding="encode").indices.to_numpy() for field in regions.flatten())
+    keys = np.stack([*codes, owners(offsets)[member]])
+    order = np.lexsort(keys)
+    starts = np.flatnonzero(run_starts(*keys[:, order]))
+    tile_no, own = keys[-1, order[starts]], members.take(member[order])
+    groups = batch.select(TILE).take(tile_no).append_column("members", nest(own, np.append(starts, len(order))))
+    for part in bounded_slices(np.add.reduceat(own.field("load").to_numpy(), starts), BATCH_LOAD):
+        for group, *columns in _trace(groups[part], covered):
+            yield tile_no[part][group], regions.take(order[starts[part][group]]), *columns
+
+
 def _share_out(batch: pa.RecordBatch) -> Iterator[tuple]:
     members, low, high = tile_members(batch)
     outline, tile_no, weight = outline_of_regions(healed(members.merged()))

@@ -60,9 +60,9 @@ def thin_piles(tiling: Tiling, by: Sequence[str], load: TileLoad, in_layers: boo
         rows = checkpoint(_merged_in_lots(piled, group, "weight" if in_layers else "1L"))
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, its distinct ``members`` and their ``load``. Copies collapse before the shuffle."""
-    fields = ", ".join(name for name in ("weight", "load", "polygon", "mosaic") if name in rows.columns)
+def gathered(rows: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """Per key, its distinct ``members`` with any ``extra`` columns, and their ``load``. Copies collapse map-side."""
+    fields = ", ".join(name for name in ("weight", "load", "polygon", "mosaic", *extra) if name in rows.columns)
     return (
         rows.groupBy(*keys)
         .agg(F.expr(f"collect_set(struct({fields})) AS members"))
