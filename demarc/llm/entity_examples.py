@@ -1,29 +1,42 @@
 """Annotated texts from templates, to train the entity model where a corpus has no annotations of its own.
 
-The model sees shapes, cue words and repetition, never the words themselves, so names and prose are random letters.
+The model sees shapes, cue words, usage and repetition, never other words, so names and prose are random letters.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
 
 from demarc.llm.skip_chain import CUES, Span
 
-# ``@`` stands for the entity, and a name in braces for a cue word or a random word.
+# ``@`` stands for the entity, and a name in braces for a cue or a random word, which has a capital if the name has.
 _INTRODUCTIONS = {
     "name": [
-        "{word} {title} @ {word}",
-        "{title}. @ {word}",
-        "{title}. @, {word}",
-        "{person} @,",
-        "{word} {person} {filler} @",
-        "{person}: @",
-        "{person},\n@",
+        "{Word} {word} {Title} @ {word}",
+        "{Word} {Title}. @ {small}",
+        "{Title}. @ {word}",
+        "{Title} @, {word}",
+        "{Word} {small} {Title}. @",
+        "{Person} {Title}. @, {word}",
+        "{Person} @,",
+        "{Word} {person} {filler} @",
+        "{Person}: @",
+        "{Person},\n@",
+        "@ {speech} {word}",
+        "{Word} {word}, {speech} @",
+    ],
+    "identifier": [
+        "{Record} @ {word}",
+        "{Word} {record} @",
+        "{Record}: @",
+        "{Word} {record} #@",
+        "{Record} {filler} @, {word}",
+        "{Word} {record} {filler}. @",
     ],
-    "identifier": ["{record} @ {word}", "{record}: @", "{record} #@", "{record} {filler} @", "{record} {filler}. @"],
 }
-_MENTIONS = ["@ {word}", "{Word} @ {word}", "{Word} {word} @ {word}", "{word}, @", "{word} (@)", "@ {speech} {word}"]
+_MENTIONS = ["@ {word}", "{Small} @ {word}", "{Word} {word} @ {word}", "{Word}, @", "{Word} (@)", "{Word} {filler} @"]
 _BACKGROUND = [
     "{Word} {word} {word}",
     "{Word}",
@@ -32,56 +45,76 @@ _BACKGROUND = [
     "{Word} {code} {word} {filler} {code}",
     "{Word} {word} {filler}",
     "{Word} {word} {person}",
-    "{person} {word} {Word}",
+    "{Word} {word} {person}. {Small} {word}",
+    "{Word} {person} ({Word}) {word}",
+    "{Word} {word} {speech}",
+    "{Small} {speech} {small} {word}",
+    "{Person} {word} {Word}",
     "{Word} {record} {number} {word} {record}",
-    "{record} {Word} {number}.{number}",
-    "{title} {word} {Word}",
+    "{Record} {Word} {number}.{number}",
+    "{Title} {word} {Word}",
+    "{Word} {number} {title}",
+    "{Word} {small} {Word} {Title}",
+    "{Word} {number} {Word} {Title}. {small} {Word}",
     "{letter} {word} {letter}",
+    "{letter}. {Word} {word}",
     "{Word}!! {letter}!! {Word}!! | {Word} |",
 ]
 
 
-def annotated_examples(n_texts: int = 250, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def annotated_examples(n_texts: int = 400, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Texts that introduce an entity once and mention it again without a cue, among look-alikes that are none."""
     draw = random.Random(seed)
     return [_example(draw) for _ in range(n_texts)]
 
 
-def _word(draw: random.Random) -> str:
-    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 9)))
+def _word(draw: random.Random, shortest: int = 3, longest: int = 9) -> str:
+    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(shortest, longest)))
 
 
 def _code(draw: random.Random) -> str:
-    return draw.choice(["", "", "P", "AT"]) + "".join(draw.choices(string.digits, k=draw.randint(6, 16)))
+    groups = ["".join(draw.choices(string.digits, k=draw.randint(2, 4))) for _ in range(draw.randint(3, 5))]
+    return draw.choice(["", "", "P", "AT"]) + draw.choice(["", "", " ", "-"]).join(groups)
 
 
 def _filled(draw: random.Random, template: str) -> str:
     makers = {
         "word": lambda: _word(draw),
-        "Word": lambda: _word(draw).capitalize(),
+        "small": lambda: _word(draw, 2, 4),
         "letter": lambda: draw.choice(string.ascii_uppercase),
         "number": lambda: str(draw.randrange(3000)),
         "code": lambda: _code(draw),
-        None: str,
     }
-    return "".join(
-        literal + (makers[field]() if field in makers else draw.choice(CUES[field]))
-        for literal, field, _, _ in string.Formatter().parse(template)
-    )
+
+    def made(field: re.Match) -> str:
+        kind = field[1].lower()
+        word = makers[kind]() if kind in makers else draw.choice(CUES[kind])
+        return word if kind == field[1] else word.capitalize()
+
+    return re.sub(r"\{(\w+)\}", made, template)
 
 
 def _example(draw: random.Random) -> tuple[str, list[Span]]:
-    sentences = [(template, "", None) for template in draw.choices(_BACKGROUND, k=8)]
+    sentences = [(template, "", None) for template in draw.choices(_BACKGROUND, k=10)]
     for kind in _INTRODUCTIONS:
         for is_entity in (True, False):
             first, last = _word(draw).capitalize(), _word(draw).capitalize()
             name = draw.choice([last, f"{first} {last}", f"{first} {last}", f"{first[0]}. {last}"])
             value, label = name if kind == "name" else _code(draw), kind if is_entity else None
             sentences.append((draw.choice(_INTRODUCTIONS[kind] if is_entity else _MENTIONS), value, label))
-            forms = [value, *(part for part in value.split() if len(part) > 2)]
-            sentences += [(draw.choice(_MENTIONS), draw.choice(forms), label) for _ in range(draw.choice([0, 0, 1, 4]))]
+            forms = [value, *(part for part in (name.split() if kind == "name" else [value]) if len(part) > 2)]
+            n_mentions = draw.choice([0, 0, 1, 4] if is_entity else [0, 1, 4, 8])
+            sentences += [(draw.choice(_MENTIONS), draw.choice(forms), label) for _ in range(n_mentions)]
             for form in draw.choices(forms[1:], k=draw.choice([0, 0, 1, 2])):
                 sentences.append((draw.choice(_MENTIONS), form.lower(), label))
+    # After a title, a name may have particles, or be a word that the text otherwise uses in lower case.
+    ordinary, particles = _word(draw), " ".join(_word(draw, 2, 3) for _ in range(draw.randint(1, 2)))
+    titled = draw.choice([ordinary.capitalize(), f"{particles} {_word(draw).capitalize()}"])
+    sentences.append((draw.choice([form for form in _INTRODUCTIONS["name"] if "Title" in form]), titled, "name"))
+    sentences.append(("{Word} @", " ".join([ordinary] * 6), None))
+    if titled.lower() != ordinary:
+        untitled = [form for form in _INTRODUCTIONS["name"] + _MENTIONS if "Title" not in form]
+        sentences.append((draw.choice(untitled), ordinary.capitalize(), None))
     sentences.append(("@", " ".join([_word(draw).capitalize()] * draw.choice([1, 1, 1, 12])), None))
     draw.shuffle(sentences)
 
@@ -91,5 +124,5 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
         text += _filled(draw, before)
         if label:
             spans.append((label, len(text), len(text) + len(value)))
-        text += value + _filled(draw, after) + draw.choice([". ", ".\n"])
+        text += value + _filled(draw, after) + draw.choice([". ", ". ", ".\n", "\n", "? "])
     return text, spans

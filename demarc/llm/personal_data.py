@@ -1,6 +1,6 @@
 """Finding personal data: checked patterns, and a skip-chain random field for what has no fixed form.
 
-Both work on one document at a time, so the corpus is scanned once and never shuffled.
+Both work on one document at a time, so texts are never shuffled. An earlier scan counts how words are usually written.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from demarc.llm.skip_chain import KINDS, GraphBuilder, Number, SkipChain, Span
 from demarc.llm.spans import ARROW_SPANS, SPANS, Rule, span_report
 from demarc.llm.tables import read_documents
 from demarc.llm.text import text_function, whole_text
+from demarc.llm.word_usage import word_usage
 
 _NUMBER = re.compile(r"[0-9](?:(?!\.\x20)[\x20().-]*+[0-9])*+")
 
@@ -54,17 +56,21 @@ def fit_entities(annotated: DataFrame, max_chars: int = 5_000_000) -> SkipChain:
     return SkipChain.fit(sorted((text, [*map(tuple, spans or [])]) for text, spans in sample.collect()))
 
 
-def find_personal_data(docs: DataFrame, model: SkipChain | None = None, name: str = "spans") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, model: SkipChain | None = None, name: str = "spans", usage: pd.Series | None = None
+) -> DataFrame:
     """Add or replace the column ``name``: the ``kind``, ``start`` and ``end`` of all personal data in ``text``.
 
     All pattern matches stay, even where kinds overlap. The ``model``, by default one trained on templates, adds
-    the names and identifiers that overlap none of them. A null or empty text has no spans. Each row stands alone,
-    so ids and repeated rows do not matter.
+    the names and identifiers that overlap none of them. It tells names from ordinary words by a ``word_usage``, by
+    default that of ``docs``. A null or empty text has no spans. Ids and other columns do not matter, repeated rows
+    get the same spans, and no rows give no rows.
     """
     model = model or SkipChain.fit(annotated_examples())
+    shipped = docs.sparkSession.sparkContext.broadcast(word_usage(docs) if usage is None else usage)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        builder = GraphBuilder()
+        builder = GraphBuilder(shipped.value)
 
         def find(texts: pa.Array) -> pa.Array:
             matched, entities = ([[] for _ in range(len(texts))] for _ in range(2))

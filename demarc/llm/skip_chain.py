@@ -2,6 +2,9 @@
 
 Candidates are the tokens with a capital or a digit, and those of a script without case that stand by a cue such as
 "Dr" or "passport". They and their repeats are variables; other tokens are fixed as "no entity" and serve as context.
+Words that the corpus or the text itself mostly writes in lower case are no candidates where they open a sentence, the
+most frequent of them never are, and none of them passes a label on to its lower-case uses.
+
 Chain edges join neighbouring variables. Skip edges join distant mentions of a token, whatever their case and with or
 without a final "s": each candidate to the one before it, and every mention to the first that follows a cue or that a
 pattern matched. The graph has loops, so marginals come from loopy belief propagation, in training as well.
@@ -17,8 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from demarc.kernels.links import components
 from demarc.kernels.ragged import best_per_group, expand, offsets_of, owners, run_starts
 from demarc.llm.text import Characters, Words, characters, folding_table, hash_runs, mix, words_of
+from demarc.llm.word_usage import ORDINARY, UNKNOWN, usage_of
 
 KINDS = ("name", "identifier")
 
@@ -34,25 +39,30 @@ CUES = {
 Span = tuple[str, int, int]
 
 _N_LABELS = 1 + len(KINDS)
-_N_CUES = 1 + len(CUES)
-_TITLE, _PERSON, _RECORD, _FILLER, _SPEECH = range(1, _N_CUES)
-_CAPITALISED, _INITIAL, _SHORT_NUMBER, _LONG_NUMBER, _REPEAT = _SHAPES = range(5)
+# A neighbour's role is none, a kind of cue, a title in lower case, a word with a capital within a sentence, or such a
+# word before a verb of speech.
+_N_ROLES = 4 + len(CUES)
+_TITLE, _PERSON, _RECORD, _FILLER, _SPEECH, _SMALL_TITLE, _PROPER, _SPEAKER = range(1, _N_ROLES)
+_CAPITALISED, _COMMON, _INITIAL, _PARTICLE, _SHORT_NUMBER, _LONG_NUMBER, _REPEAT = _SHAPES = range(7)
 _JOINED, _FULL_STOP, _COLON, _APART = _GAPS = range(4)
 _CHAIN, _SKIP, _SKIP_FROM_CUE = _EDGES = range(3)
-# Features are a token's shape combined with: nothing; the cue and gap before it; two cues before it; those after it.
-_TEMPLATES = [(len(_SHAPES), *rest) for rest in ((), (_N_CUES, len(_GAPS)), (_N_CUES, _N_CUES), (_N_CUES, len(_GAPS)))]
+# Features are a token's shape combined with: nothing; the role and gap before it; two roles and that gap; the role and
+# gap after it; that role, and whether the token is a brief opener of a sentence, as a pronoun is.
+_BESIDE = (_N_ROLES, len(_GAPS))
+_TEMPLATES = [(len(_SHAPES), *rest) for rest in ((), _BESIDE, (_N_ROLES, *_BESIDE), _BESIDE, (_N_ROLES, 2))]
 _FIRST_FEATURE = offsets_of(np.array([np.prod(template) for template in _TEMPLATES]))
-_LONG_NUMBER_LENGTH = 6
+_PARTICLE_LENGTH, _BRIEF_LENGTH, _LONG_NUMBER_LENGTH = 3, 4, 6
 _SWEEPS = 6
 
 
 class Graph(NamedTuple):
-    """Variables with their text, span and a row per feature template, and edges ``a - b`` of a ``kind``."""
+    """Variables with their text, span, features by template and whether they are cued; edges ``a - b`` by ``kind``."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     features: np.ndarray
+    is_cued: np.ndarray
     a: np.ndarray
     b: np.ndarray
     kind: np.ndarray
@@ -69,25 +79,23 @@ class Number(NamedTuple):
 
 
 class GraphBuilder:
-    """Turns texts into one graph in which no edge leaves its text."""
+    """Turns texts into one graph in which no edge leaves its text. ``usage`` is a corpus's ``word_usage``."""
 
-    def __init__(self) -> None:
+    def __init__(self, usage: pd.Series | None = None) -> None:
+        self._corpus_usage = usage
         self._folding = folding_table()
         cues = characters(pa.array([" ".join(words) for words in CUES.values()]))
         words = words_of(cues, self._folding[cues.codes] != 0)
         self._cue_words = pd.Index(words.hashes)
-        self._cue_classes = np.append(np.repeat(np.arange(1, _N_CUES), np.diff(words.offsets)), 0)
+        self._cue_classes = np.append(np.repeat(np.arange(len(CUES)) + 1, np.diff(words.offsets)), 0)
 
     def build(self, texts: pa.Array, numbers: Sequence[Number] = ()) -> Graph:
         chars = characters(texts)
         folded = self._folding.take(chars.codes)
-        in_word = folded != 0
-        for number in numbers:
-            in_word[chars.offsets[number.text] :][number.start : number.end] = True
-        words = words_of(chars._replace(codes=folded), in_word)
+        words = _tokens(chars, folded, numbers)
         cue = self._cue_classes[self._cue_words.get_indexer(words.hashes)]
         has_digit, is_matched = np.zeros((2, len(cue)), bool)
-        has_digit[np.searchsorted(words.ends, np.flatnonzero(folded - np.uint32(ord("0")) < 10), "right")] = True
+        has_digit[np.searchsorted(words.ends, np.flatnonzero(_is_digit(folded)), "right")] = True
 
         text, length = owners(words.offsets), words.ends - words.starts
         stem = length - ((length > 3) & (folded[words.ends - 1] == ord("s")))
@@ -97,30 +105,55 @@ class GraphBuilder:
             key[at], is_matched[at] = int(number.digits), number.is_matched
         key += mix(text)
 
-        def cue_at(distance: int) -> np.ndarray:
-            at = np.arange(len(cue)) + distance
-            return cue.take(at, mode="clip") * ((at >= words.offsets[text]) & (at < words.offsets[text + 1]))
-
-        earlier, before, after = cue_at(-2) * ~is_matched, np.where(is_matched, _RECORD, cue_at(-1)), cue_at(1)
-        is_cued = np.isin(np.where(before == _FILLER, earlier, before), [_TITLE, _PERSON, _RECORD]) | (after == _SPEECH)
-        initial = chars.codes[words.starts]
-        is_caseless = np.strings.isalpha(initial.view("U1")) & ~np.strings.islower(initial.view("U1"))
-        is_candidate = (has_digit | (folded[words.starts] != initial) | is_caseless & is_cued) & (cue == 0)
+        def neighbour(values: np.ndarray, distance: int) -> np.ndarray:
+            return np.roll(values, -distance) * in_reach[distance]
+
+        place, count = np.arange(len(cue)) - words.offsets[text], np.diff(words.offsets)[text]
+        in_reach = {distance: (place >= -distance) & (place < count - distance) for distance in (-2, -1, 1, 2)}
+        initial, gap = chars.codes[words.starts], np.where(place > 0, _gaps_before(chars, words), _FULL_STOP)
+        gap[is_matched] = _COLON
+        has_capital, is_lower = folded[words.starts] != initial, np.strings.islower(initial.view("U1"))
+        cue[(cue == _TITLE) & is_lower] = _SMALL_TITLE
+        usage, after_title = self._usage(words, text, has_capital), neighbour(cue == _TITLE, -1) & (gap <= _FULL_STOP)
+        # Any word may have a capital where it opens a sentence.
+        opens = np.isin(gap, [_FULL_STOP, _APART]) & ~after_title & ~neighbour(has_capital & (length == 1), -1)
+        is_proper = has_capital & (cue == 0) & ((usage == UNKNOWN) | (usage == ORDINARY) & ~opens)
+        is_initial = has_capital & (length == 1) & (is_proper | (neighbour(gap, 1) == _FULL_STOP))
+
+        is_small = is_lower & (length <= _PARTICLE_LENGTH) & (cue == 0) & ~has_digit
+        leads_to_name = is_small & neighbour(is_proper & (gap == _JOINED), 1)
+        is_particle = is_small & after_title & (leads_to_name | neighbour(leads_to_name & (gap == _JOINED), 1))
+        is_particle |= leads_to_name & neighbour(is_particle, -1)
+
+        # A cue reaches no further than its sentence, though the stop of an abbreviation does not end that.
+        role = np.where(is_proper & ~opens, _PROPER, cue)
+        role[(role == _FILLER) & neighbour(role == _RECORD, -1) & neighbour(role == _FILLER, 1)] = _RECORD
+        before, after = neighbour(role, -1), neighbour(role * (gap == _JOINED), 1)
+        before = np.where(is_matched, _RECORD, before * (~opens | (before == _FILLER) & (gap == _FULL_STOP)))
+        after[(after == _PROPER) & neighbour(after == _SPEECH, 1)] = _SPEAKER
+        earlier = neighbour(before * (gap == _JOINED), -1) * ~is_matched
+        earlier *= (before == _FILLER) | (before == _TITLE) & (earlier == _PROPER)
+        announced = np.where(earlier > 0, earlier, before)
+        is_cued = np.isin(announced, [_TITLE, _PERSON, _RECORD, _SPEECH]) | (after == _SPEECH)
+        is_caseless = np.strings.isalpha(initial.view("U1")) & ~is_lower & ~has_capital
+        is_candidate = is_proper | is_initial | is_particle | (has_digit | is_caseless & is_cued) & (cue == 0)
         # A lone small letter is a word such as "a", not a repeat of an initial.
-        is_repeat = pd.Index(key).isin(key[is_candidate]) & ((length > 1) | is_caseless) & (cue == 0)
-        token = np.flatnonzero(is_candidate | is_repeat)
+        is_repeat = pd.Index(key).isin(key[is_candidate & ~is_particle]) & ((length > 1) | is_caseless)
+        token = np.flatnonzero(is_candidate | is_repeat & (cue == 0) & (usage == UNKNOWN))
 
         by_digits = np.where(length >= _LONG_NUMBER_LENGTH, _LONG_NUMBER, _SHORT_NUMBER)
-        is_initial = (length == 1) & (folded[words.starts] != initial)
-        shape = np.select([~is_candidate, has_digit, is_initial], [_REPEAT, by_digits, _INITIAL], _CAPITALISED)[token]
-        text, start, end, key = text[token], words.starts[token], words.ends[token], key[token]
+        shape = np.select(
+            [mask[token] for mask in (~is_candidate, has_digit, is_initial, is_particle, has_capital & (usage > 0))],
+            [_REPEAT, by_digits[token], _INITIAL, _PARTICLE, _COMMON],
+            _CAPITALISED,
+        )
+        gap_after, is_brief = np.where(in_reach[1], np.roll(gap, -1), _FULL_STOP)[token], length[token] <= _BRIEF_LENGTH
+        text, start, end, key, gap = text[token], words.starts[token], words.ends[token], key[token], gap[token]
         # Ordinary words follow cues too, so a repeat takes its evidence from the other mentions alone.
         earlier, before, after, is_cued = ((seen * is_candidate)[token] for seen in (earlier, before, after, is_cued))
-        gap = _gaps_before(chars, words, token) * (token > words.offsets[text])
-        gap[is_matched[token]] = _COLON
-        gap_after = _gaps_before(chars, words, token + 1) * (token + 1 < words.offsets[text + 1])
-        values = (shape,), (shape, before, gap), (shape, earlier, before), (shape, after, gap_after)
-        features = np.stack([*map(np.ravel_multi_index, values, _TEMPLATES)]) + _FIRST_FEATURE[:-1, None]
+        values = (), (before, gap), (earlier, before, gap), (after, gap_after), (after, is_brief & opens[token])
+        features = np.stack([np.ravel_multi_index((shape, *own), sizes) for own, sizes in zip(values, _TEMPLATES)])
+        features += _FIRST_FEATURE[:-1, None]
 
         runs_on = (gap[1:] == _JOINED) | (gap[1:] == _FULL_STOP) & (shape[:-1] == _INITIAL)
         chained = np.flatnonzero(runs_on & (np.diff(token) == 1) & (np.diff(text) == 0))
@@ -132,7 +165,16 @@ class GraphBuilder:
         edges = [(chained, chained + 1), *_skip_edges(text, key, is_cued, chained, shape != _REPEAT)]
         a, b = map(np.concatenate, zip(*edges))
         kind = np.repeat(_EDGES, [len(ends) for ends, _ in edges])
-        return Graph(text, start - chars.offsets[text], end - chars.offsets[text], features, a, b, kind)
+        return Graph(text, start - chars.offsets[text], end - chars.offsets[text], features, is_cued, a, b, kind)
+
+    def _usage(self, words: Words, text: np.ndarray, has_capital: np.ndarray) -> np.ndarray:
+        """How ordinary each token is by its own text or by the corpus, whichever says more."""
+        slot, distinct = pd.factorize(words.hashes + mix(text))
+        counts = (np.bincount(slot[chosen], minlength=len(distinct))[slot] for chosen in (~has_capital, has_capital))
+        own = usage_of(*counts, np.diff(words.offsets)[text])
+        if self._corpus_usage is None:
+            return own
+        return np.maximum(own, self._corpus_usage.reindex(words.hashes, fill_value=UNKNOWN).to_numpy())
 
 
 @dataclass(frozen=True)
@@ -170,8 +212,12 @@ class SkipChain:
         return self._propagate(graph)[0]
 
     def spans(self, graph: Graph) -> Iterator[tuple[int, Span]]:
-        """The entities, with the positions of their texts. Chained variables of one kind make one span."""
-        labels = self.marginals(graph).argmax(axis=0)
+        """The entities, with the positions of their texts. Chained variables of one kind make one span.
+
+        Many mentions that confirm each other are no evidence, so a part of the graph without any cue has no entity.
+        """
+        part = components(len(graph.text), graph.a, graph.b)
+        labels = self.marginals(graph).argmax(axis=0) * np.isin(part, part[graph.is_cued])
         continues = np.zeros(len(labels) + 1, bool)
         continues[graph.b[(graph.kind == _CHAIN) & (labels[graph.a] == labels[graph.b])]] = True
         entity = np.flatnonzero(labels)
@@ -194,15 +240,32 @@ class SkipChain:
         return _softmax(beliefs), from_a, from_b
 
 
-def _gaps_before(chars: Characters, words: Words, token: np.ndarray) -> np.ndarray:
+def _is_digit(codes: np.ndarray) -> np.ndarray:
+    return codes - np.uint32(ord("0")) < 10
+
+
+def _tokens(chars: Characters, folded: np.ndarray, numbers: Sequence[Number]) -> Words:
+    """Runs of letters and digits. Groups of digits make one token, and so does a name such as O'Neill."""
+    in_word, codes = folded != 0, chars.codes
+    after_digit = np.flatnonzero(_is_digit(folded[:-2])) + 1
+    in_word[after_digit[np.isin(codes[after_digit], [*b" -"]) & _is_digit(folded[after_digit + 1])]] = True
+    marks = np.flatnonzero((codes == ord("'")) | (codes == ord("’")))
+    in_word[marks[in_word[marks - 1] & in_word[marks + 1] & (folded[marks + 1] != codes[marks + 1])]] = True
+    for number in numbers:
+        in_word[chars.offsets[number.text] :][number.start : number.end] = True
+    return words_of(chars._replace(codes=folded), in_word)
+
+
+def _gaps_before(chars: Characters, words: Words) -> np.ndarray:
     """The class of what separates each token from the one before it."""
-    start = words.ends.take(token - 1, mode="clip")
-    mark, length = chars.codes[start], words.starts.take(token, mode="clip") - start
+    start = np.roll(words.ends, 1)
+    mark, length = chars.codes[start], words.starts - start
 
     def is_any(marks: str, longest: int) -> np.ndarray:
         return np.isin(mark, [*map(ord, marks)]) & (length <= longest)
 
-    return np.select([is_any(" -", 1), is_any(".", 2), is_any(":,# ", 3)], [_JOINED, _FULL_STOP, _COLON], _APART)
+    is_colon = is_any(":,# ", 3) & np.isin(chars.codes[words.starts - 1], [*b":,# \t\n"])
+    return np.select([is_any(" -", 1), is_any(".", 2), is_colon], [_JOINED, _FULL_STOP, _COLON], _APART)
 
 
 def _in_cued_phrase(is_cued: np.ndarray, chained: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import hashlib
 import re
 from dataclasses import replace
 from itertools import product
+from pydoc_data.topics import topics
 from random import Random
 
 import numpy as np
@@ -14,11 +15,31 @@ from demarc.llm.entity_examples import annotated_examples
 from demarc.llm.personal_data import PATTERNS, find_personal_data, fit_entities, personal_data_report
 from demarc.llm.skip_chain import KINDS, GraphBuilder, SkipChain
 from demarc.llm.spans import SPANS, span_report
+from demarc.llm.word_usage import word_usage
 from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
+# Written by hand, with names in square brackets and identifiers in braces.
+ENGLISH = [
+    "Turn left on Mulholland Dr. The house is on the right, behind the old water tower.",
+    "The form lists SSN {123-45-6789} and asks us to pay into IBAN {AT61 1904 3002 3457 3201} before March.",
+    "[John Smith] said that the bridge over the Danube would reopen on Monday. [Smith] has run the works since 2019.",
+    "We were shown round by Mr. [O'Brien] and Mrs. [van der Berg], who have kept bees in Kent for years.",
+    "Dear Ms. [Okafor],\nthank you for your letter of 12 May. It reached us late.\nKind regards,\n[Peter Lindqvist]",
+    "The request timed out after 250 ms. Retrying did not help. Check the host name. It must be lower case.",
+    "She said the train was late. They wrote to the company twice, and nobody answered.",
+    '"We never saw it coming," said [Maria Alvarez], who owns the bakery on Elm Street. [Alvarez] plans to rebuild.',
+    "Patient: [Helen Marsh]\nSeen by Dr [Nguyen] on Tuesday. Her temperature was 38.5 and fell overnight.",
+    "My name is [Tobias Reuter] and my customer number is {4471-2209}. The parcel left Hamburg on 3 June.",
+    "Please quote passport no. {K2938475} at the desk. If {K2938475} has expired, call the embassy in Lisbon.",
+    "Prof. [A. Whitcombe] teaches at Leeds University. Students find [Whitcombe] strict but fair.",
+    "The shop at 14 Lakeside Dr. in Portland opens at nine. Order 88213940 is ready there.",
+    "After lunch [Priya] drove [Marcus] to the airport.",
+    "Herr [Müller] signed the lease, and the deposit went to account {00912837465}. The keys are with [Müller] now.",
+]
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -125,6 +146,31 @@ def test_held_out_accuracy_of_a_model_fitted_on_a_table(spark):
     assert len(found & wanted) > 0.93 * max(len(found), len(wanted))
 
 
+def test_accuracy_on_english_written_by_hand(spark, model):
+    rows, wanted = [(row, re.sub(r"[][{}]", "", marked)) for row, marked in enumerate(ENGLISH)], set()
+    for row, marked in enumerate(ENGLISH):
+        for number, span in enumerate(re.finditer(r"(\[)[^]]*.|\{[^}]*.", marked)):
+            start = span.start() - 2 * number
+            wanted.add((row, "name" if span[1] else "identifier", start, start + len(span[0]) - 2))
+    spans = find_personal_data(table(spark, rows), model).selectExpr("doc_id", "inline(spans)")
+    found = set(map(tuple, spans.collect()))
+    assert len(found & wanted) >= 0.9 * len(found) and len(found & wanted) >= 0.8 * len(wanted)
+    assert {span for span in found if span[0] < 4} == {span for span in wanted if span[0] < 4}
+
+
+def test_a_technical_manual_has_hardly_any_names_and_no_function_word_is_one(spark, model):
+    found = find_personal_data(table(spark, list(enumerate(topics.values()))), model).collect()
+    names = [row.text[start:end].lower() for row in found for kind, start, end in row.spans if kind == "name"]
+    assert len(names) < sum(len(text.split()) for text in topics.values()) / 2000
+    assert not {"the", "a", "if", "it", "this", "in", "for"} & {word for name in names for word in name.split()}
+
+
+def test_the_corpus_tells_what_one_short_text_cannot(spark, model):
+    docs = table(spark, [(1, "Ask your Dr. Otherwise wait.")])
+    usage = word_usage(table(spark, [(i, f"we know otherwise {i}") for i in range(30)] + odd_documents()[:5]))
+    assert [len(find_personal_data(docs, model, usage=known).first().spans) for known in (None, usage)] == [1, 0]
+
+
 def test_sample_documents_get_their_pattern_spans_and_no_false_names(spark):
     expected = [plain_report(*row) for row in sample_rows("documents", "doc_id", "text", scale="sf0.01")]
     assert_same_rows(personal_data_report(spark, sample_dir("sf0.01")), expected)
