@@ -10,6 +10,8 @@ from demarc.plans.changes import register
 from demarc.plans.changes import sql as changes_sql
 from demarc.plans.downloads import loading
 from demarc.plans.downloads import sql as downloads_sql
+from demarc.plans.maps import geoparquet
+from demarc.plans.maps import sql as maps_sql
 from demarc.plans.registers import audits, cleaning, postal_codes
 from demarc.plans.registers import sql as registers_sql
 from tests.support.compare import assert_same_rows
@@ -31,6 +33,7 @@ STATEMENTS = {
     audits.namesake_municipalities: registers_sql.NAMESAKE_MUNICIPALITIES,
     audits.state_province_crosstab: registers_sql.STATE_PROVINCE_CROSSTAB,
     enrichment.enriched_boundaries: boundaries_sql.ENRICHED_BOUNDARIES,
+    geoparquet.export_geoparquet_features: maps_sql.GEOPARQUET_FEATURES,
     loading.workbook_links: downloads_sql.WORKBOOK_LINKS,
     register.municipality_register_merge: changes_sql.MUNICIPALITY_REGISTER_MERGE,
     register.municipality_history: changes_sql.MUNICIPALITY_HISTORY,
