@@ -31,8 +31,9 @@ from demarc.sources.ranges import FileBytes
 FILE_CODE = 9994
 HEADER_BYTES, RECORD_HEADER_BYTES = 100, 8
 NULL_SHAPE, POLYGON, POLYGON_Z, POLYGON_M = 0, 5, 15, 25
-CHUNK_BYTES = 4 << 20
-PARTS_PER_TASK = 4
+# A task that writes or reads a checkpoint holds a hundred rows at a time, so parts stay small.
+CHUNK_BYTES = 1 << 19
+PARTS_PER_TASK = 32
 
 _EXTENSIONS = ("shp", "shx", "dbf", "prj")
 _LAYER_TYPE = f"struct<first_record:long,{','.join(f'{extension}:{MEMBER_TYPE}' for extension in _EXTENSIONS)}>"

@@ -88,7 +88,7 @@ def test_a_split_layer_gives_the_same_rows_with_a_right_a_wrong_or_no_index(spar
     whole = read_layer(stored_files(spark, *contents), "L", ["code"])
     assert_same_rows([row[:4] for row in rows_of(whole.rows)], [(no, *row) for no in range(1, 7) for row in LIVE])
     for archives in (stored_files(spark, *contents), too_large(*contents)):
-        split = read_layer(archives, "L", ["code"], chunk_bytes=2000)
+        split = read_layer(archives, "L", ["code"], chunk_bytes=300)
         assert n_tasks(split.rows.where("file_id = 1")) > 1
         assert_same_rows(split.rows, whole.rows)
         assert_same_rows(split.unusable.select("file_id", "reason"), [(7, "unreadable"), (8, "unequal_record_counts")])
