@@ -48,6 +48,23 @@ class Members(NamedTuple):
         parts = mosaics.together(mosaics.of_polygons(*self._polygons(chosen), self.weight), premerged)
         return mosaics.merged(parts._replace(group=(np.cumsum(chosen) - 1)[parts.group]), self.group[chosen])
 
+    def layers(self, chosen: np.ndarray) -> list[Mosaics]:
+        """For each of the two layers, the union of each group's ``chosen`` members.
+
+        Only the polygons that cross many others need the tree. The rest are swept at once, and join it at its root.
+        """
+        unions = []
+        for weight in (1, SECOND_LAYER):
+            own = chosen & (self.weight == weight)
+            slabs, is_calm = self.slabs(own), own.copy()
+            is_calm[_crossing_often(slabs, self.polygon[own[self.polygon]][slabs.edges.ring])] = False
+            is_calm[self.premerged.group] = False
+            # An edge that several polygons have was counted for only one of them, so the rest may still be a pile.
+            is_calm &= ~np.isin(self.group, _crossing_often(self.slabs(is_calm)))
+            calm, piled = mosaics.swept(self.slabs(is_calm).edges, weight), self.merged(own & ~is_calm)
+            unions.append(mosaics.overlaid(calm, piled, mosaics.strongest) if is_calm.any() else piled)
+        return unions
+
     def _polygons(self, chosen: np.ndarray) -> tuple[Paths, np.ndarray, np.ndarray]:
         own = chosen[self.polygon]
         return take_paths(self.rings, own), self.polygon[own], self.turn[own]
@@ -68,19 +85,17 @@ def merged_outline(members: Members, rule: Rule) -> Outline:
     many is a pile, whose layers are each merged in a tree first. Both ways give the same corners, bit for bit. Only
     where an edge hidden in one layer crosses the outline of the other does a sweep leave one more vertex.
     """
-    slabs, n_members = members.slabs(), np.bincount(members.group)
-
-    def per_group(group: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(group, values, len(n_members))
-
-    excess = per_group(slabs.edges.group[slabs.edges.a], slabs.possible_crossings() - CROSSINGS_PER_EDGE)
-    is_pile = (excess > 0) & (n_members > FEW_POLYGONS) | (per_group(members.group[members.premerged.group]) > 0)
-    if not is_pile.any():
+    slabs = members.slabs()
+    piled = np.isin(members.group, _crossing_often(slabs)) & (np.bincount(members.group)[members.group] > FEW_POLYGONS)
+    piled |= np.isin(members.group, members.group[members.premerged.group])
+    if not piled.any():
         return swept_outline(slabs, rule)
-
-    piled = is_pile[members.group]
-    layers = [members.merged(piled & (members.weight == weight)) for weight in (1, SECOND_LAYER)]
-    is_second = np.repeat([False, True], [len(layer.group) for layer in layers])
-    selected = mosaics.overlaid(mosaics.together(*layers), is_second, lambda first, second: rule(first + second))
+    selected = mosaics.overlaid(*members.layers(piled), lambda first, second: rule(first + second))
     outline, group, _ = mosaics.outline_of_regions(selected)
     return swept_outline(members.slabs(~piled), rule).beside(outline._replace(group=group[outline.group]))
+
+
+def _crossing_often(slabs: Slabs, owner: np.ndarray | None = None) -> np.ndarray:
+    """The groups whose edges have too many possible crossings, or the same by any other ``owner`` of each edge."""
+    owner = slabs.edges.group[slabs.edges.a] if owner is None else owner
+    return np.flatnonzero(np.bincount(owner, slabs.possible_crossings() - CROSSINGS_PER_EDGE) > 0)

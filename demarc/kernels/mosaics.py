@@ -46,11 +46,16 @@ class Mosaics(NamedTuple):
 def of_polygons(rings: Paths, polygon: np.ndarray, turn: np.ndarray, value: np.ndarray) -> Mosaics:
     """A mosaic for each of the ``read_polygons``, whose land has the polygon's ``value``."""
     tails, ring = edge_tails(rings)
-    ends, stretches = rings.points[np.column_stack([tails, tails + 1])], np.zeros(len(tails), STRETCH)
+    ends = rings.points[np.column_stack([tails, tails + 1])]
     ascends = ends[:, 0] < ends[:, 1]
-    stretches["edge"] = stretches["corners"][:, :, 0] = np.where(ascends[:, None], ends, ends[:, ::-1])
-    stretches["values"][np.arange(len(tails)), (ascends == (turn[ring] > 0)).astype(int)] = value[polygon[ring]]
-    return Mosaics(stretches, polygon[ring])
+    edges = np.where(ascends[:, None], ends, ends[:, ::-1])
+    return Mosaics(_whole_edges(edges, ascends == (turn[ring] > 0), value[polygon[ring]]), polygon[ring])
+
+
+def swept(edges: Edges, value: int) -> Mosaics:
+    """The union of each group's polygons, which all weigh ``value``, from one sweep over their edges."""
+    stretches = _whole_edges(edges.points[np.column_stack([edges.a, edges.b])], edges.weight > 0, value)
+    return _in_slices(Mosaics(stretches, edges.group[edges.a]), np.abs(edges.weight) // value, strongest)
 
 
 def together(*parts: Mosaics) -> Mosaics:
@@ -82,18 +87,15 @@ def merged(mosaics: Mosaics, target: np.ndarray) -> Mosaics:
     stretches, group, target = mosaics.stretches, np.argsort(order)[mosaics.group], target[order]
     while (is_second := (np.arange(len(target)) - np.searchsorted(target, target)) % 2 == 1).any():
         pair = np.cumsum(~is_second) - 1
-        stretches, group = overlaid(Mosaics(stretches, pair[group]), is_second[group], strongest)
+        stretches, group = _in_slices(Mosaics(stretches, pair[group]), SECOND_LAYER ** is_second[group], strongest)
         target = target[~is_second]
     return Mosaics(stretches, target[group])
 
 
-def overlaid(mosaics: Mosaics, is_second: np.ndarray, combine: Combination) -> Mosaics:
-    """Make one mosaic of the two in each group, of which ``is_second`` marks the stretches of one."""
-    order, sizes = np.argsort(mosaics.group, kind="stable"), np.bincount(mosaics.group)
-    offsets = offsets_of(sizes)
-    parts = (order[offsets[part.start] : offsets[part.stop]] for part in bounded_slices(sizes, _STRETCHES_AT_ONCE))
-    overlays = (_overlaid(*mosaics.where(part), is_second[part], combine) for part in parts)
-    return together(mosaics.where(order[:0]), *overlays)
+def overlaid(first: Mosaics, second: Mosaics, combine: Combination) -> Mosaics:
+    """Make one mosaic of the two that each group has."""
+    weight = np.repeat([1, SECOND_LAYER], [len(first.group), len(second.group)])
+    return _in_slices(together(first, second), weight, combine)
 
 
 def clipped(mosaics: Mosaics, low: np.ndarray, high: np.ndarray) -> Mosaics:
@@ -101,8 +103,7 @@ def clipped(mosaics: Mosaics, low: np.ndarray, high: np.ndarray) -> Mosaics:
     corners = np.column_stack([low, high.real + 1j * low.imag, high, low.real + 1j * high.imag, low])
     ones = np.ones(len(low), np.int64)
     frames = of_polygons(Paths(corners.ravel(), offsets_of(5 * ones)), np.arange(len(low)), ones, ones)
-    is_frame = np.repeat([False, True], [len(mosaics.group), len(frames.group)])
-    return overlaid(together(mosaics, frames), is_frame, lambda value, framed: value * (framed > 0))
+    return overlaid(mosaics, frames, lambda value, framed: value * (framed > 0))
 
 
 def healed(mosaics: Mosaics) -> Mosaics:
@@ -132,10 +133,26 @@ def outline_of_regions(mosaics: Mosaics) -> tuple[Outline, np.ndarray, np.ndarra
     return Outline(points[first], region[first], *pieces), *keys[is_new].T
 
 
-def _overlaid(stretches: np.ndarray, group: np.ndarray, is_second: np.ndarray, combine: Combination) -> Mosaics:
-    """The usual sweep, in which the cover of a layer is the number of its value."""
+def _whole_edges(edges: np.ndarray, is_below_land: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    stretches = np.zeros(len(edges), STRETCH)
+    stretches["edge"] = stretches["corners"][:, :, 0] = edges
+    stretches["values"][np.arange(len(edges)), is_below_land.astype(int)] = value
+    return stretches
+
+
+def _in_slices(mosaics: Mosaics, weight: np.ndarray, combine: Combination) -> Mosaics:
+    """``_overlaid`` for a few groups at a time."""
+    order, sizes = np.argsort(mosaics.group, kind="stable"), np.bincount(mosaics.group)
+    offsets = offsets_of(sizes)
+    parts = (order[offsets[part.start] : offsets[part.stop]] for part in bounded_slices(sizes, _STRETCHES_AT_ONCE))
+    overlays = (_overlaid(*mosaics.where(part), weight[part], combine) for part in parts)
+    return together(mosaics.where(order[:0]), *overlays)
+
+
+def _overlaid(stretches: np.ndarray, group: np.ndarray, weight: np.ndarray, combine: Combination) -> Mosaics:
+    """The usual sweep, with each stretch in the layer of its ``weight``. A layer's cover is the rank of its value."""
     values, codes = np.unique(np.append(stretches["values"], 0), return_inverse=True)
-    weight = (codes[1::2] - codes[:-1:2]) * np.where(is_second, SECOND_LAYER, 1)
+    weight = weight * (codes[1::2] - codes[:-1:2])
     corners = stretches["corners"].reshape(-1, 5)
     node, first = _number_exactly(corners, np.repeat(group, 2))
     order = np.argsort(node[::2] * len(first) + node[1::2])

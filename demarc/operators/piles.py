@@ -8,6 +8,7 @@ was given, so a pile costs in proportion to its height. Where the mosaics themse
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX
 from demarc.kernels.merging import FEW_POLYGONS, Members, read_members
-from demarc.kernels.mosaics import clipped, write_mosaics
+from demarc.kernels.mosaics import clipped, together, write_mosaics
 from demarc.kernels.ragged import to_points
 from demarc.operators.batches import map_batches
 from demarc.operators.joins import lookup, measured_lookup, stack
@@ -57,7 +58,7 @@ def thin_piles(tiling: Tiling, by: Sequence[str], load: TileLoad, in_layers: boo
         smallest = min(smallest, found["smallest"] or smallest)
         finished.append(lookup(rows, piles, group, "left_anti"))
         piled = divide(lookup(rows, piles, group, "inner"))
-        rows = checkpoint(_merged_in_lots(piled, group, "weight" if in_layers else "1L"))
+        rows = checkpoint(_merged_in_lots(piled, group, in_layers))
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
@@ -78,17 +79,19 @@ def tile_members(batch: pa.RecordBatch) -> tuple[Members, np.ndarray, np.ndarray
     return read_members(batch["members"]).trimmed(low, high), low, high
 
 
-def _merged_in_lots(piled: DataFrame, group: Sequence[str], layer: str) -> DataFrame:
+def _merged_in_lots(piled: DataFrame, group: Sequence[str], in_layers: bool) -> DataFrame:
+    layer, merge = "weight" if in_layers else "1L", partial(_merge_lots, in_layers=in_layers)
     dealt = piled.selectExpr("*", f"{layer} AS layer", "pmod(xxhash64(polygon, mosaic), n_lots) AS lot")
     # Lots are heavy work for their bytes. Spark would drop a second shuffle by the same keys, and then coalesce them.
     lots = gathered(dealt, [*group, "layer", "lot"]).repartition(task_count(piled.sparkSession))
     no_polygon = f"cast(null AS {piled.schema['polygon'].dataType.simpleString()}) AS polygon"
-    merged = map_batches(lots, _merge_lots, [*group, "layer"], "load long, mosaic binary")
+    merged = map_batches(lots, merge, [*group, "layer"], "load long, mosaic binary")
     return merged.selectExpr(*group, "layer AS weight", "load", no_polygon, "mosaic", *_TILE_BOX)
 
 
-def _merge_lots(batch: pa.RecordBatch) -> Iterator[tuple]:
+def _merge_lots(batch: pa.RecordBatch, in_layers: bool) -> Iterator[tuple]:
     """A mosaic is cut off a little outside its tile, so that the cut never becomes part of the tile's outline."""
     members, low, high = tile_members(batch)
     margin = (high - low) / 16
-    yield write_mosaics(clipped(members.merged(), low - margin, high + margin))
+    merged = together(*members.layers(members.weight > 0)) if in_layers else members.merged()
+    yield write_mosaics(clipped(merged, low - margin, high + margin))

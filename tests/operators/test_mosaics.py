@@ -42,7 +42,14 @@ def redrawn_shapes(seed, count):
     return list(near_copies(count, 12, redrawn=True, seed=seed))
 
 
-SHAPES = [lattice_triangles, tilted_triangles, upright_boxes, redrawn_shapes]
+def nudged_triangles(seed, count):
+    """Copies of three triangles, whose vertices differ only in the last digit."""
+    corners = np.resize(1.1 * (np.array(lattice_triangles(seed, 3))[:, :3] + 1 + 1j), (count, 3))
+    x, y = np.random.default_rng(seed).integers(-2, 3, (2, count, 3)) * np.spacing([corners.real, corners.imag])
+    return list((corners + x + 1j * y)[:, [0, 1, 2, 0]])
+
+
+SHAPES = [lattice_triangles, tilted_triangles, upright_boxes, redrawn_shapes, nudged_triangles]
 GROUPS = np.repeat(np.arange(40), [60, 1, *range(2, 21), *range(2, 21)])
 
 
@@ -52,9 +59,9 @@ def listed(found):
     return sorted((group, path.tobytes(), extra.tobytes()) for group, path, extra in zip(found.group, paths, found[2]))
 
 
-@pytest.fixture
-def always_a_tree(monkeypatch):
-    monkeypatch.setattr(merging, "CROSSINGS_PER_EDGE", -1)
+@pytest.fixture(params=[-1, 9], ids=["all polygons", "the most crossed"])
+def always_a_tree(request, monkeypatch):
+    monkeypatch.setattr(merging, "CROSSINGS_PER_EDGE", request.param)
     monkeypatch.setattr(merging, "FEW_POLYGONS", 0)
 
 
@@ -99,6 +106,15 @@ def test_a_pile_costs_in_proportion_to_its_height(monkeypatch, redrawn):
     assert work[800] < members_of(near_copies(800, 100, redrawn)).slabs().possible_crossings().sum() / 25
 
 
+def test_a_piles_neighbours_stay_out_of_its_tree_but_its_twins_do_not(monkeypatch):
+    leaves, merged = [], mosaics.merged
+    monkeypatch.setattr(mosaics, "merged", lambda parts, target: leaves.append(len(target)) or merged(parts, target))
+    cells, pile = [x + np.array([0, 1, 1 + 1j, 1j, 0]) for x in range(50)], list(near_copies(60, 100))
+    for rings in (cells + pile, pile * 10):
+        merged_outline(members_of(rings), covered)
+    assert leaves == [60, 0, 600, 0]
+
+
 def test_neighbours_and_exact_copies_are_no_pile(monkeypatch):
     monkeypatch.setattr(mosaics, "merged", lambda *_: pytest.fail("A sweep would have done."))
     cells = [complex(x, y) + np.array([0, 1, 1 + 1j, 1j, 0]) for x, y in product(range(60), repeat=2)]
