@@ -57,7 +57,7 @@ class FileBytes:
     def _file(self) -> pa.NativeFile:
         if self.location is None:
             if self.content is None:
-                raise ValueError("The download has no content.")
+                raise ValueError("The file has no content, or is too large for a filesystem without ranged reads.")
             return pa.BufferReader(self.content)
         with _store_errors():
             files, path = file_system(self.location)

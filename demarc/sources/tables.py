@@ -97,15 +97,15 @@ def read_files(
 
     A large file stays where it is: in place of its ``content`` it has a ``location``, from which the readers fetch it
     piece by piece. Text is split by Spark. Other files need ranged reads, and on a file system without those they are
-    loaded whole for as long as Spark can hold them.
+    loaded whole for as long as Spark can hold them, and beyond that have neither content nor location.
     """
     files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=names, recursiveFileLookup=nested)
-    largest = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    largest, location = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")), "string(null)"
     if are_text or all(map(has_ranged_reads, {urlsplit(uri)[:2]: uri for uri in files.inputFiles()}.values())):
-        largest = min(largest, WHOLE_FILE_BYTES)
+        largest, location = min(largest, WHOLE_FILE_BYTES), "_metadata.file_path"
     facts = "xxhash64(path) AS file_id", "path AS url", "modificationTime AS fetched_at", "length AS n_bytes"
     loaded = files.where(f"length <= {largest}").selectExpr(*facts, "content", "string(null) AS location")
-    return loaded.union(files.where(f"length > {largest}").selectExpr(*facts, "binary(null)", "_metadata.file_path"))
+    return loaded.union(files.where(f"length > {largest}").selectExpr(*facts, "binary(null)", location))
 
 
 def read_named_files(spark: SparkSession, pattern: str, are_text: bool = False) -> DataFrame:

@@ -139,4 +139,7 @@ def test_where_only_hadoop_can_read_large_archives_are_still_loaded_whole(spark,
     monkeypatch.setattr("demarc.sources.tables.WHOLE_FILE_BYTES", 1)
     with setting(spark, "fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri()):
         rows = read_layer(read_files(spark, "viewfs://archives/in/a.zip"), "L", ["code"]).rows
+        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+            too_large = read_layer(read_files(spark, "viewfs://archives/in/a.zip"), "L", ["code"]).unusable
     assert_same_rows(rows.select("record_no", "code", "area"), LIVE)
+    assert "filesystem" in too_large.first().detail
