@@ -12,7 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarc.folders import Folder
-from demarc.kernels.ragged import unnest
+from demarc.kernels.ragged import offsets_of, unnest
 from demarc.llm.tables import read_documents
 from demarc.llm.text import BATCH_BYTES, frugal, sliced, whole_text
 from demarc.llm.tokenizing import Encoder, word_encoder
@@ -85,9 +85,10 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout
         encoded.write.options(**layout.options()).parquet(f"{folder}/shards")
     shipped.destroy()
 
-    sizes = sorted(spark.read.schema(_SHARDS).parquet(f"{folder}/shards").groupBy("shard").sum("n_tokens").collect())
-    starts = accumulate((n_tokens for _, n_tokens in sizes), initial=0)
-    index = [(shard, start, n_tokens) for (shard, n_tokens), start in zip(sizes, starts)]
+    written = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+    shards, sizes = written.groupBy("shard").sum("n_tokens").toArrow().sort_by("shard").columns
+    # Rows from a Python list would start a second pool of Python workers on every executor.
+    index = pa.table({"shard": shards, "shard_start": offsets_of(sizes.to_numpy())[:-1], "shard_tokens": sizes})
     spark.createDataFrame(index, _INDEX).repartition(1).write.parquet(f"{folder}/index")
     Folder(spark, folder).touch(COMMIT_MARKER)
 
