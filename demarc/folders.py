@@ -39,6 +39,11 @@ class Folder:
         """Create an empty file, with any folders above it. It is an error if the file exists."""
         self._files.create(self._to_path(f"{self.path}/{name}"), False).close()
 
+    def adopt(self, source: str, name: str) -> None:
+        """Move a file of the same file system into the folder, under a ``name`` that is not in use."""
+        if not self._files.rename(self._to_path(source), self._to_path(f"{self.path}/{name}")):
+            raise OSError(f"{source} could not be moved to {self.path}/{name}.")
+
     def uri(self) -> str:
         """The folder as a URI, for libraries other than Hadoop."""
         return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from demarc.folders import Folder
 from demarc.sinks.store import COMMIT_MARKER
 from demarc.sources.ranges import file_system
-from demarc.workspace import checkpoint
+from demarc.workspace import checkpoint, concurrently
 
 # Opens a new file by its path within the export, which no other task attempt may use.
 Create = Callable[[str], pa.NativeFile]
@@ -33,6 +33,24 @@ def publish_files(rows: DataFrame, path: str, write: Writer) -> str:
     return folder.path
 
 
+def publish_records(records: DataFrame, path: str, ending: str, extension: str) -> str:
+    """Write a single string column to the new folder ``path``, each value followed by ``ending``, and return the path.
+
+    Spark's text writer does the work, so any Hadoop file system will do. Its files get the ``extension`` of their
+    true format when they are moved into place.
+    """
+    spark, folder = records.sparkSession, Folder(records.sparkSession, path)
+    if folder.glob("*"):
+        raise FileExistsError(f"{path} is not empty.")
+    with folder.staging() as staging:
+        records.write.text(f"{staging.path}/parts", compression="none", lineSep=ending)
+        parts = staging.glob("parts/part-*")
+        names = (f"{posixpath.basename(part).removesuffix('.txt')}.{extension}" for part in parts)
+        concurrently(spark, *(partial(folder.adopt, part, name) for part, name in zip(parts, names)))
+    folder.touch(COMMIT_MARKER)
+    return folder.path
+
+
 def _stage(batches: Iterator[pa.RecordBatch], write: Writer, staging: str) -> Iterator[pa.RecordBatch]:
     (files, folder), names = file_system(staging), []
 

@@ -7,6 +7,7 @@ from demarc.operators.regions import Regions
 from demarc.sinks.journal import Journal
 from demarc.sinks.regions import read_regions, write_regions
 from demarc.sinks.shapefiles import write_layers
+from demarc.sinks.staging import publish_records
 from demarc.sinks.store import Store
 from tests.support import plain_readers
 from tests.support.builders import box, cell, shape_table
@@ -80,3 +81,15 @@ def test_a_value_too_long_for_the_format_fails_the_export_and_leaves_nothing(spa
     with pytest.raises(Exception, match="too large for a shapefile"):
         write_layers(shape_table(spark, [("9" * 255, cell(0, 0))]), store, "export", "L")
     assert not store.has("export") and not list(tmp_path.rglob("*.zip"))
+
+
+def test_records_are_published_whole_under_their_own_extension_and_only_once(spark, tmp_path):
+    folder, numbers = tmp_path / "with space [1]", spark.range(4, numPartitions=2)
+    with pytest.raises(Exception, match="stopped"):
+        publish_records(numbers.selectExpr("if(id = 3, raise_error('stopped'), string(id))"), str(folder), ";", "rec")
+    assert not list(folder.iterdir())
+    publish_records(numbers.selectExpr("string(id)"), str(folder), ";", "rec")
+    with pytest.raises(FileExistsError):
+        publish_records(numbers.selectExpr("string(-id)"), str(folder), ";", "rec")
+    published = [(path.suffix or path.name, path.read_text()) for path in sorted(folder.glob("[!.]*"))]
+    assert published == [("_SUCCESS", ""), (".rec", "0;1;"), (".rec", "2;3;")]
