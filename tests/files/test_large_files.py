@@ -94,6 +94,24 @@ def test_a_split_layer_gives_the_same_rows_with_a_right_a_wrong_or_no_index(spar
         assert_same_rows(split.unusable.select("file_id", "reason"), [(7, "unreadable"), (8, "unequal_record_counts")])
 
 
+def test_an_archive_of_over_4_gib_loads_at_default_settings(spark, tmp_path):
+    # The gap between the two layers is a hole in the file, which takes no room on disk.
+    with open(tmp_path / "country.zip", "wb") as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, start in (("near", 0), ("far", 5 << 30)):
+            archive.start_dir = start
+            for member, content in layer(name).items():
+                archive.writestr(member, content)
+    files = read_files(spark, str(tmp_path))
+    assert files.first().n_bytes > 5 << 30 > int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+
+    rows, unusable = read_layer(files, None, ["code"])
+    expected = [(90 * place + no, *row, crs) for place, crs in enumerate(["near", "far"]) for no, *row in LIVE]
+    assert_same_rows(rows.select("record_no", "code", "area", "crs"), expected)
+    assert unusable.isEmpty()
+    members = expand_archives(files, "*.shp").rows.select("member", "content")
+    assert_same_rows(members, [("near.shp", shp(SHAPES)), ("far.shp", shp(SHAPES))])
+
+
 def test_a_right_index_spares_the_walk_from_record_to_record(monkeypatch):
     file = FileBytes(zipped(layer("L")))
     main, index = list_members(file)[:2]
