@@ -13,6 +13,7 @@ from demarc.llm.tables import read_pages
 from demarc.llm.text import frugal
 from demarc.llm.warc_reader import GZIP_WINDOW, RECORD_END, read_warc
 from demarc.operators.joins import lookup, stored_lookup
+from demarc.sinks.staging import publish_records
 from demarc.sinks.store import Store
 from demarc.workspace import scratch_table
 
@@ -34,8 +35,9 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the
     others are revisits of it. Rows that tie for that id are all responses, and a null id counts as the smallest.
     Null html is the empty payload, a null URL is ``about:blank``, and line breaks in URLs are percent-encoded.
-    Other columns are ignored. Spark's committer publishes the files, so a retried task leaves nothing behind.
-    With a ``gzip_level``, each record is a gzip member of its own, so the files can still be read from any record.
+    Other columns are ignored, and no rows give no records. A retried task leaves nothing behind. The files end in
+    ``.warc``, or with a ``gzip_level`` in ``.warc.gz``. Each record is then a gzip member of its own, so the files can
+    still be read from any record.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     uri = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
@@ -63,9 +65,11 @@ def write_warc(
         "Content-Length": F.octet_length(block),
     }
     records = lookup(pages, stored_lookup(originals), "content").select(F.concat(_header("WARC/1.1", headers), block))
-    lines, line_end = (records, RECORD_END.decode()) if gzip_level is None else (_gzip_lines(records, gzip_level), "\0")
     with frugal(pages.sparkSession):
-        lines.write.text(folder, compression="none", lineSep=line_end)
+        if gzip_level is None:
+            publish_records(records, folder, RECORD_END.decode(), "warc")
+        else:
+            publish_records(_gzip_lines(records, gzip_level), folder, "\0", "warc.gz")
 
 
 def archived_pages(records: DataFrame) -> DataFrame:

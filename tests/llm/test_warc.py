@@ -115,8 +115,9 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, gzip_level, eith
     expected = [described(page_id, html, refers_to) for page_id, _, html, refers_to in rows]
     assert_same_rows(archived_pages(read_warc(spark, str(folder), range_bytes=4096)), expected)
 
-    unpack = gzip.decompress if gzip_level else bytes
-    records = [found for path in folder.glob("part-*") for found in read_in_sequence(unpack(path.read_bytes()))]
+    unpack, names = (gzip.decompress, "*.warc.gz") if gzip_level else (bytes, "*.warc")
+    assert set(folder.glob("[!._]*")) == set(folder.glob(names))
+    records = [found for path in folder.glob(names) for found in read_in_sequence(unpack(path.read_bytes()))]
     payloads = {headers["WARC-Record-ID"]: payload for headers, payload in records}
     assert len(records) == len(rows)
     for headers, payload in records:
