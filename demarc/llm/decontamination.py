@@ -7,7 +7,8 @@ reach the bound are aligned. The filter loses no match.
 
 Items are indexed in stretches that overlap so that each passage lies whole in exactly one. That bounds a block of
 the index however long an item is, and lists no q-gram more than twice. An item shorter than ``q`` is its own only
-q-gram, in an index for its length.
+q-gram, in an index for its length. Blocks travel as compressed text, which is far smaller than their
+index. A task holds a run of documents and indexes one block after the other for it, so many blocks share one scan.
 
 Texts are compared in lower case, with each run of other characters than letters and digits as one space.
 """
@@ -16,12 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,10 @@ from demarc.operators.joins import lookup, stored_lookup
 from demarc.workspace import Scratch, measured, scratch_table, ship
 
 PASSAGES_PER_PASS = 1_000_000
+BENCHMARK_BYTES_PER_SCAN = 64 << 20
 
+# Searching this much text takes far longer than indexing a block for it.
+_RUN_BYTES = 32 << 20
 _SLICE_BYTES = 1 << 20
 _HITS_PER_STEP = 1 << 20
 _BANDS_PER_STEP = 1 << 7
@@ -80,7 +86,7 @@ def find_leaks(
     The columns are ``doc_id``, ``text_hash``, ``item_id``, the passage's ``item_start`` and ``length``, the match's
     exclusive ``end``, all in code points, and ``edits``. Every item with a letter or digit is searched, however short.
     Null and empty texts match nothing, on either side. Documents are never shuffled: the benchmark goes to them in
-    blocks of about ``passages_per_pass``, one block per scan.
+    blocks of about ``passages_per_pass``, and they are scanned once per ``BENCHMARK_BYTES_PER_SCAN`` of packed blocks.
     """
     with Scratch() as scratch:
         return _searched(docs, _blocks(benchmark, matching, passages_per_pass, scratch), matching, every_passage=True)
@@ -132,14 +138,48 @@ def _searched(docs: DataFrame, blocks: list[DataFrame], matching: Matching, ever
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     found = [spark.createDataFrame([], _LEAKS)]
-    for block in blocks:
-        shipped = ship(spark, _Block(block.toArrow(), matching))
-        leaks = texts.mapInArrow(lambda batches: shipped.value.search(batches, every_passage), _LEAKS)
-        found.append(scratch_table(leaks))
+    for shipment in _shipments(blocks):
+        shipped = spark.sparkContext.broadcast(shipment)
+        search = partial(_search_in_turn, shipped=shipped, matching=matching, every_passage=every_passage)
+        found.append(scratch_table(texts.mapInArrow(search, _LEAKS)))
         shipped.destroy()
     return reduce(DataFrame.union, found[1:] or found)
 
 
+def _shipments(blocks: list[DataFrame]) -> Iterator[list[bytes]]:
+    """The blocks as Parquet, as many together as one scan may carry."""
+
+    def packed(block: DataFrame) -> bytes:
+        file, deltas = pa.BufferOutputStream(), {"origins.list.element": "DELTA_BINARY_PACKED"}
+        pq.write_table(block.toArrow(), file, compression="zstd", use_dictionary=False, column_encoding=deltas)
+        return file.getvalue().to_pybytes()
+
+    return _bundled(map(packed, blocks), len, BENCHMARK_BYTES_PER_SCAN)
+
+
+def _search_in_turn(
+    batches: Iterator[pa.RecordBatch], shipped: Broadcast, matching: Matching, every_passage: bool
+) -> Iterator[pa.RecordBatch]:
+    runs = [batches] if len(shipped.value) == 1 else _bundled(batches, lambda batch: batch.nbytes, _RUN_BYTES)
+    for run in runs:
+        for packed in shipped.value:
+            stretches = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
+            yield from _Block(stretches, matching).search(iter(run), every_passage)
+
+
+def _bundled(parts: Iterator, size: Callable[..., int], limit: int) -> Iterator[list]:
+    """Successive parts whose sizes add up to at most ``limit``. A larger part comes by itself."""
+    bundle, total = [], 0
+    for part in parts:
+        if bundle and total + size(part) > limit:
+            yield bundle
+            bundle, total = [], 0
+        bundle.append(part)
+        total += size(part)
+    if bundle:
+        yield bundle
+
+
 def _with_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     key = ["doc_id", "text_hash"]
     summary = map(F.expr, ["count(DISTINCT struct(item_id)) n_items", "min(edits) min_edits", "max(length) max_length"])

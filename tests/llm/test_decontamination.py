@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from demarc.llm import decontamination
 from demarc.llm.decontamination import Matching, benchmark_leaks, drop_contaminated, find_leaks, flag_leaks
+from demarc.workspace import setting
 from tests.llm.corpus import odd_documents, prose, sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
 
@@ -112,6 +113,29 @@ def test_a_verdict_stores_one_row_per_document_and_item_whatever_their_common_le
     assert [row.n_items for row in flagged.collect()] == [8] * 5 and stored[0].count() == 40
 
 
+def test_a_benchmark_of_many_blocks_costs_one_scan_for_as_long_as_it_fits_one_shipment(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_RUN_BYTES", 3000)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = table(spark, [(i, prose(i, 30)) for i in range(0, 40, 4)], ITEMS)
+    docs = table(spark, [(i, f"{prose(i + 100, 20)} {prose(i, 30)}") for i in range(40)], partitions=2)
+    docs = docs.mapInArrow(counted, docs.schema)
+    whole = find_leaks(docs, items)
+    assert_same_rows(whole.select("doc_id", "item_id").distinct(), [(i, i) for i in range(0, 40, 4)])
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        n_read.value = 0
+        assert_same_rows(find_leaks(docs, items, passages_per_pass=300), whole)
+        assert n_read.value == 40
+        monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_SCAN", 1)
+        assert_same_rows(find_leaks(docs, items, passages_per_pass=300), whole)
+        assert n_read.value >= 40 + 4 * 40
+
+
 def test_dropping_leaks_neither_joins_nor_shuffles_the_documents(spark, capsys):
     docs, items = (spark.read.parquet(f"{sample_dir()}/{name}.parquet") for name in ("documents", "benchmark"))
     drop_contaminated(docs, items).explain()
