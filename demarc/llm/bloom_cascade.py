@@ -3,26 +3,29 @@
 The first level holds the members. The second holds the other keys of a known universe that the first lets through,
 the third the members that the second lets through, and so on until a level makes no mistake. A key is a member if
 an odd number of levels pass it. For keys of the universe that is exact, at about ten bits per member however long
-the keys are, and with no join. Everything is built and probed with built-in functions.
+the keys are, and with no join. Everything is built and probed with built-in functions. A level is a stored table of
+one row, which reaches the tasks as a scalar subquery, so a plan is no larger for millions of members than for one.
 """
 
 from __future__ import annotations
 
-import json
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.workspace import Scratch, measured
+from demarc.workspace import Scratch, measured, scratch_table, setting
 
 MAX_LEVEL_BYTES = 32 << 20
 
+_WORDS_PER_CHUNK = 4096
+
 
 @dataclass(frozen=True)
 class Level:
-    """A Bloom filter. ``words`` is a constant array of ``n_words`` longs."""
+    """A Bloom filter. ``words`` is a subquery for an array of ``n_words`` longs."""
 
     depth: int
     n_words: int
@@ -47,13 +50,26 @@ class Level:
 class Cascade:
     levels: tuple[Level, ...]
 
+    @property
+    def n_bytes(self) -> int:
+        return 8 * sum(level.n_words for level in self.levels)
+
     def contains(self, key: Column) -> Column:
+        """Whether ``key`` is a member. Hand the column to a DataFrame within ``probing``."""
         answer = F.lit(False)
         for level in reversed(self.levels):
             answer = F.when(level.passes(key), ~answer).otherwise(False)
         return answer
 
 
+def probing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let lambda functions read a level.
+
+    Spark refuses subqueries there because those that refer to the lambda's variables go wrong. A level refers to none.
+    """
+    return setting(spark, "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions", "true")
+
+
 def build_cascade(members: DataFrame, universe: DataFrame, n_probes: int = 7) -> Cascade:
     """A cascade of the ``key`` column of ``members`` that is exact for them and every ``key`` of ``universe``.
 
@@ -62,7 +78,7 @@ def build_cascade(members: DataFrame, universe: DataFrame, n_probes: int = 7) ->
     second, the first is built again with more probes. Null keys are ignored.
     """
     members, universe = (keys.select("key").dropna() for keys in (members, universe))
-    with Scratch() as scratch:
+    with Scratch() as scratch, probing(members.sparkSession):
 
         def stored(keys: DataFrame) -> tuple[DataFrame, int]:
             keys, size = measured(keys, scratch.table, n_keys="count(*)")
@@ -91,7 +107,13 @@ def _bloom_filter(keys: DataFrame, n_keys: int, depth: int, n_probes: int) -> Le
     if 8 * level.n_words > MAX_LEVEL_BYTES:
         raise ValueError(f"{n_keys} keys are too many for one cascade; build one per slice of the members.")
     bits = keys.select(F.explode(F.transform(level.probes(), lambda i: level.bit(F.col("key"), i))).alias("bit"))
-    filled = dict(bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).collect())
-    # Catalyst folds this into one constant; a list literal would be one expression per word.
-    words = F.from_json(F.lit(json.dumps([filled.get(word, 0) for word in range(level.n_words)])), "array<long>")
-    return Level(depth, level.n_words, n_probes, words)
+    blanks = keys.sparkSession.range(level.n_words, numPartitions=1).selectExpr("id AS place", "0L AS word")
+    words = (
+        blanks.union(bits.selectExpr("shiftright(bit, 6)", "shiftleft(1L, bit % 64)"))
+        .groupBy("place")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(F.expr(f"place DIV {_WORDS_PER_CHUNK} AS chunk"))
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, words))).words) AS words"))
+    )
+    return Level(depth, level.n_words, n_probes, scratch_table(words).scalar())

@@ -14,11 +14,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarc.llm.bloom_cascade import build_cascade
+from demarc.llm.bloom_cascade import build_cascade, probing
 from demarc.llm.tables import read_pages
 from demarc.workspace import Scratch, measured, scratch_table
 
 RULES_PER_PASS = 4_000_000
+# Once the filters of one scan reach this size, at some 25 million rules, the pages are stored and a new scan begins.
+FILTER_BYTES_PER_SCAN = 32 << 20
 
 # The crawl's policy: verdict, host and start of the path.
 POLICY = (
@@ -56,7 +58,8 @@ def judge_urls(
     no rule fits is blocked if it lies under a ``host`` of ``blocked_hosts``.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. A rule without a host is ignored,
-    and a null path fits all. Each row stands alone. Lists of any length work, at one pass per ``rules_per_pass``.
+    and a null path fits all. Each row stands alone, other columns are kept, and no rows give no rows. Lists of any
+    length work: building the filters takes one pass over the URLs alone per ``rules_per_pass``.
     """
     judged = _with_best_rule(_parsed(pages), rules, "ruled", rules_per_pass)
     blocks = [F.col("ruled.blocks")]
@@ -74,10 +77,18 @@ def judge_urls(
     return judged.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page by the crawl's policy and, where that is silent, by a list of hosts with unwanted names."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, policy: str | None = None, block_list: str | None = None
+) -> DataFrame:
+    """Judge every page by the crawl's policy and, where that is silent, by a list of blocked hosts.
+
+    ``policy`` is the path of a Parquet table of ``verdict``, ``host`` and ``path``, in place of the built-in rules.
+    ``block_list`` is that of a table with a ``host`` column. Without one, the hosts with unwanted names are blocked.
+    """
     pages = read_pages(spark, data_dir).select("page_id", "url")
-    return judge_urls(pages, rule_table(spark, POLICY), hosts_named(pages)).drop("url")
+    rules = spark.read.parquet(policy) if policy else rule_table(spark, POLICY)
+    blocked_hosts = spark.read.parquet(block_list) if block_list else hosts_named(pages)
+    return judge_urls(pages, rules, blocked_hosts).drop("url")
 
 
 def _lower_ascii(text: Column | str) -> Column:
@@ -97,17 +108,21 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame, name: str, rules_per_pass
     urls = urls.withColumn(name, F.lit(None).cast(_BEST))
     with Scratch() as scratch:
         rules, size = measured(rules, scratch.table, n_rules="count(*)")
-        n_passes = ceil(size["n_rules"] / rules_per_pass)
+        n_passes, n_carried = ceil(size["n_rules"] / rules_per_pass), 0
         for number in range(n_passes):
-            urls = scratch_table(urls) if number else urls
-            best = _best_rule(urls, rules.where(f"pmod(xxhash64(key), {n_passes}) = {number}"))
-            urls = urls.withColumn(name, F.greatest(name, best))
+            if n_carried >= FILTER_BYTES_PER_SCAN:
+                urls, n_carried = scratch_table(urls), 0
+            best, n_bytes = _best_rule(urls, rules.where(f"pmod(xxhash64(key), {n_passes}) = {number}"))
+            with probing(urls.sparkSession):
+                urls, n_carried = urls.withColumn(name, F.greatest(name, best)), n_carried + n_bytes
     return urls
 
 
-def _best_rule(urls: DataFrame, rules: DataFrame) -> Column:
-    """The winner among ``rules`` for each of ``urls``, or null."""
-    shapes = rules.agg(F.to_json(F.collect_set(F.array("n_labels", "n_chars")))).first()[0]
+def _best_rule(urls: DataFrame, rules: DataFrame) -> tuple[Column, int]:
+    """The winner among ``rules`` for each of ``urls``, or null, and the bytes of the filters that tell."""
+    shapes, all_block = rules.selectExpr(
+        "to_json(collect_set(array(n_labels, n_chars)))", "every(verdict <=> 'block')"
+    ).first()
 
     def candidate(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
@@ -116,6 +131,9 @@ def _best_rule(urls: DataFrame, rules: DataFrame) -> Column:
 
     candidates = F.transform(F.from_json(F.lit(shapes), "array<array<int>>"), candidate)
     listed = build_cascade(rules, urls.select(F.inline(candidates)))
-    blocking = build_cascade(rules.where("verdict = 'block'"), rules)
     fitting = F.filter(candidates, lambda found: listed.contains(found["key"]))
-    return F.array_max(F.transform(fitting, lambda found: found.withField("blocks", blocking.contains(found["key"]))))
+    if all_block:
+        return F.array_max(F.transform(fitting, lambda found: found.withField("blocks", F.lit(True)))), listed.n_bytes
+    blocking = build_cascade(rules.where("verdict = 'block'"), rules)
+    judged = F.transform(fitting, lambda found: found.withField("blocks", blocking.contains(found["key"])))
+    return F.array_max(judged), listed.n_bytes + blocking.n_bytes

@@ -2,10 +2,11 @@ import re
 from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from demarc.llm import bloom_cascade
-from demarc.llm.bloom_cascade import build_cascade
+from demarc.llm import bloom_cascade, url_filter
+from demarc.llm.bloom_cascade import build_cascade, probing
 from demarc.llm.url_filter import POLICY, UNWANTED_WORDS, judge_urls, rule_table, url_verdicts
 from tests.llm.corpus import sample_dir, sample_rows, table
 from tests.support.compare import assert_same_rows
@@ -29,7 +30,8 @@ def test_a_cascade_of_many_levels_is_exact_on_its_universe(spark, monkeypatch):
     universe = spark.range(30_000).selectExpr("id", "string(id % 20000) AS key")
     cascade = build_cascade(universe.where("id < 500"), universe, n_probes=2)
     assert len(cascade.levels) >= 3 and cascade.levels[0].n_probes == 4
-    found = universe.where(cascade.contains(F.col("key"))).select("id").collect()
+    with probing(spark):
+        found = universe.where(cascade.contains(F.col("key"))).select("id").collect()
     assert sorted(row.id for row in found) == [*range(500), *range(20_000, 20_500)]
 
 
@@ -54,8 +56,11 @@ def test_cases_worked_out_by_hand(spark):
     assert_same_rows(judged, [(None, url, "kept", "kept", *rest) for url, *rest in cases])
 
 
-def test_long_lists_in_several_passes_equal_plain_matching(spark):
-    draw = Random(1)
+@pytest.mark.parametrize(("filter_bytes", "n_rewrites"), [(url_filter.FILTER_BYTES_PER_SCAN, 0), (1, 1)])
+def test_long_lists_in_several_passes_equal_plain_matching(spark, monkeypatch, filter_bytes, n_rewrites):
+    draw, stored, store = Random(1), [], url_filter.scratch_table
+    monkeypatch.setattr(url_filter, "scratch_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(url_filter, "FILTER_BYTES_PER_SCAN", filter_bytes)
 
     def place(depth):
         return ".".join(draw.choices(["a", "b", "ab"], k=depth)), "/" + "".join(draw.choices("xy/", k=depth))
@@ -64,6 +69,20 @@ def test_long_lists_in_several_passes_equal_plain_matching(spark):
     pages = [(i, "http://" + "".join(place(1 + i % 4))) for i in range(500)]
     judged = judge_urls(table(spark, pages, PAGES), rule_table(spark, rules), rules_per_pass=30)
     assert_same_rows(judged, [(*page, *plain_verdict(page[1], rules)) for page in pages])
+    assert len(stored) == n_rewrites
+
+
+def test_a_table_of_a_million_hosts_is_exact_and_stays_out_of_the_plan(spark, tmp_path):
+    policy, block_list = str(tmp_path / "policy"), str(tmp_path / "hosts")
+    rule_table(spark, [("allow", "h0.test", "/")]).write.parquet(policy)
+    spark.range(0, 2_000_000, 2).selectExpr("'h' || id || '.test' AS host").write.parquet(block_list)
+    pages = spark.range(0, 2_000_000, 199).selectExpr("id AS page_id", "'http://www.h' || id || '.test/' AS url")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path), policy, block_list)
+    expected = [(n, "allow" if n % 2 or not n else "block") for n in range(0, 2_000_000, 199)]
+    assert_same_rows(judged.union(judged).select("page_id", "verdict"), 2 * expected)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert len(plan) < 50_000 and not re.search("Join|Python|Arrow", plan)
 
 
 def test_sample_pages_are_judged_without_joins_or_python(spark):
