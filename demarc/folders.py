@@ -18,17 +18,22 @@ def escape_glob(path: str) -> str:
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files without any content that match a glob. Spark's readers pass over these."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    found = path.getFileSystem(_hadoop_settings(spark)).globStatus(path)
     return [status.getPath().toString() for status in found or [] if status.isFile() and not status.getLen()]
 
 
+def _hadoop_settings(spark: SparkSession) -> object:
+    """Those of the session too, such as mount tables and credentials, as Spark's own readers and writers see them."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path, self._spark = path.rstrip("/"), spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._to_path(self.path).getFileSystem(_hadoop_settings(spark))
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted full paths of the entries that match a pattern relative to the folder."""
