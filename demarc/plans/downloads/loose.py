@@ -31,7 +31,8 @@ def load_download_folder(
 
     A register file counts as the first kind of register whose headers it has. Files may be of any size.
     """
-    store, files = Store(spark, output_dir), read_files(spark, escape_glob(str(folder)))
+    # Only names and sizes are taken from this listing, and as text no file is copied for it.
+    store, files = Store(spark, output_dir), read_files(spark, escape_glob(str(folder)), are_text=True)
 
     def ending_in(suffix: str) -> DataFrame:
         return read_files(spark, escape_glob(str(folder)), names=f"*{suffix}", are_text=suffix == ".csv")

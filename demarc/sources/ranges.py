@@ -7,18 +7,23 @@ from __future__ import annotations
 
 import io
 import re
+from bisect import bisect_right
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import accumulate
 from string import punctuation
 from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 # Enough per request to hide the latency of an object store.
 READ_AHEAD_BYTES = 4 << 20
+# A location that ends in a hyphen, a size and this is a folder with the pieces of a file of that size.
+PIECES_SUFFIX = ".pieces/"
 
 
 class StoreError(Exception):
@@ -31,10 +36,10 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def has_ranged_reads(uri: str) -> bool:
-    """Whether the file can be reached without Hadoop."""
+    """Whether the file or folder can be reached without Hadoop."""
     try:
         files, path = file_system(uri)
-        return files.get_file_info(path).is_file
+        return files.get_file_info(path).type != FileType.NotFound
     except (pa.ArrowException, OSError):
         return False
 
@@ -54,18 +59,42 @@ class FileBytes:
         return io.BufferedReader(_Range(self._file, start, size), max(min(size, READ_AHEAD_BYTES), 1))
 
     @cached_property
-    def _file(self) -> pa.NativeFile:
+    def _file(self) -> pa.NativeFile | _Pieces:
         if self.location is None:
             if self.content is None:
                 raise ValueError("The file has no content, or is too large for a filesystem without ranged reads.")
             return pa.BufferReader(self.content)
         with _store_errors():
             files, path = file_system(self.location)
+            if self.location.endswith(PIECES_SUFFIX):
+                return _Pieces(files, path, int(self.location.removesuffix(PIECES_SUFFIX).rpartition("-")[2]))
             return files.open_input_file(path)
 
 
+class _Pieces:
+    """A file as ``copy_in_pieces`` stores it: less any byte-order mark, and perhaps with a line feed more."""
+
+    def __init__(self, files: FileSystem, folder: str, size: int):
+        pieces = sorted((piece.path, piece.size) for piece in files.get_file_info(FileSelector(folder)))
+        self._files, self._size, self._paths = files, size, [path for path, _ in pieces]
+        sizes = [n_bytes for _, n_bytes in pieces]
+        self._starts = list(accumulate(sizes, initial=len(BOM_UTF8) if sum(sizes) < size else 0))
+        if self._starts[-1] not in (size, size + 1):
+            raise OSError(f"The pieces in {folder} do not add up to their file.")
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, offset: int) -> bytes:
+        """At most ``n_bytes``, and never beyond the end of one piece."""
+        if (place := bisect_right(self._starts, offset) - 1) < 0:
+            return BOM_UTF8[offset : offset + n_bytes]
+        with self._files.open_input_file(self._paths[place]) as piece:
+            return piece.read_at(min(n_bytes, self._starts[place + 1] - offset), offset - self._starts[place])
+
+
 class _Range(io.RawIOBase):
-    def __init__(self, file: pa.NativeFile, start: int, size: int):
+    def __init__(self, file: pa.NativeFile | _Pieces, start: int, size: int):
         self._file, self._start, self._size, self._position = file, start, size, 0
 
     def readable(self) -> bool:

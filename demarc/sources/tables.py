@@ -11,6 +11,7 @@ from demarc.folders import Folder, empty_files, escape_glob
 from demarc.functions.shapes import GEOMETRY_TYPE
 from demarc.operators.columns import codes_as_text, select_required
 from demarc.operators.joins import stack
+from demarc.sources.pieces import can_hold_pieces, copy_in_pieces
 from demarc.sources.ranges import has_ranged_reads
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -96,16 +97,22 @@ def read_files(
     Only files that match the glob ``names`` are read, in subfolders too if ``nested``. Empty files give no row.
 
     A large file stays where it is: in place of its ``content`` it has a ``location``, from which the readers fetch it
-    piece by piece. Text is split by Spark. Other files need ranged reads, and on a file system without those they are
-    loaded whole for as long as Spark can hold them, and beyond that have neither content nor location.
+    piece by piece. Text is split by Spark. Other files need ranged reads, and from a file system without those many
+    tasks first copy them to the shared folder. If that has none either, they are loaded whole for as long as Spark can
+    hold them, and beyond that have neither content nor location.
     """
-    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=names, recursiveFileLookup=nested)
-    largest, location = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")), "string(null)"
+    listing = {"pathGlobFilter": names, "recursiveFileLookup": nested}
+    files = spark.read.load(list(paths), "binaryFile", **listing)
+    largest, location = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")), F.expr("string(null)")
     if are_text or all(map(has_ranged_reads, {urlsplit(uri)[:2]: uri for uri in files.inputFiles()}.values())):
-        largest, location = min(largest, WHOLE_FILE_BYTES), "_metadata.file_path"
+        largest, location = min(largest, WHOLE_FILE_BYTES), F.col("_metadata.file_path")
+    elif can_hold_pieces(spark):
+        largest = min(largest, WHOLE_FILE_BYTES)
+        if not files.where(f"length > {largest}").isEmpty():
+            location = copy_in_pieces(spark, list(paths), largest, **listing)
     facts = "xxhash64(path) AS file_id", "path AS url", "modificationTime AS fetched_at", "length AS n_bytes"
     loaded = files.where(f"length <= {largest}").selectExpr(*facts, "content", "string(null) AS location")
-    return loaded.union(files.where(f"length > {largest}").selectExpr(*facts, "binary(null)", location))
+    return loaded.union(files.where(f"length > {largest}").select(*map(F.expr, [*facts, "binary(null)"]), location))
 
 
 def read_named_files(spark: SparkSession, pattern: str, are_text: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import struct
 import zipfile
+from codecs import BOM_UTF8
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -22,6 +24,11 @@ from tests.support.compare import assert_same_rows, rows_of
 SHAPES = [[box(n, 0, 2 * n + 1, 1)[0][0][::-1]] if n % 7 else [] for n in range(90)]
 RECORDS = [f"{'*' if n % 11 == 3 else ' '}n{n:<5}{n:4}" for n in range(90)]
 LIVE = [(n + 1, str(n), float(n + 1) if n % 7 else 0.0) for n in range(90) if n % 11 != 3]
+SMALL_SPLITS = {
+    "spark.sql.sources.binaryFile.maxLength": "1",
+    "spark.sql.files.maxPartitionBytes": "700",
+    "spark.sql.files.openCostInBytes": "1",
+}
 
 
 def shx(shapes):
@@ -152,9 +159,38 @@ def test_registers_read_in_splits_give_the_rows_of_loaded_ones(spark, too_large)
         assert_same_rows(in_splits, parse_files(stored_files(spark, *contents), headers).drop("url"))
 
 
-def test_where_only_hadoop_can_read_large_archives_are_still_loaded_whole(spark, tmp_path, monkeypatch):
+def test_files_that_only_hadoop_can_reach_are_copied_in_splits_byte_for_byte(spark, tmp_path):
+    noise = Random(1).randbytes(5000)
+    contents = {"a b%": noise, "ends": noise + b"\n", "marked": BOM_UTF8 * 400 + b"\n" + BOM_UTF8, "long": bytes(3000)}
+    contents |= {"breaks": b"\n" * 1400 + b"\r\n\r" * 500}
+    for name, content in (contents | {"no.gz": noise}).items():
+        (tmp_path / name).write_bytes(content)
+    with setting(spark, "fs.viewfs.mounttable.copies.link./in", tmp_path.as_uri()), settings(spark, SMALL_SPLITS):
+        files = read_files(spark, "viewfs://copies/in").selectExpr("substring_index(url, '/', -1)", "location")
+        locations = dict(files.collect())
+    assert locations.pop("no.gz") is None
+    assert {name: FileBytes(None, location).open().read() for name, location in locations.items()} == contents
+    assert FileBytes(None, locations["ends"]).open(690, 2222).read() == noise[690:2912]
+    assert len(list(Path(ranges.file_system(locations["ends"])[1]).iterdir())) > 4
+    (Path(ranges.file_system(locations["long"])[1]) / "stray").write_bytes(noise)
+    with pytest.raises(StoreError):
+        FileBytes(None, locations["long"]).open()
+
+
+def test_an_archive_that_only_hadoop_can_reach_loads_beyond_the_limit_for_whole_files(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped(layer("L"), zipfile.ZIP_DEFLATED))
+    (tmp_path / "cut.zip").write_bytes(zipped(layer("L"))[:900])
+    with setting(spark, "fs.viewfs.mounttable.layers.link./in", tmp_path.as_uri()), settings(spark, SMALL_SPLITS):
+        rows, unusable = read_layer(read_files(spark, "viewfs://layers/in"), "L", ["code"], chunk_bytes=300)
+    assert n_tasks(rows) > 1
+    assert_same_rows(rows.select("record_no", "code", "area"), LIVE)
+    assert_same_rows(unusable.select("url", "reason"), [("viewfs://layers/in/cut.zip", "unreadable")])
+
+
+def test_without_ranged_reads_anywhere_large_archives_are_still_loaded_whole(spark, tmp_path, monkeypatch):
     (tmp_path / "a.zip").write_bytes(zipped(layer("L")))
     monkeypatch.setattr("demarc.sources.tables.WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr("demarc.sources.tables.can_hold_pieces", lambda _: False)
     with setting(spark, "fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri()):
         rows = read_layer(read_files(spark, "viewfs://archives/in/a.zip"), "L", ["code"]).rows
         with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
