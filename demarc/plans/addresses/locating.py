@@ -27,9 +27,13 @@ def read_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "address_points").select("address_id", "x", "y", "postal_code").distinct()
 
 
-def positions(addresses: DataFrame) -> DataFrame:
-    """The distinct usable positions, so that a spot with a great many addresses is looked up once."""
-    return addresses.where(shapes.is_placed()).select("x", "y").distinct()
+def positions(addresses: DataFrame, *by: str, counted: bool = False) -> DataFrame:
+    """The distinct usable positions per key ``by``, so that a spot with a great many addresses is looked up once.
+
+    If ``counted``, each has the ``count`` of its addresses, and need not be joined back to them.
+    """
+    spots = addresses.where(shapes.is_placed()).groupBy("x", "y", *by).count()
+    return spots if counted else spots.drop("count")
 
 
 def feature_polygons(features: DataFrame) -> DataFrame:
@@ -81,13 +85,19 @@ def snap_strays(addresses: DataFrame, features: DataFrame, radius: float = SNAP_
     return snapped.select(*addresses.columns, "feature.*", "distance")
 
 
-def postal_regions_over(addresses: DataFrame, features: DataFrame) -> DataFrame:
-    """The distinct ``x``, ``y`` and ``postal_code`` such that the code's region covers an address position.
+def postal_polygons(features: DataFrame) -> DataFrame:
+    """``stored_polygons`` of each ``postal_code``'s distinct shapes, which a number ``shape_id`` tells apart."""
+    layer = distinct_shapes(features, by=["postal_code"]).withColumn("shape_id", F.monotonically_increasing_id())
+    return stored_polygons(layer, ["shape_id", "postal_code"])
+
 
-    A region covers a point exactly if one of its features does, so nothing has to be merged.
+def postal_regions_over(spots: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Distinct rows with a usable ``x``, ``y``, once per ``postal_code`` whose ``postal_polygons`` cover them.
+
+    A region covers a point exactly if one of its features does, so nothing has to be merged. The regions over a row
+    end up in one partition, where they can be summed up without another shuffle.
     """
-    polygons = stored_polygons(distinct_shapes(features, by=["postal_code"]), ["shape_key", "postal_code"])
-    return covering(positions(addresses), polygons, "shape_key").drop("shape_key").distinct()
+    return covering(spots, polygons, "shape_id").drop("shape_id").repartition(*spots.columns).distinct()
 
 
 def locate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +117,7 @@ def postal_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses, features = read_addresses(spark, data_dir), read_postal_features(spark, data_dir)
 
     def counts() -> DataFrame:
-        inside = lookup(postal_regions_over(addresses, features), addresses.groupBy("x", "y").count(), ["x", "y"])
+        inside = postal_regions_over(positions(addresses, counted=True), postal_polygons(features))
         return checkpoint(inside.groupBy("postal_code").agg(F.expr("sum(count) AS count")))
 
     regions, total = measured(
@@ -127,20 +137,24 @@ def postal_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_area_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the postal regions, made of whole municipalities, fit the codes that addresses declare."""
-    features = read_postal_features(spark, data_dir)
-    addresses = read_addresses(spark, data_dir).where(shapes.is_placed()).where("postal_code IS NOT NULL")
-    over = postal_regions_over(addresses, features).withColumnRenamed("postal_code", "region")
-    declared = addresses.groupBy("x", "y", "postal_code").count()
-    verdicts = (
-        lookup(declared, over, ["x", "y"]).groupBy(*declared.columns).agg(F.expr("bool_or(region = postal_code) fits"))
-    )
-    tallies = verdicts.groupBy("postal_code").agg(
-        F.expr("sum(count) AS n_addresses"),
-        F.expr("sum(if(fits, count, 0)) AS n_inside"),
-        F.expr("sum(if(NOT fits, count, 0)) AS n_elsewhere"),
-        F.expr("sum(if(fits IS NULL, count, 0)) AS n_unmapped"),
+    polygons = postal_polygons(read_postal_features(spark, data_dir))
+    # The spatial join implies the tests of x and y. Stated here, they let both uses of the spots share one scan.
+    addresses = read_addresses(spark, data_dir).where("postal_code IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+    spots = positions(addresses.withColumnRenamed("postal_code", "declared"), "declared", counted=True)
+    over = postal_regions_over(spots, polygons)
+    verdicts = over.groupBy(*spots.columns).agg(F.expr("bool_or(postal_code = declared) AS fits"))
+    # Every spot comes once without a verdict, and a covered one once more with it.
+    tallies = (
+        stack(spots, verdicts)
+        .groupBy(F.expr("declared AS postal_code"))
+        .agg(
+            F.expr("sum(if(fits IS NULL, count, 0)) AS n_addresses"),
+            F.expr("sum(if(fits, count, 0)) AS n_inside"),
+            F.expr("sum(if(NOT fits, count, 0)) AS n_elsewhere"),
+        )
+        .withColumn("n_unmapped", F.expr("n_addresses - n_inside - n_elsewhere"))
     )
-    drawn = features.where(shapes.has_shape()).selectExpr("postal_code", "true AS is_drawn").distinct()
+    drawn = polygons.selectExpr("postal_code", "true AS is_drawn").distinct()
     return lookup(tallies, drawn, "postal_code").selectExpr(
         "postal_code", "is_drawn IS NOT NULL AS has_region", *tallies.columns[1:]
     )
