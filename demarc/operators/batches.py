@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demarc.kernels.ragged import bounded_slices
+from demarc.workspace import at_most_bytes
 
 # A step yields tuples of the input row that each output row comes from, followed by the output columns.
 Step = Callable[[pa.RecordBatch], Iterable[tuple]]
 
 # Vertices per step: enough to amortise NumPy's overhead per call, few enough to stay in the processor's cache.
 BATCH_LOAD = 1 << 15
+# Bytes that a Python worker is handed at a time: a few steps' worth.
+BATCH_BYTES = 2 << 20
 
 
 def map_batches(rows: DataFrame, step: Step, keep: Sequence[str], returns: str, load: int = BATCH_LOAD) -> DataFrame:
@@ -34,3 +38,11 @@ def map_batches(rows: DataFrame, step: Step, keep: Sequence[str], returns: str,
                     yield pa.RecordBatch.from_arrays([*kept, *columns], names)
 
     return rows.mapInArrow(run, schema)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions in a ``with`` block hand Python at most ``BATCH_BYTES`` plus one row at a time.
+
+    Where a row holds a whole file or tile, a batch of Spark's usual size is all of a task's input at once.
+    """
+    return at_most_bytes(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from demarc.folders import escape_glob
 from demarc.operators.columns import MissingColumnError
-from demarc.operators.joins import lookup, stack, stored_lookup
+from demarc.operators.joins import lookup, stack
 from demarc.plans import conventions
 from demarc.plans.downloads import loading
 from demarc.sinks.store import Store
 from demarc.sources.delimited import read_delimited
-from demarc.sources.tables import read_files, read_named_files
+from demarc.sources.tables import packing_small_files, read_files, read_named_files
 from demarc.workspace import checkpoint, concurrently
 
 _FILE_NAME = "substring_index(url, '/', -1) AS file_name"
@@ -37,13 +37,15 @@ def load_download_folder(
     def ending_in(suffix: str) -> DataFrame:
         return read_files(spark, escape_glob(str(folder)), names=f"*{suffix}", are_text=suffix == ".csv")
 
-    directory, features, registers, names = concurrently(
-        spark,
-        lambda: loading.load_directory(ending_in(".xlsx"), sheet),
-        lambda: loading.load_features(ending_in(".zip"), layer),
-        lambda: _parse_as_fitting_kind(ending_in(".csv")),
-        lambda: stored_lookup(files.selectExpr("file_id", _FILE_NAME, "n_bytes")),
-    )
+    # Tables with a row per file are joined by shuffle: a broadcast would collect them anew for each of many joins.
+    with packing_small_files(spark):
+        directory, features, registers, names = concurrently(
+            spark,
+            lambda: loading.load_directory(ending_in(".xlsx"), sheet),
+            lambda: loading.load_features(ending_in(".zip"), layer),
+            lambda: _parse_as_fitting_kind(ending_in(".csv")),
+            lambda: checkpoint(files.selectExpr("file_id", _FILE_NAME, "n_bytes")).hint("shuffle_hash"),
+        )
     loaded = {kind: loading.accepted_records(registers, kind) for kind in conventions.REGISTER_HEADERS}
     loaded |= {"postal_directory": directory.rows, "boundary_layer": features.rows}
     refused = loading.refused_records(registers)
@@ -111,4 +113,4 @@ def _parse_as_fitting_kind(files: DataFrame) -> DataFrame:
     kinds = F.posexplode(F.lit(list(conventions.REGISTER_HEADERS))).alias("kind_no", "register_kind")
     parsed = checkpoint(loading.parse_registers(files.select("file_id", "url", "content", "location", kinds)))
     chosen = parsed.groupBy("file_id").agg(F.expr("min((status <> 'ok', kind_no)).kind_no AS kind_no"))
-    return lookup(parsed, stored_lookup(chosen), ["file_id", "kind_no"], "left_semi")
+    return lookup(parsed, checkpoint(chosen).hint("shuffle_hash"), ["file_id", "kind_no"], "left_semi")

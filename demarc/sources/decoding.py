@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from demarc.operators.batches import BATCH_BYTES, small_batches
 from demarc.operators.columns import quoted
 from demarc.operators.joins import lookup, stack, stored_lookup
 from demarc.sources.ranges import FileBytes
@@ -85,7 +86,8 @@ def decode_files(
 
     def run(tasks: DataFrame, decode: Callable[..., Iterator[Mapping]]) -> None:
         work = partial(_decode, decode=decode, steps=steps, schema=to_arrow_schema(schema), limit=buffer_bytes)
-        results.append(measured(tasks.mapInArrow(work, schema), **counted))
+        with small_batches(files.sparkSession):
+            results.append(measured(tasks.mapInArrow(work, schema), **counted))
 
     def so_far(name: str) -> tuple[DataFrame, int]:
         return stack(*(rows for rows, _ in results)), sum(counts[name] for _, counts in results)
@@ -129,7 +131,7 @@ def _decode(
         for rows in _until_fault(chunks, as_batch, -1 if share else limit):
             pending.append(rows)
             size += rows.get_total_buffer_size()
-            if size >= limit:
+            if size >= min(limit, BATCH_BYTES):
                 yield pa.concat_batches(pending)
                 pending, size = [], 0
     if pending:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from demarc.operators.columns import codes_as_text, select_required
 from demarc.operators.joins import stack
 from demarc.sources.pieces import can_hold_pieces, copy_in_pieces
 from demarc.sources.ranges import has_ranged_reads
+from demarc.workspace import at_most_bytes
 
 WHOLE_FILE_BYTES = 32 << 20
+# Opening a file takes about as long as decoding this much.
+_BYTES_PER_OPENING = 32 << 10
 
 _STORED_FILE = {"file_id": "bigint", "url": "string", "fetched_at": "timestamp", "content": "binary"}
 
@@ -115,6 +119,15 @@ def read_files(
     return loaded.union(files.where(f"length > {largest}").select(*map(F.expr, [*facts, "binary(null)"]), location))
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill the tasks of the scans that run in a ``with`` block by the true sizes of their files.
+
+    Spark counts 4 MiB extra per file, so a folder of small ones gets a task for every 32 of them. Whatever is stored
+    from such a scan keeps those partitions, and each of them reports to the driver in every later pass.
+    """
+    return at_most_bytes(spark, "spark.sql.files.openCostInBytes", _BYTES_PER_OPENING)
+
+
 def read_named_files(spark: SparkSession, pattern: str, are_text: bool = False) -> DataFrame:
     """``read_files`` for a few files that are all expected to matter, so that an empty one gets its row too."""
     files = read_files(spark, pattern, are_text=are_text)

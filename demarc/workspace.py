@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -22,6 +23,10 @@ _MOST_ACTIONS = 16
 _SMALL_SCAN_BYTES = 32 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session and key, the value that a setting had at first, and then those of the ``setting`` blocks still open.
+_held_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -106,16 +111,29 @@ class Scratch(AbstractContextManager):
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a session setting for the length of a ``with`` block. Blocks in several threads may end in any order."""
+    block = object()
+    with _settings_lock:
+        values = _held_settings.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        _held_settings[spark, key], values[block] = values, value
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _settings_lock:
+            del values[block]
+            if len(values) == 1:
+                del _held_settings[spark, key]
+            if (latest := next(reversed(values.values()))) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
+
+
+def at_most_bytes(spark: SparkSession, key: str, n_bytes: int) -> AbstractContextManager[None]:
+    """Lower a size ``setting`` to ``n_bytes``, unless the session asks for less."""
+    current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return setting(spark, key, str(min(current, n_bytes)))
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
