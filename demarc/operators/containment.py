@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demarc.functions.shapes import BOX, box
 from demarc.operators.box_join import points_in_boxes
-from demarc.operators.joins import lookup
+from demarc.operators.joins import lookup, stored_lookup
 from demarc.operators.unfolding import edge_runs, edges_of
 from demarc.workspace import checkpoint
 
@@ -66,7 +66,10 @@ def with_pieces(rings: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "ring_id", "-area AS hole_area", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
     )
     as_polygon = "ring_id AS polygon_id", "array(ring) AS polygon", "size(ring) AS load"
-    filled_shells = shells.selectExpr(*by, *BOX, "piece_id", "shell_hash", "area", *as_polygon)
+    # Most keys have no holes, and their shells stay out of the join. Keys that share a hash only let more in.
+    key_hash = F.xxhash64(F.lit(0), *by).alias("_key_hash")
+    holed = lookup(shells.select("*", key_hash), stored_lookup(holes.select(key_hash).distinct()), "_key_hash", "semi")
+    filled_shells = holed.selectExpr(*by, *BOX, "piece_id", "shell_hash", "area", *as_polygon)
     homes = (
         covering(probes, filled_shells, "piece_id", by)
         .where("area >= hole_area")

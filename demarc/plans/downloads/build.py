@@ -85,7 +85,7 @@ def build_country(
     named, all layers of the archive and the first sheet of each workbook are read. The summary also says how many
     layer records make up a region, and in how many rows of the district table a postal code occurs.
     """
-    store, recipe = Store(spark, output_dir), Recipe(layer, sheet or 0, keep_unassigned=False)
+    store, recipe = Store(spark, output_dir, compression="zstd"), Recipe(layer, sheet or 0, keep_unassigned=False)
     packed = {"boundary_archives": str(archive), "postal_workbooks": str(workbooks)}
     registers = {"municipalities": str(municipalities), "districts": str(districts), "localities": str(localities)}
 

@@ -20,10 +20,13 @@ COMMIT_MARKER = "_SUCCESS"
 
 
 class Store:
-    """The tables under one output folder; without a ``root``, a new folder in the shared folder."""
+    """The tables under one output folder; without a ``root``, a new folder in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    They are written with the Parquet codec named as ``compression``, or else with the session's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, compression: str | None = None):
+        self.spark, self._compression = spark, compression
         self._folder = Folder(spark, str(root or fresh_folder(spark, "output")))
         self.root = self._folder.path
 
@@ -56,7 +59,7 @@ class Store:
         """Replace the table with ``rows`` and return what was written."""
         path = self.next_path(table, tag)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression=self._compression)
         written = self.spark.read.schema(rows.schema).parquet(path)
         return written.select(*rows.columns) if partition_by else written
 

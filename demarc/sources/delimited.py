@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from demarc.folders import escape_glob
 from demarc.functions.codes import split_on
 from demarc.functions.pages import utf8_text
-from demarc.operators.joins import broadcast_if_small, lookup, stack, total_bytes
+from demarc.operators.joins import broadcast_if_small, lookup, stack, stored_lookup, total_bytes
 from demarc.workspace import checkpoint, measured
 
 RECORDS_PER_CHUNK = 10_000
@@ -142,7 +142,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for counted, name in ((lines, "line_no"), (filled, "rank")):
         splits = counted.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max(name).alias("last_id"))
         last_number = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
-        shifts = splits.select(*split, (last_number - F.col("last_id")).alias("shift"))
+        shifts = stored_lookup(splits.select(*split, (last_number - F.col("last_id")).alias("shift")))
         numbered = lookup(numbered, shifts, split).withColumn(name, F.col(name) + F.col("shift")).drop("shift")
     return numbered
 
