@@ -11,6 +11,7 @@ same, bit for bit, however the input is ordered, partitioned or tiled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -46,6 +47,7 @@ from demarc.workspace import cached, checkpoint, measured, task_count
 
 VERTICES_PER_TILE = TileLoad(target=1 << 16, limit=1 << 20)
 VERTICES_PER_MOSAIC = TileLoad(target=1 << 14, limit=1 << 17)
+VERTICES_PER_TASK = 1 << 20
 BLOCK_SIDE = 16
 SQUARE = ("square_size", "square_x", "square_y")
 RING = ("ring", "area", "perimeter")
@@ -130,13 +132,22 @@ def gap_rings(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
 def clipped_rings(tiled: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rings of each key's union within each tile, for ``polygon_rows`` that have been dealt to tiles.
 
-    The tile becomes part of the key, under the names ``SQUARE``.
+    The tile becomes part of the key, under the names ``SQUARE``. Dealing multiplies the polygons within whatever
+    partitions they came in, so they are first shared out among as many tasks as their vertices call for.
     """
     keys = [*SQUARE, *by]
     dealt = tiled.withColumnsRenamed(dict(zip(TILE, SQUARE)))
     sides = (f"(square_{axis} + {step}) * square_size" for step in (0, 1) for axis in "xy")
-    squares = dealt.select(*keys).distinct().withColumn("geometry", shapes.rectangle(*sides))
-    return overlay(stack(dealt, polygon_rows(squares, keys, SECOND_LAYER)), keys, in_both)
+    squares, found = measured(
+        dealt.groupBy(*keys).agg(F.sum("load").alias("load")),
+        total="zeroifnull(sum(load))",
+        heaviest="zeroifnull(max(load))",
+    )
+    frames = polygon_rows(squares.withColumn("geometry", shapes.rectangle(*sides)), keys, SECOND_LAYER)
+    n_tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, math.ceil(found["total"] / VERTICES_PER_TASK))
+    # A shuffle by key serves the overlay as well, but a pile must not go to one task.
+    together = keys if found["heaviest"] <= VERTICES_PER_TILE.target else []
+    return overlay(stack(dealt, frames).repartition(n_tasks, *together), keys, in_both)
 
 
 def overlay(polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad = VERTICES_PER_TILE) -> DataFrame:
