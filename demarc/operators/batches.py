@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demarc.kernels.ragged import bounded_slices
-from demarc.workspace import at_most_bytes
+from demarc.workspace import at_most_bytes, checkpoint
 
 # A step yields tuples of the input row that each output row comes from, followed by the output columns.
 Step = Callable[[pa.RecordBatch], Iterable[tuple]]
@@ -46,3 +46,9 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     Where a row holds a whole file or tile, a batch of Spark's usual size is all of a task's input at once.
     """
     return at_most_bytes(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def stored_steps(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` what comes of ``map_batches``, with its input in ``small_batches``."""
+    with small_batches(rows.sparkSession):
+        return checkpoint(rows)

@@ -37,7 +37,7 @@ from demarc.kernels.ragged import (
     unnest,
     write_paths,
 )
-from demarc.operators.batches import BATCH_LOAD, map_batches
+from demarc.operators.batches import BATCH_LOAD, map_batches, stored_steps
 from demarc.operators.graphs import connected_components
 from demarc.operators.joins import lookup, stack
 from demarc.operators.piles import gathered, thin_piles, tile_members
@@ -94,11 +94,11 @@ def union_rings_at_levels(rows: DataFrame, load: TileLoad = VERTICES_PER_TILE) -
         if tiling.has_piles:
             per_region = tiling.rows.selectExpr("* EXCEPT (regions)", "inline(regions)")
             tiling = thin_piles(tiling._replace(rows=per_region), by, load)
-            traced = checkpoint(trace_tiles(tiling.rows, by, covered))
+            traced = stored_steps(trace_tiles(tiling.rows, by, covered))
         else:
             tiles = gathered(tiling.rows, TILE, "regions")
             traced = map_batches(tiles, _trace_regions, TILE, f"_region {key_type.simpleString()}, {_OUTLINE}")
-            traced = checkpoint(traced.selectExpr("_region.*", "* EXCEPT (_region)"))
+            traced = stored_steps(traced.selectExpr("_region.*", "* EXCEPT (_region)"))
     return join_outlines(traced, by, tiling.smallest, tiling.extent)
 
 
@@ -110,7 +110,7 @@ def union_stretches(rows: DataFrame, by: Sequence[str], load: TileLoad = VERTICE
     returns = f"edge {shapes.PATH_TYPE}, is_forward boolean, stretch {shapes.PATH_TYPE}"
     with cached(polygon_rows(rows, by)) as polygons:
         tiled = thin_piles(tile(polygons, by, load), by, load).rows
-        found = checkpoint(map_batches(gathered(tiled, [*by, *TILE]), _stretches, by, returns))
+        found = stored_steps(map_batches(gathered(tiled, [*by, *TILE]), _stretches, by, returns))
     # Of a stretch that leaves its tile, two tiles each know one end. Along the edge, such ends come in pairs.
     along = "struct(stretch[0].x, stretch[0].y * signum(edge[1].y - edge[0].y), stretch[0] AS vertex)"
     rejoined = (
@@ -169,7 +169,7 @@ def share_out(polygons: DataFrame, load: TileLoad = VERTICES_PER_MOSAIC) -> Data
     with cached(polygons.select("polygon", "weight", "load", *shapes.BOX)) as held:
         tiling = thin_piles(tile(held, [], load), [], load, in_layers=False)
         tiles = gathered(tiling.rows, TILE).repartition(task_count(polygons.sparkSession))
-        traced = checkpoint(map_batches(tiles, _share_out, TILE, f"weight long, {_OUTLINE}"))
+        traced = stored_steps(map_batches(tiles, _share_out, TILE, f"weight long, {_OUTLINE}"))
     return join_outlines(traced, ["weight"], tiling.smallest, tiling.extent)
 
 
@@ -193,7 +193,7 @@ def join_outlines(traced: DataFrame, by: Sequence[str], smallest_tile: float, ex
             f"floor(tile_y * tile_size / {side}) AS tile_y",
             f"{side} AS tile_size",
         )
-        traced = checkpoint(_join_strands(in_blocks, [*by, *TILE], last=False))
+        traced = stored_steps(_join_strands(in_blocks, [*by, *TILE], last=False))
         block *= BLOCK_SIDE
     finished.append(traced.where("loose_ends IS NULL"))
     finished.append(_join_strands(traced.where("loose_ends IS NOT NULL"), by, last=True))
@@ -206,7 +206,7 @@ def _traced(polygons: DataFrame, by: Sequence[str], rule: Rule, load: TileLoad)
         # Under the even-odd rule, even a polygon that others cover matters.
         if rule is not covered_oddly:
             tiling = thin_piles(tiling, by, load)
-        return checkpoint(trace_tiles(tiling.rows, by, rule)), tiling
+        return stored_steps(trace_tiles(tiling.rows, by, rule)), tiling
 
 
 def _without_outer_shores(traced: DataFrame, load: TileLoad) -> DataFrame:
